@@ -1,0 +1,52 @@
+"""Grouping and joining where one key may hold a large share of all rows."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that is greatest in the `order` columns.
+
+    Each task passes on only its own winner per key, so a much-repeated key never piles up.
+    """
+    others = ", ".join(column for column in rows.columns if column not in keys)
+    winner = F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS _winner")
+    return rows.groupBy(*keys).agg(winner).selectExpr(*keys, "_winner.*")
+
+
+def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join `table` to `rows` so that Spark can split a hot key of `rows` over many tasks.
+
+    Adaptive execution splits an oversized join partition only if both sides come straight from
+    a shuffle and no later step relies on the join's partitioning. A table that was just grouped
+    by the join key breaks the first condition, and grouping by it afterwards breaks the second.
+    Joining on a hash of the key as well gives the join shuffles of its own, which meets both.
+    Spark still broadcasts `table` instead where its size allows.
+    """
+    key_hash = f"hash({', '.join(keys)}) AS _key_hash"
+    left, right = rows.selectExpr("*", key_hash), table.selectExpr("*", key_hash)
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def top_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    rank: str = "rank",
+) -> DataFrame:
+    """The first `limit` rows of each key, numbered from 1 in the column `rank`.
+
+    Spark applies the limit in every task before the shuffle, up to its window group limit
+    threshold (1,000 by default), so a hot key sends at most `limit` rows from each.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= limit)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

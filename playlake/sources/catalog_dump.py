@@ -1,0 +1,59 @@
+"""Loading catalog dumps: folders of JSON-lines files with one game record per line."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playlake.operators.skew import lookup, union_all
+from playlake.sources.routing import parse_bodies
+from playlake.sources.schemas import CATALOG_GAMES
+from playlake.sources.scratch import materialize
+from playlake.sources.store import Append, TableStore
+
+RECORDS = "catalog_dump"
+REJECTS = "catalog_dump_rejects"
+_FILES = "catalog_dump_files"
+
+
+def load_catalog_dump(spark: SparkSession, dump: str, output: str) -> TableStore:
+    """Load the files under `dump` that the store in `output` has not loaded yet.
+
+    A line that is one complete JSON object with an id becomes a typed row of `catalog_dump`. Any
+    other line goes whole to `catalog_dump_rejects`. Both note the `file` and its `folder`.
+    """
+    store = TableStore(spark, output)
+    lines = spark.read.text(dump, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file", "value AS body"
+    )
+    if _FILES in store.tables():
+        lines = lookup(lines, store.read(_FILES), "file", how="left_anti")
+    good = "well_formed AND doc.id IS NOT NULL"
+    parsed = materialize(
+        parse_bodies(lines, CATALOG_GAMES.body).selectExpr(
+            "split_part(file, '/', -2) AS folder",
+            "file",
+            f"IF({good}, doc, NULL) AS record",
+            f"IF({good}, NULL, body) AS line",
+        )
+    )
+    store.commit(
+        Append(RECORDS, parsed.where("line IS NULL").select("folder", "file", "record.*")),
+        Append(REJECTS, parsed.where("line IS NOT NULL").drop("record")),
+        Append(_FILES, parsed.select("file").distinct()),
+    )
+    return store
+
+
+def summarize_catalog_dump(store: TableStore) -> DataFrame:
+    """Lines, distinct games and keywords that were loaded or rejected from each dump folder."""
+    records = store.read(RECORDS).selectExpr("folder", "id", "array_size(keywords) AS keywords")
+    return (
+        union_all([records, store.read(REJECTS).select("folder")])
+        .groupBy("folder")
+        .agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("count(id) AS good_count"),
+            F.expr("count_if(id IS NULL) AS rejected_count"),
+            F.expr("count(DISTINCT id) AS game_count"),
+            F.expr("coalesce(sum(keywords), 0) AS keyword_count"),
+        )
+    )
