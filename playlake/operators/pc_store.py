@@ -28,13 +28,18 @@ _PLAY_COLUMNS = {
 }
 
 
-def library_elements(responses: DataFrame) -> DataFrame:
+def library_elements(responses: DataFrame, *keep: str) -> DataFrame:
     """Every element of the libraries as listed, repeats and missing ids included."""
-    return responses.selectExpr("account_id", "inline(content)").selectExpr(
-        "account_id", "appid AS steam_appid", "name AS title"
+    return responses.selectExpr("account_id", *keep, "inline(content)").selectExpr(
+        "account_id", "appid AS steam_appid", "name AS title", *keep
     )
 
 
+def library_sets(responses: DataFrame) -> DataFrame:
+    """Each library as one row with its set of `apps`."""
+    return responses.selectExpr("account_id", "array_distinct(array_compact(content.appid)) AS apps")
+
+
 def scan_owned_games(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per library response and app; of an app listed twice the first element counts.
 

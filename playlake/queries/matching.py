@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlake.lake import Lake
 from playlake.operators import app_matching, crosswalk, legacy, pc_store, title_matching
 from playlake.operators.app_matching import with_app_game
+from playlake.operators.fuzzy_titles import closest_names
 from playlake.operators.skew import lookup
 from playlake.operators.title_matching import with_title_game
 from playlake.plans import refresh
@@ -60,6 +61,12 @@ def catalog_title_search(spark: SparkSession, landing: str) -> DataFrame:
     return found.select("title", "search_rank", "igdb_id", "shared_tokens")
 
 
+def approx_title_match(spark: SparkSession, landing: str) -> DataFrame:
+    """The closest name in the whole catalog to each console title, if one scores at least 85."""
+    lake = Lake(spark, landing)
+    return closest_names(lake.console_titles, lake.catalog_games)
+
+
 def unlinked_app_title_match(spark: SparkSession, landing: str) -> DataFrame:
     """A proposed game, found by title, for each app that its links do not resolve."""
     lake = Lake(spark, landing)

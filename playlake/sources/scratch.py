@@ -2,7 +2,8 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.sources.files import Location
 
@@ -33,3 +34,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Materialize `rows` and, in the same job, work out named SQL aggregates over them."""
+    observation = Observation()
+    metrics = (F.expr(aggregate).alias(name) for name, aggregate in aggregates.items())
+    return materialize(rows.observe(observation, *metrics)), observation.get
