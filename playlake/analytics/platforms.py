@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playlake.functions.times import day_of_epoch
-from playlake.operators.console import first_per_title
 from playlake.operators.skew import lookup
 
 # An estimated percentile is off by at most one part in this many of the rows.
@@ -74,12 +73,11 @@ def genre_year_totals(owned: DataFrame, catalog: DataFrame) -> DataFrame:
     return totals.join(accounts, cell).select(*cell, "holdings", "accounts", "games", "hours")
 
 
-def monthly_activity(played: DataFrame) -> DataFrame:
+def monthly_activity(holdings: DataFrame) -> DataFrame:
     """Per UTC month and console, the titles in play, started and last played, and their accounts."""
     start, end = (F.trunc(day_of_epoch(F.col(c)), "month") for c in ("first_played", "last_played"))
     return (
-        first_per_title(played)
-        .where("first_played <= last_played")
+        holdings.where("first_played <= last_played")
         .select("account_id", "console", start.alias("first"), end.alias("last"))
         .selectExpr("*", "explode(sequence(0, int(months_between(last, first)))) AS months")
         .selectExpr("*", "add_months(first, months) AS month_start")

@@ -116,6 +116,12 @@ class Lake:
     def played_titles(self) -> DataFrame:
         return console.scan_played_titles(self.current(schemas.PLAYED))
 
+    @cached_property
+    def console_holdings(self) -> DataFrame:
+        """The played titles that have an id, each account's first listing of it only."""
+        listings = console.first_listings(self.current(schemas.PLAYED))
+        return console.scan_played_titles(listings).drop("position")
+
     @cached_property
     def trophy_totals(self) -> DataFrame:
         return console.trophy_totals(self.current(schemas.TROPHIES))

@@ -20,9 +20,11 @@ TOLERANCE = 1e-7
 
 @dataclass(frozen=True)
 class RatingOffsets:
-    """The fitted `mean`, and the `offset` of every rated game and of every rating account."""
+    """The ratings' mean and range, and the `offset` of every rated game and rating account."""
 
     mean: float
+    lowest: float | None
+    highest: float | None
     games: DataFrame
     accounts: DataFrame
 
@@ -37,10 +39,12 @@ def fit_offsets(
     fewer passes over the ratings than alternating between accounts and games would take.
     """
     ratings, totals = materialize_and_measure(
-        ratings.select("account_id", "igdb_id", "personal_rating"), mean="avg(personal_rating)"
+        ratings.select("account_id", "igdb_id", "personal_rating"),
+        mean="coalesce(avg(personal_rating), 0)",
+        lowest="min(personal_rating)",
+        highest="max(personal_rating)",
     )
-    mean = totals["mean"] or 0.0
-    ratings = ratings.withColumn("centred", F.col("personal_rating") - mean)
+    ratings = ratings.withColumn("centred", F.col("personal_rating") - totals["mean"])
 
     def account_means(rows: DataFrame, value: str) -> DataFrame:
         shrunk = F.sum(F.expr(value)) / (F.count("*") + penalty)
@@ -66,7 +70,7 @@ def fit_offsets(
         F.expr("count(*) AS rating_count"), F.expr("avg(personal_rating) AS mean_rating")
     )
     accounts = account_means(lookup(ratings, solution, "igdb_id"), "centred - offset")
-    return RatingOffsets(mean, plain.join(solution, "igdb_id"), accounts)
+    return RatingOffsets(**totals, games=plain.join(solution, "igdb_id"), accounts=accounts)
 
 
 def _conjugate_gradients(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.lists import first_per_field
 from playlake.functions.times import parse_play_duration, parse_play_timestamp
 from playlake.operators.skew import lookup
 
@@ -10,12 +11,24 @@ from playlake.operators.skew import lookup
 GAME_CATEGORIES = ("ps4_game", "ps5_native_game")
 
 
+def filter_console_titles(responses: DataFrame) -> DataFrame:
+    """Reduce each response's list to its games."""
+    games = f"filter(content, title -> title.category IN {GAME_CATEGORIES})"
+    return responses.withColumn("content", F.expr(games))
+
+
+def first_listings(responses: DataFrame) -> DataFrame:
+    """Reduce each response's list to the first game under each title id, in no fixed order."""
+    first = f"filter({first_per_field('content', 'titleId')}, game -> game.titleId IS NOT NULL)"
+    return filter_console_titles(responses).withColumn("content", F.expr(first))
+
+
 def game_elements(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per game in each response, with its `position` from 1 and its texts unparsed."""
-    games = responses.selectExpr(
+    games = filter_console_titles(responses).selectExpr(
         "account_id",
         *keep,
-        f"posexplode(filter(content, t -> t.category IN {GAME_CATEGORIES})) AS (place, game)",
+        "posexplode(content) AS (place, game)",
     )
     return games.selectExpr(
         "account_id",
@@ -42,18 +55,6 @@ def scan_played_titles(responses: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def first_per_title(titles: DataFrame) -> DataFrame:
-    """Of the rows with a title id, the one at the lowest position for each account and id."""
-    keys = ["account_id", "ps_np_title_id"]
-    others = ", ".join(column for column in titles.columns if column not in keys)
-    return (
-        titles.where("ps_np_title_id IS NOT NULL")
-        .groupBy(*keys)
-        .agg(F.expr(f"min_by(struct({others}), position) AS game"))
-        .selectExpr(*keys, "game.*")
-    )
-
-
 def trophy_totals(responses: DataFrame, *keep: str) -> DataFrame:
     """Id, progress and trophy counts of each response's first trophy set.
 

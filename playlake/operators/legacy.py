@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.times import parse_play_duration
-from playlake.operators.console import GAME_CATEGORIES, game_elements
+from playlake.operators.console import filter_console_titles, game_elements
 from playlake.operators.crosswalk import build_crosswalk
 from playlake.operators.skew import lookup, union_all
 
@@ -45,8 +45,8 @@ def cap_played_titles(titles: DataFrame, page_size: int = PAGE_SIZE) -> DataFram
 
 def legacy_playtimes(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """True and legacy minutes of the first page's titles, and how many titles the page lost."""
-    games = f"size(filter(content.category, category -> category IN {GAME_CATEGORIES}))"
-    counted = responses.selectExpr("*", f"greatest({games} - {page_size:d}L, 0) AS titles_lost")
+    lost = f"greatest(size(content) - {page_size:d}L, 0) AS titles_lost"
+    counted = filter_console_titles(responses).selectExpr("*", lost)
     duration = F.col("playtime")
     return cap_played_titles(game_elements(counted, "titles_lost"), page_size).select(
         "account_id",

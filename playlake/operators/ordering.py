@@ -43,7 +43,7 @@ def carry_forward(
     return scanned.select(*rows.columns, F.coalesce("_in_span", "_carried").alias(name))
 
 
-def with_index(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def with_index(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 0, without gaps, in the given order.
 
     The sort is range-partitioned. Each partition numbers its own rows, and adds the sizes of the

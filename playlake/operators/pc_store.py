@@ -6,19 +6,10 @@ Functions that take `responses` expect routed ones, with the source's typed `con
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.lists import first_per_field
 from playlake.functions.numbers import to_tenths
 from playlake.operators.skew import lookup
 
-# Most lists name no app twice and pass as they are. The others are sorted by app and position,
-# which puts each app's first element at the head of its run. Neither case needs a shuffle.
-_FIRST_PER_APP = """IF(
-    size(array_distinct(content.appid)) = size(content),
-    content,
-    transform(
-        array(sort_array(transform(content, (game, place) -> struct(game.appid, place, game)))),
-        runs -> filter(runs, (entry, i) -> NOT entry.appid <=> get(runs, i - 1).appid)
-    )[0].game)"""
-
 _PLAY_COLUMNS = {
     "playtime": "double",
     "last_played": "bigint",
@@ -45,7 +36,7 @@ def scan_owned_games(responses: DataFrame, *keep: str) -> DataFrame:
 
     `keep` names further columns of the responses to carry along.
     """
-    games = responses.selectExpr("account_id", *keep, f"inline({_FIRST_PER_APP})")
+    games = responses.selectExpr("account_id", *keep, f"inline({first_per_field('content', 'appid')})")
     return games.where("appid IS NOT NULL").selectExpr(
         "account_id",
         "appid AS steam_appid",

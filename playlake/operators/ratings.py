@@ -26,3 +26,16 @@ def current_ratings(log: DataFrame) -> DataFrame:
         .selectExpr(*RATING_KEY, "latest.personal_rating", "latest.rated_at", "entry_count")
         .where("personal_rating IS NOT NULL")
     )
+
+
+def summarize_ratings(deciding: DataFrame) -> DataFrame:
+    """Number, mean and latest time of each game's ratings, from each account's deciding entry."""
+    return (
+        deciding.where("personal_rating IS NOT NULL")
+        .groupBy("igdb_id")
+        .agg(
+            F.expr("count(*) AS rating_count"),
+            F.expr("avg(personal_rating) AS mean_rating"),
+            F.expr("max(rated_at) AS last_rated_at"),
+        )
+    )

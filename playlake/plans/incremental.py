@@ -3,6 +3,7 @@
 Every merge is one commit, and merging a batch again changes nothing.
 """
 
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from playlake.functions.times import utc_day
 from playlake.operators.history import OBSERVATION_KEY, catalog_observations, catalog_versions
 from playlake.operators.pc_store import scan_owned_games
-from playlake.operators.skew import lookup, newest
+from playlake.operators.skew import newest
 from playlake.sources import routing, schemas
 from playlake.sources.routing import FETCH_ORDER
 from playlake.sources.scratch import materialize
-from playlake.sources.store import TableStore, Upsert, with_deletions
+from playlake.sources.store import DELETED, TableStore, Upsert
 
 LIBRARIES = "libraries"
 CATALOG_HISTORY = "catalog_history"
@@ -71,28 +72,47 @@ def library_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def rederive(
+    store: TableStore,
+    details: Upsert,
+    group: str,
+    derive: Callable[[DataFrame], DataFrame],
+    table: str,
+    key: Sequence[str],
+) -> Upsert:
+    """The change that keeps a derived table in step with an upsert to its table of details.
+
+    Only the groups that the upsert touches are derived again, from their stored and new details.
+    Their rows that no longer come out are deleted. Commit both changes together.
+
+    Args:
+        store: The store of both tables.
+        details: The pending upsert. Its `order` decides between stored and new rows.
+        group: The column, in both tables, within whose values `derive` works.
+        derive: Turns whole groups of details into their derived rows.
+        table: The derived table.
+        key: The derived table's key.
+    """
+    if table not in store.tables():
+        return Upsert(table, derive(details.rows), key)
+    touched = details.rows.select(group).distinct()
+    stored, outdated = (store.read(name, matching=touched) for name in (details.table, table))
+    merged = newest(stored.unionByName(details.rows), details.key, details.order)
+    derived = derive(merged).withColumn(DELETED, F.lit(False))
+    rows = derived.join(outdated.select(*key), list(key), "full").fillna({DELETED: True})
+    return Upsert(table, rows, key)
+
+
 def merge_catalog_batch(store: TableStore, raw: DataFrame) -> None:
     """Merge raw catalog responses into `catalog_history`.
 
-    The games in the batch get their versions worked out again from all their stored observations,
-    so a late response can split, join or renumber versions. Other games are not rewritten.
+    The games in the batch get their versions worked out again from all their observations, so a
+    late response can split, extend or renumber versions that are already stored.
     """
     observed = materialize(catalog_observations(routing.read_usable(raw, schemas.CATALOG_GAMES)))
+    details = Upsert(_OBSERVATIONS, observed, OBSERVATION_KEY, order=["response_id"])
     key = ["igdb_id", "version"]
-    if CATALOG_HISTORY in store.tables():
-        touched = observed.select("igdb_id").distinct()
-        earlier, outdated = (
-            lookup(store.read(table), touched, "igdb_id", how="left_semi")
-            for table in (_OBSERVATIONS, CATALOG_HISTORY)
-        )
-        known = newest(earlier.unionByName(observed), OBSERVATION_KEY, ["response_id"])
-        versions = with_deletions(catalog_versions(known), outdated, key)
-    else:
-        versions = catalog_versions(observed)
-    store.commit(
-        Upsert(_OBSERVATIONS, observed, OBSERVATION_KEY, order=["response_id"]),
-        Upsert(CATALOG_HISTORY, versions, key),
-    )
+    store.commit(details, rederive(store, details, "igdb_id", catalog_versions, CATALOG_HISTORY, key))
 
 
 def update_app_matches(store: TableStore, resolved: DataFrame) -> DataFrame:

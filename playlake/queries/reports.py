@@ -10,7 +10,6 @@ from playlake.lake import Lake
 from playlake.models.offsets import fit_offsets
 from playlake.operators.app_matching import with_app_game
 from playlake.operators.catalog import catalog_label_set
-from playlake.operators.console import first_per_title
 from playlake.operators.cooccurrence import partner_counts
 from playlake.operators.pc_store import library_sets, unlock_events
 from playlake.operators.similar_sets import similar_pairs
@@ -112,7 +111,7 @@ def cross_platform_games(spark: SparkSession, landing: str) -> DataFrame:
     lake = Lake(spark, landing)
     return platforms.compare_platforms(
         with_app_game(lake.owned_games, lake.app_matches),
-        with_title_game(first_per_title(lake.played_titles), lake.title_matches),
+        with_title_game(lake.console_holdings, lake.title_matches),
         lake.catalog_games,
     )
 
@@ -126,7 +125,7 @@ def genre_year_playtime(spark: SparkSession, landing: str) -> DataFrame:
 
 def console_monthly_activity(spark: SparkSession, landing: str) -> DataFrame:
     """Per month and console generation, the titles started, in play and last played."""
-    return platforms.monthly_activity(Lake(spark, landing).played_titles)
+    return platforms.monthly_activity(Lake(spark, landing).console_holdings)
 
 
 def approx_playtime_quantiles(spark: SparkSession, landing: str) -> DataFrame:

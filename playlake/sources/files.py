@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -64,3 +66,13 @@ class Location:
         self._fs.mkdirs(folder._path)
         self._fs.deleteOnExit(folder._path)
         return folder.path
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named folder inside this one, and remove it at the end of the block."""
+        folder = Location(self._spark, self.new_temporary_folder(prefix))
+        try:
+            yield folder.path
+        finally:
+            self._fs.delete(folder._path, True)
+            self._fs.cancelDeleteOnExit(folder._path)

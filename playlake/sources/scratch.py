@@ -1,12 +1,15 @@
 """Intermediate results, kept on shared storage so that losing an executor loses nothing."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from playlake.sources.files import Location
 
+_PREFIX = "playlake"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -21,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the Spark application."""
-    return Location(spark, shared_folder(spark)).new_temporary_folder("playlake")
+    return Location(spark, shared_folder(spark)).new_temporary_folder(_PREFIX)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,14 +33,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage and lets several consumers share the work. A Parquet table, unlike an RDD
     checkpoint, can be read column by column and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written_copy(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """Materialize `rows` and, in the same job, work out named SQL aggregates over them."""
-    observation = Observation()
-    metrics = (F.expr(aggregate).alias(name) for name, aggregate in aggregates.items())
-    return materialize(rows.observe(observation, *metrics)), observation.get
+    """Materialize `rows`, and work out named SQL aggregates over the copy."""
+    copy = materialize(rows)
+    measures = copy.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items()))
+    return copy, measures.first().asDict()
+
+
+@contextmanager
+def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but the copy goes at the end of the block. For jobs that never end."""
+    spark = rows.sparkSession
+    with Location(spark, shared_folder(spark)).temporary_folder(_PREFIX) as folder:
+        yield _written_copy(rows, folder)
+
+
+def _written_copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

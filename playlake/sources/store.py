@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playlake.operators.skew import newest
+from playlake.operators.skew import lookup, newest
 from playlake.session import concurrently
 from playlake.sources.files import Location
 
@@ -64,12 +64,6 @@ class Upsert:
 Change = Replace | Append | Upsert
 
 
-def with_deletions(rows: DataFrame, previous: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`rows`, ready for an `Upsert` that also deletes the keys of `previous` that they lack."""
-    present = rows.withColumn(DELETED, F.lit(False))
-    return present.join(previous.select(*key), list(key), "full").fillna({DELETED: True})
-
-
 class TableStore:
     """The published tables under one output folder."""
 
@@ -82,12 +76,18 @@ class TableStore:
     def tables(self) -> list[str]:
         return sorted(self._latest()["tables"])
 
-    def read(self, table: str) -> DataFrame:
-        """The table as last committed. Later commits do not change the returned frame."""
+    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+        """The table as last committed. Later commits do not change the returned frame.
+
+        `matching` holds values of some of the table's key columns; only those rows are read.
+        """
         entry = self._latest()["tables"][table]
+        rows = self._scan(entry)
+        if matching is not None:
+            rows = lookup(rows, matching, *matching.columns, how="left_semi")
         if "key" not in entry:
-            return self._scan(entry)
-        merged = newest(self._scan(entry), entry["key"], entry["order"])
+            return rows
+        merged = newest(rows, entry["key"], entry["order"])
         return merged.where(~F.col(DELETED)).drop(DELETED, _VERSION)
 
     def folders(self, table: str) -> list[str]:
