@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playlake.sources.files import Location
 from playlake.sources.landing import PARSE_TASK_BYTES, read_landed, table_path
 from playlake.sources.schemas import Source, Table
-from playlake.sources.scratch import scratch_folder
+from playlake.sources.scratch import scratch_folder, temporary_copy
 from playlake.sources.store import Change, TableStore
 
 # Opens one landed table as a stream.
