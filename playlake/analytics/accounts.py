@@ -8,8 +8,7 @@ from playlake.operators.app_matching import with_app_game
 from playlake.operators.ordering import carry_forward
 from playlake.operators.pc_store import enrich_achievements, scan_owned_games
 from playlake.operators.skew import lookup, newest, top_per_key, union_all
-from playlake.session import concurrently
-from playlake.sources.scratch import materialize
+from playlake.sources.scratch import materialize, materialize_all
 
 
 def summarize_accounts(
@@ -112,21 +111,19 @@ def favourite_tags(owned: DataFrame, app_tags: DataFrame, limit: int = 5) -> Dat
     )
 
 
-def playtime_when_rated(ratings: DataFrame, libraries: DataFrame, app_matches: DataFrame) -> DataFrame:
+def playtime_when_rated(
+    ratings: DataFrame, libraries: DataFrame, app_matches: DataFrame
+) -> DataFrame:
     """The PC minutes behind each rating: in the last library fetched by then, and in the newest.
 
     This is an as-of join. Ratings and snapshot times are merged into one timeline per account, so
     no rating meets more than one snapshot, and only snapshots that are needed get unpacked.
     """
     snapshot = ["account_id", "fetched_at"]
-    snapshots, ratings, app_matches = concurrently(
-        ratings.sparkSession,
-        materialize,
-        [
-            newest(libraries, snapshot, ["response_id"]),
-            ratings.drop("entry_count"),
-            app_matches.select("steam_appid", "igdb_id"),
-        ],
+    snapshots, ratings, app_matches = materialize_all(
+        newest(libraries, snapshot, ["response_id"]),
+        ratings.drop("entry_count"),
+        app_matches.select("steam_appid", "igdb_id"),
     )
     # A snapshot's null game sorts it before the ratings of the same instant.
     timeline = union_all(

@@ -1,6 +1,6 @@
 """Reports on PC store apps and their tags."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.times import SECONDS_PER_DAY, utc_day
@@ -36,7 +36,8 @@ def rank_apps(owned: DataFrame, wishlist: DataFrame) -> DataFrame:
         F.expr("coalesce(sum(minutes * n), 0) AS total_minutes"),
     )
     span = F.floor(F.col("minutes") / _VALUES_PER_SPAN)
-    placed = running_sum(histogram.where("minutes > 0"), ["steam_appid"], "minutes", span, "n", "below")
+    played = histogram.where("minutes > 0")
+    placed = running_sum(played, ["steam_appid"], "minutes", span, "n", "below")
     percentiles = (
         lookup(placed, apps.select("steam_appid", "players"), "steam_appid", how="inner")
         .groupBy("steam_appid")
@@ -83,36 +84,34 @@ def wishlist_conversions(wishlists: DataFrame, libraries: DataFrame) -> DataFram
 def weekly_gains(libraries: DataFrame) -> DataFrame:
     """Minutes played per app and UTC week, from the cumulative minutes in successive snapshots.
 
-    Readings are compared first within each day, then from one day's last to the next day's first.
-    An account that is polled all the time therefore spreads over many tasks.
+    Readings are compared first within each week, then from one week's last to the next week's
+    first. An account that is polled all the time therefore spreads over its apps and weeks.
     """
-    key = ["account_id", "steam_appid"]
     snapshots = newest(libraries, ["account_id", "fetched_at"], ["response_id"])
-    readings = (
-        scan_owned_games(snapshots, "fetched_at")
+    dated = snapshots.withColumn("week_start", F.trunc(utc_day("fetched_at"), "week"))
+    in_week = "OVER (PARTITION BY account_id, steam_appid, week_start ORDER BY fetched_at)"
+    over_weeks = "OVER (PARTITION BY account_id, steam_appid ORDER BY week_start)"
+    weeks = (
+        scan_owned_games(dated, "fetched_at", "week_start")
         .where("playtime IS NOT NULL")
-        .withColumns({"minutes": F.col("playtime").cast("bigint"), "day": utc_day("fetched_at")})
-    )
-    previous_reading = F.lag("minutes").over(Window.partitionBy(*key, "day").orderBy("fetched_at"))
-    days = (
-        readings.withColumn("step", F.col("minutes") - previous_reading)
-        .groupBy(*key, "day")
+        .selectExpr("*", f"playtime - lag(playtime) {in_week} AS step")
+        .groupBy("account_id", "steam_appid", "week_start")
         .agg(
-            F.expr("min_by(minutes, fetched_at) AS opening"),
-            F.expr("max_by(minutes, fetched_at) AS closing"),
+            F.expr("min_by(playtime, fetched_at) AS opening"),
+            F.expr("max_by(playtime, fetched_at) AS closing"),
             F.expr("sum(greatest(step, 0)) AS gained"),
             F.expr("count_if(step < 0) AS resets"),
         )
+        .selectExpr("*", f"opening - lag(closing) {over_weeks} AS step")
+        .selectExpr(
+            "week_start",
+            "steam_appid",
+            "bigint(gained + greatest(step, 0)) AS gained",
+            "resets + IF(step < 0, 1, 0) AS resets",
+        )
     )
-    previous_day = F.lag("closing").over(Window.partitionBy(*key).orderBy("day"))
     return (
-        days.withColumn("step", F.col("opening") - previous_day)
-        .groupBy(*key, F.trunc("day", "week").alias("week_start"))
-        .agg(
-            F.expr("sum(gained + greatest(step, 0)) AS gained"),
-            F.expr("sum(resets) + count_if(step < 0) AS resets"),
-        )
-        .where("gained > 0 OR resets > 0")
+        weeks.where("gained > 0 OR resets > 0")
         .groupBy("week_start", "steam_appid")
         .agg(
             F.expr("sum(gained) AS minutes_gained"),

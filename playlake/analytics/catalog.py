@@ -37,7 +37,7 @@ def identity_clusters(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.where("steam_appid IS NOT NULL").select("igdb_id", "steam_appid"))
     anchors = links.groupBy("steam_appid").agg(F.expr("min(igdb_id) AS anchor"))
-    ties = lookup(links, anchors, "steam_appid", how="inner").selectExpr("igdb_id AS a", "anchor AS b")
+    ties = lookup(links, anchors, "steam_appid").selectExpr("igdb_id AS a", "anchor AS b")
     components = connected_components(ties).withColumnRenamed("node", "igdb_id")
     # Every app is counted with its lowest game, and so once in its cluster.
     games = (

@@ -16,9 +16,10 @@ def compare_platforms(owned: DataFrame, played: DataFrame, catalog: DataFrame) -
     The owned games and the played titles carry their `igdb_id`, and each row is one holding.
     """
     holding = ["igdb_id", "account_id", "playtime"]
-    holdings = owned.selectExpr(*holding, "true AS on_pc").union(played.selectExpr(*holding, "false"))
     games = (
-        holdings.where("igdb_id IS NOT NULL")
+        owned.selectExpr(*holding, "true AS on_pc")
+        .union(played.selectExpr(*holding, "false"))
+        .where("igdb_id IS NOT NULL")
         .groupBy("igdb_id", "account_id")
         .agg(
             F.expr("any(on_pc) AS pc"),
@@ -74,19 +75,45 @@ def genre_year_totals(owned: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def monthly_activity(holdings: DataFrame) -> DataFrame:
-    """Per UTC month and console, the titles in play, started and last played, and their accounts."""
+    """Per UTC month and console, the titles in play, started and last played, and their accounts.
+
+    A title may be in play for years, so it is not repeated for each of its months. Only its start
+    and end are counted, and running totals over the calendar give what lies between.
+    """
     start, end = (F.trunc(day_of_epoch(F.col(c)), "month") for c in ("first_played", "last_played"))
-    return (
+    counts = [F.expr("sum(started) AS started"), F.expr("sum(ended) AS ended")]
+    own_months = "OVER (PARTITION BY account_id, console ORDER BY month)"
+    months = "OVER (PARTITION BY console ORDER BY month)"
+    eventful = (
         holdings.where("first_played <= last_played")
-        .select("account_id", "console", start.alias("first"), end.alias("last"))
-        .selectExpr("*", "explode(sequence(0, int(months_between(last, first)))) AS months")
-        .selectExpr("*", "add_months(first, months) AS month_start")
-        .groupBy("month_start", "console")
+        .withColumns({"first": start, "last": end})
+        .selectExpr("*", "stack(2, first, 1, 0, last, 0, 1) AS (month, started, ended)")
+        .groupBy("account_id", "console", "month")
+        .agg(*counts)
+        .selectExpr("*", f"sum(started - ended) {own_months} AS ongoing")
+        .groupBy("console", "month")
         .agg(
-            F.expr("count(*) AS titles_in_play"),
-            F.expr("count(DISTINCT account_id) AS accounts"),
-            F.expr("count_if(month_start = first) AS started"),
-            F.expr("count_if(month_start = last) AS ended"),
+            *counts,
+            F.expr("count_if(ongoing = started - ended) AS arrived"),
+            F.expr("count_if(ongoing = 0) AS departed"),
+        )
+        .selectExpr(
+            "*",
+            f"sum(started - ended) {months} AS ongoing",
+            f"sum(arrived - departed) {months} AS staying",
+            f"coalesce(int(months_between(lead(month) {months}, month)), 1) AS until_next",
+        )
+    )
+    return (
+        eventful.selectExpr("*", "explode(sequence(0, until_next - 1)) AS later")
+        .where("later = 0 OR ongoing > 0")
+        .selectExpr(
+            "add_months(month, later) AS month_start",
+            "console",
+            "ongoing + IF(later = 0, ended, 0) AS titles_in_play",
+            "staying + IF(later = 0, departed, 0) AS accounts",
+            "IF(later = 0, started, 0) AS started",
+            "IF(later = 0, ended, 0) AS ended",
         )
     )
 

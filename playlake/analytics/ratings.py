@@ -11,7 +11,7 @@ def source_agreement(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per genre, how the catalog's user and critic scores compare with players' own, out of 100."""
     players = ratings.groupBy("igdb_id").agg(F.expr("10 * avg(personal_rating) AS player"))
     scores = catalog.join(players, "igdb_id").selectExpr(
-        "genres", "player", "stack(2, 'users', rating, 'critics', critics_rating) AS (source, score)"
+        "*", "stack(2, 'users', rating, 'critics', critics_rating) AS (source, score)"
     )
     varies = f"least(max(player) - min(player), max(score) - min(score)) > {_SAME_SCORE}"
     pearson = "covar_pop(player, score) / (stddev_pop(player) * stddev_pop(score))"

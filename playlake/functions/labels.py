@@ -13,8 +13,10 @@ NO_LIST = "None"
 # any length is matched without backtracking or recursion.
 _ESCAPE = r"""\\(?:[\\'"nrt]|x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4})"""
 _QUOTED = rf"""(?:'(?:[^'\\]++|{_ESCAPE})*+'|"(?:[^"\\]++|{_ESCAPE})*+")"""
-_LIST = rf"^\s*+\[\s*+(?:{_QUOTED}\s*+(?:,\s*+{_QUOTED}\s*+)*+)?+\]\s*+\z"
-_PIECE = rf"[^\\]++|(?:\\u\p{{XDigit}}{{4}})++|{_ESCAPE}"
+_GAP = r"\p{IsWhite_Space}*+"
+_LIST = rf"^{_GAP}\[{_GAP}(?:{_QUOTED}{_GAP}(?:,{_GAP}{_QUOTED}{_GAP})*+)?+\]{_GAP}\z"
+_SURROGATE_PAIR = r"\\u[dD][89abAB]..\\u[dD][c-fC-F].."
+_PIECE = rf"[^\\]++|{_SURROGATE_PAIR}|{_ESCAPE}"
 
 # Characters that `encode_list` escapes, the backslash first.
 _ESCAPED = {"\\": r"\\", "'": r"\'", "\n": r"\n", "\r": r"\r", "\t": r"\t", "\0": r"\x00"}
@@ -73,12 +75,13 @@ def _unquote(quoted: Column) -> Column:
 
 
 def _unescape(piece: Column) -> Column:
-    """Decode one escape, or a run of \\u escapes, which may hold surrogate pairs."""
-    code = F.unhex(F.translate(piece, "\\xuU", ""))
+    """Decode one escape or surrogate pair; plain text stays as it is."""
+    digits = F.translate(piece, "\\xuU", "")
+    # The decoder takes one byte order mark off the front, so it is given one to take.
+    code_point = F.unhex(F.concat(F.lit("0000feff"), F.lpad(digits, 8, "0")))
     return (
         F.when(~piece.startswith("\\"), piece)
-        .when(piece.startswith(r"\x"), F.decode(code, "ISO-8859-1"))
-        .when(piece.startswith(r"\u"), F.decode(code, "UTF-16BE"))
-        .when(piece.startswith(r"\U"), F.decode(code, "UTF-32"))
-        .otherwise(F.translate(F.substring(piece, 2, 1), "nrt", "\n\r\t"))
+        .when(F.length(piece) == 2, F.translate(F.substring(piece, 2, 1), "nrt", "\n\r\t"))
+        .when(piece.rlike(_SURROGATE_PAIR), F.decode(F.unhex(digits), "UTF-16BE"))
+        .otherwise(F.decode(code_point, "UTF-32"))
     )

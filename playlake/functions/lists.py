@@ -1,4 +1,10 @@
-"""Operations on the lists inside one response."""
+"""Operations on the lists inside one row."""
+
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def first_per_field(items: str, field: str) -> str:
@@ -13,3 +19,17 @@ def first_per_field(items: str, field: str) -> str:
     return f"""IF(size(array_distinct({items}.{field})) = size({items}),
         {items},
         transform(array({runs}), runs -> {heads})[0].item)"""
+
+
+def evaluated_once(value: str, name: str) -> str:
+    """SQL for a column that later filters read instead of working it out again.
+
+    Spark copies a column's expression into every filter that it pushes past it, but it pushes
+    nothing past a generator.
+    """
+    return f"explode(array({value})) AS {name}"
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array, handed to Spark in one call rather than one per element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")

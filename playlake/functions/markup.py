@@ -4,7 +4,8 @@ Spark's XPath functions accept only XML, so this is one of the few steps that ru
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -27,15 +28,16 @@ _IMPLIED_ENDS = {
 }
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?+)*+"""
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))"
+_TEXT_ONLY_ELEMENT = "|".join(
+    rf"{tag}(?=[\s/>]){_ATTRIBUTES}.*?(?:</{tag}\b[^>]*>|\Z)"
+    for tag in ("script", "style", "textarea", "title")
+)
 _MARKUP = re.compile(
-    rf"""<(?:
-        !--(?:-?>|.*?(?:--!?>|\Z))
-      | (?P<raw>script|style|textarea|title)(?=[\s/>]){_ATTRIBUTES}.*?(?:</(?P=raw)\b[^>]*>|\Z)
-      | (?P<end>/)?(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?
-      | [!?/][^>]*>?
-    )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    rf"(<(?:{_COMMENT}|{_TEXT_ONLY_ELEMENT}|/?[a-z][^\s/>]*+{_ATTRIBUTES}>?|[!?/][^>]*>?))",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
 )
+_TAG = re.compile(rf"<(?!{_TEXT_ONLY_ELEMENT})(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})", _MARKUP.flags)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
 
@@ -49,50 +51,47 @@ def element_texts(page: Column | str, selectors: Mapping[str, Selector]) -> Colu
 
     @F.arrow_udf(StructType([StructField(name, ArrayType(StringType())) for name in names]))
     def read_pages(pages: pa.Array) -> pa.Array:
-        found = [direct_texts(html, wanted) for html in pages.fill_null("").to_pylist()]
-        fields = [pa.array([texts[key] for texts in found], pa.list_(pa.string())) for key in wanted]
-        return pa.StructArray.from_arrays(fields, names)
+        texts = direct_texts((html.as_py() or "" for html in pages), wanted)
+        return pa.array(list(texts), pa.struct([(name, pa.list_(pa.string())) for name in names]))
 
     return read_pages(page)
 
 
-def direct_texts(html: str, selectors: list[Selector]) -> dict[Selector, list[str]]:
-    """One page's texts for each selector."""
-    texts = {selector: [] for selector in selectors}
-    wanted_tags = {tag for tag, _ in selectors}
-    # The open elements, and for each the list that takes its texts, if any does.
-    open_tags, sinks = [""], [None]
-    pending, position = "", 0
-    for markup in _MARKUP.finditer(html):
-        end, tag, attributes = markup.group("end", "tag", "attributes")
-        tag = tag and tag.lower()
-        if sinks[-1] is not None:
-            pending += html[position : markup.start()]
-        position = markup.end()
-        if end and tag not in open_tags:
-            continue
-        if pending:
-            sinks[-1].append(unescape(pending))
-            pending = ""
-        if not tag:
-            continue
-        ended, shields = (tag, ()) if end else _IMPLIED_ENDS.get(tag, (None, ()))
-        if ended in open_tags:
-            depth = len(open_tags) - 1
-            while open_tags[depth] != ended and open_tags[depth] not in shields:
-                depth -= 1
-            if open_tags[depth] == ended:
-                del open_tags[depth:], sinks[depth:]
-        if not end and tag not in _VOID_TAGS:
-            open_tags.append(tag)
-            sinks.append(texts.get((tag, _class_of(attributes))) if tag in wanted_tags else None)
-    if sinks[-1] is not None and (pending := pending + html[position:]):
-        sinks[-1].append(unescape(pending))
-    return texts
+def direct_texts(pages: Iterable[str], selectors: Sequence[Selector]) -> Iterator[tuple]:
+    """For each page, a list of texts per selector."""
+    # A site's pages repeat the same few tags over and over.
+    read_markup = lru_cache(maxsize=4096)(_read_markup)
+    for html in pages:
+        found = {selector: [] for selector in selectors}
+        # The open elements, and for each the list that takes its texts, if any does.
+        open_tags, sinks = [""], [None]
+        parts = _MARKUP.split(html)
+        for markup, text in zip(parts[1::2], parts[2::2]):
+            is_end_tag, ended, shields, started = read_markup(markup)
+            if ended in open_tags:
+                depth = len(open_tags) - 1
+                while open_tags[depth] != ended and open_tags[depth] not in shields:
+                    depth -= 1
+                if open_tags[depth] == ended:
+                    del open_tags[depth:], sinks[depth:]
+            elif is_end_tag and sinks[-1]:
+                # An end tag that ends nothing does not split the text around it.
+                text = sinks[-1].pop() + text
+            if started:
+                open_tags.append(started[0])
+                sinks.append(found.get(started))
+            if sinks[-1] is not None:
+                sinks[-1].append(text)
+        yield tuple([unescape(text) for text in found[selector] if text] for selector in selectors)
 
 
-def _class_of(attributes: str) -> str | None:
-    for name, double_quoted, single_quoted, bare in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "class":
-            return unescape(double_quoted or single_quoted or bare)
-    return None
+def _read_markup(markup: str) -> tuple[bool, str | None, tuple[str, ...], Selector | None]:
+    """Whether this is an end tag, the element it ends, what shields that, and the one it starts."""
+    if not (tag := _TAG.match(markup)):
+        return False, None, (), None
+    name = tag[2].lower()
+    if tag[1]:
+        return True, name, (), None
+    classes = (a or b or c for key, a, b, c in _ATTRIBUTE.findall(tag[3]) if key.lower() == "class")
+    started = None if name in _VOID_TAGS else (name, unescape(next(classes, "")))
+    return False, *_IMPLIED_ENDS.get(name, (None, ())), started

@@ -15,8 +15,3 @@ def to_tenths(value: Column) -> Column:
 def finite(column: str) -> Column:
     """The column's value, or null where it is NaN or infinite."""
     return F.when(F.abs(column) < float("inf"), F.col(column))
-
-
-def sum_or_zero(value: Column | str) -> Column:
-    """An aggregate sum that is 0, not null, over nothing."""
-    return F.coalesce(F.sum(value), F.lit(0))

@@ -1,6 +1,5 @@
 """A landing folder seen as typed, current DataFrames."""
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
@@ -30,8 +29,8 @@ class Lake:
     Args:
         spark: The session.
         folder: The landing folder.
-        staged: Sources to parse once, now, into scratch tables. This pays off for jobs that run
-            several actions on a source; a single query is better off without.
+        readings: Narrower forms of some sources (see `Source.only`), to read in their place.
+            The frames then lack the columns that come from the fields left out.
         landed_before: Leave out responses that arrived at or after this instant.
         as_of: The release date assumed for undated games, in epoch seconds.
     """
@@ -40,7 +39,7 @@ class Lake:
         self,
         spark: SparkSession,
         folder: str,
-        staged: Sequence[Source] = (),
+        *readings: Source,
         landed_before: datetime | None = None,
         as_of: int = app_matching.DEFAULT_AS_OF,
     ):
@@ -48,90 +47,109 @@ class Lake:
         self.folder = folder
         self.landed_before = landed_before
         self.as_of = as_of
-        parsed = [source for source in staged if source.body is not None]
-        self._staged = dict(zip(parsed, concurrently(spark, self._stage, parsed)))
+        self._readings = {source.name: source for source in readings}
+        self._staged: dict[str, DataFrame] = {}
 
-    def pin(self, *views: str) -> None:
-        """Compute the named views now, side by side, and serve them from scratch tables after."""
-        frames = [getattr(self, view) for view in views]
-        for view, pinned in zip(views, concurrently(self.spark, materialize, frames)):
-            setattr(self, view, pinned)
+    @classmethod
+    def staged(cls, spark: SparkSession, folder: str, *readings: Source, **options) -> "Lake":
+        """A lake whose `readings` are parsed now, side by side, into scratch tables.
 
-    def raw(self, source: Source) -> DataFrame:
-        read = read_landed if source.body is None else read_for_parsing
-        rows = read(self.spark, self.folder, source)
-        if self.landed_before is None:
-            return rows
-        return rows.where(F.col("landed_at") < self.landed_before)
+        This pays off for a job that runs several actions on them. A single query shares its
+        parsing anyway.
+        """
+        lake = cls(spark, folder, *readings, **options)
+        concurrently(spark, lake._stage, readings)
+        return lake
 
     def routed(self, source: Source) -> DataFrame:
         """Every delivered row with its route."""
-        return routing.route_responses(self.raw(source), source)
+        return routing.route_responses(self._raw(source), self._reading(source))
 
     def usable(self, source: Source) -> DataFrame:
         """All responses that did not fail, old ones included."""
-        return routing.read_usable(self.raw(source), source)
+        return routing.read_usable(self._raw(source), self._reading(source))
 
     def current(self, source: Source) -> DataFrame:
         """The newest usable response to each request."""
-        if source in self._staged:
-            return routing.usable_responses(self._staged[source], source)
+        if source.name in self._staged:
+            return routing.usable_responses(self._staged[source.name], source)
         return routing.current_responses(self.usable(source), source)
 
     def rejects(self, source: Source) -> DataFrame:
-        """The failed responses, as the quarantine holds them."""
-        routed = self._staged[source] if source in self._staged else self.routed(source)
-        return routing.quarantine_rows(routed, source)
+        """Each failed response once, as the quarantine holds it."""
+        if source.name in self._staged:
+            return routing.quarantine_rows(self._staged[source.name], source)
+        return routing.quarantine_rows(self.routed(source), source).distinct()
+
+    @cached_property
+    def libraries(self) -> DataFrame:
+        """Each account's current library response."""
+        return self.current(schemas.OWNED)
 
     @cached_property
     def owned_games(self) -> DataFrame:
-        return pc_store.scan_owned_games(self.current(schemas.OWNED))
+        """One row per account and owned app."""
+        return pc_store.scan_owned_games(self.libraries)
 
     @cached_property
     def wishlist_page_entries(self) -> DataFrame:
+        """The entries of the wishlist pages that are read, repeats included."""
         return pc_store.scan_wishlist_pages(self.current(schemas.WISHLIST))
 
     @cached_property
     def wishlist_entries(self) -> DataFrame:
+        """One row per account and wished-for app."""
         return pc_store.merge_wishlist_entries(self.wishlist_page_entries)
 
     @cached_property
     def store_titles(self) -> DataFrame:
-        """Every owned or wished-for app of every account."""
+        """Every owned and every wished-for app of every account."""
         return pc_store.union_store_titles(self.owned_games, self.wishlist_entries)
 
     @cached_property
     def achievement_totals(self) -> DataFrame:
+        """Achievement counts and progress per account and app."""
         return pc_store.achievement_progress(self.current(schemas.ACHIEVEMENT_COUNTS))
 
     @cached_property
     def store_pages(self) -> DataFrame:
+        """The reviews, description and tags on each app's current page."""
         return store_pages.extract_store_pages(self.current(schemas.STORE_PAGES))
 
     @cached_property
     def app_tags(self) -> DataFrame:
+        """Each app's set of normalized tags."""
         return store_pages.app_tag_sets(self.store_pages)
 
+    @cached_property
+    def console_lists(self) -> DataFrame:
+        """Each account's current console response."""
+        return self.current(schemas.PLAYED)
+
     @cached_property
     def played_titles(self) -> DataFrame:
-        return console.scan_played_titles(self.current(schemas.PLAYED))
+        """One row per game in each account's console list, repeats included."""
+        return console.scan_played_titles(self.console_lists)
 
     @cached_property
     def console_holdings(self) -> DataFrame:
         """The played titles that have an id, each account's first listing of it only."""
-        listings = console.first_listings(self.current(schemas.PLAYED))
+        listings = console.first_listings(self.console_lists)
         return console.scan_played_titles(listings).drop("position")
 
     @cached_property
     def trophy_totals(self) -> DataFrame:
+        """Trophy counts and progress per account and console title."""
         return console.trophy_totals(self.current(schemas.TROPHIES))
 
     @cached_property
     def catalog_games(self) -> DataFrame:
+        """Each catalog game as last crawled."""
         return catalog.scan_catalog_games(self.current(schemas.CATALOG_GAMES))
 
     @cached_property
     def store_links(self) -> DataFrame:
+        """The catalog's current links to the PC store."""
         return catalog.scan_catalog_links(self.current(schemas.CATALOG_LINKS))
 
     @cached_property
@@ -147,10 +165,11 @@ class Lake:
     @cached_property
     def console_titles(self) -> DataFrame:
         """The distinct names of played games."""
-        return title_matching.distinct_titles(console.game_elements(self.current(schemas.PLAYED)))
+        return title_matching.distinct_titles(self.played_titles)
 
     @cached_property
     def title_scores(self) -> DataFrame:
+        """Each console title scored against the games that its search returned."""
         searches = self.current(schemas.TITLE_SEARCHES)
         candidates = title_matching.landed_candidates(self.console_titles, searches)
         return title_matching.score_title_pairs(candidates)
@@ -160,21 +179,47 @@ class Lake:
         """The game of every console title whose search found any."""
         return title_matching.best_title_match(self.title_scores)
 
+    @cached_property
+    def sound_library_rows(self) -> DataFrame:
+        """The owned games of the libraries that pass the rules, with their achievement figures."""
+        games = pc_store.scan_owned_games(constraints.sound_libraries(self.libraries))
+        return pc_store.enrich_achievements(games, self.achievement_totals)
+
+    @cached_property
+    def library_rows(self) -> DataFrame:
+        """The owned games that a refresh loads. Apps without statistics are left out."""
+        return self.sound_library_rows.where("skipped IS NOT TRUE").drop("skipped")
+
+    @cached_property
+    def wishlist_rows(self) -> DataFrame:
+        """The wishlist entries that a refresh loads."""
+        return constraints.sound_wishlists(self.wishlist_page_entries)
+
+    @cached_property
+    def store_rows(self) -> DataFrame:
+        """The library and wishlist rows that a refresh loads, together."""
+        return pc_store.union_store_titles(self.library_rows, self.wishlist_rows)
+
+    @cached_property
+    def console_rows(self) -> DataFrame:
+        """The played titles that a refresh loads."""
+        return console.scan_played_titles(constraints.sound_console_lists(self.console_lists))
+
     @cached_property
     def library_violations(self) -> DataFrame:
-        entries = pc_store.library_elements(self.current(schemas.OWNED))
-        return constraints.store_app_violations(entries, "steam_library")
+        return constraints.library_violations(self.libraries)
 
     @cached_property
     def wishlist_violations(self) -> DataFrame:
-        return constraints.store_app_violations(self.wishlist_page_entries, "steam_wishlist")
+        return constraints.wishlist_violations(self.wishlist_page_entries)
 
     @cached_property
-    def played_violations(self) -> DataFrame:
-        return constraints.played_title_violations(self.played_titles)
+    def console_violations(self) -> DataFrame:
+        return constraints.console_violations(self.console_lists)
 
     @cached_property
     def current_ratings(self) -> DataFrame:
+        """Each account's standing rating of each game."""
         return ratings.current_ratings(read_landed(self.spark, self.folder, schemas.RATINGS))
 
     @cached_property
@@ -182,5 +227,19 @@ class Lake:
         """The hand-kept game sheets, lists still as text."""
         return read_for_parsing(self.spark, self.folder, schemas.SHEETS)
 
-    def _stage(self, source: Source) -> DataFrame:
-        return materialize(routing.settle_responses(self.routed(source), source))
+    def _reading(self, source: Source) -> Source:
+        return self._readings.get(source.name, source)
+
+    def _raw(self, source: Source) -> DataFrame:
+        read = read_for_parsing if source.is_json else read_landed
+        rows = read(self.spark, self.folder, source)
+        if self.landed_before is None:
+            return rows
+        return rows.where(F.col("landed_at") < self.landed_before)
+
+    def _stage(self, source: Source) -> None:
+        if source.is_json:
+            settled = routing.settle_responses(self.routed(source), source)
+            self._staged[source.name] = materialize(settled)
+        else:
+            self.store_pages = materialize(self.store_pages)

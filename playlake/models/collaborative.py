@@ -8,7 +8,7 @@ from playlake.models.rating import TOP
 from playlake.operators.cooccurrence import partner_counts
 from playlake.operators.ordering import with_index
 from playlake.operators.skew import lookup, top_per_key, union_all
-from playlake.sources.scratch import materialize, materialize_and_measure
+from playlake.sources.scratch import materialize_and_measure
 
 # Ratings come in halves, so predictions need far less precision than a report of the offsets.
 OFFSET_TOLERANCE = 0.01
@@ -68,7 +68,7 @@ def recommend_apps(owned: DataFrame, accounts: DataFrame, limit: int = TOP) -> D
     So an account's best apps are among its apps' neighbours and the most popular apps that it
     lacks, and the ranking is exact without scoring every app for every account.
     """
-    plays = owned.where("playtime > 0").selectExpr("account_id", "steam_appid", "log1p(playtime) AS weight")
+    plays = owned.where("playtime > 0").selectExpr("*", "log1p(playtime) AS weight")
     libraries, counts = materialize_and_measure(
         plays.groupBy("account_id").agg(
             F.expr("collect_list(steam_appid) AS items"), F.expr("sum(weight) AS total")
@@ -88,7 +88,7 @@ def recommend_apps(owned: DataFrame, accounts: DataFrame, limit: int = TOP) -> D
         lookup(plays, totals, "account_id", how="inner"), neighbours, "steam_appid", how="inner"
     ).selectExpr("account_id", "candidate", "players", "affinity * weight / total AS pull")
 
-    by_players = plays.groupBy(F.expr("steam_appid AS candidate")).agg(F.expr("count(*) AS players"))
+    by_players = plays.groupBy("steam_appid").count().toDF("candidate", "players")
     charts = with_index(by_players, [F.desc("players"), "candidate"], "place")
     libraries_asked = lookup(owned, accounts.select("account_id"), "account_id", how="left_semi")
     places = libraries_asked.groupBy("account_id").agg(F.expr("count(*) AS apps")).selectExpr(

@@ -33,7 +33,7 @@ def indicator_names() -> Column:
 
 
 def label_vocabulary(games: DataFrame) -> DataFrame:
-    """Every indicator, numbered from 0 in name order, with the games and rated games that have it."""
+    """Every indicator, numbered from 0 in name order, and how many games and rated ones have it."""
     labels = (
         games.unpivot("personal_rating", list(LABEL_COLUMNS), "source", "labels")
         .selectExpr("source", "personal_rating", "explode(labels) AS label")
@@ -51,12 +51,12 @@ def label_vocabulary(games: DataFrame) -> DataFrame:
 
 
 def multi_hot_encode(games: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Each game's numeric features, the sorted indices of its indicators that are 1, and its rating.
+    """Each game's numeric features, the sorted indices of its active indicators, and its rating.
 
     The vocabulary is joined, not collected, so it may be of any size.
     """
     carried = [*GAME_KEY, *NUMERIC_FEATURES]
-    active = games.select(*carried, "personal_rating", F.explode_outer(indicator_names()).alias("feature"))
+    active = games.select("*", F.explode_outer(indicator_names()).alias("feature"))
     return (
         lookup(active, vocabulary.select("feature", "feature_index"), "feature")
         .groupBy(*carried, "personal_rating")
@@ -72,7 +72,7 @@ def multi_hot_encode(games: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def attach_indicator_columns(games: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Replace the label lists by one 0/1 column for each named indicator, for tools that want them."""
+    """Replace the label lists by a 0/1 column per named indicator, for tools that want columns."""
     names = indicator_names()
     flags = (F.array_contains(names, feature).cast("int").alias(feature) for feature in features)
     return games.select("*", *flags).drop(*LABEL_COLUMNS)
@@ -86,7 +86,10 @@ def playtime_weight() -> Column:
 def with_split(
     rows: DataFrame, keys: Sequence[str], labelled: Column, otherwise: str, seed: int = SEED
 ) -> DataFrame:
-    """Add `split`: of the `labelled` rows a random 80%, to the row, are 'train', the rest 'validation'."""
+    """Add `split`: a random 80% of the `labelled` rows are 'train', the rest 'validation'.
+
+    The share is exact, rounded down. All other rows get the split `otherwise`.
+    """
     drawn = exact_draw(rows.where(labelled), keys, TRAIN_SHARE, seed)
     split = F.when(~labelled, otherwise).when(drawn, "train").otherwise("validation")
     return rows.withColumn("split", split)

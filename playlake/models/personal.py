@@ -9,29 +9,43 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from playlake.models.features import TRAIN_SHARE, indicator_names, train_validation_split
 from playlake.models.rating import TOP, Boosting, fit_rating_model, top_recommendations
 from playlake.operators.ordering import draw_order
 from playlake.operators.sheets import GAME_KEY, NUMERIC_FEATURES
 from playlake.operators.skew import lookup, top_per_key, union_all
-from playlake.session import shuffle_partitions
+from playlake.session import concurrently, shuffle_partitions, small_frame
 from playlake.sources.scratch import materialize
 
 MIN_RATED_GAMES = 10
 
 # A task gets at most this many rated games of an account, and about as many unrated ones.
-MAX_TASK_GAMES = 5_000
+MAX_TASK_GAMES = 10_000
 
 # A slow learner with shallow trees suits the few dozen ratings of a typical account.
 PERSONAL = Boosting(trees=40, max_depth=3, learning_rate=0.1)
 
 _SPLITS_PER_NUMBER = 15
-_FITTED = """account_id bigint, igdb_id bigint, split string, personal_rating double, pred double,
-    importances array<struct<feature: string, importance: double>>"""
+
+# Fitting gives two kinds of rows: one per game, and one per feature that the model uses.
+_FITTED = pa.schema(
+    {
+        "account_id": pa.int64(),
+        "igdb_id": pa.int64(),
+        "split": pa.string(),
+        "personal_rating": pa.float64(),
+        "pred": pa.float64(),
+        "feature": pa.string(),
+        "importance": pa.float64(),
+    }
+)
+_PREDICTION = (*GAME_KEY, "split", "personal_rating", "pred")
 
 
 @dataclass(frozen=True)
@@ -50,23 +64,26 @@ def fit_personal_models(
     accounts = materialize(
         games.groupBy("account_id")
         .agg(F.expr("count(personal_rating) AS rated"), F.expr("count(*) AS games"))
-        .where(F.col("rated") >= MIN_RATED_GAMES)
+        .where(f"rated >= {MIN_RATED_GAMES}")
     )
     fits_in_task = F.col("rated") <= max_task_games
-    parts = [_fit_in_tasks(games, accounts.where(fits_in_task), settings, max_task_games)]
-    for account in accounts.where(~fits_in_task).toLocalIterator():
-        parts.append(_fit_distributed(games.where(F.col("account_id") == account.account_id), settings))
-    fitted = materialize(union_all(parts))
-
-    scored = fitted.drop("importances")
+    fitted = materialize(
+        union_all(
+            [
+                _fit_in_tasks(games, accounts.where(fits_in_task), settings, max_task_games),
+                *_fit_distributed(games, accounts.where(~fits_in_task), settings),
+            ]
+        )
+    )
+    scored = fitted.where("igdb_id IS NOT NULL").select(*_PREDICTION)
     ranks = top_recommendations(scored).select(*GAME_KEY, "rank")
     errors = scored.groupBy("account_id").agg(
         F.expr("count_if(split = 'train') AS train_rows"),
         F.expr("count_if(split = 'validation') AS validation_rows"),
         F.expr("avg(IF(split = 'validation', abs(personal_rating - pred), NULL)) AS mae"),
     )
-    importances = fitted.selectExpr("account_id", "inline(importances)")
-    features = top_per_key(importances, ["account_id"], [F.desc("importance"), "feature"], TOP)
+    used = fitted.where("feature IS NOT NULL").select("account_id", "feature", "importance")
+    features = top_per_key(used, ["account_id"], [F.desc("importance"), "feature"], TOP)
     return PersonalModels(scored.join(ranks, list(GAME_KEY), "left"), errors, features)
 
 
@@ -86,75 +103,80 @@ def _fit_in_tasks(
             *GAME_KEY,
             *NUMERIC_FEATURES,
             "personal_rating",
+            F.expr("personal_rating IS NULL AS unrated"),
             indicator_names().alias("indicators"),
             draw_order(GAME_KEY, settings.seed)["draw"].alias("draw"),
             F.expr(shard),
         )
         .repartition(shuffle_partitions(games.sparkSession), "account_id", "shard")
         .groupBy("account_id", "shard")
-        .applyInPandas(lambda shard: _fit_shard(shard, settings), _FITTED)
+        .applyInArrow(lambda shard: _fit_shard(shard, settings), from_arrow_schema(_FITTED))
     )
 
 
-def _fit_distributed(games: DataFrame, settings: Boosting) -> DataFrame:
-    games = train_validation_split(materialize(games), settings.seed)
-    model = fit_rating_model(games.where("split = 'train'"), settings)
-    importances = F.array(
-        *(
-            F.struct(F.lit(name).alias("feature"), F.lit(share).alias("importance"))
-            for name, share in model.importances().items()
-        )
-    )
-    is_first = F.col("igdb_id") == games.agg(F.min("igdb_id")).scalar()
-    return model.predict(games).select(
-        *GAME_KEY, "split", "personal_rating", "pred", F.when(is_first, importances).alias("importances")
-    )
-
+def _fit_distributed(games: DataFrame, accounts: DataFrame, settings: Boosting) -> list[DataFrame]:
+    """Fit each of these few very large accounts on the whole cluster."""
+    spark = games.sparkSession
 
-def _fit_shard(games: pd.DataFrame, settings: Boosting) -> pd.DataFrame:
-    """Split, fit and score one shard. Shard 0 also returns the rated games and the importances."""
-    games = games.assign(unrated=games.personal_rating.isna())
-    games = games.sort_values(["unrated", "draw", "igdb_id"], ignore_index=True)
-    train = int(TRAIN_SHARE * int((~games.unrated).sum()))
-    min_leaf = max(2, math.ceil(train * settings.min_leaf_share))
-    features, answers = _split_candidates(games, train, min_leaf)
-    ratings = games.personal_rating.to_numpy()[:train]
-    games["pred"], gains = _boost(answers, ratings, min_leaf, settings)
-    games["split"] = np.select([games.unrated, games.index < train], ["unrated", "train"], "validation")
+    def fit(account: int) -> DataFrame:
+        own = materialize(games.where(F.col("account_id") == account))
+        own = train_validation_split(own, settings.seed)
+        model = fit_rating_model(own.where("split = 'train'"), settings)
+        shares = [(account, *share) for share in model.importances().items()]
+        used = small_frame(spark, shares, "account_id bigint, feature string, importance double")
+        return union_all([model.predict(own).select(*_PREDICTION), used])
 
-    by_feature = pd.Series(gains).groupby(features).sum()
-    shares = by_feature[by_feature > 0] / gains.sum()
-    importances = [{"feature": name, "importance": share} for name, share in shares.items()]
-    games["importances"] = [importances] + [None] * (len(games) - 1)
-    returned = games[games.unrated | (games.shard == 0)]
-    return returned[[*GAME_KEY, "split", "personal_rating", "pred", "importances"]]
+    return concurrently(spark, fit, [row.account_id for row in accounts.collect()])
 
 
-def _split_candidates(games: pd.DataFrame, train: int, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
+def _fit_shard(games: pa.Table, settings: Boosting) -> pa.Table:
+    """Split, fit and score one shard. Shard 0 also returns the rated games and the features."""
+    games = games.sort_by([(name, "ascending") for name in ("unrated", "draw", "igdb_id")])
+    ratings = games["personal_rating"].drop_null().to_numpy()
+    train = int(TRAIN_SHARE * len(ratings))
+    min_leaf = max(2, math.ceil(train * settings.min_leaf_share))
+    features, answers = _split_candidates(games, train, min_leaf)
+    pred, gains = _boost(answers, ratings[:train], min_leaf, settings)
+
+    sizes = [train, len(ratings) - train, len(games) - len(ratings)]
+    split = np.repeat(["train", "validation", "unrated"], sizes)
+    scored = games.append_column("split", [split]).append_column("pred", [pred])
+    parts = [scored.select(_PREDICTION)]
+    if games["shard"][0].as_py() > 0:
+        parts = [parts[0].slice(len(ratings))]
+    elif gains.any():
+        names, which = np.unique(features[gains > 0], return_inverse=True)
+        shares = np.bincount(which, gains[gains > 0]) / gains.sum()
+        account = pa.repeat(games["account_id"][0], len(names))
+        parts.append(pa.table({"account_id": account, "feature": names, "importance": shares}))
+    return pa.concat_tables([_FITTED.empty_table(), *parts], promote_options="default")
+
+
+def _split_candidates(games: pa.Table, train: int, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
     """The yes/no questions that a tree may ask: the feature of each, and every game's answers.
 
     The first question is always answered no. A node asks it when no split would help.
     """
     features, answers = [""], [np.zeros((len(games), 1), bool)]
-    levels = np.linspace(0, 1, _SPLITS_PER_NUMBER + 2)[1:-1]
+    places = np.arange(1, _SPLITS_PER_NUMBER + 1) * (train - 1) // (_SPLITS_PER_NUMBER + 1)
     for name in NUMERIC_FEATURES:
         values = games[name].to_numpy()
-        thresholds = np.unique(np.quantile(values[:train], levels, method="lower"))
+        thresholds = np.unique(np.sort(values[:train])[places])
         features += [name] * len(thresholds)
         answers.append(values[:, None] > thresholds)
-    labels = games.indicators.explode().dropna()
-    support = labels[labels.index < train].value_counts().sort_index()
-    common = support.index[support >= min_leaf]
-    labels = labels[labels.isin(common)]
+    lists = games["indicators"].combine_chunks()
+    support = lists.slice(0, train).flatten().value_counts()
+    common = support.field("values").filter(support.field("counts").to_numpy() >= min_leaf).sort()
+    column = pc.index_in(lists.flatten(), common).fill_null(-1).to_numpy()
     flags = np.zeros((len(games), len(common)), bool)
-    flags[labels.index, common.get_indexer(labels)] = True
-    return np.array([*features, *common], dtype=object), np.hstack([*answers, flags])
+    flags[pc.list_parent_indices(lists).to_numpy()[column >= 0], column[column >= 0]] = True
+    return np.array(features + common.to_pylist(), dtype=object), np.hstack([*answers, flags])
 
 
 def _boost(
     answers: np.ndarray, ratings: np.ndarray, min_leaf: int, settings: Boosting
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Least-squares boosting on the leading rows: all rows' predictions, and each question's gain."""
+    """Least-squares boosting on the leading rows: every row's prediction, every question's gain."""
     train, rows = len(ratings), np.arange(len(answers))
     known = answers[:train].astype(float)
     pred, gains = np.full(len(answers), ratings.mean()), np.zeros(answers.shape[1])
@@ -170,6 +192,7 @@ def _boost(
             np.add.at(gains, best, gain.max(axis=1))
             node = 2 * node + answers[rows, best[node]]
         leaves = 2**settings.max_depth
-        sizes = np.bincount(node[:train], minlength=leaves)
-        pred += settings.learning_rate * (np.bincount(node[:train], residuals, leaves) / (sizes + 1))[node]
+        totals = np.bincount(node[:train], residuals, leaves)
+        steps = totals / (np.bincount(node[:train], minlength=leaves) + 1)
+        pred += settings.learning_rate * steps[node]
     return pred, gains

@@ -10,6 +10,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.lists import text_array
 from playlake.models.features import SEED, indicator_names
 from playlake.models.training import laid_out_for_training
 from playlake.operators.sheets import GAME_KEY, NUMERIC_FEATURES
@@ -131,7 +132,9 @@ def validation_error(model: RatingModel | None, games: DataFrame) -> DataFrame:
     indicators = games.select(F.explode(indicator_names())).distinct().agg(F.count("*"))
     scored = model.predict(games) if model else games.selectExpr("*", "double(NULL) AS pred")
     errors = with_baseline(scored, games).selectExpr(
-        *(f"count_if(split = '{name}') AS {name}_rows" for name in ("train", "validation", "unrated")),
+        "count_if(split = 'train') AS train_rows",
+        "count_if(split = 'validation') AS validation_rows",
+        "count_if(split = 'unrated') AS unrated_rows",
         "avg(IF(split = 'validation', abs(personal_rating - pred), NULL)) AS mae",
         "avg(IF(split = 'validation', abs(personal_rating - baseline), NULL)) AS baseline_mae",
     )
@@ -172,10 +175,10 @@ def explain_recommendations(
         return recommended.selectExpr(*shown, *blank)
     numeric = model.numeric_features
     typical = train.agg(*(F.avg(name).alias(name) for name in numeric)).first()
-    used = F.lit(list(model.importances())).cast("array<string>")
+    used = text_array(model.importances())
     candidates = F.concat(F.lit(numeric), F.array_intersect(indicator_names(), used))
-    without = recommended.withColumnRenamed("pred", "full").withColumn("feature", F.explode(candidates))
-    without = without.withColumns(
+    tried = recommended.select("*", F.explode(candidates).alias("feature"))
+    without = tried.withColumnRenamed("pred", "full").withColumns(
         {
             "indicators": F.array_remove(indicator_names(), F.col("feature")),
             **{
@@ -190,5 +193,10 @@ def explain_recommendations(
         .groupBy(*shown[:-1], "full")
         .agg(F.expr(f"slice(sort_array({lifts}), 1, {reasons:d}) AS best"))
         .selectExpr("*", "full AS pred", "posexplode_outer(best) AS (place, reason)")
-        .selectExpr(*shown, "coalesce(place, 0) + 1 AS reason_rank", "reason.feature", "-reason.loss AS lift")
+        .selectExpr(
+            *shown,
+            "coalesce(place, 0) + 1 AS reason_rank",
+            "reason.feature",
+            "-reason.loss AS lift",
+        )
     )

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.functions.lists import text_array
 from playlake.models.features import SEED
 from playlake.models.training import laid_out_for_training
 from playlake.operators.skew import lookup
@@ -67,14 +68,13 @@ def _assign(profiles: DataFrame, segments: int) -> DataFrame:
     tags = [row.tag for row in weights.orderBy(F.desc("weight"), "tag").take(CLUSTERED_TAGS)]
     if not tags:
         return profiles.selectExpr("account_id", "0 AS segment")
-    clustered = F.when(F.col("tag").isin(tags), F.struct("tag", "share"))
+    dimensions = text_array(tags)
+    clustered = F.when(F.array_contains(dimensions, F.col("tag")), F.struct("tag", "share"))
+    point = F.transform(dimensions, lambda tag: F.coalesce(F.col("shares")[tag], F.lit(0.0)))
     points, counts = materialize_and_measure(
         profiles.groupBy("account_id")
         .agg(F.map_from_entries(F.collect_list(clustered)).alias("shares"))
-        .select(
-            "account_id",
-            F.transform(F.lit(tags), lambda tag: F.coalesce(F.col("shares")[tag], F.lit(0.0))).alias("point"),
-        ),
+        .select("account_id", point.alias("point")),
         accounts="count(*)",
     )
     points = points.withColumn("point", array_to_vector("point"))

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.labels import normalize_labels
+from playlake.functions.labels import normalize_labels, or_empty
 from playlake.functions.titles import words
 from playlake.models.features import indicator_names, with_split
 from playlake.models.rating import predict_ratings
@@ -81,9 +81,11 @@ def predict_genres(catalog: DataFrame) -> DataFrame:
 
 
 def _prefixed(field: str, terms: Column) -> Column:
-    return F.coalesce(F.transform(terms, lambda term: F.concat(F.lit(f"{field}:"), term)), F.array())
+    return F.transform(or_empty(terms), lambda term: F.concat(F.lit(f"{field}:"), term))
 
 
 def _hashed(rows: DataFrame, terms: Column) -> DataFrame:
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    hasher = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+    )
     return hasher.transform(rows.withColumn("terms", terms))

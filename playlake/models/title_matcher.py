@@ -11,8 +11,7 @@ from playlake.models.training import laid_out_for_training
 from playlake.operators.catalog import SIDE_CONTENT_CATEGORIES
 from playlake.operators.skew import lookup
 from playlake.operators.title_matching import distinct_titles, search_catalog
-from playlake.session import concurrently
-from playlake.sources.scratch import materialize
+from playlake.sources.scratch import materialize, materialize_all
 
 # What the model knows of a title and one candidate, as SQL over `_compare`'s columns.
 _FEATURES = (
@@ -40,7 +39,7 @@ def learn_title_matches(linked: DataFrame, catalog: DataFrame) -> DataFrame:
     The likeliest is the `predicted_id`, and that probability its `confidence`.
     """
     games = catalog.select("igdb_id", "name", "category", "parent_game", "total_rating_count")
-    linked, games = concurrently(linked.sparkSession, materialize, [linked, games])
+    linked, games = materialize_all(linked, games)
     apps = with_split(linked, ["steam_appid"], F.lit(True), "validation")
     pairs = materialize(_compare(search_catalog(distinct_titles(apps), games), games))
 

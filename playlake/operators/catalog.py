@@ -10,27 +10,27 @@ STORE_LINK_CATEGORY = 13
 # The catalog's categories of games that are mods, episodes and seasons.
 SIDE_CONTENT_CATEGORIES = (5, 6, 7)
 
+_GAME_COLUMNS = {
+    "id": "igdb_id",
+    "aggregated_rating": "critics_rating",
+    "aggregated_rating_count": "critics_rating_count",
+}
+_LISTS = ("platforms", "genres", "themes", "keywords")
+
 
 def scan_catalog_games(responses: DataFrame, *keep: str) -> DataFrame:
-    """One typed row per crawled game record."""
-    return responses.selectExpr(
-        "content.id AS igdb_id",
-        "content.name",
-        "content.category",
-        "content.parent_game",
-        "content.first_release_date",
-        _flatten_names("platforms"),
-        "content.rating",
-        "content.rating_count",
-        "content.aggregated_rating AS critics_rating",
-        "content.aggregated_rating_count AS critics_rating_count",
-        "content.total_rating_count",
-        "content.summary",
-        "content.storyline",
-        _flatten_names("genres"),
-        _flatten_names("themes"),
-        _flatten_names("keywords"),
-        *keep,
+    """One typed row per crawled game record. `keep` names further columns to carry along."""
+    games = responses.selectExpr("content.*", *keep).withColumnsRenamed(_GAME_COLUMNS)
+    return flatten_catalog_names(games)
+
+
+def flatten_catalog_names(games: DataFrame) -> DataFrame:
+    """Turn the lists of named objects into lists of names; null where no name remains."""
+    return games.selectExpr(
+        *(
+            f"nullif(array_compact({name}.name), array()) AS {name}" if name in _LISTS else name
+            for name in games.columns
+        )
     )
 
 
@@ -50,8 +50,3 @@ def scan_catalog_links(responses: DataFrame) -> DataFrame:
 def catalog_label_set() -> Column:
     """A catalog game's genres, themes and keywords as one set of normalized labels."""
     return normalize_labels(all_labels("genres", "themes", "keywords"))
-
-
-def _flatten_names(field: str) -> str:
-    """SQL for the names in a list of objects; null rather than an empty list."""
-    return f"nullif(array_compact(content.{field}.name), array()) AS {field}"

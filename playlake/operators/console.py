@@ -10,6 +10,17 @@ from playlake.operators.skew import lookup
 # The categories of titles that are games; the others are media apps and the like.
 GAME_CATEGORIES = ("ps4_game", "ps5_native_game")
 
+# For each field of a listed title, the column that it becomes, and how.
+_TITLE_COLUMNS = {
+    "titleId": ("ps_np_title_id", lambda text: text),
+    "name": ("title", lambda text: text),
+    "category": ("console", lambda text: text),
+    "playDuration": ("playtime", parse_play_duration),
+    "firstPlayedDateTime": ("first_played", parse_play_timestamp),
+    "lastPlayedDateTime": ("last_played", parse_play_timestamp),
+    "concept": ("genres", lambda concept: concept.genres),
+}
+
 
 def filter_console_titles(responses: DataFrame) -> DataFrame:
     """Reduce each response's list to its games."""
@@ -23,36 +34,23 @@ def first_listings(responses: DataFrame) -> DataFrame:
     return filter_console_titles(responses).withColumn("content", F.expr(first))
 
 
-def game_elements(responses: DataFrame, *keep: str) -> DataFrame:
-    """One row per game in each response, with its `position` from 1 and its texts unparsed."""
-    games = filter_console_titles(responses).selectExpr(
-        "account_id",
-        *keep,
-        "posexplode(content) AS (place, game)",
-    )
-    return games.selectExpr(
-        "account_id",
-        *keep,
-        "place + 1 AS position",
-        "game.titleId AS ps_np_title_id",
-        "game.name AS title",
-        "game.category AS console",
-        "game.playDuration AS playtime",
-        "game.firstPlayedDateTime AS first_played",
-        "game.lastPlayedDateTime AS last_played",
-        "game.concept.genres AS genres",
-    )
-
-
 def scan_played_titles(responses: DataFrame, *keep: str) -> DataFrame:
-    """The games of each response, with play time in minutes and times in epoch seconds."""
-    return game_elements(responses, *keep).withColumns(
-        {
-            "playtime": parse_play_duration(F.col("playtime")),
-            "first_played": parse_play_timestamp(F.col("first_played")),
-            "last_played": parse_play_timestamp(F.col("last_played")),
-        }
+    """One row per game of each response, with its `position` from 1 and the fields that were read.
+
+    Play time is in minutes and times are in epoch seconds. `keep` names columns of the responses,
+    or unparsed fields of the games, to carry along.
+    """
+    games = (
+        filter_console_titles(responses)
+        .selectExpr("*", "posexplode(content) AS (place, game)")
+        .selectExpr("*", "place + 1 AS position", "game.*")
     )
+    columns = [
+        convert(F.col(field)).alias(name)
+        for field, (name, convert) in _TITLE_COLUMNS.items()
+        if field in games.columns
+    ]
+    return games.select("account_id", "position", *columns, *keep)
 
 
 def trophy_totals(responses: DataFrame, *keep: str) -> DataFrame:

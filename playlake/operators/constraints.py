@@ -1,12 +1,24 @@
-"""Not-null and unique rules of the stored tables."""
+"""Not-null and unique rules of the stored tables. An account is loaded whole or not at all.
+
+A library or a console list is one response, so it is judged within its row and needs no shuffle.
+A wishlist has several pages, and is judged by aggregation.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.operators.console import GAME_CATEGORIES, scan_played_titles
+from playlake.operators.pc_store import library_elements
 from playlake.operators.skew import lookup
 
+_APP_RULES = {"null_id": "steam_appid", "null_title": "title"}
+_SOUND_LIBRARY = """size(array_distinct(content.appid)) = size(content)
+    AND forall(content, game -> game.appid IS NOT NULL AND game.name IS NOT NULL)"""
+_SOUND_CONSOLE_LIST = f"""forall(content,
+    title -> title.titleId IS NOT NULL OR (title.category IN {GAME_CATEGORIES}) IS NOT TRUE)"""
+
 
 class DataQualityError(Exception):
     """The data breaks a rule, and the job stopped before publishing anything."""
@@ -45,20 +57,37 @@ def check_constraints(
     )
 
 
-def store_app_violations(entries: DataFrame, table: str) -> DataFrame:
-    """Libraries and wishlists need an app id, unique per account, and a title."""
-    not_null = {"null_id": "steam_appid", "null_title": "title"}
-    return check_constraints(entries, table, not_null, unique="steam_appid")
+def sound_libraries(responses: DataFrame) -> DataFrame:
+    """The library responses in which every app has a title and an id of its own."""
+    return responses.where(_SOUND_LIBRARY)
 
 
-def played_title_violations(titles: DataFrame) -> DataFrame:
-    """Console titles need an id, which may repeat."""
-    return check_constraints(titles, "ps_played_titles", {"null_id": "ps_np_title_id"})
+def library_violations(responses: DataFrame) -> DataFrame:
+    """What is wrong with the libraries that are not sound. Only those are unpacked."""
+    entries = library_elements(responses.where(f"NOT ({_SOUND_LIBRARY})"))
+    return check_constraints(entries, "steam_library", _APP_RULES, unique="steam_appid")
+
+
+def sound_wishlists(entries: DataFrame) -> DataFrame:
+    """The entries of the wishlists that break no rule on or across their pages."""
+    violators = wishlist_violations(entries).select("account_id")
+    return lookup(entries, violators, "account_id", how="left_anti")
 
 
-def without_violators(rows: DataFrame, violations: DataFrame) -> DataFrame:
-    """An account is loaded whole or not at all: drop every row of those with a violation."""
-    return lookup(rows, violations.select("account_id"), "account_id", how="left_anti")
+def wishlist_violations(entries: DataFrame) -> DataFrame:
+    """Wishlist entries follow the rules of library entries."""
+    return check_constraints(entries, "steam_wishlist", _APP_RULES, unique="steam_appid")
+
+
+def sound_console_lists(responses: DataFrame) -> DataFrame:
+    """The console responses in which every game has an id. Ids may repeat."""
+    return responses.where(_SOUND_CONSOLE_LIST)
+
+
+def console_violations(responses: DataFrame) -> DataFrame:
+    """What is wrong with the console lists that are not sound. Only those are unpacked."""
+    titles = scan_played_titles(responses.where(f"NOT ({_SOUND_CONSOLE_LIST})"))
+    return check_constraints(titles, "ps_played_titles", {"null_id": "ps_np_title_id"})
 
 
 def require_none(rows: DataFrame, problem: str) -> None:

@@ -65,7 +65,9 @@ def partner_counts(
         .where(F.col("shared") >= min_shared)
         .selectExpr("*", "shared / (item_count + partner_count - shared) AS jaccard")
     )
-    return pairs if top is None else top_per_key(pairs, ["item"], [F.desc("jaccard"), "partner"], top)
+    if top is None:
+        return pairs
+    return top_per_key(pairs, ["item"], [F.desc("jaccard"), "partner"], top)
 
 
 def _block_count(baskets: DataFrame, block_entries: int) -> int:

@@ -5,41 +5,45 @@ from pyspark.sql import functions as F
 
 from playlake.functions.titles import clean_title, title_similarity
 from playlake.operators.skew import lookup, top_per_key
-from playlake.session import concurrently
-from playlake.sources.scratch import materialize
+from playlake.session import shuffle_partitions
+from playlake.sources.scratch import materialize_all
 
 MIN_SCORE = 85
 
 # Texts are cut into overlapping pieces of these lengths. Short pieces survive a misspelling in a
 # short title, and long ones stay rare in a large catalog.
-GRAM_LENGTHS = (4, 9)
+GRAM_LENGTHS = (4, 7, 12)
 
 # A title is looked up by the rarest few pieces from each of several stretches of it, so that a
 # misspelling or an added word spoils only the lookups of its own stretch.
 STRETCHES = 4
 PROBES_PER_STRETCH = 2
 
+# A piece that is this many times as common as the title's rarest, like those of "Deluxe Edition",
+# does not tell which game is meant. Looking it up would pair all such titles with all such names.
+STOCK_PHRASE_RATIO = 100
+
 
 def closest_names(titles: DataFrame, catalog: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
     """For each distinct title, the most similar game found with at least `min_score`, or nulls.
 
     Case and trademark signs are ignored. A title equal to a name always finds it. Other titles
-    are scored, exactly, against the names that share one of their rarest pieces, which can miss
-    a name that differs from the title throughout.
+    are scored, exactly, against all the names that share one of their rarest pieces, which can
+    miss a name that differs from the title throughout.
     """
     titles = titles.select("title", F.lower(clean_title("title")).alias("text"))
     names = catalog.groupBy(F.lower(clean_title("name")).alias("text")).agg(
         F.expr("min(igdb_id) AS igdb_id")
     )
-    titles, names = concurrently(titles.sparkSession, materialize, [titles, names.where("text != ''")])
+    titles, names = materialize_all(titles, names.where("text != ''"))
 
     inexact = titles.select("text").distinct().join(names, "text", "left_anti")
     near = (
         _candidates(inexact, names, min_score)
-        .select("text", F.struct(title_similarity("text", "name").alias("score"), "igdb_id").alias("hit"))
+        .withColumn("score", title_similarity("text", "name"))
         .groupBy("text")
-        .agg(F.expr("max(hit) AS hit"))
-        .where(F.col("hit.score") >= min_score)
+        .agg(F.expr("max(struct(score, igdb_id)) AS hit"))
+        .where(f"hit.score >= {min_score:d}")
         .select("text", "hit.igdb_id", "hit.score")
     )
     matches = names.selectExpr("*", "100 AS score").unionByName(near)
@@ -47,24 +51,26 @@ def closest_names(titles: DataFrame, catalog: DataFrame, min_score: int = MIN_SC
 
 
 def _candidates(texts: DataFrame, names: DataFrame, min_score: int) -> DataFrame:
-    postings = _grams(names).selectExpr("gram", "text AS name", "igdb_id")
+    postings = _grams(names).select("gram", "igdb_id")
     frequencies = postings.groupBy("gram").agg(F.expr("count(*) AS frequency"))
     known = lookup(_grams(texts), frequencies, "gram", how="inner")
-    probes = top_per_key(known, ["text", "stretch"], ["frequency", "gram"], PROBES_PER_STRETCH)
+    probes = (
+        top_per_key(known, ["text", "stretch"], ["frequency", "gram"], PROBES_PER_STRETCH)
+        .selectExpr("*", "min(frequency) OVER (PARTITION BY text) AS rarest")
+        .where(f"frequency <= {STOCK_PHRASE_RATIO} * rarest")
+    )
+    found = lookup(probes, postings, "gram", how="inner").select("text", "igdb_id").distinct()
     # Even if the shorter text lay wholly within the longer, the score could not exceed this.
     ceiling = "200 * least(length(text), length(name)) / (length(text) + length(name))"
-    return (
-        lookup(probes.select("text", "gram"), postings, "gram", how="inner")
-        .where(f"{ceiling} >= {min_score - 0.5}")
-        .select("text", "name", "igdb_id")
-        .distinct()
-    )
+    named = lookup(found, names.withColumnRenamed("text", "name"), "igdb_id", how="inner")
+    return named.where(f"{ceiling} >= {min_score - 0.5}")
 
 
 def _grams(texts: DataFrame) -> DataFrame:
     """One row per piece of each text: its hash and its stretch. Padding marks the two ends."""
     return (
-        texts.selectExpr("*", "concat('  ', text, '  ') AS padded")
+        texts.repartition(shuffle_partitions(texts.sparkSession), "text")
+        .selectExpr("*", "concat('  ', text, '  ') AS padded")
         .selectExpr("*", f"explode(array{GRAM_LENGTHS}) AS width")
         .selectExpr("*", "length(padded) - width + 1 AS pieces")
         .where("pieces > 0")

@@ -1,35 +1,44 @@
 """Exact graph walks that take a number of passes logarithmic in the longest chain."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.skew import lookup, union_all
-from playlake.sources.scratch import materialize_and_measure
+from playlake.sources.scratch import materialize, materialize_and_measure
+
+# A task joins up the edges of this many Arrow batches at a time: half a million by default.
+_BATCHES_AT_ONCE = 50
+
+# Every pass takes each unfinished walk this many jumps further before its progress is written.
+_JUMPS_PER_PASS = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `component` for each `node` that an edge (`a`, `b`) ties to another: one of its nodes.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node is
-    renamed to the one with the lowest hash among itself and its neighbours, which removes a
-    constant share of the nodes. Only minimums and joins are used, so a hub's neighbours are never
-    gathered in one place.
+    renamed to the one with the lowest hash that some task's share of the edges connects it with,
+    which removes a constant share of the nodes at least. Only minimums and joins cross tasks, so
+    a hub's neighbours are never gathered in one place.
     """
     renamings = []
     edges, remaining = _distinct_edges(edges)
     for seed in count():
         if not remaining:
             break
-        both_ways = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        lowest = F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS component")
-        renaming = both_ways.groupBy("node").agg(lowest)
-        renamings.append(renaming)
-        for end in ("a", "b"):
-            edges = _rename(edges, end, renaming)
+        hashed = edges.selectExpr("a", "b", *(f"xxhash64({seed}, {end})" for end in "ab"))
+        proposals = hashed.mapInArrow(_lowest_connected, "node bigint, lowest bigint")
+        lowest = F.expr(f"min_by(lowest, xxhash64({seed}, lowest)) AS component")
+        renamings.append(materialize(proposals.groupBy("node").agg(lowest)))
+        for end in "ab":
+            edges = _rename(edges, end, renamings[-1])
         edges, remaining = _distinct_edges(edges)
-    components = edges.selectExpr("a AS node", "b AS component")
+    components = renamings.pop() if renamings else edges.toDF("node", "component")
     for renaming in reversed(renamings):
         components = _rename(renaming, "component", components)
     return components
@@ -41,8 +50,9 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
     The state is 'rooted' if the root has no parent, 'orphaned' if its parent is unknown, and
     'cycle', with no root, if the walk never ends.
 
-    Each pass doubles how far an unfinished node has walked. If a pass finishes no node, all that
-    are left must lead into cycles, because any finite path has a node within reach of its root.
+    A walk jumps to wherever the node that it has reached had got to, so each pass multiplies how
+    far it has come. If a pass finishes no walk, all that are left must lead into cycles, because
+    any finite path has a node within reach of its root.
     """
     known = nodes.selectExpr("node AS parent", "true AS known")
     walks = lookup(nodes, known, "parent").selectExpr(
@@ -54,16 +64,17 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
     finished = []
     while True:
         walks, counts = materialize_and_measure(walks, done="count(state)", total="count(*)")
+        ahead = union_all([*finished, walks]).selectExpr(
+            "node AS root", "root AS next_root", "depth AS next_depth", "state AS next_state"
+        )
         finished.append(walks.where("state IS NOT NULL"))
-        unfinished = walks.where("state IS NULL")
+        walks = walks.where("state IS NULL")
         if counts["done"] in (0, counts["total"]):
-            return union_all([*finished, unfinished.selectExpr("node", "'cycle' AS state")])
-        ahead = union_all([*finished, unfinished]).selectExpr(
-            "node AS root", "root AS next_root", "depth AS next_depth", "state"
-        )
-        walks = lookup(unfinished.drop("state"), ahead, "root", how="inner").selectExpr(
-            "node", "next_root AS root", "depth + next_depth AS depth", "state"
-        )
+            return union_all([*finished, walks.selectExpr("node", "'cycle' AS state")])
+        for _ in range(_JUMPS_PER_PASS):
+            walks = lookup(walks, ahead, "root").selectExpr(
+                "node", "next_root AS root", "depth + next_depth AS depth", "next_state AS state"
+            )
 
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -75,4 +86,21 @@ def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
 def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their components; those without one stay."""
     names = renaming.selectExpr(f"node AS {column}", "component AS _renamed")
-    return lookup(rows, names, column).withColumn(column, F.coalesce("_renamed", column)).drop("_renamed")
+    renamed = F.expr(f"coalesce(_renamed, {column})")
+    return lookup(rows, names, column).withColumn(column, renamed).drop("_renamed")
+
+
+def _lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of these edges, the node with the lowest hash that they connect it with."""
+    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+        a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk))
+        nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+        by_hash = np.argsort(np.r_[hash_a, hash_b][first])
+        nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+        lowest = np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+            while (lowest[lowest] != lowest).any():
+                lowest = lowest[lowest]
+            ends = lowest[ends]
+        yield pa.record_batch({"node": nodes, "lowest": nodes[lowest]})

@@ -5,40 +5,51 @@ from pyspark.sql import functions as F
 
 from playlake.functions.times import utc_day
 from playlake.operators.catalog import scan_catalog_games
-from playlake.operators.ordering import carry_forward, running_sum
 from playlake.operators.skew import newest
 from playlake.sources.routing import FETCH_ORDER
-from playlake.sources.scratch import materialize
 
 # A change in any of these starts a new version.
 TRACKED = ("name", "category", "rating", "total_rating_count")
 
-OBSERVATION_KEY = ("igdb_id", "fetched_at")
+_IN_DAY = "OVER (PARTITION BY igdb_id, day ORDER BY fetched_at)"
+_OVER_DAYS = "OVER (PARTITION BY igdb_id ORDER BY day)"
 
 
 def catalog_observations(responses: DataFrame) -> DataFrame:
-    """The tracked values of each game at each instant when it was crawled."""
+    """The `tracked` values of the game in each crawled response."""
     crawls = scan_catalog_games(responses, *FETCH_ORDER)
-    observed = crawls.select("igdb_id", *FETCH_ORDER, F.struct(*TRACKED).alias("tracked"))
-    return newest(observed, OBSERVATION_KEY, ["response_id"])
+    return crawls.selectExpr("igdb_id", *FETCH_ORDER, f"struct({', '.join(TRACKED)}) AS tracked")
 
 
 def catalog_versions(observations: DataFrame) -> DataFrame:
-    """One row per run of equal observations of a game, valid until the next run starts."""
-    game, day = ["igdb_id"], utc_day("fetched_at")
-    compared = carry_forward(observations, game, ["fetched_at"], day, "tracked", "previous")
-    marked = materialize(
-        compared.selectExpr(*OBSERVATION_KEY, "tracked", "int(NOT tracked <=> previous) AS starts")
+    """One row per run of equal observations of a game, valid until the next run starts.
+
+    Of a game's observations in one instant, that with the highest response id counts. Changes are
+    first counted within each day, and only one summary per day is put in order per game. A game
+    that is crawled all the time therefore spreads over many tasks.
+    """
+    counted = (
+        newest(observations, ["igdb_id", "fetched_at"], ["response_id"])
+        .withColumn("day", utc_day("fetched_at"))
+        .selectExpr("*", f"(tracked != lag(tracked) {_IN_DAY}) IS TRUE AS changed")
+        .selectExpr("*", f"count_if(changed) {_IN_DAY} AS changes")
     )
-    # An observation belongs to its own version. One that starts a version also ends the one before.
-    roles = running_sum(marked, game, "fetched_at", day, "starts", "earlier").selectExpr(
-        *OBSERVATION_KEY,
-        "tracked",
-        "int(earlier + starts) AS own",
-        "explode(sequence(int(greatest(earlier, 1)), int(earlier + starts))) AS version",
+    days = (
+        counted.groupBy("igdb_id", "day")
+        .agg(
+            F.expr("min_by(tracked, fetched_at) AS opening"),
+            F.expr("max_by(tracked, fetched_at) AS closing"),
+            F.expr("max(changes) AS changes"),
+        )
+        .selectExpr("*", f"int(NOT opening <=> lag(closing) {_OVER_DAYS}) AS overnight")
+        .selectExpr("igdb_id", "day", f"sum(overnight + changes) {_OVER_DAYS} - changes AS first")
     )
+    # An observation belongs to its own version, and bounds the end of the version before.
     return (
-        roles.groupBy("igdb_id", "version")
+        counted.join(days, ["igdb_id", "day"])
+        .selectExpr("*", "int(first + changes) AS own")
+        .selectExpr("*", "explode(sequence(greatest(own - 1, 1), own)) AS version")
+        .groupBy("igdb_id", "version")
         .agg(
             F.expr("min_by(tracked, fetched_at) AS tracked"),
             F.expr("min(fetched_at) AS valid_from"),

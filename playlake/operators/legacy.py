@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.times import parse_play_duration
-from playlake.operators.console import filter_console_titles, game_elements
+from playlake.operators.console import filter_console_titles, scan_played_titles
 from playlake.operators.crosswalk import build_crosswalk
 from playlake.operators.skew import lookup, union_all
 
@@ -47,13 +47,13 @@ def legacy_playtimes(responses: DataFrame, page_size: int = PAGE_SIZE) -> DataFr
     """True and legacy minutes of the first page's titles, and how many titles the page lost."""
     lost = f"greatest(size(content) - {page_size:d}L, 0) AS titles_lost"
     counted = filter_console_titles(responses).selectExpr("*", lost)
-    duration = F.col("playtime")
-    return cap_played_titles(game_elements(counted, "titles_lost"), page_size).select(
+    titles = scan_played_titles(counted, "playDuration", "titles_lost")
+    return cap_played_titles(titles, page_size).select(
         "account_id",
         "position",
         "ps_np_title_id",
-        parse_play_duration(duration).alias("playtime"),
-        parse_play_duration(duration, SECONDS_PER_HOUR).alias("legacy_playtime"),
+        "playtime",
+        parse_play_duration(F.col("playDuration"), SECONDS_PER_HOUR).alias("legacy_playtime"),
         "titles_lost",
     )
 

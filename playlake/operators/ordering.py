@@ -97,7 +97,7 @@ def _scan(
     fold: Callable[[str], Column],
     value: str,
 ) -> DataFrame:
-    """Fold `value` over the earlier rows `_in_span`, and summaries over earlier spans `_carried`."""
+    """Add the fold of the earlier rows `_in_span`, and that `_carried` from the earlier spans."""
     earlier = (Window.unboundedPreceding, -1)
     across = Window.partitionBy(*keys).orderBy("_span").rowsBetween(*earlier)
     within = Window.partitionBy(*keys, "_span").orderBy(*order).rowsBetween(*earlier)

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from playlake.functions.lists import first_per_field
 from playlake.functions.numbers import to_tenths
-from playlake.operators.skew import lookup
+from playlake.operators.skew import lookup, union_all
 
+_GAME_COLUMNS = {
+    "appid": "appid AS steam_appid",
+    "name": "name AS title",
+    "playtime_forever": "double(playtime_forever) AS playtime",
+    "rtime_last_played": "rtime_last_played AS last_played",
+}
 _PLAY_COLUMNS = {
     "playtime": "double",
     "last_played": "bigint",
@@ -20,39 +26,33 @@ _PLAY_COLUMNS = {
 
 
 def library_elements(responses: DataFrame, *keep: str) -> DataFrame:
-    """Every element of the libraries as listed, repeats and missing ids included."""
-    return responses.selectExpr("account_id", *keep, "inline(content)").selectExpr(
-        "account_id", "appid AS steam_appid", "name AS title", *keep
-    )
+    """Every element of the libraries as listed, repeats and missing ids included.
+
+    `keep` names further columns of the responses to carry along.
+    """
+    games = responses.selectExpr("account_id", *keep, "inline(content)")
+    columns = [column for field, column in _GAME_COLUMNS.items() if field in games.columns]
+    return games.selectExpr("account_id", *columns, *keep)
 
 
 def library_sets(responses: DataFrame) -> DataFrame:
     """Each library as one row with its set of `apps`."""
-    return responses.selectExpr("account_id", "array_distinct(array_compact(content.appid)) AS apps")
+    apps = "array_distinct(array_compact(content.appid)) AS apps"
+    return responses.selectExpr("account_id", apps)
 
 
 def scan_owned_games(responses: DataFrame, *keep: str) -> DataFrame:
-    """One row per library response and app; of an app listed twice the first element counts.
-
-    `keep` names further columns of the responses to carry along.
-    """
-    games = responses.selectExpr("account_id", *keep, f"inline({first_per_field('content', 'appid')})")
-    return games.where("appid IS NOT NULL").selectExpr(
-        "account_id",
-        "appid AS steam_appid",
-        "name AS title",
-        "double(playtime_forever) AS playtime",
-        "rtime_last_played AS last_played",
-        *keep,
-    )
+    """One row per library response and app; of an app listed twice the first element counts."""
+    first = f"{first_per_field('content', 'appid')} AS content"
+    games = library_elements(responses.selectExpr("account_id", *keep, first), *keep)
+    return games.where("steam_appid IS NOT NULL")
 
 
 def wishlist_elements(responses: DataFrame, *keep: str) -> DataFrame:
     """Every entry of the wishlist pages, with its `place` on the page."""
     entries = responses.selectExpr("account_id", *keep, "posexplode(content) AS (place, entry)")
-    return entries.selectExpr(
-        "account_id", "bigint(entry.key) AS steam_appid", "entry.value.name AS title", "place", *keep
-    )
+    app = ["bigint(entry.key) AS steam_appid", "entry.value.name AS title"]
+    return entries.selectExpr("account_id", *app, "place", *keep)
 
 
 def wishlist_ends(pages: DataFrame) -> DataFrame:
@@ -72,7 +72,10 @@ def wishlist_ends(pages: DataFrame) -> DataFrame:
         .agg(F.expr("max(filled) AS filled"))
         .where("page >= 0 AND filled IS NOT TRUE")
         .groupBy("account_id")
-        .agg(F.expr("min(page) AS end_page"), F.expr("min_by(filled IS NOT NULL, page) AS complete"))
+        .agg(
+            F.expr("min(page) AS end_page"),
+            F.expr("min_by(filled IS NOT NULL, page) AS complete"),
+        )
     )
 
 
@@ -94,11 +97,8 @@ def merge_wishlist_entries(entries: DataFrame) -> DataFrame:
 
 
 def union_store_titles(library: DataFrame, wishlist: DataFrame) -> DataFrame:
-    """Account, app and title of every library and wishlist row; an app in both appears twice."""
-    columns = ["account_id", "steam_appid", "title"]
-    return library.selectExpr(*columns, "true AS owned").union(
-        wishlist.selectExpr(*columns, "false AS owned")
-    )
+    """Every library and wishlist row, and whether it is `owned`. An app in both appears twice."""
+    return union_all([library.selectExpr("*", "true AS owned"), align_wishlist(wishlist)])
 
 
 def app_titles(store_titles: DataFrame) -> DataFrame:
@@ -144,8 +144,8 @@ def unlock_events(responses: DataFrame) -> DataFrame:
 
 
 def enrich_achievements(games: DataFrame, totals: DataFrame) -> DataFrame:
-    """Add each owned game's achievement figures. `skipped` marks apps that have no statistics."""
-    return games.join(totals, ["account_id", "steam_appid"], "left").fillna({"skipped": False})
+    """Add each owned game's achievement figures and `skipped`; null where it has no answer."""
+    return games.join(totals, ["account_id", "steam_appid"], "left")
 
 
 def align_wishlist(entries: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ RATING_ORDER = ("rated_at", "rating_id")
 
 def rating_entries(log: DataFrame) -> DataFrame:
     """The log's entries, with a null rating for every kind of withdrawal."""
-    return log.select(*RATING_KEY, *RATING_ORDER, finite("personal_rating").alias("personal_rating"))
+    rating = finite("personal_rating").alias("personal_rating")
+    return log.select(*RATING_KEY, *RATING_ORDER, rating)
 
 
 def current_ratings(log: DataFrame) -> DataFrame:
@@ -29,13 +30,12 @@ def current_ratings(log: DataFrame) -> DataFrame:
 
 
 def summarize_ratings(deciding: DataFrame) -> DataFrame:
-    """Number, mean and latest time of each game's ratings, from each account's deciding entry."""
-    return (
-        deciding.where("personal_rating IS NOT NULL")
-        .groupBy("igdb_id")
-        .agg(
-            F.expr("count(*) AS rating_count"),
-            F.expr("avg(personal_rating) AS mean_rating"),
-            F.expr("max(rated_at) AS last_rated_at"),
-        )
+    """Number, mean and latest time of each game's ratings, from each account's deciding entry.
+
+    A game whose ratings were all withdrawn has a count of 0.
+    """
+    return deciding.groupBy("igdb_id").agg(
+        F.expr("count(personal_rating) AS rating_count"),
+        F.expr("avg(personal_rating) AS mean_rating"),
+        F.expr("max(IF(personal_rating IS NULL, NULL, rated_at)) AS last_rated_at"),
     )

@@ -8,13 +8,12 @@ from playlake.operators.skew import lookup
 # An unlock this many seconds or more after the one before starts a new session.
 SESSION_GAP = 1800
 
-SLOT_KEY = ("account_id", "slot", "steam_appid")
-
 
 def unlock_slots(events: DataFrame) -> DataFrame:
-    """Summarize distinct events per app and slot of the clock, in a batch or a stream.
+    """Summarize distinct events per app and slot of the clock.
 
-    A slot is one gap long, so its events always belong to one session.
+    A slot is one gap long, so its events always belong to one session. Summaries of different
+    events can simply be put together.
     """
     slot = F.expr(f"unlocktime DIV {SESSION_GAP} AS slot")
     return events.groupBy("account_id", slot, "steam_appid").agg(

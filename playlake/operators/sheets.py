@@ -77,11 +77,8 @@ def clean_games(games: DataFrame, extra_features: Sequence[str] = ()) -> DataFra
         *(F.coalesce(F.max(finite(name)), F.lit(0.0)).alias(name) for name in features),
     )
     side_by_side = F.arrays_zip(*(or_empty(column).alias(column) for column in LABEL_COLUMNS))
-    labels = (
-        games.select(*GAME_KEY, F.inline_outer(side_by_side))
-        .groupBy(*GAME_KEY)
-        .agg(*(F.sort_array(F.collect_set(normalize_label(F.col(c)))).alias(c) for c in LABEL_COLUMNS))
-    )
+    sets = (F.sort_array(F.collect_set(normalize_label(F.col(c)))).alias(c) for c in LABEL_COLUMNS)
+    labels = games.select(*GAME_KEY, F.inline_outer(side_by_side)).groupBy(*GAME_KEY).agg(*sets)
     return values.join(labels, list(GAME_KEY)).select(
         *GAME_KEY,
         "title",

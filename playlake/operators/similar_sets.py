@@ -88,7 +88,7 @@ def _verify(candidates: DataFrame, classes: DataFrame, threshold: Fraction) -> D
             "size(array_intersect(items_a, items_b)) AS shared",
             "size(items_a) + size(items_b) AS sizes",
         )
-        .where(f"shared * {threshold.numerator + threshold.denominator}L >= sizes * {threshold.numerator}L")
+        .where(f"shared * {threshold.denominator}L >= (sizes - shared) * {threshold.numerator}L")
         .selectExpr("class_a", "class_b", "shared", "shared / (sizes - shared) AS jaccard")
     )
 
@@ -108,8 +108,8 @@ def _member_pairs(class_pairs: DataFrame, members: DataFrame, classes: DataFrame
         shuffle_partitions(members.sparkSession), "class_a", "tile_a", "class_b", "tile_b"
     )
     return (
-        spread.selectExpr("* EXCEPT (ids_a)", "explode(ids_a) AS one")
-        .selectExpr("* EXCEPT (ids_b)", "explode(ids_b) AS other")
-        .where("class_a != class_b OR one < other")
-        .selectExpr("least(one, other) AS id_a", "greatest(one, other) AS id_b", "shared", "jaccard")
+        spread.selectExpr("* EXCEPT (ids_a)", "explode(ids_a) AS a")
+        .selectExpr("* EXCEPT (ids_b)", "explode(ids_b) AS b")
+        .where("class_a != class_b OR a < b")
+        .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "shared", "jaccard")
     )

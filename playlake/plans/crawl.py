@@ -10,45 +10,54 @@ from playlake.operators.pc_store import wishlist_ends
 from playlake.operators.skew import lookup, union_all
 from playlake.sources import schemas
 from playlake.sources.landing import read_landed
-from playlake.sources.routing import FETCH_ORDER, request_text
+from playlake.sources.routing import FETCH_ORDER, request_identity
 from playlake.sources.schemas import Source
 from playlake.sources.scratch import materialize
 from playlake.sources.store import Replace, TableStore
 
+# The sources that are fetched request by request, read only as far as they lead to more requests.
+_REQUESTED = (
+    schemas.OWNED_APPS,
+    schemas.WISHLIST,
+    schemas.ACHIEVEMENTS.only(),
+    schemas.STORE_PAGES,
+    schemas.PLAYED_NAMES,
+    schemas.TROPHIES.only(),
+    schemas.TITLE_SEARCHES.only(),
+)
+
 
 def route_landing(spark: SparkSession, landing: str, output: str) -> TableStore:
     """Publish `routing`, the route of every distinct response, and `rejects`, the failed ones."""
     lake = Lake(spark, landing)
 
     def routes(source: Source) -> DataFrame:
-        failure = F.struct(
-            request_text(source).alias("request"), "fetched_at", "status", "reason", "body"
-        )
-        return lake.routed(source).select(
-            F.lit(source.name).alias("source"),
+        name, request = request_identity(source)
+        return lake.routed(source.only()).selectExpr(
+            name,
             "response_id",
             "route",
             "reason",
-            F.when(F.col("route") == "fail", failure).alias("failure"),
+            f"IF(route = 'fail', struct({request}, fetched_at, status, body), NULL) AS failure",
         )
 
     deliveries = materialize(union_all(map(routes, schemas.ALL_SOURCES)))
     routing = deliveries.groupBy("source", "response_id", "route", "reason").agg(
         F.expr("count(*) AS deliveries")
     )
-    rejects = deliveries.where("route = 'fail'").select("source", "response_id", "failure.*")
+    failed = deliveries.where("route = 'fail'")
+    rejects = failed.select("source", "response_id", "reason", "failure.*").distinct()
     store = TableStore(spark, output)
-    store.commit(Replace("routing", routing), Replace("rejects", rejects.distinct()))
+    store.commit(Replace("routing", routing), Replace("rejects", rejects))
     return store
 
 
 def plan_refetch(spark: SparkSession, landing: str, output: str) -> TableStore:
     """Publish `refetch_worklist`: the requests that a refresh needs and has no usable answer to."""
-    requested = [source for source in schemas.ALL_SOURCES if source.request]
-    lake = Lake(spark, landing, staged=requested)
-    answers = union_all(_requests(lake.current(source), source) for source in requested)
+    lake = Lake.staged(spark, landing, *(source for source in _REQUESTED if source.is_json))
+    answers = union_all(_requests(lake.current(source), source) for source in _REQUESTED)
     failures = (
-        union_all(lake.rejects(source) for source in requested)
+        union_all(lake.rejects(source) for source in _REQUESTED)
         .groupBy("source", "request")
         .agg(F.expr("count(*) AS failed_attempts"), F.expr("max(fetched_at) AS last_attempt"))
     )
@@ -65,7 +74,7 @@ def plan_refetch(spark: SparkSession, landing: str, output: str) -> TableStore:
 
 
 def compact_landing(
-    spark: SparkSession, landing: str, output: str, source: Source = schemas.ACHIEVEMENT_COUNTS
+    spark: SparkSession, landing: str, output: str, source: Source = schemas.ACHIEVEMENTS
 ) -> TableStore:
     """Copy the responses that a refresh uses, unchanged, to a table of the source's name.
 
@@ -76,7 +85,7 @@ def compact_landing(
     request = source.request_columns
     responses = materialize(
         Lake(spark, landing)
-        .routed(source)
+        .routed(source.only())
         .groupBy(
             *request,
             *FETCH_ORDER,
@@ -124,12 +133,12 @@ def _needed_requests(lake: Lake) -> dict[Source, DataFrame]:
         schemas.OWNED: failed_accounts(schemas.OWNED),
         schemas.PLAYED: failed_accounts(schemas.PLAYED),
         schemas.WISHLIST: ends.selectExpr("account_id", "coalesce(end_page, 0) AS page"),
-        schemas.ACHIEVEMENT_COUNTS: lake.owned_games,
+        schemas.ACHIEVEMENTS: lake.owned_games,
         schemas.STORE_PAGES: lake.store_titles,
         schemas.TROPHIES: lake.played_titles.where("ps_np_title_id IS NOT NULL"),
-        schemas.TITLE_SEARCHES: lake.console_titles.select(clean_title("title").alias("search_text")),
+        schemas.TITLE_SEARCHES: lake.console_titles.withColumn("search_text", clean_title("title")),
     }
 
 
 def _requests(rows: DataFrame, source: Source) -> DataFrame:
-    return rows.select(F.lit(source.name).alias("source"), request_text(source).alias("request"))
+    return rows.selectExpr(*request_identity(source))

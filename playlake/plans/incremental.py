@@ -3,26 +3,26 @@
 Every merge is one commit, and merging a batch again changes nothing.
 """
 
-from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.times import utc_day
-from playlake.operators.history import OBSERVATION_KEY, catalog_observations, catalog_versions
+from playlake.operators.history import TRACKED, catalog_observations, catalog_versions
 from playlake.operators.pc_store import scan_owned_games
-from playlake.operators.skew import newest
 from playlake.sources import routing, schemas
 from playlake.sources.routing import FETCH_ORDER
 from playlake.sources.scratch import materialize
-from playlake.sources.store import DELETED, TableStore, Upsert
+from playlake.sources.store import Marks, ReplaceGroups, TableStore, Upsert
 
 LIBRARIES = "libraries"
 CATALOG_HISTORY = "catalog_history"
 APP_MATCHES = "app_matches"
 _OBSERVATIONS = "catalog_observations"
 
+_MATCH = ("igdb_id", "link_count", "outcome")
+
 
 def library_upsert(routed: DataFrame) -> Upsert:
     """The change that a batch of routed library responses makes to the stored libraries.
@@ -41,7 +41,7 @@ def stored_owned_games(store: TableStore) -> DataFrame:
     return scan_owned_games(store.read(LIBRARIES), "fetched_at")
 
 
-def merge_library_batch(store: TableStore, raw: DataFrame, marks: dict | None = None) -> None:
+def merge_library_batch(store: TableStore, raw: DataFrame, marks: Marks | None = None) -> None:
     """Merge raw library responses into the stored libraries."""
     routed = routing.route_responses(routing.answered(raw, schemas.OWNED), schemas.OWNED)
     store.commit(library_upsert(routed), marks=marks)
@@ -64,7 +64,8 @@ def library_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """What became of each account's apps between two states of the owned-games table."""
     key = ["account_id", "steam_appid"]
     values = "struct(title, playtime, last_played)"
-    old, new = before.selectExpr(*key, f"{values} AS old"), after.selectExpr(*key, f"{values} AS new")
+    old = before.selectExpr(*key, f"{values} AS old")
+    new = after.selectExpr(*key, f"{values} AS new")
     action = """CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'
         WHEN old <=> new THEN 'same' ELSE 'update' END AS action"""
     return old.join(new, key, "full").selectExpr(
@@ -72,62 +73,36 @@ def library_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def rederive(
-    store: TableStore,
-    details: Upsert,
-    group: str,
-    derive: Callable[[DataFrame], DataFrame],
-    table: str,
-    key: Sequence[str],
-) -> Upsert:
-    """The change that keeps a derived table in step with an upsert to its table of details.
-
-    Only the groups that the upsert touches are derived again, from their stored and new details.
-    Their rows that no longer come out are deleted. Commit both changes together.
-
-    Args:
-        store: The store of both tables.
-        details: The pending upsert. Its `order` decides between stored and new rows.
-        group: The column, in both tables, within whose values `derive` works.
-        derive: Turns whole groups of details into their derived rows.
-        table: The derived table.
-        key: The derived table's key.
-    """
-    if table not in store.tables():
-        return Upsert(table, derive(details.rows), key)
-    touched = details.rows.select(group).distinct()
-    stored, outdated = (store.read(name, matching=touched) for name in (details.table, table))
-    merged = newest(stored.unionByName(details.rows), details.key, details.order)
-    derived = derive(merged).withColumn(DELETED, F.lit(False))
-    rows = derived.join(outdated.select(*key), list(key), "full").fillna({DELETED: True})
-    return Upsert(table, rows, key)
-
-
 def merge_catalog_batch(store: TableStore, raw: DataFrame) -> None:
     """Merge raw catalog responses into `catalog_history`.
 
     The games in the batch get their versions worked out again from all their observations, so a
     late response can split, extend or renumber versions that are already stored.
     """
-    observed = materialize(catalog_observations(routing.read_usable(raw, schemas.CATALOG_GAMES)))
-    details = Upsert(_OBSERVATIONS, observed, OBSERVATION_KEY, order=["response_id"])
-    key = ["igdb_id", "version"]
-    store.commit(details, rederive(store, details, "igdb_id", catalog_versions, CATALOG_HISTORY, key))
+    responses = routing.read_usable(raw, schemas.CATALOG_GAMES.only(*TRACKED))
+    observed = materialize(catalog_observations(responses))
+    versions = catalog_versions(store.with_stored(_OBSERVATIONS, observed, "igdb_id"))
+    store.commit(
+        Upsert(_OBSERVATIONS, observed, key=["igdb_id", "fetched_at"], order=["response_id"]),
+        ReplaceGroups(CATALOG_HISTORY, versions, key=["igdb_id"]),
+    )
+
+
+def store_app_matches(store: TableStore, resolved: DataFrame) -> None:
+    """Upsert these apps' matches into `app_matches`."""
+    store.commit(Upsert(APP_MATCHES, resolved.select("steam_appid", *_MATCH), key=["steam_appid"]))
 
 
 def update_app_matches(store: TableStore, resolved: DataFrame) -> DataFrame:
-    """Upsert the apps whose match is new or has changed into `app_matches`.
+    """Bring the stored `app_matches` up to date, writing only the apps that are new or changed.
 
     Returns the apps that 'gained' a game, 'lost' theirs or 'moved' to another.
     """
-    resolved = resolved.select("steam_appid", "igdb_id", "link_count", "outcome")
-    stored = store.read(APP_MATCHES) if APP_MATCHES in store.tables() else resolved.limit(0)
-    match = "struct(igdb_id, link_count, outcome)"
-    changed = materialize(
-        resolved.join(stored.selectExpr("steam_appid", f"{match} AS old"), "steam_appid", "left")
-        .where(f"NOT old <=> {match}")
-    )
-    store.commit(Upsert(APP_MATCHES, changed.drop("old"), key=["steam_appid"]))
+    match = f"struct({', '.join(_MATCH)})"
+    stored = store.read(APP_MATCHES).selectExpr("steam_appid", f"{match} AS old")
+    compared = resolved.join(stored, "steam_appid", "left")
+    changed = materialize(compared.where(f"NOT old <=> {match}"))
+    store_app_matches(store, changed)
     return changed.where("NOT old.igdb_id <=> igdb_id").selectExpr(
         "steam_appid",
         "old.igdb_id AS old_igdb_id",

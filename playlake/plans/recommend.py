@@ -1,8 +1,7 @@
 """From game sheets, or from landed responses, to each account's recommendations."""
 
 import uuid
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,12 +12,12 @@ from playlake.models.rating import Boosting, RatingModel
 from playlake.models.tuning import cross_validate
 from playlake.operators.app_matching import DEFAULT_AS_OF
 from playlake.operators.sheets import decode_list_columns
-from playlake.plans.refresh import consolidate, refresh_tables
+from playlake.plans.refresh import GAMES_DATA, consolidate_tables, refresh_tables
 from playlake.session import small_frame
 from playlake.sources import schemas
 from playlake.sources.files import Location
 from playlake.sources.landing import table_path
-from playlake.sources.store import Replace, TableStore
+from playlake.sources.store import Marks, Replace, TableStore
 
 _MODEL = "rating_model"
 
@@ -28,7 +27,7 @@ def recommend(
     store: TableStore,
     settings: Boosting = Boosting(),
     extra_features: Sequence[str] = (),
-    marks: Mapping[str, Any] | None = None,
+    marks: Marks | None = None,
 ) -> RatingModel | None:
     """Learn from the rated games and publish `recommendations`, `model_error` and `top_features`.
 
@@ -88,9 +87,10 @@ def refresh_and_recommend(
     if store.mark("refresh") != refreshed:
         refresh_tables(spark, landing, output, as_of=as_of, marks={"refresh": refreshed})
     if store.mark("consolidate") != consolidated:
-        consolidate(store, Lake(spark, landing).current_ratings, {"consolidate": consolidated})
+        ratings = Lake(spark, landing).current_ratings
+        consolidate_tables(store, ratings, marks={"consolidate": consolidated})
     if store.mark("recommend") != recommended:
-        recommend(store.read("games_data"), store, settings, marks={"recommend": recommended})
+        recommend(store.read(GAMES_DATA), store, settings, marks={"recommend": recommended})
     return store
 
 

@@ -1,9 +1,9 @@
 """Rebuilding the five stored tables, and the consolidated one, from landed responses."""
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playlake.lake import Lake
@@ -11,22 +11,24 @@ from playlake.operators import crosswalk, pc_store
 from playlake.operators.app_matching import DEFAULT_AS_OF, with_app_game
 from playlake.operators.console import enrich_trophies
 from playlake.operators.consolidate import build_games_data
-from playlake.operators.constraints import require_none, require_unique, without_violators
+from playlake.operators.constraints import require_none, require_unique
 from playlake.operators.skew import union_all
 from playlake.operators.title_matching import with_title_game
-from playlake.session import concurrently
+from playlake.session import small_frame
 from playlake.sources import schemas
-from playlake.sources.scratch import materialize
-from playlake.sources.store import Replace, TableStore
+from playlake.sources.schemas import Source
+from playlake.sources.scratch import materialize_all
+from playlake.sources.store import Marks, Replace, TableStore
 
 TABLES = tuple(schemas.STORED_SCHEMAS)
+GAMES_DATA = "games_data"
 
 MAPPING_SOURCES = (
-    schemas.OWNED,
+    schemas.OWNED_TITLES,
     schemas.WISHLIST,
     schemas.ACHIEVEMENT_COUNTS,
-    schemas.PLAYED,
-    schemas.CATALOG_GAMES,
+    schemas.PLAYED_NAMES,
+    schemas.CATALOG_INDEX,
     schemas.CATALOG_LINKS,
     schemas.TITLE_SEARCHES,
 )
@@ -35,12 +37,7 @@ _SOURCES_OF = {
     "steam_wishlist": (schemas.WISHLIST, schemas.STORE_PAGES),
     "ps_played_titles": (schemas.PLAYED, schemas.TROPHIES),
     "id_mapping": MAPPING_SOURCES,
-    "igdb_data": MAPPING_SOURCES,
-}
-_VIOLATIONS_OF = {
-    schemas.OWNED: "library_violations",
-    schemas.WISHLIST: "wishlist_violations",
-    schemas.PLAYED: "played_violations",
+    "igdb_data": (*MAPPING_SOURCES, schemas.CATALOG_GAMES),
 }
 
 
@@ -51,13 +48,13 @@ def refresh_tables(
     tables: Sequence[str] = TABLES,
     strict: bool = False,
     as_of: int = DEFAULT_AS_OF,
-    marks: Mapping[str, Any] | None = None,
+    marks: Marks | None = None,
 ) -> TableStore:
     """Rebuild `tables` from the landing folder and publish them in the output folder at once.
 
     Each source is parsed once. Beside the tables go the run's reports: `rejects` (failed
     responses with their bodies), `violations` (accounts left out for breaking a table's rules)
-    and, with the tables they concern, `apps_without_stats`, `unmatched`, `title_matches` and
+    and, with the tables they concern, `apps_without_stats`, `unmatched`, `title_games` and
     `uncatalogued`. A run that fails leaves the previous tables in place; just start it again.
 
     Args:
@@ -69,38 +66,28 @@ def refresh_tables(
         as_of: The release date assumed for undated games, in epoch seconds.
         marks: Progress marks to commit together with the tables.
     """
-    sources = [s for s in schemas.ALL_SOURCES if any(s in _SOURCES_OF[name] for name in tables)]
-    checks = [_VIOLATIONS_OF[source] for source in sources if source in _VIOLATIONS_OF]
-    needs_mapping = "id_mapping" in tables or "igdb_data" in tables
-
-    lake = Lake(spark, landing, staged=sources, as_of=as_of)
-    shared = ["title_matches", "app_matches"] if needs_mapping else []
-    lake.pin(*checks, *shared, *(["store_pages"] if schemas.STORE_PAGES in sources else []))
+    sources = _sources_for(tables)
+    lake = Lake.staged(spark, landing, *sources, as_of=as_of)
 
     frames = {
         "rejects": union_all(lake.rejects(source) for source in sources),
-        "violations": union_all(getattr(lake, check) for check in checks),
+        "violations": _violations(lake, {source.name for source in sources}),
     }
     if strict:
         require_none(frames["rejects"].drop("body"), "Some responses failed")
         require_none(frames["violations"], "Some accounts break a table's rules")
 
-    if "steam_library" in tables:
-        frames["steam_library"] = pc_store.enrich_store_pages(library_rows(lake), lake.store_pages)
-        frames["apps_without_stats"] = apps_without_stats(lake)
-    if "steam_wishlist" in tables:
-        frames["steam_wishlist"] = pc_store.enrich_store_pages(wishlist_rows(lake), lake.store_pages)
-    if "ps_played_titles" in tables:
-        frames["ps_played_titles"] = enrich_trophies(console_rows(lake), lake.trophy_totals)
-    if needs_mapping:
+    frames |= _platform_frames(lake, tables)
+    if "id_mapping" in tables or "igdb_data" in tables:
         frames |= _mapping_frames(lake, tables)
 
     store = TableStore(spark, output)
-    store.commit(*(Replace(name, _conform(name, rows)) for name, rows in frames.items()), marks=marks)
+    changes = (Replace(name, _conform(name, rows)) for name, rows in frames.items())
+    store.commit(*changes, marks=marks)
     return store
 
 
-def consolidate(store: TableStore, ratings: DataFrame, marks: Mapping[str, Any] | None = None) -> None:
+def consolidate_tables(store: TableStore, ratings: DataFrame, marks: Marks | None = None) -> None:
     """Publish `games_data`, one row per account and game, from the store's refreshed tables.
 
     Console rows find their game by title, because one title id can go by two names.
@@ -109,76 +96,100 @@ def consolidate(store: TableStore, ratings: DataFrame, marks: Mapping[str, Any]
     app_games = store.read("id_mapping").select("steam_appid", "igdb_id").dropna().distinct()
     games = build_games_data(
         with_app_game(apps, app_games),
-        with_title_game(store.read("ps_played_titles"), store.read("title_matches")),
+        with_title_game(store.read("ps_played_titles"), store.read("title_games")),
         store.read("igdb_data"),
         ratings,
     )
-    change = Replace("games_data", games, lambda rows: require_unique(rows, "account_id", "igdb_id"))
-    store.commit(change, marks=marks)
+    store.commit(Replace(GAMES_DATA, games, audit=_require_one_row_per_game), marks=marks)
+
+
+def consolidate_landing(
+    spark: SparkSession, landing: str, output: str, as_of: int = DEFAULT_AS_OF
+) -> TableStore:
+    """Publish the same `games_data` straight from the landing folder, without the five tables."""
+    lake = Lake(spark, landing, as_of=as_of)
+    apps = pc_store.enrich_store_pages(lake.store_rows, lake.store_pages)
+    titles = enrich_trophies(lake.console_rows, lake.trophy_totals)
+    games = build_games_data(
+        with_app_game(apps, lake.app_matches),
+        with_title_game(titles, lake.title_matches),
+        lake.catalog_games,
+        lake.current_ratings,
+    )
+    store = TableStore(spark, output)
+    store.commit(Replace(GAMES_DATA, games, audit=_require_one_row_per_game))
+    return store
 
 
 def table_sizes(store: TableStore, tables: Sequence[str]) -> DataFrame:
     """The number of rows and, where a table has them, of accounts in each stored table."""
-
-    def size(name: str) -> DataFrame:
-        rows = store.read(name)
-        accounts = "count(DISTINCT account_id)" if "account_id" in rows.columns else "bigint(NULL)"
-        return rows.selectExpr(
-            f"'{name}' AS table_name", "count(*) AS row_count", f"{accounts} AS account_count"
+    frames = {name: store.read(name) for name in tables}
+    # One row per table that counts for nothing, so that empty tables are listed too.
+    listed = [(name, "account_id" in rows.columns, None) for name, rows in frames.items()]
+    schema = "table_name string, has_accounts boolean, account_id bigint"
+    parts = [small_frame(store.spark, listed, schema)]
+    for name, rows in frames.items():
+        accounts = [column for column in rows.columns if column == "account_id"]
+        parts.append(rows.select(F.lit(name).alias("table_name"), *accounts))
+    return (
+        union_all(parts)
+        .groupBy("table_name")
+        .agg(
+            F.expr("count(*) - 1 AS row_count"),
+            F.expr("IF(any(has_accounts), count(DISTINCT account_id), NULL) AS account_count"),
         )
-
-    return union_all(map(size, tables))
-
-
-def library_rows(lake: Lake) -> DataFrame:
-    """The owned games that are loaded: of accounts that pass the rules, and with statistics."""
-    return _checked_library(lake).where("NOT skipped").selectExpr("* EXCEPT (skipped)", "true AS owned")
-
-
-def apps_without_stats(lake: Lake) -> DataFrame:
-    """The owned games left out because the store keeps no statistics for them."""
-    return _checked_library(lake).where("skipped").select("account_id", "steam_appid", "title")
-
-
-def wishlist_rows(lake: Lake) -> DataFrame:
-    """The wishlist entries that are loaded, with the library's columns."""
-    return pc_store.align_wishlist(without_violators(lake.wishlist_entries, lake.wishlist_violations))
+    )
 
 
-def store_rows(lake: Lake) -> DataFrame:
-    """Account, app and title of the loaded library and wishlist rows."""
-    return pc_store.union_store_titles(library_rows(lake), wishlist_rows(lake))
+def _sources_for(tables: Sequence[str]) -> list[Source]:
+    """Each source that the tables need, in the widest form that any of them reads."""
+    needed = [source for table in tables for source in _SOURCES_OF[table]]
+    by_width = sorted(needed, key=lambda source: len(source.fields))
+    return list({source.name: source for source in by_width}.values())
 
 
-def console_rows(lake: Lake) -> DataFrame:
-    """The played titles that are loaded."""
-    return without_violators(lake.played_titles, lake.played_violations)
+def _violations(lake: Lake, sources: set[str]) -> DataFrame:
+    found = []
+    if schemas.OWNED.name in sources:
+        found.append(lake.library_violations)
+    if schemas.WISHLIST.name in sources:
+        found.append(lake.wishlist_violations)
+    if schemas.PLAYED.name in sources:
+        found.append(lake.console_violations)
+    return union_all(found)
 
 
-def _checked_library(lake: Lake) -> DataFrame:
-    games = without_violators(lake.owned_games, lake.library_violations)
-    return pc_store.enrich_achievements(games, lake.achievement_totals)
+def _platform_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:
+    """The store's and the console's tables, as far as asked for, with their report."""
+    frames = {}
+    if "steam_library" in tables:
+        owned = lake.library_rows.selectExpr("*", "true AS owned")
+        frames["steam_library"] = pc_store.enrich_store_pages(owned, lake.store_pages)
+        left_out = lake.sound_library_rows.where("skipped")
+        frames["apps_without_stats"] = left_out.select("account_id", "steam_appid", "title")
+    if "steam_wishlist" in tables:
+        wished = pc_store.align_wishlist(lake.wishlist_rows)
+        frames["steam_wishlist"] = pc_store.enrich_store_pages(wished, lake.store_pages)
+    if "ps_played_titles" in tables:
+        frames["ps_played_titles"] = enrich_trophies(lake.console_rows, lake.trophy_totals)
+    return frames
 
 
 def _mapping_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:
     """The crosswalk and the catalog extract, as far as asked for, with their reports."""
-    titles = console_rows(lake).select("account_id", "ps_np_title_id", "title")
-    resolved = concurrently(
-        lake.spark,
-        materialize,
-        [
-            with_app_game(store_rows(lake), lake.app_matches),
-            with_title_game(titles, lake.title_matches),
-        ],
+    apps = lake.store_rows.select("account_id", "steam_appid", "title")
+    titles = lake.console_rows.select("account_id", "ps_np_title_id", "title")
+    apps, titles = materialize_all(
+        with_app_game(apps, lake.app_matches), with_title_game(titles, lake.title_matches)
     )
     frames = {}
     if "id_mapping" in tables:
-        frames["id_mapping"] = crosswalk.build_crosswalk(*resolved)
-        frames["unmatched"] = crosswalk.report_unmatched(*resolved)
-        frames["title_matches"] = lake.title_matches
+        frames["id_mapping"] = crosswalk.build_crosswalk(apps, titles)
+        frames["unmatched"] = crosswalk.report_unmatched(apps, titles)
+        frames["title_games"] = titles.select("title", "igdb_id").dropna().distinct()
     if "igdb_data" in tables:
         require_unique(lake.catalog_games, "igdb_id")
-        game_ids = crosswalk.distinct_game_ids(*resolved)
+        game_ids = crosswalk.distinct_game_ids(apps, titles)
         frames["igdb_data"] = crosswalk.select_mapped_games(lake.catalog_games, game_ids)
         frames["uncatalogued"] = crosswalk.report_uncatalogued(lake.catalog_games, game_ids)
     return frames
@@ -188,3 +199,7 @@ def _conform(table: str, rows: DataFrame) -> DataFrame:
     """Give a stored table its fixed columns, order and types. Reports stay as they are."""
     schema = schemas.STORED_SCHEMAS.get(table)
     return rows.to(StructType.fromDDL(schema)) if schema else rows
+
+
+def _require_one_row_per_game(games: DataFrame) -> None:
+    require_unique(games, "account_id", "igdb_id")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlake.lake import Lake
 from playlake.operators.skew import union_all
 from playlake.queries.flat import flat
+from playlake.sources import schemas
 
 
 def owned_games(spark: SparkSession, landing: str) -> DataFrame:
@@ -57,8 +58,8 @@ def store_page_details(spark: SparkSession, landing: str) -> DataFrame:
 
 def load_violations(spark: SparkSession, landing: str) -> DataFrame:
     """The accounts whose entries break a stored table's not-null or unique rules."""
-    lake = Lake(spark, landing)
-    return union_all([lake.library_violations, lake.wishlist_violations, lake.played_violations])
+    lake = Lake(spark, landing, schemas.OWNED_TITLES, schemas.PLAYED_NAMES)
+    return union_all([lake.library_violations, lake.wishlist_violations, lake.console_violations])
 
 
 def current_ratings(spark: SparkSession, landing: str) -> DataFrame:

@@ -14,6 +14,7 @@ from playlake.models.title_matcher import learn_title_matches
 from playlake.operators import sheets
 from playlake.plans import recommend
 from playlake.queries.flat import flat
+from playlake.sources import schemas
 from playlake.sources.scratch import materialize, scratch_folder
 from playlake.sources.store import Replace, TableStore
 
@@ -51,7 +52,7 @@ def label_vocabulary(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def multi_hot_features(spark: SparkSession, landing: str) -> DataFrame:
-    """Each game's numeric features, the indices of its platform and tag indicators, and its rating."""
+    """Each game's numeric features, the indices of its platform and tag indicators, its rating."""
     games = features.prepare_games(_decoded_sheets(spark, landing))
     return flat(features.multi_hot_encode(games, features.label_vocabulary(games)))
 
@@ -153,13 +154,13 @@ def playtime_recommendations(spark: SparkSession, landing: str) -> DataFrame:
 
 def taste_segments(spark: SparkSession, landing: str) -> DataFrame:
     """Accounts in eight segments, by the tags of the apps they own."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.OWNED_APPS)
     return segment_accounts(lake.owned_games, lake.app_tags)
 
 
 def learned_title_matcher(spark: SparkSession, landing: str) -> DataFrame:
     """Each linked app's game as predicted from its title alone, with a confidence."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.OWNED_TITLES, schemas.CATALOG_INDEX)
     linked = lake.resolved_apps.selectExpr("steam_appid", "title", "igdb_id AS linked_id").dropna()
     return learn_title_matches(linked, lake.catalog_games)
 

@@ -8,15 +8,14 @@ from playlake.operators.app_matching import with_app_game
 from playlake.operators.fuzzy_titles import closest_names
 from playlake.operators.skew import lookup
 from playlake.operators.title_matching import with_title_game
-from playlake.plans import refresh
-from playlake.session import concurrently
+from playlake.plans.refresh import MAPPING_SOURCES
 from playlake.sources import schemas
-from playlake.sources.scratch import materialize
+from playlake.sources.scratch import materialize_all
 
 
 def owned_game_progress(spark: SparkSession, landing: str) -> DataFrame:
     """Each owned app's catalog game, and how far through its achievements the owner is."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.OWNED_TITLES, schemas.CATALOG_INDEX)
     names = lake.catalog_games.selectExpr("igdb_id", "name AS catalog_name")
     games = lookup(lake.app_matches, names, "igdb_id")
     progress = pc_store.enrich_achievements(lake.owned_games, lake.achievement_totals)
@@ -34,45 +33,46 @@ def owned_game_progress(spark: SparkSession, landing: str) -> DataFrame:
 
 def app_resolution(spark: SparkSession, landing: str) -> DataFrame:
     """The catalog game of every owned or wished-for app, by its store links."""
-    return Lake(spark, landing).resolved_apps.drop("title")
+    lake = Lake(spark, landing, schemas.OWNED_APPS, schemas.CATALOG_INDEX)
+    return lake.resolved_apps.drop("title")
 
 
 def link_match_audit(spark: SparkSession, landing: str) -> DataFrame:
     """A verdict on each link-based match, from the linked game's category and name."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.OWNED_TITLES, schemas.CATALOG_INDEX)
     return app_matching.audit_link_matches(lake.resolved_apps, lake.catalog_games)
 
 
 def title_scores(spark: SparkSession, landing: str) -> DataFrame:
     """The similarity of each console title to every game that its search returned."""
-    return Lake(spark, landing).title_scores
+    return Lake(spark, landing, schemas.PLAYED_NAMES).title_scores
 
 
 def title_resolution(spark: SparkSession, landing: str) -> DataFrame:
     """The most similar game among each console title's search results."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.PLAYED_NAMES)
     return title_matching.with_title_match(lake.console_titles, lake.title_matches)
 
 
 def catalog_title_search(spark: SparkSession, landing: str) -> DataFrame:
     """The top 500 games for each console title, by a word search of the crawled catalog."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.PLAYED_NAMES, schemas.CATALOG_INDEX)
     found = title_matching.search_catalog(lake.console_titles, lake.catalog_games)
     return found.select("title", "search_rank", "igdb_id", "shared_tokens")
 
 
 def approx_title_match(spark: SparkSession, landing: str) -> DataFrame:
     """The closest name in the whole catalog to each console title, if one scores at least 85."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.PLAYED_NAMES, schemas.CATALOG_INDEX)
     return closest_names(lake.console_titles, lake.catalog_games)
 
 
 def unlinked_app_title_match(spark: SparkSession, landing: str) -> DataFrame:
     """A proposed game, found by title, for each app that its links do not resolve."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.OWNED_TITLES, schemas.CATALOG_INDEX)
     apps = lake.resolved_apps.where("igdb_id IS NULL").select("steam_appid", "title")
     names = lake.catalog_games.select("igdb_id", "name")
-    apps, names = concurrently(spark, materialize, [apps, names])
+    apps, names = materialize_all(apps, names)
     candidates = title_matching.search_catalog(title_matching.distinct_titles(apps), names)
     matches = title_matching.best_title_match(title_matching.score_title_pairs(candidates))
     return title_matching.with_title_match(apps, matches).select("steam_appid", *matches.columns)
@@ -80,16 +80,16 @@ def unlinked_app_title_match(spark: SparkSession, landing: str) -> DataFrame:
 
 def unmatched_titles(spark: SparkSession, landing: str) -> DataFrame:
     """The loaded apps and console titles without a game, and how many accounts each affects."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, *MAPPING_SOURCES)
     return crosswalk.report_unmatched(
-        with_app_game(refresh.store_rows(lake), lake.app_matches),
-        with_title_game(refresh.console_rows(lake), lake.title_matches),
+        with_app_game(lake.store_rows, lake.app_matches),
+        with_title_game(lake.console_rows, lake.title_matches),
     )
 
 
 def legacy_app_resolution(spark: SparkSession, landing: str) -> DataFrame:
     """Each app's game by the URL substring test of older databases, and whether it differs."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.OWNED_APPS, schemas.CATALOG_INDEX)
     apps = lake.store_titles.select("steam_appid").distinct()
     resolved = app_matching.resolve_apps(apps, _legacy_matches(lake))
     return legacy.compare_matches(resolved, lake.app_matches)
@@ -97,19 +97,19 @@ def legacy_app_resolution(spark: SparkSession, landing: str) -> DataFrame:
 
 def legacy_played_titles(spark: SparkSession, landing: str) -> DataFrame:
     """Console play time as older databases hold it: one page of titles, seconds tenfold."""
-    return legacy.legacy_playtimes(Lake(spark, landing).current(schemas.PLAYED))
+    return legacy.legacy_playtimes(Lake(spark, landing, schemas.PLAYED_MINUTES).console_lists)
 
 
 def legacy_id_mapping(spark: SparkSession, landing: str) -> DataFrame:
     """The crosswalk as older databases hold it, with their false pairs marked."""
-    lake = Lake(spark, landing)
-    apps = with_app_game(refresh.store_rows(lake), _legacy_matches(lake))
-    titles = with_title_game(refresh.console_rows(lake), lake.title_matches)
-    resolved = [
+    lake = Lake(spark, landing, *MAPPING_SOURCES)
+    apps = with_app_game(lake.store_rows, _legacy_matches(lake))
+    titles = with_title_game(lake.console_rows, lake.title_matches)
+    resolved = materialize_all(
         apps.select("account_id", "igdb_id", "steam_appid"),
         titles.select("account_id", "igdb_id", "ps_np_title_id", "position"),
-    ]
-    return legacy.legacy_crosswalk(*concurrently(spark, materialize, resolved))
+    )
+    return legacy.legacy_crosswalk(*resolved)
 
 
 def _legacy_matches(lake: Lake) -> DataFrame:

@@ -19,7 +19,7 @@ from playlake.sources import schemas
 
 def account_summary(spark: SparkSession, landing: str) -> DataFrame:
     """Each account's library, backlog, wishlist, hours and completion on both platforms."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.OWNED_MINUTES, schemas.PLAYED_MINUTES)
     return accounts.summarize_accounts(
         lake.owned_games,
         lake.achievement_totals,
@@ -31,7 +31,7 @@ def account_summary(spark: SparkSession, landing: str) -> DataFrame:
 
 def wishlist_already_held(spark: SparkSession, landing: str) -> DataFrame:
     """Wishlist entries for games that the account already has, under any app or on console."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.OWNED_APPS, schemas.PLAYED_NAMES, schemas.CATALOG_INDEX)
     return accounts.wishes_already_held(
         with_app_game(lake.wishlist_entries, lake.app_matches),
         with_app_game(lake.owned_games, lake.app_matches),
@@ -41,52 +41,56 @@ def wishlist_already_held(spark: SparkSession, landing: str) -> DataFrame:
 
 def tag_taste_profile(spark: SparkSession, landing: str) -> DataFrame:
     """The five store tags on which each account spends most of its play time."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.OWNED_MINUTES)
     return accounts.favourite_tags(lake.owned_games, lake.app_tags)
 
 
 def playtime_at_rating(spark: SparkSession, landing: str) -> DataFrame:
     """How long each player had played a game on PC when rating it, and how long by now."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.OWNED_MINUTES, schemas.CATALOG_INDEX)
     libraries = lake.usable(schemas.OWNED)
     return accounts.playtime_when_rated(lake.current_ratings, libraries, lake.app_matches)
 
 
 def app_popularity(spark: SparkSession, landing: str) -> DataFrame:
     """Owners, players, wishers and exact play-time percentiles of every store app."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.OWNED_MINUTES)
     return apps.rank_apps(lake.owned_games, lake.wishlist_entries)
 
 
 def wishlist_conversion(spark: SparkSession, landing: str) -> DataFrame:
     """Per app, how many of those who wished for it came to own it, and how soon."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.OWNED_APPS)
     return apps.wishlist_conversions(lake.usable(schemas.WISHLIST), lake.usable(schemas.OWNED))
 
 
 def weekly_playtime_gains(spark: SparkSession, landing: str) -> DataFrame:
     """Minutes played per app and week, from the differences between library snapshots."""
-    return apps.weekly_gains(Lake(spark, landing).usable(schemas.OWNED))
+    return apps.weekly_gains(Lake(spark, landing).usable(schemas.OWNED_MINUTES))
 
 
 def co_owned_apps(spark: SparkSession, landing: str) -> DataFrame:
     """For each app, the ten with at least two shared owners whose owners overlap most with its."""
-    libraries = library_sets(Lake(spark, landing).current(schemas.OWNED))
+    libraries = library_sets(Lake(spark, landing, schemas.OWNED_APPS).libraries)
     return partner_counts(libraries.toDF("basket", "items"), min_shared=2, top=10).selectExpr(
-        "item AS steam_appid", "rank", "partner AS other_appid", "shared AS shared_owners", "jaccard"
+        "item AS steam_appid",
+        "rank",
+        "partner AS other_appid",
+        "shared AS shared_owners",
+        "jaccard",
     )
 
 
 def approx_similar_libraries(spark: SparkSession, landing: str) -> DataFrame:
     """Pairs of accounts, of five apps or more, whose libraries have a Jaccard of at least 0.7."""
-    libraries = library_sets(Lake(spark, landing).current(schemas.OWNED)).toDF("id", "items")
-    pairs = similar_pairs(libraries.where("size(items) >= 5"), Fraction(7, 10))
+    libraries = library_sets(Lake(spark, landing, schemas.OWNED_APPS).libraries)
+    pairs = similar_pairs(libraries.toDF("id", "items").where("size(items) >= 5"), Fraction(7, 10))
     return pairs.toDF("account_a", "account_b", "shared_apps", "jaccard")
 
 
 def approx_tag_reach(spark: SparkSession, landing: str) -> DataFrame:
     """About how many accounts own or wish for an app of each store tag."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.OWNED_APPS)
     return apps.estimate_tag_reach(lake.store_titles, lake.app_tags)
 
 
@@ -108,7 +112,7 @@ def approx_active_players(spark: SparkSession, landing: str) -> DataFrame:
 
 def cross_platform_games(spark: SparkSession, landing: str) -> DataFrame:
     """Each catalog game's audience and hours on PC, on console and on both."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.OWNED_MINUTES, schemas.CATALOG_INDEX)
     return platforms.compare_platforms(
         with_app_game(lake.owned_games, lake.app_matches),
         with_title_game(lake.console_holdings, lake.title_matches),
@@ -118,7 +122,8 @@ def cross_platform_games(spark: SparkSession, landing: str) -> DataFrame:
 
 def genre_year_playtime(spark: SparkSession, landing: str) -> DataFrame:
     """PC ownership and hours by genre and release year, with subtotals."""
-    lake = Lake(spark, landing)
+    fields = ("category", "first_release_date", "total_rating_count", "genres")
+    lake = Lake(spark, landing, schemas.OWNED_MINUTES, schemas.CATALOG_GAMES.only(*fields))
     owned = with_app_game(lake.owned_games, lake.app_matches)
     return platforms.genre_year_totals(owned, lake.catalog_games)
 
@@ -135,12 +140,13 @@ def approx_playtime_quantiles(spark: SparkSession, landing: str) -> DataFrame:
 
 def label_cooccurrence(spark: SparkSession, landing: str) -> DataFrame:
     """Catalog labels that go together, as a guide to redundant features."""
-    return catalog.label_pairs(Lake(spark, landing).catalog_games)
+    return catalog.label_pairs(Lake(spark, landing, schemas.CATALOG_LABELS).catalog_games)
 
 
 def approx_similar_games(spark: SparkSession, landing: str) -> DataFrame:
     """Pairs of games, of five labels or more, whose label sets have a Jaccard of at least 0.8."""
-    games = Lake(spark, landing).catalog_games.select("igdb_id", catalog_label_set())
+    lake = Lake(spark, landing, schemas.CATALOG_LABELS)
+    games = lake.catalog_games.select("igdb_id", catalog_label_set())
     pairs = similar_pairs(games.toDF("id", "items").where("size(items) >= 5"), Fraction(4, 5))
     return pairs.toDF("igdb_id_a", "igdb_id_b", "shared_labels", "jaccard")
 
@@ -152,12 +158,12 @@ def game_identity_clusters(spark: SparkSession, landing: str) -> DataFrame:
 
 def base_game_roots(spark: SparkSession, landing: str) -> DataFrame:
     """The base game of every add-on, mod, episode and season."""
-    return catalog.trace_base_games(Lake(spark, landing).catalog_games)
+    return catalog.trace_base_games(Lake(spark, landing, schemas.CATALOG_INDEX).catalog_games)
 
 
 def rating_source_agreement(spark: SparkSession, landing: str) -> DataFrame:
     """Per genre, how well catalog users and critics agree with players' own ratings."""
-    lake = Lake(spark, landing)
+    lake = Lake(spark, landing, schemas.CATALOG_GAMES.only("rating", "aggregated_rating", "genres"))
     return ratings.source_agreement(lake.current_ratings, lake.catalog_games)
 
 

@@ -1,6 +1,6 @@
 """The streaming jobs, each replayed over all that has landed into a new scratch folder.
 
-To keep one running, start it from `playlake.streaming` with a live feed and a store of your own.
+To keep one running, start it from `playlake.streaming` with a `StreamRun` of your own.
 """
 
 from collections.abc import Callable
@@ -18,7 +18,7 @@ from playlake.queries.flat import flat
 from playlake.sources.scratch import scratch_folder
 from playlake.sources.store import TableStore
 from playlake.streaming import console, health, pc_store, ratings, unlocks
-from playlake.streaming.runner import Feed, replay_feed
+from playlake.streaming.runner import Backfill, StreamRun
 
 
 def stream_owned_games(spark: SparkSession, landing: str) -> DataFrame:
@@ -62,15 +62,15 @@ def stream_score_games(spark: SparkSession, landing: str) -> DataFrame:
     model = fit_rating_model(games.where("split = 'train'"))
     if model is None:
         return predict_ratings(None, games).select("account_id", "igdb_id", "title", "pred")
-    store = TableStore(spark, scratch_folder(spark))
-    save_model(model, store)
-    ratings.score_new_games(replay_feed(spark, landing), store).awaitTermination()
-    return store.read(ratings.GAME_SCORES)
+    run = Backfill(spark, landing, scratch_folder(spark))
+    save_model(model, run.store)
+    ratings.score_new_games(run).awaitTermination()
+    return run.store.read(ratings.GAME_SCORES)
 
 
 def _replay(
-    spark: SparkSession, landing: str, start: Callable[[Feed, TableStore], StreamingQuery]
+    spark: SparkSession, landing: str, start: Callable[[StreamRun], StreamingQuery]
 ) -> TableStore:
-    store = TableStore(spark, scratch_folder(spark))
-    start(replay_feed(spark, landing), store).awaitTermination()
-    return store
+    run = Backfill(spark, landing, scratch_folder(spark))
+    start(run).awaitTermination()
+    return run.store

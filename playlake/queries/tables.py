@@ -53,10 +53,9 @@ def refresh_catalog_data(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def consolidate_games(spark: SparkSession, landing: str) -> DataFrame:
-    """Refresh, then merge platforms, catalog and ratings into one row per account and game."""
-    store = refresh.refresh_tables(spark, landing, scratch_folder(spark))
-    refresh.consolidate(store, Lake(spark, landing).current_ratings)
-    return flat(store.read("games_data"))
+    """Merge both platforms, the catalog and the ratings into one row per account and game."""
+    store = refresh.consolidate_landing(spark, landing, scratch_folder(spark))
+    return flat(store.read(refresh.GAMES_DATA))
 
 
 def export_flat_tables(spark: SparkSession, landing: str) -> DataFrame:
@@ -106,11 +105,12 @@ def app_resolution_changes(
     spark: SparkSession, landing: str, first_load_end: datetime = FIRST_LOAD_END
 ) -> DataFrame:
     """The apps whose game the later catalog crawls changed, and how many accounts have each."""
-    then, now = Lake(spark, landing, landed_before=first_load_end), Lake(spark, landing)
+    then = Lake(spark, landing, schemas.CATALOG_INDEX, landed_before=first_load_end)
+    now = Lake(spark, landing, schemas.CATALOG_INDEX, schemas.OWNED_APPS)
     holders = F.expr("count(DISTINCT account_id) AS account_count")
     apps = materialize(now.store_titles.groupBy("steam_appid").agg(holders))
     store = TableStore(spark, scratch_folder(spark))
-    incremental.update_app_matches(store, resolve_apps(apps, then.app_matches))
+    incremental.store_app_matches(store, resolve_apps(apps, then.app_matches))
     changes = incremental.update_app_matches(store, resolve_apps(apps, now.app_matches))
     return changes.join(apps, "steam_appid")
 

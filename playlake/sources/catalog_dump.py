@@ -28,7 +28,7 @@ def load_catalog_dump(spark: SparkSession, dump: str, output: str) -> TableStore
         lines = lookup(lines, store.read(_FILES), "file", how="left_anti")
     good = "well_formed AND doc.id IS NOT NULL"
     parsed = materialize(
-        parse_bodies(lines, CATALOG_GAMES.body).selectExpr(
+        parse_bodies(lines, CATALOG_GAMES.body_schema).selectExpr(
             "split_part(file, '/', -2) AS folder",
             "file",
             f"IF({good}, doc, NULL) AS record",

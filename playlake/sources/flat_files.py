@@ -65,7 +65,8 @@ def _from_flat(field: StructField) -> Column:
         case StringType():
             # Between two escaped backslashes, every backslash starts a control character's escape.
             parts = F.transform(F.split(value, r"\\\\"), _unescape_controls)
-            return F.when(value.contains(_BACKSLASH), F.array_join(parts, _BACKSLASH)).otherwise(value)
+            unescaped = F.array_join(parts, _BACKSLASH)
+            return F.when(value.contains(_BACKSLASH), unescaped).otherwise(value)
     return value
 
 

@@ -7,7 +7,7 @@ from playlake.sources.schemas import Source, Table
 
 # Spark gives a task at least 4 MB of Parquet, which here unpacks to some 50 MB of text to parse.
 MIN_SPLIT_BYTES = 4 << 20
-PARSE_TASK_BYTES = 384 << 10
+PARSE_TASK_BYTES = 192 << 10
 
 
 def table_path(folder: str, table: Source | Table) -> str:

@@ -1,8 +1,9 @@
 """Sorting raw responses into keep, skip and fail, and picking the ones that count."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.lists import evaluated_once
 from playlake.operators.skew import newest
 from playlake.sources.schemas import ACHIEVEMENTS, Source
 
@@ -49,10 +50,10 @@ def route_responses(raw: DataFrame, source: Source) -> DataFrame:
     `shape` that lacks the source's content. The only skip is the store's answer that an app has
     no achievements (`no_stats`). Works on streams too.
     """
-    if source.body is None:
-        parsed = raw.withColumn("well_formed", F.lit(True))
+    if source.is_json:
+        parsed = parse_bodies(raw, source.body_schema)
     else:
-        parsed = parse_bodies(raw, source.body)
+        parsed = raw.selectExpr("*", "true AS well_formed")
     reason = f"""CASE
         WHEN {_says_no_stats(source)} AND well_formed THEN 'no_stats'
         WHEN status IS NULL OR status > {LAST_SUCCESS_STATUS} THEN 'status'
@@ -62,7 +63,7 @@ def route_responses(raw: DataFrame, source: Source) -> DataFrame:
         END"""
     route = "IF(reason IS NULL, 'keep', IF(reason = 'no_stats', 'skip', 'fail'))"
     return (
-        parsed.selectExpr("*", f"{source.content} AS content")
+        parsed.selectExpr("*", evaluated_once(source.content, "content"))
         .selectExpr(*raw.columns, "content", f"{reason} AS reason")
         .selectExpr("*", f"{route} AS route")
     )
@@ -111,23 +112,17 @@ def settle_responses(routed: DataFrame, source: Source) -> DataFrame:
     return newest(keyed, [*request, "_failure"], FETCH_ORDER).drop("_failure")
 
 
-def request_text(source: Source) -> Column:
-    """The request's columns joined by '|'; empty for crawls, which have no request."""
-    return F.concat_ws("|", *source.request_columns)
+def request_identity(source: Source) -> list[str]:
+    """SQL for the `source`'s name and the `request`: its columns joined by '|', empty in crawls."""
+    arguments = ", ".join(["'|'", *source.request_columns])
+    return [f"'{source.name}' AS source", f"concat_ws({arguments}) AS request"]
 
 
 def quarantine_rows(routed: DataFrame, source: Source) -> DataFrame:
-    """Each failed response once, with all that is needed to examine or repeat it."""
+    """The failed responses, with all that is needed to examine or repeat them."""
     failed = routed.where("route = 'fail'")
-    return failed.select(
-        F.lit(source.name).alias("source"),
-        "response_id",
-        request_text(source).alias("request"),
-        "fetched_at",
-        "status",
-        "reason",
-        "body",
-    ).distinct()
+    details = ["response_id", "fetched_at", "status", "reason", "body"]
+    return failed.selectExpr(*request_identity(source), *details)
 
 
 def _says_no_stats(source: Source) -> str:

@@ -18,15 +18,17 @@ class Source:
     Attributes:
         name: The table's name.
         request: Name and type of the columns that say what was asked for.
-        body: The schema of a JSON body, or None where the body is not JSON.
         content: SQL over the parsed body `doc` and the text `body`. It gives the part of the
             answer that jobs use, and null if the answer lacks it.
+        fields: The fields of the records in a JSON body; none where the body is not JSON.
+        layout: The schema of a JSON body, with {} in place of the record.
     """
 
     name: str
     request: tuple[str, ...]
-    body: str | None
     content: str
+    fields: tuple[str, ...] = ()
+    layout: str = "{}"
 
     @property
     def schema(self) -> str:
@@ -37,12 +39,34 @@ class Source:
     def request_columns(self) -> list[str]:
         return [column.split()[0] for column in self.request]
 
+    @property
+    def is_json(self) -> bool:
+        return bool(self.fields)
+
+    @property
+    def body_schema(self) -> str:
+        return self.layout.format(f"struct<{', '.join(self.fields)}>")
+
+    def only(self, *names: str) -> "Source":
+        """The same source with just the first and the named fields of its records.
+
+        Spark cannot prune columns inside a JSON text by itself. The fields left out here are
+        skipped by the parser and never shuffled. Every response keeps its route.
+        """
+        others = {field.split(":")[0]: field for field in self.fields[1:]}
+        return replace(self, fields=(*self.fields[:1], *(others[name] for name in names)))
+
 
 OWNED = Source(
     name="raw_owned",
     request=("account_id bigint",),
-    body="""struct<response: struct<games: array<struct<
-        appid: bigint, name: string, playtime_forever: bigint, rtime_last_played: bigint>>>>""",
+    layout="struct<response: struct<games: array<{}>>>",
+    fields=(
+        "appid: bigint",
+        "name: string",
+        "playtime_forever: bigint",
+        "rtime_last_played: bigint",
+    ),
     content="doc.response.games",
 )
 
@@ -50,7 +74,8 @@ OWNED = Source(
 WISHLIST = Source(
     name="raw_wishlist",
     request=("account_id bigint", "page int"),
-    body="map<string, struct<name: string>>",
+    layout="map<string, {}>",
+    fields=("name: string",),
     content=r"""CASE
         WHEN body RLIKE r'^\s*\[\s*\]\s*$' THEN array()
         WHEN forall(map_keys(doc), id -> id RLIKE r'^[0-9]{1,18}\z') THEN map_entries(doc)
@@ -60,33 +85,29 @@ WISHLIST = Source(
 ACHIEVEMENTS = Source(
     name="raw_achievements",
     request=("account_id bigint", "steam_appid bigint"),
-    body="""struct<playerstats: struct<success: boolean,
-        achievements: array<struct<apiname: string, achieved: int, unlocktime: bigint>>>>""",
+    layout="struct<playerstats: {}>",
+    fields=(
+        "success: boolean",
+        "achievements: array<struct<apiname: string, achieved: int, unlocktime: bigint>>",
+    ),
     content="doc.playerstats",
 )
 
-# The same responses with each list reduced to two counts as it is parsed, for the jobs that need
-# no single achievement. The lists of this, the largest table, then never enter a shuffle.
-ACHIEVEMENT_COUNTS = replace(
-    ACHIEVEMENTS,
-    content="""IF(doc.playerstats IS NULL, NULL, struct(
-        doc.playerstats.success AS success,
-        aggregate(doc.playerstats.achievements.achieved, 0L, (n, a) -> n + coalesce(a, 0))
-            AS completed,
-        bigint(array_size(doc.playerstats.achievements)) AS total))""",
-)
-
-STORE_PAGES = Source(
-    name="raw_store_pages", request=("steam_appid bigint",), body=None, content="body"
-)
+STORE_PAGES = Source(name="raw_store_pages", request=("steam_appid bigint",), content="body")
 
 PLAYED = Source(
     name="raw_played",
     request=("account_id bigint",),
-    body="""struct<titles: array<struct<
-        titleId: string, name: string, category: string, playDuration: string,
-        firstPlayedDateTime: string, lastPlayedDateTime: string,
-        concept: struct<genres: array<string>>>>>""",
+    layout="struct<titles: array<{}>>",
+    fields=(
+        "category: string",
+        "titleId: string",
+        "name: string",
+        "playDuration: string",
+        "firstPlayedDateTime: string",
+        "lastPlayedDateTime: string",
+        "concept: struct<genres: array<string>>",
+    ),
     content="doc.titles",
 )
 
@@ -94,44 +115,59 @@ _GRADES = "struct<bronze: bigint, silver: bigint, gold: bigint, platinum: bigint
 TROPHIES = Source(
     name="raw_trophies",
     request=("account_id bigint", "ps_np_title_id string"),
-    body=f"""struct<titles: array<struct<trophyTitles: array<struct<
-        npCommunicationId: string, progress: double,
-        earnedTrophies: {_GRADES}, definedTrophies: {_GRADES}>>>>>""",
+    layout="struct<titles: array<struct<trophyTitles: array<{}>>>>",
+    fields=(
+        "npCommunicationId: string",
+        "progress: double",
+        f"earnedTrophies: {_GRADES}",
+        f"definedTrophies: {_GRADES}",
+    ),
     content="get(doc.titles, 0).trophyTitles",
 )
 
-_NAMES = "array<struct<name: string>>"
 CATALOG_GAMES = Source(
     name="raw_catalog_games",
     request=(),
-    body=f"""struct<
-        id: bigint, name: string, category: int, parent_game: bigint, first_release_date: bigint,
-        rating: double, rating_count: bigint,
-        aggregated_rating: double, aggregated_rating_count: bigint, total_rating_count: bigint,
-        summary: string, storyline: string,
-        genres: {_NAMES}, themes: {_NAMES}, keywords: {_NAMES}, platforms: {_NAMES}>""",
+    fields=(
+        "id: bigint",
+        "name: string",
+        "category: int",
+        "parent_game: bigint",
+        "first_release_date: bigint",
+        "platforms: array<struct<name: string>>",
+        "rating: double",
+        "rating_count: bigint",
+        "aggregated_rating: double",
+        "aggregated_rating_count: bigint",
+        "total_rating_count: bigint",
+        "summary: string",
+        "storyline: string",
+        "genres: array<struct<name: string>>",
+        "themes: array<struct<name: string>>",
+        "keywords: array<struct<name: string>>",
+    ),
     content="IF(doc.id IS NULL, NULL, doc)",
 )
 
 CATALOG_LINKS = Source(
     name="raw_catalog_links",
     request=(),
-    body="struct<id: bigint, game: bigint, url: string, category: int>",
+    fields=("id: bigint", "game: bigint", "url: string", "category: int"),
     content="IF(doc.id IS NULL, NULL, doc)",
 )
 
 TITLE_SEARCHES = Source(
     name="raw_title_searches",
     request=("search_text string",),
-    body="array<struct<id: bigint, name: string>>",
+    layout="array<{}>",
+    fields=("id: bigint", "name: string"),
     content="doc",
 )
 
-# Every table of raw responses once, read as a refresh reads it.
 ALL_SOURCES = (
     OWNED,
     WISHLIST,
-    ACHIEVEMENT_COUNTS,
+    ACHIEVEMENTS,
     STORE_PAGES,
     PLAYED,
     TROPHIES,
@@ -140,6 +176,29 @@ ALL_SOURCES = (
     TITLE_SEARCHES,
 )
 
+# Narrower readings, for the jobs that need no more.
+OWNED_APPS = OWNED.only()
+OWNED_TITLES = OWNED.only("name")
+OWNED_MINUTES = OWNED.only("playtime_forever")
+PLAYED_NAMES = PLAYED.only("titleId", "name")
+PLAYED_MINUTES = PLAYED.only("titleId", "playDuration")
+CATALOG_LABELS = CATALOG_GAMES.only("genres", "themes", "keywords")
+CATALOG_INDEX = CATALOG_GAMES.only(
+    "name", "category", "parent_game", "first_release_date", "total_rating_count"
+)
+
+# Each list is reduced to two counts as it is parsed, so the lists of the largest table never enter
+# a shuffle.
+ACHIEVEMENT_COUNTS = replace(
+    ACHIEVEMENTS,
+    fields=("success: boolean", "achievements: array<struct<achieved: int>>"),
+    content="""IF(doc.playerstats IS NULL, NULL, struct(
+        doc.playerstats.success AS success,
+        aggregate(doc.playerstats.achievements.achieved, 0L, (n, a) -> n + coalesce(a, 0))
+            AS completed,
+        bigint(array_size(doc.playerstats.achievements)) AS total))""",
+)
+
 RATINGS = Table(
     name="ratings",
     schema="""rating_id bigint, account_id bigint, igdb_id bigint, personal_rating double,

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playlake.session import concurrently
 from playlake.sources.files import Location
 
 _PREFIX = "playlake"
@@ -17,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return f"file://{tempfile.gettempdir()}"
 
@@ -33,7 +34,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage and lets several consumers share the work. A Parquet table, unlike an RDD
     checkpoint, can be read column by column and tells the planner its true size.
     """
-    return _written_copy(rows, scratch_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    return _written_copy(spark, rows, scratch_folder(spark))
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize independent frames side by side."""
+    return concurrently(frames[0].sparkSession, materialize, frames)
 
 
 def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
@@ -44,13 +51,12 @@ def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFra
 
 
 @contextmanager
-def temporary_copy(rows: DataFrame) -> Iterator[DataFrame]:
+def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy goes at the end of the block. For jobs that never end."""
-    spark = rows.sparkSession
     with Location(spark, shared_folder(spark)).temporary_folder(_PREFIX) as folder:
-        yield _written_copy(rows, folder)
+        yield _written_copy(spark, rows, folder)
 
 
-def _written_copy(rows: DataFrame, folder: str) -> DataFrame:
+def _written_copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")

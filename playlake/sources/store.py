@@ -19,11 +19,13 @@ from playlake.operators.skew import lookup, newest
 from playlake.session import concurrently
 from playlake.sources.files import Location
 
-DELETED = "_deleted"
-_VERSION = "_version"
+# What jobs record about their progress, by name. Values must be fit for JSON.
+Marks = Mapping[str, Any]
+
+# A table that is changed by key is rewritten as one folder once it is spread over this many.
+MAX_KEYED_FOLDERS = 32
 
-# A table of upserts is rewritten as one folder once it is spread over this many.
-MAX_UPSERT_FOLDERS = 32
+_VERSION = "_version"
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """These rows replace the stored rows with their `key`; a true `DELETED` column removes them.
+    """Each row replaces the stored row with its `key`, or removes it if the SQL `deleted` holds.
 
     With an `order`, the row that is greatest in those columns wins, whenever it arrived. Only the
     changed rows are written, so the cost follows the batch and not the table.
@@ -59,9 +61,19 @@ class Upsert:
     rows: DataFrame
     key: Sequence[str]
     order: Sequence[str] = ()
+    deleted: str = "false"
+
+
+@dataclass(frozen=True)
+class ReplaceGroups:
+    """The rows of each `key` replace all stored rows with that key, however many there were."""
+
+    table: str
+    rows: DataFrame
+    key: Sequence[str]
 
 
-Change = Replace | Append | Upsert
+Change = Replace | Append | Upsert | ReplaceGroups
 
 
 class TableStore:
@@ -70,8 +82,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._version = 0
-        self._manifest: dict[str, Any] = {"tables": {}, "marks": {}}
+        self._seen: dict[str, Any] = {"version": 0, "tables": {}, "marks": {}}
 
     def tables(self) -> list[str]:
         return sorted(self._latest()["tables"])
@@ -81,47 +92,52 @@ class TableStore:
 
         `matching` holds values of some of the table's key columns; only those rows are read.
         """
-        entry = self._latest()["tables"][table]
+        entry = self._entry(table)
         rows = self._scan(entry)
         if matching is not None:
             rows = lookup(rows, matching, *matching.columns, how="left_semi")
         if "key" not in entry:
             return rows
-        merged = newest(rows, entry["key"], entry["order"])
-        return merged.where(~F.col(DELETED)).drop(DELETED, _VERSION)
+        return _merged(rows, entry).where(f"NOT ({entry.get('deleted', 'false')})").drop(_VERSION)
+
+    def with_stored(self, table: str, rows: DataFrame, group: str) -> DataFrame:
+        """New `rows` together with the table's stored rows of every `group` that they touch."""
+        if table not in self.tables():
+            return rows
+        return self.read(table, matching=rows.select(group).distinct()).unionByName(rows)
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table's files at present."""
-        return self._paths(self._latest()["tables"][table])
+        return self._paths(self._entry(table))
 
     def mark(self, name: str) -> Any:
         """What a job last recorded about its progress under `name`, or None."""
         return self._latest()["marks"].get(name)
 
-    def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> None:
+    def commit(self, *changes: Change, marks: Marks | None = None) -> None:
         """Write the changes, one per table, and publish them together with the progress marks."""
         before = self._latest()
-        version = self._version + 1
-        entries = concurrently(
-            self.spark,
-            lambda change: self._apply(change, before["tables"].get(change.table), version),
-            changes,
-        )
-        changed = {change.table: entry for change, entry in zip(changes, entries)}
+        version = before["version"] + 1
+
+        def write(change: Change) -> tuple[str, dict]:
+            return change.table, self._write(change, before["tables"].get(change.table), version)
+
         manifest = {
-            "tables": {**before["tables"], **changed},
-            "marks": {**before["marks"], **(marks or {})},
+            "version": version,
+            "tables": before["tables"] | dict(concurrently(self.spark, write, changes)),
+            "marks": before["marks"] | dict(marks or {}),
         }
         self._manifest_file(version).create_text(json.dumps(manifest))
+        self._seen = manifest
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or never published data, for a retention policy to clear."""
-        return [
-            path
-            for table in self.tables()
-            for name in Location(self.spark, f"{self.folder}/{table}").subfolders()
-            if (path := f"{self.folder}/{table}/{name}") not in self.folders(table)
-        ]
+        unused = []
+        for table in self.tables():
+            names = Location(self.spark, f"{self.folder}/{table}").subfolders()
+            present = {f"{self.folder}/{table}/{name}" for name in names}
+            unused += sorted(present - set(self.folders(table)))
+        return unused
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
         rows.write.parquet(path)
@@ -129,17 +145,17 @@ class TableStore:
     def _read_files(self, paths: list[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _apply(self, change: Change, stored: dict | None, version: int) -> dict:
+    def _write(self, change: Change, stored: dict | None, version: int) -> dict:
         """Write one change's files and return the table's new manifest entry."""
         rows, entry = change.rows, {}
         folders = stored["folders"] if stored and not isinstance(change, Replace) else []
         if isinstance(change, Upsert):
-            entry = {"key": list(change.key), "order": [*change.order, _VERSION]}
-            deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-            rows = rows.withColumns({DELETED: deleted, _VERSION: F.lit(version)})
-            if len(folders) >= MAX_UPSERT_FOLDERS:
-                rows = newest(rows.unionByName(self._scan(stored)), entry["key"], entry["order"])
-                folders = []
+            entry = {"order": [*change.order, _VERSION], "deleted": change.deleted}
+        if isinstance(change, Upsert | ReplaceGroups):
+            entry["key"] = list(change.key)
+            rows = rows.selectExpr("*", f"{version}L AS {_VERSION}")
+            if len(folders) >= MAX_KEYED_FOLDERS:
+                rows, folders = _merged(self._scan(stored).unionByName(rows), entry), []
         folder = f"{change.table}/{version:08d}-{uuid.uuid4().hex[:8]}"
         self._write_files(rows, f"{self.folder}/{folder}")
         entry |= {"schema": rows.schema.jsonValue(), "folders": [*folders, folder]}
@@ -147,6 +163,12 @@ class TableStore:
             change.audit(self._scan(entry))
         return entry
 
+    def _entry(self, table: str) -> dict:
+        entry = self._latest()["tables"].get(table)
+        if entry is None:
+            raise LookupError(f"No table {table} has been published in {self.folder}")
+        return entry
+
     def _scan(self, entry: dict) -> DataFrame:
         return self._read_files(self._paths(entry), StructType.fromJson(entry["schema"]))
 
@@ -158,13 +180,20 @@ class TableStore:
 
     def _latest(self) -> dict:
         """The newest manifest. Versions have no gaps, so probing finds it without a listing."""
-        version, step = self._version, 1
+        version, step = self._seen["version"], 1
         while step:
             if self._manifest_file(version + step).exists():
                 version, step = version + step, step * 2
             else:
                 step //= 2
-        if version != self._version:
-            self._manifest = json.loads(self._manifest_file(version).read_text())
-            self._version = version
-        return self._manifest
+        if version != self._seen["version"]:
+            self._seen = json.loads(self._manifest_file(version).read_text())
+        return self._seen
+
+
+def _merged(rows: DataFrame, entry: dict) -> DataFrame:
+    """The rows of a keyed table that no later change has replaced."""
+    if "order" in entry:
+        return newest(rows, entry["key"], entry["order"])
+    latest = rows.groupBy(*entry["key"]).agg(F.expr(f"max({_VERSION}) AS {_VERSION}"))
+    return lookup(rows, latest, *latest.columns, how="left_semi")

@@ -1,29 +1,26 @@
 """Streams of console answers."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.operators.console import first_listings, scan_played_titles, trophy_totals
 from playlake.sources import routing, schemas
 from playlake.sources.routing import FETCH_ORDER
-from playlake.sources.store import Append, Change, TableStore
-from playlake.streaming.runner import Feed, publish_stream
+from playlake.sources.store import Append
+from playlake.streaming.runner import StreamRun
 
 PLAYED_TROPHIES = "played_trophies"
 
 _HOUR_MICROS = 3_600_000_000
 
 
-def pair_played_with_trophies(
-    feed: Feed, store: TableStore, interval: str | None = None
-) -> StreamingQuery:
+def pair_played_with_trophies(run: StreamRun) -> StreamingQuery:
     """Append to `played_trophies` each listed title with the trophies fetched in the next hour.
 
     A listing waits under its own clock hour and the next. With the hour in the join key, a title
     that is polled all the time meets only the answers of those two hours, not all it ever had.
     """
-    played = routing.read_usable(feed(schemas.PLAYED), schemas.PLAYED)
-    trophies = routing.read_usable(feed(schemas.TROPHIES), schemas.TROPHIES)
+    played = routing.read_usable(run.read(schemas.PLAYED), schemas.PLAYED_MINUTES)
+    trophies = routing.read_usable(run.read(schemas.TROPHIES), schemas.TROPHIES)
     title = ["account_id", "ps_np_title_id"]
     hour = f"unix_micros(fetched_at) DIV {_HOUR_MICROS}"
     listings = scan_played_titles(
@@ -55,8 +52,4 @@ def pair_played_with_trophies(
             "trophy_weighted_progress",
         )
     )
-
-    def changes(new_pairs: DataFrame) -> list[Change]:
-        return [Append(PLAYED_TROPHIES, new_pairs)]
-
-    return publish_stream(pairs, store, PLAYED_TROPHIES, changes, interval=interval)
+    return run.publish(pairs, PLAYED_TROPHIES, lambda new: [Append(PLAYED_TROPHIES, new)])

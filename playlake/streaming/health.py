@@ -10,8 +10,8 @@ from playlake.functions.times import utc_day
 from playlake.operators.skew import union_all
 from playlake.sources import routing, schemas
 from playlake.sources.schemas import Source
-from playlake.sources.store import Change, TableStore, Upsert
-from playlake.streaming.runner import Feed, publish_stream
+from playlake.sources.store import Change, Upsert
+from playlake.streaming.runner import StreamRun
 
 FETCH_HEALTH = "fetch_health"
 
@@ -22,13 +22,11 @@ THROTTLED_STATUS = 429
 _OUTAGE = "responses >= 10 AND 5 * failed > responses"
 
 
-def watch_fetch_health(
-    feed: Feed, store: TableStore, interval: str | None = None, sources: Sequence[Source] = WATCHED
-) -> StreamingQuery:
+def watch_fetch_health(run: StreamRun, sources: Sequence[Source] = WATCHED) -> StreamingQuery:
     """Keep in `fetch_health` each source's distinct responses per UTC day of fetching."""
 
     def outcomes(source: Source) -> DataFrame:
-        return routing.route_responses(feed(source), source).select(
+        return routing.route_responses(run.read(source), source.only()).select(
             F.lit(source.name).alias("source"),
             "response_id",
             utc_day("fetched_at").alias("fetch_day"),
@@ -49,4 +47,4 @@ def watch_fetch_health(
     def changes(updated: DataFrame) -> list[Change]:
         return [Upsert(FETCH_HEALTH, updated, key=["source", "fetch_day"])]
 
-    return publish_stream(days, store, FETCH_HEALTH, changes, "update", interval)
+    return run.publish(days, FETCH_HEALTH, changes, mode="update")

@@ -8,14 +8,14 @@ from playlake.operators.store_pages import extract_store_pages
 from playlake.plans.incremental import library_upsert
 from playlake.sources import routing, schemas
 from playlake.sources.routing import FETCH_ORDER
-from playlake.sources.store import Change, TableStore, Upsert
-from playlake.streaming.runner import Feed, publish_stream
+from playlake.sources.store import Change, Upsert
+from playlake.streaming.runner import StreamRun
 
 LIBRARY_REJECTS = "library_rejects"
 STORE_CHANGES = "store_changes"
 
 
-def track_libraries(feed: Feed, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def track_libraries(run: StreamRun) -> StreamingQuery:
     """Keep the stored libraries current, and failed responses in `library_rejects`.
 
     Read the libraries with `playlake.plans.incremental.stored_owned_games`.
@@ -25,21 +25,25 @@ def track_libraries(feed: Feed, store: TableStore, interval: str | None = None)
         rejects = routing.quarantine_rows(routed, schemas.OWNED)
         return [library_upsert(routed), Upsert(LIBRARY_REJECTS, rejects, key=["response_id"])]
 
-    routed = routing.route_responses(feed(schemas.OWNED), schemas.OWNED)
+    routed = routing.route_responses(run.read(schemas.OWNED), schemas.OWNED)
     routed = routed.withColumn("body", F.expr("IF(route = 'fail', body, NULL)"))
-    return publish_stream(routed, store, "libraries", changes, interval=interval, reread=True)
+    return run.publish(routed, "libraries", changes, reread=True)
 
 
-def track_store_changes(feed: Feed, store: TableStore, interval: str | None = None) -> StreamingQuery:
-    """Keep in `store_changes` how reviews and tags differ between each app's first and latest page."""
-    responses = routing.read_usable(feed(schemas.STORE_PAGES), schemas.STORE_PAGES)
+def track_store_changes(run: StreamRun) -> StreamingQuery:
+    """Keep in `store_changes` how reviews and tags moved from each app's first page to its last."""
+    responses = routing.read_usable(run.read(schemas.STORE_PAGES), schemas.STORE_PAGES)
     page = f"struct({', '.join(FETCH_ORDER)}, all_reviews_percent, all_reviews_count, tags) AS page"
     drift = (
         extract_store_pages(responses, *FETCH_ORDER)
         .selectExpr("steam_appid", "response_id", page)
         .dropDuplicates(["response_id"])
         .groupBy("steam_appid")
-        .agg(F.expr("count(*) AS page_count"), F.expr("min(page) AS old"), F.expr("max(page) AS new"))
+        .agg(
+            F.expr("count(*) AS page_count"),
+            F.expr("min(page) AS old"),
+            F.expr("max(page) AS new"),
+        )
         .where("page_count >= 2")
         .selectExpr(
             "steam_appid",
@@ -55,4 +59,4 @@ def track_store_changes(feed: Feed, store: TableStore, interval: str | None = No
     def changes(apps: DataFrame) -> list[Change]:
         return [Upsert(STORE_CHANGES, apps, key=["steam_appid"])]
 
-    return publish_stream(drift, store, STORE_CHANGES, changes, "update", interval)
+    return run.publish(drift, STORE_CHANGES, changes, mode="update")

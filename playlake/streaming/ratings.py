@@ -6,42 +6,39 @@ from pyspark.sql.streaming import StreamingQuery
 from playlake.operators.ratings import RATING_KEY, RATING_ORDER, rating_entries, summarize_ratings
 from playlake.operators.sheets import decode_list_columns, fill_defaults
 from playlake.operators.skew import newest
-from playlake.plans.incremental import rederive
 from playlake.plans.recommend import load_model
 from playlake.sources import schemas
-from playlake.sources.store import Append, Change, TableStore, Upsert
-from playlake.streaming.runner import Feed, publish_stream
+from playlake.sources.store import Append, Change, Upsert
+from playlake.streaming.runner import StreamRun
 
 GAME_RATINGS = "game_ratings"
 GAME_SCORES = "game_scores"
 _LATEST_ENTRIES = "latest_rating_entries"
 
 
-def track_game_ratings(feed: Feed, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def track_game_ratings(run: StreamRun) -> StreamingQuery:
     """Keep in `game_ratings` the number, mean and latest time of each game's standing ratings.
 
     Each account's deciding entry is stored, withdrawals too, so that an older entry arriving late
-    loses. A game's figures are worked out again whenever a batch has an entry for it.
+    loses. A withdrawal can move a game's latest time back, which no running total can follow. So
+    a game's figures are worked out again whenever a batch has an entry for it.
     """
 
     def changes(entries: DataFrame) -> list[Change]:
-        deciding = newest(entries, RATING_KEY, RATING_ORDER)
-        details = Upsert(_LATEST_ENTRIES, deciding, RATING_KEY, RATING_ORDER)
-        games = rederive(store, details, "igdb_id", summarize_ratings, GAME_RATINGS, ["igdb_id"])
-        return [details, games]
+        known = run.store.with_stored(_LATEST_ENTRIES, entries, "igdb_id")
+        games = summarize_ratings(newest(known, RATING_KEY, RATING_ORDER))
+        return [
+            Upsert(_LATEST_ENTRIES, entries, RATING_KEY, RATING_ORDER),
+            Upsert(GAME_RATINGS, games, key=["igdb_id"], deleted="rating_count = 0"),
+        ]
 
-    entries = rating_entries(feed(schemas.RATINGS))
-    return publish_stream(entries, store, GAME_RATINGS, changes, interval=interval)
+    return run.publish(rating_entries(run.read(schemas.RATINGS)), GAME_RATINGS, changes)
 
 
-def score_new_games(feed: Feed, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def score_new_games(run: StreamRun) -> StreamingQuery:
     """Append to `game_scores` what the store's saved model predicts for each unrated sheet row."""
-    model = load_model(store)
-    rows = fill_defaults(decode_list_columns(feed(schemas.SHEETS)))
+    model = load_model(run.store)
+    rows = fill_defaults(decode_list_columns(run.read(schemas.SHEETS)))
     unrated = rows.where("igdb_id IS NOT NULL AND personal_rating IS NULL")
     scores = model.predict(unrated).select("account_id", "igdb_id", "title", "pred")
-
-    def changes(scored: DataFrame) -> list[Change]:
-        return [Append(GAME_SCORES, scored)]
-
-    return publish_stream(scores, store, GAME_SCORES, changes, interval=interval)
+    return run.publish(scores, GAME_SCORES, lambda scored: [Append(GAME_SCORES, scored)])

@@ -7,22 +7,23 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from playlake.session import shuffle_partitions
 from playlake.sources.files import Location
 from playlake.sources.landing import PARSE_TASK_BYTES, read_landed, table_path
 from playlake.sources.schemas import Source, Table
-from playlake.sources.scratch import scratch_folder, temporary_copy
-from playlake.sources.store import Change, TableStore
-
-# Opens one landed table as a stream.
-Feed = Callable[[Source | Table], DataFrame]
+from playlake.sources.scratch import temporary_copy
+from playlake.sources.store import Change, Replace, TableStore
 
 BATCH_BYTES = 64 << 30
-REPLAY_BATCHES = 3
-_REPLAY_FILE_BYTES = 64 << 20
+BACKFILL_BATCHES = 3
+
+# How much landed data a backfill puts in one file, and wants behind each state partition at least.
+_FILE_BYTES = 64 << 20
+_STATE_PARTITION_BYTES = 1 << 20
 
 # Nothing is dropped for being late, so there is no watermark and state grows with the keys seen.
 # RocksDB keeps it on disk, and its change log keeps each checkpoint as small as the batch.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,85 +32,122 @@ _STATE_SETTINGS = {
 }
 
 
-def live_feed(spark: SparkSession, landing: str, batch_bytes: int = BATCH_BYTES) -> Feed:
-    """Streams of the files that keep arriving in the landing folder's table folders."""
-    return lambda table: (
-        spark.readStream.schema(table.schema)
-        .option("maxBytesPerTrigger", batch_bytes)
-        .parquet(table_path(landing, table))
-    )
+class StreamRun:
+    """Where a streaming job reads and writes: files arriving in the landed tables, and a store.
 
+    Start a job again with the same folders and it goes on from where it stopped.
 
-def replay_feed(spark: SparkSession, landing: str, batches: int = REPLAY_BATCHES) -> Feed:
-    """Streams that backfill tables which have already landed, in about `batches` steps.
+    Args:
+        spark: The session.
+        landing: The landing folder. Each table that is read must be a folder of Parquet files.
+        output: The folder of the job's table store, which also holds its checkpoint.
+        interval: Time between batches, such as '1 minute'. By default the job works through what
+            has landed and then stops.
+    """
 
-    A table of enough files is read where it lies. Any other is first cut into files in scratch.
+    def __init__(self, spark: SparkSession, landing: str, output: str, interval: str | None = None):
+        self.spark = spark
+        self.landing = landing
+        self.store = TableStore(spark, output)
+        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+
+    def read(self, table: Source | Table) -> DataFrame:
+        """The table as a stream with its declared schema."""
+        reader = self.spark.readStream.schema(table.schema)
+        path = table_path(self.landing, table)
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
+
+    def publish(
+        self,
+        rows: DataFrame,
+        job: str,
+        changes: Callable[[DataFrame], Sequence[Change]],
+        mode: str = "append",
+        reread: bool = False,
+    ) -> StreamingQuery:
+        """Start committing the `changes` that each micro-batch of `rows` makes to the store.
+
+        The batch's number is committed with its changes. When Spark repeats a batch after a
+        restart, it is therefore recognized and only run through, to restore the stream's state.
+
+        Args:
+            rows: The stream.
+            job: A name for the checkpoint and the progress mark.
+            changes: Turns one micro-batch into changes to the store.
+            mode: The stream's output mode.
+            reread: Whether the changes read the batch more than once. It is then written out
+                first, so that its parsing and its state updates still happen only once.
+        """
+        mark = f"stream/{job}"
+
+        def commit_batch(batch: DataFrame, number: int) -> None:
+            committed = self.store.mark(mark)
+            if committed is not None and number <= committed:
+                batch.write.format("noop").mode("append").save()
+                return
+            with temporary_copy(self.spark, batch) if reread else nullcontext(batch) as settled:
+                self.store.commit(*changes(settled), marks={mark: number})
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(commit_batch)
+        checkpoint = f"{self.store.folder}/_streams/{job}"
+        with _session_settings(self.spark, self._settings()):
+            return writer.trigger(**self._trigger).start(checkpointLocation=checkpoint)
+
+    def _settings(self) -> dict[str, str]:
+        return {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+
+
+class Backfill(StreamRun):
+    """A run over tables that have finished landing, in about `batches` steps.
+
+    A table of enough files is read where it lies. Any other, which may be a single file, is first
+    copied into the store as several, once.
     """
 
-    def open_table(table: Source | Table) -> DataFrame:
-        path = table_path(landing, table)
-        files, size, _ = Location(spark, path).usage()
+    def __init__(
+        self, spark: SparkSession, landing: str, output: str, batches: int = BACKFILL_BATCHES
+    ):
+        super().__init__(spark, landing, output)
+        self._batches = batches
+        self._bytes_read = 0
+
+    def read(self, table: Source | Table) -> DataFrame:
+        path = table_path(self.landing, table)
+        files, size, _ = Location(self.spark, path).usage()
+        self._bytes_read += size
+        batches = max(self._batches, size // BATCH_BYTES)
         if files <= batches:
-            cores = spark.sparkContext.defaultParallelism
-            share = size // batches
-            files = batches * max(min(cores, share // PARSE_TASK_BYTES), share // _REPLAY_FILE_BYTES, 1)
-            path = table_path(scratch_folder(spark), table)
-            read_landed(spark, landing, table).repartition(files).write.parquet(path)
-        reader = spark.readStream.schema(table.schema)
+            cores, share = self.spark.sparkContext.defaultParallelism, size // batches
+            files = batches * max(min(cores, share // PARSE_TASK_BYTES), share // _FILE_BYTES, 1)
+            path = self._copy_in_files(table, files)
+        reader = self.spark.readStream.schema(table.schema)
         return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
 
-    return open_table
-
-
-def publish_stream(
-    rows: DataFrame,
-    store: TableStore,
-    job: str,
-    changes: Callable[[DataFrame], Sequence[Change]],
-    mode: str = "append",
-    interval: str | None = None,
-    reread: bool = False,
-) -> StreamingQuery:
-    """Start committing the `changes` that each micro-batch of `rows` makes to the store.
-
-    The batch's number is committed with its changes. When Spark repeats a batch after a restart,
-    it is therefore recognized and only run through, to restore the stream's state.
-
-    Args:
-        rows: The stream.
-        store: Where the tables and the stream's checkpoint are kept.
-        job: A name for the checkpoint and the progress mark.
-        changes: Turns one micro-batch into changes to the store.
-        mode: The stream's output mode.
-        interval: Time between batches, such as '1 minute'. By default the stream works through
-            what has landed and then stops.
-        reread: Whether the changes read the batch more than once. It is then written out first,
-            so that its parsing and its state updates still happen only once.
-    """
-    mark = f"stream/{job}"
-
-    def commit_batch(batch: DataFrame, number: int) -> None:
-        committed = store.mark(mark)
-        if committed is not None and number <= committed:
-            batch.write.format("noop").mode("append").save()
-            return
-        with temporary_copy(batch) if reread else nullcontext(batch) as settled:
-            store.commit(*changes(settled), marks={mark: number})
+    def _copy_in_files(self, table: Source | Table, files: int) -> str:
+        copy = f"backfill_{table.name}"
+        if copy not in self.store.tables():
+            rows = read_landed(self.spark, self.landing, table)
+            self.store.commit(Replace(copy, rows.repartition(files)))
+        return self.store.folders(copy)[0]
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).foreachBatch(commit_batch).trigger(**trigger)
-    with _state_defaults(rows.sparkSession):
-        return writer.start(checkpointLocation=f"{store.folder}/_streams/{job}")
+    def _settings(self) -> dict[str, str]:
+        """The whole input is known, so a small one need not pay for many state stores."""
+        wanted = self._bytes_read // _STATE_PARTITION_BYTES + 1
+        partitions = min(wanted, shuffle_partitions(self.spark))
+        return super()._settings() | {"spark.sql.shuffle.partitions": str(partitions)}
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open. A stream copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block. A stream that starts in it keeps its own copy."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

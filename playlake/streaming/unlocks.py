@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.operators.pc_store import achievement_elements, unlock_events
-from playlake.operators.sessions import SLOT_KEY, sessions_of_slots, unlock_slots
-from playlake.plans.incremental import rederive
+from playlake.operators.sessions import sessions_of_slots, unlock_slots
 from playlake.sources import routing, schemas
-from playlake.sources.store import Append, Change, TableStore, Upsert
-from playlake.streaming.runner import Feed, publish_stream
+from playlake.sources.store import Append, Change, ReplaceGroups, Upsert
+from playlake.streaming.runner import StreamRun
 
 UNLOCKS = "unlocks"
 UNLOCK_FEED = "unlock_feed"
@@ -19,13 +18,13 @@ _SLOTS = "unlock_slots"
 _UNLOCK_KEY = ("account_id", "steam_appid", "apiname")
 
 
-def publish_unlocks(feed: Feed, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def publish_unlocks(run: StreamRun) -> StreamingQuery:
     """Append each unlock to `unlock_feed` once, and keep its earliest known times in `unlocks`.
 
     The state remembers the first and the last batch that showed an unlock, by the batch's own
     timestamp, which stays the same when a batch is repeated. Where the two agree it is new.
     """
-    polls = routing.read_usable(feed(schemas.ACHIEVEMENTS), schemas.ACHIEVEMENTS)
+    polls = routing.read_usable(run.read(schemas.ACHIEVEMENTS), schemas.ACHIEVEMENTS)
     unlocks = (
         achievement_elements(polls)
         .where("achieved = 1")
@@ -44,22 +43,21 @@ def publish_unlocks(feed: Feed, store: TableStore, interval: str | None = None)
             Upsert(UNLOCKS, seen.drop("is_new"), _UNLOCK_KEY),
         ]
 
-    return publish_stream(unlocks, store, UNLOCKS, changes, "update", interval, reread=True)
+    return run.publish(unlocks, UNLOCKS, changes, mode="update", reread=True)
 
 
-def track_sessions(feed: Feed, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def track_sessions(run: StreamRun) -> StreamingQuery:
     """Keep each account's play sessions in `sessions`.
 
     An unlock from years ago can still arrive and join two sessions, so none is ever final and a
-    session window, which needs a watermark, will not do. The stream keeps slot summaries instead,
-    and each batch chains the slots of the accounts that have new events.
+    session window, which needs a watermark, will not do. The stream passes on each event once.
+    A batch adds its events to the stored slot summaries, and chains its accounts' slots again.
     """
-    polls = routing.read_usable(feed(schemas.ACHIEVEMENTS), schemas.ACHIEVEMENTS)
+    polls = routing.read_usable(run.read(schemas.ACHIEVEMENTS), schemas.ACHIEVEMENTS)
 
-    def changes(slots: DataFrame) -> list[Change]:
-        # A slot's count only ever grows, so its greatest is its newest.
-        details = Upsert(_SLOTS, slots, SLOT_KEY, order=["unlocks"])
-        key = ["account_id", "session_start"]
-        return [details, rederive(store, details, "account_id", sessions_of_slots, SESSIONS, key)]
+    def changes(new_events: DataFrame) -> list[Change]:
+        slots = unlock_slots(new_events)
+        sessions = sessions_of_slots(run.store.with_stored(_SLOTS, slots, "account_id"))
+        return [Append(_SLOTS, slots), ReplaceGroups(SESSIONS, sessions, key=["account_id"])]
 
-    return publish_stream(unlock_slots(unlock_events(polls)), store, SESSIONS, changes, "update", interval, reread=True)
+    return run.publish(unlock_events(polls), SESSIONS, changes, reread=True)

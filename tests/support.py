@@ -77,7 +77,7 @@ class Landing:
     def played(self, account, *titles, **delivery):
         """Add a console list. A title is its JSON object or (id, name, duration)."""
         fields = ("titleId", "name", "playDuration")
-        titles = [title if isinstance(title, dict) else dict(zip(fields, title)) for title in titles]
+        titles = [t if isinstance(t, dict) else dict(zip(fields, t)) for t in titles]
         body = {"titles": [{"category": "ps4_game", **title} for title in titles]}
         return self.respond("raw_played", body, account_id=account, **delivery)
 
@@ -95,7 +95,8 @@ class Landing:
         return self.respond("raw_catalog_games", body, fetched, landed)
 
     def link(self, link, game, path, category=13, **delivery):
-        body = {"id": link, "game": game, "url": f"https://shop.example{path}", "category": category}
+        url = f"https://shop.example{path}"
+        body = {"id": link, "game": game, "url": url, "category": category}
         return self.respond("raw_catalog_links", body, **delivery)
 
     def search(self, text, *games, **delivery):
@@ -124,7 +125,8 @@ class Landing:
 
 
 def store_page(reviews=(), description=None, tags=()) -> str:
-    parts = [f'<span class="nonresponsive_hidden responsive_reviewdesc">{r}</span>' for r in reviews]
+    review = '<span class="nonresponsive_hidden responsive_reviewdesc">{}</span>'
+    parts = [review.format(sentence) for sentence in reviews]
     if description is not None:
         parts.append(f'<div class="game_description_snippet">{description}</div>')
     parts += [f'<a class="app_tag">{tag}</a>' for tag in tags]
@@ -136,7 +138,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in LANDED:
         path = Path(folder) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
