@@ -140,11 +140,12 @@ def playtime_when_rated(
         lookup(dated.where("igdb_id IS NOT NULL").drop("time", "fetched_at"), latest, "account_id")
     )
     needed = rated.selectExpr("account_id", "explode(array(snapshot_at, latest_at)) AS fetched_at")
-    games = scan_owned_games(snapshots.join(needed.distinct(), snapshot, "left_semi"), "fetched_at")
+    snapshots = snapshots.join(needed.distinct(), snapshot, "left_semi")
+    games = scan_owned_games(snapshots, "fetched_at", "playtime_forever")
     minutes = (
         with_app_game(games, app_matches)
         .groupBy(*snapshot, "igdb_id")
-        .agg(F.expr("sum(bigint(playtime))"))
+        .agg(F.expr("sum(playtime_forever)"))
     )
     for time, total in (("snapshot_at", "minutes_then"), ("latest_at", "minutes_now")):
         key = ["account_id", time, "igdb_id"]

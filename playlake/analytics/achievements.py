@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from playlake.analytics.apps import SKETCH_PRECISION
 from playlake.functions.times import day_of_epoch
 from playlake.operators.pc_store import achievement_elements
-from playlake.operators.skew import lookup
+from playlake.operators.skew import lookup, top_per_key
 
 ACTIVITY_WINDOWS = (1, 7, 30)
 
+_ACHIEVEMENT = ("steam_appid", "apiname")
+
 
 def rank_completion(totals: DataFrame) -> DataFrame:
     """Each player's standing by achievement progress among all players of the same app.
@@ -35,21 +37,21 @@ def rank_completion(totals: DataFrame) -> DataFrame:
     return lookup(players, standings, *key, how="inner").select("account_id", *standings.columns)
 
 
-def unlock_shares(responses: DataFrame) -> DataFrame:
-    """For each achievement, the share of the app's players who have unlocked it.
-
-    The responses are the current ones, one per account and app.
-    """
-    key = ["steam_appid", "apiname"]
-    per_player = (
+def player_achievements(responses: DataFrame) -> DataFrame:
+    """Whether and when each account achieved each achievement in its current responses."""
+    return (
         achievement_elements(responses)
-        .groupBy("account_id", *key)
+        .groupBy("account_id", *_ACHIEVEMENT)
         .agg(
-            F.expr("any(achieved = 1) AS achieved"),
+            F.expr("any(achieved <=> 1) AS achieved"),
             F.expr("min(IF(achieved = 1, unlocktime, NULL)) AS unlocktime"),
         )
     )
-    return per_player.groupBy(*key).agg(
+
+
+def unlock_shares(players: DataFrame) -> DataFrame:
+    """For each of the `player_achievements`, the share of its app's players who unlocked it."""
+    return players.groupBy(*_ACHIEVEMENT).agg(
         F.expr("count(*) AS players"),
         F.expr("count_if(achieved) AS achievers"),
         F.expr("count_if(achieved) / count(*) AS unlock_share"),
@@ -57,6 +59,14 @@ def unlock_shares(responses: DataFrame) -> DataFrame:
     )
 
 
+def easiest_locked(players: DataFrame, limit: int = 10) -> DataFrame:
+    """Each account's locked achievements that the greatest shares of players have unlocked."""
+    reachable = unlock_shares(players).where("achievers > 0")
+    locked = lookup(players.where("NOT achieved"), reachable, *_ACHIEVEMENT, how="inner")
+    easiest = top_per_key(locked, ["account_id"], [F.desc("unlock_share"), *_ACHIEVEMENT], limit)
+    return easiest.select("account_id", "rank", *_ACHIEVEMENT, "players", "unlock_share")
+
+
 def estimate_active_players(events: DataFrame) -> DataFrame:
     """Per UTC day, its unlocks and about how many accounts had one in the last 1, 7 and 30 days.
 

@@ -92,13 +92,13 @@ def weekly_gains(libraries: DataFrame) -> DataFrame:
     in_week = "OVER (PARTITION BY account_id, steam_appid, week_start ORDER BY fetched_at)"
     over_weeks = "OVER (PARTITION BY account_id, steam_appid ORDER BY week_start)"
     weeks = (
-        scan_owned_games(dated, "fetched_at", "week_start")
-        .where("playtime IS NOT NULL")
-        .selectExpr("*", f"playtime - lag(playtime) {in_week} AS step")
+        scan_owned_games(dated, "fetched_at", "week_start", "playtime_forever AS minutes")
+        .where("minutes IS NOT NULL")
+        .selectExpr("*", f"minutes - lag(minutes) {in_week} AS step")
         .groupBy("account_id", "steam_appid", "week_start")
         .agg(
-            F.expr("min_by(playtime, fetched_at) AS opening"),
-            F.expr("max_by(playtime, fetched_at) AS closing"),
+            F.expr("min_by(minutes, fetched_at) AS opening"),
+            F.expr("max_by(minutes, fetched_at) AS closing"),
             F.expr("sum(greatest(step, 0)) AS gained"),
             F.expr("count_if(step < 0) AS resets"),
         )
@@ -106,7 +106,7 @@ def weekly_gains(libraries: DataFrame) -> DataFrame:
         .selectExpr(
             "week_start",
             "steam_appid",
-            "bigint(gained + greatest(step, 0)) AS gained",
+            "gained + greatest(step, 0) AS gained",
             "resets + IF(step < 0, 1, 0) AS resets",
         )
     )

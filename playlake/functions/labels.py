@@ -41,6 +41,11 @@ def all_labels(*lists: Column | str) -> Column:
     return F.concat(*map(or_empty, lists))
 
 
+def prefixed(source: str, labels: Column | str) -> Column:
+    """The labels as feature names, such as 'tags_co-op'; empty for a null list."""
+    return F.transform(or_empty(labels), lambda label: F.concat(F.lit(f"{source}_"), label))
+
+
 def list_state(text: Column) -> Column:
     """Whether the text is a 'list', stands for 'none', or is 'malformed'; null for null."""
     return (

@@ -16,6 +16,7 @@ from playlake.operators import (
     store_pages,
     title_matching,
 )
+from playlake.operators.sheets import decode_list_columns
 from playlake.session import concurrently
 from playlake.sources import routing, schemas
 from playlake.sources.landing import read_for_parsing, read_landed
@@ -227,6 +228,11 @@ class Lake:
         """The hand-kept game sheets, lists still as text."""
         return read_for_parsing(self.spark, self.folder, schemas.SHEETS)
 
+    @cached_property
+    def decoded_sheets(self) -> DataFrame:
+        """The sheets with their lists as arrays."""
+        return decode_list_columns(self.sheets)
+
     def _reading(self, source: Source) -> Source:
         return self._readings.get(source.name, source)
 

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.labels import prefixed
 from playlake.operators.ordering import exact_draw, with_index
 from playlake.operators.sheets import (
     GAME_KEY,
@@ -28,8 +29,7 @@ def prepare_games(games: DataFrame, extra_features: Sequence[str] = ()) -> DataF
 
 def indicator_names() -> Column:
     """The names of the indicators that are 1 for a cleaned game, such as 'tags_co-op'."""
-    lists = (f"transform({column}, label -> '{column}_' || label)" for column in LABEL_COLUMNS)
-    return F.expr(f"concat({', '.join(lists)})")
+    return F.concat(*(prefixed(column, column) for column in LABEL_COLUMNS))
 
 
 def label_vocabulary(games: DataFrame) -> DataFrame:

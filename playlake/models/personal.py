@@ -19,8 +19,8 @@ from playlake.models.features import TRAIN_SHARE, indicator_names, train_validat
 from playlake.models.rating import TOP, Boosting, fit_rating_model, top_recommendations
 from playlake.operators.ordering import draw_order
 from playlake.operators.sheets import GAME_KEY, NUMERIC_FEATURES
-from playlake.operators.skew import lookup, top_per_key, union_all
-from playlake.session import concurrently, shuffle_partitions, small_frame
+from playlake.operators.skew import lookup, spread, top_per_key, union_all
+from playlake.session import concurrently, small_frame
 from playlake.sources.scratch import materialize
 
 MIN_RATED_GAMES = 10
@@ -58,9 +58,15 @@ class PersonalModels:
 
 
 def fit_personal_models(
-    games: DataFrame, settings: Boosting = PERSONAL, max_task_games: int = MAX_TASK_GAMES
+    games: DataFrame,
+    settings: Boosting = PERSONAL,
+    large_settings: Boosting = Boosting(),
+    max_task_games: int = MAX_TASK_GAMES,
 ) -> PersonalModels:
-    """Fit each account with enough ratings on a random 80% of them, and score all its games."""
+    """Fit each account with enough ratings on a random 80% of them, and score all its games.
+
+    Accounts with more than `max_task_games` ratings are fitted with `large_settings`.
+    """
     accounts = materialize(
         games.groupBy("account_id")
         .agg(F.expr("count(personal_rating) AS rated"), F.expr("count(*) AS games"))
@@ -71,7 +77,7 @@ def fit_personal_models(
         union_all(
             [
                 _fit_in_tasks(games, accounts.where(fits_in_task), settings, max_task_games),
-                *_fit_distributed(games, accounts.where(~fits_in_task), settings),
+                *_fit_distributed(games, accounts.where(~fits_in_task), large_settings),
             ]
         )
     )
@@ -97,18 +103,17 @@ def _fit_in_tasks(
     shards = f"int(greatest(1, ceil((games - rated) / {max_task_games:d})))"
     shard = f"""explode(IF(personal_rating IS NULL,
         array(pmod(hash(igdb_id), {shards})), sequence(0, {shards} - 1))) AS shard"""
+    sharded = lookup(games, accounts, "account_id", how="inner").select(
+        *GAME_KEY,
+        *NUMERIC_FEATURES,
+        "personal_rating",
+        F.expr("personal_rating IS NULL AS unrated"),
+        indicator_names().alias("indicators"),
+        draw_order(GAME_KEY, settings.seed)["draw"].alias("draw"),
+        F.expr(shard),
+    )
     return (
-        lookup(games, accounts, "account_id", how="inner")
-        .select(
-            *GAME_KEY,
-            *NUMERIC_FEATURES,
-            "personal_rating",
-            F.expr("personal_rating IS NULL AS unrated"),
-            indicator_names().alias("indicators"),
-            draw_order(GAME_KEY, settings.seed)["draw"].alias("draw"),
-            F.expr(shard),
-        )
-        .repartition(shuffle_partitions(games.sparkSession), "account_id", "shard")
+        spread(sharded, "account_id", "shard")
         .groupBy("account_id", "shard")
         .applyInArrow(lambda shard: _fit_shard(shard, settings), from_arrow_schema(_FITTED))
     )

@@ -1,13 +1,13 @@
 """The boosted rating model: fitting, scoring, judging and explaining it."""
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.lists import text_array
@@ -16,6 +16,7 @@ from playlake.models.training import laid_out_for_training
 from playlake.operators.sheets import GAME_KEY, NUMERIC_FEATURES
 from playlake.operators.skew import top_per_key
 from playlake.session import small_frame
+from playlake.sources.files import Location
 
 # The length of the lists of recommended games and of important features.
 TOP = 25
@@ -30,45 +31,61 @@ class Boosting:
     (labels per game / `min_leaf_share`) indicators however large the vocabulary grows.
     """
 
-    trees: int = 20
+    trees: int = 12
     max_depth: int = 3
     learning_rate: float = 0.3
     min_leaf_share: float = 0.01
     seed: int = SEED
 
 
+@dataclass(frozen=True)
+class Encoding:
+    """The numeric features and the indicators that make up a game's feature vector, in order."""
+
+    numeric: list[str]
+    indicators: list[str]
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add `features` to rows with the numeric features and the names of their `indicators`."""
+        inputs = self.numeric
+        if self.indicators:
+            flags = CountVectorizerModel.from_vocabulary(
+                self.indicators, inputCol="indicators", outputCol="flags", binary=True
+            )
+            rows, inputs = flags.transform(rows), [*inputs, "flags"]
+        return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+
+
 @dataclass(frozen=True)
 class RatingModel:
-    """Fitted trees together with the vocabulary that encodes a game for them."""
+    """Fitted trees together with the encoding of a game for them."""
 
-    stages: PipelineModel
+    encoding: Encoding
+    trees: GBTRegressionModel
 
     @classmethod
-    def load(cls, path: str) -> "RatingModel":
-        return cls(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, folder: str) -> "RatingModel":
+        encoding = json.loads(Location(spark, f"{folder}/encoding.json").read_text())
+        return cls(Encoding(**encoding), GBTRegressionModel.load(f"{folder}/trees"))
 
-    def save(self, path: str) -> None:
-        """Write the model to a folder that does not exist yet."""
-        self.stages.save(path)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the trees and their vocabulary to a folder that does not exist yet."""
+        self.trees.save(f"{folder}/trees")
+        Location(spark, f"{folder}/encoding.json").create_text(json.dumps(asdict(self.encoding)))
 
     def predict(self, games: DataFrame) -> DataFrame:
         """Add `pred` to cleaned games, in a batch or a stream. Unknown labels are ignored."""
         named = games.withColumn("indicators", indicator_names())
-        return self.predict_encoded(named).drop("indicators")
-
-    def predict_encoded(self, rows: DataFrame) -> DataFrame:
-        """Add `pred` to rows that have the numeric features and the names of their `indicators`."""
-        return self.stages.transform(rows).select(*rows.columns, "pred")
+        return self.predict_from_indicators(named).drop("indicators")
 
-    @property
-    def numeric_features(self) -> list[str]:
-        return [name for name in self.stages.stages[-2].getInputCols() if name != "flags"]
+    def predict_from_indicators(self, rows: DataFrame) -> DataFrame:
+        """Add `pred` to rows with the numeric features and the names of their `indicators`."""
+        return self.trees.transform(self.encoding.encode(rows)).select(*rows.columns, "pred")
 
     def importances(self) -> dict[str, float]:
         """Each used feature's share of the reduction in training error."""
-        *encoders, _, trees = self.stages.stages
-        names = self.numeric_features + (encoders[0].vocabulary if encoders else [])
-        shares = trees.featureImportances.toArray().tolist()
+        names = self.encoding.numeric + self.encoding.indicators
+        shares = self.trees.featureImportances.toArray().tolist()
         return {name: share for name, share in zip(names, shares) if share > 0}
 
 
@@ -86,14 +103,8 @@ def fit_rating_model(
     named = train.withColumn("indicators", indicator_names())
     support = named.select(F.explode("indicators").alias("feature")).groupBy("feature").count()
     vocabulary = sorted(row.feature for row in support.where(F.col("count") >= min_leaf).collect())
+    encoding = Encoding([*NUMERIC_FEATURES, *extra_features], vocabulary)
 
-    inputs, encoders = [*NUMERIC_FEATURES, *extra_features], []
-    if vocabulary:
-        inputs.append("flags")
-        encoders.append(
-            CountVectorizerModel.from_vocabulary(vocabulary, "indicators", "flags", binary=True)
-        )
-    encoders.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     learner = GBTRegressor(
         labelCol="personal_rating",
         predictionCol="pred",
@@ -106,8 +117,8 @@ def fit_rating_model(
     )
     if weight:
         learner.setWeightCol(weight)
-    encoded = PipelineModel(encoders).transform(laid_out_for_training(named, games, GAME_KEY))
-    return RatingModel(PipelineModel([*encoders, learner.fit(encoded)]))
+    examples = laid_out_for_training(encoding.encode(named), games, GAME_KEY)
+    return RatingModel(encoding, learner.fit(examples))
 
 
 def predict_ratings(model: RatingModel | None, games: DataFrame) -> DataFrame:
@@ -128,7 +139,7 @@ def validation_error(model: RatingModel | None, games: DataFrame) -> DataFrame:
 
     `mae` is the model's mean absolute error, and `baseline_mae` that of the training mean.
     """
-    numeric = len(model.numeric_features if model else NUMERIC_FEATURES)
+    numeric = len(model.encoding.numeric if model else NUMERIC_FEATURES)
     indicators = games.select(F.explode(indicator_names())).distinct().agg(F.count("*"))
     scored = model.predict(games) if model else games.selectExpr("*", "double(NULL) AS pred")
     errors = with_baseline(scored, games).selectExpr(
@@ -154,7 +165,7 @@ def top_features(model: RatingModel | None, games: DataFrame, limit: int = TOP)
     if model:
         names = games.select(F.explode(indicator_names()).alias("feature")).distinct()
         first = [row.feature for row in names.orderBy("feature").take(limit)]
-        shares = dict.fromkeys(first + model.numeric_features, 0.0) | model.importances()
+        shares = dict.fromkeys(first + model.encoding.numeric, 0.0) | model.importances()
         ranked = sorted(shares.items(), key=lambda item: (-item[1], item[0]))[:limit]
     rows = [(rank, *feature) for rank, feature in enumerate(ranked, start=1)]
     return small_frame(games.sparkSession, rows, "rank int, feature string, importance double")
@@ -173,7 +184,7 @@ def explain_recommendations(
     if model is None:
         blank = ["0 AS reason_rank", "string(NULL) AS feature", "double(NULL) AS lift"]
         return recommended.selectExpr(*shown, *blank)
-    numeric = model.numeric_features
+    numeric = model.encoding.numeric
     typical = train.agg(*(F.avg(name).alias(name) for name in numeric)).first()
     used = text_array(model.importances())
     candidates = F.concat(F.lit(numeric), F.array_intersect(indicator_names(), used))
@@ -189,7 +200,7 @@ def explain_recommendations(
     )
     lifts = "collect_list(IF(pred < full, struct(pred - full AS loss, feature), NULL))"
     return (
-        model.predict_encoded(without)
+        model.predict_from_indicators(without)
         .groupBy(*shown[:-1], "full")
         .agg(F.expr(f"slice(sort_array({lifts}), 1, {reasons:d}) AS best"))
         .selectExpr("*", "full AS pred", "posexplode_outer(best) AS (place, reason)")

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.lists import text_array
+from playlake.functions.lists import evaluated_once, text_array
 from playlake.models.features import SEED
 from playlake.models.training import laid_out_for_training
 from playlake.operators.skew import lookup
@@ -28,6 +28,7 @@ def segment_accounts(owned: DataFrame, app_tags: DataFrame, segments: int = SEGM
     assigned = materialize(_assign(profiles, segments))
     entries = profiles.join(assigned.select("account_id", "segment"), "account_id")
 
+    # The sizes and the lengths have one row per segment, so they are safe to broadcast.
     sizes = assigned.groupBy("segment").agg(F.expr("count(*) AS size"))
     centres = (
         entries.groupBy("segment", "tag")
@@ -68,16 +69,15 @@ def _assign(profiles: DataFrame, segments: int) -> DataFrame:
     tags = [row.tag for row in weights.orderBy(F.desc("weight"), "tag").take(CLUSTERED_TAGS)]
     if not tags:
         return profiles.selectExpr("account_id", "0 AS segment")
-    dimensions = text_array(tags)
-    clustered = F.when(F.array_contains(dimensions, F.col("tag")), F.struct("tag", "share"))
-    point = F.transform(dimensions, lambda tag: F.coalesce(F.col("shares")[tag], F.lit(0.0)))
+    coordinates = f"transform(sequence(1L, {len(tags)}), axis -> coalesce(shares[axis], 0))"
     points, counts = materialize_and_measure(
-        profiles.groupBy("account_id")
-        .agg(F.map_from_entries(F.collect_list(clustered)).alias("shares"))
-        .select("account_id", point.alias("point")),
+        profiles.withColumn("axis", F.array_position(text_array(tags), F.col("tag")))
+        .groupBy("account_id")
+        .agg(F.expr("collect_list(IF(axis > 0, struct(axis, share), NULL)) AS entries"))
+        .selectExpr("account_id", evaluated_once("map_from_entries(entries)", "shares"))
+        .select("account_id", array_to_vector(F.expr(coordinates)).alias("point")),
         accounts="count(*)",
     )
-    points = points.withColumn("point", array_to_vector("point"))
     learner = KMeans(k=segments, featuresCol="point", predictionCol="segment", seed=SEED)
     model = learner.fit(laid_out_for_training(points, counts["accounts"], ["account_id"]))
     return model.transform(points).select("account_id", "segment")

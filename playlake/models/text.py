@@ -1,21 +1,20 @@
-"""Models that learn from words: ratings from descriptions, and genres from summaries.
+"""Predicting ratings from what is known of a game before anyone has played or reviewed it.
 
 Words and labels are hashed into a fixed number of features, so no vocabulary is ever gathered.
 """
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.functions.labels import normalize_labels, or_empty
+from playlake.functions.labels import prefixed
 from playlake.functions.titles import words
-from playlake.models.features import indicator_names, with_split
+from playlake.models.features import indicator_names
 from playlake.models.rating import predict_ratings
 from playlake.models.training import laid_out_for_training
 from playlake.operators.sheets import GAME_KEY
-from playlake.sources.scratch import materialize
+from playlake.sources.scratch import materialize_and_measure
 
 HASHED_FEATURES = 1 << 16
 
@@ -23,69 +22,30 @@ HASHED_FEATURES = 1 << 16
 SHRINKAGE_GAMES = 30
 MAX_ITERATIONS = 40
 
-# The genre model chooses among this many of the most common genres.
-MAX_GENRES = 256
-SMOOTHING = 0.1
-
 
 def predict_from_descriptions(games: DataFrame) -> DataFrame:
-    """Add `pred` to split games, by ridge regression on description, title and labels alone."""
+    """Each split game's rating and `pred`, by ridge regression on description, title and labels."""
     terms = F.concat(
-        _prefixed("description", words("description")),
-        _prefixed("title", words("title")),
+        prefixed("description", words("description")),
+        prefixed("title", words("title")),
         indicator_names(),
     )
-    encoded = _hashed(games, terms)
-    train = encoded.where("split = 'train'").select(*GAME_KEY, "features", "personal_rating")
-    count = train.count()
-    if count == 0:
-        return predict_ratings(None, games)
+    hasher = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
+    )
+    described = games.select(*GAME_KEY, "split", "personal_rating", terms.alias("terms"))
+    encoded, counts = materialize_and_measure(
+        hasher.transform(described).drop("terms"), train="count_if(split = 'train')"
+    )
+    if counts["train"] == 0:
+        return predict_ratings(None, encoded).drop("features")
     learner = LinearRegression(
         labelCol="personal_rating",
         predictionCol="pred",
-        regParam=SHRINKAGE_GAMES / count,
+        regParam=SHRINKAGE_GAMES / counts["train"],
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=1e-4,
     )
-    model = learner.fit(laid_out_for_training(train, count, GAME_KEY))
-    return model.transform(encoded).select(*games.columns, "pred")
-
-
-def predict_genres(catalog: DataFrame) -> DataFrame:
-    """Propose a genre for every game with a summary, by naive Bayes on words, themes and keywords.
-
-    Games with genres are split into 'train' and 'validation'; the others are 'missing'. A training
-    game is an example of each of its genres.
-    """
-    terms = F.concat(
-        _prefixed("summary", words("summary")),
-        _prefixed("theme", normalize_labels("themes")),
-        _prefixed("keyword", normalize_labels("keywords")),
-    )
-    games = catalog.where("summary IS NOT NULL").select("igdb_id", "genres", terms.alias("terms"))
-    games = with_split(materialize(games), ["igdb_id"], F.col("genres").isNotNull(), "missing")
-    encoded = _hashed(games, F.col("terms"))
-    examples = encoded.where("split = 'train'").selectExpr(
-        "features", "explode(array_distinct(genres)) AS genre"
-    )
-    counts = examples.groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    names = [row.genre for row in counts.take(MAX_GENRES)]
-    shown = ["igdb_id", "split", "genres"]
-    if not names:
-        return games.limit(0).selectExpr(*shown, "string(NULL) AS predicted_genre")
-    labelled = examples.withColumn("label", F.array_position(F.lit(names), F.col("genre")) - 1)
-    model = NaiveBayes(modelType="multinomial", smoothing=SMOOTHING).fit(labelled)
-    predicted = F.lit(names)[F.col("prediction").cast("int")]
-    return model.transform(encoded).select(*shown, predicted.alias("predicted_genre"))
-
-
-def _prefixed(field: str, terms: Column) -> Column:
-    return F.transform(or_empty(terms), lambda term: F.concat(F.lit(f"{field}:"), term))
-
-
-def _hashed(rows: DataFrame, terms: Column) -> DataFrame:
-    hasher = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
-    )
-    return hasher.transform(rows.withColumn("terms", terms))
+    train = laid_out_for_training(encoded.where("split = 'train'"), counts["train"], GAME_KEY)
+    return learner.fit(train).transform(encoded).drop("features")

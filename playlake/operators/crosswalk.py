@@ -7,7 +7,7 @@ Store rows have `account_id`, `steam_appid`, `title` and `igdb_id`; console rows
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.skew import union_all
+from playlake.operators.skew import lookup, union_all
 
 
 def build_crosswalk(store_rows: DataFrame, console_rows: DataFrame) -> DataFrame:
@@ -38,6 +38,25 @@ def report_unmatched(store_rows: DataFrame, console_rows: DataFrame) -> DataFram
     )
 
 
+def report_title_conflicts(console_rows: DataFrame) -> DataFrame:
+    """Title ids whose names resolve to different games: each game, and if most accounts got it."""
+    games = (
+        console_rows.dropna(subset=["ps_np_title_id", "igdb_id"])
+        .groupBy("ps_np_title_id", "igdb_id")
+        .agg(F.expr("min(title) AS title"), F.expr("count(DISTINCT account_id) AS account_count"))
+    )
+    conflicts = (
+        games.groupBy("ps_np_title_id")
+        .agg(
+            F.expr("count(*) AS games"),
+            F.expr("max_by(igdb_id, struct(account_count, ~igdb_id)) AS usual"),
+        )
+        .where("games > 1")
+    )
+    disputed = lookup(games, conflicts, "ps_np_title_id", how="inner")
+    return disputed.selectExpr(*games.columns, "igdb_id = usual AS majority")
+
+
 def distinct_game_ids(*mapped: DataFrame) -> DataFrame:
     """Every game that occurs in any of the frames."""
     ids = union_all(rows.select("igdb_id") for rows in mapped)

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.titles import clean_title, title_similarity
-from playlake.operators.skew import lookup, top_per_key
-from playlake.session import shuffle_partitions
+from playlake.operators.skew import lookup, spread, top_per_key
 from playlake.sources.scratch import materialize_all
 
 MIN_SCORE = 85
@@ -53,7 +52,7 @@ def closest_names(titles: DataFrame, catalog: DataFrame, min_score: int = MIN_SC
 def _candidates(texts: DataFrame, names: DataFrame, min_score: int) -> DataFrame:
     postings = _grams(names).select("gram", "igdb_id")
     frequencies = postings.groupBy("gram").agg(F.expr("count(*) AS frequency"))
-    known = lookup(_grams(texts), frequencies, "gram", how="inner")
+    known = spread(lookup(_grams(texts), frequencies, "gram", how="inner"), "text")
     probes = (
         top_per_key(known, ["text", "stretch"], ["frequency", "gram"], PROBES_PER_STRETCH)
         .selectExpr("*", "min(frequency) OVER (PARTITION BY text) AS rarest")
@@ -69,7 +68,7 @@ def _candidates(texts: DataFrame, names: DataFrame, min_score: int) -> DataFrame
 def _grams(texts: DataFrame) -> DataFrame:
     """One row per piece of each text: its hash and its stretch. Padding marks the two ends."""
     return (
-        texts.repartition(shuffle_partitions(texts.sparkSession), "text")
+        spread(texts, "text")
         .selectExpr("*", "concat('  ', text, '  ') AS padded")
         .selectExpr("*", f"explode(array{GRAM_LENGTHS}) AS width")
         .selectExpr("*", "length(padded) - width + 1 AS pieces")

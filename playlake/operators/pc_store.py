@@ -28,9 +28,9 @@ _PLAY_COLUMNS = {
 def library_elements(responses: DataFrame, *keep: str) -> DataFrame:
     """Every element of the libraries as listed, repeats and missing ids included.
 
-    `keep` names further columns of the responses to carry along.
+    `keep` names columns of the responses, or unconverted fields of the games, to carry along.
     """
-    games = responses.selectExpr("account_id", *keep, "inline(content)")
+    games = responses.selectExpr("*", "inline(content)")
     columns = [column for field, column in _GAME_COLUMNS.items() if field in games.columns]
     return games.selectExpr("account_id", *columns, *keep)
 
@@ -43,9 +43,8 @@ def library_sets(responses: DataFrame) -> DataFrame:
 
 def scan_owned_games(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per library response and app; of an app listed twice the first element counts."""
-    first = f"{first_per_field('content', 'appid')} AS content"
-    games = library_elements(responses.selectExpr("account_id", *keep, first), *keep)
-    return games.where("steam_appid IS NOT NULL")
+    first = responses.withColumn("content", F.expr(first_per_field("content", "appid")))
+    return library_elements(first, *keep).where("steam_appid IS NOT NULL")
 
 
 def wishlist_elements(responses: DataFrame, *keep: str) -> DataFrame:

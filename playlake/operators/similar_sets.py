@@ -5,15 +5,20 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.skew import lookup
-from playlake.session import shuffle_partitions
-from playlake.sources.scratch import materialize
+from playlake.operators.skew import lookup, spread
+from playlake.sources.scratch import materialize, materialize_and_measure
 
 # A group of equal sets is cut into tiles of about this many members, which are paired separately.
 TILE_MEMBERS = 1000
 
+# Sets are banded by the power of two that their size reaches. These are the highest bands whose
+# signatures may take a second, third and fourth item, which bounds the signatures of one set.
+_EXTENDED_BANDS = (128, 16, 8)
 
-def similar_pairs(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
+
+def similar_pairs(
+    sets: DataFrame, min_jaccard: Fraction, tile_members: int = TILE_MEMBERS
+) -> DataFrame:
     """All pairs of sets (`id`, distinct `items`) with at least the given Jaccard similarity.
 
     Returns `id_a` below `id_b`, their number of `shared` items and their `jaccard`. The answer is
@@ -25,49 +30,78 @@ def similar_pairs(sets: DataFrame, min_jaccard: Fraction) -> DataFrame:
             "id", "items", "unhex(sha2(to_json(sort_array(items)), 256)) AS digest"
         )
     )
-    classes = materialize(
+    classes, counts = materialize_and_measure(
         members.groupBy("digest").agg(
             F.expr("min(id) AS class"),
             F.expr("any_value(items) AS items"),
             F.expr("count(*) AS copies"),
-        )
+        ),
+        classes="count(*)",
     )
     equal = classes.where("copies > 1").selectExpr(
         "class AS class_a", "class AS class_b", "size(items) AS shared", "1D AS jaccard"
     )
-    similar = _verify(_candidates(classes, min_jaccard), classes, min_jaccard)
-    return _member_pairs(similar.unionByName(equal), members, classes)
+    candidates = _candidates(_signatures(classes, counts["classes"], min_jaccard), min_jaccard)
+    similar = _verify(candidates, classes, min_jaccard)
+    return _member_pairs(similar.unionByName(equal), members, classes, tile_members)
 
 
-def _candidates(classes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Prefix filtering with length and position bounds (Xiao, Wang, Lin and Yu, 2008).
+def _signatures(classes: DataFrame, total: int, threshold: Fraction) -> DataFrame:
+    """Hashes of which two similar sets are sure to share one, and most other sets none.
 
-    With every set ordered from its rarest item to its commonest, two similar sets must meet among
-    their first few items. Popular items therefore take no part in the join, and an item that only
-    one set has takes none either.
+    This is prefix filtering (Xiao, Wang, Lin and Yu, 2008). With every set ordered from its rarest
+    item to its commonest, each can skip only a few items before the first that it shares with a
+    similar set. Each such item is a signature. If many sets can be expected to have a signature,
+    it is extended by every item that could be the next shared one (Wang, Li and Feng, 2012). That
+    choice depends on the signature alone, so both sets make it alike.
     """
     top, bottom = threshold.numerator, threshold.denominator
     postings = classes.selectExpr("class", "explode(items) AS item")
     frequencies = postings.groupBy("item").agg(F.expr("count(*) AS frequency"))
-    prefixes = (
-        lookup(postings, frequencies, "item", how="inner")
+    signatures = (
+        spread(lookup(postings, frequencies, "item", how="inner"), "class")
         .groupBy("class")
-        .agg(F.expr("sort_array(collect_list(struct(frequency, item))) AS ordered"))
-        .selectExpr(
-            "class",
-            "bigint(size(ordered)) AS size",
-            f"""posexplode(slice(ordered, 1, int(size(ordered) * {bottom - top}L DIV {bottom}) + 1))
-                AS (place, entry)""",
+        .agg(
+            F.expr("sort_array(collect_list(struct(frequency, item))) AS ordered"),
+            F.expr("count(*) AS size"),
+            F.expr(f"int(count(*) * {bottom - top} DIV {bottom}) AS spare"),
         )
-        .where("entry.frequency > 1")
-        .selectExpr("entry.item", "class", "size", "size - place AS rest")
+        # A pair meets in the band of its smaller set.
+        .selectExpr("*", "explode(sequence(length(bin(size - spare)), length(bin(size)))) AS bits")
+        .selectExpr("*", "shiftleft(1L, bits - 1) AS band", "xxhash64(bits) AS signature")
+        .selectExpr("*", f"{total}D AS crowd", "0 AS skipped")
     )
-    larger = prefixes.toDF("item", "class_a", "size_a", "rest_a")
-    smaller = prefixes.toDF("item", "class_b", "size_b", "rest_b").where(
-        f"rest_b * {top + bottom} >= size_b * {2 * top}"
+    # An item that only one set has is of no use.
+    signatures = _extend(signatures, 0, total, "true").where("crowd > 1.5")
+    for taken, highest_band in enumerate(_EXTENDED_BANDS, start=1):
+        more_are_shared = f"{taken * (top + bottom)} < {2 * top} * band"
+        wanted = f"crowd > 4 * band AND band <= {highest_band} AND {more_are_shared}"
+        signatures = _extend(signatures, taken, total, wanted)
+    return signatures.selectExpr("signature", "class", "size", "size - skipped AS rest", "band")
+
+
+def _extend(signatures: DataFrame, taken: int, total: int, wanted: str) -> DataFrame:
+    """Where `wanted`, add each possible next item to signatures that have `taken` items so far."""
+    skips = f"explode_outer(IF({wanted}, sequence(skipped, spare), NULL)) AS skip"
+    added = f"get(ordered, skip + {taken})"
+    return signatures.selectExpr("*", skips).selectExpr(
+        "* EXCEPT (signature, crowd, skipped, skip)",
+        f"xxhash64(signature, {added}.item) AS signature",
+        f"crowd * coalesce({added}.frequency / {max(total, 1)}, 0) AS crowd",
+        "coalesce(skip, skipped) AS skipped",
+    )
+
+
+def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs with a signature in common and enough items left, after those skipped, to match."""
+    top, bottom = threshold.numerator, threshold.denominator
+    as_smaller = f"size < 2 * band AND rest * {top + bottom} >= size * {2 * top}"
+    larger, smaller = (
+        rows.drop("band").toDF("signature", f"class_{side}", f"size_{side}", f"rest_{side}")
+        for side, rows in (("a", signatures), ("b", signatures.where(as_smaller)))
     )
     return (
-        lookup(larger, smaller, "item", how="inner")
+        lookup(larger, smaller, "signature", how="inner")
         .where(
             f"""(size_a > size_b OR size_a = size_b AND class_a > class_b)
             AND least(rest_a, rest_b) * {top + bottom} >= (size_a + size_b) * {top}"""
@@ -93,9 +127,11 @@ def _verify(candidates: DataFrame, classes: DataFrame, threshold: Fraction) -> D
     )
 
 
-def _member_pairs(class_pairs: DataFrame, members: DataFrame, classes: DataFrame) -> DataFrame:
+def _member_pairs(
+    class_pairs: DataFrame, members: DataFrame, classes: DataFrame, tile_members: int
+) -> DataFrame:
     """Write each pair of classes out as the pairs of their members, tile by tile."""
-    sized = classes.selectExpr("digest", "class", f"int(ceil(copies / {TILE_MEMBERS})) AS tiles")
+    sized = classes.selectExpr("digest", "class", f"int(ceil(copies / {tile_members:d})) AS tiles")
     tiled = lookup(members.select("digest", "id"), sized, "digest", how="inner")
     tiles = tiled.groupBy("class", F.expr("pmod(hash(id), tiles) AS tile")).agg(
         F.expr("collect_list(id) AS ids")
@@ -103,12 +139,9 @@ def _member_pairs(class_pairs: DataFrame, members: DataFrame, classes: DataFrame
     for side in "ab":
         named = tiles.toDF(f"class_{side}", f"tile_{side}", f"ids_{side}")
         class_pairs = lookup(class_pairs, named, f"class_{side}", how="inner")
-    # A pair of tiles is a small row that becomes many, so the tasks are not sized by their input.
-    spread = class_pairs.repartition(
-        shuffle_partitions(members.sparkSession), "class_a", "tile_a", "class_b", "tile_b"
-    )
     return (
-        spread.selectExpr("* EXCEPT (ids_a)", "explode(ids_a) AS a")
+        spread(class_pairs, "class_a", "tile_a", "class_b", "tile_b")
+        .selectExpr("* EXCEPT (ids_a)", "explode(ids_a) AS a")
         .selectExpr("* EXCEPT (ids_b)", "explode(ids_b) AS b")
         .where("class_a != class_b OR a < b")
         .selectExpr("least(a, b) AS id_a", "greatest(a, b) AS id_b", "shared", "jaccard")

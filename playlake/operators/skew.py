@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playlake.session import shuffle_partitions
+
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the `order` columns.
@@ -31,6 +33,14 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by evenly sized keys at the session's full width, ahead of much work per row.
+
+    Left to itself, Spark sizes tasks by the bytes they read and would give a few all that work.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def top_per_key(
     rows: DataFrame,
     keys: Sequence[str],

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.titles import clean_title, title_similarity, words
-from playlake.operators.skew import lookup, top_per_key
+from playlake.operators.skew import lookup, spread, top_per_key
+from playlake.sources.scratch import materialize_all
 
 # The length of a search answer, as the catalog service gives it.
 SEARCH_RESULTS = 500
@@ -48,19 +49,18 @@ def search_catalog(
     none but its `limit` lowest ids and the exact names can rank. Joining just those gives the
     exact answer without pairing every such title with every game that has the word.
     """
-    postings = catalog.select("igdb_id", "name", F.explode(words("name")).alias("token"))
-    frequencies = postings.groupBy("token").agg(F.expr("count(*) AS frequency"))
-    probes = _search_tokens(titles, frequencies, max_token_frequency)
-
-    depth = max(limit, max_token_frequency)
-    by_token = top_per_key(postings, ["token"], ["igdb_id"], depth).drop("rank")
-    by_name = top_per_key(catalog.select("igdb_id", "name"), ["name"], ["igdb_id"], limit)
-    common_probes = probes.where("common").select("title", clean_title("title").alias("name"))
-    hits = lookup(probes, by_token, "token", how="inner").unionByName(
-        lookup(common_probes, by_name.drop("rank"), "name", how="inner"), allowMissingColumns=True
-    )
-    candidates = hits.groupBy("title", "igdb_id", "name").agg(
-        F.expr("int(greatest(count(token), 1)) AS shared_tokens")
+    games = catalog.select("igdb_id", "name", words("name").alias("words"))
+    frequencies = games.selectExpr("explode_outer(words) AS token").groupBy("token").count()
+    probes = _search_keys(titles, frequencies, max_token_frequency)
+
+    # A game is filed under each of its words and, behind a sign that no word has, its whole name.
+    keys = "explode(array_append(words, '=' || name)) AS key"
+    postings = games.selectExpr("igdb_id", "name", keys)
+    index = top_per_key(postings, ["key"], ["igdb_id"], max(limit, max_token_frequency))
+    candidates = (
+        lookup(probes, index, "key", how="inner")
+        .groupBy("title", "igdb_id", "name")
+        .agg(F.expr("int(IF(any(common), 1, count(*))) AS shared_tokens"))
     )
     order = [F.col("name") != clean_title("title"), F.desc("shared_tokens"), "igdb_id"]
     return top_per_key(candidates, ["title"], order, limit, rank="search_rank")
@@ -90,24 +90,32 @@ def with_title_match(rows: DataFrame, matches: DataFrame) -> DataFrame:
     return lookup(rows, matches, "title").fillna({"candidate_count": 0})
 
 
+def match_by_title(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the best match of each row's title among the results of searching the catalog for it."""
+    rows, names = materialize_all(rows, catalog.select("igdb_id", "name"))
+    candidates = search_catalog(distinct_titles(rows), names)
+    return with_title_match(rows, best_title_match(score_title_pairs(candidates)))
+
+
 def with_title_game(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """Add the `igdb_id` of each row's title, null if it is unresolved."""
     return lookup(rows, matches.select("title", "igdb_id"), "title")
 
 
-def _search_tokens(titles: DataFrame, frequencies: DataFrame, max_frequency: int) -> DataFrame:
-    """The words that each title searches by, and whether it had to settle for a `common` one."""
-    title_words = titles.select("title", F.explode(words(clean_title("title"))).alias("token"))
+def _search_keys(titles: DataFrame, frequencies: DataFrame, max_frequency: int) -> DataFrame:
+    """The keys that each title looks up, and whether it had to settle for a `common` word."""
+    cleaned = titles.select("title", clean_title("title").alias("cleaned"))
+    title_words = cleaned.withColumn("token", F.explode(words("cleaned")))
     return (
-        lookup(title_words, frequencies, "token", how="inner")
-        .groupBy("title")
+        spread(lookup(title_words, frequencies, "token", how="inner"), "title")
+        .groupBy("title", "cleaned")
         .agg(
-            F.expr(f"collect_list(IF(frequency <= {max_frequency:d}, token, NULL)) AS rare"),
-            F.expr("min(struct(frequency, token)).token AS rarest"),
+            F.expr(f"collect_list(IF(count <= {max_frequency:d}, token, NULL)) AS rare"),
+            F.expr("min(struct(count, token)).token AS rarest"),
         )
         .selectExpr(
             "title",
             "size(rare) = 0 AS common",
-            "explode(IF(size(rare) = 0, array(rarest), rare)) AS token",
+            "explode(IF(size(rare) = 0, array(rarest, '=' || cleaned), rare)) AS key",
         )
     )

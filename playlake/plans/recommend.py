@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlake.lake import Lake
 from playlake.models import rating
-from playlake.models.features import prepare_games, train_validation_split
+from playlake.models.features import SEED, prepare_games, train_validation_split
 from playlake.models.rating import Boosting, RatingModel
 from playlake.models.tuning import cross_validate
 from playlake.operators.app_matching import DEFAULT_AS_OF
-from playlake.operators.sheets import decode_list_columns
 from playlake.plans.refresh import GAMES_DATA, consolidate_tables, refresh_tables
 from playlake.session import small_frame
 from playlake.sources import schemas
@@ -56,9 +55,9 @@ def recommend(
 def recommend_from_sheets(
     spark: SparkSession, landing: str, output: str, settings: Boosting = Boosting()
 ) -> TableStore:
-    """Recommend from the hand-kept sheets in the landing folder."""
+    """Learn from the hand-kept sheets; publish recommendations, the error and the top features."""
     store = TableStore(spark, output)
-    recommend(decode_list_columns(Lake(spark, landing).sheets), store, settings)
+    recommend(Lake(spark, landing).decoded_sheets, store, settings)
     return store
 
 
@@ -94,8 +93,28 @@ def refresh_and_recommend(
     return store
 
 
-def tune(train: DataFrame, store: TableStore, base: Boosting = Boosting()) -> None:
+def split_sheets(spark: SparkSession, landing: str, seed: int = SEED) -> DataFrame:
+    """The landed sheets, cleaned and de-duplicated, each game with its `split`."""
+    return train_validation_split(prepare_games(Lake(spark, landing).decoded_sheets), seed)
+
+
+def train_from_sheets(
+    spark: SparkSession, landing: str, output: str, settings: Boosting = Boosting()
+) -> RatingModel | None:
+    """Fit the rating model on the sheets' training games, if there are any, and save it."""
+    games = split_sheets(spark, landing, settings.seed)
+    model = rating.fit_rating_model(games.where("split = 'train'"), settings)
+    if model:
+        save_model(model, TableStore(spark, output))
+    return model
+
+
+def tune_from_sheets(
+    spark: SparkSession, landing: str, output: str, base: Boosting = Boosting()
+) -> TableStore:
     """Publish the cross-validation of each setting as `tuning`; refit and save the best."""
+    store = TableStore(spark, output)
+    train = split_sheets(spark, landing, base.seed).where("split = 'train'")
     trials = cross_validate(train, base)
     rows = [
         (
@@ -112,13 +131,14 @@ def tune(train: DataFrame, store: TableStore, base: Boosting = Boosting()) -> No
         baseline_mae double, best boolean"""
     if trials:
         save_model(rating.fit_rating_model(train, trials[0].settings), store)
-    store.commit(Replace("tuning", small_frame(store.spark, rows, schema)))
+    store.commit(Replace("tuning", small_frame(spark, rows, schema)))
+    return store
 
 
 def save_model(model: RatingModel, store: TableStore) -> None:
     """Write the model beside the store's tables, and then make it the store's current one."""
     folder = f"{_MODEL}/{uuid.uuid4().hex}"
-    model.save(f"{store.folder}/{folder}")
+    model.save(store.spark, f"{store.folder}/{folder}")
     store.commit(marks={_MODEL: folder})
 
 
@@ -127,4 +147,4 @@ def load_model(store: TableStore) -> RatingModel:
     folder = store.mark(_MODEL)
     if folder is None:
         raise LookupError(f"No rating model has been saved in {store.folder}")
-    return RatingModel.load(f"{store.folder}/{folder}")
+    return RatingModel.load(store.spark, f"{store.folder}/{folder}")

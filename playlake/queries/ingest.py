@@ -18,6 +18,12 @@ def wishlist_entries(spark: SparkSession, landing: str) -> DataFrame:
     return Lake(spark, landing).wishlist_entries
 
 
+def store_titles(spark: SparkSession, landing: str) -> DataFrame:
+    """Every app that each account owns or wishes for; an app in both lists appears twice."""
+    titles = Lake(spark, landing, schemas.OWNED_TITLES).store_titles
+    return titles.select("account_id", "steam_appid", "title", "owned")
+
+
 def played_titles(spark: SparkSession, landing: str) -> DataFrame:
     """The games in each account's newest usable console list, with parsed durations and times."""
     return flat(Lake(spark, landing).played_titles)

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.lake import Lake
-from playlake.models import collaborative, features, rating, text
+from playlake.models import collaborative, features, genres, rating, text
 from playlake.models.personal import fit_personal_models
 from playlake.models.rating import RatingModel
 from playlake.models.segments import segment_accounts
 from playlake.models.title_matcher import learn_title_matches
 from playlake.operators import sheets
 from playlake.plans import recommend
+from playlake.plans.recommend import split_sheets
 from playlake.queries.flat import flat
 from playlake.sources import schemas
 from playlake.sources.scratch import materialize, scratch_folder
@@ -40,26 +41,32 @@ def games_data_clean(spark: SparkSession, landing: str) -> DataFrame:
     return flat(store.read("games"))
 
 
+def sheet_problems(spark: SparkSession, landing: str) -> DataFrame:
+    """The sheet rows that their keepers should mend: without a game, or with a malformed list."""
+    problems = sheets.sheet_problems(Lake(spark, landing).sheets)
+    return problems.select("problem", *sheets.GAME_KEY, "title", *sheets.LABEL_COLUMNS)
+
+
 def games_data_dedupe(spark: SparkSession, landing: str) -> DataFrame:
     """The games that stay when an account lists equal values under several ids."""
-    return flat(sheets.report_duplicates(sheets.clean_games(_decoded_sheets(spark, landing))))
+    return flat(sheets.report_duplicates(sheets.clean_games(Lake(spark, landing).decoded_sheets)))
 
 
 def label_vocabulary(spark: SparkSession, landing: str) -> DataFrame:
     """Every platform and tag indicator of the rating model, numbered and counted."""
-    games = sheets.dedupe_games(sheets.clean_games(_decoded_sheets(spark, landing)))
+    games = sheets.dedupe_games(sheets.clean_games(Lake(spark, landing).decoded_sheets))
     return features.label_vocabulary(games)
 
 
 def multi_hot_features(spark: SparkSession, landing: str) -> DataFrame:
     """Each game's numeric features, the indices of its platform and tag indicators, its rating."""
-    games = features.prepare_games(_decoded_sheets(spark, landing))
+    games = features.prepare_games(Lake(spark, landing).decoded_sheets)
     return flat(features.multi_hot_encode(games, features.label_vocabulary(games)))
 
 
 def train_validation_split(spark: SparkSession, landing: str) -> DataFrame:
     """Rated games split 80 to 20 into training and validation, and the unrated ones."""
-    return _split_games(spark, landing).select("account_id", "igdb_id", "personal_rating", "split")
+    return split_sheets(spark, landing).select("account_id", "igdb_id", "personal_rating", "split")
 
 
 def rating_model_validation(spark: SparkSession, landing: str) -> DataFrame:
@@ -100,14 +107,12 @@ def recommendation_reasons(spark: SparkSession, landing: str) -> DataFrame:
 
 def rating_model_tuning(spark: SparkSession, landing: str) -> DataFrame:
     """The cross-validated error of four depths and learning rates. The best model is saved."""
-    store = TableStore(spark, scratch_folder(spark))
-    recommend.tune(_split_games(spark, landing).where("split = 'train'"), store)
-    return store.read("tuning")
+    return recommend.tune_from_sheets(spark, landing, scratch_folder(spark)).read("tuning")
 
 
 def playtime_weighted_model(spark: SparkSession, landing: str) -> DataFrame:
     """Predictions for rated games from a model in which long-played games count more."""
-    games = _split_games(spark, landing).where("split != 'unrated'")
+    games = split_sheets(spark, landing).where("split != 'unrated'")
     games = games.withColumn("weight", features.playtime_weight())
     model = rating.fit_rating_model(games.where("split = 'train'"), weight="weight")
     return rating.predict_ratings(model, games).select(*_RATED_GAME, "weight", "pred")
@@ -115,21 +120,27 @@ def playtime_weighted_model(spark: SparkSession, landing: str) -> DataFrame:
 
 def personal_rating_models(spark: SparkSession, landing: str) -> DataFrame:
     """Predictions and ranks from one model per account. Errors and top features are reported."""
-    fitted = fit_personal_models(features.prepare_games(_decoded_sheets(spark, landing)))
+    fitted = fit_personal_models(features.prepare_games(Lake(spark, landing).decoded_sheets))
     TableStore(spark, scratch_folder(spark)).commit(
         Replace("personal_errors", fitted.errors), Replace("personal_features", fitted.features)
     )
     return fitted.predictions
 
 
+def personal_top_features(spark: SparkSession, landing: str) -> DataFrame:
+    """The 25 features that matter most to each account's own rating model."""
+    return fit_personal_models(features.prepare_games(Lake(spark, landing).decoded_sheets)).features
+
+
 def description_rating_model(spark: SparkSession, landing: str) -> DataFrame:
     """Predicted ratings from description, title and labels alone, for games nobody has played."""
-    return text.predict_from_descriptions(_split_games(spark, landing)).select(*_RATED_GAME, "pred")
+    return text.predict_from_descriptions(split_sheets(spark, landing))
 
 
 def missing_genre_prediction(spark: SparkSession, landing: str) -> DataFrame:
     """A proposed genre for each catalog game, from its summary, themes and keywords."""
-    return flat(text.predict_genres(Lake(spark, landing).catalog_games))
+    described = schemas.CATALOG_GAMES.only("summary", "genres", "themes", "keywords")
+    return flat(genres.predict_genres(Lake(spark, landing, described).catalog_games))
 
 
 def collaborative_ratings(
@@ -165,14 +176,6 @@ def learned_title_matcher(spark: SparkSession, landing: str) -> DataFrame:
     return learn_title_matches(linked, lake.catalog_games)
 
 
-def _decoded_sheets(spark: SparkSession, landing: str) -> DataFrame:
-    return sheets.decode_list_columns(Lake(spark, landing).sheets)
-
-
-def _split_games(spark: SparkSession, landing: str) -> DataFrame:
-    return features.train_validation_split(features.prepare_games(_decoded_sheets(spark, landing)))
-
-
 def _fitted(spark: SparkSession, landing: str) -> tuple[RatingModel | None, DataFrame]:
-    games = _split_games(spark, landing)
+    games = split_sheets(spark, landing)
     return rating.fit_rating_model(games.where("split = 'train'")), games

@@ -54,6 +54,12 @@ def title_resolution(spark: SparkSession, landing: str) -> DataFrame:
     return title_matching.with_title_match(lake.console_titles, lake.title_matches)
 
 
+def title_id_conflicts(spark: SparkSession, landing: str) -> DataFrame:
+    """Console title ids that resolve to different games under their different names."""
+    lake = Lake(spark, landing, schemas.PLAYED_NAMES)
+    return crosswalk.report_title_conflicts(with_title_game(lake.played_titles, lake.title_matches))
+
+
 def catalog_title_search(spark: SparkSession, landing: str) -> DataFrame:
     """The top 500 games for each console title, by a word search of the crawled catalog."""
     lake = Lake(spark, landing, schemas.PLAYED_NAMES, schemas.CATALOG_INDEX)
@@ -71,11 +77,8 @@ def unlinked_app_title_match(spark: SparkSession, landing: str) -> DataFrame:
     """A proposed game, found by title, for each app that its links do not resolve."""
     lake = Lake(spark, landing, schemas.OWNED_TITLES, schemas.CATALOG_INDEX)
     apps = lake.resolved_apps.where("igdb_id IS NULL").select("steam_appid", "title")
-    names = lake.catalog_games.select("igdb_id", "name")
-    apps, names = materialize_all(apps, names)
-    candidates = title_matching.search_catalog(title_matching.distinct_titles(apps), names)
-    matches = title_matching.best_title_match(title_matching.score_title_pairs(candidates))
-    return title_matching.with_title_match(apps, matches).select("steam_appid", *matches.columns)
+    matched = title_matching.match_by_title(apps, lake.catalog_games)
+    return matched.selectExpr("steam_appid", "* EXCEPT (steam_appid)")
 
 
 def unmatched_titles(spark: SparkSession, landing: str) -> DataFrame:

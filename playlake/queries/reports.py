@@ -101,7 +101,14 @@ def completion_standing(spark: SparkSession, landing: str) -> DataFrame:
 
 def achievement_rarity(spark: SparkSession, landing: str) -> DataFrame:
     """The share of its app's players who have unlocked each achievement."""
-    return achievements.unlock_shares(Lake(spark, landing).current(schemas.ACHIEVEMENTS))
+    polls = Lake(spark, landing).current(schemas.ACHIEVEMENTS)
+    return achievements.unlock_shares(achievements.player_achievements(polls))
+
+
+def easiest_achievements(spark: SparkSession, landing: str) -> DataFrame:
+    """Each account's ten locked achievements that other players unlock most often."""
+    polls = Lake(spark, landing).current(schemas.ACHIEVEMENTS)
+    return achievements.easiest_locked(achievements.player_achievements(polls))
 
 
 def approx_active_players(spark: SparkSession, landing: str) -> DataFrame:

@@ -8,13 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.lake import Lake
-from playlake.models.features import prepare_games, train_validation_split
-from playlake.models.rating import fit_rating_model, predict_ratings
-from playlake.operators.sheets import decode_list_columns
 from playlake.plans.incremental import stored_owned_games
-from playlake.plans.recommend import save_model
+from playlake.plans.recommend import train_from_sheets
 from playlake.queries.flat import flat
+from playlake.session import small_frame
 from playlake.sources.scratch import scratch_folder
 from playlake.sources.store import TableStore
 from playlake.streaming import console, health, pc_store, ratings, unlocks
@@ -58,12 +55,9 @@ def stream_game_ratings(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_score_games(spark: SparkSession, landing: str) -> DataFrame:
     """Unrated sheet rows, scored as they arrive by a model that was saved and loaded again."""
-    games = train_validation_split(prepare_games(decode_list_columns(Lake(spark, landing).sheets)))
-    model = fit_rating_model(games.where("split = 'train'"))
-    if model is None:
-        return predict_ratings(None, games).select("account_id", "igdb_id", "title", "pred")
     run = Backfill(spark, landing, scratch_folder(spark))
-    save_model(model, run.store)
+    if train_from_sheets(spark, landing, run.store.folder) is None:
+        return small_frame(spark, [], ratings.SCORES_SCHEMA)
     ratings.score_new_games(run).awaitTermination()
     return run.store.read(ratings.GAME_SCORES)
 

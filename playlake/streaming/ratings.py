@@ -15,6 +15,8 @@ GAME_RATINGS = "game_ratings"
 GAME_SCORES = "game_scores"
 _LATEST_ENTRIES = "latest_rating_entries"
 
+SCORES_SCHEMA = "account_id bigint, igdb_id bigint, title string, pred double"
+
 
 def track_game_ratings(run: StreamRun) -> StreamingQuery:
     """Keep in `game_ratings` the number, mean and latest time of each game's standing ratings.
