@@ -17,7 +17,10 @@ def pytest_addoption(parser):
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "8g",
+        "spark.driver.memory": "6g",
+        # The jobs are short, so the JVM's slower, optimizing compiler would not pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -1,12 +1,14 @@
 """Building small landing folders, and comparing results."""
 
+import io
 import json
 import math
 from collections import defaultdict
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from playlake.queries.sql import statement
 from playlake.sources import schemas
+from playlake.sources.files import Location
 
 LANDED = {table.name: table for table in (*schemas.ALL_SOURCES, schemas.RATINGS, schemas.SHEETS)}
 
@@ -38,6 +41,7 @@ class Landing:
     def __init__(self, folder: Path):
         self._folder = folder
         self._pending = defaultdict(list)
+        self._delivered = defaultdict(list)
         self._ids = count(1)
 
     def respond(self, table, body, fetched="01-10", landed=None, status=200, copies=1, **request):
@@ -111,6 +115,11 @@ class Landing:
     def sheet(self, account, game, **values):
         self._pending["games_data"].append({"account_id": account, "igdb_id": game, **values})
 
+    def redeliver(self) -> None:
+        """Add every row that has been delivered once more."""
+        for name, delivered in self._delivered.items():
+            self._pending[name] += delivered
+
     def deliver(self) -> str:
         """Write what was added since the last delivery, and return the folder."""
         for name, table in LANDED.items():
@@ -119,6 +128,7 @@ class Landing:
                 folder.mkdir(parents=True, exist_ok=True)
                 columns = (column.split() for column in table.schema.split(","))
                 schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
+                self._delivered[name] += self._pending[name]
                 rows = pa.Table.from_pylist(self._pending.pop(name), schema)
                 pq.write_table(rows, folder / f"part-{next(self._ids)}.parquet")
         return str(self._folder)
@@ -133,6 +143,49 @@ def store_page(reviews=(), description=None, tags=()) -> str:
     return f"<html><body>{''.join(parts)}</body></html>"
 
 
+def trophy_set(name: str, progress: float, earned: tuple[int, ...]) -> dict:
+    """A set of 18 trophies. `earned` counts them from bronze upwards."""
+    grades = ("bronze", "silver", "gold", "platinum")
+    return {
+        "npCommunicationId": name,
+        "progress": progress,
+        "earnedTrophies": dict(zip(grades, earned)),
+        "definedTrophies": dict(zip(grades, (10, 5, 2, 1))),
+    }
+
+
+def plain_similarity(a: str | None, b: str | None) -> int:
+    """The similarity of two titles, by the textbook dynamic program."""
+    if not a or not b:
+        return 0
+    row = [0] * (len(b) + 1)
+    for x in a:
+        above, row = row, [0]
+        for j, y in enumerate(b):
+            row.append(above[j] + 1 if x == y else max(row[j], above[j + 1]))
+    return round(100 * (2 * row[-1] / (len(a) + len(b))))
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stop_at_commit(number: int, published: bool = False):
+    """Crash a block's n-th commit when its tables are written, or just after they are published."""
+    create, commits = Location.create_text, count(1)
+
+    def crashing(location: Location, text: str) -> None:
+        stops = "/_commits/" in location.path and next(commits) == number
+        if published or not stops:
+            create(location, text)
+        if stops:
+            raise Stopped
+
+    with patch.object(Location, "create_text", crashing):
+        yield
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with the folder's tables as views."""
     connection = duckdb.connect()
@@ -164,6 +217,14 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
 
 
+def final_plan(result: DataFrame) -> str:
+    """Run the query, and return the plan that adaptive execution ended up with."""
+    result.toArrow()
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().rpartition("== Initial Plan ==")[0] or text.getvalue()
+
+
 @contextmanager
 def settings(spark, values: dict):
     """Change session settings for the length of a block."""
