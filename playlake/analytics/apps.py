@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.times import SECONDS_PER_DAY, utc_day
-from playlake.operators.ordering import running_sum
+from playlake.operators.ordering import running_sum, with_index
 from playlake.operators.pc_store import library_elements, scan_owned_games, wishlist_elements
 from playlake.operators.skew import lookup, newest, union_all
 from playlake.sources.scratch import materialize
@@ -12,15 +12,15 @@ from playlake.sources.scratch import materialize
 # Distinct-count sketches have 2^14 registers, for a standard error below one percent.
 SKETCH_PRECISION = 14
 
-# How many consecutive whole values, of minutes or of owners, one task puts in order.
-_VALUES_PER_SPAN = 4096
+# How many consecutive play times of one app a task puts in order.
+_MINUTES_PER_SPAN = 4096
 
 
 def rank_apps(owned: DataFrame, wishlist: DataFrame) -> DataFrame:
     """Owners, players, wishers, exact play-time percentiles and rank by owners of every app.
 
-    Percentiles and ranks are read off histograms, so the most popular app's players are never
-    sorted, let alone in one task.
+    Percentiles are read off a histogram, so the most popular app's players are never sorted, let
+    alone in one task.
     """
     rows = union_all(
         [
@@ -35,7 +35,8 @@ def rank_apps(owned: DataFrame, wishlist: DataFrame) -> DataFrame:
         F.expr("sum(IF(minutes IS NULL, n, 0)) AS wishers"),
         F.expr("coalesce(sum(minutes * n), 0) AS total_minutes"),
     )
-    span = F.floor(F.col("minutes") / _VALUES_PER_SPAN)
+    apps = with_index(apps, [F.desc("owners"), "steam_appid"], "place")
+    span = F.floor(F.col("minutes") / _MINUTES_PER_SPAN)
     played = histogram.where("minutes > 0")
     placed = running_sum(played, ["steam_appid"], "minutes", span, "n", "below")
     percentiles = (
@@ -46,12 +47,8 @@ def rank_apps(owned: DataFrame, wishlist: DataFrame) -> DataFrame:
             F.expr("min(IF(10 * (below + n) >= 9 * players, minutes, NULL)) AS p90_minutes"),
         )
     )
-    sizes = apps.groupBy(F.expr("-owners AS fewer")).agg(F.expr("count(*) AS n"))
-    span = F.floor(F.col("fewer") / _VALUES_PER_SPAN)
-    ranks = running_sum(sizes, [], "fewer", span, "n", "ahead").selectExpr(
-        "-fewer AS owners", "ahead + 1 AS owner_rank"
-    )
-    described = apps.join(percentiles, "steam_appid", "left")
+    ranks = apps.groupBy("owners").agg(F.expr("min(place) + 1 AS owner_rank"))
+    described = apps.drop("place").join(percentiles, "steam_appid", "left")
     return lookup(described, ranks, "owners").select(*described.columns, "owner_rank")
 
 

@@ -18,6 +18,9 @@ from playlake.sources.scratch import materialize
 SHRINKAGE_GAMES = 3
 VOTES_PER_TERM = 3
 
+# Votes are added as whole numbers, whose sum does not depend on their order.
+_VOTE_UNITS = 10**12
+
 
 def predict_genres(catalog: DataFrame) -> DataFrame:
     """Give every game with a summary a `predicted_genre`; the commonest one if no term votes.
@@ -43,9 +46,9 @@ def predict_genres(catalog: DataFrame) -> DataFrame:
 
     voters = spread(games, "igdb_id").selectExpr("igdb_id", "explode(terms) AS term")
     winners = (
-        lookup(voters, _votes(train, examples, priors), "term", how="inner")
+        lookup(voters, _votes(train, examples, priors), "term")
         .groupBy("igdb_id", "genre")
-        .agg(F.expr("round(sum(excess * excess), 12) AS votes"))
+        .agg(F.expr(f"sum(bigint(excess * excess * {_VOTE_UNITS})) AS votes"))
         .groupBy("igdb_id")
         .agg(F.expr("max(struct(votes, genre)).genre AS predicted_genre"))
     )

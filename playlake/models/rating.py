@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.lists import text_array
 from playlake.models.features import SEED, indicator_names
-from playlake.models.training import laid_out_for_training
+from playlake.models.training import fit
 from playlake.operators.sheets import GAME_KEY, NUMERIC_FEATURES
 from playlake.operators.skew import top_per_key
 from playlake.session import small_frame
@@ -115,10 +115,12 @@ def fit_rating_model(
         minInstancesPerNode=min_leaf,
         seed=settings.seed,
     )
+    columns = [*GAME_KEY, "features", "personal_rating"]
     if weight:
         learner.setWeightCol(weight)
-    examples = laid_out_for_training(encoding.encode(named), games, GAME_KEY)
-    return RatingModel(encoding, learner.fit(examples))
+        columns.append(weight)
+    examples = encoding.encode(named).select(columns)
+    return RatingModel(encoding, fit(learner, examples, games, GAME_KEY))
 
 
 def predict_ratings(model: RatingModel | None, games: DataFrame) -> DataFrame:

@@ -1,21 +1,21 @@
 """Clustering accounts by the tags of the apps they own."""
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF, Interaction, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.functions.lists import evaluated_once, text_array
 from playlake.models.features import SEED
-from playlake.models.training import laid_out_for_training
+from playlake.models.training import fit
 from playlake.operators.skew import lookup
 from playlake.sources.scratch import materialize, materialize_and_measure
 
 SEGMENTS = 8
 MIN_TAGGED_APPS = 3
 
-# Segments are found in the tags that weigh most in the profiles. Distances use all tags.
-CLUSTERED_TAGS = 128
+# For clustering, tags are hashed into this many dimensions. Distances use the tags themselves.
+HASHED_TAGS = 2048
 
 
 def segment_accounts(owned: DataFrame, app_tags: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -60,24 +60,28 @@ def _profiles(owned: DataFrame, app_tags: DataFrame) -> DataFrame:
     return (
         counts.withColumn("app_count", app_count)
         .where(f"tag IS NOT NULL AND app_count >= {MIN_TAGGED_APPS}")
-        .selectExpr("account_id", "app_count", "tag", "apps / app_count AS share")
+        .selectExpr("account_id", "app_count", "tag", "apps", "apps / app_count AS share")
     )
 
 
 def _assign(profiles: DataFrame, segments: int) -> DataFrame:
-    weights = profiles.groupBy("tag").agg(F.expr("round(sum(share * share), 6) AS weight"))
-    tags = [row.tag for row in weights.orderBy(F.desc("weight"), "tag").take(CLUSTERED_TAGS)]
-    if not tags:
-        return profiles.selectExpr("account_id", "0 AS segment")
-    coordinates = f"transform(sequence(1L, {len(tags)}), axis -> coalesce(shares[axis], 0))"
-    points, counts = materialize_and_measure(
-        profiles.withColumn("axis", F.array_position(text_array(tags), F.col("tag")))
-        .groupBy("account_id")
-        .agg(F.expr("collect_list(IF(axis > 0, struct(axis, share), NULL)) AS entries"))
-        .selectExpr("account_id", evaluated_once("map_from_entries(entries)", "shares"))
-        .select("account_id", array_to_vector(F.expr(coordinates)).alias("point")),
-        accounts="count(*)",
+    """Each account's segment. An account's tags fit in a row, as its library did when it landed."""
+    libraries = profiles.groupBy("account_id").agg(
+        F.expr("flatten(collect_list(array_repeat(tag, int(apps)))) AS tags"),
+        F.expr("1 / max(app_count) AS per_app"),
     )
+    sparse_shares = PipelineModel(
+        [
+            HashingTF(inputCol="tags", outputCol="hashed", numFeatures=HASHED_TAGS),
+            # Only gives the dimensions the names that the product below insists on.
+            VectorAssembler(inputCols=["hashed"], outputCol="counts"),
+            Interaction(inputCols=["per_app", "counts"], outputCol="point"),
+        ]
+    )
+    points = sparse_shares.transform(libraries).select("account_id", "point")
+    points, counts = materialize_and_measure(points.withMetadata("point", {}), accounts="count(*)")
+    if counts["accounts"] == 0:
+        return points.selectExpr("account_id", "0 AS segment")
     learner = KMeans(k=segments, featuresCol="point", predictionCol="segment", seed=SEED)
-    model = learner.fit(laid_out_for_training(points, counts["accounts"], ["account_id"]))
+    model = fit(learner, points, counts["accounts"], ["account_id"])
     return model.transform(points).select("account_id", "segment")

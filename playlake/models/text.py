@@ -12,7 +12,7 @@ from playlake.functions.labels import prefixed
 from playlake.functions.titles import words
 from playlake.models.features import indicator_names
 from playlake.models.rating import predict_ratings
-from playlake.models.training import laid_out_for_training
+from playlake.models.training import fit
 from playlake.operators.sheets import GAME_KEY
 from playlake.sources.scratch import materialize_and_measure
 
@@ -20,7 +20,7 @@ HASHED_FEATURES = 1 << 16
 
 # The ridge penalty: a word counts for half of its apparent effect once this many games have it.
 SHRINKAGE_GAMES = 30
-MAX_ITERATIONS = 40
+MAX_ITERATIONS = 20
 
 
 def predict_from_descriptions(games: DataFrame) -> DataFrame:
@@ -47,5 +47,5 @@ def predict_from_descriptions(games: DataFrame) -> DataFrame:
         maxIter=MAX_ITERATIONS,
         tol=1e-4,
     )
-    train = laid_out_for_training(encoded.where("split = 'train'"), counts["train"], GAME_KEY)
-    return learner.fit(train).transform(encoded).drop("features")
+    model = fit(learner, encoded.where("split = 'train'"), counts["train"], GAME_KEY)
+    return model.transform(encoded).drop("features")

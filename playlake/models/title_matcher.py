@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.titles import clean_title, title_similarity, words
 from playlake.models.features import with_split
-from playlake.models.training import laid_out_for_training
+from playlake.models.training import fit
 from playlake.operators.catalog import SIDE_CONTENT_CATEGORIES
 from playlake.operators.skew import lookup
 from playlake.operators.title_matching import distinct_titles, search_catalog
@@ -38,50 +38,50 @@ def learn_title_matches(linked: DataFrame, catalog: DataFrame) -> DataFrame:
     A logistic regression gives each search candidate the probability that it is the linked game.
     The likeliest is the `predicted_id`, and that probability its `confidence`.
     """
-    games = catalog.select("igdb_id", "name", "category", "parent_game", "total_rating_count")
-    linked, games = materialize_all(linked, games)
+    linked, games = materialize_all(linked, _with_folded(catalog, "name"))
     apps = with_split(linked, ["steam_appid"], F.lit(True), "validation")
     pairs = materialize(_compare(search_catalog(distinct_titles(apps), games), games))
-
-    examples = lookup(apps.where("split = 'train'"), pairs, "title", how="inner").select(
-        "steam_appid",
-        "igdb_id",
-        array_to_vector("features").alias("features"),
-        F.expr("double(igdb_id = linked_id) AS label"),
-    )
-    count = examples.count()
-    if count:
-        learner = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4, family="binomial")
-        model = learner.fit(laid_out_for_training(examples, count, ["steam_appid", "igdb_id"]))
-        scored = model.transform(pairs.withColumn("features", array_to_vector("features")))
-        scored = scored.withColumn("confidence", vector_to_array("probability")[1])
-    else:
-        # Nothing to learn from: similarity stands in for the probability, if any app trains at all.
-        scored = pairs.withColumn("confidence", F.col("features")[0])
-        scored = scored.limit(0) if apps.where("split = 'train'").isEmpty() else scored
-    best = scored.groupBy("title").agg(
-        F.expr("max_by(igdb_id, struct(confidence, -search_rank)) AS predicted_id"),
-        F.expr("max(confidence) AS confidence"),
+    best = (
+        _with_confidence(pairs, apps.where("split = 'train'"))
+        .groupBy("title")
+        .agg(
+            F.expr("max_by(igdb_id, struct(confidence, -search_rank)) AS predicted_id"),
+            F.expr("max(confidence) AS confidence"),
+        )
     )
     return lookup(apps, best, "title").select(
         "steam_appid", "split", "linked_id", "predicted_id", "confidence"
     )
 
 
+def _with_confidence(pairs: DataFrame, train: DataFrame) -> DataFrame:
+    """Learn from the training apps' pairs and judge all pairs; none without training apps."""
+    pairs = pairs.withColumn("features", array_to_vector("features"))
+    examples = lookup(train, pairs, "title", how="inner").selectExpr(
+        "steam_appid", "igdb_id", "features", "double(igdb_id = linked_id) AS label"
+    )
+    count = examples.count()
+    if count == 0:
+        # No training app has a candidate, so similarity has to stand in for the probability.
+        judged = pairs.withColumn("confidence", vector_to_array("features")[0])
+        return judged.limit(0) if train.isEmpty() else judged
+    learner = LogisticRegression(regParam=1e-4, maxIter=20, tol=1e-4, family="binomial")
+    model = fit(learner, examples, count, ["steam_appid", "igdb_id"])
+    return model.transform(pairs).withColumn("confidence", vector_to_array("probability")[1])
+
+
+def _with_folded(rows: DataFrame, text: str) -> DataFrame:
+    """Add a text column's words, and its form without capitals and trademark signs."""
+    folded = rows.withColumn(f"folded_{text}", F.lower(clean_title(text)))
+    return folded.withColumn(f"{text}_words", words(f"folded_{text}"))
+
+
 def _compare(candidates: DataFrame, games: DataFrame) -> DataFrame:
     """The features of each title and candidate. A title has at most one page of candidates."""
     title = Window.partitionBy("title")
     features = ", ".join(f"double({feature})" for feature in _FEATURES)
     return (
-        lookup(candidates, games.drop("name"), "igdb_id", how="inner")
-        .withColumns(
-            {
-                "folded_title": F.lower(clean_title("title")),
-                "folded_name": F.lower(clean_title("name")),
-                "title_words": words(clean_title("title")),
-                "name_words": words("name"),
-            }
-        )
+        lookup(_with_folded(candidates, "title"), games.drop("name"), "igdb_id")
         .withColumns(
             {
                 "score": title_similarity("title", "name"),

@@ -2,17 +2,28 @@
 
 import math
 from collections.abc import Sequence
+from typing import TypeVar
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
+Fitted = TypeVar("Fitted", bound=Model)
+
 # A learner runs many short passes over its rows. A task should have enough rows to be worth
 # scheduling each time, and few enough to keep them in memory.
 _MIN_TASK_ROWS = 3_000
 _MAX_TASK_ROWS = 250_000
 
 
-def laid_out_for_training(rows: DataFrame, row_count: int, keys: Sequence[str]) -> DataFrame:
-    """Partition and order rows by their keys alone, so that equal data gives an equal model."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(row_count / _MIN_TASK_ROWS)), row_count // _MAX_TASK_ROWS, 1)
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+def fit(learner: Estimator[Fitted], examples: DataFrame, count: int, keys: Sequence[str]) -> Fitted:
+    """Fit on `count` examples, laid out by their keys alone so that equal data gives equal models.
+
+    A learner reads its input several times before it starts, so the examples are cached meanwhile.
+    """
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, math.ceil(count / _MIN_TASK_ROWS)), count // _MAX_TASK_ROWS)
+    examples = examples.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+    try:
+        return learner.fit(examples)
+    finally:
+        examples.unpersist()

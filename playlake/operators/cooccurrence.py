@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.skew import lookup, top_per_key
+from playlake.session import shuffle_partitions
 from playlake.sources.scratch import materialize
 
 # About how many basket entries a block, or one shard of an item, is given to tally.
@@ -52,7 +53,7 @@ def partner_counts(
     )
     kind = entries.schema["item"].dataType.simpleString()
     tallies = (
-        copies.repartition(blocks, "block")
+        copies.repartitionById(min(blocks, shuffle_partitions(baskets.sparkSession)), "block")
         .groupBy("block")
         .applyInArrow(
             lambda block: _tally_block(block, min_shared, top),

@@ -34,11 +34,12 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by evenly sized keys at the session's full width, ahead of much work per row.
+    """Partition by evenly sized keys into many tasks, ahead of much work per row.
 
     Left to itself, Spark sizes tasks by the bytes they read and would give a few all that work.
+    The width is twice the session's, or Spark would drop this shuffle after one on the same keys.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(2 * shuffle_partitions(rows.sparkSession), *keys)
 
 
 def top_per_key(

@@ -57,10 +57,12 @@ def search_catalog(
     keys = "explode(array_append(words, '=' || name)) AS key"
     postings = games.selectExpr("igdb_id", "name", keys)
     index = top_per_key(postings, ["key"], ["igdb_id"], max(limit, max_token_frequency))
+    # An outer join, because Spark may broadcast the titles of an inner one and undo their spread.
     candidates = (
-        lookup(probes, index, "key", how="inner")
+        lookup(probes, index, "key")
         .groupBy("title", "igdb_id", "name")
-        .agg(F.expr("int(IF(any(common), 1, count(*))) AS shared_tokens"))
+        .agg(F.expr("least(int(count(igdb_id)), max(search_words)) AS shared_tokens"))
+        .where("shared_tokens > 0")
     )
     order = [F.col("name") != clean_title("title"), F.desc("shared_tokens"), "igdb_id"]
     return top_per_key(candidates, ["title"], order, limit, rank="search_rank")
@@ -103,7 +105,7 @@ def with_title_game(rows: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _search_keys(titles: DataFrame, frequencies: DataFrame, max_frequency: int) -> DataFrame:
-    """The keys that each title looks up, and whether it had to settle for a `common` word."""
+    """The keys that each title looks up, and how many of them are `search_words`."""
     cleaned = titles.select("title", clean_title("title").alias("cleaned"))
     title_words = cleaned.withColumn("token", F.explode(words("cleaned")))
     return (
@@ -115,7 +117,7 @@ def _search_keys(titles: DataFrame, frequencies: DataFrame, max_frequency: int)
         )
         .selectExpr(
             "title",
-            "size(rare) = 0 AS common",
+            "greatest(size(rare), 1) AS search_words",
             "explode(IF(size(rare) = 0, array(rarest, '=' || cleaned), rare)) AS key",
         )
     )

@@ -47,10 +47,11 @@ def label_counts(store: TableStore, tables: Sequence[str] = TABLES) -> DataFrame
         union_all(lists)
         .groupBy("table_name", "column_name", "labels")
         .agg(F.expr("count(*) AS copies"))
-        .selectExpr("*", "posexplode(labels) AS (place, label)")
+        .selectExpr("*", "stack(2, labels, true, array_distinct(labels), false) AS (list, repeats)")
+        .selectExpr("*", "explode(list) AS label")
         .groupBy("table_name", "column_name", "label")
         .agg(
-            F.expr("sum(copies) AS occurrences"),
-            F.expr("sum(IF(array_position(labels, label) = place + 1, copies, 0)) AS row_count"),
+            F.expr("sum(IF(repeats, copies, 0)) AS occurrences"),
+            F.expr("sum(IF(repeats, 0, copies)) AS row_count"),
         )
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.operators.skew import lookup, union_all
+from playlake.operators.skew import union_all
 from playlake.sources.routing import parse_bodies
 from playlake.sources.schemas import CATALOG_GAMES
 from playlake.sources.scratch import materialize
@@ -25,7 +25,9 @@ def load_catalog_dump(spark: SparkSession, dump: str, output: str) -> TableStore
         "_metadata.file_path AS file", "value AS body"
     )
     if _FILES in store.tables():
-        lines = lookup(lines, store.read(_FILES), "file", how="left_anti")
+        # One name per file, like Spark's own listing, which this filter prunes before any is read.
+        loaded = [row.file for row in store.read(_FILES).collect()]
+        lines = lines.where(~F.col("file").isin(loaded))
     good = "well_formed AND doc.id IS NOT NULL"
     parsed = materialize(
         parse_bodies(lines, CATALOG_GAMES.body_schema).selectExpr(

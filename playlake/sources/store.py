@@ -22,8 +22,9 @@ from playlake.sources.files import Location
 # What jobs record about their progress, by name. Values must be fit for JSON.
 Marks = Mapping[str, Any]
 
-# A table that is changed by key is rewritten as one folder once it is spread over this many.
-MAX_KEYED_FOLDERS = 32
+# This many of a table's writes are combined into one folder, as are this many such folders, and so
+# on. A table that a stream adds to for years keeps few folders, and each row is rewritten rarely.
+FOLDERS_COMBINED = 32
 
 _VERSION = "_version"
 
@@ -96,8 +97,6 @@ class TableStore:
         rows = self._scan(entry)
         if matching is not None:
             rows = lookup(rows, matching, *matching.columns, how="left_semi")
-        if "key" not in entry:
-            return rows
         return _merged(rows, entry).where(f"NOT ({entry.get('deleted', 'false')})").drop(_VERSION)
 
     def with_stored(self, table: str, rows: DataFrame, group: str) -> DataFrame:
@@ -147,15 +146,17 @@ class TableStore:
 
     def _write(self, change: Change, stored: dict | None, version: int) -> dict:
         """Write one change's files and return the table's new manifest entry."""
-        rows, entry = change.rows, {}
-        folders = stored["folders"] if stored and not isinstance(change, Replace) else []
+        if stored is None or isinstance(change, Replace):
+            stored = {"folders": [], "writes": 0}
+        rows, folders, entry = change.rows, stored["folders"], {"writes": stored["writes"] + 1}
         if isinstance(change, Upsert):
-            entry = {"order": [*change.order, _VERSION], "deleted": change.deleted}
+            entry |= {"order": [*change.order, _VERSION], "deleted": change.deleted}
         if isinstance(change, Upsert | ReplaceGroups):
             entry["key"] = list(change.key)
             rows = rows.selectExpr("*", f"{version}L AS {_VERSION}")
-            if len(folders) >= MAX_KEYED_FOLDERS:
-                rows, folders = _merged(self._scan(stored).unionByName(rows), entry), []
+        if absorbed := _folders_absorbed(entry["writes"]):
+            recent = self._scan(stored | {"folders": folders[-absorbed:]})
+            rows, folders = _merged(recent.unionByName(rows), entry), folders[:-absorbed]
         folder = f"{change.table}/{version:08d}-{uuid.uuid4().hex[:8]}"
         self._write_files(rows, f"{self.folder}/{folder}")
         entry |= {"schema": rows.schema.jsonValue(), "folders": [*folders, folder]}
@@ -191,8 +192,17 @@ class TableStore:
         return self._seen
 
 
+def _folders_absorbed(writes: int) -> int:
+    """How many of a table's latest folders its write with this number takes in."""
+    if writes % FOLDERS_COMBINED:
+        return 0
+    return FOLDERS_COMBINED - 1 + _folders_absorbed(writes // FOLDERS_COMBINED)
+
+
 def _merged(rows: DataFrame, entry: dict) -> DataFrame:
-    """The rows of a keyed table that no later change has replaced."""
+    """The rows of a table that no later change has replaced."""
+    if "key" not in entry:
+        return rows
     if "order" in entry:
         return newest(rows, entry["key"], entry["order"])
     latest = rows.groupBy(*entry["key"]).agg(F.expr(f"max({_VERSION}) AS {_VERSION}"))

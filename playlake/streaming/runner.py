@@ -53,9 +53,7 @@ class StreamRun:
 
     def read(self, table: Source | Table) -> DataFrame:
         """The table as a stream with its declared schema."""
-        reader = self.spark.readStream.schema(table.schema)
-        path = table_path(self.landing, table)
-        return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
+        return self._files(table, table_path(self.landing, table), maxBytesPerTrigger=BATCH_BYTES)
 
     def publish(
         self,
@@ -93,6 +91,11 @@ class StreamRun:
         with _session_settings(self.spark, self._settings()):
             return writer.trigger(**self._trigger).start(checkpointLocation=checkpoint)
 
+    def _files(self, table: Source | Table, path: str, **limit: int) -> DataFrame:
+        # By default Spark ignores a file that was written a week before the newest it has seen.
+        reader = self.spark.readStream.schema(table.schema).options(maxFileAge="36500d", **limit)
+        return reader.parquet(path)
+
     def _settings(self) -> dict[str, str]:
         return {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
 
@@ -120,8 +123,7 @@ class Backfill(StreamRun):
             cores, share = self.spark.sparkContext.defaultParallelism, size // batches
             files = batches * max(min(cores, share // PARSE_TASK_BYTES), share // _FILE_BYTES, 1)
             path = self._copy_in_files(table, files)
-        reader = self.spark.readStream.schema(table.schema)
-        return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+        return self._files(table, path, maxFilesPerTrigger=math.ceil(files / batches))
 
     def _copy_in_files(self, table: Source | Table, files: int) -> str:
         copy = f"backfill_{table.name}"

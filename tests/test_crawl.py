@@ -1,5 +1,7 @@
 """Routing, refetching, compacting and dumps. The broken bodies here are made up for the tests."""
 
+import gzip
+
 from playlake.lake import Lake
 from playlake.operators.skew import union_all
 from playlake.plans import crawl
@@ -108,10 +110,11 @@ def test_dump_files_are_loaded_once_and_bad_lines_set_aside_whole(spark, tmp_pat
     (dump / "may").mkdir(parents=True)
     good = ['{"id": 1, "keywords": [{}, {"name": "k"}], "unknown": [1]}', '{"id": 1}']
     bad = ['[{"id": 4}]', '{"id": 2, "name": "cut', '{"id": 3} and more', '{"name": "no id"}']
-    (dump / "may" / "a.jsonl").write_text("\n".join(good + bad))
+    (dump / "may" / "a.jsonl.gz").write_bytes(gzip.compress("\n".join(good + bad).encode()))
     catalog_dump.load_catalog_dump(spark, str(dump), output)
+    (dump / "may" / "a.jsonl.gz").write_text("Opening this file again would fail.")
     (dump / "may" / "b.jsonl").write_text('{"id": 5}\n')
     store = catalog_dump.load_catalog_dump(spark, str(dump), output)
     assert rows(catalog_dump.summarize_catalog_dump(store)) == [("may", 7, 3, 4, 2, 2)]
     rejects = rows(store.read(catalog_dump.REJECTS), "line", "file")
-    assert [line for line, file in rejects if file.endswith("may/a.jsonl")] == bad
+    assert [line for line, file in rejects if file.endswith("may/a.jsonl.gz")] == bad

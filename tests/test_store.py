@@ -52,10 +52,12 @@ def test_slower_of_two_writers_is_refused(spark, store, frame):
     assert rows(store.read("t")) == [(1, 1)]
 
 
-def test_keyed_changes_hold_across_compaction(store, frame, monkeypatch):
-    monkeypatch.setattr("playlake.sources.store.MAX_KEYED_FOLDERS", 2)
-    for batch in ([(1, 5), (2, 5), (3, 5)], [(1, 3), (2, 9)], [(4, 1)], [(2, 6), (3, 9)]):
+def test_changes_hold_when_folders_are_combined(store, frame, monkeypatch):
+    monkeypatch.setattr("playlake.sources.store.FOLDERS_COMBINED", 2)
+    batches = [[(1, 5), (2, 5), (3, 5)], [(1, 3), (2, 9)], [(4, 1)], [], [(2, 6), (3, 9)], []]
+    for batch in batches:
         store.commit(
+            Append("all", frame(*batch)),
             Upsert("latest", frame(*batch), ["id"], deleted="value = 9"),
             Upsert("greatest", frame(*batch), ["id"], order=["value"], deleted="value = 9"),
             ReplaceGroups("groups", frame(*batch, *batch[:1]), ["id"]),
@@ -63,7 +65,8 @@ def test_keyed_changes_hold_across_compaction(store, frame, monkeypatch):
     assert rows(store.read("latest")) == [(1, 3), (2, 6), (4, 1)]
     assert rows(store.read("greatest")) == [(1, 5), (4, 1)]
     assert rows(store.read("groups")) == [(1, 3), (1, 3), (2, 6), (2, 6), (3, 9), (4, 1), (4, 1)]
-    assert len(store.folders("latest")) == 2
+    assert rows(store.read("all")) == sorted(row for batch in batches for row in batch)
+    assert {len(store.folders(table)) for table in store.tables()} == {2}
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):

@@ -1,5 +1,6 @@
 """Streams reach the same tables through late and repeated rows, failures and restarts."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -124,6 +125,15 @@ def test_withdrawal_beats_an_older_rating_that_arrives_late(landing, catch_up):
     assert rows(store.read(ratings.GAME_RATINGS)) == [(10, 1, 4.0, at("01-01"))]
 
 
+def test_file_that_was_written_long_before_it_arrived_is_read(landing, catch_up):
+    landing.rate(1, 10, 4.0)
+    catch_up(ratings.track_game_ratings)
+    landing.rate(2, 10, 8.0)
+    os.utime(max(Path(landing.deliver()).glob("ratings.parquet/*"), key=os.path.getmtime), (1, 1))
+    store = catch_up(ratings.track_game_ratings)
+    assert rows(store.read(ratings.GAME_RATINGS), "mean_rating") == [(6.0,)]
+
+
 def test_backfill_runs_in_batches_and_resumes_after_a_stop(spark, landing, output):
     for account in range(9):
         landing.achievements(account, 10, ("a", 1, 5), copies=2)
