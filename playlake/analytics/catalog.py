@@ -12,10 +12,7 @@ from playlake.sources.scratch import materialize
 
 def label_pairs(catalog: DataFrame, min_games: int = 5) -> DataFrame:
     """Pairs of labels that at least `min_games` games share, and their lift over chance."""
-    labelled = materialize(
-        catalog.select(F.col("igdb_id").alias("basket"), catalog_label_set().alias("items"))
-    )
-    games = labelled.where("size(items) > 0").count()
+    labelled = catalog.select("igdb_id", catalog_label_set()).toDF("basket", "items")
     return (
         partner_counts(labelled, min_games)
         .where("item < partner")
@@ -25,7 +22,7 @@ def label_pairs(catalog: DataFrame, min_games: int = 5) -> DataFrame:
             "shared AS pair_count",
             "item_count AS count_a",
             "partner_count AS count_b",
-            f"shared * {games}D / (double(item_count) * partner_count) AS lift",
+            "lift",
         )
     )
 

@@ -94,7 +94,7 @@ def recommend_apps(owned: DataFrame, accounts: DataFrame, limit: int = TOP) -> D
     places = libraries_asked.groupBy("account_id").agg(F.expr("count(*) AS apps")).selectExpr(
         "account_id", f"explode(sequence(0L, apps + {limit - 1:d})) AS place"
     )
-    popular = lookup(places, charts, "place", how="inner").drop("place")
+    popular = lookup(places, charts, "place").drop("place")
 
     held = libraries_asked.selectExpr("account_id", "steam_appid AS candidate", "true AS held")
     scores = (
@@ -104,7 +104,7 @@ def recommend_apps(owned: DataFrame, accounts: DataFrame, limit: int = TOP) -> D
             F.expr(f"max(players) / {counts['players']} + coalesce(sum(pull), 0) AS score"),
             F.expr("any(held) AS held"),
         )
-        .where("held IS NULL")
+        .where("held IS NULL AND score IS NOT NULL")
         .drop("held")
     )
     return top_per_key(scores, ["account_id"], [F.desc("score"), "steam_appid"], limit)

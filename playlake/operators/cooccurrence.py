@@ -11,7 +11,7 @@ is cut into shards, whose tallies are added up afterwards.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.operators.skew import lookup, top_per_key
@@ -35,71 +35,89 @@ def partner_counts(
         block_entries: The work given to one block.
 
     Returns:
-        `item`, `partner`, the baskets `shared`, those of each (`item_count`, `partner_count`) and
-        `jaccard`. Without `top`, every pair appears in both directions.
+        `item`, `partner`, the baskets `shared`, those of each (`item_count`, `partner_count`),
+        their `jaccard`, and their `lift` over chance among the baskets that are not empty.
+        Without `top`, every pair appears in both directions.
     """
-    baskets = materialize(baskets.select("basket", "items").where("size(items) > 0"))
-    blocks = _block_count(baskets, block_entries)
-    entries = baskets.selectExpr("basket", "size(items) AS size", "explode(items) AS item")
-    shards = f"greatest(1, ceil((sum(size) - max(size)) / {block_entries:d})) AS shards"
-    items = entries.groupBy("item").agg(F.expr("count(*) AS count"), F.expr(shards))
-    placed = f"""collect_list(struct(item, count, shards = 1 AS whole,
-        int(pmod(hash(item) + pmod(xxhash64(basket), shards), {blocks})) AS block)) AS entries"""
-    copies = (
-        lookup(entries, items.where(F.col("count") >= min_shared), "item", how="inner")
-        .groupBy("basket")
-        .agg(F.expr(placed))
-        .selectExpr("explode(array_distinct(entries.block)) AS block", "entries")
+    baskets = materialize(baskets.select("basket", "items")).where("size(items) > 0")
+    size_classes = (
+        baskets.groupBy(F.expr("floor(log2(size(items)))"))
+        .agg(
+            F.expr("count(*) AS baskets"),
+            F.expr("max(size(items)) AS size"),
+            F.expr("sum(size(items)) AS entries"),
+        )
+        .collect()
     )
-    kind = entries.schema["item"].dataType.simpleString()
-    tallies = (
-        copies.repartitionById(min(blocks, shuffle_partitions(baskets.sparkSession)), "block")
+    blocks = _block_count(baskets.sparkSession, size_classes, block_entries)
+    kind = baskets.schema["items"].dataType.elementType.simpleString()
+    pairs = (
+        _copies_for_blocks(baskets, blocks, block_entries, min_shared)
         .groupBy("block")
         .applyInArrow(
             lambda block: _tally_block(block, min_shared, top),
             f"item {kind}, partner {kind}, shared bigint, item_count bigint, partner_count bigint",
         )
-    )
-    pairs = (
-        tallies.groupBy("item", "partner", "item_count", "partner_count")
+        .groupBy("item", "partner", "item_count", "partner_count")
         .agg(F.expr("sum(shared) AS shared"))
-        .where(F.col("shared") >= min_shared)
-        .selectExpr("*", "shared / (item_count + partner_count - shared) AS jaccard")
+        .where(f"shared >= {min_shared:d}")
+        .selectExpr(
+            "*",
+            "shared / (item_count + partner_count - shared) AS jaccard",
+            f"""shared * {sum(group.baskets for group in size_classes)}D
+                / (double(item_count) * partner_count) AS lift""",
+        )
     )
     if top is None:
         return pairs
     return top_per_key(pairs, ["item"], [F.desc("jaccard"), "partner"], top)
 
 
-def _block_count(baskets: DataFrame, block_entries: int) -> int:
-    """Enough blocks that each gets about `block_entries` entries, besides the largest basket.
+def _copies_for_blocks(
+    baskets: DataFrame, blocks: int, block_entries: int, min_shared: int
+) -> DataFrame:
+    """One row per basket and `block` that looks after one of its items.
 
-    A basket goes to at most as many blocks as it has items. Sizes are grouped by powers of two.
+    Each array has an element per item common enough to matter: the `item`, its `count` of baskets,
+    whether it is `whole` or cut into shards, and the `owner` block that tallies it for this basket.
     """
-    classes = (
-        baskets.groupBy(F.expr("floor(log2(size(items)))"))
-        .agg(F.expr("max(size(items)) AS size"), F.expr("sum(size(items)) AS entries"))
-        .collect()
+    entries = baskets.selectExpr("basket", "size(items) AS size", "explode(items) AS item")
+    shards = f"greatest(1, ceil((sum(size) - max(size)) / {block_entries:d})) AS shards"
+    items = entries.groupBy("item").agg(F.expr("count(*) AS count"), F.expr(shards))
+    owner = f"int(pmod(hash(item) + pmod(xxhash64(basket), shards), {blocks})) AS owner"
+    entry = f"IF(count >= {min_shared:d}, struct(item, count, shards = 1 AS whole, {owner}), NULL)"
+    return (
+        lookup(entries, items, "item")
+        .groupBy("basket")
+        .agg(F.expr(f"collect_list({entry}) AS entries"))
+        .select("entries.item", "entries.count", "entries.whole", "entries.owner")
+        .selectExpr("*", "explode(array_distinct(owner)) AS block")
+        .repartitionById(min(blocks, shuffle_partitions(baskets.sparkSession)), "block")
     )
-    allowed = block_entries + max((group.size for group in classes), default=0)
-    blocks = baskets.sparkSession.sparkContext.defaultParallelism
-    while sum(group.entries * min(group.size, blocks) for group in classes) > allowed * blocks:
+
+
+def _block_count(spark: SparkSession, size_classes: list[Row], block_entries: int) -> int:
+    """Enough blocks that each gets about `block_entries` entries, besides the largest basket.
+
+    A basket goes to at most as many blocks as it has items.
+    """
+    allowed = block_entries + max((group.size for group in size_classes), default=0)
+    blocks = spark.sparkContext.defaultParallelism
+    while sum(group.entries * min(group.size, blocks) for group in size_classes) > allowed * blocks:
         blocks *= 2
     return blocks
 
 
 def _tally_block(block: pa.Table, min_shared: int, top: int | None) -> pa.Table:
     """Tally the partners of every item, or shard of one, that this block looks after."""
-    baskets = block["entries"].combine_chunks()
-    entries = baskets.flatten()
-    basket_of = pc.list_parent_indices(baskets).to_numpy()
-    names = pc.unique(entries.field("item")).sort()
-    codes = pc.index_in(entries.field("item"), names).to_numpy()
+    entries = {name: pc.list_flatten(block[name]) for name in ("item", "count", "whole", "owner")}
+    basket_of = np.repeat(np.arange(len(block)), pc.list_value_length(block["item"]))
+    names = pc.unique(entries["item"]).sort()
+    codes = pc.index_in(entries["item"], names).to_numpy()
     counts, whole = np.zeros(len(names), np.int64), np.zeros(len(names), bool)
-    counts[codes] = entries.field("count").to_numpy()
-    whole[codes] = entries.field("whole").to_numpy(zero_copy_only=False)
+    counts[codes], whole[codes] = entries["count"].to_numpy(), entries["whole"].to_numpy()
     _, contents = _sorted_groups(basket_of, codes)
-    own = entries.field("block").to_numpy() == block["block"][0].as_py()
+    own = entries["owner"].to_numpy() == block["block"][0].as_py()
 
     found = []
     for item, holders in zip(*_sorted_groups(codes[own], basket_of[own])):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.titles import clean_title, title_similarity
-from playlake.operators.skew import lookup, spread, top_per_key
+from playlake.operators.skew import lookup, never_broadcast, spread, top_per_key
 from playlake.sources.scratch import materialize_all
 
 MIN_SCORE = 85
@@ -18,9 +18,9 @@ GRAM_LENGTHS = (4, 7, 12)
 STRETCHES = 4
 PROBES_PER_STRETCH = 2
 
-# A piece that is this many times as common as the title's rarest, like those of "Deluxe Edition",
-# does not tell which game is meant. Looking it up would pair all such titles with all such names.
-STOCK_PHRASE_RATIO = 100
+# A piece in this many more names than the title's rarest, like those of "Deluxe Edition", does not
+# tell which game is meant. Looking it up would pair all such titles with all such names.
+STOCK_PHRASE_MARGIN = 100
 
 
 def closest_names(titles: DataFrame, catalog: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
@@ -52,16 +52,17 @@ def closest_names(titles: DataFrame, catalog: DataFrame, min_score: int = MIN_SC
 def _candidates(texts: DataFrame, names: DataFrame, min_score: int) -> DataFrame:
     postings = _grams(names).select("gram", "igdb_id")
     frequencies = postings.groupBy("gram").agg(F.expr("count(*) AS frequency"))
-    known = spread(lookup(_grams(texts), frequencies, "gram", how="inner"), "text")
+    known = lookup(_grams(texts), never_broadcast(frequencies), "gram", how="inner")
     probes = (
         top_per_key(known, ["text", "stretch"], ["frequency", "gram"], PROBES_PER_STRETCH)
         .selectExpr("*", "min(frequency) OVER (PARTITION BY text) AS rarest")
-        .where(f"frequency <= {STOCK_PHRASE_RATIO} * rarest")
+        .where(f"frequency <= rarest + {STOCK_PHRASE_MARGIN}")
     )
-    found = lookup(probes, postings, "gram", how="inner").select("text", "igdb_id").distinct()
+    hits = lookup(probes, never_broadcast(postings), "gram", how="inner")
+    found = hits.select("text", "igdb_id").distinct()
     # Even if the shorter text lay wholly within the longer, the score could not exceed this.
     ceiling = "200 * least(length(text), length(name)) / (length(text) + length(name))"
-    named = lookup(found, names.withColumnRenamed("text", "name"), "igdb_id", how="inner")
+    named = lookup(found, names.withColumnRenamed("text", "name"), "igdb_id")
     return named.where(f"{ceiling} >= {min_score - 0.5}")
 
 

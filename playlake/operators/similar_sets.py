@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.skew import lookup, spread
+from playlake.operators.skew import lookup, never_broadcast, spread
 from playlake.sources.scratch import materialize, materialize_and_measure
 
 # A group of equal sets is cut into tiles of about this many members, which are paired separately.
@@ -59,7 +59,7 @@ def _signatures(classes: DataFrame, total: int, threshold: Fraction) -> DataFram
     postings = classes.selectExpr("class", "explode(items) AS item")
     frequencies = postings.groupBy("item").agg(F.expr("count(*) AS frequency"))
     signatures = (
-        spread(lookup(postings, frequencies, "item", how="inner"), "class")
+        spread(lookup(postings, frequencies, "item"), "class")
         .groupBy("class")
         .agg(
             F.expr("sort_array(collect_list(struct(frequency, item))) AS ordered"),
@@ -101,7 +101,7 @@ def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
         for side, rows in (("a", signatures), ("b", signatures.where(as_smaller)))
     )
     return (
-        lookup(larger, smaller, "signature", how="inner")
+        lookup(larger, never_broadcast(smaller), "signature", how="inner")
         .where(
             f"""(size_a > size_b OR size_a = size_b AND class_a > class_b)
             AND least(rest_a, rest_b) * {top + bottom} >= (size_a + size_b) * {top}"""

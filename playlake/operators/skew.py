@@ -33,6 +33,15 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of these rows shuffle both sides.
+
+    Spark's size estimates ignore `explode`, so it would broadcast a small table that has been
+    multiplied a hundredfold.
+    """
+    return rows.hint("merge")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by evenly sized keys into many tasks, ahead of much work per row.
 

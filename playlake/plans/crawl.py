@@ -7,10 +7,10 @@ from playlake.functions.times import utc_day
 from playlake.functions.titles import clean_title
 from playlake.lake import Lake
 from playlake.operators.pc_store import wishlist_ends
-from playlake.operators.skew import lookup, union_all
+from playlake.operators.skew import union_all
 from playlake.sources import schemas
 from playlake.sources.landing import read_landed
-from playlake.sources.routing import FETCH_ORDER, request_identity
+from playlake.sources.routing import FETCH_ORDER, answered, request_identity
 from playlake.sources.schemas import Source
 from playlake.sources.scratch import materialize
 from playlake.sources.store import Replace, TableStore
@@ -113,8 +113,8 @@ def compact_landing(
             F.expr("sum(IF(kept, bytes, 0)) AS retained_bytes"),
         )
     )
-    raw = read_landed(spark, landing, source)
-    compacted = lookup(raw, retained, "response_id", how="left_semi").distinct()
+    raw = answered(read_landed(spark, landing, source), source)
+    compacted = raw.dropDuplicates(["response_id"]).join(retained, "response_id", "left_semi")
     store = TableStore(spark, output)
     store.commit(Replace(source.name, compacted), Replace("compaction_report", report))
     return store

@@ -106,7 +106,7 @@ def consolidate_tables(store: TableStore, ratings: DataFrame, marks: Marks | Non
 def consolidate_landing(
     spark: SparkSession, landing: str, output: str, as_of: int = DEFAULT_AS_OF
 ) -> TableStore:
-    """Publish the same `games_data` straight from the landing folder, without the five tables."""
+    """Publish `games_data`, one row per account and game, straight from the landing folder."""
     lake = Lake(spark, landing, as_of=as_of)
     apps = pc_store.enrich_store_pages(lake.store_rows, lake.store_pages)
     titles = enrich_trophies(lake.console_rows, lake.trophy_totals)

@@ -1,8 +1,8 @@
 """Reading landed tables as streams, and committing each micro-batch exactly once."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -49,6 +49,7 @@ class StreamRun:
         self.spark = spark
         self.landing = landing
         self.store = TableStore(spark, output)
+        self._session = _stream_session(spark)
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def read(self, table: Source | Table) -> DataFrame:
@@ -76,7 +77,10 @@ class StreamRun:
             reread: Whether the changes read the batch more than once. It is then written out
                 first, so that its parsing and its state updates still happen only once.
         """
-        mark = f"stream/{job}"
+        mark, checkpoint = f"stream/{job}", f"{self.store.folder}/_streams/{job}"
+        if self.store.mark(mark) is not None and not Location(self.spark, checkpoint).exists():
+            # Batches would be numbered from 0 again, and new rows mistaken for repeats.
+            raise FileNotFoundError(f"{checkpoint} is gone. Start the job in a new output folder.")
 
         def commit_batch(batch: DataFrame, number: int) -> None:
             committed = self.store.mark(mark)
@@ -87,24 +91,20 @@ class StreamRun:
                 self.store.commit(*changes(settled), marks={mark: number})
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(commit_batch)
-        checkpoint = f"{self.store.folder}/_streams/{job}"
-        with _session_settings(self.spark, self._settings()):
-            return writer.trigger(**self._trigger).start(checkpointLocation=checkpoint)
+        return writer.trigger(**self._trigger).start(checkpointLocation=checkpoint)
 
     def _files(self, table: Source | Table, path: str, **limit: int) -> DataFrame:
         # By default Spark ignores a file that was written a week before the newest it has seen.
-        reader = self.spark.readStream.schema(table.schema).options(maxFileAge="36500d", **limit)
+        reader = self._session.readStream.schema(table.schema).options(maxFileAge="36500d", **limit)
         return reader.parquet(path)
 
-    def _settings(self) -> dict[str, str]:
-        return {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
-
 
 class Backfill(StreamRun):
     """A run over tables that have finished landing, in about `batches` steps.
 
     A table of enough files is read where it lies. Any other, which may be a single file, is first
-    copied into the store as several, once.
+    copied into the store as several, once. Do not go on with a live run in the same output folder:
+    it would take the original files for new ones.
     """
 
     def __init__(
@@ -117,7 +117,7 @@ class Backfill(StreamRun):
     def read(self, table: Source | Table) -> DataFrame:
         path = table_path(self.landing, table)
         files, size, _ = Location(self.spark, path).usage()
-        self._bytes_read += size
+        self._size_state_for(size)
         batches = max(self._batches, size // BATCH_BYTES)
         if files <= batches:
             cores, share = self.spark.sparkContext.defaultParallelism, size // batches
@@ -132,24 +132,19 @@ class Backfill(StreamRun):
             self.store.commit(Replace(copy, rows.repartition(files)))
         return self.store.folders(copy)[0]
 
-    def _settings(self) -> dict[str, str]:
+    def _size_state_for(self, more_bytes: int) -> None:
         """The whole input is known, so a small one need not pay for many state stores."""
+        self._bytes_read += more_bytes
         wanted = self._bytes_read // _STATE_PARTITION_BYTES + 1
         partitions = min(wanted, shuffle_partitions(self.spark))
-        return super()._settings() | {"spark.sql.shuffle.partitions": str(partitions)}
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block. A stream that starts in it keeps its own copy."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        self._session.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def _stream_session(spark: SparkSession) -> SparkSession:
+    """A session with the caller's settings, and the state defaults where those leave them open."""
+    session = spark.newSession()
+    inherited = {name: v for name, v in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
+    defaults = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    for name, value in (inherited | defaults).items():
+        session.conf.set(name, value)
+    return session

@@ -217,12 +217,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
 
 
+def explained(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def final_plan(result: DataFrame) -> str:
     """Run the query, and return the plan that adaptive execution ended up with."""
     result.toArrow()
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue().rpartition("== Initial Plan ==")[0] or text.getvalue()
+    return explained(result).rsplit("== Initial Plan ==", 1)[0]
 
 
 @contextmanager

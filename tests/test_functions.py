@@ -1,10 +1,9 @@
 """Parsing and comparing single values."""
 
 import ast
+import random
 
 import numpy as np
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from playlake.functions import labels, times
@@ -14,11 +13,17 @@ from playlake.functions.titles import clean_title, title_similarity, words
 from playlake.session import small_frame
 from tests.support import plain_similarity
 
-# Each example is a whole table, because each costs a Spark job.
-few_tables = settings(max_examples=3, deadline=None, derandomize=True, database=None)
-awkward_characters = st.sampled_from("aAb /\\'\",[]\n\r\t\0\x7f\xa0éİΣ\ufeff😀\U000e0001")
-awkward_text = st.text(awkward_characters, max_size=6)
-label_lists = st.lists(st.lists(awkward_text, max_size=3), min_size=40, max_size=40)
+AWKWARD_CHARACTERS = "aAb /\\'\",[]\n\r\t\0\x7f\xa0éİΣ\ufeff😀\U000e0001"
+
+
+def awkward_lists(*lengths: int) -> list[list[str]]:
+    """Many random lists, of the given lengths, of texts that are hard to quote and compare."""
+    chance = random.Random(12)
+
+    def text():
+        return "".join(chance.choices(AWKWARD_CHARACTERS, k=chance.randrange(12)))
+
+    return [[text() for _ in range(chance.choice(lengths))] for _ in range(500)]
 
 
 def apply(spark, function, values, kind="string"):
@@ -75,9 +80,8 @@ def test_list_states(spark):
     check(spark, labels.list_state, {"[]": "list", "None": "none", "[": "malformed", None: None})
 
 
-@few_tables
-@given(label_lists)
-def test_lists_survive_being_written_as_text(spark, lists):
+def test_lists_survive_being_written_as_text(spark):
+    lists = awkward_lists(0, 1, 3)
     encoded = apply(spark, labels.encode_list, [*lists, None], "array<string>")
     assert [ast.literal_eval(text) for text in encoded] == [*lists, None]
     assert apply(spark, labels.decode_list, [*encoded, *map(repr, lists)]) == [*lists, None, *lists]
@@ -90,10 +94,8 @@ def test_labels_are_normalized(spark):
     assert result == [normalized, []]
 
 
-@few_tables
-@given(label_lists)
-def test_normalizing_twice_changes_nothing(spark, lists):
-    once = apply(spark, labels.normalize_labels, lists, "array<string>")
+def test_normalizing_twice_changes_nothing(spark):
+    once = apply(spark, labels.normalize_labels, awkward_lists(3), "array<string>")
     assert apply(spark, labels.normalize_labels, once, "array<string>") == once
 
 
@@ -102,10 +104,8 @@ def test_titles_are_cleaned_and_split_into_words(spark):
     check(spark, lambda title: words(clean_title(title)), cases | {"!?": [], None: None})
 
 
-@few_tables
-@given(st.lists(st.tuples(awkward_text, awkward_text), min_size=40, max_size=40))
-@example([("ab" * 90, "ba" * 70), ("Star Forge™", "Star Forge II"), (None, "a"), ("a", None)])
-def test_similarity_equals_the_dynamic_program(spark, pairs):
+def test_similarity_equals_the_dynamic_program(spark):
+    pairs = [*awkward_lists(2), ("ab" * 90, "ba" * 70), (None, "a"), ("a", None)]
     scored = small_frame(spark, pairs, "a string, b string").select(title_similarity("a", "b"))
     assert [row[0] for row in scored.collect()] == [plain_similarity(*pair) for pair in pairs]
 

@@ -134,6 +134,12 @@ def test_file_that_was_written_long_before_it_arrived_is_read(landing, catch_up)
     assert rows(store.read(ratings.GAME_RATINGS), "mean_rating") == [(6.0,)]
 
 
+def test_job_refuses_to_go_on_without_its_checkpoint(spark, landing, output):
+    TableStore(spark, output).commit(marks={f"stream/{ratings.GAME_RATINGS}": 5})
+    with pytest.raises(FileNotFoundError):
+        ratings.track_game_ratings(StreamRun(spark, landing.deliver(), output))
+
+
 def test_backfill_runs_in_batches_and_resumes_after_a_stop(spark, landing, output):
     for account in range(9):
         landing.achievements(account, 10, ("a", 1, 5), copies=2)
