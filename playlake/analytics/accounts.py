@@ -7,7 +7,7 @@ from playlake.functions.times import utc_day
 from playlake.operators.app_matching import with_app_game
 from playlake.operators.ordering import carry_forward
 from playlake.operators.pc_store import enrich_achievements, scan_owned_games
-from playlake.operators.skew import lookup, newest, top_per_key, union_all
+from playlake.skew import lookup, newest, top_per_key, union_all
 from playlake.sources.scratch import materialize, materialize_all
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playlake.analytics.apps import SKETCH_PRECISION
 from playlake.functions.times import day_of_epoch
 from playlake.operators.pc_store import achievement_elements
-from playlake.operators.skew import lookup, top_per_key
+from playlake.skew import lookup, top_per_key
 
 ACTIVITY_WINDOWS = (1, 7, 30)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playlake.functions.times import SECONDS_PER_DAY, utc_day
 from playlake.operators.ordering import running_sum, with_index
 from playlake.operators.pc_store import library_elements, scan_owned_games, wishlist_elements
-from playlake.operators.skew import lookup, newest, union_all
+from playlake.skew import lookup, newest, union_all
 from playlake.sources.scratch import materialize
 
 # Distinct-count sketches have 2^14 registers, for a standard error below one percent.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playlake.operators.catalog import catalog_label_set
 from playlake.operators.cooccurrence import partner_counts
 from playlake.operators.graph import connected_components, forest_roots
-from playlake.operators.skew import lookup
+from playlake.skew import lookup
 from playlake.sources.scratch import materialize
 
 

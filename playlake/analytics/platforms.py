@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from playlake.functions.times import day_of_epoch
-from playlake.operators.skew import lookup
+from playlake.skew import lookup
 
 # An estimated percentile is off by at most one part in this many of the rows.
 PERCENTILE_ACCURACY = 1000

@@ -10,9 +10,7 @@ from playlake.operators.app_matching import DEFAULT_AS_OF
 from playlake.plans import crawl, export, incremental, recommend, refresh
 from playlake.queries import all_queries
 from playlake.session import build_session
-from playlake.sources import schemas
 from playlake.sources.catalog_dump import load_catalog_dump
-from playlake.sources.landing import read_landed
 from playlake.sources.store import TableStore
 from playlake.streaming import console, health, pc_store, ratings, unlocks
 from playlake.streaming.runner import Backfill, StreamRun
@@ -51,12 +49,6 @@ def export_flat(spark: SparkSession, output: str, folder: str) -> None:
     export.export_tables(TableStore(spark, output), folder)
 
 
-def merge_libraries(spark: SparkSession, landing: str, output: str) -> None:
-    """Merge the months of library responses that the store has not seen yet."""
-    raw = read_landed(spark, landing, schemas.OWNED)
-    incremental.merge_library_months(TableStore(spark, output), raw)
-
-
 def stream(
     spark: SparkSession,
     job: str,
@@ -66,6 +58,8 @@ def stream(
     backfill: bool = False,
 ) -> None:
     """Run a streaming job from where it last stopped."""
+    if backfill and interval:
+        raise SystemExit("A backfill stops at the end of its tables, so it takes no interval.")
     if backfill:
         run = Backfill(spark, landing, output)
     else:
@@ -103,7 +97,9 @@ COMMANDS: dict[str, Callable] = {
     "tune": recommend.tune_from_sheets,
     "export": export_flat,
     "load-dump": load_catalog_dump,
-    "merge-libraries": merge_libraries,
+    "merge-libraries": incremental.merge_libraries,
+    "merge-catalog": incremental.merge_catalog,
+    "rematch": incremental.rematch_apps,
     "route": crawl.route_landing,
     "refetch": crawl.plan_refetch,
     "compact": crawl.compact_landing,
@@ -114,6 +110,7 @@ COMMANDS: dict[str, Callable] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in the active Spark session if there is one."""
     arguments = vars(_parser().parse_args(argv))
     command, master = arguments.pop("command"), arguments.pop("master")
     if command == "queries":

@@ -33,6 +33,7 @@ def normalize_labels(labels: Column | str) -> Column:
 
 
 def or_empty(labels: Column | str) -> Column:
+    """The list, or an empty one in place of null."""
     return F.coalesce(labels, F.array())
 
 

@@ -10,6 +10,7 @@ TRADEMARK_SIGNS = "®™"
 
 
 def clean_title(title: Column | str) -> Column:
+    """The title without its trademark signs."""
     return F.translate(title, TRADEMARK_SIGNS, "")
 
 

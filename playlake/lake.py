@@ -208,14 +208,17 @@ class Lake:
 
     @cached_property
     def library_violations(self) -> DataFrame:
+        """The rules that each current library breaks."""
         return constraints.library_violations(self.libraries)
 
     @cached_property
     def wishlist_violations(self) -> DataFrame:
+        """The rules that each current wishlist breaks."""
         return constraints.wishlist_violations(self.wishlist_page_entries)
 
     @cached_property
     def console_violations(self) -> DataFrame:
+        """The rules that each current console list breaks."""
         return constraints.console_violations(self.console_lists)
 
     @cached_property

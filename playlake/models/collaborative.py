@@ -7,7 +7,7 @@ from playlake.models.offsets import fit_offsets
 from playlake.models.rating import TOP
 from playlake.operators.cooccurrence import partner_counts
 from playlake.operators.ordering import with_index
-from playlake.operators.skew import lookup, top_per_key, union_all
+from playlake.skew import lookup, top_per_key, union_all
 from playlake.sources.scratch import materialize_and_measure
 
 # Ratings come in halves, so predictions need far less precision than a report of the offsets.

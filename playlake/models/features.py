@@ -15,7 +15,7 @@ from playlake.operators.sheets import (
     clean_games,
     dedupe_games,
 )
-from playlake.operators.skew import lookup
+from playlake.skew import lookup
 from playlake.sources.scratch import materialize
 
 SEED = 17

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playlake.functions.labels import normalize_labels, prefixed
 from playlake.functions.titles import words
 from playlake.models.features import with_split
-from playlake.operators.skew import lookup, spread, top_per_key
+from playlake.skew import lookup, spread, top_per_key
 from playlake.sources.scratch import materialize
 
 # A term counts for half of its apparent effect once this many training games have it.

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.skew import lookup
+from playlake.skew import lookup
 from playlake.sources.scratch import materialize, materialize_and_measure
 
 PENALTY = 5.0

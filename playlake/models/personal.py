@@ -19,8 +19,8 @@ from playlake.models.features import TRAIN_SHARE, indicator_names, train_validat
 from playlake.models.rating import TOP, Boosting, fit_rating_model, top_recommendations
 from playlake.operators.ordering import draw_order
 from playlake.operators.sheets import GAME_KEY, NUMERIC_FEATURES
-from playlake.operators.skew import lookup, spread, top_per_key, union_all
 from playlake.session import concurrently, small_frame
+from playlake.skew import lookup, spread, top_per_key, union_all
 from playlake.sources.scratch import materialize
 
 MIN_RATED_GAMES = 10
@@ -121,17 +121,20 @@ def _fit_in_tasks(
 
 def _fit_distributed(games: DataFrame, accounts: DataFrame, settings: Boosting) -> list[DataFrame]:
     """Fit each of these few very large accounts on the whole cluster."""
-    spark = games.sparkSession
+    spark, ids = games.sparkSession, [row.account_id for row in accounts.collect()]
+    if not ids:
+        return []
+    # In this order, each fit's scans skip the other accounts' files.
+    games = materialize(lookup(games, accounts, "account_id", how="left_semi").orderBy(*GAME_KEY))
 
     def fit(account: int) -> DataFrame:
-        own = materialize(games.where(F.col("account_id") == account))
-        own = train_validation_split(own, settings.seed)
+        own = train_validation_split(games.where(F.col("account_id") == account), settings.seed)
         model = fit_rating_model(own.where("split = 'train'"), settings)
         shares = [(account, *share) for share in model.importances().items()]
         used = small_frame(spark, shares, "account_id bigint, feature string, importance double")
         return union_all([model.predict(own).select(*_PREDICTION), used])
 
-    return concurrently(spark, fit, [row.account_id for row in accounts.collect()])
+    return concurrently(spark, fit, ids)
 
 
 def _fit_shard(games: pa.Table, settings: Boosting) -> pa.Table:

@@ -14,8 +14,8 @@ from playlake.functions.lists import text_array
 from playlake.models.features import SEED, indicator_names
 from playlake.models.training import fit
 from playlake.operators.sheets import GAME_KEY, NUMERIC_FEATURES
-from playlake.operators.skew import top_per_key
 from playlake.session import small_frame
+from playlake.skew import top_per_key
 from playlake.sources.files import Location
 
 # The length of the lists of recommended games and of important features.
@@ -65,6 +65,7 @@ class RatingModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RatingModel":
+        """The model that `save` wrote to the folder."""
         encoding = json.loads(Location(spark, f"{folder}/encoding.json").read_text())
         return cls(Encoding(**encoding), GBTRegressionModel.load(f"{folder}/trees"))
 

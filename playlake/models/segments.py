@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playlake.models.features import SEED
 from playlake.models.training import fit
-from playlake.operators.skew import lookup
+from playlake.skew import lookup
 from playlake.sources.scratch import materialize, materialize_and_measure
 
 SEGMENTS = 8

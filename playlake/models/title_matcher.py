@@ -9,8 +9,8 @@ from playlake.functions.titles import clean_title, title_similarity, words
 from playlake.models.features import with_split
 from playlake.models.training import fit
 from playlake.operators.catalog import SIDE_CONTENT_CATEGORIES
-from playlake.operators.skew import lookup
 from playlake.operators.title_matching import distinct_titles, search_catalog
+from playlake.skew import lookup
 from playlake.sources.scratch import materialize, materialize_all
 
 # What the model knows of a title and one candidate, as SQL over `_compare`'s columns.
@@ -55,7 +55,7 @@ def learn_title_matches(linked: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _with_confidence(pairs: DataFrame, train: DataFrame) -> DataFrame:
-    """Learn from the training apps' pairs and judge all pairs; none without training apps."""
+    """Learn from the training apps' pairs and score all pairs; none without training apps."""
     pairs = pairs.withColumn("features", array_to_vector("features"))
     examples = lookup(train, pairs, "title", how="inner").selectExpr(
         "steam_appid", "igdb_id", "features", "double(igdb_id = linked_id) AS label"
@@ -63,8 +63,8 @@ def _with_confidence(pairs: DataFrame, train: DataFrame) -> DataFrame:
     count = examples.count()
     if count == 0:
         # No training app has a candidate, so similarity has to stand in for the probability.
-        judged = pairs.withColumn("confidence", vector_to_array("features")[0])
-        return judged.limit(0) if train.isEmpty() else judged
+        scored = pairs.withColumn("confidence", vector_to_array("features")[0])
+        return scored.limit(0) if train.isEmpty() else scored
     learner = LogisticRegression(regParam=1e-4, maxIter=20, tol=1e-4, family="binomial")
     model = fit(learner, examples, count, ["steam_appid", "igdb_id"])
     return model.transform(pairs).withColumn("confidence", vector_to_array("probability")[1])

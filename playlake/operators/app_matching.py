@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.titles import title_similarity
 from playlake.operators.catalog import SIDE_CONTENT_CATEGORIES
-from playlake.operators.skew import lookup
+from playlake.skew import lookup
 
 # The release date assumed for an undated game, in epoch seconds (2024-07-01 UTC). It loses to
 # earlier releases and beats later ones. A fixed value keeps a repeated run's matches the same.
@@ -66,7 +66,7 @@ def with_app_game(rows: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def audit_link_matches(resolved: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Judge each match of an app (with its `title`) by the linked game's category and name."""
+    """Check each match of an app (with its `title`) by the linked game's category and name."""
     games = catalog.selectExpr("igdb_id", "name", "category", "true AS known")
     verdict = f"""CASE
         WHEN known IS NULL THEN 'not_in_catalog'

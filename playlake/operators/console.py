@@ -5,20 +5,24 @@ from pyspark.sql import functions as F
 
 from playlake.functions.lists import first_per_field
 from playlake.functions.times import parse_play_duration, parse_play_timestamp
-from playlake.operators.skew import lookup
+from playlake.skew import lookup
 
 # The categories of titles that are games; the others are media apps and the like.
 GAME_CATEGORIES = ("ps4_game", "ps5_native_game")
 
-# For each field of a listed title, the column that it becomes, and how.
 _TITLE_COLUMNS = {
-    "titleId": ("ps_np_title_id", lambda text: text),
-    "name": ("title", lambda text: text),
-    "category": ("console", lambda text: text),
-    "playDuration": ("playtime", parse_play_duration),
-    "firstPlayedDateTime": ("first_played", parse_play_timestamp),
-    "lastPlayedDateTime": ("last_played", parse_play_timestamp),
-    "concept": ("genres", lambda concept: concept.genres),
+    "titleId": "titleId AS ps_np_title_id",
+    "name": "name AS title",
+    "category": "category AS console",
+    "playDuration": "playDuration AS playtime",
+    "firstPlayedDateTime": "firstPlayedDateTime AS first_played",
+    "lastPlayedDateTime": "lastPlayedDateTime AS last_played",
+    "concept": "concept.genres",
+}
+_PARSERS = {
+    "playtime": parse_play_duration,
+    "first_played": parse_play_timestamp,
+    "last_played": parse_play_timestamp,
 }
 
 
@@ -45,12 +49,11 @@ def scan_played_titles(responses: DataFrame, *keep: str) -> DataFrame:
         .selectExpr("*", "posexplode(content) AS (place, game)")
         .selectExpr("*", "place + 1 AS position", "game.*")
     )
-    columns = [
-        convert(F.col(field)).alias(name)
-        for field, (name, convert) in _TITLE_COLUMNS.items()
-        if field in games.columns
-    ]
-    return games.select("account_id", "position", *columns, *keep)
+    columns = [column for field, column in _TITLE_COLUMNS.items() if field in games.columns]
+    titles = games.selectExpr("account_id", "position", *columns, *keep)
+    return titles.withColumns(
+        {name: parse(F.col(name)) for name, parse in _PARSERS.items() if name in titles.columns}
+    )
 
 
 def trophy_totals(responses: DataFrame, *keep: str) -> DataFrame:

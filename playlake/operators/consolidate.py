@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.labels import all_labels
-from playlake.operators.skew import lookup, union_all
+from playlake.skew import lookup, union_all
 
 
 def build_games_data(

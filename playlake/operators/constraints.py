@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playlake.operators.console import GAME_CATEGORIES, scan_played_titles
 from playlake.operators.pc_store import library_elements
-from playlake.operators.skew import lookup
+from playlake.skew import lookup
 
 _APP_RULES = {"null_id": "steam_appid", "null_title": "title"}
 _SOUND_LIBRARY = """size(array_distinct(content.appid)) = size(content)

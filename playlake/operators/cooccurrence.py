@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.operators.skew import lookup, top_per_key
 from playlake.session import shuffle_partitions
+from playlake.skew import lookup, top_per_key
 from playlake.sources.scratch import materialize
 
 # About how many basket entries a block, or one shard of an item, is given to tally.

@@ -7,7 +7,7 @@ Store rows have `account_id`, `steam_appid`, `title` and `igdb_id`; console rows
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.skew import lookup, union_all
+from playlake.skew import lookup, union_all
 
 
 def build_crosswalk(store_rows: DataFrame, console_rows: DataFrame) -> DataFrame:
@@ -64,6 +64,7 @@ def distinct_game_ids(*mapped: DataFrame) -> DataFrame:
 
 
 def select_mapped_games(catalog: DataFrame, game_ids: DataFrame) -> DataFrame:
+    """The catalog rows of the mapped games."""
     return catalog.join(game_ids, "igdb_id", "left_semi")
 
 

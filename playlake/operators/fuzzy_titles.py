@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.titles import clean_title, title_similarity
-from playlake.operators.skew import lookup, never_broadcast, spread, top_per_key
+from playlake.skew import lookup, never_broadcast, spread, top_per_key
 from playlake.sources.scratch import materialize_all
 
 MIN_SCORE = 85

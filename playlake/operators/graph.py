@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.skew import lookup, union_all
+from playlake.skew import lookup, union_all
 from playlake.sources.scratch import materialize, materialize_and_measure
 
 # A task joins up the edges of this many Arrow batches at a time: half a million by default.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.times import utc_day
 from playlake.operators.catalog import scan_catalog_games
-from playlake.operators.skew import newest
+from playlake.skew import newest
 from playlake.sources.routing import FETCH_ORDER
 
 # A change in any of these starts a new version.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playlake.functions.times import parse_play_duration
 from playlake.operators.console import filter_console_titles, scan_played_titles
 from playlake.operators.crosswalk import build_crosswalk
-from playlake.operators.skew import lookup, union_all
+from playlake.skew import lookup, union_all
 
 # Console titles on the one page that was read, and the divisor that was applied to seconds.
 PAGE_SIZE = 250

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.lists import first_per_field
 from playlake.functions.numbers import to_tenths
-from playlake.operators.skew import lookup, union_all
+from playlake.skew import lookup, union_all
 
 _GAME_COLUMNS = {
     "appid": "appid AS steam_appid",

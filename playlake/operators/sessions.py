@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.operators.skew import lookup
+from playlake.skew import lookup
 
 # An unlock this many seconds or more after the one before starts a new session.
 SESSION_GAP = 1800

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.skew import lookup, never_broadcast, spread
+from playlake.skew import lookup, never_broadcast, spread
 from playlake.sources.scratch import materialize, materialize_and_measure
 
 # A group of equal sets is cut into tiles of about this many members, which are paired separately.

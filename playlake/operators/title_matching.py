@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.titles import clean_title, title_similarity, words
-from playlake.operators.skew import lookup, spread, top_per_key
+from playlake.skew import lookup, spread, top_per_key
 from playlake.sources.scratch import materialize_all
 
 # The length of a search answer, as the catalog service gives it.
@@ -19,6 +19,7 @@ MAX_TOKEN_FREQUENCY = 50
 
 
 def distinct_titles(rows: DataFrame) -> DataFrame:
+    """Each title that the rows have, once."""
     return rows.select("title").where("title IS NOT NULL").distinct()
 
 

@@ -7,7 +7,7 @@ from playlake.functions.times import utc_day
 from playlake.functions.titles import clean_title
 from playlake.lake import Lake
 from playlake.operators.pc_store import wishlist_ends
-from playlake.operators.skew import union_all
+from playlake.skew import union_all
 from playlake.sources import schemas
 from playlake.sources.landing import read_landed
 from playlake.sources.routing import FETCH_ORDER, answered, request_identity

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from playlake.operators.constraints import require_none
-from playlake.operators.skew import union_all
 from playlake.plans.refresh import TABLES
+from playlake.skew import union_all
 from playlake.sources.flat_files import FlatFileStore
 from playlake.sources.store import Replace, TableStore
 

@@ -3,15 +3,19 @@
 Every merge is one commit, and merging a batch again changes nothing.
 """
 
+from collections.abc import Callable
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.times import utc_day
+from playlake.lake import Lake
+from playlake.operators.app_matching import DEFAULT_AS_OF
 from playlake.operators.history import TRACKED, catalog_observations, catalog_versions
 from playlake.operators.pc_store import scan_owned_games
 from playlake.sources import routing, schemas
+from playlake.sources.landing import read_landed
 from playlake.sources.routing import FETCH_ORDER
 from playlake.sources.scratch import materialize
 from playlake.sources.store import Marks, ReplaceGroups, TableStore, Upsert
@@ -23,6 +27,36 @@ _OBSERVATIONS = "catalog_observations"
 
 _MATCH = ("igdb_id", "link_count", "outcome")
 
+# Merges one batch of raw responses into a store, and commits the marks with it.
+BatchMerge = Callable[[TableStore, DataFrame, Marks], None]
+
+
+def merge_libraries(spark: SparkSession, landing: str, output: str) -> TableStore:
+    """Merge the months of library responses that the store has not seen into `libraries`."""
+    store = TableStore(spark, output)
+    merge_months(store, read_landed(spark, landing, schemas.OWNED), LIBRARIES, merge_library_batch)
+    return store
+
+
+def merge_catalog(spark: SparkSession, landing: str, output: str) -> TableStore:
+    """Merge the months of catalog crawls that the store has not seen into `catalog_history`."""
+    store, raw = TableStore(spark, output), read_landed(spark, landing, schemas.CATALOG_GAMES)
+    merge_months(store, raw, CATALOG_HISTORY, merge_catalog_batch)
+    return store
+
+
+def rematch_apps(
+    spark: SparkSession, landing: str, output: str, as_of: int = DEFAULT_AS_OF
+) -> TableStore:
+    """Bring `app_matches` up to date with all that has landed."""
+    store = TableStore(spark, output)
+    lake = Lake(spark, landing, schemas.OWNED_APPS, schemas.CATALOG_INDEX, as_of=as_of)
+    if APP_MATCHES in store.tables():
+        update_app_matches(store, lake.resolved_apps)
+    else:
+        store_app_matches(store, lake.resolved_apps)
+    return store
+
 
 def library_upsert(routed: DataFrame) -> Upsert:
     """The change that a batch of routed library responses makes to the stored libraries.
@@ -47,17 +81,17 @@ def merge_library_batch(store: TableStore, raw: DataFrame, marks: Marks | None =
     store.commit(library_upsert(routed), marks=marks)
 
 
-def merge_library_months(store: TableStore, raw: DataFrame) -> None:
-    """Merge raw library responses one UTC month of landing at a time, oldest first.
+def merge_months(store: TableStore, raw: DataFrame, table: str, merge: BatchMerge) -> None:
+    """Merge raw responses into `table` one UTC month of landing at a time, oldest first.
 
     The store notes how many rows each merged month had. A restarted run skips those months, and
     takes one up again only if more has landed in it since.
     """
     months = raw.groupBy(F.trunc(utc_day("landed_at"), "month")).count()
     for month, rows in sorted(months.collect()):
-        mark = f"{LIBRARIES}/{month:%Y-%m}"
+        mark = f"{table}/{month:%Y-%m}"
         if store.mark(mark) != rows:
-            merge_library_batch(store, raw.where(_landed_in(month)), {mark: rows})
+            merge(store, raw.where(_landed_in(month)), {mark: rows})
 
 
 def library_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -73,7 +107,7 @@ def library_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def merge_catalog_batch(store: TableStore, raw: DataFrame) -> None:
+def merge_catalog_batch(store: TableStore, raw: DataFrame, marks: Marks | None = None) -> None:
     """Merge raw catalog responses into `catalog_history`.
 
     The games in the batch get their versions worked out again from all their observations, so a
@@ -85,6 +119,7 @@ def merge_catalog_batch(store: TableStore, raw: DataFrame) -> None:
     store.commit(
         Upsert(_OBSERVATIONS, observed, key=["igdb_id", "fetched_at"], order=["response_id"]),
         ReplaceGroups(CATALOG_HISTORY, versions, key=["igdb_id"]),
+        marks=marks,
     )
 
 

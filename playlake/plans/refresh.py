@@ -12,9 +12,9 @@ from playlake.operators.app_matching import DEFAULT_AS_OF, with_app_game
 from playlake.operators.console import enrich_trophies
 from playlake.operators.consolidate import build_games_data
 from playlake.operators.constraints import require_none, require_unique
-from playlake.operators.skew import union_all
 from playlake.operators.title_matching import with_title_game
 from playlake.session import small_frame
+from playlake.skew import union_all
 from playlake.sources import schemas
 from playlake.sources.schemas import Source
 from playlake.sources.scratch import materialize_all

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.lake import Lake
-from playlake.operators.skew import union_all
 from playlake.queries.flat import flat
+from playlake.skew import union_all
 from playlake.sources import schemas
 
 

@@ -6,9 +6,9 @@ from playlake.lake import Lake
 from playlake.operators import app_matching, crosswalk, legacy, pc_store, title_matching
 from playlake.operators.app_matching import with_app_game
 from playlake.operators.fuzzy_titles import closest_names
-from playlake.operators.skew import lookup
 from playlake.operators.title_matching import with_title_game
 from playlake.plans.refresh import MAPPING_SOURCES
+from playlake.skew import lookup
 from playlake.sources import schemas
 from playlake.sources.scratch import materialize_all
 

@@ -87,7 +87,7 @@ def library_merge(
     first_load, later = _split(read_landed(spark, landing, schemas.OWNED), first_load_end)
     incremental.merge_library_batch(store, first_load)
     before = incremental.stored_owned_games(store)
-    incremental.merge_library_months(store, later)
+    incremental.merge_months(store, later, incremental.LIBRARIES, incremental.merge_library_batch)
     return incremental.library_changes(before, incremental.stored_owned_games(store))
 
 

@@ -46,9 +46,11 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by evenly sized keys into many tasks, ahead of much work per row.
 
     Left to itself, Spark sizes tasks by the bytes they read and would give a few all that work.
-    The width is twice the session's, or Spark would drop this shuffle after one on the same keys.
+    The width is above the session's, or Spark would drop this shuffle after one on the same keys.
     """
-    return rows.repartition(2 * shuffle_partitions(rows.sparkSession), *keys)
+    spark = rows.sparkSession
+    width = max(shuffle_partitions(spark) + 1, 2 * spark.sparkContext.defaultParallelism)
+    return rows.repartition(width, *keys)
 
 
 def top_per_key(

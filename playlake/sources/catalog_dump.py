@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.operators.skew import union_all
+from playlake.skew import union_all
 from playlake.sources.routing import parse_bodies
 from playlake.sources.schemas import CATALOG_GAMES
 from playlake.sources.scratch import materialize

@@ -28,10 +28,8 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._fs.getFileStatus(self._path).isDirectory()
-
     def usage(self) -> Usage:
+        """The files and bytes at or below this path, and when the path itself last changed."""
         summary = self._fs.getContentSummary(self._path)
         modified = self._fs.getFileStatus(self._path).getModificationTime()
         return Usage(summary.getFileCount(), summary.getLength(), modified)

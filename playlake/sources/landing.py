@@ -16,6 +16,7 @@ def table_path(folder: str, table: Source | Table) -> str:
 
 
 def read_landed(spark: SparkSession, folder: str, table: Source | Table) -> DataFrame:
+    """Every delivered row of a landed table."""
     return spark.read.schema(table.schema).parquet(table_path(folder, table))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.lists import evaluated_once
-from playlake.operators.skew import newest
+from playlake.skew import newest
 from playlake.sources.schemas import ACHIEVEMENTS, Source
 
 LAST_SUCCESS_STATUS = 299

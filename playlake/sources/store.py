@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playlake.operators.skew import lookup, newest
 from playlake.session import concurrently
+from playlake.skew import lookup, newest
 from playlake.sources.files import Location
 
 # What jobs record about their progress, by name. Values must be fit for JSON.
@@ -86,6 +86,7 @@ class TableStore:
         self._seen: dict[str, Any] = {"version": 0, "tables": {}, "marks": {}}
 
     def tables(self) -> list[str]:
+        """The names of the published tables."""
         return sorted(self._latest()["tables"])
 
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:

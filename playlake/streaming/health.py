@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.functions.times import utc_day
-from playlake.operators.skew import union_all
+from playlake.skew import union_all
 from playlake.sources import routing, schemas
 from playlake.sources.schemas import Source
 from playlake.sources.store import Change, Upsert

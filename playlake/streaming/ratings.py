@@ -5,8 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playlake.operators.ratings import RATING_KEY, RATING_ORDER, rating_entries, summarize_ratings
 from playlake.operators.sheets import decode_list_columns, fill_defaults
-from playlake.operators.skew import newest
 from playlake.plans.recommend import load_model
+from playlake.skew import newest
 from playlake.sources import schemas
 from playlake.sources.store import Append, Change, Upsert
 from playlake.streaming.runner import StreamRun

@@ -7,7 +7,7 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.session import shuffle_partitions
+from playlake.session import session_settings, shuffle_partitions
 from playlake.sources.files import Location
 from playlake.sources.landing import PARSE_TASK_BYTES, read_landed, table_path
 from playlake.sources.schemas import Source, Table
@@ -49,7 +49,6 @@ class StreamRun:
         self.spark = spark
         self.landing = landing
         self.store = TableStore(spark, output)
-        self._session = _stream_session(spark)
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     def read(self, table: Source | Table) -> DataFrame:
@@ -91,13 +90,18 @@ class StreamRun:
                 self.store.commit(*changes(settled), marks={mark: number})
 
         writer = rows.writeStream.outputMode(mode).foreachBatch(commit_batch)
-        return writer.trigger(**self._trigger).start(checkpointLocation=checkpoint)
+        # A stream copies the session's settings as it starts.
+        with session_settings(self.spark, self._settings()):
+            return writer.trigger(**self._trigger).start(checkpointLocation=checkpoint)
 
     def _files(self, table: Source | Table, path: str, **limit: int) -> DataFrame:
         # By default Spark ignores a file that was written a week before the newest it has seen.
-        reader = self._session.readStream.schema(table.schema).options(maxFileAge="36500d", **limit)
+        reader = self.spark.readStream.schema(table.schema).options(maxFileAge="36500d", **limit)
         return reader.parquet(path)
 
+    def _settings(self) -> dict[str, str]:
+        return {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+
 
 class Backfill(StreamRun):
     """A run over tables that have finished landing, in about `batches` steps.
@@ -117,7 +121,7 @@ class Backfill(StreamRun):
     def read(self, table: Source | Table) -> DataFrame:
         path = table_path(self.landing, table)
         files, size, _ = Location(self.spark, path).usage()
-        self._size_state_for(size)
+        self._bytes_read += size
         batches = max(self._batches, size // BATCH_BYTES)
         if files <= batches:
             cores, share = self.spark.sparkContext.defaultParallelism, size // batches
@@ -132,19 +136,8 @@ class Backfill(StreamRun):
             self.store.commit(Replace(copy, rows.repartition(files)))
         return self.store.folders(copy)[0]
 
-    def _size_state_for(self, more_bytes: int) -> None:
+    def _settings(self) -> dict[str, str]:
         """The whole input is known, so a small one need not pay for many state stores."""
-        self._bytes_read += more_bytes
         wanted = self._bytes_read // _STATE_PARTITION_BYTES + 1
         partitions = min(wanted, shuffle_partitions(self.spark))
-        self._session.conf.set("spark.sql.shuffle.partitions", partitions)
-
-
-def _stream_session(spark: SparkSession) -> SparkSession:
-    """A session with the caller's settings, and the state defaults where those leave them open."""
-    session = spark.newSession()
-    inherited = {name: v for name, v in spark.conf.getAll.items() if spark.conf.isModifiable(name)}
-    defaults = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
-    for name, value in (inherited | defaults).items():
-        session.conf.set(name, value)
-    return session
+        return super()._settings() | {"spark.sql.shuffle.partitions": str(partitions)}

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from playlake.session import build_session
-from tests.support import Landing, duckdb_over
+from tests.statements import duckdb_over
+from tests.support import Landing
 
 
 def pytest_addoption(parser):

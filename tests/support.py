@@ -10,12 +10,10 @@ from itertools import count
 from pathlib import Path
 from unittest.mock import patch
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from playlake.queries.sql import statement
 from playlake.sources import schemas
 from playlake.sources.files import Location
 
@@ -186,20 +184,6 @@ def stop_at_commit(number: int, published: bool = False):
         yield
 
 
-def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with the folder's tables as views."""
-    connection = duckdb.connect()
-    for name in LANDED:
-        path = Path(folder) / f"{name}.parquet"
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
-    return connection
-
-
-def from_sql(duck: duckdb.DuckDBPyConnection, name: str) -> pa.Table:
-    return duck.sql(statement(name)).to_arrow_table()
-
-
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows as sorted tuples, nulls first and timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -229,19 +213,6 @@ def final_plan(result: DataFrame) -> str:
     return explained(result).rsplit("== Initial Plan ==", 1)[0]
 
 
-@contextmanager
-def settings(spark, values: dict):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def _utc(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

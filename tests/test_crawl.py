@@ -3,8 +3,8 @@
 import gzip
 
 from playlake.lake import Lake
-from playlake.operators.skew import union_all
 from playlake.plans import crawl
+from playlake.skew import union_all
 from playlake.sources import catalog_dump, schemas
 from playlake.sources.landing import read_landed
 from tests.support import at, rows

@@ -6,7 +6,8 @@ import pandas as pd
 import pytest
 
 from playlake.queries import reports
-from tests.support import from_sql, rows
+from tests.statements import from_sql
+from tests.support import rows
 
 
 def about(counts):

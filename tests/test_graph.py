@@ -4,8 +4,8 @@ import random
 from collections import Counter
 
 from playlake.analytics.catalog import identity_clusters, trace_base_games
-from playlake.session import small_frame
-from tests.support import rows, settings
+from playlake.session import session_settings, small_frame
+from tests.support import rows
 
 
 def test_clusters_are_exact_when_no_task_sees_a_whole_one(spark):
@@ -23,7 +23,7 @@ def test_clusters_are_exact_when_no_task_sees_a_whole_one(spark):
     expected = [(g, min(games), len(games), len(apps)) for games, apps in clusters for g in games]
 
     frame = small_frame(spark, [*links, (999, None)], "igdb_id bigint, steam_appid bigint")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
         assert rows(identity_clusters(frame)) == sorted(expected)
 
 

@@ -16,15 +16,16 @@ def test_library_merge_resumes_at_the_first_unmerged_month(spark, landing, outpu
     landing.owned(1, (10, "Kept", 1), (20, "Played", 9), (40, "New", 0), fetched="02-05")
     landing.owned(2, fetched="02-05")
     landing.owned(2, (50, "Late and older", 1), fetched="01-20", landed="03-05")
-    raw, store = read_landed(spark, landing.deliver(), schemas.OWNED), TableStore(spark, output)
+    folder, store = landing.deliver(), TableStore(spark, output)
 
     with stop_at_commit(2), pytest.raises(Stopped):
-        incremental.merge_library_months(store, raw)
+        incremental.merge_libraries(spark, folder, output)
     january = incremental.stored_owned_games(store)
     # Two months are left, so there is no third commit however often the job runs.
     with stop_at_commit(3):
-        incremental.merge_library_months(store, raw)
-        incremental.merge_library_months(store, raw)
+        incremental.merge_libraries(spark, folder, output)
+        incremental.merge_libraries(spark, folder, output)
+    raw = read_landed(spark, folder, schemas.OWNED)
     incremental.merge_library_batch(store, raw.where("month(landed_at) = 1"))
 
     assert rows(incremental.library_changes(january, incremental.stored_owned_games(store))) == [
@@ -44,10 +45,10 @@ def test_late_crawls_correct_stored_versions(spark, landing, output):
     landing.game(3, None, "01-01")
     landing.game(1, "a", "01-02 12:00", landed="03-15")
     landing.game(2, "X", "01-02", landed="03-15", summary="Not tracked")
-    raw = read_landed(spark, landing.deliver(), schemas.CATALOG_GAMES)
-    store = TableStore(spark, output)
-    for month in (1, 3, 3):
-        incremental.merge_catalog_batch(store, raw.where(f"month(landed_at) = {month}"))
+    folder = landing.deliver()
+    store = incremental.merge_catalog(spark, folder, output)
+    raw = read_landed(spark, folder, schemas.CATALOG_GAMES)
+    incremental.merge_catalog_batch(store, raw.where("month(landed_at) = 1"))
     columns = ("igdb_id", "version", "name", "valid_from", "valid_to", "response_count")
     assert rows(store.read(incremental.CATALOG_HISTORY), *columns) == [
         (1, 1, "A", at("01-01"), at("01-02 12:00"), 2),
@@ -73,3 +74,11 @@ def test_changed_matches_are_reported_once(spark, output):
     ]
     assert rows(incremental.update_app_matches(store, today)) == []
     assert rows(store.read(incremental.APP_MATCHES)) == rows(today)
+
+
+def test_rematching_follows_a_link_that_moved(spark, landing, output):
+    landing.owned(1, (10, "A"))
+    for game, fetched in ((7, "01-01"), (8, "02-01")):
+        landing.link(1, game, "/app/10", fetched=fetched)
+        store = incremental.rematch_apps(spark, landing.deliver(), output)
+        assert rows(store.read(incremental.APP_MATCHES)) == [(10, game, 1, "single")]

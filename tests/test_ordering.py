@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playlake.operators import ordering
-from playlake.session import small_frame
-from tests.support import rows, settings
+from playlake.session import session_settings, small_frame
+from tests.support import rows
 
 
 def test_sums_and_values_carry_across_spans(spark):
@@ -26,7 +26,7 @@ def test_sums_and_values_carry_across_spans(spark):
 
 
 def test_index_has_no_gaps_between_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = ordering.with_index(spark.range(500), [F.desc("id")], "index")
     assert len(numbered.inputFiles()) > 1
     assert rows(numbered) == [(n, 499 - n) for n in range(500)]

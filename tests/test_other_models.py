@@ -11,7 +11,8 @@ from playlake.models import collaborative
 from playlake.operators.title_matching import match_by_title
 from playlake.queries import learning, reports
 from playlake.session import small_frame
-from tests.support import from_sql, rows
+from tests.statements import from_sql
+from tests.support import rows
 
 
 def test_adjusted_ratings_solve_the_penalized_least_squares(spark, landing):

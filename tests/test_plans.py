@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.operators.skew import lookup, newest, top_per_key
 from playlake.queries import ingest, matching, reports
-from tests.support import final_plan, settings
+from playlake.session import session_settings
+from playlake.skew import lookup, newest, top_per_key
+from tests.support import final_plan
 
 # Small enough that a test's hot key counts as skewed.
 SKEW_SETTINGS = {
@@ -26,7 +27,7 @@ def hot_rows(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_hot_key_is_split_even_between_aggregations_on_that_key(spark, hot_rows, how):
-    with settings(spark, SKEW_SETTINGS):
+    with session_settings(spark, SKEW_SETTINGS):
         joined = lookup(hot_rows, hot_rows.groupBy("key").count(), "key", how=how)
         assert "skew=true" in final_plan(joined.groupBy("key").max())
 
@@ -38,12 +39,18 @@ def test_hot_key_is_reduced_before_it_is_shuffled(hot_rows):
 
 
 def test_status_filter_and_column_choice_reach_the_scan(spark, tables):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(ingest.owned_games(spark, tables))
     assert re.search(r"PushedFilters: [^\n]*LessThanOrEqual\(status,299\)", plan)
     assert "landed_at" not in plan
 
 
+def test_asking_for_one_app_reads_only_its_pages(spark, tables):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(ingest.store_page_details(spark, tables).where("steam_appid = 70"))
+    assert re.search(r"PushedFilters: [^\n]*EqualTo\(steam_appid,70\)", plan)
+
+
 @pytest.mark.parametrize(
     "query",
     [

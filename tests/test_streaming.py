@@ -134,6 +134,15 @@ def test_file_that_was_written_long_before_it_arrived_is_read(landing, catch_up)
     assert rows(store.read(ratings.GAME_RATINGS), "mean_rating") == [(6.0,)]
 
 
+def test_job_with_an_interval_keeps_running_in_the_callers_session(spark, landing, output):
+    run = StreamRun(spark, landing.deliver(), output, interval="100 milliseconds")
+    query = ratings.track_game_ratings(run)
+    try:
+        assert [active.id for active in spark.streams.active] == [query.id]
+    finally:
+        query.stop()
+
+
 def test_job_refuses_to_go_on_without_its_checkpoint(spark, landing, output):
     TableStore(spark, output).commit(marks={f"stream/{ratings.GAME_RATINGS}": 5})
     with pytest.raises(FileNotFoundError):
