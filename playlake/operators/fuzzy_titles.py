@@ -53,10 +53,16 @@ def _candidates(texts: DataFrame, names: DataFrame, min_score: int) -> DataFrame
     postings = _grams(names).select("gram", "igdb_id")
     frequencies = postings.groupBy("gram").agg(F.expr("count(*) AS frequency"))
     known = lookup(_grams(texts), never_broadcast(frequencies), "gram", how="inner")
+    per_text = "OVER (PARTITION BY text)"
     probes = (
         top_per_key(known, ["text", "stretch"], ["frequency", "gram"], PROBES_PER_STRETCH)
-        .selectExpr("*", "min(frequency) OVER (PARTITION BY text) AS rarest")
-        .where(f"frequency <= rarest + {STOCK_PHRASE_MARGIN}")
+        .selectExpr(
+            "*",
+            f"min(frequency) {per_text} AS rarest",
+            # A text that meets the catalog in one stretch only is far from every name.
+            f"min(stretch) {per_text} < max(stretch) {per_text} AS promising",
+        )
+        .where(f"promising AND frequency <= rarest + {STOCK_PHRASE_MARGIN}")
     )
     hits = lookup(probes, never_broadcast(postings), "gram", how="inner")
     found = hits.select("text", "igdb_id").distinct()

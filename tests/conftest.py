@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from playlake.session import build_session
-from tests.statements import duckdb_over
+from tests import small_world
+from tests.statements import duckdb_over, from_sql
 from tests.support import Landing
 
 
@@ -42,6 +43,24 @@ def duck(tables):
     return duckdb_over(tables)
 
 
+@pytest.fixture(scope="session")
+def built(tmp_path_factory) -> str:
+    return small_world.build(Landing(tmp_path_factory.mktemp("small_world")))
+
+
+@pytest.fixture(params=["built", "tables"])
+def world(request) -> str:
+    """The small, hand-built landing folder, and then the generated one."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def exact(world):
+    """Gives the result of a named SQL statement over `world`, as a pandas frame."""
+    duck = duckdb_over(world)
+    return lambda name: from_sql(duck, name).to_pandas()
+
+
 @pytest.fixture
 def landing(tmp_path) -> Landing:
     """An empty landing folder for the test to fill."""

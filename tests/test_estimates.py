@@ -6,7 +6,6 @@ import pandas as pd
 import pytest
 
 from playlake.queries import reports
-from tests.statements import from_sql
 from tests.support import rows
 
 
@@ -14,10 +13,10 @@ def about(counts):
     return pytest.approx(counts, rel=0.05, abs=2)
 
 
-def test_tag_reach(spark, tables, duck):
-    held, tags = (from_sql(duck, name).to_pandas() for name in ("store_titles", "app_tags"))
+def test_tag_reach(spark, world, exact):
+    held, tags = (exact(name) for name in ("store_titles", "app_tags"))
     by_tag = held.merge(tags).groupby("tag")
-    found = rows(reports.approx_tag_reach(spark, tables))
+    found = rows(reports.approx_tag_reach(spark, world))
     assert len(found) == by_tag.ngroups
     for tag, app_count, *estimates in found:
         group = by_tag.get_group(tag)
@@ -27,10 +26,10 @@ def test_tag_reach(spark, tables, duck):
         assert [n == 0 for n in estimates] == [n == 0 for n in exact]
 
 
-def test_active_players(spark, tables, duck):
-    events = from_sql(duck, "unlock_events").to_pandas()
+def test_active_players(spark, world, exact):
+    events = exact("unlock_events")
     days = pd.to_datetime(events.unlocktime, unit="s").dt.normalize()
-    found = rows(reports.approx_active_players(spark, tables))
+    found = rows(reports.approx_active_players(spark, world))
     assert len(found) == days.nunique()
     for day, unlocks, *estimates in found:
         age = (pd.Timestamp(day) - days).dt.days
@@ -39,12 +38,12 @@ def test_active_players(spark, tables, duck):
         assert estimates == about(exact)
 
 
-def test_playtime_quantiles(spark, tables, duck):
-    played = from_sql(duck, "played_elements").to_pandas()
+def test_playtime_quantiles(spark, world, exact):
+    played = exact("played_elements")
     played = played[played.is_current].dropna(subset=["playtime", "genres"])
     played = played.assign(genre=played.genres.map(set)).explode("genre")
     groups = pd.concat([played, played.assign(console="all")]).groupby(["genre", "console"])
-    found = rows(reports.approx_playtime_quantiles(spark, tables))
+    found = rows(reports.approx_playtime_quantiles(spark, world))
     assert len(found) == groups.ngroups
     for genre, console, n, *estimates in found:
         minutes = sorted(groups.get_group((genre, console)).playtime)

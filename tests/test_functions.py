@@ -1,4 +1,4 @@
-"""Parsing and comparing single values."""
+"""Parsing and comparing single values. The malformed texts here are made up for the tests."""
 
 import ast
 import random

@@ -1,4 +1,4 @@
-"""Resolving apps and titles to catalog games."""
+"""Resolving apps and titles to catalog games. Names and misspellings are made up for the tests."""
 
 import random
 import re

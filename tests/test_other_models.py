@@ -11,7 +11,6 @@ from playlake.models import collaborative
 from playlake.operators.title_matching import match_by_title
 from playlake.queries import learning, reports
 from playlake.session import small_frame
-from tests.statements import from_sql
 from tests.support import rows
 
 
@@ -30,10 +29,10 @@ def test_adjusted_ratings_solve_the_penalized_least_squares(spark, landing):
     assert [row[-1] for row in found] == pytest.approx(ratings.mean() + offsets[:16], abs=1e-7)
 
 
-def test_later_ratings_are_predicted_better_than_by_the_mean(spark, tables, duck):
-    ratings = from_sql(duck, "current_ratings").to_pandas()
+def test_later_ratings_are_predicted_better_than_by_the_mean(spark, world, exact):
+    ratings = exact("current_ratings")
     train = ratings[ratings.rated_at < "2024-06-15"]
-    scored = learning.collaborative_ratings(spark, tables).toPandas()
+    scored = learning.collaborative_ratings(spark, world).toPandas()
     assert len(scored) == len(ratings) - len(train)
     assert scored.pred.between(train.personal_rating.min(), train.personal_rating.max()).all()
     known = scored.account_id.isin(train.account_id) & scored.igdb_id.isin(train.igdb_id)
@@ -66,8 +65,8 @@ def test_app_recommendations_equal_scoring_every_app(spark):
         assert score == pytest.approx(sorted(scores[account, open_apps])[-rank])
 
 
-def test_hidden_apps_are_found_about_as_often_as_by_popularity_or_more(spark, tables, duck):
-    owned = from_sql(duck, "owned_games").to_pandas()
+def test_hidden_apps_are_found_about_as_often_as_by_popularity_or_more(spark, world, exact):
+    owned = exact("owned_games")
     plays = owned[owned.playtime > 0]
     plays = plays.sort_values(["last_played", "steam_appid"], ascending=[False, True])
     active = plays[plays.groupby("account_id").playtime.transform("size") >= 5]
@@ -78,18 +77,18 @@ def test_hidden_apps_are_found_about_as_often_as_by_popularity_or_more(spark, ta
         app in [other for other in charts if other not in libraries[account]][:25]
         for account, app in zip(hidden.account_id, hidden.steam_appid)
     )
-    listed = learning.playtime_recommendations(spark, tables).toPandas()
+    listed = learning.playtime_recommendations(spark, world).toPandas()
     assert len(listed) == 25 * len(hidden)
     assert listed.hit.sum() == len(listed.merge(hidden)) == len(listed.merge(owned))
     assert listed.hit.sum() >= 0.9 * popular_hits
 
 
-def test_segments_are_tight_and_their_distances_exact(spark, tables, duck):
-    owned, tags = (from_sql(duck, name).to_pandas() for name in ("owned_games", "app_tags"))
+def test_segments_are_tight_and_their_distances_exact(spark, world, exact):
+    owned, tags = (exact(name) for name in ("owned_games", "app_tags"))
     tagged = owned.merge(tags)
     app_counts = tagged.groupby("account_id").steam_appid.nunique()
     profiles = pd.crosstab(tagged.account_id, tagged.tag).div(app_counts, axis=0)[app_counts >= 3]
-    found = learning.taste_segments(spark, tables).toPandas().set_index("account_id").sort_index()
+    found = learning.taste_segments(spark, world).toPandas().set_index("account_id").sort_index()
     assert found.app_count.to_dict() == app_counts[app_counts >= 3].to_dict()
     centres = profiles.groupby(found.segment).transform("mean")
     assert np.allclose(found.distance, ((profiles - centres) ** 2).sum(axis=1))
@@ -115,12 +114,12 @@ def test_genres_of_held_out_games_are_mostly_right(spark, tables):
     assert np.mean([guess in genres.split("|") for guess, genres in guesses]) >= 0.5
 
 
-def test_learned_matcher_keeps_up_with_the_best_score_on_held_out_apps(spark, tables):
-    found = learning.learned_title_matcher(spark, tables).toPandas()
+def test_learned_matcher_keeps_up_with_the_best_score_on_held_out_apps(spark, world):
+    found = learning.learned_title_matcher(spark, world).toPandas()
     assert (found.split == "train").sum() == len(found) * 4 // 5
     assert found.confidence.dropna().between(0, 1).all()
 
-    lake = Lake(spark, tables)
+    lake = Lake(spark, world)
     apps = lake.resolved_apps.select("steam_appid", "title")
     by_score = match_by_title(apps, lake.catalog_games).toPandas()
     held_out = found[found.split == "validation"].merge(by_score)

@@ -145,22 +145,22 @@ def test_personal_models_learn_each_taste_however_the_work_is_cut(games):
     assert rows(alone.predictions) == rows(fitted.predictions.where("account_id = 3"))
 
 
-def test_pooled_model_beats_the_mean_on_held_out_games(spark, tables):
-    scored = learning.rating_model_validation(spark, tables).toPandas()
+def test_pooled_model_beats_the_mean_on_held_out_games(spark, world):
+    scored = learning.rating_model_validation(spark, world).toPandas()
     train = scored[scored.split == "train"]
     assert len(train) == len(scored) * 4 // 5
     assert scored.baseline.unique() == pytest.approx([train.personal_rating.mean()])
     assert error_ratio(scored) <= 0.9
 
 
-def test_weighted_model_beats_the_weighted_mean_on_held_out_games(spark, tables):
-    scored = learning.playtime_weighted_model(spark, tables).toPandas()
+def test_weighted_model_beats_the_weighted_mean_on_held_out_games(spark, world):
+    scored = learning.playtime_weighted_model(spark, world).toPandas()
     assert scored.weight.min() == 1
     assert error_ratio(scored, "weight") <= 0.9
 
 
-def test_description_model_beats_the_mean_on_held_out_games(spark, tables):
-    scored = learning.description_rating_model(spark, tables).toPandas()
+def test_description_model_beats_the_mean_on_held_out_games(spark, world):
+    scored = learning.description_rating_model(spark, world).toPandas()
     assert np.isfinite(scored.pred).all() and "unrated" in set(scored.split)
     assert error_ratio(scored) <= 0.9
 
@@ -176,14 +176,14 @@ def test_personal_models_beat_each_accounts_mean(spark, tables):
     assert model.validation <= baseline.validation
 
 
-def test_landing_to_recommendations_resumes_without_redoing_stages(spark, tables, output):
+def test_landing_to_recommendations_resumes_without_redoing_stages(spark, world, output):
     store = TableStore(spark, output)
     with stop_at_commit(2), pytest.raises(Stopped):
-        recommend.refresh_and_recommend(spark, tables, output)
+        recommend.refresh_and_recommend(spark, world, output)
     refreshed = store.folders("steam_library")
-    recommend.refresh_and_recommend(spark, tables, output)
+    recommend.refresh_and_recommend(spark, world, output)
     with stop_at_commit(1):
-        recommend.refresh_and_recommend(spark, tables, output)
+        recommend.refresh_and_recommend(spark, world, output)
     assert store.folders("steam_library") == refreshed
 
     error = store.read("model_error").first()

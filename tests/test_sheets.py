@@ -1,4 +1,4 @@
-"""Cleaning and encoding game sheets."""
+"""Cleaning and encoding game sheets. The damaged rows here are made up for the tests."""
 
 import pytest
 
