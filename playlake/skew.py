@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from playlake.session import shuffle_partitions
 
+# A hash table of this many rows of a few numbers each takes some 100 MB.
+MAX_BROADCAST_ROWS = 1_000_000
+
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the `order` columns.
@@ -33,6 +36,11 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Have the next join broadcast `count` fixed-width rows if they are few, or else shuffle them."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else never_broadcast(rows)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make the next join of these rows shuffle both sides.
 

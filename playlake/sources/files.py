@@ -1,8 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -58,19 +56,15 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.path)
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Make a uniquely named folder inside this one that goes when the application ends."""
-        folder = Location(self._spark, f"{self.path.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(folder._path)
-        self._fs.deleteOnExit(folder._path)
-        return folder.path
-
-    @contextmanager
-    def temporary_folder(self, prefix: str) -> Iterator[str]:
-        """Make a uniquely named folder inside this one, and remove it at the end of the block."""
-        folder = Location(self._spark, self.new_temporary_folder(prefix))
-        try:
-            yield folder.path
-        finally:
-            self._fs.delete(folder._path, True)
-            self._fs.cancelDeleteOnExit(folder._path)
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder inside `parent`. It goes when the application ends, or sooner."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -3,14 +3,18 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.session import concurrently
-from playlake.sources.files import Location
+from playlake.sources.files import TemporaryFolder
 
 _PREFIX = "playlake"
 
+# The folder that `materialize` made for each of its copies.
+_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -25,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the Spark application."""
-    return Location(spark, shared_folder(spark)).new_temporary_folder(_PREFIX)
+    return TemporaryFolder(spark, shared_folder(spark), _PREFIX).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,8 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage and lets several consumers share the work. A Parquet table, unlike an RDD
     checkpoint, can be read column by column and tells the planner its true size.
     """
-    spark = rows.sparkSession
-    return _written_copy(spark, rows, scratch_folder(spark))
+    return _written_copy(rows.sparkSession, rows)
+
+
+def discard(*copies: DataFrame) -> None:
+    """Free frames that `materialize` returned, once nothing will read them again."""
+    for copy in copies:
+        _FOLDERS.pop(copy).remove()
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -53,10 +62,16 @@ def materialize_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFra
 @contextmanager
 def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, but the copy goes at the end of the block. For jobs that never end."""
-    with Location(spark, shared_folder(spark)).temporary_folder(_PREFIX) as folder:
-        yield _written_copy(spark, rows, folder)
-
-
-def _written_copy(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    copy = _written_copy(spark, rows)
+    try:
+        yield copy
+    finally:
+        discard(copy)
+
+
+def _written_copy(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    folder = TemporaryFolder(spark, shared_folder(spark), _PREFIX)
+    rows.write.parquet(f"{folder.path}/rows")
+    copy = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _FOLDERS[copy] = folder
+    return copy
