@@ -1,7 +1,6 @@
 """Operations on the lists inside one row."""
 
 import json
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +29,6 @@ def evaluated_once(value: str, name: str) -> str:
     return f"explode(array({value})) AS {name}"
 
 
-def text_array(texts: Iterable[str]) -> Column:
-    """A constant array, handed to Spark in one call rather than one per element."""
-    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+def constant(value: list | dict, schema: str) -> Column:
+    """A constant array or map, handed to Spark in one call rather than one per element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from playlake.functions.labels import normalize_labels, prefixed
 from playlake.functions.titles import words
 from playlake.models.features import with_split
-from playlake.skew import lookup, spread, top_per_key
+from playlake.skew import lookup, spread
 from playlake.sources.scratch import materialize
 
 # A term counts for half of its apparent effect once this many training games have it.
 SHRINKAGE_GAMES = 3
-VOTES_PER_TERM = 3
 
 # Votes are added as whole numbers, whose sum does not depend on their order.
 _VOTE_UNITS = 10**12
@@ -56,7 +55,7 @@ def predict_genres(catalog: DataFrame) -> DataFrame:
 
 
 def _votes(train: DataFrame, examples: DataFrame, priors: DataFrame) -> DataFrame:
-    """For each term, the genres whose share among its games most exceeds their share overall."""
+    """For each term, the genres whose share among its games exceeds their share overall."""
 
     def count_by_term(rows: DataFrame, name: str, *keys: str) -> DataFrame:
         by_term = rows.selectExpr("explode(terms) AS term", *keys).groupBy("term", *keys)
@@ -66,5 +65,4 @@ def _votes(train: DataFrame, examples: DataFrame, priors: DataFrame) -> DataFram
     support = count_by_term(train, "support")
     excess = f"(together - support * prior) / (support + {SHRINKAGE_GAMES}) AS excess"
     votes = lookup(lookup(together, support, "term"), priors, "genre").selectExpr("*", excess)
-    order = [F.desc("excess"), "genre"]
-    return top_per_key(votes.where("excess > 0"), ["term"], order, VOTES_PER_TERM)
+    return votes.where("excess > 0")

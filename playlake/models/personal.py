@@ -1,51 +1,33 @@
-"""One boosted rating model per account, learned from that account's ratings alone.
+"""One boosted rating model per account, learned from that account's ratings alone."""
 
-Nearly all accounts rate few games, and a Spark job for each would be far too slow. Their models
-are fitted inside tasks, thousands at a time. An account with more ratings than a task should hold
-gets the distributed learner instead.
-"""
-
-import math
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from playlake.models.features import TRAIN_SHARE, indicator_names, train_validation_split
-from playlake.models.rating import TOP, Boosting, fit_rating_model, top_recommendations
-from playlake.operators.ordering import draw_order
+from playlake.functions.lists import constant
+from playlake.models.features import TRAIN_SHARE, indicator_names
+from playlake.models.grouped_trees import SCORED, grow_in_tasks, grow_on_cluster
+from playlake.models.rating import TOP, Boosting, top_recommendations
+from playlake.operators.ordering import draw_order, running_sum
 from playlake.operators.sheets import GAME_KEY, NUMERIC_FEATURES
-from playlake.session import concurrently, small_frame
-from playlake.skew import lookup, spread, top_per_key, union_all
-from playlake.sources.scratch import materialize
+from playlake.skew import lookup, top_per_key, union_all
+from playlake.sources.scratch import materialize, materialize_and_measure
 
 MIN_RATED_GAMES = 10
 
-# A task gets at most this many rated games of an account, and about as many unrated ones.
-MAX_TASK_GAMES = 10_000
+# An account with more games than this is fitted by many tasks. Its model is the same either way.
+MAX_TASK_GAMES = 50_000
 
 # A slow learner with shallow trees suits the few dozen ratings of a typical account.
 PERSONAL = Boosting(trees=40, max_depth=3, learning_rate=0.1)
 
-_SPLITS_PER_NUMBER = 15
-
-# Fitting gives two kinds of rows: one per game, and one per feature that the model uses.
-_FITTED = pa.schema(
-    {
-        "account_id": pa.int64(),
-        "igdb_id": pa.int64(),
-        "split": pa.string(),
-        "personal_rating": pa.float64(),
-        "pred": pa.float64(),
-        "feature": pa.string(),
-        "importance": pa.float64(),
-    }
-)
-_PREDICTION = (*GAME_KEY, "split", "personal_rating", "pred")
+# Where a tree may cut each number: hours at every step of about 40%, percentages at every fifth.
+CUTS = {
+    "playtime_hours": [0, *(round(2 ** (step / 2), 2) for step in range(-4, 27))],
+    "achievement_progress": list(range(0, 100, 5)),
+    "reviews_percent": list(range(0, 100, 5)),
+}
 
 
 @dataclass(frozen=True)
@@ -58,149 +40,77 @@ class PersonalModels:
 
 
 def fit_personal_models(
-    games: DataFrame,
-    settings: Boosting = PERSONAL,
-    large_settings: Boosting = Boosting(),
-    max_task_games: int = MAX_TASK_GAMES,
+    games: DataFrame, settings: Boosting = PERSONAL, max_task_games: int = MAX_TASK_GAMES
 ) -> PersonalModels:
     """Fit each account with enough ratings on a random 80% of them, and score all its games.
 
-    Accounts with more than `max_task_games` ratings are fitted with `large_settings`.
+    Every label of a training game can be learned. `max_task_games` decides how the work is
+    spread, and has no influence on any result.
     """
-    accounts = materialize(
-        games.groupBy("account_id")
-        .agg(F.expr("count(personal_rating) AS rated"), F.expr("count(*) AS games"))
-        .where(f"rated >= {MIN_RATED_GAMES}")
+    games, found = materialize_and_measure(
+        _split_by_account(games, settings.seed, max_task_games).select(
+            *SCORED[:-1], *NUMERIC_FEATURES, "games", indicator_names().alias("indicators")
+        ),
+        most="coalesce(max(games), 0)",
     )
-    fits_in_task = F.col("rated") <= max_task_games
-    fitted = materialize(
-        union_all(
-            [
-                _fit_in_tasks(games, accounts.where(fits_in_task), settings, max_task_games),
-                *_fit_distributed(games, accounts.where(~fits_in_task), large_settings),
-            ]
-        )
-    )
-    scored = fitted.where("igdb_id IS NOT NULL").select(*_PREDICTION)
+    described = games.select(*SCORED[:-1], "games", _facts().alias("facts"))
+    fits_in_task = F.col("games") <= max_task_games
+    grown = grow_in_tasks(described.where(fits_in_task), settings)
+    if found["most"] > max_task_games:
+        grown = grown.unionByName(grow_on_cluster(described.where(~fits_in_task), settings))
+    grown = materialize(grown)
+
+    scored = grown.where("fact IS NULL").select(*SCORED)
     ranks = top_recommendations(scored).select(*GAME_KEY, "rank")
     errors = scored.groupBy("account_id").agg(
         F.expr("count_if(split = 'train') AS train_rows"),
         F.expr("count_if(split = 'validation') AS validation_rows"),
         F.expr("avg(IF(split = 'validation', abs(personal_rating - pred), NULL)) AS mae"),
     )
-    used = fitted.where("feature IS NOT NULL").select("account_id", "feature", "importance")
-    features = top_per_key(used, ["account_id"], [F.desc("importance"), "feature"], TOP)
+    features = _top_features(games, grown.where("fact IS NOT NULL"))
     return PersonalModels(scored.join(ranks, list(GAME_KEY), "left"), errors, features)
 
 
-def _fit_in_tasks(
-    games: DataFrame, accounts: DataFrame, settings: Boosting, max_task_games: int
-) -> DataFrame:
-    """Cut each account's unrated games into shards, and give every shard all the rated ones.
-
-    Fitting is deterministic, so the shards of an account arrive at the same model.
-    """
-    shards = f"int(greatest(1, ceil((games - rated) / {max_task_games:d})))"
-    shard = f"""explode(IF(personal_rating IS NULL,
-        array(pmod(hash(igdb_id), {shards})), sequence(0, {shards} - 1))) AS shard"""
-    sharded = lookup(games, accounts, "account_id", how="inner").select(
-        *GAME_KEY,
-        *NUMERIC_FEATURES,
-        "personal_rating",
-        F.expr("personal_rating IS NULL AS unrated"),
-        indicator_names().alias("indicators"),
-        draw_order(GAME_KEY, settings.seed)["draw"].alias("draw"),
-        F.expr(shard),
+def _split_by_account(games: DataFrame, seed: int, span_games: int) -> DataFrame:
+    """The games of accounts with enough ratings, with their `split` and the account's `games`."""
+    accounts = (
+        games.groupBy("account_id")
+        .agg(F.expr("count(personal_rating) AS rated"), F.expr("count(*) AS games"))
+        .where(f"rated >= {MIN_RATED_GAMES}")
     )
-    return (
-        spread(sharded, "account_id", "shard")
-        .groupBy("account_id", "shard")
-        .applyInArrow(lambda shard: _fit_shard(shard, settings), from_arrow_schema(_FITTED))
+    drawn = lookup(games, accounts, "account_id", how="inner").withColumns(
+        {"draw": draw_order(GAME_KEY, seed), "counted": F.expr("int(personal_rating IS NOT NULL)")}
     )
+    span = F.floor(F.col("draw.draw") / 2.0**64 * F.col("games") / span_games)
+    placed = running_sum(drawn, ["account_id"], "draw", span, "counted", "place")
+    train = f"place < rated * {TRAIN_SHARE.numerator} DIV {TRAIN_SHARE.denominator}"
+    split = f"IF(counted = 0, 'unrated', IF({train}, 'train', 'validation'))"
+    return placed.withColumn("split", F.expr(split))
 
 
-def _fit_distributed(games: DataFrame, accounts: DataFrame, settings: Boosting) -> list[DataFrame]:
-    """Fit each of these few very large accounts on the whole cluster."""
-    spark, ids = games.sparkSession, [row.account_id for row in accounts.collect()]
-    if not ids:
-        return []
-    # In this order, each fit's scans skip the other accounts' files.
-    games = materialize(lookup(games, accounts, "account_id", how="left_semi").orderBy(*GAME_KEY))
-
-    def fit(account: int) -> DataFrame:
-        own = train_validation_split(games.where(F.col("account_id") == account), settings.seed)
-        model = fit_rating_model(own.where("split = 'train'"), settings)
-        shares = [(account, *share) for share in model.importances().items()]
-        used = small_frame(spark, shares, "account_id bigint, feature string, importance double")
-        return union_all([model.predict(own).select(*_PREDICTION), used])
-
-    return concurrently(spark, fit, ids)
-
-
-def _fit_shard(games: pa.Table, settings: Boosting) -> pa.Table:
-    """Split, fit and score one shard. Shard 0 also returns the rated games and the features."""
-    games = games.sort_by([(name, "ascending") for name in ("unrated", "draw", "igdb_id")])
-    ratings = games["personal_rating"].drop_null().to_numpy()
-    train = int(TRAIN_SHARE * len(ratings))
-    min_leaf = max(2, math.ceil(train * settings.min_leaf_share))
-    features, answers = _split_candidates(games, train, min_leaf)
-    pred, gains = _boost(answers, ratings[:train], min_leaf, settings)
-
-    sizes = [train, len(ratings) - train, len(games) - len(ratings)]
-    split = np.repeat(["train", "validation", "unrated"], sizes)
-    scored = games.append_column("split", [split]).append_column("pred", [pred])
-    parts = [scored.select(_PREDICTION)]
-    if games["shard"][0].as_py() > 0:
-        parts = [parts[0].slice(len(ratings))]
-    elif gains.any():
-        names, which = np.unique(features[gains > 0], return_inverse=True)
-        shares = np.bincount(which, gains[gains > 0]) / gains.sum()
-        account = pa.repeat(games["account_id"][0], len(names))
-        parts.append(pa.table({"account_id": account, "feature": names, "importance": shares}))
-    return pa.concat_tables([_FITTED.empty_table(), *parts], promote_options="default")
-
-
-def _split_candidates(games: pa.Table, train: int, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
-    """The yes/no questions that a tree may ask: the feature of each, and every game's answers.
-
-    The first question is always answered no. A node asks it when no split would help.
-    """
-    features, answers = [""], [np.zeros((len(games), 1), bool)]
-    places = np.arange(1, _SPLITS_PER_NUMBER + 1) * (train - 1) // (_SPLITS_PER_NUMBER + 1)
-    for name in NUMERIC_FEATURES:
-        values = games[name].to_numpy()
-        thresholds = np.unique(np.sort(values[:train])[places])
-        features += [name] * len(thresholds)
-        answers.append(values[:, None] > thresholds)
-    lists = games["indicators"].combine_chunks()
-    support = lists.slice(0, train).flatten().value_counts()
-    common = support.field("values").filter(support.field("counts").to_numpy() >= min_leaf).sort()
-    column = pc.index_in(lists.flatten(), common).fill_null(-1).to_numpy()
-    flags = np.zeros((len(games), len(common)), bool)
-    flags[pc.list_parent_indices(lists).to_numpy()[column >= 0], column[column >= 0]] = True
-    return np.array(features + common.to_pylist(), dtype=object), np.hstack([*answers, flags])
-
-
-def _boost(
-    answers: np.ndarray, ratings: np.ndarray, min_leaf: int, settings: Boosting
-) -> tuple[np.ndarray, np.ndarray]:
-    """Least-squares boosting on the leading rows: every row's prediction, every question's gain."""
-    train, rows = len(ratings), np.arange(len(answers))
-    known = answers[:train].astype(float)
-    pred, gains = np.full(len(answers), ratings.mean()), np.zeros(answers.shape[1])
-    for _ in range(settings.trees):
-        residuals, node = ratings - pred[:train], np.zeros(len(answers), int)
-        for depth in range(settings.max_depth):
-            members = (node[:train] == np.arange(2**depth)[:, None]).astype(float)
-            size, total = members.sum(axis=1, keepdims=True), (members @ residuals)[:, None]
-            yes, yes_total = members @ known, (members * residuals) @ known
-            gain = yes_total**2 / (yes + 1) + (total - yes_total) ** 2 / (size - yes + 1)
-            gain = (gain - total**2 / (size + 1)) * (np.minimum(yes, size - yes) >= min_leaf)
-            best = gain.argmax(axis=1)
-            np.add.at(gains, best, gain.max(axis=1))
-            node = 2 * node + answers[rows, best[node]]
-        leaves = 2**settings.max_depth
-        totals = np.bincount(node[:train], residuals, leaves)
-        steps = totals / (np.bincount(node[:train], minlength=leaves) + 1)
-        pred += settings.learning_rate * steps[node]
-    return pred, gains
+def _facts() -> Column:
+    """A game's indicators, and the cuts that its numbers exceed, as in '>reviews_percent>80.0'."""
+
+    def exceeded(name: str) -> Column:
+        cuts = F.filter(constant(CUTS[name], "array<double>"), lambda cut: F.col(name) > cut)
+        return F.transform(cuts, lambda cut: F.concat(F.lit(f">{name}>"), cut.cast("string")))
+
+    return F.concat("indicators", *map(exceeded, NUMERIC_FEATURES))
+
+
+def _top_features(games: DataFrame, splits: DataFrame) -> DataFrame:
+    """Each account's features with the greatest shares of its gains. Unused ones follow by name."""
+    names = F.explode(F.concat("indicators", F.lit(list(NUMERIC_FEATURES))))
+    feature = "IF(startswith(fact, '>'), split_part(fact, '>', 2), fact) AS feature"
+    # Gains are added as whole numbers, whose sum does not depend on their order.
+    splits = splits.selectExpr("account_id", feature, "CAST(gain AS decimal(38, 0))")
+    gains = (
+        union_all([games.select("account_id", names.alias("feature")), splits])
+        .groupBy("account_id", "feature")
+        .agg(F.expr("double(sum(gain)) AS gain"))
+    )
+    totals = splits.groupBy("account_id").agg(F.expr("double(sum(gain)) AS total"))
+    shares = lookup(gains, totals, "account_id").selectExpr(
+        "account_id", "feature", "coalesce(try_divide(gain, total), 0) AS importance"
+    )
+    return top_per_key(shares, ["account_id"], [F.desc("importance"), "feature"], TOP)

@@ -1,18 +1,18 @@
 """The boosted rating model: fitting, scoring, judging and explaining it."""
 
 import json
-import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.functions.lists import text_array
+from playlake.functions.lists import constant
 from playlake.models.features import SEED, indicator_names
 from playlake.models.training import fit
+from playlake.models.vectors import Vocabulary, sparse_vector
 from playlake.operators.sheets import GAME_KEY, NUMERIC_FEATURES
 from playlake.session import small_frame
 from playlake.skew import top_per_key
@@ -24,55 +24,36 @@ TOP = 25
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the gradient-boosted trees.
-
-    A leaf holds at least `min_leaf_share` of the training games. No tree can then split on a
-    rarer label, so leaving those out changes nothing, and the model has at most
-    (labels per game / `min_leaf_share`) indicators however large the vocabulary grows.
-    """
+    """Settings of the gradient-boosted trees. A leaf needs `min_leaf` games, whatever their total."""
 
     trees: int = 12
     max_depth: int = 3
     learning_rate: float = 0.3
-    min_leaf_share: float = 0.01
+    min_leaf: int = 2
     seed: int = SEED
 
 
-@dataclass(frozen=True)
-class Encoding:
-    """The numeric features and the indicators that make up a game's feature vector, in order."""
-
-    numeric: list[str]
-    indicators: list[str]
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add `features` to rows with the numeric features and the names of their `indicators`."""
-        inputs = self.numeric
-        if self.indicators:
-            flags = CountVectorizerModel.from_vocabulary(
-                self.indicators, inputCol="indicators", outputCol="flags", binary=True
-            )
-            rows, inputs = flags.transform(rows), [*inputs, "flags"]
-        return VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-
-
 @dataclass(frozen=True)
 class RatingModel:
-    """Fitted trees together with the encoding of a game for them."""
+    """Trees fitted on every indicator of the `vocabulary`, followed by the `numeric` features."""
 
-    encoding: Encoding
+    vocabulary: Vocabulary
+    numeric: list[str]
     trees: GBTRegressionModel
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RatingModel":
         """The model that `save` wrote to the folder."""
-        encoding = json.loads(Location(spark, f"{folder}/encoding.json").read_text())
-        return cls(Encoding(**encoding), GBTRegressionModel.load(f"{folder}/trees"))
+        trees = GBTRegressionModel.load(f"{folder}/trees")
+        numeric = json.loads(Location(spark, f"{folder}/numeric.json").read_text())
+        table = spark.read.parquet(f"{folder}/vocabulary")
+        return cls(Vocabulary(table, trees.numFeatures - len(numeric)), numeric, trees)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees and their vocabulary to a folder that does not exist yet."""
         self.trees.save(f"{folder}/trees")
-        Location(spark, f"{folder}/encoding.json").create_text(json.dumps(asdict(self.encoding)))
+        self.vocabulary.table.write.parquet(f"{folder}/vocabulary")
+        Location(spark, f"{folder}/numeric.json").create_text(json.dumps(self.numeric))
 
     def predict(self, games: DataFrame) -> DataFrame:
         """Add `pred` to cleaned games, in a batch or a stream. Unknown labels are ignored."""
@@ -80,14 +61,27 @@ class RatingModel:
         return self.predict_from_indicators(named).drop("indicators")
 
     def predict_from_indicators(self, rows: DataFrame) -> DataFrame:
-        """Add `pred` to rows with the numeric features and the names of their `indicators`."""
-        return self.trees.transform(self.encoding.encode(rows)).select(*rows.columns, "pred")
+        """Add `pred` to rows with the numeric features and the names of their `indicators`.
+
+        Only the indicators that some tree asks about are looked up, so this needs no join.
+        """
+        places = constant(self._asked_about, "map<string, int>")
+        indices = F.array_compact(F.transform("indicators", lambda name: places[name]))
+        cells = F.transform(F.sort_array(indices), lambda index: _cell(index, F.lit(1)))
+        encoded = rows.withColumn("features", _features(cells, self.vocabulary, self.numeric))
+        return self.trees.transform(encoded).select(*rows.columns, "pred")
 
     def importances(self) -> dict[str, float]:
         """Each used feature's share of the reduction in training error."""
-        names = self.encoding.numeric + self.encoding.indicators
-        shares = self.trees.featureImportances.toArray().tolist()
-        return {name: share for name, share in zip(names, shares) if share > 0}
+        shares, first = self.trees.featureImportances, self.vocabulary.size
+        places = self._asked_about | {name: first + i for i, name in enumerate(self.numeric)}
+        return {name: float(shares[index]) for name, index in places.items() if shares[index] > 0}
+
+    @cached_property
+    def _asked_about(self) -> dict[str, int]:
+        """The index of each indicator in a split: no more of them than the trees have nodes."""
+        used = constant(self.trees.featureImportances.indices.tolist(), "array<int>")
+        return dict(self.vocabulary.table.where(F.array_contains(used, F.col("index"))).collect())
 
 
 def fit_rating_model(
@@ -96,16 +90,13 @@ def fit_rating_model(
     extra_features: Sequence[str] = (),
     weight: str | None = None,
 ) -> RatingModel | None:
-    """Regress `personal_rating` on the numeric features and indicators; None without any games."""
+    """Regress `personal_rating` on the numeric features and on every indicator that a game has.
+
+    Each game's squared error counts `weight` times. Without any games there is no model.
+    """
     games = train.count()
     if games == 0:
         return None
-    min_leaf = math.ceil(games * settings.min_leaf_share)
-    named = train.withColumn("indicators", indicator_names())
-    support = named.select(F.explode("indicators").alias("feature")).groupBy("feature").count()
-    vocabulary = sorted(row.feature for row in support.where(F.col("count") >= min_leaf).collect())
-    encoding = Encoding([*NUMERIC_FEATURES, *extra_features], vocabulary)
-
     learner = GBTRegressor(
         labelCol="personal_rating",
         predictionCol="pred",
@@ -113,15 +104,19 @@ def fit_rating_model(
         maxIter=settings.trees,
         maxDepth=settings.max_depth,
         stepSize=settings.learning_rate,
-        minInstancesPerNode=min_leaf,
+        minInstancesPerNode=settings.min_leaf,
         seed=settings.seed,
     )
-    columns = [*GAME_KEY, "features", "personal_rating"]
+    carried, numeric = [*GAME_KEY, "personal_rating"], [*NUMERIC_FEATURES, *extra_features]
     if weight:
         learner.setWeightCol(weight)
-        columns.append(weight)
-    examples = encoding.encode(named).select(columns)
-    return RatingModel(encoding, fit(learner, examples, games, GAME_KEY))
+        carried.append(weight)
+    entries = train.select(*carried, *numeric, F.explode_outer(indicator_names()).alias("feature"))
+    vocabulary = Vocabulary.of(entries)
+    examples = vocabulary.cells(entries, [*carried, *numeric]).select(
+        *carried, _features(F.col("cells"), vocabulary, numeric).alias("features")
+    )
+    return RatingModel(vocabulary, numeric, fit(learner, examples, games, GAME_KEY))
 
 
 def predict_ratings(model: RatingModel | None, games: DataFrame) -> DataFrame:
@@ -141,19 +136,37 @@ def validation_error(model: RatingModel | None, games: DataFrame) -> DataFrame:
     """One row: the sizes of the three sets, the number of features, and the validation error.
 
     `mae` is the model's mean absolute error, and `baseline_mae` that of the training mean.
+    `feature_count` includes the indicators that no training game has, and that so cannot matter.
     """
-    numeric = len(model.encoding.numeric if model else NUMERIC_FEATURES)
+    numeric = len(model.numeric if model else NUMERIC_FEATURES)
     indicators = games.select(F.explode(indicator_names())).distinct().agg(F.count("*"))
-    scored = model.predict(games) if model else games.selectExpr("*", "double(NULL) AS pred")
-    errors = with_baseline(scored, games).selectExpr(
-        "count_if(split = 'train') AS train_rows",
-        "count_if(split = 'validation') AS validation_rows",
-        "count_if(split = 'unrated') AS unrated_rows",
-        "avg(IF(split = 'validation', abs(personal_rating - pred), NULL)) AS mae",
-        "avg(IF(split = 'validation', abs(personal_rating - baseline), NULL)) AS baseline_mae",
+    held_out = with_baseline(predict_ratings(model, games.where("split = 'validation'")), games)
+    errors = held_out.agg(F.struct(*map(F.expr, _mean_errors("personal_rating"))))
+    sizes = games.selectExpr(
+        *(f"count_if(split = '{s}') AS {s}_rows" for s in ("train", "validation", "unrated"))
+    )
+    return sizes.withColumns(
+        {"feature_count": indicators.scalar() + numeric, "errors": errors.scalar()}
+    ).selectExpr("* EXCEPT (errors)", "errors.*")
+
+
+def error_by_label(model: RatingModel | None, games: DataFrame) -> DataFrame:
+    """How the model fits the rated games of each indicator, which shows the tastes that it misses.
+
+    Every indicator of the split `games` has a row; its errors are over validation games alone.
+    """
+    labelled = with_baseline(predict_ratings(model, games), games).select(
+        *("split", "personal_rating", "pred", "baseline"),
+        F.explode(indicator_names()).alias("feature"),
+    )
+    return labelled.groupBy("feature").agg(
+        F.expr("count(personal_rating) AS rated_count"),
+        F.expr("count_if(split = 'train') AS train_count"),
+        F.expr("count_if(split = 'validation') AS validation_count"),
+        F.expr("avg(personal_rating) AS mean_rating"),
+        F.expr("avg(IF(split = 'unrated', NULL, pred)) AS mean_pred"),
+        *map(F.expr, _mean_errors("IF(split = 'validation', personal_rating, NULL)")),
     )
-    feature_count = (indicators.scalar() + numeric).alias("feature_count")
-    return errors.select(*errors.columns[:3], feature_count, "mae", "baseline_mae")
 
 
 def top_recommendations(scored: DataFrame, limit: int = TOP) -> DataFrame:
@@ -168,7 +181,7 @@ def top_features(model: RatingModel | None, games: DataFrame, limit: int = TOP)
     if model:
         names = games.select(F.explode(indicator_names()).alias("feature")).distinct()
         first = [row.feature for row in names.orderBy("feature").take(limit)]
-        shares = dict.fromkeys(first + model.encoding.numeric, 0.0) | model.importances()
+        shares = dict.fromkeys(first + model.numeric, 0.0) | model.importances()
         ranked = sorted(shares.items(), key=lambda item: (-item[1], item[0]))[:limit]
     rows = [(rank, *feature) for rank, feature in enumerate(ranked, start=1)]
     return small_frame(games.sparkSession, rows, "rank int, feature string, importance double")
@@ -187,9 +200,9 @@ def explain_recommendations(
     if model is None:
         blank = ["0 AS reason_rank", "string(NULL) AS feature", "double(NULL) AS lift"]
         return recommended.selectExpr(*shown, *blank)
-    numeric = model.encoding.numeric
+    numeric = model.numeric
     typical = train.agg(*(F.avg(name).alias(name) for name in numeric)).first()
-    used = text_array(model.importances())
+    used = constant(list(model.importances()), "array<string>")
     candidates = F.concat(F.lit(numeric), F.array_intersect(indicator_names(), used))
     tried = recommended.select("*", F.explode(candidates).alias("feature"))
     without = tried.withColumnRenamed("pred", "full").withColumns(
@@ -214,3 +227,16 @@ def explain_recommendations(
             "-reason.loss AS lift",
         )
     )
+
+
+def _mean_errors(rating: str) -> list[str]:
+    return [f"avg(abs({rating} - pred)) AS mae", f"avg(abs({rating} - baseline)) AS baseline_mae"]
+
+
+def _cell(index: Column, value: Column) -> Column:
+    return F.struct(index.alias("index"), value.cast("double").alias("value"))
+
+
+def _features(cells: Column, vocabulary: Vocabulary, numeric: Sequence[str]) -> Column:
+    numbers = (_cell(F.lit(vocabulary.size + i), F.col(name)) for i, name in enumerate(numeric))
+    return sparse_vector(F.concat(cells, F.array(*numbers)), vocabulary.size + len(numeric))

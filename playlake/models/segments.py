@@ -1,22 +1,18 @@
 """Clustering accounts by the tags of the apps they own."""
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Interaction, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.models.features import SEED
 from playlake.models.training import fit
+from playlake.models.vectors import Vocabulary, sparse_vector
 from playlake.skew import lookup
 from playlake.sources.scratch import materialize, materialize_and_measure
 
 SEGMENTS = 8
 MIN_TAGGED_APPS = 3
 
-# For clustering, tags are hashed into this many dimensions. Distances use the tags themselves.
-HASHED_TAGS = 2048
-
 
 def segment_accounts(owned: DataFrame, app_tags: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Give each account with enough tagged apps a k-means `segment`, and its `distance` from it.
@@ -60,26 +56,18 @@ def _profiles(owned: DataFrame, app_tags: DataFrame) -> DataFrame:
     return (
         counts.withColumn("app_count", app_count)
         .where(f"tag IS NOT NULL AND app_count >= {MIN_TAGGED_APPS}")
-        .selectExpr("account_id", "app_count", "tag", "apps", "apps / app_count AS share")
+        .selectExpr("account_id", "app_count", "tag", "apps / app_count AS share")
     )
 
 
 def _assign(profiles: DataFrame, segments: int) -> DataFrame:
-    """Each account's segment. An account's tags fit in a row, as its library did when it landed."""
-    libraries = profiles.groupBy("account_id").agg(
-        F.expr("flatten(collect_list(array_repeat(tag, int(apps)))) AS tags"),
-        F.expr("1 / max(app_count) AS per_app"),
-    )
-    sparse_shares = PipelineModel(
-        [
-            HashingTF(inputCol="tags", outputCol="hashed", numFeatures=HASHED_TAGS),
-            # Only gives the dimensions the names that the product below insists on.
-            VectorAssembler(inputCols=["hashed"], outputCol="counts"),
-            Interaction(inputCols=["per_app", "counts"], outputCol="point"),
-        ]
+    """Each account's segment, by k-means over one dimension per tag."""
+    entries = profiles.withColumnRenamed("tag", "feature")
+    tags = Vocabulary.of(entries)
+    points = tags.cells(entries, ["account_id"], "share").select(
+        "account_id", sparse_vector(F.col("cells"), tags.size).alias("point")
     )
-    points = sparse_shares.transform(libraries).select("account_id", "point")
-    points, counts = materialize_and_measure(points.withMetadata("point", {}), accounts="count(*)")
+    points, counts = materialize_and_measure(points, accounts="count(*)")
     if counts["accounts"] == 0:
         return points.selectExpr("account_id", "0 AS segment")
     learner = KMeans(k=segments, featuresCol="point", predictionCol="segment", seed=SEED)

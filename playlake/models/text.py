@@ -1,9 +1,8 @@
 """Predicting ratings from what is known of a game before anyone has played or reviewed it.
 
-Words and labels are hashed into a fixed number of features, so no vocabulary is ever gathered.
+Every word and label of a training game has a weight of its own.
 """
 
-from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +12,10 @@ from playlake.functions.titles import words
 from playlake.models.features import indicator_names
 from playlake.models.rating import predict_ratings
 from playlake.models.training import fit
+from playlake.models.vectors import Vocabulary, sparse_vector
 from playlake.operators.sheets import GAME_KEY
 from playlake.sources.scratch import materialize_and_measure
 
-HASHED_FEATURES = 1 << 16
-
 # The ridge penalty: a word counts for half of its apparent effect once this many games have it.
 SHRINKAGE_GAMES = 30
 MAX_ITERATIONS = 20
@@ -30,12 +28,13 @@ def predict_from_descriptions(games: DataFrame) -> DataFrame:
         prefixed("title", words("title")),
         indicator_names(),
     )
-    hasher = HashingTF(
-        inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True
-    )
-    described = games.select(*GAME_KEY, "split", "personal_rating", terms.alias("terms"))
+    carried = [*GAME_KEY, "split", "personal_rating"]
+    entries = games.select(*carried, F.explode_outer(terms).alias("feature"))
+    vocabulary = Vocabulary.of(entries.where("split = 'train'"))
+    features = sparse_vector(F.col("cells"), vocabulary.size).alias("features")
     encoded, counts = materialize_and_measure(
-        hasher.transform(described).drop("terms"), train="count_if(split = 'train')"
+        vocabulary.cells(entries, carried).select(*carried, features),
+        train="count_if(split = 'train')",
     )
     if counts["train"] == 0:
         return predict_ratings(None, encoded).drop("features")
