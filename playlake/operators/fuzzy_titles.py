@@ -1,89 +1,85 @@
-"""Matching titles to the closest name in the whole catalog, despite misspellings and capitals."""
+"""Matching titles to the closest name in the whole catalog, despite misspellings and capitals.
+
+A score limits how many characters may be deleted and inserted on the way from a title to a name of
+a given length. Cut the title into one piece more than that, and the name must hold some piece
+unchanged, close to where the title has it (Li, Deng, Wang and Feng, 2011). Looking up those pieces
+therefore misses no name.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.titles import clean_title, title_similarity
-from playlake.skew import lookup, never_broadcast, spread, top_per_key
-from playlake.sources.scratch import materialize_all
+from playlake.skew import lookup, never_broadcast, spread
+from playlake.sources.scratch import materialize, materialize_all
 
 MIN_SCORE = 85
 
-# Texts are cut into overlapping pieces of these lengths. Short pieces survive a misspelling in a
-# short title, and long ones stay rare in a large catalog.
-GRAM_LENGTHS = (4, 7, 12)
-
-# A title is looked up by the rarest few pieces from each of several stretches of it, so that a
-# misspelling or an added word spoils only the lookups of its own stretch.
-STRETCHES = 4
-PROBES_PER_STRETCH = 2
-
-# A piece in this many more names than the title's rarest, like those of "Deluxe Edition", does not
-# tell which game is meant. Looking it up would pair all such titles with all such names.
-STOCK_PHRASE_MARGIN = 100
+# Most misspelt titles are this close to their name. They are settled first, by long and rare pieces.
+_CLOSE_SCORE = 93
 
 
 def closest_names(titles: DataFrame, catalog: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
-    """For each distinct title, the most similar game found with at least `min_score`, or nulls.
+    """For each distinct title, the most similar game if it scores at least `min_score`, or nulls.
 
-    Case and trademark signs are ignored. A title equal to a name always finds it. Other titles
-    are scored, exactly, against all the names that share one of their rarest pieces, which can
-    miss a name that differs from the title throughout.
+    Case and trademark signs are ignored. Ties go to the lowest id.
     """
     titles = titles.select("title", F.lower(clean_title("title")).alias("text"))
-    names = catalog.groupBy(F.lower(clean_title("name")).alias("text")).agg(
+    names = catalog.groupBy(F.lower(clean_title("name")).alias("name")).agg(
         F.expr("min(igdb_id) AS igdb_id")
     )
-    titles, names = materialize_all(titles, names.where("text != ''"))
+    titles, names = materialize_all(titles, names.where("name != ''"))
 
-    inexact = titles.select("text").distinct().join(names, "text", "left_anti")
-    near = (
-        _candidates(inexact, names, min_score)
-        .withColumn("score", title_similarity("text", "name"))
-        .groupBy("text")
-        .agg(F.expr("max(struct(score, igdb_id)) AS hit"))
-        .where(f"hit.score >= {min_score:d}")
-        .select("text", "hit.igdb_id", "hit.score")
-    )
-    matches = names.selectExpr("*", "100 AS score").unionByName(near)
+    matches = names.selectExpr("name AS text", "igdb_id", "100 AS score")
+    for floor in sorted({max(_CLOSE_SCORE, min_score), min_score}, reverse=True):
+        waiting = titles.select("text").distinct().join(matches, "text", "left_anti")
+        best = (
+            lookup(name_candidates(waiting, names, floor), names, "igdb_id")
+            .withColumn("score", title_similarity("text", "name"))
+            .groupBy("text")
+            .agg(F.expr("max(struct(score, ~igdb_id AS id)) AS hit"))
+            .selectExpr("text", "~hit.id AS igdb_id", "hit.score")
+        )
+        matches = matches.unionByName(materialize(best.where(F.col("score") >= floor)))
     return lookup(titles, matches, "text").select("title", "igdb_id", "score")
 
 
-def _candidates(texts: DataFrame, names: DataFrame, min_score: int) -> DataFrame:
-    postings = _grams(names).select("gram", "igdb_id")
-    frequencies = postings.groupBy("gram").agg(F.expr("count(*) AS frequency"))
-    known = lookup(_grams(texts), never_broadcast(frequencies), "gram", how="inner")
-    per_text = "OVER (PARTITION BY text)"
-    probes = (
-        top_per_key(known, ["text", "stretch"], ["frequency", "gram"], PROBES_PER_STRETCH)
-        .selectExpr(
-            "*",
-            f"min(frequency) {per_text} AS rarest",
-            # A text that meets the catalog in one stretch only is far from every name.
-            f"min(stretch) {per_text} < max(stretch) {per_text} AS promising",
-        )
-        .where(f"promising AND frequency <= rarest + {STOCK_PHRASE_MARGIN}")
+def name_candidates(texts: DataFrame, names: DataFrame, min_score: int) -> DataFrame:
+    """Pairs of `text` and `igdb_id`, among them all whose `name` scores at least `min_score`."""
+    names = names.withColumn("length", F.length("name").cast("long"))
+    probes = materialize(_probes(texts, names.select("length").distinct(), min_score))
+    asked = never_broadcast(probes.select("length", "start", "width").distinct())
+    postings = lookup(names, asked, "length", how="inner").selectExpr(
+        "igdb_id", "xxhash64(length, start, substring(name, start + 1, width)) AS key"
     )
-    hits = lookup(probes, never_broadcast(postings), "gram", how="inner")
-    found = hits.select("text", "igdb_id").distinct()
-    # Even if the shorter text lay wholly within the longer, the score could not exceed this.
-    ceiling = "200 * least(length(text), length(name)) / (length(text) + length(name))"
-    named = lookup(found, names.withColumnRenamed("text", "name"), "igdb_id")
-    return named.where(f"{ceiling} >= {min_score - 0.5}")
+    hits = lookup(probes.select("text", "key"), never_broadcast(postings), "key", how="inner")
+    return hits.select("text", "igdb_id").distinct()
+
 
+def _probes(texts: DataFrame, lengths: DataFrame, min_score: int) -> DataFrame:
+    """Each piece of each text, with every `start` that it could have in a name of each `length`.
 
-def _grams(texts: DataFrame) -> DataFrame:
-    """One row per piece of each text: its hash and its stretch. Padding marks the two ends."""
+    Some unchanged piece has exactly as many edits before it as pieces, which limits its shift.
+    """
+    # Scores are rounded, so this many two-hundredths of both texts must be common to them.
+    share = 2 * min_score - 1
+    shortest, longest = f"size * {share} DIV {400 - share}", f"size * {400 - share} DIV {share}"
+    sized = texts.selectExpr("text", "bigint(length(text)) AS size").selectExpr(
+        "*", f"explode(sequence({shortest}, {longest})) AS length"
+    )
+    inserted = "sequence(greatest(piece - size + common, 0), least(piece, length - common))"
     return (
-        spread(texts, "text")
-        .selectExpr("*", "concat('  ', text, '  ') AS padded")
-        .selectExpr("*", f"explode(array{GRAM_LENGTHS}) AS width")
-        .selectExpr("*", "length(padded) - width + 1 AS pieces")
-        .where("pieces > 0")
-        .selectExpr("*", "explode(sequence(0, pieces - 1)) AS start")
+        spread(lookup(sized, lengths, "length", how="left_semi"), "text", "length")
+        .selectExpr("*", f"((size + length) * {share} + 399) DIV 400 AS common")
+        .where("common <= least(size, length)")
+        .selectExpr("*", "size + length - 2 * common + 1 AS pieces")
+        .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
+        .selectExpr("*", "int(piece * size DIV pieces) AS first", f"explode({inserted}) AS inserted")
+        .selectExpr(
+            *("text", "length", "first", "int(first + 2 * inserted - piece) AS start"),
+            "int((piece + 1) * size DIV pieces - first) AS width",
+        )
         .selectExpr(
-            *texts.columns,
-            "xxhash64(substring(padded, start + 1, width)) AS gram",
-            f"start * {STRETCHES} DIV pieces AS stretch",
+            "* EXCEPT (first)", "xxhash64(length, start, substring(text, first + 1, width)) AS key"
         )
     )

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from playlake.operators import legacy, title_matching
 from playlake.operators.fuzzy_titles import closest_names
 from playlake.queries import matching
@@ -122,7 +124,20 @@ def test_misspelt_titles_find_the_closest_name(spark):
         assert game is None or 85 <= reported == score(title, names[game])
     best = {title: max(score(title, name) for name in names) for title in near}
     findable = [title for title in near if best[title] >= 85]
-    assert sum(found[title][1] == best[title] for title in findable) >= 0.9 * len(findable) > 30
+    assert sum(found[title][1] == best[title] for title in findable) == len(findable) > 30
+
+
+@pytest.mark.parametrize("min_score", [60, 85])
+def test_no_close_name_is_missed_among_short_and_crowded_ones(spark, min_score):
+    chance = random.Random(5)
+    texts = ["".join(chance.choices("ab ", k=chance.randint(1, 16))) for _ in range(700)]
+    names, titles = ["limbo", *texts[:550]], {"limo", *texts[550:]}
+    expected = []
+    for title in sorted(titles):
+        score, game = max((plain_similarity(title, name), -i) for i, name in enumerate(names))
+        expected.append((title, -game, score) if score >= min_score else (title, None, None))
+    assert ("limo", 0, 89) in expected
+    assert rows(closest_names(*titles_and_catalog(spark, titles, names), min_score)) == expected
 
 
 def test_older_databases_held_one_page_and_tenfold_seconds(spark, landing):
