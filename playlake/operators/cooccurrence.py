@@ -1,29 +1,44 @@
-"""Exact counts of the baskets that two items share, without listing the pairs in a basket.
+"""Exact counts of the baskets that two items share, without shuffling a row per pair.
 
-A collector's library of 5,000 apps holds 25 million pairs. Here it is instead sent, as one array,
-to the blocks that look after its items. A block tallies the partners of one item at a time (the
-"stripes" of Lin and Dyer, 2010) and passes on only those that qualify.
+Items are dealt to groups, and each two groups make a tile of the symmetric matrix of counts. Equal
+baskets are merged first. Ordinary ones are then tallied where they lie (the "stripes" of Lin and
+Dyer, 2010), and each task sends a tile its partial sums in packed arrays. A collector's library of
+5,000 apps holds 12 million pairs, so it sends each tile just its items in the tile's two groups.
+A tile adds all that up and passes on only the pairs that qualify.
 
-Blocks are bounded. Their number grows with the data, and an item in too many baskets for one block
-is cut into shards, whose tallies are added up afterwards.
+A popular item lies in many tiles and is summed before it is sent, so it makes none of them hot.
 """
 
+from collections.abc import Iterable, Iterator
+from math import ceil, isqrt, sqrt
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.session import shuffle_partitions
-from playlake.skew import lookup, top_per_key
-from playlake.sources.scratch import materialize
+from playlake.skew import lookup, never_broadcast, spread, top_per_key, union_all
+from playlake.sources.scratch import materialize, materialize_and_measure
+
+# A tile holds at most about the square of this many distinct pairs.
+TILE_ITEMS = 1024
+
+# A basket with more items than this is a collector's.
+COLLECTOR_ITEMS = 128
 
-# About how many basket entries a block, or one shard of an item, is given to tally.
-BLOCK_ENTRIES = 1_000_000
+_PAIRS_AT_ONCE = 1 << 20
+
+_PAIR = ("item", "item_count", "partner", "partner_count")
+_TILE = ("item_group", "partner_group")
 
 
 def partner_counts(
-    baskets: DataFrame, min_shared: int, top: int | None = None, block_entries: int = BLOCK_ENTRIES
+    baskets: DataFrame,
+    min_shared: int,
+    top: int | None = None,
+    tile_items: int = TILE_ITEMS,
+    collector_items: int = COLLECTOR_ITEMS,
 ) -> DataFrame:
     """For each item, the other items that share at least `min_shared` baskets with it.
 
@@ -32,40 +47,47 @@ def partner_counts(
         min_shared: The fewest shared baskets for which a pair is reported.
         top: Report only each item's best partners by Jaccard similarity, with their `rank`. Ties
             go to the lower partner.
-        block_entries: The work given to one block.
+        tile_items: The size of a tile. It has no influence on the result.
+        collector_items: Where collectors begin. Nor has this.
 
     Returns:
         `item`, `partner`, the baskets `shared`, those of each (`item_count`, `partner_count`),
         their `jaccard`, and their `lift` over chance among the baskets that are not empty.
         Without `top`, every pair appears in both directions.
     """
-    baskets = materialize(baskets.select("basket", "items")).where("size(items) > 0")
-    size_classes = (
-        baskets.groupBy(F.expr("floor(log2(size(items)))"))
-        .agg(
-            F.expr("count(*) AS baskets"),
-            F.expr("max(size(items)) AS size"),
-            F.expr("sum(size(items)) AS entries"),
-        )
-        .collect()
+    equal = baskets.where("size(items) > 0").groupBy(F.sort_array("items").alias("items"))
+    distinct, totals = materialize_and_measure(
+        equal.agg(F.expr("min(basket) AS basket"), F.expr("count(*) AS copies")),
+        baskets="coalesce(sum(copies), 0)",
+        pairs="coalesce(sum(pow(size(items), 2)), 0)",
+    )
+    entries = distinct.selectExpr("basket", "copies", "explode(items) AS item")
+    counts = entries.groupBy("item").agg(F.expr("sum(copies) AS count"))
+    items, found = materialize_and_measure(counts.where(f"count >= {min_shared:d}"), n="count(*)")
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    groups = max(ceil(min(found["n"], sqrt(totals["pairs"])) / tile_items), isqrt(2 * cores))
+    entry = f"struct(pmod(hash(item), {groups}) AS group, item, count)"
+    lists = materialize(
+        spread(lookup(never_broadcast(entries), items, "item", how="inner"), "basket")
+        .groupBy("basket", "copies")
+        .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
     )
-    blocks = _block_count(baskets.sparkSession, size_classes, block_entries)
-    kind = baskets.schema["items"].dataType.elementType.simpleString()
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _qualifying(_tile_sums(batches, min_shared), min_shared, top).to_batches()
+
+    kind = items.schema["item"].dataType.simpleString()
+    fields = dict(zip((*_PAIR, "shared"), (kind, "bigint", kind, "bigint", "bigint")))
+    collects = F.size("entries") > collector_items
+    sent = union_all([_partial_sums(lists.where(~collects), fields), _slices(lists.where(collects))])
     pairs = (
-        _copies_for_blocks(baskets, blocks, block_entries, min_shared)
-        .groupBy("block")
-        .applyInArrow(
-            lambda block: _tally_block(block, min_shared, top),
-            f"item {kind}, partner {kind}, shared bigint, item_count bigint, partner_count bigint",
-        )
-        .groupBy("item", "partner", "item_count", "partner_count")
-        .agg(F.expr("sum(shared) AS shared"))
-        .where(f"shared >= {min_shared:d}")
+        spread(sent, *_TILE)
+        .groupBy(*_TILE)
+        .applyInArrow(finish, ", ".join(map(" ".join, fields.items())))
         .selectExpr(
             "*",
             "shared / (item_count + partner_count - shared) AS jaccard",
-            f"""shared * {sum(group.baskets for group in size_classes)}D
-                / (double(item_count) * partner_count) AS lift""",
+            f"shared * {totals['baskets']}D / (double(item_count) * partner_count) AS lift",
         )
     )
     if top is None:
@@ -73,88 +95,122 @@ def partner_counts(
     return top_per_key(pairs, ["item"], [F.desc("jaccard"), "partner"], top)
 
 
-def _copies_for_blocks(
-    baskets: DataFrame, blocks: int, block_entries: int, min_shared: int
-) -> DataFrame:
-    """One row per basket and `block` that looks after one of its items.
+def _partial_sums(lists: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """For each tile, a task's distinct pairs and how many of its baskets they have `shared`."""
 
-    Each array has an element per item common enough to matter: the `item`, its `count` of baskets,
-    whether it is `whole` or cut into shards, and the `owner` block that tallies it for this basket.
-    """
-    entries = baskets.selectExpr("basket", "size(items) AS size", "explode(items) AS item")
-    shards = f"greatest(1, ceil((sum(size) - max(size)) / {block_entries:d})) AS shards"
-    items = entries.groupBy("item").agg(F.expr("count(*) AS count"), F.expr(shards))
-    owner = f"int(pmod(hash(item) + pmod(xxhash64(basket), shards), {blocks})) AS owner"
-    entry = f"IF(count >= {min_shared:d}, struct(item, count, shards = 1 AS whole, {owner}), NULL)"
-    return (
-        lookup(entries, items, "item")
-        .groupBy("basket")
-        .agg(F.expr(f"collect_list({entry}) AS entries"))
-        .select("entries.item", "entries.count", "entries.whole", "entries.owner")
-        .selectExpr("*", "explode(array_distinct(owner)) AS block")
-        .repartitionById(min(blocks, shuffle_partitions(baskets.sparkSession)), "block")
-    )
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (part for batch in batches for part in _pairs(pa.table(batch), within=True))
+        for sums in _sums(pairs, flush_at=_PAIRS_AT_ONCE):
+            tiles = sums.group_by(_TILE, use_threads=False)
+            packed = tiles.aggregate([(name, "list") for name in fields])
+            yield from packed.rename_columns([*_TILE, *fields]).to_batches()
 
+    packed = [*(f"{name} int" for name in _TILE), *(f"{n} array<{k}>" for n, k in fields.items())]
+    sides = lists.selectExpr(
+        "copies",
+        *_as_side("item"),
+        *_as_side("partner"),
+        *(f"entries.group AS {name}" for name in _TILE),
+    )
+    return sides.mapInArrow(tally, ", ".join(packed))
 
-def _block_count(spark: SparkSession, size_classes: list[Row], block_entries: int) -> int:
-    """Enough blocks that each gets about `block_entries` entries, besides the largest basket.
 
-    A basket goes to at most as many blocks as it has items.
-    """
-    allowed = block_entries + max((group.size for group in size_classes), default=0)
-    blocks = spark.sparkContext.defaultParallelism
-    while sum(group.entries * min(group.size, blocks) for group in size_classes) > allowed * blocks:
-        blocks *= 2
-    return blocks
-
-
-def _tally_block(block: pa.Table, min_shared: int, top: int | None) -> pa.Table:
-    """Tally the partners of every item, or shard of one, that this block looks after."""
-    entries = {name: pc.list_flatten(block[name]) for name in ("item", "count", "whole", "owner")}
-    basket_of = np.repeat(np.arange(len(block)), pc.list_value_length(block["item"]))
-    names = pc.unique(entries["item"]).sort()
-    codes = pc.index_in(entries["item"], names).to_numpy()
-    counts, whole = np.zeros(len(names), np.int64), np.zeros(len(names), bool)
-    counts[codes], whole[codes] = entries["count"].to_numpy(), entries["whole"].to_numpy()
-    _, contents = _sorted_groups(basket_of, codes)
-    own = entries["owner"].to_numpy() == block["block"][0].as_py()
-
-    found = []
-    for item, holders in zip(*_sorted_groups(codes[own], basket_of[own])):
-        needed = min_shared if whole[item] else 1
-        partners, shared = _stripe([contents[basket] for basket in holders], needed)
-        keep = np.flatnonzero((shared >= needed) & (partners != item))
-        if top and whole[item] and len(keep) > top:
-            jaccard = shared[keep] / (counts[item] + counts[partners[keep]] - shared[keep])
-            keep = keep[np.argsort(-jaccard, kind="stable")[:top]]
-        found.append((np.full(len(keep), item), partners[keep], shared[keep]))
-    items, partners, shared = map(np.concatenate, zip(*found))
-    return pa.table(
-        {
-            "item": names.take(items),
-            "partner": names.take(partners),
-            "shared": shared,
-            "item_count": counts[items],
-            "partner_count": counts[partners],
-        }
+def _slices(lists: DataFrame) -> DataFrame:
+    """For each tile, every basket's items in the one group, those in the other, and its `copies`."""
+    by_group = (
+        lists.selectExpr("basket", "copies", "explode(entries) AS entry")
+        .groupBy("basket", "copies", "entry.group")
+        .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
     )
+    items, partners = (
+        by_group.selectExpr("basket", "copies", f"group AS {side}_group", *_as_side(side))
+        for side in ("item", "partner")
+    )
+    both = lookup(items, never_broadcast(partners.drop("copies")), "basket", how="inner")
+    return both.where("item_group <= partner_group").drop("basket")
+
 
+def _as_side(side: str) -> list[str]:
+    return [f"entries.item AS {side}", f"entries.count AS {side}_count"]
 
-def _stripe(baskets: list[np.ndarray], needed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The items of these sorted baskets that may be in `needed` of them, and in how many they are.
 
-    An item in two baskets is in one besides the largest. So the largest is only probed, never
-    read through, and a single huge basket costs no more than its size.
+def _tile_sums(batches: Iterator[pa.RecordBatch], min_shared: int) -> pa.Table:
+    """The counts of one tile.
+
+    A basket that is too rare to make a pair qualify only adds to pairs that others have. The
+    largest such basket is therefore probed and not multiplied out, and costs only its size.
     """
-    if needed == 1 or len(baskets) == 1:
-        return np.unique(np.concatenate(baskets), return_counts=True)
-    *others, largest = sorted(baskets, key=len)
-    items, shared = np.unique(np.concatenate(others), return_counts=True)
-    return items, shared + (largest.take(largest.searchsorted(items), mode="clip") == items)
-
-
-def _sorted_groups(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct keys in order, and the sorted values of each."""
-    order = np.lexsort((values, keys))
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return distinct, np.split(values[order], starts[1:])
+    held = []
+
+    def parts() -> Iterator[pa.Table]:
+        for rows in map(pa.table, batches):
+            partial = rows.filter(rows["copies"].is_null())
+            yield pa.table({name: pc.list_flatten(partial[name]) for name in (*_PAIR, "shared")})
+            slices = pa.concat_tables([*held, rows.select([*_PAIR, "copies"]).drop_null()])
+            areas = _lengths(slices["item"]) * _lengths(slices["partner"])
+            areas *= slices["copies"].to_numpy() < min_shared
+            if areas.any():
+                largest = np.arange(len(areas)) == areas.argmax()
+                held[:], slices = [slices.filter(largest)], slices.filter(~largest)
+            yield from _pairs(slices, within=rows[_TILE[0]][0] == rows[_TILE[1]][0])
+
+    (sums,) = _sums(parts())
+    for basket in held:
+        inside = (pc.is_in(sums[side], basket[side][0].values) for side in ("item", "partner"))
+        shared = pc.add(sums["shared"], pc.if_else(pc.and_(*inside), basket["copies"][0], 0))
+        sums = sums.drop_columns("shared").append_column("shared", shared)
+    return sums
+
+
+def _pairs(rows: pa.Table, within: bool) -> Iterator[pa.Table]:
+    """Each row's items with its partners; `within` one list, only with those that come later."""
+    lists = {name: pc.list_flatten(rows[name]) for name in rows.column_names if name != "copies"}
+    row = np.repeat(np.arange(len(rows)), _lengths(rows["item"]))
+    partners = _lengths(rows["partner"])
+    stops = np.cumsum(partners)[row]
+    stripes = stops - np.arange(1, len(row) + 1) if within else partners[row]
+    cuts = np.flatnonzero(np.diff(np.cumsum(stripes) // _PAIRS_AT_ONCE)) + 1
+    for some in np.split(np.arange(len(row)), cuts):
+        item = np.repeat(some, stripes[some])
+        partner = np.repeat(stops[some] - np.cumsum(stripes[some]), stripes[some])
+        partner += np.arange(len(item))
+        taken = {n: v.take(item if n.startswith("item") else partner) for n, v in lists.items()}
+        yield pa.table({**taken, "shared": rows["copies"].take(row[item])})
+
+
+def _sums(parts: Iterable[pa.Table], flush_at: float = np.inf) -> Iterator[pa.Table]:
+    """Add up `shared` per pair as the parts arrive, starting afresh at `flush_at` distinct pairs."""
+
+    def merged() -> pa.Table:
+        table = pa.concat_tables(waiting)
+        keys = table.column_names[:-1]
+        sums = table.group_by(keys, use_threads=False).aggregate([("shared", "sum")])
+        return sums.rename_columns(table.column_names)
+
+    waiting, unmerged = [], 0
+    for part in parts:
+        waiting.append(part)
+        unmerged += len(part)
+        if unmerged >= _PAIRS_AT_ONCE:
+            waiting, unmerged = [merged()], 0
+            if len(waiting[0]) >= flush_at:
+                yield waiting.pop()
+    if waiting:
+        yield merged()
+
+
+def _qualifying(sums: pa.Table, min_shared: int, top: int | None) -> pa.Table:
+    """A tile's pairs in both directions, but for those that cannot be among an item's best."""
+    sums = sums.filter(pc.field("shared") >= min_shared)
+    mirrored = sums.select([*_PAIR[2:], *_PAIR[:2], "shared"]).rename_columns(sums.column_names)
+    pairs = pa.concat_tables([sums, mirrored]).combine_chunks()
+    if top is None:
+        return pairs
+    shared, one, other = (pairs[name].to_numpy() for name in ("shared", *_PAIR[1::2]))
+    item, partner = (pc.rank(pairs[side], tiebreaker="min").to_numpy() for side in _PAIR[::2])
+    order = np.lexsort((partner, -shared / (one + other - shared), item))
+    return pairs.take(order[np.arange(len(order)) + 1 < item[order] + top])
+
+
+def _lengths(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_value_length(lists).to_numpy().astype(np.int64)

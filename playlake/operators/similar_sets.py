@@ -1,111 +1,81 @@
 """Finding sets that are nearly equal, without comparing every set with every other."""
 
 from fractions import Fraction
+from math import ceil, log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.skew import lookup, never_broadcast, spread
-from playlake.sources.scratch import materialize, materialize_and_measure
+from playlake.sources.scratch import materialize
 
 # A group of equal sets is cut into tiles of about this many members, which are paired separately.
 TILE_MEMBERS = 1000
 
-# Sets are banded by the power of two that their size reaches. These are the highest bands whose
-# signatures may take a second, third and fourth item, which bounds the signatures of one set.
-_EXTENDED_BANDS = (128, 16, 8)
+# The chance of missing a pair that is exactly at the threshold. More similar pairs are safer.
+MISS_CHANCE = 0.002
+
+# A band has so many hashes that such a pair agrees in all of them with this chance at most.
+_BAND_CHANCE = 0.125
 
 
 def similar_pairs(
-    sets: DataFrame, min_jaccard: Fraction, tile_members: int = TILE_MEMBERS
+    sets: DataFrame,
+    min_jaccard: Fraction,
+    miss_chance: float = MISS_CHANCE,
+    tile_members: int = TILE_MEMBERS,
 ) -> DataFrame:
-    """All pairs of sets (`id`, distinct `items`) with at least the given Jaccard similarity.
+    """The pairs of sets (`id`, distinct `items`) with at least the given Jaccard similarity.
 
-    Returns `id_a` below `id_b`, their number of `shared` items and their `jaccard`. The answer is
-    exact. Equal sets are merged before the search, so copies cost nothing until the pairs that
-    they form are written out.
+    Returns `id_a` below `id_b`, their number of `shared` items and their `jaccard`. Every pair is
+    verified, so none is false, but one may be missed with `miss_chance`. Equal sets never are: they
+    are merged before the search, so copies cost nothing until their pairs are written out.
     """
     members = materialize(
         sets.where("size(items) > 0").selectExpr(
             "id", "items", "unhex(sha2(to_json(sort_array(items)), 256)) AS digest"
         )
     )
-    classes, counts = materialize_and_measure(
+    classes = materialize(
         members.groupBy("digest").agg(
             F.expr("min(id) AS class"),
             F.expr("any_value(items) AS items"),
             F.expr("count(*) AS copies"),
-        ),
-        classes="count(*)",
+        )
     )
-    equal = classes.where("copies > 1").selectExpr(
+    pairs = classes.where("copies > 1").selectExpr(
         "class AS class_a", "class AS class_b", "size(items) AS shared", "1D AS jaccard"
     )
-    candidates = _candidates(_signatures(classes, counts["classes"], min_jaccard), min_jaccard)
-    similar = _verify(candidates, classes, min_jaccard)
-    return _member_pairs(similar.unionByName(equal), members, classes, tile_members)
+    if min_jaccard < 1:
+        candidates = candidate_pairs(classes, min_jaccard, miss_chance)
+        pairs = pairs.unionByName(_verify(candidates, classes, min_jaccard))
+    return _member_pairs(pairs, members, classes, tile_members)
 
 
-def _signatures(classes: DataFrame, total: int, threshold: Fraction) -> DataFrame:
-    """Hashes of which two similar sets are sure to share one, and most other sets none.
+def candidate_pairs(
+    classes: DataFrame, threshold: Fraction, miss_chance: float = MISS_CHANCE
+) -> DataFrame:
+    """The pairs of sets (`class`, `items`) of like size that agree in a whole band of MinHashes.
 
-    This is prefix filtering (Xiao, Wang, Lin and Yu, 2008). With every set ordered from its rarest
-    item to its commonest, each can skip only a few items before the first that it shares with a
-    similar set. Each such item is a signature. If many sets can be expected to have a signature,
-    it is extended by every item that could be the next shared one (Wang, Li and Feng, 2012). That
-    choice depends on the signature alone, so both sets make it alike.
+    Two sets agree in a hash as often as their Jaccard similarity says (Broder, 1997), whatever
+    their size and however popular their items. Unlike sets therefore hardly ever meet.
     """
-    top, bottom = threshold.numerator, threshold.denominator
-    postings = classes.selectExpr("class", "explode(items) AS item")
-    frequencies = postings.groupBy("item").agg(F.expr("count(*) AS frequency"))
-    signatures = (
-        spread(lookup(postings, frequencies, "item"), "class")
-        .groupBy("class")
-        .agg(
-            F.expr("sort_array(collect_list(struct(frequency, item))) AS ordered"),
-            F.expr("count(*) AS size"),
-            F.expr(f"int(count(*) * {bottom - top} DIV {bottom}) AS spare"),
-        )
-        # A pair meets in the band of its smaller set.
-        .selectExpr("*", "explode(sequence(length(bin(size - spare)), length(bin(size)))) AS bits")
-        .selectExpr("*", "shiftleft(1L, bits - 1) AS band", "xxhash64(bits) AS signature")
-        .selectExpr("*", f"{total}D AS crowd", "0 AS skipped")
-    )
-    # An item that only one set has is of no use.
-    signatures = _extend(signatures, 0, total, "true").where("crowd > 1.5")
-    for taken, highest_band in enumerate(_EXTENDED_BANDS, start=1):
-        more_are_shared = f"{taken * (top + bottom)} < {2 * top} * band"
-        wanted = f"crowd > 4 * band AND band <= {highest_band} AND {more_are_shared}"
-        signatures = _extend(signatures, taken, total, wanted)
-    return signatures.selectExpr("signature", "class", "size", "size - skipped AS rest", "band")
-
-
-def _extend(signatures: DataFrame, taken: int, total: int, wanted: str) -> DataFrame:
-    """Where `wanted`, add each possible next item to signatures that have `taken` items so far."""
-    skips = f"explode_outer(IF({wanted}, sequence(skipped, spare), NULL)) AS skip"
-    added = f"get(ordered, skip + {taken})"
-    return signatures.selectExpr("*", skips).selectExpr(
-        "* EXCEPT (signature, crowd, skipped, skip)",
-        f"xxhash64(signature, {added}.item) AS signature",
-        f"crowd * coalesce({added}.frequency / {max(total, 1)}, 0) AS crowd",
-        "coalesce(skip, skipped) AS skipped",
-    )
-
-
-def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs with a signature in common and enough items left, after those skipped, to match."""
-    top, bottom = threshold.numerator, threshold.denominator
-    as_smaller = f"size < 2 * band AND rest * {top + bottom} >= size * {2 * top}"
-    larger, smaller = (
-        rows.drop("band").toDF("signature", f"class_{side}", f"size_{side}", f"rest_{side}")
-        for side, rows in (("a", signatures), ("b", signatures.where(as_smaller)))
+    hashes = ceil(log(_BAND_CHANCE) / log(threshold))
+    bands = ceil(log(miss_chance) / log(1 - threshold**hashes))
+    minima = (F.min(F.xxhash64("item", "band", F.lit(number))) for number in range(hashes))
+    signatures = materialize(
+        spread(classes, "class")
+        .selectExpr("class", "size(items) AS size", "explode(items) AS item")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("class", "size", "band")
+        .agg(F.xxhash64(*minima).alias("signature"))
+        .drop("band")
     )
+    larger, smaller = (signatures.toDF(f"class_{s}", f"size_{s}", "signature") for s in "ab")
     return (
         lookup(larger, never_broadcast(smaller), "signature", how="inner")
-        .where(
-            f"""(size_a > size_b OR size_a = size_b AND class_a > class_b)
-            AND least(rest_a, rest_b) * {top + bottom} >= (size_a + size_b) * {top}"""
-        )
+        .where("size_a > size_b OR size_a = size_b AND class_a > class_b")
+        .where(f"size_b * {threshold.denominator}L >= size_a * {threshold.numerator}L")
         .select("class_a", "class_b")
         .distinct()
     )

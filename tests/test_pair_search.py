@@ -8,8 +8,10 @@ from itertools import combinations, permutations
 import pytest
 
 from playlake.operators.cooccurrence import partner_counts
-from playlake.operators.similar_sets import similar_pairs
+from playlake.operators.similar_sets import candidate_pairs, similar_pairs
+from playlake.queries import reports
 from playlake.session import small_frame
+from tests.statements import from_sql
 from tests.support import rows
 
 
@@ -33,11 +35,30 @@ def test_every_similar_pair_is_found_once(spark, threshold):
         if a and len(a & b) >= threshold * len(a | b)
     ]
     frame = small_frame(spark, list(enumerate(map(list, sets))), "id bigint, items array<int>")
-    assert rows(similar_pairs(frame, threshold, tile_members=8)) == expected
+    assert rows(similar_pairs(frame, threshold, miss_chance=1e-7, tile_members=8)) == expected
+
+
+def test_large_sets_of_popular_items_are_compared_only_if_they_are_alike(spark):
+    chance, threshold = random.Random(8), Fraction(7, 10)
+    libraries = [chance.sample(range(3000), 400) for _ in range(600)]
+    libraries += [library[:330] + list(range(3000, 3070)) for library in libraries[:100]]
+    frame = small_frame(spark, list(enumerate(libraries)), "id bigint, items array<int>")
+    assert candidate_pairs(frame.toDF("class", "items"), threshold).count() < 0.002 * 700 * 699 / 2
+    found = set(rows(similar_pairs(frame, threshold)))
+    assert found <= {(i, 600 + i, 330, 330 / 470) for i in range(100)} and len(found) >= 97
+
+
+@pytest.mark.parametrize("name", ["similar_libraries", "similar_games"])
+def test_queries_find_nearly_all_true_pairs_and_no_others(spark, tables, duck, name):
+    found = rows(getattr(reports, f"approx_{name}")(spark, tables))
+    missed = Counter(rows(from_sql(duck, name)))
+    missed.subtract(found)
+    assert not -missed and missed.total() <= 0.01 * len(found)
+    assert all(jaccard < 1 for *_, jaccard in +missed)
 
 
 @pytest.mark.parametrize("min_shared, top", [(1, 2), (2, 3), (5, None)])
-def test_partners_are_counted_exactly_when_popular_items_are_sharded(spark, min_shared, top):
+def test_partners_are_counted_exactly_over_tiles_and_collectors(spark, min_shared, top):
     baskets = skewed_sets(7)
     counts = Counter(item for basket in baskets for item in basket)
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
@@ -53,5 +74,5 @@ def test_partners_are_counted_exactly_when_popular_items_are_sharded(spark, min_
             expected.append((item, partner, n, -negated_jaccard))
 
     frame = small_frame(spark, list(enumerate(map(list, baskets))), "basket int, items array<int>")
-    found = partner_counts(frame, min_shared, top, block_entries=3000)
+    found = partner_counts(frame, min_shared, top, tile_items=50, collector_items=12)
     assert rows(found, "item", "partner", "shared", "jaccard") == sorted(expected)
