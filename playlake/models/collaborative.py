@@ -1,24 +1,29 @@
 """Predictions from what other players did, without any features of the games."""
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.models.features import SEED
 from playlake.models.offsets import fit_offsets
 from playlake.models.rating import TOP
-from playlake.operators.cooccurrence import partner_counts
 from playlake.operators.ordering import with_index
-from playlake.skew import lookup, top_per_key, union_all
-from playlake.sources.scratch import materialize_and_measure
+from playlake.skew import lookup, never_broadcast, top_per_key
+from playlake.sources.scratch import materialize, materialize_all, materialize_and_measure
 
 # Ratings come in halves, so predictions need far less precision than a report of the offsets.
 OFFSET_TOLERANCE = 0.01
 
 MIN_PLAYS = 5
-NEIGHBOURS = 20
 
-# Added to an app's players before asking what share of them play another, which discounts what
-# only a handful of players suggest.
-NEIGHBOUR_SHRINKAGE = 10
+# The factorization of the plays: its width, its penalty, and the confidence per unit of log minutes.
+FACTORS = 4
+FACTOR_PENALTY = 0.1
+CONFIDENCE = 0.2
+SWEEPS = 8
+
+_PLAYS_PER_BLOCK = 2_000_000
+_SHELF_APPS = 64
 
 
 def predict_later_ratings(train: DataFrame, later: DataFrame) -> DataFrame:
@@ -59,52 +64,81 @@ def hide_latest_plays(owned: DataFrame, min_plays: int = MIN_PLAYS) -> DataFrame
 
 
 def recommend_apps(owned: DataFrame, accounts: DataFrame, limit: int = TOP) -> DataFrame:
-    """For each of `accounts`, the best apps it does not own, with their `rank` and `score`.
+    """For each of `accounts` that has played, the best apps it does not own: `rank` and `score`."""
+    tastes, traits = factorize_plays(owned.where("playtime > 0"))
+    return best_unowned(tastes.join(accounts, "account_id", "left_semi"), traits, owned, limit)
+
+
+def factorize_plays(plays: DataFrame) -> list[DataFrame]:
+    """Each account's `taste` and each app's `traits`, by implicit ALS over every play."""
+    accounts = with_index(plays.select("account_id").distinct(), ["account_id"], "user")
+    apps = with_index(plays.select("steam_appid").distinct(), ["steam_appid"], "item")
+    numbered = lookup(lookup(plays, accounts, "account_id"), apps, "steam_appid")
+    numbered, found = materialize_and_measure(
+        numbered.selectExpr("user", "item", "log1p(playtime) AS rating"), plays="count(*)"
+    )
+    users = items = numbered.selectExpr("user", "array(0F)")
+    if found["plays"]:
+        learner = ALS(
+            rank=FACTORS,
+            maxIter=SWEEPS,
+            regParam=FACTOR_PENALTY,
+            implicitPrefs=True,
+            alpha=CONFIDENCE,
+            seed=SEED,
+        )
+        model = learner.setNumBlocks(found["plays"] // _PLAYS_PER_BLOCK + 2).fit(numbered)
+        users, items = model.userFactors, model.itemFactors
+    return materialize_all(
+        accounts.join(users.toDF("user", "taste"), "user").drop("user"),
+        apps.join(items.toDF("item", "traits"), "item").drop("item"),
+    )
+
 
-    An app scores the share of all players who play it, plus its pull on this account: the share
-    of the players of each of the account's apps who play it too, weighted by the account's log
-    minutes there. Only an app's nearest neighbours exert a pull.
+def best_unowned(tastes: DataFrame, traits: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
+    """Each account's unowned apps with the greatest inner product of `taste` and `traits`.
 
-    So an account's best apps are among its apps' neighbours and the most popular apps that it
-    lacks, and the ranking is exact without scoring every app for every account.
+    The ranking is exact, although few apps are scored. Apps stand on shelves, the longest traits
+    first. An account visits enough shelves to fill its list, and then goes on only as far as the
+    product of the two lengths could still beat the last on that list.
     """
-    plays = owned.where("playtime > 0").selectExpr("*", "log1p(playtime) AS weight")
-    libraries, counts = materialize_and_measure(
-        plays.groupBy("account_id").agg(
-            F.expr("collect_list(steam_appid) AS items"), F.expr("sum(weight) AS total")
-        ),
-        players="count(*)",
+    length = "sqrt(aggregate({}, 0D, (total, x) -> total + pow(x, 2)))"
+    apps = traits.withColumn("length", F.expr(length.format("traits")))
+    apps = with_index(apps, [F.desc("length"), "steam_appid"], "place")
+    apps = apps.selectExpr("*", f"place DIV {_SHELF_APPS} AS shelf")
+    shelves = apps.groupBy("shelf").agg(F.expr("collect_list(struct(steam_appid, traits)) AS apps"))
+    held = materialize(
+        lookup(owned, apps, "steam_appid", how="inner")
+        .groupBy("account_id", "shelf")
+        .agg(F.expr("collect_list(steam_appid) AS held"))
     )
-    neighbours = partner_counts(
-        libraries.withColumnRenamed("account_id", "basket"), min_shared=2, top=NEIGHBOURS
-    ).selectExpr(
-        "item AS steam_appid",
-        "partner AS candidate",
-        "partner_count AS players",
-        f"shared / (item_count + {NEIGHBOUR_SHRINKAGE}) AS affinity",
-    )
-    totals = libraries.select("account_id", "total").join(accounts, "account_id", "left_semi")
-    pulled = lookup(
-        lookup(plays, totals, "account_id", how="inner"), neighbours, "steam_appid", how="inner"
-    ).selectExpr("account_id", "candidate", "players", "affinity * weight / total AS pull")
-
-    by_players = plays.groupBy("steam_appid").count().toDF("candidate", "players")
-    charts = with_index(by_players, [F.desc("players"), "candidate"], "place")
-    libraries_asked = lookup(owned, accounts.select("account_id"), "account_id", how="left_semi")
-    places = libraries_asked.groupBy("account_id").agg(F.expr("count(*) AS apps")).selectExpr(
-        "account_id", f"explode(sequence(0L, apps + {limit - 1:d})) AS place"
-    )
-    popular = lookup(places, charts, "place").drop("place")
 
-    held = libraries_asked.selectExpr("account_id", "steam_appid AS candidate", "true AS held")
-    scores = (
-        union_all([pulled, popular, held])
-        .groupBy("account_id", F.expr("candidate AS steam_appid"))
-        .agg(
-            F.expr(f"max(players) / {counts['players']} + coalesce(sum(pull), 0) AS score"),
-            F.expr("any(held) AS held"),
+    def visit(visitors: DataFrame, first: str, last: str) -> DataFrame:
+        visits = visitors.selectExpr("account_id", "taste", f"explode(sequence({first}, {last})) shelf")
+        visits = never_broadcast(visits.join(held, ["account_id", "shelf"], "left"))
+        products = "zip_with(taste, traits, (a, b) -> double(a) * b)"
+        return (
+            lookup(visits, shelves, "shelf", how="inner")
+            .selectExpr("account_id", "taste", "held", "inline(apps)")
+            .where("array_contains(held, steam_appid) IS NOT TRUE")
+            .selectExpr("account_id", "steam_appid", f"reduce({products}, 0D, (a, b) -> a + b) score")
         )
-        .where("held IS NULL AND score IS NOT NULL")
-        .drop("held")
+
+    def ranked(scores: DataFrame) -> DataFrame:
+        return top_per_key(scores, ["account_id"], [F.desc("score"), "steam_appid"], limit)
+
+    sizes = held.groupBy("account_id").agg(F.expr("sum(size(held)) AS size"))
+    enough = f"(coalesce(size, 0) + {limit - 1:d}) DIV {_SHELF_APPS} AS enough"
+    visitors = tastes.join(sizes, "account_id", "left").selectExpr("*", enough)
+    best = materialize(ranked(visit(visitors, "0L", "enough")))
+
+    # The first app on shelves 1, 2, 4, 8 and so on bounds all that follow it.
+    marks = apps.where(f"place % {_SHELF_APPS} = 0 AND bit_count(shelf) = 1").collect()
+    reached = (f"IF(reach * {m.length!r}D >= score, {2 * m.shelf - 1}L, 0L)" for m in marks)
+    further = (
+        visitors.join(best.where(F.col("rank") == limit), "account_id")
+        .selectExpr("*", f"{length.format('taste')} * (1 + 1e-9) AS reach")
+        .selectExpr("*", f"array_max(array({', '.join(['0L', *reached])})) AS last")
+        .where("last > enough")
     )
-    return top_per_key(scores, ["account_id"], [F.desc("score"), "steam_appid"], limit)
+    return ranked(best.drop("rank").unionByName(visit(further, "enough + 1", "last")))

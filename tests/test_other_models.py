@@ -5,9 +5,12 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from playlake.lake import Lake
 from playlake.models import collaborative
+from playlake.models.genres import predict_genres
+from playlake.models.vectors import Vocabulary, sparse_vector
 from playlake.operators.title_matching import match_by_title
 from playlake.queries import learning, reports
 from playlake.session import small_frame
@@ -41,28 +44,33 @@ def test_later_ratings_are_predicted_better_than_by_the_mean(spark, world, exact
     assert abs(actual - pred).mean() <= 0.9 * abs(actual - train.personal_rating.mean()).mean()
 
 
-def test_app_recommendations_equal_scoring_every_app(spark):
-    chance = random.Random(11)
-    minutes = np.zeros((40, 18))
-    owned = {(a, min(chance.randrange(18), chance.randrange(18))) for a in list(range(40)) * 6}
-    for account, app in owned:
-        minutes[account, app] = chance.choice([0, 5, 90, 2000])
-    plays = (minutes > 0).astype(float)
-    shared, players = plays.T @ plays, plays.sum(axis=0)
-    affinity = np.where(shared >= 2, shared, 0) / (players + collaborative.NEIGHBOUR_SHRINKAGE)
-    weights = np.log1p(minutes)
-    pull = weights @ affinity.T / np.maximum(weights.sum(axis=1, keepdims=True), 1e-9)
-    scores = players / plays.any(axis=1).sum() + pull
-
-    given = [(account, app, minutes[account, app]) for account, app in owned]
-    frame = small_frame(spark, given, "account_id bigint, steam_appid bigint, playtime double")
-    best = collaborative.recommend_apps(frame, spark.range(40).toDF("account_id"), limit=3)
-    found = rows(best, "account_id", "rank", "steam_appid", "score")
-    assert len(found) == 120
-    for account, rank, app, score in found:
-        open_apps = [a for a in range(18) if players[a] and (account, a) not in owned]
-        assert app in open_apps and score == pytest.approx(scores[account, app])
-        assert score == pytest.approx(sorted(scores[account, open_apps])[-rank])
+def test_best_apps_equal_scoring_every_app(spark):
+    chance = np.random.default_rng(11)
+    tastes = chance.integers(-3, 4, (40, 3)).astype(float)
+    traits = np.round(chance.normal(size=(700, 3)) * chance.lognormal(1, 1, (700, 1)))
+    held = chance.random((40, 700)) < np.linspace(0, 0.998, 40)[:, None]
+    best = collaborative.best_unowned(
+        small_frame(spark, list(enumerate(tastes)), "account_id bigint, taste array<double>"),
+        small_frame(spark, list(enumerate(traits)), "steam_appid bigint, traits array<double>"),
+        small_frame(spark, np.argwhere(held).tolist(), "account_id bigint, steam_appid bigint"),
+        limit=5,
+    )
+    expected = []
+    for account, scores in enumerate(tastes @ traits.T):
+        apps = sorted(np.flatnonzero(~held[account]), key=lambda app: -scores[app])[:5]
+        expected += [(account, rank, app, scores[app]) for rank, app in enumerate(apps, start=1)]
+    assert rows(best, "account_id", "rank", "steam_appid", "score") == expected
+
+
+def test_accounts_are_recommended_the_apps_of_their_own_circle(spark):
+    chance = random.Random(12)
+    plays = [(a, app, 90.0) for a in range(200) for app in chance.sample(range(a % 2, 120, 2), 25)]
+    owned = small_frame(spark, plays, "account_id bigint, steam_appid bigint, playtime double")
+    asking = spark.range(6).toDF("account_id")
+    best = rows(collaborative.recommend_apps(owned, asking, limit=35), "account_id", "steam_appid")
+    circle = {(account, app) for account in range(6) for app in range(account % 2, 120, 2)}
+    assert set(best) == circle - {play[:2] for play in plays}
+    assert rows(collaborative.recommend_apps(owned.limit(0), asking)) == []
 
 
 def test_hidden_apps_are_found_about_as_often_as_by_popularity_or_more(spark, world, exact):
@@ -96,6 +104,28 @@ def test_segments_are_tight_and_their_distances_exact(spark, world, exact):
     assert found.distance.sum() <= 0.9 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_every_feature_has_a_dimension_of_its_own(spark):
+    entries = spark.range(70_000).selectExpr("id % 7 AS key", "string(id) AS feature", "id / 4 x")
+    vocabulary = Vocabulary.of(entries.where("key > 0"))
+    cells = vocabulary.cells(entries, ["key"], "x")
+    vectors = dict(cells.select("key", sparse_vector(F.col("cells"), vocabulary.size)).collect())
+    assert not vectors[0].numNonzeros()
+    expected = [int(name) / 4 for name in sorted(str(n) for n in range(70_000) if n % 7)]
+    assert sum(vector.toArray() for vector in vectors.values()).tolist() == expected
+
+
+def test_a_genre_that_no_single_word_favours_can_win(spark):
+    words = "red green blue black".split()
+    games = [(word, [f"{word} {n}" for n in range(3)]) for word in words for _ in range(15)]
+    games += [(word, [*genres, "Common"]) for word, genres in games for _ in range(6)]
+    games += [("plain", ["Other"])] * 4000 + [(" ".join(words), None)]
+    schema = "igdb_id bigint, summary string, genres array<string>"
+    catalog = small_frame(spark, [(number, *game) for number, game in enumerate(games)], schema)
+    unlabelled = dict.fromkeys(("themes", "keywords"), F.lit(None).cast("array<string>"))
+    found = predict_genres(catalog.withColumns(unlabelled)).where("split = 'missing'")
+    assert rows(found, "predicted_genre") == [("Common",)]
+
+
 def test_genres_are_learned_from_words(spark, landing):
     for game in range(20):
         genre, summary = [("Racing", "Fast CARS"), ("Puzzle", "Falling blocks")][game % 2]
