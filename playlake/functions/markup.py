@@ -18,6 +18,7 @@ Selector = tuple[str, str]
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCK_TAGS = "blockquote div dl form h1 h2 h3 h4 h5 h6 hr ol p pre section table ul".split()
+_INLINE_TAGS = "a b em font i label small span strong u".split()
 # For a start tag: the unclosed element that it ends, and the containers that shield one from it.
 _IMPLIED_ENDS = {
     "a": ("a", ("table",)),
@@ -68,12 +69,11 @@ def direct_texts(pages: Iterable[str], selectors: Sequence[Selector]) -> Iterato
         parts = _MARKUP.split(html)
         for markup, text in zip(parts[1::2], parts[2::2]):
             is_end_tag, ended, shields, started = read_markup(markup)
-            if ended in open_tags:
-                depth = len(open_tags) - 1
-                while open_tags[depth] != ended and open_tags[depth] not in shields:
-                    depth -= 1
-                if open_tags[depth] == ended:
-                    del open_tags[depth:], sinks[depth:]
+            depth = len(open_tags) - 1 if ended in open_tags else 0
+            while depth and open_tags[depth] != ended and open_tags[depth] not in shields:
+                depth -= 1
+            if open_tags[depth] == ended:
+                del open_tags[depth:], sinks[depth:]
             elif is_end_tag and sinks[-1]:
                 # An end tag that ends nothing does not split the text around it.
                 text = sinks[-1].pop() + text
@@ -85,13 +85,13 @@ def direct_texts(pages: Iterable[str], selectors: Sequence[Selector]) -> Iterato
         yield tuple([unescape(text) for text in found[selector] if text] for selector in selectors)
 
 
-def _read_markup(markup: str) -> tuple[bool, str | None, tuple[str, ...], Selector | None]:
+def _read_markup(markup: str) -> tuple[bool, str | None, Sequence[str], Selector | None]:
     """Whether this is an end tag, the element it ends, what shields that, and the one it starts."""
     if not (tag := _TAG.match(markup)):
         return False, None, (), None
     name = tag[2].lower()
     if tag[1]:
-        return True, name, (), None
+        return True, name, _BLOCK_TAGS if name in _INLINE_TAGS else (), None
     classes = (a or b or c for key, a, b, c in _ATTRIBUTE.findall(tag[3]) if key.lower() == "class")
     started = None if name in _VOID_TAGS else (name, unescape(next(classes, "")))
     return False, *_IMPLIED_ENDS.get(name, (None, ())), started

@@ -1,5 +1,7 @@
 """Sorting raw responses into keep, skip and fail, and picking the ones that count."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,26 +21,29 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A field name that no body can know.
+_SEAL = f"seal{uuid.uuid4().hex[:12]}"
+
 
 def parse_bodies(rows: DataFrame, schema: str) -> DataFrame:
     """Add `doc`, the parsed `body`, and `well_formed`: is the body exactly one JSON value?
 
     Spark's parser stops after the first value and ignores what trails it. So the body is parsed
-    inside an envelope, whose closing field is only reached if nothing else follows the value.
-    Only bodies that do not fit the schema are parsed again, to tell bad syntax from another shape.
+    as a list inside a sealed map. One that breaks out of the list either adds a key to the map or
+    keeps the seal from being reached. Only bodies that do not fit the schema are parsed again, to
+    tell bad syntax from another shape.
     """
-    envelope = """concat('{"docs":[', body, '],"closed":true}')"""
-    parsed = F.from_json(
-        F.expr(envelope), f"docs array<{schema}>, closed boolean, corrupt string", _STRICT_JSON
-    )
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"":['), "body", F.lit(f'],"{_SEAL}":[]}}}}'))
+    fields = f"{_SEAL} map<string, array<{schema}>>, corrupt string"
+    listed = "concat('[', body, '{}]')".format
     # Filters are not pushed through a generator, so none of them repeats the parsing.
-    return rows.select("*", F.inline(F.array(parsed))).selectExpr(
+    return rows.select("*", F.inline(F.array(F.from_json(envelope, fields, _STRICT_JSON)))).selectExpr(
         *rows.columns,
-        "get(docs, 0) AS doc",
-        """IF(corrupt IS NULL,
-              closed AND array_size(docs) = 1,
-              try_variant_get(try_parse_json(corrupt), '$.closed', 'boolean')
-                  AND json_array_length(concat('[', body, ']')) = 1
+        f"get({_SEAL}[''], 0) AS doc",
+        f"""IF(corrupt IS NULL,
+              map_keys({_SEAL}) = array('', '{_SEAL}') AND array_size({_SEAL}['']) = 1,
+              try_parse_json({listed("")}) IS NOT NULL
+                  AND json_array_length({listed("")}) = 1 AND json_array_length({listed(",0")}) = 2
            ) IS TRUE AS well_formed""",
     )
 

@@ -35,6 +35,10 @@ def test_texts_directly_inside_matching_elements(html, expected):
     assert list(direct_texts([html], [("a", "t")])) == [(expected,)]
 
 
+def test_an_inline_end_tag_does_not_end_a_block():
+    assert list(direct_texts(['<span><div class="t">A</span>B</div>C'], [("div", "t")])) == [(["AB"],)]
+
+
 def test_well_formed_pages_read_as_an_xml_parser_reads_them():
     chance = random.Random(1)
 
