@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.skew import lookup
-from playlake.sources.scratch import materialize, materialize_and_measure
+from playlake.sources.scratch import discard, materialize, materialize_and_measure
 
 PENALTY = 5.0
 TOLERANCE = 1e-7
@@ -81,7 +81,8 @@ def _conjugate_gradients(
     In the arrangement of Chronopoulos and Gear (1989) both inner products of a step are known at
     the same time, so a step is a single job.
     """
-    state = materialize(games).selectExpr("*", "0D AS offset", "0D AS direction", "0D AS image")
+    stored = materialize(games)
+    state = stored.selectExpr("*", "0D AS offset", "0D AS direction", "0D AS image")
     step = previous_energy = None
     while True:
         values = state.selectExpr("igdb_id", "residual / diagonal AS value")
@@ -92,6 +93,8 @@ def _conjugate_gradients(
             energy="sum(residual * residual / diagonal)",
             curvature="sum((residual - coupling) * residual / diagonal)",
         )
+        discard(stored)
+        stored = state
         if not (sums["worst"] or 0.0) > max_residual:
             return state.select("igdb_id", "offset")
         energy, curvature = sums["energy"], sums["curvature"]

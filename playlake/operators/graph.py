@@ -1,7 +1,7 @@
 """Exact graph walks that take a number of passes logarithmic in the longest chain."""
 
 from collections.abc import Iterator
-from itertools import count, islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.skew import lookup, union_all
-from playlake.sources.scratch import materialize, materialize_and_measure
+from playlake.sources.scratch import discard, materialize, materialize_and_measure
 
-# A task joins up the edges of this many Arrow batches at a time: half a million by default.
-_BATCHES_AT_ONCE = 50
+# A task joins up about this many edges at a time.
+EDGES_AT_ONCE = 500_000
 
 # Every pass takes each unfinished walk this many jumps further before its progress is written.
 _JUMPS_PER_PASS = 3
@@ -28,16 +28,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     renamings = []
     edges, remaining = _distinct_edges(edges)
-    for seed in count():
-        if not remaining:
-            break
+    while remaining:
+        seed, tasks = len(renamings), ceil(remaining / EDGES_AT_ONCE)
         hashed = edges.selectExpr("a", "b", *(f"xxhash64({seed}, {end})" for end in "ab"))
-        proposals = hashed.mapInArrow(_lowest_connected, "node bigint, lowest bigint")
-        lowest = F.expr(f"min_by(lowest, xxhash64({seed}, lowest)) AS component")
+        proposals = hashed.coalesce(tasks).mapInArrow(
+            lambda batches: map(_lowest_connected, _chunks(batches, EDGES_AT_ONCE)),
+            "node bigint, component bigint",
+        )
+        if tasks == 1:
+            renamings.append(materialize(proposals))
+            discard(edges)
+            break
+        lowest = F.expr(f"min_by(component, xxhash64({seed}, component)) AS component")
         renamings.append(materialize(proposals.groupBy("node").agg(lowest)))
-        for end in "ab":
-            edges = _rename(edges, end, renamings[-1])
-        edges, remaining = _distinct_edges(edges)
+        superseded, renamed = edges, _rename(_rename(edges, "a", renamings[-1]), "b", renamings[-1])
+        edges, remaining = _distinct_edges(renamed)
+        discard(superseded)
     components = renamings.pop() if renamings else edges.toDF("node", "component")
     for renaming in reversed(renamings):
         components = _rename(renaming, "component", components)
@@ -61,20 +67,21 @@ def forest_roots(nodes: DataFrame) -> DataFrame:
         "IF(known, 1L, 0L) AS depth",
         "CASE WHEN parent IS NULL THEN 'rooted' WHEN known IS NULL THEN 'orphaned' END AS state",
     )
-    finished = []
+    superseded, done = [], 0
     while True:
         walks, counts = materialize_and_measure(walks, done="count(state)", total="count(*)")
-        ahead = union_all([*finished, walks]).selectExpr(
+        discard(*superseded)
+        finished, going = walks.where("state IS NOT NULL"), walks.where("state IS NULL")
+        if counts["done"] in (done, counts["total"]):
+            return union_all([finished, going.selectExpr("node", "'cycle' AS state")])
+        ahead = walks.selectExpr(
             "node AS root", "root AS next_root", "depth AS next_depth", "state AS next_state"
         )
-        finished.append(walks.where("state IS NOT NULL"))
-        walks = walks.where("state IS NULL")
-        if counts["done"] in (0, counts["total"]):
-            return union_all([*finished, walks.selectExpr("node", "'cycle' AS state")])
         for _ in range(_JUMPS_PER_PASS):
-            walks = lookup(walks, ahead, "root").selectExpr(
+            going = lookup(going, ahead, "root").selectExpr(
                 "node", "next_root AS root", "depth + next_depth AS depth", "next_state AS state"
             )
+        superseded, done, walks = [walks], counts["done"], finished.unionByName(going)
 
 
 def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -90,17 +97,28 @@ def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     return lookup(rows, names, column).withColumn(column, renamed).drop("_renamed")
 
 
-def _lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches put together until they have `rows` rows."""
+    chunk = []
+    for batch in batches:
+        chunk.append(batch)
+        if sum(map(len, chunk)) >= rows:
+            yield pa.Table.from_batches(chunk)
+            chunk = []
+    if chunk:
+        yield pa.Table.from_batches(chunk)
+
+
+def _lowest_connected(edges: pa.Table) -> pa.RecordBatch:
     """For each node of these edges, the node with the lowest hash that they connect it with."""
-    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
-        a, b, hash_a, hash_b = (column.to_numpy() for column in pa.Table.from_batches(chunk))
-        nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
-        by_hash = np.argsort(np.r_[hash_a, hash_b][first])
-        nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
-        lowest = np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
-            while (lowest[lowest] != lowest).any():
-                lowest = lowest[lowest]
-            ends = lowest[ends]
-        yield pa.record_batch({"node": nodes, "lowest": nodes[lowest]})
+    a, b, hash_a, hash_b = (column.to_numpy() for column in edges)
+    nodes, first, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
+    by_hash = np.argsort(np.r_[hash_a, hash_b][first])
+    nodes, ends = nodes[by_hash], np.argsort(by_hash)[ends].reshape(2, -1)
+    lowest = np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        while (lowest[lowest] != lowest).any():
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+    return pa.record_batch({"node": nodes, "component": nodes[lowest]})

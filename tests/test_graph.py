@@ -8,7 +8,8 @@ from playlake.session import session_settings, small_frame
 from tests.support import rows
 
 
-def test_clusters_are_exact_when_no_task_sees_a_whole_one(spark):
+def test_clusters_are_exact_when_no_task_sees_a_whole_one(spark, monkeypatch):
+    monkeypatch.setattr("playlake.operators.graph.EDGES_AT_ONCE", 10)
     chance = random.Random(5)
     chain = chance.sample(range(1000, 2000), 60)
     links = [(game, 5000 + place + step) for place, game in enumerate(chain) for step in (0, 1)]
