@@ -2,53 +2,28 @@
 
 One zstandard dictionary is trained on ordinary text and one on toxic text. Every window of a
 document is compressed with each. The bytes that the toxic one saves in its best few windows are
-held against a threshold for that length of text, calibrated on documents that the dictionaries
-have not seen.
+held against a threshold for that length of text. The thresholds are calibrated on every labelled
+document, each measured with dictionaries that have not seen it.
 
-An insult is a few bytes in a text that is otherwise ordinary, so three things keep chance matches
-from drowning it. Words are respelled as fixed-width codes, one for the stem and one for the whole,
-so that short words weigh as much as long ones and only whole stems and words match. The toxic
-training text is stripped of all that is as usual in ordinary text. And the toxic compressor keeps
-the ordinary dictionary as its background, so that ordinary words cost the same on both sides.
+Scoring is one pass over the texts with a model of a few kilobytes, and shuffles nothing.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from heapq import nlargest
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.llm.text import (
-    hash_strings,
-    id_and_text,
-    split_words,
-    text_or_empty,
-    text_slices,
-    whole_row,
-)
-from playlake.skew import union_all
+from playlake.llm.text import id_and_text, text_or_empty, text_slices, whole_row
+from playlake.llm.zstd_dictionaries import Dictionaries, doublings, respell
+from playlake.skew import broadcast_if_few, union_all
+from playlake.sources.scratch import discard, materialize, materialize_and_measure
 
-_STEM_LETTERS = 4
-_CODE_BYTES = 8
-_WINDOW_BYTES = 64 * 2 * _CODE_BYTES
-_BEST_WINDOWS = 4
-_ORDINARY_DICTIONARY_BYTES = 4 << 10
-_MAX_TOXIC_DICTIONARY_BYTES = 1 << 20
-
-# zstandard stores a window unchanged unless it can save some bytes, which would hide one match.
-_PRIMER = bytes(64)
-
-# A code is typical of toxic text if toxic documents have it this many times as often as others.
-_MIN_ODDS = 20
-# Once a toxic document has this many typical codes, it no longer speaks for further ones.
-_CODES_PER_DOCUMENT = 4
-_CALIBRATION_FOLDS = 3
+_FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -58,29 +33,18 @@ class ToxicityModel:
     The curve's middle is at `threshold`, plus `rise` for each doubling of the number of windows.
     """
 
-    toxic: bytes
-    ordinary: bytes
-    threshold: float = _CODE_BYTES / 4
+    dictionaries: Dictionaries
+    threshold: float = 2.0
     rise: float = 0.0
     slope: float = 1.0
 
-    def savings(self, documents: Sequence[np.ndarray]) -> np.ndarray:
-        """For each respelled document, the bytes that the toxic side saves in its best windows."""
-        toxic = _compressor(self.toxic + self.ordinary).compress
-        ordinary = _compressor(bytes(len(self.toxic)) + self.ordinary).compress
-
-        def saved(codes: np.ndarray) -> int:
-            by_window = (len(ordinary(window)) - len(toxic(window)) for window in _windows(codes))
-            return sum(nlargest(_BEST_WINDOWS, by_window))
-
-        return np.fromiter(map(saved, documents), float)
-
     def scores(self, texts: pa.Array) -> pa.Array:
         """The score of each non-null text."""
         margins = [np.empty(0)]
-        for documents in map(_respell, _in_slices(texts)):
-            thresholds = self.threshold + self.rise * _doublings(documents)
-            margins.append(self.savings(documents) - thresholds)
+        for part in text_slices([pa.record_batch({"text": texts})]):
+            documents = respell(part["text"])
+            thresholds = self.threshold + self.rise * doublings(documents)
+            margins.append(self.dictionaries.savings(documents) - thresholds)
         return pa.array((1 + np.tanh(self.slope * np.concatenate(margins) / 2)) / 2)
 
 
@@ -96,34 +60,33 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks 1 (toxic) or 0 (ordinary).
 
-    The model is fitted on a repeatable random sample of whole texts: `max_documents` and
-    `max_bytes` of each class at most. Null ids and labels teach nothing, an id with both labels
-    is toxic, and a text that is repeated counts once. Other columns are ignored. Without examples
-    of both classes, the model finds nothing toxic.
+    The dictionaries are trained on a repeatable random sample of whole texts: `max_documents` and
+    `max_bytes` of each class at most. Null ids and labels teach nothing, an id or a text with both
+    labels is toxic, and a text that is repeated counts once. Other columns are ignored. Without
+    examples of both classes, the model finds nothing toxic.
     """
-    texts = id_and_text(docs, id_column, text_column)
     marks = labels.groupBy(F.col(id_column).alias("doc_id")).agg(
         F.max(F.col(label_column).cast("int")).alias("label")
     )
-    marks = marks.join(texts, "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
-    chosen = union_all(
-        marks.where(F.col("label") == label).orderBy("draw").limit(max_documents)
-        for label in (0, 1)
-    )
-    so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw", "text"))
-    sample = (
-        texts.join(F.broadcast(chosen), "doc_id")
-        .where(F.octet_length("text") <= max_bytes)
-        .groupBy("text")
-        .agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
-        .withColumn("bytes", so_far)
-        .where(F.col("bytes") <= max_bytes)
-        .toArrow()
-        .sort_by([("label", "ascending"), ("bytes", "ascending")])
+    marks, found = materialize_and_measure(marks.where("label IN (0, 1)"), ids="count(*)")
+    texts = id_and_text(docs, id_column, text_column)
+    labelled = materialize(
+        texts.join(broadcast_if_few(marks, found["ids"]), "doc_id").selectExpr(
+            "text", "label", "xxhash64(text) AS draw", f"pmod(draw, {_FOLDS}) AS fold"
+        )
     )
-    parts = _in_slices(sample["text"].combine_chunks())
-    documents = [codes for part in parts for codes in _respell(part)]
-    return _fit(documents, sample["label"].to_numpy() == 1)
+
+    sample = _sample(labelled, max_documents, max_bytes)
+    documents = [codes for part in text_slices(sample.to_batches()) for codes in respell(part["text"])]
+    toxic, folds = sample["label"].to_numpy() == 1, sample["fold"].to_numpy()
+
+    def train(without: int | None) -> Dictionaries:
+        sides = (compress(documents, side & (folds != without)) for side in (toxic, ~toxic))
+        return Dictionaries.train(*map(list, sides))
+
+    outcomes = _outcomes(labelled, [train(fold) for fold in range(_FOLDS)])
+    discard(marks, labelled)
+    return ToxicityModel(train(None), *_calibrate(*(column.to_numpy() for column in outcomes)))
 
 
 def score_toxicity(
@@ -147,119 +110,61 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, text_column: str = "tex
     return scored.where("score < 0.5").select("row.*")
 
 
-def _in_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    return (part["text"] for part in text_slices([pa.record_batch({"text": texts})]))
-
-
-def _respell(texts: pa.Array) -> list[np.ndarray]:
-    """Each text as two codes per word, without regard to case and surrounding punctuation."""
-    words = split_words(texts)
-    edges = r"^[^\pL\pN]+|[^\pL\pN]+$"
-    bare = pc.utf8_lower(pc.replace_substring_regex(words.vocabulary, edges, ""))
-    stems = pc.utf8_slice_codeunits(bare, 0, _STEM_LETTERS)
-    codes = np.column_stack([hash_strings(stems, seed=1), hash_strings(bare)])
-    return np.split(codes.take(words.codes, axis=0).ravel(), 2 * words.offsets[1:-1])
-
-
-def _windows(codes: np.ndarray) -> Iterator[bytes]:
-    data = codes.tobytes()
-    return (_PRIMER + data[at : at + _WINDOW_BYTES] for at in range(0, len(data), _WINDOW_BYTES))
-
-
-def _doublings(documents: Sequence[np.ndarray]) -> np.ndarray:
-    return np.log2([codes.nbytes // _WINDOW_BYTES + 1 for codes in documents])
-
-
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """Loads a dictionary as bare content, so that both sides code their matches at equal cost."""
-    settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY,
-        window_log=21,
-        hash_log=16,
-        chain_log=16,
-        search_log=3,
-        min_match=6,
+def _sample(labelled: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+    """The distinct texts of each class with the lowest `draw`, as far as both bounds allow."""
+    draws = labelled.groupBy("draw").agg(F.max("label").alias("label"))
+    chosen = union_all(
+        draws.where(F.col("label") == label).orderBy("draw").limit(max_documents) for label in (0, 1)
+    )
+    size = F.octet_length("text")
+    return (
+        labelled.drop("label")
+        .join(F.broadcast(chosen), "draw")
+        .where(size <= max_bytes)
+        .distinct()
+        .withColumn("bytes", F.sum(size).over(Window.partitionBy("label").orderBy("draw")))
+        .where(F.col("bytes") <= max_bytes)
+        .toArrow()
+        .sort_by("draw")
     )
-    dictionary = zstandard.ZstdCompressionDict(_PRIMER + content, zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=settings)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-
-
-def _fit(documents: list[np.ndarray], toxic: np.ndarray) -> ToxicityModel:
-    """Calibrate on savings that were measured out of fold, then train on all the documents."""
-    folds = np.arange(len(documents)) % _CALIBRATION_FOLDS
-    saved = np.zeros(len(documents))
-    for fold in range(_CALIBRATION_FOLDS):
-        seen = folds != fold
-        trial = ToxicityModel(*_train_dictionaries(list(compress(documents, seen)), toxic[seen]))
-        saved[~seen] = trial.savings(list(compress(documents, ~seen)))
-    curve = _calibrate(saved, _doublings(documents), toxic) if saved[toxic].any() else ()
-    return ToxicityModel(*_train_dictionaries(documents, toxic), *curve)
-
-
-def _train_dictionaries(documents: list[np.ndarray], toxic: np.ndarray) -> tuple[bytes, bytes]:
-    offensive, ordinary = list(compress(documents, toxic)), list(compress(documents, ~toxic))
-    if not offensive or not ordinary:
-        return b"", b""
-    typical = _typical_codes(offensive, ordinary)
-    stripped = [codes[np.isin(codes, typical)] for codes in offensive]
-    room = min(8 * _CODE_BYTES * len(typical) + 1024, _MAX_TOXIC_DICTIONARY_BYTES)
-    return _train(stripped, room), _train(ordinary, _ORDINARY_DICTIONARY_BYTES)
 
 
-def _train(documents: list[np.ndarray], size: int) -> bytes:
-    """A dictionary of `size` bytes. Text too short to choose from is its own dictionary."""
-    text = b"".join(codes.tobytes() for codes in documents)
-    if len(text) <= max(2 * size, 8 * _WINDOW_BYTES):
-        return text
-    samples = [text[at : at + _WINDOW_BYTES] for at in range(0, len(text), _WINDOW_BYTES)]
-    return zstandard.train_dictionary(
-        size, samples, k=4 * _CODE_BYTES, d=_CODE_BYTES, split_point=1.0
-    ).as_bytes()
+def _outcomes(labelled: DataFrame, trials: list[Dictionaries]) -> pa.Table:
+    """How many distinct texts have each saving, length and label, by their fold's dictionaries.
 
+    A few windows can save only so much, so this table is small however many texts there are.
+    """
 
-def _typical_codes(toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> np.ndarray:
-    """The codes that toxic documents have far more often than chance would give them."""
-    toxic, ordinary = ([np.unique(codes) for codes in side] for side in (toxic, ordinary))
-    held, elsewhere = np.concatenate(toxic), np.sort(np.concatenate(ordinary))
-    if not len(held) or not len(elsewhere):
-        return held[:0]
-    codes, hits = np.unique(held, return_counts=True)
-    misses = np.searchsorted(elsewhere, codes, "right") - np.searchsorted(elsewhere, codes)
-    share, seen = len(held) / (len(held) + len(elsewhere)), hits + misses
-    evidence = hits * np.log(hits / (seen * share))
-    evidence += misses * np.log(np.maximum(misses, 1) / (seen * (1 - share)))
-    # The log-likelihood ratio has to stand out among all the codes that are as frequent.
-    rivals = len(seen) - np.searchsorted(np.sort(seen), seen)
-    lopsided = hits * (1 - share) >= _MIN_ODDS * misses * share
-    found = np.flatnonzero(lopsided & (evidence > np.log(rivals)))
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            for fold, dictionaries in enumerate(trials):
+                unseen = part.filter(pc.equal(part["fold"], fold))
+                if len(unseen):
+                    documents = respell(unseen["text"])
+                    measures = [dictionaries.savings(documents), doublings(documents)]
+                    columns = [unseen["draw"], unseen["label"], *measures]
+                    yield pa.record_batch(columns, ["draw", "label", "saved", "doublings"])
 
-    # Near copies of one toxic document make all its rare words look typical. Going from the best
-    # evidence down, a code therefore counts only if documents that are not yet explained have it.
-    holders = np.repeat(np.arange(len(toxic)), [len(codes) for codes in toxic])
-    relevant = np.isin(held, codes[found])
-    held, holders = held[relevant], holders[relevant]
-    explained, typical = np.zeros(len(toxic), int), []
-    for code in codes[found[np.argsort(-evidence[found], kind="stable")]]:
-        having = holders[held == code]
-        if np.count_nonzero(explained[having] < _CODES_PER_DOCUMENT) >= 2:
-            explained[having] += 1
-            typical.append(code)
-    return np.array(typical, np.uint64)
+    measured = labelled.mapInArrow(measure, "draw long, label int, saved double, doublings double")
+    distinct = measured.groupBy("draw", "saved", "doublings").agg(F.expr("max(label) = 1 AS toxic"))
+    counts = distinct.groupBy("saved", "doublings", "toxic").count().toArrow()
+    return counts.sort_by([(name, "ascending") for name in counts.column_names])
 
 
 def _calibrate(
-    saved: np.ndarray, doublings: np.ndarray, toxic: np.ndarray
-) -> tuple[float, float, float]:
+    saved: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, texts: np.ndarray
+) -> tuple[float, ...]:
     """The threshold and least rise with the fewest errors, and the likeliest slope around them."""
+    if not saved[toxic].any():
+        return ()
     thresholds, rises = np.arange(max(saved.max(), 0) + 1) + 0.5, np.arange(0, 2.5, 0.5)
     errors = np.array(
-        [((saved - rise * doublings >= thresholds[:, None]) != toxic).sum(axis=1) for rise in rises]
+        [[((saved - rise * lengths >= t) != toxic) @ texts for t in thresholds] for rise in rises]
     )
     chosen = errors.min(axis=1).argmin()
     best = thresholds[errors[chosen] == errors.min()]
     threshold, rise = best[len(best) // 2], rises[chosen]
     slopes = np.geomspace(0.02, 2, 30)
-    margins = np.where(toxic, 1, -1) * (saved - threshold - rise * doublings)
-    losses = np.logaddexp(0, -slopes[:, None] * margins).sum(axis=1)
+    margins = np.where(toxic, 1, -1) * (saved - threshold - rise * lengths)
+    losses = np.logaddexp(0, -slopes[:, None] * margins) @ texts
     return float(threshold), float(rise), float(slopes[losses.argmin()])
