@@ -1,27 +1,30 @@
 """Exact deduplication in two passes around a Bloom filter, in built-in functions only.
 
-The first pass hashes every text to a cell of a sparse counting filter, and enters the cells that
-were hit twice into a compact Bloom filter. The second pass probes that filter. A row that misses
-is certainly unique and passes straight through; only the others are shuffled and compared by
-SHA-256. A false hit costs one shuffled row and never changes a result.
+A text's hash names one 64-bit word of a blocked Bloom filter and four bits in it. The first pass
+merges the tasks' words, and keeps the bits that were set twice. The second pass probes those. A row
+that misses is certainly unique and passes straight through; only the others are shuffled and
+compared by SHA-256. A false hit costs one shuffled row and never changes a result.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.text import id_and_text, text_or_empty, whole_row
 from playlake.skew import lookup, top_per_key
-from playlake.sources.scratch import discard, materialize, materialize_and_measure
+from playlake.sources.scratch import materialize
 
-# The Bloom filter is broadcast, so it never exceeds this many 64-bit words. That gives some 30
-# million repeated texts 3% of false hits; with more of them, more unique rows are shuffled.
+# The filter of repeats is broadcast, so it is folded into this many words at most. That gives some
+# 30 million repeated texts 3% of false hits; with more of them, more unique rows are shuffled.
 MAX_FILTER_WORDS = 1 << 22
 
-_COUNTING_CELL_BITS = 44
-_KEYS_PER_WORD = 4
-_BITS_PER_KEY = 4
+# Empty words are never stored or sent, so the first pass can afford many.
+_WORDS_PER_ROW = 4
+
+# A hash sets one bit in each of these quarters of its word.
+_QUARTERS = range(0, 64, 16)
 
 EXACT_DUPLICATES_SQL = """
 SELECT doc_id,
@@ -43,23 +46,33 @@ class RepeatFilter:
 
     @classmethod
     def build(cls, rows: DataFrame, value: Column, max_words: int) -> "RepeatFilter":
-        """Count the cells of `value`. Each task sends one count per cell, however hot it is."""
-        counts = rows.groupBy(_cell(value).alias("cell")).count()
-        cells, found = materialize_and_measure(counts.where("count > 1"), cells="count(*)")
-        words = min(max_words, found["cells"] // _KEYS_PER_WORD + 1)
-        cell = F.col("cell")
-        by_word = cells.groupBy(F.pmod(cell, F.lit(words)).alias("word"))
-        table = materialize(by_word.agg(F.bit_or(_mask(cell)).alias("bits")))
-        discard(cells)
-        return cls(table, words)
+        """Enter every `value`. A task sends each word that it touched once, however hot it is."""
+        words = 1 << (rows.count() * _WORDS_PER_ROW).bit_length()
+        hashed = F.col("hash")
+        merged = (
+            rows.select(F.xxhash64(value).alias("hash"))
+            .groupBy(F.pmod(hashed, F.lit(words)).alias("word"))
+            .agg(F.bit_or(_mask(hashed)), F.bit_xor(_mask(hashed)), F.count("*") * len(_QUARTERS))
+            .toDF("word", "seen", "odd", "hits")
+        )
+        # If no bit of a word was set three times, those set twice are those with an even count.
+        twice = F.expr("IF(hits = bit_count(seen) + bit_count(seen ^ odd), seen ^ odd, seen)")
+        quarters = (F.shiftright(twice, shift).bitwiseAND(0xFFFF) for shift in _QUARTERS)
+        folded = min(words, 1 << max_words.bit_length() - 1)
+        table = (
+            merged.where(F.least(*quarters) > 0)
+            .groupBy((F.col("word") % folded).alias("word"))
+            .agg(F.bit_or(twice).alias("bits"))
+        )
+        return cls(materialize(table), folded)
 
     def split(self, rows: DataFrame, value: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose `value` is certainly unique, and the rest. Neither is shuffled."""
-        cell = F.col("cell")
-        placed = rows.withColumn("cell", _cell(value))
-        placed = placed.withColumn("word", F.pmod(cell, F.lit(self.words)))
+        hashed = F.col("hash")
+        placed = rows.withColumn("hash", F.xxhash64(value))
+        placed = placed.withColumn("word", F.pmod(hashed, F.lit(self.words)))
         probed = placed.join(F.broadcast(self.table), "word", "left")
-        hit = F.coalesce("bits", F.lit(0)).bitwiseAND(_mask(cell)) == _mask(cell)
+        hit = F.coalesce("bits", F.lit(0)).bitwiseAND(_mask(hashed)) == _mask(hashed)
         return probed.where(~hit).select(rows.columns), probed.where(hit).select(rows.columns)
 
 
@@ -112,14 +125,8 @@ def drop_exact_duplicates(
     return unique.unionByName(kept.select("row")).select("row.*")
 
 
-def _cell(value: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(value), 64 - _COUNTING_CELL_BITS)
-
-
-def _mask(cell: Column) -> Column:
-    """The bits that a cell sets in its word of the Bloom filter."""
-    mask = F.lit(0).cast("long")
-    for probe in range(_BITS_PER_KEY):
-        place = F.hash(cell, F.lit(probe)).bitwiseAND(63)
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    return mask
+def _mask(hashed: Column) -> Column:
+    """The bits that a hash sets in its word. They come from its top, and the word from its bottom."""
+    places = (F.shiftright(hashed, 48 + shift // 4).bitwiseAND(15) + shift for shift in _QUARTERS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int")) for place in places)
+    return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

@@ -53,6 +53,13 @@ def test_a_full_filter_changes_no_result(spark):
     assert rows(kept, "doc_id") == [(i,) for i in (*range(201, 600), 899)]
 
 
+@pytest.mark.parametrize("copies", [2, 3, 4, 16])
+def test_no_repeat_passes_the_filter(spark, copies):
+    values = spark.range(40_000).selectExpr(f"IF(id < 24000, id DIV {copies}, id) AS value")
+    unique, _ = RepeatFilter.build(values, F.col("value"), 3000).split(values, F.col("value"))
+    assert unique.agg(F.min("value")).first()[0] >= 24_000
+
+
 def test_nearly_all_unique_rows_pass_without_a_shuffle(spark):
     values = spark.range(30_000).selectExpr("IF(id < 10000, id % 2000, id) AS value")
     value = F.col("value")
