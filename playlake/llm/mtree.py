@@ -1,4 +1,4 @@
-"""One shard's M-tree (Ciaccia, Patella and Zezula, 1997), searched for the largest inner products.
+"""The nodes of an M-tree (Ciaccia, Patella and Zezula, 1997), searched by inner product.
 
 An inner product is no metric. But give each vector x one more coordinate, sqrt(M² - |x|²) with M
 the largest norm, and all lie on one sphere; scale a query onto that sphere too, and the nearer a
@@ -32,6 +32,43 @@ class Page(NamedTuple):
     children: np.ndarray
 
 
+class Root(NamedTuple):
+    """The node above all shards: `routers` on the unit sphere, their covering `radii`, and M."""
+
+    routers: np.ndarray
+    radii: np.ndarray
+    scale: float
+
+    @classmethod
+    def spanning(cls, sample: np.ndarray, entries: int, scale: float) -> "Root":
+        """Promote sampled vectors, each the farthest from those before it, to keep radii small."""
+        points, chosen = _lift(sample, scale), [0]
+        closeness = points @ points[0]
+        while len(chosen) < entries and closeness.min() < 1 - _TOLERANCE:
+            chosen.append(closeness.argmin())
+            closeness = np.maximum(closeness, points @ points[chosen[-1]])
+        return cls(points[chosen], np.zeros(len(chosen)), scale)
+
+    @property
+    def width(self) -> int:
+        return self.routers.shape[1] - 1
+
+    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The entry whose router is nearest to each stored vector, and that distance."""
+        cosines = _lift(vectors, self.scale) @ self.routers.T
+        return cosines.argmax(axis=1), _chords(cosines.max(axis=1))
+
+    def nearest(self, queries: np.ndarray) -> np.ndarray:
+        """The entry whose router is nearest to each query."""
+        return (queries @ self.routers[:, :-1].T).argmax(axis=1)
+
+    def admits(self, queries: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """For each query and entry, whether anything below the entry could score the floor."""
+        norms = np.linalg.norm(queries, axis=1)
+        to_routers = _chords(queries @ self.routers[:, :-1].T / np.maximum(norms, 1)[:, None])
+        return to_routers - self.radii <= _reach(floors, norms, self.scale)[:, None]
+
+
 class Found(NamedTuple):
     """Each query's best ids and scores, padded with NO_SCORE, and how many products that took."""
 
@@ -66,24 +103,27 @@ def build_tree(ids: np.ndarray, vectors: np.ndarray, capacity: int) -> tuple[lis
 
 
 def search_tree(
-    pages: Sequence[Page], scale: float, queries: np.ndarray, k: int, own_ids: np.ndarray | None
+    pages: Sequence[Page],
+    scale: float,
+    queries: np.ndarray,
+    k: int,
+    own_ids: np.ndarray | None,
+    floors: np.ndarray | int = NO_SCORE,
 ) -> Found:
     """The k largest inner products of each query, ties to the smaller id, never its own id.
 
     The queries go through the tree together. The page with the least lower bound is opened first,
-    for those queries whose k-th best distance so far does not rule it out.
+    for those queries whose k-th best score so far does not rule it out. `floors` are such scores
+    from other trees; results below them may be left out.
     """
     norms = np.linalg.norm(queries, axis=1)
     best_ids, best = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), NO_SCORE)
-    reach, products = np.full(len(queries), np.inf), 0
+    floors = np.full(len(queries), floors)
+    reach, products = _reach(floors, norms, scale), 0
     # Doubles multiply faster, and are exact for as long as every sum stays below 2^53.
     kind = np.float64 if scale * norms.max(initial=0) < 2.0**52 else np.int64
     queries = queries.astype(kind)
 
-    def distances(asking: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        cosines = scores / (scale * np.maximum(norms[asking, None], 1))
-        return np.sqrt(np.maximum(2 - 2 * cosines, 0))
-
     everyone = np.arange(len(queries))
     queue = [(0.0, len(pages) - 1, everyone, np.zeros(len(queries)), None)]
     while queue:
@@ -100,7 +140,8 @@ def search_tree(
         products += scores.size
 
         if len(page.children):
-            for entry, to_entry in zip(entries, distances(asking, scores).T):
+            distances = _chords(scores / (scale * np.maximum(norms[asking, None], 1)))
+            for entry, to_entry in zip(entries, distances.T):
                 bounds = to_entry - page.radii[entry]
                 heappush(queue, (bounds.min(), page.children[entry], asking, bounds, to_entry))
             continue
@@ -108,19 +149,28 @@ def search_tree(
         ids = np.broadcast_to(page.ids[entries], scores.shape)
         if own_ids is not None:
             scores[ids == own_ids[asking, None]] = NO_SCORE
-        gaining = scores.max(axis=1) >= best[asking, -1]
+        gaining = scores.max(axis=1) >= floors[asking]
         asking = asking[gaining]
         ids = np.hstack([best_ids[asking], ids[gaining]])
         scores = np.hstack([best[asking], scores[gaining]])
         order = np.lexsort((ids, ~scores))[:, :k]
         best_ids[asking] = np.take_along_axis(ids, order, axis=1)
         best[asking] = np.take_along_axis(scores, order, axis=1)
-        # A zero query scores alike with everything, so nothing can be ruled out for it.
-        full = asking[(best[asking, -1] != NO_SCORE) & (norms[asking] > 0)]
-        reach[full] = distances(full, best[full, -1:])[:, 0] + _TOLERANCE
+        floors[asking] = np.maximum(floors[asking], best[asking, -1])
+        reach[asking] = _reach(floors[asking], norms[asking], scale)
     return Found(best_ids, best, products)
 
 
+def _chords(cosines: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+
+
+def _reach(floors: np.ndarray, norms: np.ndarray, scale: float) -> np.ndarray:
+    """How far from each query a vector can lie and score its floor. A zero query reaches all."""
+    distances = _chords(floors / (scale * np.maximum(norms, 1))) + _TOLERANCE
+    return np.where((floors != NO_SCORE) & (norms > 0), distances, np.inf)
+
+
 def _lift(vectors: np.ndarray, scale: float) -> np.ndarray:
     """The vectors on the unit sphere of one more dimension."""
     scaled = vectors / scale

@@ -1,11 +1,17 @@
 """Exact top-k search by integer inner product, over a table of M-tree pages.
 
-Vectors are dealt to shards of bounded size by a hash of their id, so equal vectors never pile up,
-and each shard becomes one tree. The queries go to the shards in blocks of bounded size. Each shard
-answers with its own k best per query, and the k best of those are the result.
+The tree's root has a bounded number of entries and travels with the job. Every vector lies below
+the entry with the nearest router. An entry's vectors are cut into shards of bounded size by a hash
+of their ids, so equal vectors never pile up, and each shard is a subtree of pages.
+
+The search is best first. A query visits one shard of its nearest entry, and takes the k-th score
+found there as its floor. It then goes only to the entries whose covering radii leave room for that
+score. Queries reach a shard in blocks of bounded size, and each shard returns k results at most.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from math import sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +19,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from playlake.llm.mtree import NO_SCORE, Page, build_tree, search_tree
+from playlake.functions.lists import constant
+from playlake.llm.mtree import NO_SCORE, Page, Root, build_tree, search_tree
 from playlake.skew import spread, top_per_key
 from playlake.sources.scratch import discard, materialize, materialize_and_measure
 
-_QUERIES_PER_WALK = 1024
+_ROWS_AT_ONCE = 1024
+_SQUARE = "aggregate(vector, 0D, (total, x) -> total + pow(x, 2))"
+_MEETING = ("entry", "shard", "block")
 
 _PAGES = pa.schema(
     {
+        "entry": pa.int64(),
         "shard": pa.int64(),
         "page": pa.int64(),
         "scale": pa.float64(),
@@ -54,10 +65,11 @@ QUALIFY rank <= 5
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The `pages` of `shards` trees. They are a plain table, which can be saved and read again."""
+    """The `root`, the number of `shards` below each of its entries, and a table of their `pages`."""
 
+    root: Root
+    shards: list[int]
     pages: DataFrame
-    shards: int
 
 
 def quantize(vector: Column, steps: int = 256) -> Column:
@@ -73,8 +85,10 @@ def build_index(
     vector_column: str = "vector",
     shard_rows: int = 16_384,
     page_entries: int = 32,
+    root_entries: int = 1024,
+    sample_rows: int = 16_384,
 ) -> VectorIndex:
-    """Index every usable integer vector.
+    """Index every usable integer vector. The root's routers are chosen among `sample_rows` of them.
 
     A row takes no part if its id, its vector or a component is null, or if its norm is 2^31 or
     more, so that scores could overflow. Short and empty vectors are padded with zeros. Of rows that
@@ -87,14 +101,28 @@ def build_index(
         shard = shard.sort_by("id")
         pages, scale = build_tree(shard["id"].to_numpy(), _matrix(shard["vector"]), page_entries)
         columns = [[part.ravel() for part in field] for field in zip(*pages)]
-        heads = ([shard["shard"][0].as_py()] * len(pages), range(len(pages)), [scale] * len(pages))
-        return pa.table([*map(list, heads), *columns], schema=_PAGES)
+        heads = [[shard[name][0].as_py()] * len(pages) for name in ("entry", "shard")]
+        return pa.table([*heads, np.arange(len(pages)), [scale] * len(pages), *columns], schema=_PAGES)
+
+    rows, found = materialize_and_measure(
+        _usable(vectors, id_column, vector_column),
+        vectors="count(*)",
+        width="coalesce(max(size(vector)), 0)",
+        square=f"greatest(max({_SQUARE}), 1)",
+    )
+    drawn = rows.orderBy(F.xxhash64("id")).limit(sample_rows).toArrow()["vector"]
+    sample = _matrix(drawn, found["width"]) if len(drawn) else np.zeros((1, 0))
+    entries = min(root_entries, 2 * found["vectors"] // shard_rows + 1)
+    root = Root.spanning(sample, entries, sqrt(found["square"]))
 
-    rows, shards = _usable(vectors, id_column, vector_column, shard_rows)
-    dealt = spread(rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))), "shard")
-    pages = materialize(dealt.groupBy("shard").applyInArrow(build, from_arrow_schema(_PAGES)))
-    discard(rows)
-    return VectorIndex(pages, shards)
+    placed = _extended(rows, root, "entry long, distance double", lambda matrix, _: root.place(matrix))
+    shards, radii = [1] * len(root.radii), root.radii.copy()
+    for entry, size, radius in placed.groupBy("entry").agg(F.count("*"), F.max("distance")).collect():
+        shards[entry], radii[entry] = -(-size // shard_rows), radius
+    dealt = spread(placed.withColumn("shard", _one_of(shards, "shard")), "entry", "shard")
+    pages = materialize(dealt.groupBy("entry", "shard").applyInArrow(build, from_arrow_schema(_PAGES)))
+    discard(rows, placed)
+    return VectorIndex(root._replace(radii=radii), shards, pages)
 
 
 def top_inner_products(
@@ -112,44 +140,95 @@ def top_inner_products(
     Ties go to the smaller id. Queries are usable by the rules of `build_index`; an unusable one
     gives no rows, and so does an empty index.
     """
+    root = index.root
 
     def search(pages: pa.Table, block: pa.Table) -> pa.Table:
-        found = [np.empty((3, 0), np.int64)]
-        if pages.num_rows:
-            tree, scale = _read_tree(pages), pages["scale"][0].as_py()
-            for some in block.combine_chunks().to_batches(_QUERIES_PER_WALK):
-                asking = some["id"].to_numpy()
-                matrix = _matrix(some["vector"], tree[0].vectors.shape[1])
-                ids, scores, _ = search_tree(tree, scale, matrix, k, asking if exclude_own_id else None)
-                rows, places = np.nonzero(scores != NO_SCORE)
-                found.append(np.stack([asking[rows], ids[rows, places], scores[rows, places]]))
-        return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
-
-    rows, blocks = _usable(queries, id_column, vector_column, block_rows)
-    asked = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-    sides = (
-        index.pages.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))")),
-        asked.withColumn("shard", F.expr(f"explode(sequence(0L, {index.shards - 1}))")),
+        return _search_shard(pages, block, k, exclude_own_id)
+
+    def ask(visits: DataFrame) -> DataFrame:
+        sides = _in_blocks(index, visits, block_rows)
+        trees, blocks = (spread(side, *_MEETING).groupBy(*_MEETING) for side in sides)
+        return trees.cogroup(blocks).applyInArrow(search, "id long, vec_id long, score long")
+
+    def ranked(answers: DataFrame) -> DataFrame:
+        return top_per_key(answers, ["id"], [F.desc("score"), "vec_id"], k)
+
+    def admitted(matrix: np.ndarray, rows: pa.RecordBatch) -> list:
+        return [list(map(np.flatnonzero, root.admits(matrix, rows["floor"].to_numpy())))]
+
+    usable = _usable(queries, id_column, vector_column)
+    homes = _extended(usable, root, "entry long", lambda matrix, _: [root.nearest(matrix)])
+    homes = homes.withColumn("shard", _one_of(index.shards, "shard"))
+    nearby = materialize(ranked(ask(homes.withColumn("floor", F.lit(NO_SCORE)))))
+
+    floors = nearby.where(F.col("rank") == k).selectExpr("id", "score AS floor")
+    bounded = homes.join(floors, "id", "left").fillna({"floor": NO_SCORE})
+    bounded = bounded.selectExpr("id", "vector", "floor", "array(entry, shard) AS home")
+    further = (
+        _extended(bounded, root, "entries array<long>", admitted)
+        .selectExpr("* EXCEPT (entries)", "explode(entries) AS entry")
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), _by_entry(index.shards) - 1)))
+        .where("array(entry, shard) != home")
     )
-    trees, questions = (spread(side, "shard", "block").groupBy("shard", "block") for side in sides)
-    answers = trees.cogroup(questions).applyInArrow(search, "query_id long, vec_id long, score long")
-    ranked = top_per_key(answers, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    best = ranked(nearby.drop("rank").unionByName(ask(further.drop("home"))))
+    return best.selectExpr("id AS query_id", "rank", "vec_id", "score")
 
 
-def _usable(
-    rows: DataFrame, id_column: str, vector_column: str, group_rows: int
-) -> tuple[DataFrame, int]:
-    """The usable (`id`, `vector`) rows, and how many groups of `group_rows` they make."""
+def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     rows = rows.select(
         F.col(id_column).cast("long").alias("id"),
         F.col(vector_column).cast("array<long>").alias("vector"),
     )
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = rows.where(F.col("id").isNotNull() & (square < 2.0**62))
-    distinct = usable.groupBy("id").agg(F.max("vector").alias("vector"))
-    distinct, found = materialize_and_measure(distinct, vectors="count(*)")
-    return distinct, found["vectors"] // group_rows + 1
+    usable = rows.where(f"id IS NOT NULL AND {_SQUARE} < pow(2, 62)")
+    return usable.groupBy("id").agg(F.max("vector").alias("vector"))
+
+
+def _extended(rows: DataFrame, root: Root, fields: str, columns: Callable) -> DataFrame:
+    """A written copy of the rows with the `fields` that `columns` makes of their matrix and them."""
+    schema = StructType([*rows.schema, *StructType.fromDDL(fields)])
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some in pa.table(batch).to_batches(_ROWS_AT_ONCE):
+                added = columns(_matrix(some["vector"], root.width), some)
+                yield pa.record_batch([*some.columns, *added], schema.names)
+
+    return materialize(rows.mapInArrow(extend, schema))
+
+
+def _in_blocks(index: VectorIndex, visits: DataFrame, block_rows: int) -> list[DataFrame]:
+    """The pages once for each `block` of their entry's visitors, and the visits with their block."""
+    blocks = [0] * len(index.shards)
+    for entry, most in visits.groupBy("entry", "shard").count().groupBy("entry").max("count").collect():
+        blocks[entry] = -(-most // block_rows)
+    visited = index.pages.where(_by_entry(blocks) > 0)
+    return [
+        visited.withColumn("block", F.explode(F.sequence(F.lit(0), _by_entry(blocks) - 1))),
+        visits.withColumn("block", _one_of(blocks, "block")),
+    ]
+
+
+def _by_entry(numbers: list[int]) -> Column:
+    return constant(numbers, "array<long>")[F.col("entry")]
+
+
+def _one_of(numbers: list[int], seed: str) -> Column:
+    """A draw by the row's id, from 0 up to its entry's number."""
+    return F.pmod(F.xxhash64(F.lit(seed), "id"), _by_entry(numbers))
+
+
+def _search_shard(pages: pa.Table, block: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
+    found = [np.empty((3, 0), np.int64)]
+    if pages.num_rows:
+        tree, scale = _read_tree(pages), pages["scale"][0].as_py()
+        for some in block.combine_chunks().to_batches(_ROWS_AT_ONCE):
+            asking, floors = some["id"].to_numpy(), some["floor"].to_numpy()
+            matrix = _matrix(some["vector"], tree[0].vectors.shape[1])
+            own_ids = asking if exclude_own_id else None
+            ids, scores, _ = search_tree(tree, scale, matrix, k, own_ids, floors)
+            rows, places = np.nonzero((scores != NO_SCORE) & (scores >= floors[:, None]))
+            found.append(np.stack([asking[rows], ids[rows, places], scores[rows, places]]))
+    return pa.table(list(np.hstack(found)), ["id", "vec_id", "score"])
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:

@@ -65,6 +65,21 @@ def test_shards_and_blocks_change_no_result(spark):
     assert rows(found) == brute_force(vectors, np.arange(300), 3)
 
 
+def test_queries_visit_only_the_shards_of_their_own_cluster(spark):
+    chance = np.random.default_rng(3)
+    centres = 1000 * np.eye(12)[chance.integers(0, 12, 1200)]
+    vectors = (centres + chance.normal(0, 10, centres.shape)).astype(np.int64)
+    vectors[::3] = vectors[0]
+    frame = small_frame(spark, list(enumerate(vectors.tolist())), "vec_id long, vector array<long>")
+    index, asking = build_index(frame, shard_rows=100), np.arange(0, 1200, 20)
+    found = rows(top_inner_products(index, frame.where("vec_id % 20 = 0"), 5))
+    assert found == brute_force(vectors, asking, 5)
+    floors = np.array([score for _, rank, _, score in found if rank == 5])
+    assert index.root.admits(vectors[asking], floors).mean() < 0.2
+    sizes = index.pages.where("size(children) = 0").groupBy("entry", "shard").agg(F.sum(F.size("ids")))
+    assert max(size for *_, size in rows(sizes)) < 130
+
+
 def test_odd_rows(spark):
     found = [
         *((1, [1.0, -0.001]), (1, [1.0, -0.001]), (2, [0.5]), (3, []), (4, [0.0, 1.0] + [0.0] * 9000)),
