@@ -29,13 +29,22 @@ def current_ratings(log: DataFrame) -> DataFrame:
     )
 
 
-def summarize_ratings(deciding: DataFrame) -> DataFrame:
-    """Number, mean and latest time of each game's ratings, from each account's deciding entry.
+def rating_sums(deciding: DataFrame, *keys: str) -> DataFrame:
+    """Number, sum and latest time of the ratings that each key's deciding entries leave standing."""
+    return deciding.groupBy(*keys).agg(
+        F.expr("count(personal_rating) AS rating_count"),
+        F.expr("sum(personal_rating) AS rating_sum"),
+        F.expr("max(IF(personal_rating IS NULL, NULL, rated_at)) AS last_rated_at"),
+    )
+
+
+def summarize_ratings(sums: DataFrame) -> DataFrame:
+    """Number, mean and latest time of each game's ratings, from `rating_sums` of parts of them.
 
     A game whose ratings were all withdrawn has a count of 0.
     """
-    return deciding.groupBy("igdb_id").agg(
-        F.expr("count(personal_rating) AS rating_count"),
-        F.expr("avg(personal_rating) AS mean_rating"),
-        F.expr("max(IF(personal_rating IS NULL, NULL, rated_at)) AS last_rated_at"),
+    return sums.groupBy("igdb_id").agg(
+        F.expr("sum(rating_count) AS rating_count"),
+        F.expr("try_divide(sum(rating_sum), sum(rating_count)) AS mean_rating"),
+        F.expr("max(last_rated_at) AS last_rated_at"),
     )

@@ -1,13 +1,16 @@
 """Play sessions: an account's unlocks that follow each other closely."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.operators.ordering import carry_forward
 from playlake.skew import lookup
 
 # An unlock this many seconds or more after the one before starts a new session.
 SESSION_GAP = 1800
 
+_SLOTS_PER_SPAN = 1024
+
 
 def unlock_slots(events: DataFrame) -> DataFrame:
     """Summarize distinct events per app and slot of the clock.
@@ -24,14 +27,21 @@ def unlock_slots(events: DataFrame) -> DataFrame:
 
 
 def sessions_of_slots(slots: DataFrame) -> DataFrame:
-    """Chain slots into sessions. An account has at most 48 slots a day, however much it unlocks."""
-    timeline = Window.partitionBy("account_id").orderBy("slot")
-    pause = F.col("first") - F.lag("last").over(timeline)
-    starts = (
-        slots.groupBy("account_id", "slot")
-        .agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
-        .withColumn("start", F.when(pause < SESSION_GAP, None).otherwise(F.col("first")))
-        .select("account_id", "slot", F.max("start").over(timeline).alias("session_start"))
+    """Chain slots into sessions. No task orders more than a span of an account's slots."""
+    # Only the slot just before can be close enough to go on from.
+    bounds = (
+        slots.selectExpr("*", "explode(array(slot, slot + 1)) AS place")
+        .groupBy("account_id", F.expr("place AS slot"))
+        .agg(
+            F.expr("min(IF(place = slot, first, NULL)) AS first"),
+            F.expr("max(IF(place = slot, NULL, last)) AS before"),
+        )
+        .where("first IS NOT NULL")
+        .selectExpr("account_id", "slot", f"IF(first - before < {SESSION_GAP}, NULL, first) start")
+    )
+    span = F.expr(f"slot DIV {_SLOTS_PER_SPAN}")
+    starts = carry_forward(bounds, ["account_id"], ["slot"], span, "start", "earlier").selectExpr(
+        "account_id", "slot", "coalesce(start, earlier) AS session_start"
     )
     return (
         lookup(slots, starts, "account_id", "slot", how="inner")

@@ -17,7 +17,7 @@ from playlake.operators.pc_store import scan_owned_games
 from playlake.sources import routing, schemas
 from playlake.sources.landing import read_landed
 from playlake.sources.routing import FETCH_ORDER
-from playlake.sources.scratch import materialize
+from playlake.sources.scratch import materialize, temporary_copy
 from playlake.sources.store import Marks, ReplaceGroups, TableStore, Upsert
 
 LIBRARIES = "libraries"
@@ -111,16 +111,18 @@ def merge_catalog_batch(store: TableStore, raw: DataFrame, marks: Marks | None =
     """Merge raw catalog responses into `catalog_history`.
 
     The games in the batch get their versions worked out again from all their observations, so a
-    late response can split, extend or renumber versions that are already stored.
+    late response can split, extend or renumber versions that are already stored. Only those games'
+    buckets of the observations are read.
     """
     responses = routing.read_usable(raw, schemas.CATALOG_GAMES.only(*TRACKED))
-    observed = materialize(catalog_observations(responses))
-    versions = catalog_versions(store.with_stored(_OBSERVATIONS, observed, "igdb_id"))
-    store.commit(
-        Upsert(_OBSERVATIONS, observed, key=["igdb_id", "fetched_at"], order=["response_id"]),
-        ReplaceGroups(CATALOG_HISTORY, versions, key=["igdb_id"]),
-        marks=marks,
-    )
+    with temporary_copy(store.spark, catalog_observations(responses)) as observed:
+        versions = catalog_versions(store.with_stored(_OBSERVATIONS, observed, "igdb_id"))
+        instant = ["igdb_id", "fetched_at"]
+        store.commit(
+            Upsert(_OBSERVATIONS, observed, instant, order=["response_id"], bucket_by=["igdb_id"]),
+            ReplaceGroups(CATALOG_HISTORY, versions, key=["igdb_id"]),
+            marks=marks,
+        )
 
 
 def store_app_matches(store: TableStore, resolved: DataFrame) -> None:

@@ -14,7 +14,7 @@ from playlake.operators.app_matching import DEFAULT_AS_OF
 from playlake.plans.refresh import GAMES_DATA, consolidate_tables, refresh_tables
 from playlake.session import small_frame
 from playlake.sources import schemas
-from playlake.sources.files import Location
+from playlake.sources.files import fingerprint
 from playlake.sources.landing import table_path
 from playlake.sources.store import Marks, Replace, TableStore
 
@@ -75,11 +75,11 @@ def refresh_and_recommend(
     redoes only the last two when nothing but ratings has landed.
     """
 
-    def sizes(*tables: schemas.Source | schemas.Table) -> str:
-        return str([tuple(Location(spark, table_path(landing, t)).usage()) for t in tables])
+    def files(*tables: schemas.Source | schemas.Table) -> int:
+        return fingerprint(spark, *(table_path(landing, table) for table in tables))
 
-    refreshed = f"{sizes(*schemas.ALL_SOURCES)} as of {as_of}"
-    consolidated = f"{refreshed} with {sizes(schemas.RATINGS)}"
+    refreshed = f"{files(*schemas.ALL_SOURCES)} as of {as_of}"
+    consolidated = f"{refreshed} with {files(schemas.RATINGS)}"
     recommended = f"{consolidated} by {settings}"
 
     store = TableStore(spark, output)

@@ -1,7 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +11,6 @@ class Usage(NamedTuple):
 
     files: int
     bytes: int
-    modified_ms: int
 
 
 class Location:
@@ -27,17 +26,24 @@ class Location:
         return self._fs.exists(self._path)
 
     def usage(self) -> Usage:
-        """The files and bytes at or below this path, and when the path itself last changed."""
+        """The files and bytes at or below this path."""
         summary = self._fs.getContentSummary(self._path)
-        modified = self._fs.getFileStatus(self._path).getModificationTime()
-        return Usage(summary.getFileCount(), summary.getLength(), modified)
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def subfolders(self) -> list[str]:
-        """Names of the visible folders directly inside this one."""
-        entries = self._fs.listStatus(self._path)
+        """Names of the visible folders directly inside this one; none if it does not exist."""
+        entries = self._fs.listStatus(self._path) if self.exists() else ()
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def move_to(self, path: str) -> None:
+        """Rename this to a path that does not exist yet, and stand for that path from now on."""
+        target = Location(self._spark, path)
+        self._fs.mkdirs(target._path.getParent())
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise OSError(f"Could not move {self.path} to {path}")
+        self.path, self._path = path, target._path
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -57,14 +63,45 @@ class Location:
             raise FileExistsError(self.path)
 
 
-class TemporaryFolder(Location):
-    """A new, uniquely named folder inside `parent`. It goes when the application ends, or sooner."""
+class OwnFolder(Location):
+    """A folder that this run makes. No other can be removed."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
         self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+        self._signature = f"/_written_by_{uuid.uuid4().hex}"
+
+    @classmethod
+    def inside(cls, spark: SparkSession, parent: str, prefix: str) -> Self:
+        """A new, uniquely named folder in `parent`."""
+        return cls(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+
+    def sign(self) -> None:
+        """Leave a hidden mark, by which this folder can be told from one that took its place."""
+        self._fs.createNewFile(self._path.suffix(self._signature))
+
+    def is_signed(self) -> bool:
+        return self._fs.exists(self._path.suffix(self._signature))
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A folder that goes when the application ends, or sooner."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        super().remove()
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> int:
+    """A hash of the name, size and time of every file at or below the paths. None is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] or 0

@@ -1,5 +1,6 @@
 """Declared schemas of everything that lands and of the tables that a refresh stores."""
 
+import re
 from dataclasses import dataclass, replace
 
 
@@ -233,3 +234,12 @@ STORED_SCHEMAS = {
         critics_rating_count bigint, summary string, storyline string, genres array<string>,
         themes array<string>, keywords array<string>""",
 }
+
+
+def _as_dumped(table: str) -> Table:
+    """A stored table as older databases export it: per account, with some values as text."""
+    schema = re.sub(r"boolean|array<string>|(?<=_played )double", "string", STORED_SCHEMAS[table])
+    return Table(f"dump_{table}", "account_id bigint, " + schema.removeprefix("account_id bigint, "))
+
+
+DUMPS = {table: _as_dumped(table) for table in STORED_SCHEMAS}

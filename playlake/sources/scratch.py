@@ -22,14 +22,14 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the Spark application."""
-    return TemporaryFolder(spark, shared_folder(spark), _PREFIX).path
+    return TemporaryFolder.inside(spark, shared_folder(spark), _PREFIX).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def temporary_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written_copy(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    folder = TemporaryFolder(spark, shared_folder(spark), _PREFIX)
+    folder = TemporaryFolder.inside(spark, shared_folder(spark), _PREFIX)
     rows.write.parquet(f"{folder.path}/rows")
     copy = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _FOLDERS[copy] = folder

@@ -3,6 +3,9 @@
 Every write goes to a new folder. A small numbered manifest then names the folders that make up
 each table, and creating that one file is the commit. A job that stops early has changed nothing,
 and no published file is ever overwritten or removed. A store has one writer at a time.
+
+A table that is looked up by some columns is written with `bucket_by`. Its folders are partitioned
+by a hash of them, into as many buckets as its first writer had shuffle partitions.
 """
 
 import json
@@ -15,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playlake.session import concurrently
-from playlake.skew import lookup, newest
+from playlake.session import concurrently, shuffle_partitions
+from playlake.skew import lookup, newest, union_all
 from playlake.sources.files import Location
 
 # What jobs record about their progress, by name. Values must be fit for JSON.
@@ -27,6 +30,7 @@ Marks = Mapping[str, Any]
 FOLDERS_COMBINED = 32
 
 _VERSION = "_version"
+_BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,7 @@ class Append:
 
     table: str
     rows: DataFrame
+    bucket_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -63,6 +68,7 @@ class Upsert:
     key: Sequence[str]
     order: Sequence[str] = ()
     deleted: str = "false"
+    bucket_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -92,19 +98,28 @@ class TableStore:
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """The table as last committed. Later commits do not change the returned frame.
 
-        `matching` holds values of some of the table's key columns; only those rows are read.
+        `matching` holds the wanted values of `bucket_by`; only their buckets are read.
         """
         entry = self._entry(table)
-        rows = self._scan(entry)
-        if matching is not None:
+        if matching is None:
+            rows = self._scan(entry)
+        else:
+            buckets = matching.selectExpr(entry["bucket"]).distinct().collect()
+            wanted = {f"{_BUCKET}={bucket}" for (bucket,) in buckets}
+            folders = [
+                f"{folder}/{name}"
+                for folder, path in zip(entry["folders"], self._paths(entry))
+                for name in wanted.intersection(Location(self.spark, path).subfolders())
+            ]
+            rows = self._scan(entry | {"folders": folders})
             rows = lookup(rows, matching, *matching.columns, how="left_semi")
         return _merged(rows, entry).where(f"NOT ({entry.get('deleted', 'false')})").drop(_VERSION)
 
-    def with_stored(self, table: str, rows: DataFrame, group: str) -> DataFrame:
-        """New `rows` together with the table's stored rows of every `group` that they touch."""
+    def with_stored(self, table: str, rows: DataFrame, *bucket_by: str) -> DataFrame:
+        """New `rows` together with the stored rows that equal any of them in `bucket_by`."""
         if table not in self.tables():
             return rows
-        return self.read(table, matching=rows.select(group).distinct()).unionByName(rows)
+        return union_all([self.read(table, matching=rows.select(*bucket_by).distinct()), rows])
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table's files at present."""
@@ -143,7 +158,7 @@ class TableStore:
         rows.write.parquet(path)
 
     def _read_files(self, paths: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, change: Change, stored: dict | None, version: int) -> dict:
         """Write one change's files and return the table's new manifest entry."""
@@ -159,7 +174,13 @@ class TableStore:
             recent = self._scan(stored | {"folders": folders[-absorbed:]})
             rows, folders = _merged(recent.unionByName(rows), entry), folders[:-absorbed]
         folder = f"{change.table}/{version:08d}-{uuid.uuid4().hex[:8]}"
-        self._write_files(rows, f"{self.folder}/{folder}")
+        if isinstance(change, Append | Upsert) and change.bucket_by:
+            columns, buckets = ", ".join(change.bucket_by), shuffle_partitions(rows.sparkSession)
+            entry["bucket"] = stored.get("bucket", f"pmod(xxhash64({columns}), {buckets})")
+            dealt = rows.withColumn(_BUCKET, F.expr(entry["bucket"])).hint("rebalance", _BUCKET)
+            dealt.write.parquet(f"{self.folder}/{folder}", partitionBy=_BUCKET)
+        else:
+            self._write_files(rows, f"{self.folder}/{folder}")
         entry |= {"schema": rows.schema.jsonValue(), "folders": [*folders, folder]}
         if isinstance(change, Replace) and change.audit:
             change.audit(self._scan(entry))

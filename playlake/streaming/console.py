@@ -6,6 +6,7 @@ from playlake.operators.console import first_listings, scan_played_titles, troph
 from playlake.sources import routing, schemas
 from playlake.sources.routing import FETCH_ORDER
 from playlake.sources.store import Append
+from playlake.streaming.repeats import first_deliveries
 from playlake.streaming.runner import StreamRun
 
 PLAYED_TROPHIES = "played_trophies"
@@ -22,24 +23,22 @@ def pair_played_with_trophies(run: StreamRun) -> StreamingQuery:
     played = routing.read_usable(run.read(schemas.PLAYED), schemas.PLAYED_MINUTES)
     trophies = routing.read_usable(run.read(schemas.TROPHIES), schemas.TROPHIES)
     title = ["account_id", "ps_np_title_id"]
-    hour = f"unix_micros(fetched_at) DIV {_HOUR_MICROS}"
-    listings = scan_played_titles(
-        first_listings(played.dropDuplicates(["response_id"])), *FETCH_ORDER
-    ).selectExpr(
-        *title,
-        f"explode(array({hour}, {hour} + 1)) AS hour",
-        "response_id AS played_response_id",
-        "unix_micros(fetched_at) AS listed",
-        "playtime",
+    listings = scan_played_titles(first_listings(played), *FETCH_ORDER).selectExpr(
+        *title, "response_id AS played_response_id", "unix_micros(fetched_at) AS listed", "playtime"
     )
-    answers = trophy_totals(trophies.dropDuplicates(["response_id"]), *FETCH_ORDER).selectExpr(
+    answers = trophy_totals(trophies, *FETCH_ORDER).selectExpr(
         *title,
-        f"{hour} AS hour",
         "response_id AS trophy_response_id",
         "unix_micros(fetched_at) AS answered",
         "completed_trophies",
         "trophy_weighted_progress",
     )
+    listings = first_deliveries(listings, "played_response_id", "ps_np_title_id").selectExpr(
+        "*", f"explode(array(listed DIV {_HOUR_MICROS}, listed DIV {_HOUR_MICROS} + 1)) AS hour"
+    )
+    answers = first_deliveries(answers, "trophy_response_id").selectExpr(
+        "*", f"answered DIV {_HOUR_MICROS} AS hour"
+    )
     pairs = (
         listings.join(answers, [*title, "hour"])
         .where(f"answered - listed BETWEEN 0 AND {_HOUR_MICROS}")

@@ -11,6 +11,7 @@ from playlake.skew import union_all
 from playlake.sources import routing, schemas
 from playlake.sources.schemas import Source
 from playlake.sources.store import Change, Upsert
+from playlake.streaming.repeats import first_deliveries
 from playlake.streaming.runner import StreamRun
 
 FETCH_HEALTH = "fetch_health"
@@ -37,8 +38,7 @@ def watch_fetch_health(run: StreamRun, sources: Sequence[Source] = WATCHED) -> S
 
     counts = (F.count_if(outcome).alias(outcome) for outcome in ("failed", "throttled", "late"))
     days = (
-        union_all(map(outcomes, sources))
-        .dropDuplicates(["source", "response_id"])
+        first_deliveries(union_all(map(outcomes, sources)), "source", "response_id")
         .groupBy("source", "fetch_day")
         .agg(F.expr("count(*) AS responses"), *counts)
         .selectExpr("*", f"{_OUTAGE} AS outage")

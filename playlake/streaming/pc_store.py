@@ -9,6 +9,7 @@ from playlake.plans.incremental import library_upsert
 from playlake.sources import routing, schemas
 from playlake.sources.routing import FETCH_ORDER
 from playlake.sources.store import Change, Upsert
+from playlake.streaming.repeats import first_deliveries
 from playlake.streaming.runner import StreamRun
 
 LIBRARY_REJECTS = "library_rejects"
@@ -34,10 +35,9 @@ def track_store_changes(run: StreamRun) -> StreamingQuery:
     """Keep in `store_changes` how reviews and tags moved from each app's first page to its last."""
     responses = routing.read_usable(run.read(schemas.STORE_PAGES), schemas.STORE_PAGES)
     page = f"struct({', '.join(FETCH_ORDER)}, all_reviews_percent, all_reviews_count, tags) AS page"
+    pages = extract_store_pages(responses, *FETCH_ORDER)
     drift = (
-        extract_store_pages(responses, *FETCH_ORDER)
-        .selectExpr("steam_appid", "response_id", page)
-        .dropDuplicates(["response_id"])
+        first_deliveries(pages.selectExpr("steam_appid", "response_id", page), "response_id")
         .groupBy("steam_appid")
         .agg(
             F.expr("count(*) AS page_count"),

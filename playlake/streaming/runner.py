@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from playlake.session import session_settings, shuffle_partitions
 from playlake.sources.files import Location
@@ -32,6 +32,11 @@ _STATE_DEFAULTS = {
 }
 
 
+def file_stream(spark: SparkSession, **limit: int) -> DataStreamReader:
+    """A reader of all new files. By default Spark ignores those a week older than the newest."""
+    return spark.readStream.options(maxFileAge="36500d", **limit)
+
+
 class StreamRun:
     """Where a streaming job reads and writes: files arriving in the landed tables, and a store.
 
@@ -95,9 +100,7 @@ class StreamRun:
             return writer.trigger(**self._trigger).start(checkpointLocation=checkpoint)
 
     def _files(self, table: Source | Table, path: str, **limit: int) -> DataFrame:
-        # By default Spark ignores a file that was written a week before the newest it has seen.
-        reader = self.spark.readStream.schema(table.schema).options(maxFileAge="36500d", **limit)
-        return reader.parquet(path)
+        return file_stream(self.spark, **limit).schema(table.schema).parquet(path)
 
     def _settings(self) -> dict[str, str]:
         return {name: self.spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
@@ -120,7 +123,7 @@ class Backfill(StreamRun):
 
     def read(self, table: Source | Table) -> DataFrame:
         path = table_path(self.landing, table)
-        files, size, _ = Location(self.spark, path).usage()
+        files, size = Location(self.spark, path).usage()
         self._bytes_read += size
         batches = max(self._batches, size // BATCH_BYTES)
         if files <= batches:

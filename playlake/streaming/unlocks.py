@@ -1,15 +1,13 @@
 """Streams of achievement polls: the feed of new unlocks, and play sessions."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.operators.pc_store import achievement_elements
 from playlake.operators.sessions import sessions_of_slots, unlock_slots
 from playlake.sources import routing, schemas
 from playlake.sources.store import Append, Change, ReplaceGroups, Upsert
+from playlake.streaming.repeats import first_deliveries, sightings
 from playlake.streaming.runner import StreamRun
 
 UNLOCKS = "unlocks"
@@ -23,7 +21,7 @@ _UNLOCK_KEY = ("account_id", "steam_appid", "apiname")
 def publish_unlocks(run: StreamRun) -> StreamingQuery:
     """Append each unlock to `unlock_feed` once, and keep its earliest known times in `unlocks`."""
     times = ("min(unlocktime) AS unlocktime", "min(fetched_at) AS first_seen_at")
-    unlocks = _sightings(_polled_unlocks(run), _UNLOCK_KEY, *times)
+    unlocks = sightings(_polled_unlocks(run), _UNLOCK_KEY, *times)
 
     def changes(seen: DataFrame) -> list[Change]:
         return [
@@ -42,30 +40,20 @@ def track_sessions(run: StreamRun) -> StreamingQuery:
     A batch adds its events to the stored slot summaries, and chains its accounts' slots again.
     """
     dated = _polled_unlocks(run).where("unlocktime IS NOT NULL")
-    events = _sightings(dated, [*_UNLOCK_KEY, "unlocktime"]).where("is_new")
+    event = [*_UNLOCK_KEY, "unlocktime"]
+    events = first_deliveries(dated.select(event), *event)
 
     def changes(new_events: DataFrame) -> list[Change]:
         slots = unlock_slots(new_events)
         sessions = sessions_of_slots(run.store.with_stored(_SLOTS, slots, "account_id"))
-        return [Append(_SLOTS, slots), ReplaceGroups(SESSIONS, sessions, key=["account_id"])]
+        return [
+            Append(_SLOTS, slots, bucket_by=["account_id"]),
+            ReplaceGroups(SESSIONS, sessions, key=["account_id"]),
+        ]
 
-    return run.publish(events.drop("apiname"), SESSIONS, changes, mode="update", reread=True)
+    return run.publish(events.drop("apiname"), SESSIONS, changes, reread=True)
 
 
 def _polled_unlocks(run: StreamRun) -> DataFrame:
     polls = routing.read_usable(run.read(schemas.ACHIEVEMENTS), schemas.ACHIEVEMENTS)
     return achievement_elements(polls).where("achieved = 1")
-
-
-def _sightings(rows: DataFrame, key: Sequence[str], *aggregates: str) -> DataFrame:
-    """Each key that a batch shows, with running SQL aggregates and whether the key `is_new`.
-
-    The state remembers the first and the last batch that showed a key, by the batch's own
-    timestamp, which stays the same when a batch is repeated. Where the two agree the key is new.
-    Unlike `dropDuplicates`, this merges the repeats of a much-polled unlock before the shuffle.
-    """
-    return (
-        rows.withColumn("batch", F.current_timestamp())
-        .groupBy(*key)
-        .agg(*map(F.expr, aggregates), F.expr("min(batch) = max(batch) AS is_new"))
-    )

@@ -4,11 +4,13 @@ import io
 import json
 import math
 from collections import defaultdict
+from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,8 +18,12 @@ from pyspark.sql import DataFrame
 
 from playlake.sources import schemas
 from playlake.sources.files import Location
+from playlake.sources.store import TableStore
 
-LANDED = {table.name: table for table in (*schemas.ALL_SOURCES, schemas.RATINGS, schemas.SHEETS)}
+LANDED = {
+    table.name: table
+    for table in (*schemas.ALL_SOURCES, schemas.RATINGS, schemas.SHEETS, *schemas.DUMPS.values())
+}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -113,6 +119,9 @@ class Landing:
     def sheet(self, account, game, **values):
         self._pending["games_data"].append({"account_id": account, "igdb_id": game, **values})
 
+    def dumped(self, table, account, **values):
+        self._pending[f"dump_{table}"].append({"account_id": account, **values})
+
     def redeliver(self) -> None:
         """Add every row that has been delivered once more."""
         for name, delivered in self._delivered.items():
@@ -184,6 +193,21 @@ def stop_at_commit(number: int, published: bool = False):
         yield
 
 
+@contextmanager
+def stored_rows_read() -> Iterator[list[int]]:
+    """Note how many rows the files hold that each lookup of a stored table opens in a block."""
+    read, sizes = TableStore.read, []
+
+    def counting(store: TableStore, table: str, matching: DataFrame | None = None) -> DataFrame:
+        found = read(store, table, matching)
+        files = (urlparse(file).path for file in found.inputFiles() if f"/{table}/" in file)
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in files))
+        return found
+
+    with patch.object(TableStore, "read", counting):
+        yield sizes
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows as sorted tuples, nulls first and timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -7,7 +7,7 @@ from playlake.session import small_frame
 from playlake.sources import schemas
 from playlake.sources.landing import read_landed
 from playlake.sources.store import TableStore
-from tests.support import Stopped, at, rows, stop_at_commit
+from tests.support import Stopped, at, rows, stop_at_commit, stored_rows_read
 
 
 def test_library_merge_resumes_at_the_first_unmerged_month(spark, landing, output):
@@ -59,6 +59,18 @@ def test_late_crawls_correct_stored_versions(spark, landing, output):
     ]
 
 
+def test_one_crawl_reads_only_its_games_bucket(spark, landing, output):
+    for game in range(400):
+        landing.game(game, "Old")
+    incremental.merge_catalog(spark, landing.deliver(), output)
+    landing.game(7, "New", "02-01")
+    with stored_rows_read() as sizes:
+        store = incremental.merge_catalog(spark, landing.deliver(), output)
+    assert 0 < sum(sizes) < 150
+    versions = store.read(incremental.CATALOG_HISTORY).where("igdb_id = 7")
+    assert rows(versions, "version", "name") == [(1, "Old"), (2, "New")]
+
+
 def test_changed_matches_are_reported_once(spark, output):
     def matches(games):
         given = [(app, game, 1, "single") for app, game in enumerate(games)]

@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playlake.plans.incremental import stored_owned_games
+from playlake.session import session_settings
 from playlake.sources.store import TableStore
 from playlake.streaming import console, health, pc_store, ratings, unlocks
+from playlake.streaming.repeats import first_deliveries
 from playlake.streaming.runner import Backfill, StreamRun
-from tests.support import at, rows, stop_at_commit, store_page, trophy_set
+from tests.support import at, rows, stop_at_commit, store_page, stored_rows_read, trophy_set
 
 
 @pytest.fixture
@@ -125,6 +127,42 @@ def test_withdrawal_beats_an_older_rating_that_arrives_late(landing, catch_up):
     assert rows(store.read(ratings.GAME_RATINGS)) == [(10, 1, 4.0, at("01-01"))]
 
 
+def test_one_rating_of_the_top_game_reads_little_of_the_history(spark, landing, catch_up):
+    for account in range(1, 2001):
+        landing.rate(account, 0 if account % 2 else account, 4.0)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        catch_up(ratings.track_game_ratings)
+    landing.rate(1, 0, 9.0, "02-01")
+    with stored_rows_read() as sizes:
+        store = catch_up(ratings.track_game_ratings)
+    entries, sums = sizes
+    assert 0 < entries < 200 and sums < 800
+    top_game = store.read(ratings.GAME_RATINGS).where("igdb_id = 0")
+    assert rows(top_game) == [(0, 1000, 4.005, at("02-01"))]
+
+
+def test_one_unlock_reads_only_its_accounts_bucket(landing, catch_up):
+    for account in range(400):
+        landing.achievements(account, 10, ("a", 1, 1024 * 1800 - 1))
+    catch_up(unlocks.track_sessions)
+    landing.achievements(7, 10, ("b", 1, 1024 * 1800))
+    with stored_rows_read() as sizes:
+        store = catch_up(unlocks.track_sessions)
+    assert 0 < sum(sizes) < 150
+    own = store.read(unlocks.SESSIONS).where("account_id = 7")
+    assert rows(own, "session_start", "unlocks") == [(1024 * 1800 - 1, 2)]
+
+
+def test_copies_are_merged_before_they_reach_the_state(spark, tmp_path):
+    spark.range(0, 9000, 1, 3).selectExpr("id % 2 AS id").write.parquet(str(tmp_path / "copies"))
+    copies = spark.readStream.schema("id bigint").parquet(str(tmp_path / "copies"))
+    writer = first_deliveries(copies, "id").writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) <= (2, 4)
+
+
 def test_file_that_was_written_long_before_it_arrived_is_read(landing, catch_up):
     landing.rate(1, 10, 4.0)
     catch_up(ratings.track_game_ratings)
