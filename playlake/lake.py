@@ -18,10 +18,11 @@ from playlake.operators import (
 )
 from playlake.operators.sheets import decode_list_columns
 from playlake.session import concurrently
+from playlake.skew import MAX_BROADCAST_ROWS
 from playlake.sources import routing, schemas
 from playlake.sources.landing import read_for_parsing, read_landed
 from playlake.sources.schemas import Source
-from playlake.sources.scratch import materialize
+from playlake.sources.scratch import materialize, materialize_and_measure
 
 
 class Lake:
@@ -32,7 +33,7 @@ class Lake:
         folder: The landing folder.
         readings: Narrower forms of some sources (see `Source.only`), to read in their place.
             The frames then lack the columns that come from the fields left out.
-        landed_before: Leave out responses that arrived at or after this instant.
+        landed_before: Leave out responses and ratings that arrived at or after this instant.
         as_of: The release date assumed for undated games, in epoch seconds.
     """
 
@@ -224,7 +225,8 @@ class Lake:
     @cached_property
     def current_ratings(self) -> DataFrame:
         """Each account's standing rating of each game."""
-        return ratings.current_ratings(read_landed(self.spark, self.folder, schemas.RATINGS))
+        log = read_landed(self.spark, self.folder, schemas.RATINGS)
+        return ratings.current_ratings(self._landed_in_time(log))
 
     @cached_property
     def sheets(self) -> DataFrame:
@@ -241,7 +243,9 @@ class Lake:
 
     def _raw(self, source: Source) -> DataFrame:
         read = read_for_parsing if source.is_json else read_landed
-        rows = read(self.spark, self.folder, source)
+        return self._landed_in_time(read(self.spark, self.folder, source))
+
+    def _landed_in_time(self, rows: DataFrame) -> DataFrame:
         if self.landed_before is None:
             return rows
         return rows.where(F.col("landed_at") < self.landed_before)
@@ -251,4 +255,14 @@ class Lake:
             settled = routing.settle_responses(self.routed(source), source)
             self._staged[source.name] = materialize(settled)
         else:
-            self.store_pages = materialize(self.store_pages)
+            self.store_pages = materialize(self._pages_read_in_place())
+
+    def _pages_read_in_place(self) -> DataFrame:
+        """`store_pages` without sorting or shuffling HTML, if the current ids can be broadcast."""
+        usable = self.usable(schemas.STORE_PAGES)
+        current = routing.current_responses(usable.drop("content"), schemas.STORE_PAGES)
+        ids, found = materialize_and_measure(current.select("response_id"), pages="count(*)")
+        if found["pages"] > MAX_BROADCAST_ROWS:
+            return self.store_pages
+        pages = usable.join(F.broadcast(ids), "response_id", "left_semi")
+        return store_pages.extract_store_pages(pages).distinct()

@@ -5,25 +5,26 @@ from pyspark.sql import functions as F
 
 from playlake.functions.labels import all_labels
 from playlake.skew import lookup, union_all
+from playlake.sources.scratch import materialize_all
 
 
 def build_games_data(
-    store_rows: DataFrame, console_rows: DataFrame, catalog: DataFrame, ratings: DataFrame
+    store_rows: DataFrame,
+    console_rows: DataFrame,
+    pages: DataFrame,
+    catalog: DataFrame,
+    ratings: DataFrame,
 ) -> DataFrame:
     """Merge resolved library, wishlist and console rows into the rating predictor's input.
 
     The platforms' rows are aggregated directly. Going through the many-to-many crosswalk would
-    count a row's minutes once for every partner it has.
+    count a row's minutes once for every partner it has. Owners carry only their apps' ids. What
+    the store `pages` and the catalog say is put together once per game and set of apps, and joins
+    them in the last step.
     """
-    key = ["account_id", "igdb_id"]
+    key, bundle = ["account_id", "igdb_id"], ["igdb_id", "apps"]
     apps = store_rows.selectExpr(
-        *key,
-        "steam_appid",
-        "playtime",
-        "double(last_played) AS last_played",
-        "achievement_progress",
-        "all_reviews_percent",
-        "tags",
+        *key, "steam_appid", "playtime", "double(last_played) AS last_played", "achievement_progress"
     )
     titles = console_rows.selectExpr(
         *key,
@@ -32,36 +33,47 @@ def build_games_data(
         "last_played",
         "trophy_weighted_progress AS achievement_progress",
     )
-    played = (
+    played, pages, games, ratings = materialize_all(
         union_all([apps, titles])
         .where("igdb_id IS NOT NULL")
         .groupBy(*key)
         .agg(
-            F.expr("min(steam_appid) AS steam_appid"),
+            F.expr("sort_array(collect_set(steam_appid)) AS apps"),
             F.expr("min(ps_np_title_id) AS ps_np_title_id"),
             F.expr("sum(playtime) / 60 AS playtime_hours"),
             F.expr("max(last_played) AS last_played"),
             F.expr("max(achievement_progress) AS achievement_progress"),
+        ),
+        pages.select("steam_appid", "all_reviews_percent", "tags").distinct(),
+        catalog.select(
+            *("igdb_id", "name", "summary", "rating", "platforms"),
+            all_labels("genres", "themes", "keywords").alias("labels"),
+        ),
+        ratings.select(*key, "personal_rating"),
+    )
+    members = played.select(bundle).distinct().withColumn("steam_appid", F.explode_outer("apps"))
+    bundles = (
+        lookup(members, pages, "steam_appid")
+        .groupBy(bundle)
+        .agg(
             F.expr("max(all_reviews_percent) AS store_percent"),
-            F.expr("flatten(collect_set(tags)) AS store_tags"),
+            F.expr("flatten(collect_set(tags)) AS tags"),
         )
     )
-    rated = played.join(ratings.select(*key, "personal_rating"), key, "left")
-    games = catalog.select(
-        "igdb_id", "name", "summary", "rating", "platforms", "genres", "themes", "keywords"
+    described = lookup(bundles, games, "igdb_id").withColumn(
+        "tags", F.sort_array(F.array_distinct(all_labels("tags", "labels")))
     )
-    tags = all_labels("store_tags", "genres", "themes", "keywords")
-    return lookup(rated, games, "igdb_id").select(
+    return lookup(played.join(ratings, key, "left"), described, *bundle).selectExpr(
         *key,
-        "steam_appid",
+        "get(apps, 0) AS steam_appid",
         "ps_np_title_id",
-        F.col("name").alias("title"),
+        "name AS title",
         "playtime_hours",
         "last_played",
         "achievement_progress",
-        F.coalesce("store_percent", "rating").alias("reviews_percent"),
-        F.col("summary").alias("description"),
+        "coalesce(store_percent, rating) AS reviews_percent",
+        "summary AS description",
         "platforms",
-        F.sort_array(F.array_distinct(tags)).alias("tags"),
+        "tags",
         "personal_rating",
     )

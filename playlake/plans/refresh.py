@@ -1,6 +1,7 @@
 """Rebuilding the five stored tables, and the consolidated one, from landed responses."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from playlake.operators.title_matching import with_title_game
 from playlake.session import small_frame
 from playlake.skew import union_all
 from playlake.sources import schemas
+from playlake.sources.named_folders import NamedFolders
 from playlake.sources.schemas import Source
 from playlake.sources.scratch import materialize_all
 from playlake.sources.store import Marks, Replace, TableStore
 
 TABLES = tuple(schemas.STORED_SCHEMAS)
+PUBLISHED = (*TABLES, "rejects", "violations")
 GAMES_DATA = "games_data"
 
 MAPPING_SOURCES = (
@@ -48,6 +51,7 @@ def refresh_tables(
     tables: Sequence[str] = TABLES,
     strict: bool = False,
     as_of: int = DEFAULT_AS_OF,
+    landed_before: datetime | None = None,
     marks: Marks | None = None,
 ) -> TableStore:
     """Rebuild `tables` from the landing folder and publish them in the output folder at once.
@@ -55,7 +59,8 @@ def refresh_tables(
     Each source is parsed once. Beside the tables go the run's reports: `rejects` (failed
     responses with their bodies), `violations` (accounts left out for breaking a table's rules)
     and, with the tables they concern, `apps_without_stats`, `unmatched`, `title_games` and
-    `uncatalogued`. A run that fails leaves the previous tables in place; just start it again.
+    `uncatalogued`. Rejects and violations of sources that the run does not read stay as they are.
+    A run that fails leaves the previous tables in place; just start it again.
 
     Args:
         spark: The session.
@@ -64,27 +69,32 @@ def refresh_tables(
         tables: Which of the five tables to rebuild.
         strict: Raise `DataQualityError` on any reject or violation, before touching `output`.
         as_of: The release date assumed for undated games, in epoch seconds.
+        landed_before: Leave out what arrived at or after this instant.
         marks: Progress marks to commit together with the tables.
     """
-    sources = _sources_for(tables)
-    lake = Lake.staged(spark, landing, *sources, as_of=as_of)
+    store = TableStore(spark, output)
+    frames = _refreshed(store, landing, tables, strict, as_of=as_of, landed_before=landed_before)
+    store.commit(*(Replace(name, rows) for name, rows in frames.items()), marks=marks)
+    return store
 
-    frames = {
-        "rejects": union_all(lake.rejects(source) for source in sources),
-        "violations": _violations(lake, {source.name for source in sources}),
-    }
-    if strict:
-        require_none(frames["rejects"].drop("body"), "Some responses failed")
-        require_none(frames["violations"], "Some accounts break a table's rules")
 
-    frames |= _platform_frames(lake, tables)
-    if "id_mapping" in tables or "igdb_data" in tables:
-        frames |= _mapping_frames(lake, tables)
+def publish_tables(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    tables: Sequence[str] = TABLES,
+    strict: bool = False,
+    as_of: int = DEFAULT_AS_OF,
+    landed_before: datetime | None = None,
+) -> NamedFolders:
+    """Refresh `tables` into plain Parquet folders under their own names, for other tools to open.
 
-    store = TableStore(spark, output)
-    changes = (Replace(name, _conform(name, rows)) for name, rows in frames.items())
-    store.commit(*changes, marks=marks)
-    return store
+    The arguments are those of `refresh_tables`. Of its reports, `rejects` and `violations` are kept.
+    """
+    folders = NamedFolders(spark, output)
+    frames = _refreshed(folders, landing, tables, strict, as_of=as_of, landed_before=landed_before)
+    folders.commit(*(Replace(name, rows) for name, rows in frames.items() if name in PUBLISHED))
+    return folders
 
 
 def consolidate_tables(store: TableStore, ratings: DataFrame, marks: Marks | None = None) -> None:
@@ -97,6 +107,7 @@ def consolidate_tables(store: TableStore, ratings: DataFrame, marks: Marks | Non
     games = build_games_data(
         with_app_game(apps, app_games),
         with_title_game(store.read("ps_played_titles"), store.read("title_games")),
+        apps,
         store.read("igdb_data"),
         ratings,
     )
@@ -107,12 +118,13 @@ def consolidate_landing(
     spark: SparkSession, landing: str, output: str, as_of: int = DEFAULT_AS_OF
 ) -> TableStore:
     """Publish `games_data`, one row per account and game, straight from the landing folder."""
-    lake = Lake(spark, landing, as_of=as_of)
-    apps = pc_store.enrich_store_pages(lake.store_rows, lake.store_pages)
+    lake = Lake(spark, landing)
+    index = Lake(spark, landing, schemas.CATALOG_INDEX, as_of=as_of)
     titles = enrich_trophies(lake.console_rows, lake.trophy_totals)
     games = build_games_data(
-        with_app_game(apps, lake.app_matches),
+        with_app_game(lake.store_rows, index.app_matches),
         with_title_game(titles, lake.title_matches),
+        lake.store_pages,
         lake.catalog_games,
         lake.current_ratings,
     )
@@ -121,7 +133,7 @@ def consolidate_landing(
     return store
 
 
-def table_sizes(store: TableStore, tables: Sequence[str]) -> DataFrame:
+def table_sizes(store: TableStore | NamedFolders, tables: Sequence[str] = PUBLISHED) -> DataFrame:
     """The number of rows and, where a table has them, of accounts in each stored table."""
     frames = {name: store.read(name) for name in tables}
     # One row per table that counts for nothing, so that empty tables are listed too.
@@ -141,6 +153,36 @@ def table_sizes(store: TableStore, tables: Sequence[str]) -> DataFrame:
     )
 
 
+def _refreshed(
+    store: TableStore | NamedFolders, landing: str, tables: Sequence[str], strict: bool, **options
+) -> dict[str, DataFrame]:
+    """The new content of every table and report that a refresh of `tables` replaces."""
+    sources = _sources_for(tables)
+    lake = Lake.staged(store.spark, landing, *sources, **options)
+    rejects = {source.name: lake.rejects(source) for source in sources}
+    violations = _violations(lake, set(rejects))
+    if strict:
+        require_none(union_all(rejects.values()).drop("body"), "Some responses failed")
+        require_none(union_all(violations.values()), "Some accounts break a table's rules")
+
+    frames = {
+        "rejects": _with_other_parts(store, "rejects", "source", rejects),
+        "violations": _with_other_parts(store, "violations", "table_name", violations),
+        **_platform_frames(lake, tables),
+    }
+    if "id_mapping" in tables or "igdb_data" in tables:
+        frames |= _mapping_frames(lake, tables)
+    return {name: _conform(name, rows) for name, rows in frames.items()}
+
+
+def _with_other_parts(
+    store: TableStore | NamedFolders, report: str, column: str, parts: dict[str, DataFrame]
+) -> DataFrame:
+    """The new `parts` of a report, by their value in `column`, and its stored other parts."""
+    stored = [store.read(report)] if report in store.tables() else []
+    return union_all([*parts.values(), *(old.where(~F.col(column).isin(*parts)) for old in stored)])
+
+
 def _sources_for(tables: Sequence[str]) -> list[Source]:
     """Each source that the tables need, in the widest form that any of them reads."""
     needed = [source for table in tables for source in _SOURCES_OF[table]]
@@ -148,15 +190,15 @@ def _sources_for(tables: Sequence[str]) -> list[Source]:
     return list({source.name: source for source in by_width}.values())
 
 
-def _violations(lake: Lake, sources: set[str]) -> DataFrame:
-    found = []
+def _violations(lake: Lake, sources: set[str]) -> dict[str, DataFrame]:
+    found = {}
     if schemas.OWNED.name in sources:
-        found.append(lake.library_violations)
+        found["steam_library"] = lake.library_violations
     if schemas.WISHLIST.name in sources:
-        found.append(lake.wishlist_violations)
+        found["steam_wishlist"] = lake.wishlist_violations
     if schemas.PLAYED.name in sources:
-        found.append(lake.console_violations)
-    return union_all(found)
+        found["ps_played_titles"] = lake.console_violations
+    return found
 
 
 def _platform_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:

@@ -1,14 +1,18 @@
 """Publishing tables, and scratch space."""
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
+from playlake.models.offsets import fit_offsets
 from playlake.session import small_frame
-from playlake.sources import scratch
+from playlake.sources import named_folders, scratch
+from playlake.sources.files import Location, OwnFolder, fingerprint
+from playlake.sources.named_folders import NamedFolders
 from playlake.sources.store import Append, Replace, ReplaceGroups, TableStore, Upsert
-from tests.support import rows
+from tests.support import Stopped, rows
 
 
 @pytest.fixture
@@ -69,6 +73,69 @@ def test_changes_hold_when_folders_are_combined(store, frame, monkeypatch):
     assert {len(store.folders(table)) for table in store.tables()} == {2}
 
 
+def test_bucketed_table_is_looked_up_after_its_folders_are_combined(store, frame, monkeypatch):
+    monkeypatch.setattr("playlake.sources.store.FOLDERS_COMBINED", 2)
+    for batch, expected in (([], []), ([(1, 1), (2, 1)], [(1, 1)]), ([(1, 2), (3, 2)], [(1, 2)])):
+        store.commit(Upsert("t", frame(*batch), ["id"], bucket_by=["id"]))
+        assert rows(store.read("t", matching=frame((1, 0), (9, 0)).select("id"))) == expected
+    assert rows(store.read("t")) == [(1, 2), (2, 1), (3, 2)]
+
+
+def test_failed_write_leaves_the_named_folders_as_they_were(spark, output, frame):
+    folders = NamedFolders(spark, output)
+    folders.commit(Replace("a", frame((1, 1))))
+    with pytest.raises(PySparkException):
+        folders.commit(Replace("a", frame((2, 2))), Replace("b", spark.range(1).selectExpr("1 / id")))
+    assert (folders.tables(), rows(folders.read("a"))) == (["a"], [(1, 1)])
+    assert folders.unused_folders() == []
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_stopped_swap_is_completed_by_the_next_run(spark, output, frame, monkeypatch, renames):
+    move, allowed = Location.move_to, iter(range(renames))
+
+    def stopping(location, path):
+        if next(allowed, None) is None:
+            raise Stopped
+        move(location, path)
+
+    NamedFolders(spark, output).commit(*(Replace(table, frame((1, 1))) for table in "ab"))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "move_to", stopping)
+        NamedFolders(spark, output).commit(*(Replace(table, frame((2, 2))) for table in "ab"))
+    folders = NamedFolders(spark, output)
+    assert [rows(folders.read(table)) for table in "ab"] == [[(2, 2)]] * 2
+
+
+def test_copy_of_an_earlier_run_is_set_aside_and_not_removed(spark, output, frame, monkeypatch):
+    NamedFolders(spark, output).commit(Replace("a", frame((1, 1))))
+    monkeypatch.setattr(named_folders, "_PUBLISHED", {})
+    folders = NamedFolders(spark, output)
+    folders.commit(Replace("a", frame((2, 2))))
+    (aside,) = folders.unused_folders()
+    assert rows(spark.read.parquet(f"{aside}/old/a")) == [(1, 1)]
+    assert rows(NamedFolders(spark, output).read("a")) == [(2, 2)]
+    with pytest.raises(FileExistsError):
+        OwnFolder(spark, aside)
+
+
+def test_fingerprint_notices_a_rewrite_of_the_same_size(spark, tmp_path):
+    prints = []
+    for text, time in (("old", 1), ("old", 1), ("new", 2)):
+        (tmp_path / "file").write_text(text)
+        os.utime(tmp_path / "file", (time, time))
+        prints.append(fingerprint(spark, str(tmp_path)))
+    assert prints[0] == prints[1] != prints[2]
+
+
+def test_a_loop_frees_the_copies_that_it_has_superseded(spark):
+    ratings = spark.range(30).selectExpr("id % 7 account_id", "id % 5 igdb_id", "id personal_rating")
+    shared = Path(scratch.shared_folder(spark))
+    before = set(shared.iterdir())
+    fit_offsets(ratings)
+    assert len(set(shared.iterdir()) - before) == 2
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     (file,) = scratch.materialize(spark.range(3).coalesce(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
