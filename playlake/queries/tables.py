@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from playlake.lake import Lake
 from playlake.operators.app_matching import resolve_apps
-from playlake.plans import crawl, export, incremental, refresh
+from playlake.plans import crawl, export, incremental, legacy, refresh
 from playlake.queries.flat import flat
+from playlake.skew import union_all
 from playlake.sources import schemas
 from playlake.sources.landing import read_landed
 from playlake.sources.scratch import materialize, scratch_folder
@@ -23,8 +24,24 @@ FIRST_LOAD_END = datetime(2024, 4, 1, tzinfo=UTC)
 
 def refresh_all_tables(spark: SparkSession, landing: str) -> DataFrame:
     """Rebuild the five tables; return their sizes and those of the rejects and violations."""
-    store = refresh.refresh_tables(spark, landing, scratch_folder(spark))
-    return refresh.table_sizes(store, [*refresh.TABLES, "rejects", "violations"])
+    return refresh.table_sizes(refresh.refresh_tables(spark, landing, scratch_folder(spark)))
+
+
+def publish_current_tables(
+    spark: SparkSession, landing: str, first_load_end: datetime = FIRST_LOAD_END
+) -> DataFrame:
+    """The named tables' sizes after a first load, a refresh of the console titles, and a full one."""
+    output, sizes = scratch_folder(spark), []
+    runs = ({"landed_before": first_load_end}, {"tables": ["ps_played_titles"]}, {})
+    for number, options in enumerate(runs, start=1):
+        measured = refresh.table_sizes(refresh.publish_tables(spark, landing, output, **options))
+        sizes.append(materialize(measured).selectExpr(f"{number} AS run_number", "*"))
+    return union_all(sizes)
+
+
+def legacy_table_import(spark: SparkSession, landing: str) -> DataFrame:
+    """Import the dumps of older databases, and tell where they differ from a refresh."""
+    return flat(legacy.import_dumps(spark, landing, scratch_folder(spark)).read(legacy.DIFFERENCES))
 
 
 def refresh_library(spark: SparkSession, landing: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
 from playlake.lake import Lake
 from playlake.operators.constraints import DataQualityError
 from playlake.plans import export, refresh
+from playlake.queries import tables
 from playlake.session import small_frame
 from playlake.sources.flat_files import FlatFileStore
 from playlake.sources.schemas import STORED_SCHEMAS
@@ -121,6 +123,48 @@ def test_stopped_refresh_leaves_the_old_table_and_the_next_replaces_it(spark, la
     ]
 
 
+def test_one_table_refresh_keeps_the_other_tables_reports(spark, landing, output):
+    landing.wishlist(1, 0, {10: None})
+    landing.wishlist(2, 0, {}, status=500)
+    landing.played(3, (None, "No id"))
+    landing.played(4, status=500)
+    refresh.refresh_tables(spark, landing.deliver(), output, ["steam_wishlist", "ps_played_titles"])
+    landing.played(3, ("A", "Mended"), fetched="02-01")
+    store = refresh.refresh_tables(spark, landing.deliver(), output, ["ps_played_titles"])
+    assert rows(store.read("rejects"), "source") == [("raw_played",), ("raw_wishlist",)]
+    assert rows(store.read("violations")) == [("steam_wishlist", 1, "null_title", 1)]
+
+
+def test_published_table_is_one_plain_copy_under_its_name(spark, landing, output):
+    for title, fetched in (("Old", "01-01"), ("New", "02-01")):
+        landing.played(1, ("A", title), fetched=fetched)
+        refresh.publish_tables(spark, landing.deliver(), output, ["ps_played_titles"])
+        assert rows(pq.read_table(f"{output}/ps_played_titles"), "title") == [(title,)]
+    folders = {str(file.parent.relative_to(output)) for file in Path(output).rglob("*.parquet")}
+    assert folders == {"ps_played_titles", "rejects", "violations"}
+
+
+def test_three_publications_follow_each_other(spark, landing):
+    for account, fetched in ((1, "03-31 23:59"), (2, "04-01")):
+        landing.owned(account, (10, "App"), fetched=fetched)
+        landing.played(account, ("A", "Title"), fetched=fetched)
+        for add in (landing.owned, landing.played):
+            add(10 + account, (None, "No id"), fetched=fetched)
+            add(20 + account, status=500, fetched=fetched)
+    expected = {
+        "id_mapping": [(2, 1), (2, 1), (4, 2)],
+        "igdb_data": [(0, None)] * 3,
+        "ps_played_titles": [(1, 1), (2, 2), (2, 2)],
+        "rejects": [(2, None), (3, None), (4, None)],
+        "steam_library": [(1, 1), (1, 1), (2, 2)],
+        "steam_wishlist": [(0, 0)] * 3,
+        "violations": [(2, 1), (3, 2), (4, 2)],
+    }
+    assert rows(tables.publish_current_tables(spark, landing.deliver())) == [
+        (run + 1, name, *sizes[run]) for run in range(3) for name, sizes in expected.items()
+    ]
+
+
 def test_export_writes_booleans_and_lists_as_text(store, output):
     flat = export.export_tables(store, output, ["steam_library"])
     (written,) = flat.folders("steam_library")
