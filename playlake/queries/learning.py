@@ -13,7 +13,9 @@ from playlake.models.segments import segment_accounts
 from playlake.models.title_matcher import learn_title_matches
 from playlake.operators import sheets
 from playlake.plans import recommend
+from playlake.plans.backtest import BACKTEST, backtest_recommendations
 from playlake.plans.recommend import split_sheets
+from playlake.plans.sheets import mend_sheets
 from playlake.queries.flat import flat
 from playlake.sources import schemas
 from playlake.sources.scratch import materialize, scratch_folder
@@ -22,6 +24,9 @@ from playlake.sources.store import Replace, TableStore
 # Ratings given from this instant on are held out to test the collaborative model.
 HOLD_OUT_FROM = datetime(2024, 6, 15, tzinfo=UTC)
 
+# The backtest knows only what had landed before this instant.
+BACKTEST_CUT_OFF = datetime(2024, 5, 1, tzinfo=UTC)
+
 _RATED_GAME = ("account_id", "igdb_id", "split", "personal_rating")
 
 
@@ -47,6 +52,13 @@ def sheet_problems(spark: SparkSession, landing: str) -> DataFrame:
     return problems.select("problem", *sheets.GAME_KEY, "title", *sheets.LABEL_COLUMNS)
 
 
+def sheet_catalog_backfill(spark: SparkSession, landing: str) -> DataFrame:
+    """Every sheet row with its missing game, title, description and lists filled from the catalog."""
+    mended = sheets.decode_list_columns(mend_sheets(spark, landing, scratch_folder(spark)))
+    ids = (*sheets.GAME_KEY, "id_source", "steam_appid", "ps_np_title_id")
+    return flat(mended.select(*ids, "title", "description", *sheets.LABEL_COLUMNS, "filled_count"))
+
+
 def games_data_dedupe(spark: SparkSession, landing: str) -> DataFrame:
     """The games that stay when an account lists equal values under several ids."""
     return flat(sheets.report_duplicates(sheets.clean_games(Lake(spark, landing).decoded_sheets)))
@@ -81,6 +93,11 @@ def rating_model_error(spark: SparkSession, landing: str) -> DataFrame:
     return rating.validation_error(*_fitted(spark, landing))
 
 
+def rating_error_by_label(spark: SparkSession, landing: str) -> DataFrame:
+    """How well the boosted model fits the games of each tag and platform, however rare."""
+    return rating.error_by_label(*_fitted(spark, landing))
+
+
 def top_features(spark: SparkSession, landing: str) -> DataFrame:
     """The 25 features that matter most to the boosted model."""
     return rating.top_features(*_fitted(spark, landing))
@@ -98,6 +115,13 @@ def refresh_and_recommend(spark: SparkSession, landing: str) -> DataFrame:
     return store.read("recommendations")
 
 
+def recommendation_backtest(
+    spark: SparkSession, landing: str, cut_off: datetime = BACKTEST_CUT_OFF
+) -> DataFrame:
+    """What would have been predicted at the cut-off for the games that players have rated since."""
+    return backtest_recommendations(spark, landing, scratch_folder(spark), cut_off).read(BACKTEST)
+
+
 def recommendation_reasons(spark: SparkSession, landing: str) -> DataFrame:
     """For each recommended game, the three features that raise its predicted rating most."""
     model, games = _fitted(spark, landing)

@@ -11,12 +11,14 @@ from playlake.lake import Lake
 from playlake.models import features, rating
 from playlake.models.personal import fit_personal_models
 from playlake.models.rating import Boosting
-from playlake.plans import recommend
+from playlake.operators.sheets import LABEL_COLUMNS, NUMERIC_FEATURES
+from playlake.plans import backtest, recommend
 from playlake.queries import learning
+from playlake.session import small_frame
 from playlake.sources.store import TableStore
 from playlake.streaming.ratings import GAME_SCORES, score_new_games
 from playlake.streaming.runner import StreamRun
-from tests.support import Landing, Stopped, rows, stop_at_commit
+from tests.support import Landing, Stopped, at, rows, stop_at_commit
 
 # The planted taste is plain enough for a few trees.
 FEW_TREES = Boosting(trees=3, max_depth=2)
@@ -77,6 +79,42 @@ def test_recommendations_follow_the_planted_taste(spark, folder, output):
     assert (ranks, names[0], sum(shares)) == (tuple(range(1, 26)), "tags_co-op", pytest.approx(1))
 
 
+def test_every_training_label_reaches_the_learner(games, model):
+    labels = {tag for (tags,) in rows(games.where("split = 'train'"), "tags") for tag in tags}
+    assert model.trees.numFeatures == 3 + len(labels) == 3 + 4 + 120
+
+
+def test_a_tag_on_one_game_in_two_hundred_is_learned(spark, landing):
+    for game in range(10_000):
+        tags, stars = (["Niche"], 10.0) if game % 200 == 0 else ([], 3.0)
+        listed = repr([*tags, f"Filler {game % 301}"])
+        landing.sheet(game % 7, game, title=f"Game {game}", tags=listed, personal_rating=stars)
+    landing.sheet(1, -1, platforms="['Unrated']")
+    games = recommend.split_sheets(spark, landing.deliver())
+    model = rating.fit_rating_model(games.where("split = 'train'"), FEW_TREES)
+    assert rows(rating.top_features(model, games))[0] == (1, "tags_niche", pytest.approx(1))
+    by_label = {row.feature: row for row in rating.error_by_label(model, games).collect()}
+    niche = by_label["tags_niche"]
+    assert (niche.rated_count, niche.train_count + niche.validation_count) == (50, 50)
+    assert niche[4:] == pytest.approx((10, 10, 0, 6.965), abs=0.02)
+    assert by_label["platforms_unrated"][1:] == (0, 0, 0, None, None, None, None)
+    assert len(by_label) == 303
+
+
+def test_long_played_games_count_more(spark):
+    hours = small_frame(spark, [(-5.0, 2.0), (0.0, 2.0), (np.e**5 - 1, 10.0)], "h double, r double")
+    weighted = hours.toDF("playtime_hours", "r").withColumn("weight", features.playtime_weight())
+    assert [weight for (weight,) in rows(weighted, "weight")] == pytest.approx([1, 1, 6])
+    alike = weighted.selectExpr(
+        *("1L AS account_id", "bigint(playtime_hours) AS igdb_id", "r AS personal_rating", "weight"),
+        *(f"0D AS {name}" for name in NUMERIC_FEATURES),
+        *(f"array('same') AS {name}" for name in LABEL_COLUMNS),
+    )
+    for weight, mean in (("weight", 64 / 8), (None, 14 / 3)):
+        model = rating.fit_rating_model(alike, FEW_TREES, weight=weight)
+        assert model.predict(alike).first().pred == pytest.approx(mean)
+
+
 def test_model_ignores_validation_ratings_and_row_order(games, model):
     spoiled = F.expr("IF(split = 'validation', 1, personal_rating)")
     others = games.withColumn("personal_rating", spoiled).repartition(3)
@@ -128,10 +166,9 @@ def test_tuning_scores_every_training_game_once_and_saves_the_best(spark, folder
     assert (saved.getMaxDepth(), saved.getStepSize()) == (best.max_depth, best.rate_percent / 100)
 
 
-def test_personal_models_learn_each_taste_however_the_work_is_cut(games):
+def test_personal_models_learn_each_accounts_own_taste(games):
     games = games.drop("split")
-    # Account 1 gets the distributed learner, and account 3's unrated games are cut in two.
-    fitted = fit_personal_models(games, large_settings=FEW_TREES, max_task_games=45)
+    fitted = fit_personal_models(games)
     scored = fitted.predictions.toPandas()
     assert scored.groupby("account_id").size().to_dict() == {1: 120, 2: 44, 3: 80}
     favourites = scored[scored["rank"] == 1].sort_values("account_id")
@@ -145,6 +182,23 @@ def test_personal_models_learn_each_taste_however_the_work_is_cut(games):
     assert rows(alone.predictions) == rows(fitted.predictions.where("account_id = 3"))
 
 
+def test_personal_models_are_identical_however_the_work_is_spread(games):
+    games = games.drop("split")
+    whole = fit_personal_models(games, FEW_TREES)
+    divided = fit_personal_models(games.repartition(3), FEW_TREES, max_task_games=45)
+    assert rows(divided.predictions) == rows(whole.predictions)
+    assert rows(divided.features) == rows(whole.features)
+    assert rows(whole.features.groupBy("account_id").count()) == [(1, 25), (2, 25), (3, 25)]
+
+
+def test_an_account_with_one_opinion_lists_all_its_features_by_name(spark, landing):
+    for game in range(10):
+        landing.sheet(1, game, title=str(game), tags=f"['{game % 2}']", personal_rating=4.2)
+    names = [*sorted(NUMERIC_FEATURES), "tags_0", "tags_1"]
+    found = learning.personal_top_features(spark, landing.deliver())
+    assert rows(found) == [(1, name, 0, rank) for rank, name in enumerate(names, start=1)]
+
+
 def test_pooled_model_beats_the_mean_on_held_out_games(spark, world):
     scored = learning.rating_model_validation(spark, world).toPandas()
     train = scored[scored.split == "train"]
@@ -190,3 +244,24 @@ def test_landing_to_recommendations_resumes_without_redoing_stages(spark, world,
     assert error.mae <= 0.9 * error.baseline_mae
     listed = store.read("recommendations").join(store.read("games_data"), ["account_id", "igdb_id"])
     assert set(rows(listed, "personal_rating")) == {(None,)}
+
+
+def test_backtest_knows_nothing_of_what_landed_later(spark, landing, output):
+    for game in range(8):
+        landing.game(game, f"Game {game}", genres=["Odd" if game % 2 else "Even"])
+        landing.game(game, f"Game {game}", "01-11", landed="05-01", genres=["Changed"])
+        landing.link(game, game, f"/app/{game}")
+    for account in range(10):
+        landing.owned(account, *[(game, "App", 0, 0) for game in range(8)])
+        for game in range(4):
+            landing.rate(account, game, 8.0 if game % 2 else 2.0)
+    for game, stars in ((0, 10.0), (4, 3.0), (5, None), (7, 10.0)):
+        landing.rate(1, game, stars, "05-01")
+    store = backtest.backtest_recommendations(spark, landing.deliver(), output, at("05-01"), FEW_TREES)
+    assert rows(store.read(backtest.BACKTEST).drop("baseline")) == [
+        (1, 4, 3.0, 2.0, 4, 3, True),
+        (1, 7, 10.0, 8.0, 4, 2, True),
+    ]
+    error = store.read(backtest.BACKTEST_ERROR).first()
+    assert (error.train_rows, error.mae, *error[-3:]) == pytest.approx((32, 0, 2, 1.5, 3.5))
+    assert TableStore(spark, output).tables() == []

@@ -24,6 +24,8 @@ def folder(tmp_path_factory) -> str:
     [
         learning.recommend_games,
         learning.recommendation_reasons,
+        learning.recommendation_backtest,
+        learning.rating_error_by_label,
         learning.rating_model_tuning,
         learning.personal_rating_models,
         learning.description_rating_model,
