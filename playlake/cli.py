@@ -3,14 +3,15 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
 from playlake.operators.app_matching import DEFAULT_AS_OF
-from playlake.plans import crawl, export, incremental, recommend, refresh
+from playlake.plans import backtest, crawl, export, incremental, legacy, recommend, refresh, sheets
+from playlake.plans.catalog_dump import load_catalog_dump
 from playlake.queries import all_queries
 from playlake.session import build_session
-from playlake.sources.catalog_dump import load_catalog_dump
 from playlake.sources.store import TableStore
 from playlake.streaming import console, health, pc_store, ratings, unlocks
 from playlake.streaming.runner import Backfill, StreamRun
@@ -26,17 +27,26 @@ STREAMS = {
     "game-scores": ratings.score_new_games,
 }
 
+
+def instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it names a zone."""
+    parsed = datetime.fromisoformat(text)
+    return parsed.replace(tzinfo=parsed.tzinfo or UTC)
+
+
 _ARGUMENTS = {
     "landing": {"help": "the folder of landed tables"},
     "output": {"help": "the folder of the table store"},
     "dump": {"help": "the folder of JSON-lines files"},
     "folder": {"help": "the folder for the flat files"},
+    "cut_off": {"type": instant, "help": "replay what had landed before this time (ISO, UTC)"},
     "job": {"choices": STREAMS},
     "name": {"choices": all_queries(), "metavar": "name", "help": "see `playlake queries`"},
     "table": {"nargs": "?", "help": "by default, list the tables and their folders"},
     "--tables": {"nargs": "+", "choices": refresh.TABLES, "help": "by default, all five"},
     "--strict": {"action": "store_true", "help": "write nothing if anything is rejected"},
     "--as-of": {"type": int, "help": f"epoch second of undated releases (default {DEFAULT_AS_OF})"},
+    "--landed-before": {"type": instant, "help": "leave out what landed from this time on"},
     "--interval": {"help": "keep running, with this time between batches, such as '1 minute'"},
     "--backfill": {"action": "store_true", "help": "the tables are complete; files may be single"},
     "--save": {"help": "write the result as Parquet to this new folder"},
@@ -90,9 +100,13 @@ def show(spark: SparkSession, output: str, table: str | None = None, rows: int =
 
 COMMANDS: dict[str, Callable] = {
     "refresh": refresh.refresh_tables,
+    "publish": refresh.publish_tables,
     "consolidate": refresh.consolidate_landing,
     "recommend": recommend.recommend_from_sheets,
     "refresh-and-recommend": recommend.refresh_and_recommend,
+    "backtest": backtest.backtest_recommendations,
+    "mend-sheets": sheets.mend_sheets,
+    "import-legacy": legacy.import_dumps,
     "train": recommend.train_from_sheets,
     "tune": recommend.tune_from_sheets,
     "export": export_flat,

@@ -1,48 +1,48 @@
 """Loading catalog dumps: folders of JSON-lines files with one game record per line."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.skew import union_all
 from playlake.sources.routing import parse_bodies
 from playlake.sources.schemas import CATALOG_GAMES
-from playlake.sources.scratch import materialize
-from playlake.sources.store import Append, TableStore
+from playlake.sources.store import Append, Change, TableStore
+from playlake.streaming.runner import BATCH_BYTES, StreamRun, file_stream
 
 RECORDS = "catalog_dump"
 REJECTS = "catalog_dump_rejects"
-_FILES = "catalog_dump_files"
 
 
 def load_catalog_dump(spark: SparkSession, dump: str, output: str) -> TableStore:
     """Load the files under `dump` that the store in `output` has not loaded yet.
 
     A line that is one complete JSON object with an id becomes a typed row of `catalog_dump`. Any
-    other line goes whole to `catalog_dump_rejects`. Both note the `file` and its `folder`.
+    other line goes whole to `catalog_dump_rejects`. Both note the `file` and its `folder`. The
+    files are read as a stream that stops at their end, so its checkpoint knows which are loaded.
     """
-    store = TableStore(spark, output)
-    lines = spark.read.text(dump, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file", "value AS body"
-    )
-    if _FILES in store.tables():
-        # One name per file, like Spark's own listing, which this filter prunes before any is read.
-        loaded = [row.file for row in store.read(_FILES).collect()]
-        lines = lines.where(~F.col("file").isin(loaded))
-    good = "well_formed AND doc.id IS NOT NULL"
-    parsed = materialize(
-        parse_bodies(lines, CATALOG_GAMES.body_schema).selectExpr(
-            "split_part(file, '/', -2) AS folder",
-            "file",
-            f"IF({good}, doc, NULL) AS record",
-            f"IF({good}, NULL, body) AS line",
-        )
+    run, good = StreamRun(spark, dump, output), "well_formed AND doc.id IS NOT NULL"
+    files = file_stream(spark, maxBytesPerTrigger=BATCH_BYTES).text(dump, recursiveFileLookup=True)
+    lines = files.selectExpr("_metadata.file_path AS file", "value AS body")
+    parsed = parse_bodies(lines, CATALOG_GAMES.body_schema).selectExpr(
+        "split_part(file, '/', -2) AS folder",
+        "file",
+        f"IF({good}, doc, NULL) AS record",
+        f"IF({good}, NULL, body) AS line",
     )
-    store.commit(
+    if RECORDS not in run.store.tables():
+        run.store.commit(*_appended(spark.range(0).select().to(parsed.schema.toNullable())))
+    job = f"{RECORDS}-{uuid.uuid5(uuid.NAMESPACE_URL, dump.rstrip('/'))}"
+    run.publish(parsed, job, _appended, reread=True).awaitTermination()
+    return run.store
+
+
+def _appended(parsed: DataFrame) -> list[Change]:
+    return [
         Append(RECORDS, parsed.where("line IS NULL").select("folder", "file", "record.*")),
         Append(REJECTS, parsed.where("line IS NOT NULL").drop("record")),
-        Append(_FILES, parsed.select("file").distinct()),
-    )
-    return store
+    ]
 
 
 def summarize_catalog_dump(store: TableStore) -> DataFrame:

@@ -3,9 +3,9 @@
 import gzip
 
 from playlake.lake import Lake
-from playlake.plans import crawl
+from playlake.plans import catalog_dump, crawl
 from playlake.skew import union_all
-from playlake.sources import catalog_dump, schemas
+from playlake.sources import schemas
 from playlake.sources.landing import read_landed
 from tests.support import at, rows
 
@@ -49,6 +49,16 @@ CASES = [
     ("raw_trophies", 200, '{"titles": []}', "shape"),
     ("raw_trophies", 200, '{"titles": [{"trophyTitles": []}]}', None),
     ("raw_catalog_games", 200, '{"id": 1, "rating": NaN}', "syntax"),
+    ("raw_catalog_games", 200, '{"id":1}],"x":[2', "syntax"),
+    ("raw_catalog_games", 200, '{"id":1}],"x":[{"id":2}', "syntax"),
+    ("raw_catalog_games", 200, '{"id":1}],"":[{"id":2}', "syntax"),
+    ("raw_catalog_games", 200, '{"id":1}]},"x":{"":[{"id":2}', "syntax"),
+    ("raw_catalog_games", 200, '{"id":1}],"closed":true} <html>', "syntax"),
+    ("raw_catalog_games", 200, '{"id":1}]}} <html>', "syntax"),
+    ("raw_catalog_games", 200, '{"id":1}]},"corrupt":"x"}', "syntax"),
+    ("raw_catalog_games", 200, '{"id":1}]', "syntax"),
+    ("raw_catalog_games", 200, '{"id": 1, "corrupt": "]}}", "": []}', None),
+    ("raw_catalog_games", 200, '{"id": 1, "rating": "of another type"}', None),
     ("raw_catalog_games", 200, '[{"id": 1}]', "shape"),
     ("raw_catalog_links", 200, '{"game": 1}', "shape"),
     ("raw_title_searches", 200, "[]", None),
@@ -109,12 +119,15 @@ def test_dump_files_are_loaded_once_and_bad_lines_set_aside_whole(spark, tmp_pat
     dump = tmp_path / "dump"
     (dump / "may").mkdir(parents=True)
     good = ['{"id": 1, "keywords": [{}, {"name": "k"}], "unknown": [1]}', '{"id": 1}']
-    bad = ['[{"id": 4}]', '{"id": 2, "name": "cut', '{"id": 3} and more', '{"name": "no id"}']
+    bad = ['[{"id": 4}]', '{"id": 2, "name": "cut', '{"id": 3} and more', '{"id": 3}],"x":[2']
+    bad.append('{"name": "no id"}')
+    empty = catalog_dump.load_catalog_dump(spark, str(dump), output)
+    assert rows(catalog_dump.summarize_catalog_dump(empty)) == []
     (dump / "may" / "a.jsonl.gz").write_bytes(gzip.compress("\n".join(good + bad).encode()))
     catalog_dump.load_catalog_dump(spark, str(dump), output)
     (dump / "may" / "a.jsonl.gz").write_text("Opening this file again would fail.")
     (dump / "may" / "b.jsonl").write_text('{"id": 5}\n')
     store = catalog_dump.load_catalog_dump(spark, str(dump), output)
-    assert rows(catalog_dump.summarize_catalog_dump(store)) == [("may", 7, 3, 4, 2, 2)]
+    assert rows(catalog_dump.summarize_catalog_dump(store)) == [("may", 8, 3, 5, 2, 2)]
     rejects = rows(store.read(catalog_dump.REJECTS), "line", "file")
     assert [line for line, file in rejects if file.endswith("may/a.jsonl.gz")] == bad
