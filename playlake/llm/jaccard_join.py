@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join of word shingles through parity sketches, returned as components.
+"""An exact Jaccard self-join of word shingles through parity sketches, as components or as links.
 
 1. Equal sets are linked to their first, which stands for them from there on.
 2. Each set is sketched per size band, and the sketches' blocks are counted. A set that has more
@@ -52,33 +52,36 @@ def similarity_components(
     component; a row with a null id links with nothing and has a null component. Other columns
     are ignored; no rows give no rows.
     """
-    texts = id_and_text(docs, id_column, text_column).withColumn("version", F.xxhash64("text"))
-    profiles, totals = materialize_and_measure(
-        texts.mapInArrow(
-            partial(_profiles, similarity),
-            "doc_id long, version long, n_shingles long, digest binary",
-        ),
-        shingles="coalesce(sum(n_shingles), 0)",
-    )
-    linkable = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"))
-    copies = lookup(linkable, firsts, "digest").where("doc_id != first")
-    copies, found = materialize_and_measure(copies.drop("digest"), copies="count(*)")
-    distinct = texts.where("doc_id IS NOT NULL").join(
-        broadcast_if_few(copies, found["copies"]), ["doc_id", "version"], "left_anti"
-    )
-
-    census = BlockCensus.sized_for(similarity, totals["shingles"])
-    sets, members = _candidates(distinct.select("doc_id", "text"), census)
-    links = _links(sets, members, similarity, tile_sets)
+    profiles, equal, sets, members = _bucketed(id_and_text(docs, id_column, text_column), similarity)
+    early = _compare(_neighbours(members, tile_sets), sets, similarity, spanning=True)
+    late = _remaining_links(_with_components(members, early), sets, similarity, tile_sets, True)
     discard(sets, members)
-
-    equal = copies.selectExpr("doc_id AS a", "first AS b")
-    return _with_components(profiles, links.unionByName(equal)).selectExpr(
+    return _with_components(profiles, union_all([equal, early, late])).selectExpr(
         "doc_id", "n_shingles", "component AS component_id"
     )
 
 
+def similarity_links(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    tile_sets: int = TILE_SETS,
+) -> DataFrame:
+    """The links behind `similarity_components`, by its rules: `a` below `b`, and their `jaccard`.
+
+    Documents with equal sets are linked, at 1, only to the least id among them. That id stands for
+    them all in the links between different sets, of which none is left out. So n different near
+    copies make n(n-1)/2 rows; ask for the components if the groups are enough.
+    """
+    profiles, equal, sets, members = _bucketed(id_and_text(docs, id_column, text_column), similarity)
+    apart = members.withColumn("component", F.col("doc_id"))
+    links = _remaining_links(apart, sets, similarity, tile_sets, spanning=False)
+    discard(profiles, sets, members)
+    return equal.unionByName(links)
+
+
 def drop_near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -106,6 +109,28 @@ def drop_near_duplicates(
     return union_all(part.select("row") for part in kept).select("row.*")
 
 
+def _bucketed(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
+    """Every row's profile, the links of equal sets, and the `_candidates` among the distinct sets."""
+    texts = texts.withColumn("version", F.xxhash64("text"))
+    profiles, totals = materialize_and_measure(
+        texts.mapInArrow(
+            partial(_profiles, similarity),
+            "doc_id long, version long, n_shingles long, digest binary",
+        ),
+        shingles="coalesce(sum(n_shingles), 0)",
+    )
+    linkable = profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    copies = lookup(linkable, firsts, "digest").where("doc_id != first")
+    copies, found = materialize_and_measure(copies.drop("digest"), copies="count(*)")
+    distinct = texts.where("doc_id IS NOT NULL").join(
+        broadcast_if_few(copies, found["copies"]), ["doc_id", "version"], "left_anti"
+    )
+    equal = copies.selectExpr("first AS a", "doc_id AS b", "1D AS jaccard")
+    census = BlockCensus.sized_for(similarity, totals["shingles"])
+    return profiles, equal, *_candidates(distinct.select("doc_id", "text"), census)
+
+
 def _candidates(texts: DataFrame, census: BlockCensus) -> tuple[DataFrame, DataFrame]:
     """The sets that may have a partner, numbered by `node`, and the buckets of each."""
     counted = materialize(census.count(texts))
@@ -132,18 +157,20 @@ def _candidates(texts: DataFrame, census: BlockCensus) -> tuple[DataFrame, DataF
     return sets, members
 
 
-def _links(
-    sets: DataFrame, members: DataFrame, similarity: Similarity, tile_sets: int
-) -> DataFrame:
-    """Verified links (`a`, `b`) that connect whatever all the links within buckets connect."""
+def _neighbours(members: DataFrame, tile_sets: int) -> DataFrame:
+    """Guests for meetings of each tile with the next one of its family."""
     tiles = _tiles(_in_open_buckets(members.withColumn("component", F.col("doc_id"))), tile_sets)
     own_and_next = F.array_distinct(F.array("slot", (F.col("slot") + 1) % F.col("slots")))
-    neighbours = tiles.withColumn("table", F.explode(own_and_next)).selectExpr(
+    return tiles.withColumn("table", F.explode(own_and_next)).selectExpr(
         "node", "component", "struct(family, table) AS meeting", "node AS side"
     )
-    early = materialize(_compare(neighbours, sets, similarity))
 
-    members = materialize(_in_open_buckets(_with_components(members, early)))
+
+def _remaining_links(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, tile_sets: int, spanning: bool
+) -> DataFrame:
+    """The links between the members' components. Tiles meet once, however many buckets they share."""
+    members = materialize(_in_open_buckets(members))
     tiles = materialize(
         _tiles(members, tile_sets).selectExpr("node", "component", "xxhash64(family, slot) AS tile")
     )
@@ -159,9 +186,9 @@ def _links(
     guests = lookup(never_broadcast(meetings), tiles, "tile", how="inner").selectExpr(
         "node", "component", "meeting", "IF(size(meeting) = 1, node, tile) AS side"
     )
-    late = materialize(_compare(guests, sets, similarity))
+    links = _compare(guests, sets, similarity, spanning)
     discard(members, tiles)
-    return early.unionByName(late)
+    return links
 
 
 def _in_open_buckets(members: DataFrame) -> DataFrame:
@@ -189,19 +216,20 @@ def _tiles(members: DataFrame, tile_sets: int) -> DataFrame:
     return lookup(nodes, families, "family").withColumn("slot", F.pmod(F.xxhash64("node"), "slots"))
 
 
-def _compare(guests: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare(guests: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
     """Links among the sets of each `meeting`, which is two tiles at most."""
 
     def compare(meeting: pa.Table) -> pa.Table:
         shingles = [np.frombuffer(data, np.uint64) for data in meeting["shingles"].to_pylist()]
         ids, components, sides = (meeting[c].to_numpy() for c in ("doc_id", "component", "side"))
-        pairs = np.array(list(similarity.spanning_links(shingles, components, sides)), int)
-        a, b = ids[pairs.reshape(-1, 2).T]
-        return pa.table({"a": a, "b": b})
+        found = similarity.links(shingles, components, sides, spanning)
+        links = np.fromiter(found, [("a", int), ("b", int), ("jaccard", float)])
+        a, b = np.sort([ids[links["a"]], ids[links["b"]]], axis=0)
+        return pa.table({"a": a, "b": b, "jaccard": links["jaccard"].copy()})
 
     seated = guests.join(sets.select("node", "doc_id", "shingles"), "node")
     seated = spread(seated.withColumn("meeting", F.col("meeting").cast("string")), "meeting")
-    return seated.groupBy("meeting").applyInArrow(compare, "a long, b long")
+    return materialize(seated.groupBy("meeting").applyInArrow(compare, "a long, b long, jaccard double"))
 
 
 def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:

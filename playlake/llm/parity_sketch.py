@@ -72,19 +72,13 @@ class Similarity:
             blocks = sketch[sketch != 0]
             yield band, slack, blocks if len(blocks) > slack else np.append(blocks, np.uint64(0))
 
-    def links(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """Whether two sorted sets are similar enough, by counting what they share."""
-        merged = np.sort(np.concatenate([first, second]))
-        shared = np.count_nonzero(merged[1:] == merged[:-1])
-        return 100 * shared >= self.percent * (len(merged) - shared)
-
-    def spanning_links(
-        self, sets: Sequence[np.ndarray], components: np.ndarray, sides: np.ndarray
-    ) -> Iterator[tuple[int, int]]:
-        """Enough verified links between sets of different `sides` to connect all that links do.
-
-        Pairs that are already in one component are skipped. So are those whose sizes or one-bit
-        sketches are too far apart; the rest are verified, the nearest first.
+    def links(
+        self, sets: Sequence[np.ndarray], components: np.ndarray, sides: np.ndarray, spanning: bool
+    ) -> Iterator[tuple[int, int, float]]:
+        """The linked sets of different `components` and `sides`, with their Jaccard similarity.
+
+        Pairs whose sizes or one-bit sketches are too far apart are skipped, and the rest verified,
+        the nearest first. If `spanning`, so are pairs that the links found so far connect.
         """
         sizes = np.array([len(shingles) for shingles in sets])
         width = 64 * (_BITS_PER_SHINGLE * int(sizes.mean()) // 64 + 1)
@@ -100,8 +94,12 @@ class Similarity:
             others = others[near][np.argsort(distances[near], kind="stable")]
             while len(others):
                 other, others = others[0], others[1:]
-                if self.links(sets[one], sets[other]):
-                    yield one, other
+                merged = np.sort(np.concatenate([sets[one], sets[other]]), kind="stable")
+                shared = np.count_nonzero(merged[1:] == merged[:-1])
+                if 100 * shared < self.percent * (len(merged) - shared):
+                    continue
+                yield one, other, shared / (len(merged) - shared)
+                if spanning:
                     components[components == components[one]] = components[other]
                     others = others[components[others] != components[one]]
 

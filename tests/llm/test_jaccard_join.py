@@ -10,18 +10,20 @@ import pytest
 
 from playlake.llm import queries
 from playlake.llm.block_census import BlockCensus
-from playlake.llm.jaccard_join import drop_near_duplicates, similarity_components
+from playlake.llm.jaccard_join import drop_near_duplicates, similarity_components, similarity_links
 from playlake.llm.parity_sketch import Similarity
 from tests.llm.corpus import documents, prose, with_clashing_columns, words_of
 from tests.support import rows
 
 
-def brute_force(pairs, words=5, percent=75) -> Counter:
-    sets = []
-    for doc_id, text in pairs:
-        found = words_of(text)
-        starts = range(max(len(found) - words + 1, min(len(found), 1)))
-        sets.append((doc_id, {b" ".join(found[i : i + words]) for i in starts}))
+def shingles_of(text, words=5) -> frozenset:
+    found = words_of(text)
+    starts = range(max(len(found) - words + 1, min(len(found), 1)))
+    return frozenset(b" ".join(found[i : i + words]) for i in starts)
+
+
+def brute_force(pairs, percent=75) -> Counter:
+    sets = [(doc_id, shingles_of(text)) for doc_id, text in pairs]
     component = {doc_id: doc_id for doc_id, _ in sets}
     linkable = [(doc_id, shingles) for doc_id, shingles in sets if doc_id is not None and shingles]
     for (a, one), (b, other) in combinations(linkable, 2):
@@ -59,6 +61,16 @@ def test_no_link_is_lost_around_the_threshold_or_between_small_tiles(spark):
     found = similarity_components(documents(spark, texts), tile_sets=4)
     assert Counter(rows(found)) == brute_force(list(enumerate(texts)))
 
+    sets = list(map(shingles_of, texts))
+    expected = [
+        (a, b, len(one & other) / len(one | other))
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if 4 * len(one & other) >= 3 * len(one | other)
+        and sets.index(one) == a
+        and sets.index(other) in (a, b)
+    ]
+    assert rows(similarity_links(documents(spark, texts), tile_sets=16)) == expected
+
 
 def test_odd_rows(spark):
     long = prose(random.Random(2), 200_000)
@@ -109,4 +121,4 @@ def test_a_group_of_near_copies_takes_one_link_each():
     chance, similarity = random.Random(4), Similarity()
     original = prose(chance, 300)
     sets = similarity.shingle_sets(pa.array([f"{original} copy {i}" for i in range(200)]))
-    assert len(list(similarity.spanning_links(sets, np.arange(200), np.arange(200)))) == 199
+    assert len(list(similarity.links(sets, np.arange(200), np.arange(200), spanning=True))) == 199
