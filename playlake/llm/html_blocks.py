@@ -39,11 +39,17 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 
 class TagPath(NamedTuple):
-    """A block element below the path numbered `parent`, with the words of its class, id and role."""
+    """A block element below the path numbered `parent`.
+
+    `names` are the words of its class, id and role. An element that holds a headline is `headed`,
+    which sets it apart from siblings that look the same.
+    """
 
     parent: int
     tag: str
-    names: frozenset[str]
+    classes: str = ""
+    names: frozenset[str] = frozenset()
+    headed: bool = False
 
 
 class Block(NamedTuple):
@@ -56,7 +62,7 @@ class Block(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
-    path: int
+    holder: int
     unseen: bool
 
 
@@ -81,13 +87,19 @@ def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
             page.open(tag, attributes)
     page.add_text(html[at:])
     page.end_block()
-    return list(page.paths), page.blocks
+    paths, numbers = {}, []
+    for element in page.elements:
+        path = element._replace(parent=numbers[element.parent] if numbers else 0)
+        numbers.append(paths.setdefault(path, len(paths)))
+    return list(paths), [Block(numbers[holder], *content) for holder, *content in page.blocks]
 
 
 class _Page:
+    """A page being read: its block `elements`, and `blocks` of text that name their holders."""
+
     def __init__(self):
-        self.paths = {TagPath(0, "", frozenset()): 0}
-        self.blocks: list[Block] = []
+        self.elements = [TagPath(0, "", headed=True)]
+        self.blocks: list[tuple[int, str, int]] = []
         self._stack = [_Element("", 0, False)]
         self._block_tags = [""]
         self._open = Counter()
@@ -102,13 +114,13 @@ class _Page:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._stack[-1].path, text, min(self._linked, len(text))))
+            self.blocks.append((self._stack[-1].holder, text, min(self._linked, len(text))))
         self._pieces, self._linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag not in _BLOCKS and tag != "a" and attributes.endswith("/"):
             return
-        names, hidden = _describe(attributes)
+        classes, names, hidden = _describe(attributes)
         if tag in _BLOCKS:
             self.end_block()
             while self._block_tags[-1] == "p" or self._block_tags[-1] in _ENDED_BY.get(tag, ()):
@@ -116,11 +128,16 @@ class _Page:
             self._block_tags.append(tag)
         elif tag == "a":
             self.close("a")
-        _, path, unseen = self._stack[-1]
+        _, holder, unseen = self._stack[-1]
+        above = holder
+        while tag == "h1" and not self.elements[above].headed:
+            self.elements[above] = self.elements[above]._replace(headed=True)
+            above = self.elements[above].parent
         if tag in _BLOCKS and len(self._block_tags) <= _MAX_DEPTH:
-            path = self.paths.setdefault(TagPath(path, tag, names), len(self.paths))
+            self.elements.append(TagPath(holder, tag, classes, names))
+            holder = len(self.elements) - 1
         hidden = hidden and tag not in ("html", "body")
-        self._stack.append(_Element(tag, path, unseen or hidden or tag in _UNSEEN))
+        self._stack.append(_Element(tag, holder, unseen or hidden or tag in _UNSEEN))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -138,14 +155,15 @@ class _Page:
                 return
 
 
-def _describe(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words that an element is named by, and whether its attributes hide it."""
+def _describe(attributes: str) -> tuple[str, frozenset[str], bool]:
+    """An element's classes, the words that it is named by, and whether its attributes hide it."""
     if not attributes:
-        return frozenset(), False
+        return "", frozenset(), False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    return frozenset(map(str.lower, _NAME_WORD.findall(named))), bool(hidden)
+    names = frozenset(map(str.lower, _NAME_WORD.findall(named)))
+    return values.get("class", ""), names, bool(hidden)
 
 
 def _decode(raw: str) -> str:

@@ -4,7 +4,7 @@ An article's blocks share a few paths from the root, and those paths have much t
 per block, while menus and notices have little. For each page:
 
 1. Text length, link length and punctuation are added up per path.
-2. They are fused into one score, which is lowered for paths through page furniture.
+2. They are fused into one score, which is lowered for page furniture and raised beside a headline.
 3. Scores are smoothed along the tree, so that the headings and lists beside a strong path share
    its score, and along the page, so that a block between strong ones does.
 4. The paths that reach a share of the best score are selected, and their blocks are the text.
@@ -41,11 +41,12 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：،؛؟।]")
 
 _FURNITURE_WEIGHT = 1e-9
 _ARTICLE_WEIGHT = 100.0
+_HEADLINE_WEIGHT = 5.0
 # What is left of a score for each element that it has to climb out of, and for the page's root.
 _CLIMB_DECAY = 0.5
 _ROOT_DECAY = 0.1
-# A Gaussian kernel over a block and its two neighbours.
-_KERNEL = (0.2, 0.6, 0.2)
+# How far a block's score moves towards that of the weaker of its two neighbours.
+_NEIGHBOUR_PULL = 0.4
 
 
 def extract_main_text(
@@ -82,10 +83,12 @@ def main_text(html: str, threshold: float = 0.35) -> str:
     prose = length - linked
     # A path's amount of prose, times its text-to-path and punctuation-to-path ratios.
     fused = np.sqrt(prose * np.sqrt(prose / counts * (1 + marks / counts))) * weights
+    fused[_beside_headline(paths)] *= _HEADLINE_WEIGHT
     # What a path may borrow from others shrinks once links are over half of its text.
     trust = np.minimum(1, 2 * prose / np.maximum(length, 1)) * (weights > _FURNITURE_WEIGHT)
     smoothed = _smooth_along_tree(paths, fused, weights) * trust
-    beside = np.convolve(smoothed[on_path], _KERNEL)[1:-1]
+    along = np.pad(smoothed[on_path], 1)
+    beside = along[1:-1] + _NEIGHBOUR_PULL * (np.minimum(along[:-2], along[2:]) - along[1:-1])
     scores = np.maximum(smoothed, np.bincount(on_path, beside, len(paths)) / counts * trust)
     selected = (scores > 0) & (scores >= threshold * scores.max())
     return "\n".join(block.text for block in blocks if selected[block.path])
@@ -103,7 +106,7 @@ def _structure_weights(paths: list[TagPath]) -> np.ndarray:
     Some sites wrap the whole page in one form, so an article in a form is an article too.
     """
     weights, in_form = [1.0], [False]
-    for parent, tag, names in paths[1:]:
+    for parent, tag, _, names, _ in paths[1:]:
         above = weights[parent]
         heads_page = (tag == "header" or "header" in names) and above != _ARTICLE_WEIGHT
         named_furniture = names & FURNITURE_NAMES and not names & LAYOUT_NAMES
@@ -122,17 +125,23 @@ def _structure_weights(paths: list[TagPath]) -> np.ndarray:
     return np.array(weights)
 
 
+def _beside_headline(paths: list[TagPath]) -> list[bool]:
+    """The paths that lie directly in a division with a main heading."""
+    divisions = {path.parent for path in paths if path.tag == "h1"} - {0}
+    return [path.parent in divisions and path.tag != "h1" for path in paths]
+
+
 def _smooth_along_tree(paths: list[TagPath], fused: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Let each path lend its score to all in its container, and less of it to those further off.
 
     Nothing is lent out of an article. Within an `article` element, all is lent in full.
     """
     in_article = [False]
-    for parent, tag, _ in paths[1:]:
+    for parent, tag, *_ in paths[1:]:
         in_article.append(tag == "article" or in_article[parent])
     lent = [0.0] * len(paths)
     for path in reversed(range(1, len(paths))):
-        parent, tag, _ = paths[path]
+        parent, tag, *_ = paths[path]
         # A paragraph's container is its parent. Any other element holds its own text.
         if tag != "p":
             lent[path] = max(lent[path], fused[path])
@@ -140,7 +149,7 @@ def _smooth_along_tree(paths: list[TagPath], fused: np.ndarray, weights: np.ndar
             decay = 1.0 if in_article[parent] else _CLIMB_DECAY if parent else _ROOT_DECAY
             lent[parent] = max(lent[parent], fused[path] if tag == "p" else 0.0, decay * lent[path])
     for path in range(1, len(paths)):
-        parent, tag, _ = paths[path]
+        parent, tag, *_ = paths[path]
         # Going down into another division costs as much as climbing out of one.
         decay = _CLIMB_DECAY if tag in ("div", "td") and not in_article[parent] else 1.0
         lent[path] = max(lent[path], decay * lent[parent])

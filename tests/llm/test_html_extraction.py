@@ -31,6 +31,10 @@ LAYOUTS = {
         <div class=d><p>Buy now</p></div></div><div class=e>All rights reserved.</div>""",
     "bare divisions": f"""<div>{MENU}</div><div><div><h3>See also</h3></div></div>
         <div><div><div>{ARTICLE}</div></div></div><div>All rights reserved.</div>""",
+    "divisions alike": f"""<div><div><p>We use cookies.</p></div><div>{ARTICLE}</div>
+        <div>{f"<div>{CHATTER}</div>" * 4}</div><div><p>All rights reserved.</p></div></div>""",
+    "numbered classes": f"""<div class=c1>{MENU}</div><div class=c2>{ARTICLE.replace("h1", "h3")}
+        </div><div class=c3><p>Imprint</p></div>""",
     "table": f"""<table><tr><td class=l>{MENU}<td class=m>{ARTICLE}<td class=r>Sale!
         <tr><td>Imprint</table>""",
     "comments": f"""<article>{ARTICLE}<section id=comments><article>{CHATTER * 30}</article>
