@@ -60,10 +60,10 @@ def order_by_curriculum(docs: DataFrame, schedules: DataFrame, mix: Mix = Mix())
     """
     plan = _plan(docs, schedules, mix).where("size(positions) > 0")
     plan, found = materialize_and_measure(
-        plan.select(F.struct("doc_id", "source", "size").alias("key"), "positions"),
+        plan.select(_key(*map(F.col, ("doc_id", "source", "size"))), "positions"),
         copies="coalesce(sum(size(positions)), 0)",
     )
-    rows = docs.select(whole_row(), F.struct(*_measures(mix)).alias("key"))
+    rows = docs.select(whole_row(), _key(*_measures(mix)))
     copies = rows.join(broadcast_if_few(plan, found["copies"]), "key").select(
         "row", "key.doc_id", F.explode("positions").alias("position")
     )
@@ -78,6 +78,11 @@ def _measures(mix: Mix) -> list[Column]:
     ]
 
 
+def _key(doc_id: Column, source: Column, size: Column) -> Column:
+    """What ties a row to its plan, in a fixed width."""
+    return F.struct(doc_id, F.xxhash64(source).alias("source"), size).alias("key")
+
+
 def _plan(docs: DataFrame, schedules: DataFrame, mix: Mix) -> DataFrame:
     """The positions of each distinct (id, source, size), which `rows` input rows have."""
     distinct = docs.groupBy(*_measures(mix)).agg(F.count("*").alias("rows"))
