@@ -17,9 +17,9 @@ OFFSET_TOLERANCE = 0.01
 MIN_PLAYS = 5
 
 # The factorization of the plays: its width, its penalty, and the confidence per unit of log minutes.
-FACTORS = 4
-FACTOR_PENALTY = 0.1
-CONFIDENCE = 0.2
+FACTORS = 8
+FACTOR_PENALTY = 1.5
+CONFIDENCE = 4.0
 SWEEPS = 8
 
 _PLAYS_PER_BLOCK = 2_000_000
