@@ -24,7 +24,7 @@ TOP = 25
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the gradient-boosted trees. A leaf needs `min_leaf` games, whatever their total."""
+    """Settings of the gradient-boosted trees. A leaf needs `min_leaf` games at any scale."""
 
     trees: int = 12
     max_depth: int = 3
@@ -116,7 +116,8 @@ def fit_rating_model(
     examples = vocabulary.cells(entries, [*carried, *numeric]).select(
         *carried, _features(F.col("cells"), vocabulary, numeric).alias("features")
     )
-    return RatingModel(vocabulary, numeric, fit(learner, examples, games, GAME_KEY))
+    trees = fit(learner, examples, games, GAME_KEY, dense_features=vocabulary.size)
+    return RatingModel(vocabulary, numeric, trees)
 
 
 def predict_ratings(model: RatingModel | None, games: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ def predict_from_descriptions(games: DataFrame) -> DataFrame:
         predictionCol="pred",
         regParam=SHRINKAGE_GAMES / counts["train"],
         standardization=False,
+        solver="l-bfgs",
         maxIter=MAX_ITERATIONS,
         tol=1e-4,
     )
