@@ -4,7 +4,8 @@ WITH pairs AS (
     SELECT title, name FROM search_results
     UNION SELECT title, name FROM titled_apps JOIN current_games USING (igdb_id)
     UNION SELECT title, name FROM word_search_results
-    WHERE title IN (SELECT title FROM titled_apps WHERE igdb_id IS NULL)
+    WHERE title IN (SELECT title FROM titled_apps WHERE igdb_id IS NULL
+        UNION SELECT title FROM games_data WHERE igdb_id IS NULL)
 ), matches AS (
     SELECT *, flatten([
         [[j] FOR j IN range(length(name), 0, -1) IF name[j] = title[i]]

@@ -1,6 +1,7 @@
--- The word search of the catalog, for the console titles and the titles of unresolved apps.
+-- The word search of the catalog, for console titles and those of unresolved apps and sheet rows.
 WITH titles AS (
     SELECT title FROM played_titles UNION SELECT title FROM titled_apps WHERE igdb_id IS NULL
+    UNION SELECT title FROM games_data WHERE igdb_id IS NULL
 ), postings AS (
     SELECT DISTINCT igdb_id, name, unnest(regexp_extract_all(lower(name), '[\pL\pN]+')) AS token
     FROM current_games

@@ -1,5 +1,9 @@
 """Importing older databases. The broken values in their dumps are made up for the tests."""
 
+import ast
+import re
+from collections import Counter, defaultdict
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -64,6 +68,54 @@ def test_differences(imported):
     ]
 
 
+def plainly_typed(table: str, row: dict, kinds: dict) -> dict | None:
+    """The dumped row in the stored types, or None if it is malformed or lacks what it must have."""
+    typed, needed = dict(row), list(row)[1 : {"steam": 3, "ps": 2}.get(table.split("_")[0], 1)]
+    for column, text in row.items():
+        if isinstance(text, str) and kinds[column] != "string":
+            try:
+                if kinds[column] == "boolean":
+                    typed[column] = {"Yes": True, "No": False}[text]
+                elif kinds[column] == "double":
+                    typed[column] = float(re.fullmatch(r"[0-9]+(\.[0-9]+)?", text)[0])
+                else:
+                    typed[column] = None if text == "None" else [] + ast.literal_eval(text.strip())
+            except (KeyError, SyntaxError, TypeError, ValueError):
+                return None
+    return None if any(row[column] is None for column in needed) else typed
+
+
+def test_differences_of_the_generated_dumps_match_a_plain_comparison(spark, tables, duck, output):
+    found, refreshed = import_dumps(spark, tables, output), TableStore(spark, output)
+    dumped = {t: duck.table(f"dump_{t}").to_arrow_table().to_pylist() for t in STORED_SCHEMAS}
+    ours = {table: refreshed.read(table).toArrow().to_pylist() for table in STORED_SCHEMAS}
+    games = {game["igdb_id"]: game for game in ours["igdb_data"]}
+    held = {(row["account_id"], row["igdb_id"]) for row in ours["id_mapping"]}
+    ours["igdb_data"] = [{"account_id": a, **games[game]} for a, game in held if game in games]
+    accounts = {row["account_id"] for table in dumped.values() for row in table}
+
+    def group(table, row):
+        account, key, *_ = row.values()
+        return table, account, "(none)" if key is None else str(key)
+
+    groups, expected = defaultdict(lambda: ([], [], [])), []
+    for table in STORED_SCHEMAS:
+        kinds = dict(refreshed.read(table).dtypes)
+        copies = Counter(group(table, row) for row in dumped[table])
+        for row in dumped[table]:
+            key, typed = group(table, row), plainly_typed(table, row, kinds)
+            unique = table.startswith(("steam", "igdb")) and key[2] != "(none)"
+            groups[key][typed is None or unique and copies[key] > 1].append(typed)
+        for row in ours[table]:
+            groups[group(table, row)][2].append(row)
+    for key, (loaded, rejected, fresh) in groups.items():
+        columns = sorted(loaded[0]) if loaded and fresh else []
+        changed = [c for c in columns if {repr(r[c]) for r in loaded} ^ {repr(r[c]) for r in fresh}]
+        if key[1] in accounts and (rejected or changed or len(loaded) != len(fresh)):
+            expected.append((*key, len(loaded), len(rejected), len(fresh), changed))
+    assert rows(found.read(DIFFERENCES)) == sorted(expected)
+
+
 def test_loaded_rows_are_typed_and_lie_apart_from_the_refresh(spark, folders, imported):
     for table, schema in STORED_SCHEMAS.items():
         wanted = StructType.fromDDL(schema).fields
