@@ -33,7 +33,7 @@ _COUNTED = pa.schema([*_MARGINS, *_SHARED])
 
 
 class Sketches(NamedTuple):
-    """One sketch per set and band. Sketch i has the block keys `keys[offsets[i]:offsets[i + 1]]`."""
+    """One sketch per set and band. Sketch i has the blocks `keys[offsets[i]:offsets[i + 1]]`."""
 
     rows: np.ndarray
     bands: np.ndarray
@@ -57,7 +57,9 @@ class BlockCensus:
         """The sketches of the sets that are not empty."""
         heads, blocks = [], [np.empty(0, np.uint64)]
         for row, shingles in enumerate(sets):
-            for band, slack, cells in self.similarity.banded_blocks(shingles) if len(shingles) else ():
+            if not len(shingles):
+                continue
+            for band, slack, cells in self.similarity.banded_blocks(shingles):
                 heads.append((row, band, slack, len(cells)))
                 blocks.append(cells)
         rows, bands, slacks, lengths = np.array(heads, np.int64).reshape(-1, 4).T

@@ -85,9 +85,9 @@ def _key(doc_id: Column, source: Column, size: Column) -> Column:
 
 def _plan(docs: DataFrame, schedules: DataFrame, mix: Mix) -> DataFrame:
     """The positions of each distinct (id, source, size), which `rows` input rows have."""
-    distinct = docs.groupBy(*_measures(mix)).agg(F.count("*").alias("rows"))
+    distinct = materialize(docs.groupBy(*_measures(mix)).agg(F.count("*").alias("rows")))
     # Wrapped in a struct, the null source joins like any other.
-    sized = materialize(distinct).selectExpr("*", "struct(source) AS stream", "size * rows AS words")
+    sized = distinct.selectExpr("*", "struct(source) AS stream", "size * rows AS words")
     sources, total_demand = _source_demand(sized, schedules, mix)
 
     # A source of n documents is ordered in about sqrt(n) spans, so no task sorts a hot one whole.

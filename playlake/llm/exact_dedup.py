@@ -126,7 +126,7 @@ def drop_exact_duplicates(
 
 
 def _mask(hashed: Column) -> Column:
-    """The bits that a hash sets in its word. They come from its top, and the word from its bottom."""
+    """The bits that a hash sets. They come from its top, and their word from its bottom."""
     places = (F.shiftright(hashed, 48 + shift // 4).bitwiseAND(15) + shift for shift in _QUARTERS)
-    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int")) for place in places)
+    bits = (F.call_function("shiftleft", F.expr("1L"), place.cast("int")) for place in places)
     return reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

@@ -52,9 +52,11 @@ def similarity_components(
     component; a row with a null id links with nothing and has a null component. Other columns
     are ignored; no rows give no rows.
     """
-    profiles, equal, sets, members = _bucketed(id_and_text(docs, id_column, text_column), similarity)
+    texts = id_and_text(docs, id_column, text_column)
+    profiles, equal, sets, members = _bucketed(texts, similarity)
     early = _compare(_neighbours(members, tile_sets), sets, similarity, spanning=True)
-    late = _remaining_links(_with_components(members, early), sets, similarity, tile_sets, True)
+    joined_up = _with_components(members, early)
+    late = _remaining_links(joined_up, sets, similarity, tile_sets, spanning=True)
     discard(sets, members)
     return _with_components(profiles, union_all([equal, early, late])).selectExpr(
         "doc_id", "n_shingles", "component AS component_id"
@@ -75,7 +77,8 @@ def similarity_links(
     them all in the links between different sets, of which none is left out. So n different near
     copies make n(n-1)/2 rows; ask for the components if the groups are enough.
     """
-    profiles, equal, sets, members = _bucketed(id_and_text(docs, id_column, text_column), similarity)
+    texts = id_and_text(docs, id_column, text_column)
+    profiles, equal, sets, members = _bucketed(texts, similarity)
     apart = members.withColumn("component", F.col("doc_id"))
     links = _remaining_links(apart, sets, similarity, tile_sets, spanning=False)
     discard(profiles, sets, members)
@@ -110,7 +113,7 @@ def drop_near_duplicates(
 
 
 def _bucketed(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
-    """Every row's profile, the links of equal sets, and the `_candidates` among the distinct sets."""
+    """Every row's profile, the links of equal sets, and the distinct sets' `_candidates`."""
     texts = texts.withColumn("version", F.xxhash64("text"))
     profiles, totals = materialize_and_measure(
         texts.mapInArrow(
@@ -169,7 +172,7 @@ def _neighbours(members: DataFrame, tile_sets: int) -> DataFrame:
 def _remaining_links(
     members: DataFrame, sets: DataFrame, similarity: Similarity, tile_sets: int, spanning: bool
 ) -> DataFrame:
-    """The links between the members' components. Tiles meet once, however many buckets they share."""
+    """The links between the members' components. Two tiles meet once at most."""
     members = materialize(_in_open_buckets(members))
     tiles = materialize(
         _tiles(members, tile_sets).selectExpr("node", "component", "xxhash64(family, slot) AS tile")
@@ -216,7 +219,9 @@ def _tiles(members: DataFrame, tile_sets: int) -> DataFrame:
     return lookup(nodes, families, "family").withColumn("slot", F.pmod(F.xxhash64("node"), "slots"))
 
 
-def _compare(guests: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool) -> DataFrame:
+def _compare(
+    guests: DataFrame, sets: DataFrame, similarity: Similarity, spanning: bool
+) -> DataFrame:
     """Links among the sets of each `meeting`, which is two tiles at most."""
 
     def compare(meeting: pa.Table) -> pa.Table:
@@ -229,7 +234,8 @@ def _compare(guests: DataFrame, sets: DataFrame, similarity: Similarity, spannin
 
     seated = guests.join(sets.select("node", "doc_id", "shingles"), "node")
     seated = spread(seated.withColumn("meeting", F.col("meeting").cast("string")), "meeting")
-    return materialize(seated.groupBy("meeting").applyInArrow(compare, "a long, b long, jaccard double"))
+    links = seated.groupBy("meeting").applyInArrow(compare, "a long, b long, jaccard double")
+    return materialize(links)
 
 
 def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:

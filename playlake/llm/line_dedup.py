@@ -93,7 +93,9 @@ def _cut(rows: DataFrame, min_words: int, min_lines: int) -> DataFrame:
         )
 
     no_runs = F.array().cast(rows.schema["runs"].dataType)
-    covered = F.transform(runs, lambda run: F.sequence(run["line"], run["line"] + run["length"] - 1))
+    covered = F.transform(
+        runs, lambda run: F.sequence(run["line"], run["line"] + run["length"] - 1)
+    )
     cut = (
         rows.withColumn("lines", F.split("text", "\n"))
         .withColumn("runs", F.coalesce(F.filter(runs, long_enough), no_runs))

@@ -3,7 +3,7 @@
 A parity sketch is an array of cells, and each shingle's hash is XORed into one of them. A shingle
 that two sets share changes both sketches alike, so they differ in no more cells than the sets have
 unshared shingles: the Hamming distance is a lower bound of the symmetric difference. With cells of
-64 bits, a cell is selective enough to join on. With cells of one bit, sketches are quick to compare.
+64 bits, a cell is selective enough to join on. With cells of one bit, sketches compare quickly.
 """
 
 from collections.abc import Iterator, Sequence

@@ -51,7 +51,8 @@ def longest_earlier_runs(levels: Sequence[DataFrame]) -> DataFrame:
     runs = None
     for height, level in reversed(list(enumerate(levels))):
         step = 1 << height
-        found = level.where("first < position").selectExpr("position", f"{step}L AS length", "first")
+        repeats = level.where("first < position")
+        found = repeats.selectExpr("position", f"{step}L AS length", "first")
         if runs is not None:
             found = found.unionByName(runs).unionByName(_deepened(runs, level, step))
         longest = found.groupBy("position").agg(

@@ -77,7 +77,8 @@ def fit_toxicity(
     )
 
     sample = _sample(labelled, max_documents, max_bytes)
-    documents = [codes for part in text_slices(sample.to_batches()) for codes in respell(part["text"])]
+    parts = text_slices(sample.to_batches())
+    documents = [codes for part in parts for codes in respell(part["text"])]
     toxic, folds = sample["label"].to_numpy() == 1, sample["fold"].to_numpy()
 
     def train(without: int | None) -> Dictionaries:
@@ -99,7 +100,8 @@ def score_toxicity(
     no rows give no rows.
     """
     score = F.arrow_udf(lambda texts: model.scores(texts), "double")
-    scored = id_and_text(docs, id_column, text_column).select("doc_id", score("text").alias("score"))
+    texts = id_and_text(docs, id_column, text_column)
+    scored = texts.select("doc_id", score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -114,7 +116,8 @@ def _sample(labelled: DataFrame, max_documents: int, max_bytes: int) -> pa.Table
     """The distinct texts of each class with the lowest `draw`, as far as both bounds allow."""
     draws = labelled.groupBy("draw").agg(F.max("label").alias("label"))
     chosen = union_all(
-        draws.where(F.col("label") == label).orderBy("draw").limit(max_documents) for label in (0, 1)
+        draws.where(F.col("label") == label).orderBy("draw").limit(max_documents)
+        for label in (0, 1)
     )
     size = F.octet_length("text")
     return (

@@ -65,7 +65,7 @@ QUALIFY rank <= 5
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The `root`, the number of `shards` below each of its entries, and a table of their `pages`."""
+    """The `root`, the number of `shards` below each of its entries, and all their `pages`."""
 
     root: Root
     shards: list[int]
@@ -102,7 +102,8 @@ def build_index(
         pages, scale = build_tree(shard["id"].to_numpy(), _matrix(shard["vector"]), page_entries)
         columns = [[part.ravel() for part in field] for field in zip(*pages)]
         heads = [[shard[name][0].as_py()] * len(pages) for name in ("entry", "shard")]
-        return pa.table([*heads, np.arange(len(pages)), [scale] * len(pages), *columns], schema=_PAGES)
+        heads += [np.arange(len(pages)), [scale] * len(pages)]
+        return pa.table([*heads, *columns], schema=_PAGES)
 
     rows, found = materialize_and_measure(
         _usable(vectors, id_column, vector_column),
@@ -115,12 +116,15 @@ def build_index(
     entries = min(root_entries, 2 * found["vectors"] // shard_rows + 1)
     root = Root.spanning(sample, entries, sqrt(found["square"]))
 
-    placed = _extended(rows, root, "entry long, distance double", lambda matrix, _: root.place(matrix))
+    fields = "entry long, distance double"
+    placed = _extended(rows, root, fields, lambda matrix, _: root.place(matrix))
     shards, radii = [1] * len(root.radii), root.radii.copy()
-    for entry, size, radius in placed.groupBy("entry").agg(F.count("*"), F.max("distance")).collect():
+    extents = placed.groupBy("entry").agg(F.count("*"), F.max("distance"))
+    for entry, size, radius in extents.collect():
         shards[entry], radii[entry] = -(-size // shard_rows), radius
     dealt = spread(placed.withColumn("shard", _one_of(shards, "shard")), "entry", "shard")
-    pages = materialize(dealt.groupBy("entry", "shard").applyInArrow(build, from_arrow_schema(_PAGES)))
+    subtrees = dealt.groupBy("entry", "shard")
+    pages = materialize(subtrees.applyInArrow(build, from_arrow_schema(_PAGES)))
     discard(rows, placed)
     return VectorIndex(root._replace(radii=radii), shards, pages)
 
@@ -184,7 +188,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
 
 
 def _extended(rows: DataFrame, root: Root, fields: str, columns: Callable) -> DataFrame:
-    """A written copy of the rows with the `fields` that `columns` makes of their matrix and them."""
+    """A written copy of the rows with more `fields`, made by `columns(matrix, batch)`."""
     schema = StructType([*rows.schema, *StructType.fromDDL(fields)])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,9 +201,10 @@ def _extended(rows: DataFrame, root: Root, fields: str, columns: Callable) -> Da
 
 
 def _in_blocks(index: VectorIndex, visits: DataFrame, block_rows: int) -> list[DataFrame]:
-    """The pages once for each `block` of their entry's visitors, and the visits with their block."""
+    """The pages once for each `block` of their entry's visitors, and each visit's block."""
     blocks = [0] * len(index.shards)
-    for entry, most in visits.groupBy("entry", "shard").count().groupBy("entry").max("count").collect():
+    visitors = visits.groupBy("entry", "shard").count()
+    for entry, most in visitors.groupBy("entry").max("count").collect():
         blocks[entry] = -(-most // block_rows)
     visited = index.pages.where(_by_entry(blocks) > 0)
     return [
@@ -241,8 +246,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np
 
 def _read_tree(pages: pa.Table) -> list[Page]:
     fields = pages.sort_by("page").select(Page._fields).columns
-    flat = (Page(*(value.values.to_numpy() for value in row)) for row in zip(*fields))
+    flat = ([value.values.to_numpy() for value in row] for row in zip(*fields))
     return [
-        page._replace(vectors=page.vectors.reshape(len(page.ids), page.vectors.size // len(page.ids)))
-        for page in flat
+        Page(ids, vectors.reshape(len(ids), vectors.size // len(ids)), *bounds)
+        for ids, vectors, *bounds in flat
     ]

@@ -74,7 +74,7 @@ def respell(texts: pa.Array) -> list[np.ndarray]:
 
 
 def doublings(documents: Sequence[np.ndarray]) -> np.ndarray:
-    """How often one window has to be doubled to reach each document's length, to the nearest half."""
+    """How often a window must be doubled to reach each document's length, to the nearest half."""
     return np.round(2 * np.log2([codes.nbytes // _WINDOW_BYTES + 1 for codes in documents])) / 2
 
 

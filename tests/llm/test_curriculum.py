@@ -67,8 +67,8 @@ def test_the_order_follows_the_schedules(spark):
 def test_odd_rows(spark):
     found = [
         *((1, None, "a b c"), (2, "small", None), (3, "small", ""), (None, "small", "no id")),
-        *((4, "small", "twice"), (4, "small", "twice"), (5, "blank", " "), (6, "unlisted", "a b c")),
-        (7, "large", "word " * 99_990),
+        *((4, "small", "twice"), (4, "small", "twice"), (5, "blank", " ")),
+        *((6, "unlisted", "a b c"), (7, "large", "word " * 99_990)),
     ]
     docs = with_clashing_columns(corpus(spark, found))
     weights = schedules(spark, {None: [1, 1], "small": [0, 4], "blank": [9, 9], "large": [1, 1]})

@@ -14,12 +14,13 @@ from playlake.session import small_frame
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows
 
-ONE = "The river rose at night, and by morning the lower town, its market and its mills, stood in water."
-TWO = "Nobody was hurt, the mayor said; but the bridge, built only last year, will be shut for weeks."
+ONE = "The river rose at night, and by morning the town, its market and its mills, stood in water."
+TWO = "Nobody was hurt, the mayor said; but the bridge, built only last year, is shut for weeks."
 ARTICLE = f"<h1>Flood</h1><p>{ONE}</p><h2>After</h2><p>{TWO}</p><ul><li>Boats<li>Pumps</ul>"
 EXPECTED = f"Flood\n{ONE}\nAfter\n{TWO}\nBoats\nPumps"
 MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/a>b'>All the news of today</a></li></ul>"
-CHATTER = "<p>I was there, and I must say, with all respect, that this is not how it went at all.</p>"
+CHATTER = "<p>I was there, and I must say, with all respect, that this is not how it all went.</p>"
+SOUP = "<p> </p> <div> </div> <h1> <li> <td> <a> </a> <svg> </svg> < x".split()
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article>{ARTICLE}
@@ -72,7 +73,7 @@ def test_blocks_are_decoded_and_trimmed(html, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p>|</p>|<div>|</div>|<li>|<td>|<a>|</a>|<svg>|</svg>|<|x".split("|"))))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_is_borne(pieces):
     assert all(line == line.strip() for line in main_text("".join(pieces)).split("\n"))
 

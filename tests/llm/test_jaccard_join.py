@@ -75,7 +75,8 @@ def test_no_link_is_lost_around_the_threshold_or_between_small_tiles(spark):
 def test_odd_rows(spark):
     long = prose(random.Random(2), 200_000)
     pairs = [
-        *((1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (6, "two words more")),
+        *((1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS")),
+        (6, "two words more"),
         *((7, "É"), (8, "é"), (None, "two words"), (-9, "a b c d e f g"), (10, "a b c d e f g h")),
         *((11, long), (12, long[:-50_000]), (13, long[:500_000]), (14, "twice"), (14, "twice")),
         *((15, "k l m n o p q r s"), (15, "É"), (16, "k l m n o p q r s t")),

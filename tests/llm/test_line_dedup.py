@@ -57,7 +57,8 @@ def test_odd_rows(spark):
     assert Counter((*row[:4], *row.runs) for row in found) == Counter(
         [
             *((None, "a\nb\nc", 3, 0), (1, None, 0, 0), (2, "", 1, 0)),
-            *((3, "x\ny", 5, 3, (1, 3, None, 0)), (4, "", 3, 3, (0, 3, None, 0)), (5, "a\nb", 2, 0)),
+            *((3, "x\ny", 5, 3, (1, 3, None, 0)), (4, "", 3, 3, (0, 3, None, 0))),
+            (5, "a\nb", 2, 0),
             *((6, "c\nd", 2, 0), (7, "p\nq\nr", 3, 0), (7, "p\nq\nr", 3, 0), (8, long, 50_000, 0)),
             *((9, "line 49998\nline 49999\ns", 3, 0), (10, "z", 4, 3, (1, 3, 8, 49_997))),
         ]
@@ -71,7 +72,8 @@ def test_no_rows_and_no_repeats(spark):
 
 def test_ranks_ascend_in_suffix_order(spark):
     text = "mississippi"
-    levels = doubling_levels(small_frame(spark, list(enumerate(text)), "position long, symbol string"))
+    symbols = small_frame(spark, list(enumerate(text)), "position long, symbol string")
+    levels = doubling_levels(symbols)
     intervals = [
         [(text[position:][: 2**height], first) for _, position, first in rows(level, *columns)]
         for height, level in enumerate(levels)

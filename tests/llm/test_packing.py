@@ -121,7 +121,8 @@ def test_ranks_of_a_step_get_equal_tokens_and_like_attention_cost():
     assert len(steps) - len(full) <= len(Packing.tiers)
     for tier, step in full:
         assert Counter(rank for rank, _ in step) == dict.fromkeys(range(4), 1024 // tier)
-        costs = [sum(p.length**2 for r, held in step for p in held if r == rank) for rank in range(4)]
+        placed = [(rank, piece.length**2) for rank, held in step for piece in held]
+        costs = [sum(cost for own, cost in placed if own == rank) for rank in range(4)]
         slowest, mean = slowest + max(costs), mean + sum(costs) / 4
     assert slowest < 1.01 * mean
 

@@ -76,13 +76,15 @@ def test_queries_visit_only_the_shards_of_their_own_cluster(spark):
     assert found == brute_force(vectors, asking, 5)
     floors = np.array([score for _, rank, _, score in found if rank == 5])
     assert index.root.admits(vectors[asking], floors).mean() < 0.2
-    sizes = index.pages.where("size(children) = 0").groupBy("entry", "shard").agg(F.sum(F.size("ids")))
+    leaves = index.pages.where("size(children) = 0")
+    sizes = leaves.groupBy("entry", "shard").agg(F.sum(F.size("ids")))
     assert max(size for *_, size in rows(sizes)) < 130
 
 
 def test_odd_rows(spark):
     found = [
-        *((1, [1.0, -0.001]), (1, [1.0, -0.001]), (2, [0.5]), (3, []), (4, [0.0, 1.0] + [0.0] * 9000)),
+        *((1, [1.0, -0.001]), (1, [1.0, -0.001]), (2, [0.5]), (3, [])),
+        (4, [0.0, 1.0] + [0.0] * 9000),
         *((None, [1.0]), (5, None), (6, [None]), (7, [float("nan")]), (8, [float("-inf")])),
         *((9, [1e30]), (10, [1e8])),
     ]

@@ -113,7 +113,9 @@ def test_every_revisit_gets_the_latest_earlier_response(spark):
         (f"{number:04}", f"http://{chance.choice(hosts)}/", chance.randrange(3000), number % 8 == 0)
         for number in range(1200)
     ]
-    records = [record(*fetch, payload=fetch[0].encode() if full else None) for *fetch, full in fetches]
+    records = [
+        record(*fetch, payload=fetch[0].encode() if full else None) for *fetch, full in fetches
+    ]
     expected = {}
     for name, url, minute, full in fetches:
         earlier = [(m, n.encode()) for n, u, m, f in fetches if f and u == url and m < minute]
