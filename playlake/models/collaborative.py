@@ -16,7 +16,7 @@ OFFSET_TOLERANCE = 0.01
 
 MIN_PLAYS = 5
 
-# The factorization of the plays: its width, its penalty, and the confidence per unit of log minutes.
+# The factorization's width, its penalty, and the confidence that a unit of log minutes adds.
 FACTORS = 8
 FACTOR_PENALTY = 1.5
 CONFIDENCE = 4.0
@@ -114,14 +114,15 @@ def best_unowned(tastes: DataFrame, traits: DataFrame, owned: DataFrame, limit:
     )
 
     def visit(visitors: DataFrame, first: str, last: str) -> DataFrame:
-        visits = visitors.selectExpr("account_id", "taste", f"explode(sequence({first}, {last})) shelf")
+        shelf = f"explode(sequence({first}, {last})) AS shelf"
+        visits = visitors.selectExpr("account_id", "taste", shelf)
         visits = never_broadcast(visits.join(held, ["account_id", "shelf"], "left"))
-        products = "zip_with(taste, traits, (a, b) -> double(a) * b)"
+        score = "reduce(zip_with(taste, traits, (a, b) -> double(a) * b), 0D, (a, b) -> a + b)"
         return (
             lookup(visits, shelves, "shelf", how="inner")
             .selectExpr("account_id", "taste", "held", "inline(apps)")
             .where("array_contains(held, steam_appid) IS NOT TRUE")
-            .selectExpr("account_id", "steam_appid", f"reduce({products}, 0D, (a, b) -> a + b) score")
+            .selectExpr("account_id", "steam_appid", f"{score} AS score")
         )
 
     def ranked(scores: DataFrame) -> DataFrame:

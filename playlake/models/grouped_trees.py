@@ -25,10 +25,15 @@ _UNITS = 2.0**16
 
 SCORED = ("account_id", "igdb_id", "split", "personal_rating", "pred")
 _GROWN = pa.schema(
-    zip(
-        (*SCORED, "fact", "gain"),
-        (pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.float64(), pa.string(), pa.float64()),
-    )
+    {
+        "account_id": pa.int64(),
+        "igdb_id": pa.int64(),
+        "split": pa.string(),
+        "personal_rating": pa.float64(),
+        "pred": pa.float64(),
+        "fact": pa.string(),
+        "gain": pa.float64(),
+    }
 )
 
 
@@ -81,7 +86,8 @@ def _best_questions(placed: DataFrame, min_leaf: int) -> DataFrame:
     def tally(rows: DataFrame, keys: list[str], *names: str) -> DataFrame:
         return rows.groupBy(keys).agg(F.count("*"), F.sum("residual")).toDF(*keys, *names)
 
-    by_fact = tally(train.withColumn("fact", F.explode("facts")), [*node, "fact"], "yes", "yes_total")
+    answers = train.withColumn("fact", F.explode("facts"))
+    by_fact = tally(answers, [*node, "fact"], "yes", "yes_total")
     return (
         lookup(never_broadcast(by_fact), tally(train, node, "size", "total"), *node)
         .withColumn("gain", _gain(*map(F.col, ("yes", "yes_total", "size", "total"))))
@@ -92,18 +98,19 @@ def _best_questions(placed: DataFrame, min_leaf: int) -> DataFrame:
 
 
 def _grow(games: pa.Table, settings: Boosting) -> pa.Table:
-    facts = games["facts"].combine_chunks()
+    lists = games["facts"].combine_chunks()
+    facts, holder = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
     # No game has the first, empty fact. A node asks about it when no split would help.
-    names = pa.concat_arrays([pa.array([""], facts.type.value_type), facts.flatten().unique().sort()])
-    holder, fact = pc.list_parent_indices(facts).to_numpy(), pc.index_in(facts.flatten(), names)
-    train, fact = pc.equal(games["split"], "train").to_numpy(), fact.to_numpy()
+    names = pa.concat_arrays([pa.array([""], facts.type), facts.unique().sort()])
+    fact, train = pc.index_in(facts, names).to_numpy(), pc.equal(games["split"], "train").to_numpy()
     target = np.rint(games["personal_rating"].to_numpy() * _UNITS)
     pred, asked = np.full(len(games), np.rint(target[train].mean())), []
     for _ in range(settings.trees):
         weights, node = (train, np.where(train, target - pred, 0)), np.zeros(len(games), int)
         for nodes in 2 ** np.arange(settings.max_depth):
             cell, cells = node[holder] * len(names) + fact, nodes * len(names)
-            yes, yes_total = (np.bincount(cell, w[holder], cells).reshape(nodes, -1) for w in weights)
+            tallies = [np.bincount(cell, w[holder], cells) for w in weights]
+            yes, yes_total = np.reshape(tallies, (2, nodes, len(names)))
             size, total = (np.bincount(node, w, nodes)[:, None] for w in weights)
             allowed = np.minimum(yes, size - yes) >= settings.min_leaf
             gain = _gain(yes, yes_total, size, total) * allowed

@@ -43,7 +43,8 @@ def fill_gaps(sheets: DataFrame, catalog: DataFrame) -> DataFrame:
         ).alias("offer"),
     )
     own = {name: F.col(name) for name in ("title", "description")} | {
-        name: F.when(list_state(F.col(name)) == "list", F.col(name)) for name in ("platforms", "tags")
+        name: F.when(list_state(F.col(name)) == "list", F.col(name))
+        for name in ("platforms", "tags")
     }
     filled = " + ".join(f"int({name} IS NULL AND offer.{name} IS NOT NULL)" for name in own)
     return (

@@ -24,7 +24,11 @@ def build_games_data(
     """
     key, bundle = ["account_id", "igdb_id"], ["igdb_id", "apps"]
     apps = store_rows.selectExpr(
-        *key, "steam_appid", "playtime", "double(last_played) AS last_played", "achievement_progress"
+        *key,
+        "steam_appid",
+        "playtime",
+        "double(last_played) AS last_played",
+        "achievement_progress",
     )
     titles = console_rows.selectExpr(
         *key,

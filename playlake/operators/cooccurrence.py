@@ -79,9 +79,9 @@ def partner_counts(
     kind = items.schema["item"].dataType.simpleString()
     fields = dict(zip((*_PAIR, "shared"), (kind, "bigint", kind, "bigint", "bigint")))
     collects = F.size("entries") > collector_items
-    sent = union_all([_partial_sums(lists.where(~collects), fields), _slices(lists.where(collects))])
+    sent = [_partial_sums(lists.where(~collects), fields), _slices(lists.where(collects))]
     pairs = (
-        spread(sent, *_TILE)
+        spread(union_all(sent), *_TILE)
         .groupBy(*_TILE)
         .applyInArrow(finish, ", ".join(map(" ".join, fields.items())))
         .selectExpr(
@@ -116,7 +116,7 @@ def _partial_sums(lists: DataFrame, fields: dict[str, str]) -> DataFrame:
 
 
 def _slices(lists: DataFrame) -> DataFrame:
-    """For each tile, every basket's items in the one group, those in the other, and its `copies`."""
+    """For each tile, every basket's items in each of the two groups, and its `copies`."""
     by_group = (
         lists.selectExpr("basket", "copies", "explode(entries) AS entry")
         .groupBy("basket", "copies", "entry.group")
@@ -179,7 +179,7 @@ def _pairs(rows: pa.Table, within: bool) -> Iterator[pa.Table]:
 
 
 def _sums(parts: Iterable[pa.Table], flush_at: float = np.inf) -> Iterator[pa.Table]:
-    """Add up `shared` per pair as the parts arrive, starting afresh at `flush_at` distinct pairs."""
+    """Add up `shared` per pair as the parts arrive, starting afresh at `flush_at` pairs."""
 
     def merged() -> pa.Table:
         table = pa.concat_tables(waiting)

@@ -70,8 +70,11 @@ def compare_dump(table: str, checked: DataFrame, refreshed: DataFrame) -> DataFr
         ]
     )
     cells = rows.selectExpr(
-        *(f"'{table}' AS table_name", "account_id", f"coalesce(string({key}), '(none)') AS row_key"),
-        *("side", "'' AS counted"),
+        f"'{table}' AS table_name",
+        "account_id",
+        f"coalesce(string({key}), '(none)') AS row_key",
+        "side",
+        "'' AS counted",
         *(f"to_json(array({column})) AS {column}" for column in values),
     ).unpivot([*_GROUP, "side"], None, "field", "value")
     return (

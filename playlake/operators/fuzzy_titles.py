@@ -15,7 +15,7 @@ from playlake.sources.scratch import materialize, materialize_all
 
 MIN_SCORE = 85
 
-# Most misspelt titles are this close to their name. They are settled first, by long and rare pieces.
+# Most misspelt titles are this close to their name. Long, rare pieces settle them first.
 _CLOSE_SCORE = 93
 
 
@@ -74,7 +74,8 @@ def _probes(texts: DataFrame, lengths: DataFrame, min_score: int) -> DataFrame:
         .where("common <= least(size, length)")
         .selectExpr("*", "size + length - 2 * common + 1 AS pieces")
         .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece")
-        .selectExpr("*", "int(piece * size DIV pieces) AS first", f"explode({inserted}) AS inserted")
+        .selectExpr("*", "int(piece * size DIV pieces) AS first")
+        .selectExpr("*", f"explode({inserted}) AS inserted")
         .selectExpr(
             *("text", "length", "first", "int(first + 2 * inserted - piece) AS start"),
             "int((piece + 1) * size DIV pieces - first) AS width",

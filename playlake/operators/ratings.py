@@ -30,7 +30,7 @@ def current_ratings(log: DataFrame) -> DataFrame:
 
 
 def rating_sums(deciding: DataFrame, *keys: str) -> DataFrame:
-    """Number, sum and latest time of the ratings that each key's deciding entries leave standing."""
+    """Number, sum and latest time of each key's standing ratings, from the deciding entries."""
     return deciding.groupBy(*keys).agg(
         F.expr("count(personal_rating) AS rating_count"),
         F.expr("sum(personal_rating) AS rating_sum"),

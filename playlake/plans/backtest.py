@@ -1,4 +1,4 @@
-"""Holding the recommendations of an earlier day against the ratings that players went on to give."""
+"""Holding the recommendations of an earlier day against the ratings given since."""
 
 from datetime import UTC, datetime
 
@@ -19,7 +19,11 @@ BACKTEST_ERROR = "backtest_error"
 
 
 def backtest_recommendations(
-    spark: SparkSession, landing: str, output: str, cut_off: datetime, settings: Boosting = Boosting()
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    cut_off: datetime,
+    settings: Boosting = Boosting(),
 ) -> TableStore:
     """Recommend from what had landed before the cut-off, and compare with today's ratings.
 

@@ -89,7 +89,7 @@ def publish_tables(
 ) -> NamedFolders:
     """Refresh `tables` into plain Parquet folders under their own names, for other tools to open.
 
-    The arguments are those of `refresh_tables`. Of its reports, `rejects` and `violations` are kept.
+    The arguments are those of `refresh_tables`. The reports are `rejects` and `violations`.
     """
     folders = NamedFolders(spark, output)
     frames = _refreshed(folders, landing, tables, strict, as_of=as_of, landed_before=landed_before)

@@ -53,7 +53,7 @@ def sheet_problems(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def sheet_catalog_backfill(spark: SparkSession, landing: str) -> DataFrame:
-    """Every sheet row with its missing game, title, description and lists filled from the catalog."""
+    """Every sheet row, with a missing game, title, description or list taken from the catalog."""
     mended = sheets.decode_list_columns(mend_sheets(spark, landing, scratch_folder(spark)))
     ids = (*sheets.GAME_KEY, "id_source", "steam_appid", "ps_np_title_id")
     return flat(mended.select(*ids, "title", "description", *sheets.LABEL_COLUMNS, "filled_count"))

@@ -30,7 +30,7 @@ def refresh_all_tables(spark: SparkSession, landing: str) -> DataFrame:
 def publish_current_tables(
     spark: SparkSession, landing: str, first_load_end: datetime = FIRST_LOAD_END
 ) -> DataFrame:
-    """The named tables' sizes after a first load, a refresh of the console titles, and a full one."""
+    """The named tables' sizes after a first load, a console refresh, and a full one."""
     output, sizes = scratch_folder(spark), []
     runs = ({"landed_before": first_load_end}, {"tables": ["ps_played_titles"]}, {})
     for number, options in enumerate(runs, start=1):

@@ -37,7 +37,7 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 
 
 def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Have the next join broadcast `count` fixed-width rows if they are few, or else shuffle them."""
+    """Have the next join broadcast `count` fixed-width rows if few, and else shuffle them."""
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else never_broadcast(rows)
 
 

@@ -35,9 +35,10 @@ def parse_bodies(rows: DataFrame, schema: str) -> DataFrame:
     """
     envelope = F.concat(F.lit(f'{{"{_SEAL}":{{"":['), "body", F.lit(f'],"{_SEAL}":[]}}}}'))
     fields = f"{_SEAL} map<string, array<{schema}>>, corrupt string"
+    parsed = F.from_json(envelope, fields, _STRICT_JSON)
     listed = "concat('[', body, '{}]')".format
     # Filters are not pushed through a generator, so none of them repeats the parsing.
-    return rows.select("*", F.inline(F.array(F.from_json(envelope, fields, _STRICT_JSON)))).selectExpr(
+    return rows.select("*", F.inline(F.array(parsed))).selectExpr(
         *rows.columns,
         f"get({_SEAL}[''], 0) AS doc",
         f"""IF(corrupt IS NULL,

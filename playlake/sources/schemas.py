@@ -239,7 +239,8 @@ STORED_SCHEMAS = {
 def _as_dumped(table: str) -> Table:
     """A stored table as older databases export it: per account, with some values as text."""
     schema = re.sub(r"boolean|array<string>|(?<=_played )double", "string", STORED_SCHEMAS[table])
-    return Table(f"dump_{table}", "account_id bigint, " + schema.removeprefix("account_id bigint, "))
+    account = "account_id bigint, "
+    return Table(f"dump_{table}", account + schema.removeprefix(account))
 
 
 DUMPS = {table: _as_dumped(table) for table in STORED_SCHEMAS}

@@ -34,7 +34,7 @@ def track_game_ratings(run: StreamRun) -> StreamingQuery:
 
     Each account's deciding entry is stored, withdrawals too, so that an older entry arriving late
     loses. A withdrawal can move a game's latest time back, which no running total can follow. So a
-    batch sums up again the shards that it has an entry for, and adds their games' other stored sums.
+    batch sums up again the shards that it has an entry for, and adds their games' other sums.
     """
 
     def changes(entries: DataFrame) -> list[Change]:

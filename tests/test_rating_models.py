@@ -106,7 +106,8 @@ def test_long_played_games_count_more(spark):
     weighted = hours.toDF("playtime_hours", "r").withColumn("weight", features.playtime_weight())
     assert [weight for (weight,) in rows(weighted, "weight")] == pytest.approx([1, 1, 6])
     alike = weighted.selectExpr(
-        *("1L AS account_id", "bigint(playtime_hours) AS igdb_id", "r AS personal_rating", "weight"),
+        *("1L AS account_id", "bigint(playtime_hours) AS igdb_id", "r AS personal_rating"),
+        "weight",
         *(f"0D AS {name}" for name in NUMERIC_FEATURES),
         *(f"array('same') AS {name}" for name in LABEL_COLUMNS),
     )
@@ -257,7 +258,8 @@ def test_backtest_knows_nothing_of_what_landed_later(spark, landing, output):
             landing.rate(account, game, 8.0 if game % 2 else 2.0)
     for game, stars in ((0, 10.0), (4, 3.0), (5, None), (7, 10.0)):
         landing.rate(1, game, stars, "05-01")
-    store = backtest.backtest_recommendations(spark, landing.deliver(), output, at("05-01"), FEW_TREES)
+    folder = landing.deliver()
+    store = backtest.backtest_recommendations(spark, folder, output, at("05-01"), FEW_TREES)
     assert rows(store.read(backtest.BACKTEST).drop("baseline")) == [
         (1, 4, 3.0, 2.0, 4, 3, True),
         (1, 7, 10.0, 8.0, 4, 2, True),

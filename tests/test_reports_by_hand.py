@@ -8,7 +8,7 @@ from tests.support import Landing, rows, store_page, trophy_set
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory) -> str:
-    """Apps 10 and 11 are game 7, app 20 is a mod, 30 an uncrawled game, 40 misnamed, 50 unlinked."""
+    """Apps 10 and 11 are game 7, 20 is a mod, 30 uncrawled, 40 misnamed and 50 unlinked."""
     landing = Landing(tmp_path_factory.mktemp("landing"))
     landing.game(7, "Forge")
     landing.game(8, "Tool", category=5)

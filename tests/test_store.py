@@ -84,8 +84,9 @@ def test_bucketed_table_is_looked_up_after_its_folders_are_combined(store, frame
 def test_failed_write_leaves_the_named_folders_as_they_were(spark, output, frame):
     folders = NamedFolders(spark, output)
     folders.commit(Replace("a", frame((1, 1))))
+    broken = spark.range(1).selectExpr("1 / id AS value")
     with pytest.raises(PySparkException):
-        folders.commit(Replace("a", frame((2, 2))), Replace("b", spark.range(1).selectExpr("1 / id")))
+        folders.commit(Replace("a", frame((2, 2))), Replace("b", broken))
     assert (folders.tables(), rows(folders.read("a"))) == (["a"], [(1, 1)])
     assert folders.unused_folders() == []
 
@@ -129,7 +130,8 @@ def test_fingerprint_notices_a_rewrite_of_the_same_size(spark, tmp_path):
 
 
 def test_a_loop_frees_the_copies_that_it_has_superseded(spark):
-    ratings = spark.range(30).selectExpr("id % 7 account_id", "id % 5 igdb_id", "id personal_rating")
+    columns = ("id % 7 AS account_id", "id % 5 AS igdb_id", "id AS personal_rating")
+    ratings = spark.range(30).selectExpr(*columns)
     shared = Path(scratch.shared_folder(spark))
     before = set(shared.iterdir())
     fit_offsets(ratings)

@@ -36,7 +36,8 @@ def test_texts_directly_inside_matching_elements(html, expected):
 
 
 def test_an_inline_end_tag_does_not_end_a_block():
-    assert list(direct_texts(['<span><div class="t">A</span>B</div>C'], [("div", "t")])) == [(["AB"],)]
+    html = '<span><div class="t">A</span>B</div>C'
+    assert list(direct_texts([html], [("div", "t")])) == [(["AB"],)]
 
 
 def test_well_formed_pages_read_as_an_xml_parser_reads_them():
