@@ -15,6 +15,7 @@ Shingles are compared by 64-bit hashes; nothing else is left to chance.
 
 from collections.abc import Iterator
 from functools import partial
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +55,9 @@ def similarity_components(
     """
     texts = id_and_text(docs, id_column, text_column)
     profiles, equal, sets, members = _bucketed(texts, similarity)
-    early = _compare(_neighbours(members, tile_sets), sets, similarity, spanning=True)
-    joined_up = _with_components(members, early)
-    late = _remaining_links(joined_up, sets, similarity, tile_sets, spanning=True)
+    links = _spanning_links(members, sets, similarity, tile_sets)
     discard(sets, members)
-    return _with_components(profiles, union_all([equal, early, late])).selectExpr(
+    return _with_components(profiles, union_all([equal, *links])).selectExpr(
         "doc_id", "n_shingles", "component AS component_id"
     )
 
@@ -79,9 +78,9 @@ def similarity_links(
     """
     texts = id_and_text(docs, id_column, text_column)
     profiles, equal, sets, members = _bucketed(texts, similarity)
-    apart = members.withColumn("component", F.col("doc_id"))
+    apart = materialize(_in_open_buckets(members.withColumn("component", F.col("doc_id"))))
     links = _remaining_links(apart, sets, similarity, tile_sets, spanning=False)
-    discard(profiles, sets, members)
+    discard(profiles, sets, members, apart)
     return equal.unionByName(links)
 
 
@@ -160,9 +159,37 @@ def _candidates(texts: DataFrame, census: BlockCensus) -> tuple[DataFrame, DataF
     return sets, members
 
 
+def _spanning_links(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, tile_sets: int
+) -> list[DataFrame]:
+    """Verified links that connect whatever all the links within buckets connect.
+
+    Neighbouring tiles meet again and again, while some bucket has more outsiders than a tile holds
+    and each pass halves the pairs that are left to compare.
+    """
+    links, pairs_left = [], inf
+    apart = _in_open_buckets(members.withColumn("component", F.col("doc_id")))
+    while True:
+        links.append(_compare(_neighbours(apart, tile_sets), sets, similarity, spanning=True))
+        if len(links) > 1:
+            discard(apart)
+        apart, left = materialize_and_measure(
+            _in_open_buckets(_with_components(members, union_all(links))),
+            most="coalesce(max(outsiders), 0)",
+            pairs="sum(double(outsiders))",
+        )
+        if left["most"] <= tile_sets or left["pairs"] > pairs_left / 2:
+            break
+        pairs_left = left["pairs"]
+    if left["most"]:
+        links.append(_remaining_links(apart, sets, similarity, tile_sets, spanning=True))
+    discard(apart)
+    return links
+
+
 def _neighbours(members: DataFrame, tile_sets: int) -> DataFrame:
     """Guests for meetings of each tile with the next one of its family."""
-    tiles = _tiles(_in_open_buckets(members.withColumn("component", F.col("doc_id"))), tile_sets)
+    tiles = _tiles(members.withColumn("outsider", F.lit(False)), tile_sets)
     own_and_next = F.array_distinct(F.array("slot", (F.col("slot") + 1) % F.col("slots")))
     return tiles.withColumn("table", F.explode(own_and_next)).selectExpr(
         "node", "component", "struct(family, table) AS meeting", "node AS side"
@@ -173,7 +200,6 @@ def _remaining_links(
     members: DataFrame, sets: DataFrame, similarity: Similarity, tile_sets: int, spanning: bool
 ) -> DataFrame:
     """The links between the members' components. Two tiles meet once at most."""
-    members = materialize(_in_open_buckets(members))
     tiles = materialize(
         _tiles(members, tile_sets).selectExpr("node", "component", "xxhash64(family, slot) AS tile")
     )
@@ -190,7 +216,7 @@ def _remaining_links(
         "node", "component", "meeting", "IF(size(meeting) = 1, node, tile) AS side"
     )
     links = _compare(guests, sets, similarity, spanning)
-    discard(members, tiles)
+    discard(tiles)
     return links
 
 
@@ -200,11 +226,11 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
     buckets = shares.groupBy("bucket").agg(
         F.min("component").alias("anchor"),
         F.max(F.struct("count", "component")).alias("largest"),
-        F.count("*").alias("components"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
     )
-    joined = lookup(members, buckets.where("components > 1"), "bucket", how="inner")
+    joined = lookup(members, buckets.where("outsiders > 0"), "bucket", how="inner")
     outsider = "largest.count = 1 OR component != largest.component AS outsider"
-    return joined.selectExpr(*members.columns, "anchor", outsider)
+    return joined.selectExpr(*members.columns, "anchor", "outsiders", outsider)
 
 
 def _tiles(members: DataFrame, tile_sets: int) -> DataFrame:

@@ -161,8 +161,8 @@ def top_inner_products(
         return [list(map(np.flatnonzero, root.admits(matrix, rows["floor"].to_numpy())))]
 
     usable = _usable(queries, id_column, vector_column)
-    homes = _extended(usable, root, "entry long", lambda matrix, _: [root.nearest(matrix)])
-    homes = homes.withColumn("shard", _one_of(index.shards, "shard"))
+    homed = _extended(usable, root, "entry long", lambda matrix, _: [root.nearest(matrix)])
+    homes = homed.withColumn("shard", _one_of(index.shards, "shard"))
     nearby = materialize(ranked(ask(homes.withColumn("floor", F.lit(NO_SCORE)))))
 
     floors = nearby.where(F.col("rank") == k).selectExpr("id", "score AS floor")
@@ -174,6 +174,7 @@ def top_inner_products(
         .withColumn("shard", F.explode(F.sequence(F.lit(0), _by_entry(index.shards) - 1)))
         .where("array(entry, shard) != home")
     )
+    discard(homed)
     best = ranked(nearby.drop("rank").unionByName(ask(further.drop("home"))))
     return best.selectExpr("id AS query_id", "rank", "vec_id", "score")
 

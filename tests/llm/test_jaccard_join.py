@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playlake.llm import queries
+from playlake.llm import jaccard_join, queries
 from playlake.llm.block_census import BlockCensus
 from playlake.llm.jaccard_join import drop_near_duplicates, similarity_components, similarity_links
 from playlake.llm.parity_sketch import Similarity
@@ -118,6 +118,21 @@ def test_a_common_passage_alone_leaves_no_candidates(spark):
     assert len(margins) >= 500 and min(margins) > 0
 
 
+def test_a_large_group_across_size_bands_is_joined_up_in_linear_work(spark, monkeypatch):
+    compare, guests = jaccard_join._compare, []
+
+    def counting(seated, *others, **options):
+        guests.append(seated.count())
+        return compare(seated, *others, **options)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    words = prose(random.Random(5), 140).split()
+    texts = [" ".join([*words[: (92, 114, 138)[i % 3]], f"own{i}"]) for i in range(1500)]
+    found = similarity_components(documents(spark, texts), tile_sets=16)
+    assert set(rows(found, "component_id")) == {(0,)}
+    assert sum(guests) <= 6 * len(texts)
+
+
 def test_a_group_of_near_copies_takes_one_link_each():
     chance, similarity = random.Random(4), Similarity()
     original = prose(chance, 300)
