@@ -46,14 +46,25 @@ def closest_names(titles: DataFrame, catalog: DataFrame, min_score: int = MIN_SC
 
 def name_candidates(texts: DataFrame, names: DataFrame, min_score: int) -> DataFrame:
     """Pairs of `text` and `igdb_id`, among them all whose `name` scores at least `min_score`."""
-    names = names.withColumn("length", F.length("name").cast("long"))
+    names = materialize(names.selectExpr("*", "bigint(length(name)) AS length", _letters("name")))
     probes = materialize(_probes(texts, names.select("length").distinct(), min_score))
     asked = never_broadcast(probes.select("length", "start", "width").distinct())
     postings = lookup(names, asked, "length", how="inner").selectExpr(
-        "igdb_id", "xxhash64(length, start, substring(name, start + 1, width)) AS key"
+        "igdb_id", "name_letters", "xxhash64(length, start, substring(name, start + 1, width)) key"
     )
-    hits = lookup(probes.select("text", "key"), never_broadcast(postings), "key", how="inner")
-    return hits.select("text", "igdb_id").distinct()
+    return (
+        lookup(probes, never_broadcast(postings), "key", how="inner")
+        .where("bit_count(text_letters ^ name_letters) < pieces")
+        .select("text", "igdb_id")
+        .distinct()
+    )
+
+
+def _letters(text: str) -> str:
+    """SQL for 64 bits that sum up a text's characters. One edit changes one of them at most."""
+    run = f"shiftleft(1L, least(length({text}) - length(replace({text}, letter)), 62)) - 1"
+    return f"""aggregate(array_distinct(split({text}, '')), 0L,
+        (bits, letter) -> bits ^ shiftleft({run}, hash(letter) & 63)) AS {text}_letters"""
 
 
 def _probes(texts: DataFrame, lengths: DataFrame, min_score: int) -> DataFrame:
@@ -64,7 +75,7 @@ def _probes(texts: DataFrame, lengths: DataFrame, min_score: int) -> DataFrame:
     # Scores are rounded, so this many two-hundredths of both texts must be common to them.
     share = 2 * min_score - 1
     shortest, longest = f"size * {share} DIV {400 - share}", f"size * {400 - share} DIV {share}"
-    sized = texts.selectExpr("text", "bigint(length(text)) AS size").selectExpr(
+    sized = texts.selectExpr("text", "bigint(length(text)) AS size", _letters("text")).selectExpr(
         "*", f"explode(sequence({shortest}, {longest})) AS length"
     )
     inserted = "sequence(greatest(piece - size + common, 0), least(piece, length - common))"
@@ -77,7 +88,8 @@ def _probes(texts: DataFrame, lengths: DataFrame, min_score: int) -> DataFrame:
         .selectExpr("*", "int(piece * size DIV pieces) AS first")
         .selectExpr("*", f"explode({inserted}) AS inserted")
         .selectExpr(
-            *("text", "length", "first", "int(first + 2 * inserted - piece) AS start"),
+            *("text", "text_letters", "pieces", "length", "first"),
+            "int(first + 2 * inserted - piece) AS start",
             "int((piece + 1) * size DIV pieces - first) AS width",
         )
         .selectExpr(
