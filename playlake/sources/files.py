@@ -36,6 +36,10 @@ class Location:
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matches_any(self) -> bool:
+        """Whether anything matches this path, read as a glob pattern."""
+        return bool(self._fs.globStatus(self._path))
+
     def move_to(self, path: str) -> None:
         """Rename this to a path that does not exist yet, and stand for that path from now on."""
         target = Location(self._spark, path)

@@ -104,14 +104,7 @@ class TableStore:
         if matching is None:
             rows = self._scan(entry)
         else:
-            buckets = matching.selectExpr(entry["bucket"]).distinct().collect()
-            wanted = {f"{_BUCKET}={bucket}" for (bucket,) in buckets}
-            folders = [
-                f"{folder}/{name}"
-                for folder, path in zip(entry["folders"], self._paths(entry))
-                for name in wanted.intersection(Location(self.spark, path).subfolders())
-            ]
-            rows = self._scan(entry | {"folders": folders})
+            rows = self._scan(entry | {"folders": self._bucket_folders(entry, matching)})
             rows = lookup(rows, matching, *matching.columns, how="left_semi")
         return _merged(rows, entry).where(f"NOT ({entry.get('deleted', 'false')})").drop(_VERSION)
 
@@ -195,6 +188,13 @@ class TableStore:
     def _scan(self, entry: dict) -> DataFrame:
         return self._read_files(self._paths(entry), StructType.fromJson(entry["schema"]))
 
+    def _bucket_folders(self, entry: dict, matching: DataFrame) -> list[str]:
+        """A glob pattern for the wanted buckets of each folder that has any of them."""
+        buckets = matching.selectExpr(entry["bucket"]).distinct().collect()
+        wanted = ",".join(str(bucket) for (bucket,) in buckets)
+        patterns = (f"{folder}/{_BUCKET}={{{wanted}}}" for folder in entry["folders"])
+        return [p for p in patterns if Location(self.spark, f"{self.folder}/{p}").matches_any()]
+
     def _paths(self, entry: dict) -> list[str]:
         return [f"{self.folder}/{folder}" for folder in entry["folders"]]
 

@@ -61,6 +61,20 @@ def test_unlock_is_published_once_and_corrected_quietly(landing, catch_up):
     ]
 
 
+def test_two_batches_of_one_instant_publish_an_unlock_once(landing, output, catch_up):
+    landing.achievements(1, 10, ("a", 1, 5))
+    catch_up(unlocks.publish_unlocks)
+    landing.redeliver()
+    with stop_at_commit(1), pytest.raises(StreamingQueryException):
+        catch_up(unlocks.publish_unlocks)
+    # The unfinished batch is given the first one's time, which is on the second line of its log.
+    log = Path(output, "_streams", unlocks.UNLOCKS, "offsets")
+    first, second = ((log / number).read_text().split("\n") for number in "01")
+    (log / "1").write_text("\n".join(first[:2] + second[2:]))
+    (log / ".1.crc").unlink()
+    assert catch_up(unlocks.publish_unlocks).read(unlocks.UNLOCK_FEED).count() == 1
+
+
 def test_late_unlock_joins_two_sessions(landing, catch_up):
     landing.achievements(1, 10, ("a", 1, 1000), ("b", 1, 4000), ("c", 1, 5800))
     landing.achievements(2, 10, ("a", 1, 1000))
@@ -160,7 +174,7 @@ def test_copies_are_merged_before_they_reach_the_state(spark, tmp_path):
     query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
     query.awaitTermination()
     (state,) = query.recentProgress[0].stateOperators
-    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) <= (2, 4)
+    assert state.numRowsUpdated == 2 and state.customMetrics["numDroppedDuplicateRows"] <= 4
 
 
 def test_file_that_was_written_long_before_it_arrived_is_read(landing, catch_up):
