@@ -14,25 +14,21 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.maxent import END, MaxEnt, Predictor, Vocabulary
-from playlake.llm.text import (
-    id_and_text,
-    offsets_of,
-    split_words,
-    text_or_empty,
-    text_slices,
-    word_count,
-)
+from playlake.llm.text import flat_words, id_and_text, text_or_empty, text_slices, word_count
 from playlake.skew import lookup, never_broadcast
 from playlake.sources.scratch import materialize, materialize_and_measure
 
-# A training task sends back a whole table of changes, so it is given this many tokens at least.
+# A training task sends back a whole table of changes, so there are few tasks of many tokens.
 _TOKENS_PER_TASK = 3_000_000
-_BLOCKS = 64
+_MAX_TASKS_PER_CORE = 4
+_BLOCKS = 256
+
+_SUMS = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<string>"
 
 # All but the model's own score, with a seventh of the ids held out by their CRC-32.
 UNIGRAM_SCORES_SQL = r"""
@@ -43,7 +39,8 @@ WITH RECURSIVE crc(doc_id, bits, state) AS (
         xor(state, ascii(CAST(doc_id AS VARCHAR)[bits // 8 + 1]) >> (bits % 8)) & 1))
     FROM crc WHERE bits < 8 * length(CAST(doc_id AS VARCHAR))
 ), folds AS (
-    SELECT doc_id, xor(arg_max(state, bits), 4294967295) % 7 = 2 AS held_out FROM crc GROUP BY doc_id
+    SELECT doc_id, xor(arg_max(state, bits), 4294967295) % 7 = 2 AS held_out
+    FROM crc GROUP BY doc_id
 ), texts AS (
     SELECT doc_id, held_out, translate(
         coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
@@ -81,7 +78,8 @@ class LanguageModel:
         return self.train_tokens + self.distinct_tokens + 1
 
     def broadcast(self) -> Broadcast:
-        return self.counts.sparkSession.sparkContext.broadcast((self.listed, self.total, self.weights))
+        context = self.counts.sparkSession.sparkContext
+        return context.broadcast((self.listed, self.total, self.weights))
 
 
 def fit_language_model(
@@ -99,12 +97,13 @@ def fit_language_model(
         train_tokens="coalesce(sum(n), 0)",
         distinct_tokens="count(*)",
     )
-    frequent = counts.orderBy(F.col("token") != END, F.desc("n"), "token").limit(shape.listed_tokens)
-    listed = frequent.toArrow().combine_chunks()
+    frequent = counts.orderBy(F.col("token") != END, F.desc("n"), "token")
+    listed = frequent.limit(shape.listed_tokens).toArrow().combine_chunks()
     model = LanguageModel(shape, counts, **totals, listed=listed, weights=shape.new_weights())
 
     squares = np.zeros(len(model.weights), np.float32)
-    tasks = max(1, model.train_tokens // (mixing_steps * _TOKENS_PER_TASK))
+    most_tasks = _MAX_TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(1, model.train_tokens // (mixing_steps * _TOKENS_PER_TASK)), most_tasks)
     for step in range(mixing_steps if model.train_tokens else 0):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixing_steps)) == step)
         changes = _mixed_changes(share.coalesce(tasks), model, squares)
@@ -134,8 +133,7 @@ def score_texts(
         for part in text_slices(batches):
             yield _score_slice(part, vocabulary, predictor)
 
-    schema = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<string>"
-    scored = texts.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id())
+    scored = texts.mapInArrow(score, _SUMS).withColumn("row", F.monotonically_increasing_id())
     scored = materialize(scored)
     rare = never_broadcast(scored.select("row", F.explode("rare").alias("token")))
     chance = F.log10(F.coalesce("n", F.lit(0)) + 1) - log10(model.total)
@@ -152,9 +150,9 @@ def score_texts(
 
 def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, 8 << 20):
-        words = split_words(part["text"])
-        yield pa.record_batch({"token": words.vocabulary, "n": np.bincount(words.codes)})
-        yield pa.record_batch({"token": pa.array([END], words.vocabulary.type), "n": [len(part)]})
+        tokens, counts = flat_words(part["text"])[0].value_counts().flatten()
+        yield pa.record_batch({"token": tokens, "n": counts})
+        yield pa.record_batch({"token": pa.array([END], tokens.type), "n": [len(part)]})
 
 
 def _received(sent: Broadcast, shape: MaxEnt) -> tuple[Vocabulary, np.ndarray]:
@@ -174,15 +172,20 @@ def _mixed_changes(texts: DataFrame, model: LanguageModel, squares: np.ndarray)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights = _received(sent, shape)
-        predictor, seen = Predictor(shape, vocabulary, weights.copy()), sent_squares.value.copy()
+        # An unpickled array has a dtype object of its own, on which `ufunc.at` is far slower.
+        start, seen = weights.astype(np.float32), sent_squares.value.astype(np.float32)
+        predictor = Predictor(shape, vocabulary, start)
+        chance = np.random.default_rng(TaskContext.get().partitionId())
         for part in text_slices(batches):
-            predictor.learn(vocabulary.read(part["text"]), seen)
+            predictor.learn(vocabulary.read(part["text"]), seen, chance)
         moves = np.array_split((predictor.weights - weights).astype(np.float16), _BLOCKS)
         gains = np.array_split(seen - sent_squares.value, _BLOCKS)
         packed = ([part.tobytes() for part in parts] for parts in (moves, gains))
         yield pa.record_batch([list(range(_BLOCKS)), *packed], ["block", "moves", "gains"])
 
-    def mix(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mix(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         moved, gained, tasks = 0.0, 0.0, 0
         for batch in batches:
             for moves, gains in zip(batch["moves"], batch["gains"]):
@@ -211,11 +214,6 @@ def _score_slice(
         "base": base * listed,
         "score": predictor.log_probabilities(tokens) - base * ~listed,
     }
-    words = tokens.words
-    rare = pa.ListArray.from_arrays(
-        offsets_of(tokens.unlisted)[words.offsets].astype(np.int32),
-        words.vocabulary.take(words.codes[tokens.unlisted]),
-    )
-    sums = {name: np.add.reduceat(values, tokens.offsets[:-1]) for name, values in per_token.items()}
-    lengths = np.diff(tokens.offsets)
-    return pa.record_batch({"doc_id": part["doc_id"], "n_tokens": lengths, **sums, "rare": rare})
+    sums = {name: np.add.reduceat(terms, tokens.offsets[:-1]) for name, terms in per_token.items()}
+    sized = {"doc_id": part["doc_id"], "n_tokens": np.diff(tokens.offsets)}
+    return pa.record_batch({**sized, **sums, "rare": tokens.unlisted})

@@ -7,21 +7,24 @@ vocabulary. Frequent tokens have a slot each; rarer ones share slots in proporti
 The logits start from the unigram distribution, which is therefore the model with zero weights.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import exp
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from playlake.llm.text import Words, owners_of, scramble, split_words
+from playlake.llm.text import flat_words, scramble
 
 # The token that ends every text. No word is empty.
 END = ""
 
-_BATCH_TOKENS = 4096
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BATCH_TOKENS = 2048
+_ODD_MULTIPLIER = np.uint32(0x9E3779B9)
+# All features together shift a logit by this much at most, which keeps products within floats.
+_MAX_LOGIT = 40
 
 
 @dataclass(frozen=True)
@@ -32,9 +35,9 @@ class MaxEnt:
     width: int = 32
     table_bits: int = 17
     listed_tokens: int = 1 << 17
-    learning_rate: float = 0.25
+    learning_rate: float = 0.6
     # Added to a row's squared gradients, so that a feature seen a few times moves it little.
-    damping: float = 400.0
+    damping: float = 100.0
 
     def new_weights(self) -> np.ndarray:
         return np.zeros((1 << self.table_bits, self.width), np.float32)
@@ -45,8 +48,7 @@ class Tokens(NamedTuple):
 
     ranks: np.ndarray
     offsets: np.ndarray
-    words: Words
-    unlisted: np.ndarray
+    unlisted: pa.ListArray
 
 
 class Vocabulary:
@@ -71,75 +73,98 @@ class Vocabulary:
         self.log_masses = np.log10(masses)
         self.log_shares = np.log10(masses / slot_masses[self.slots])
         # Row 0 is the softmax over the classes, and row c + 1 that over the slots of class c.
-        by_class = np.maximum(slot_masses, 1e-30).reshape(width, width)
+        by_class = slot_masses.reshape(width, width)
         priors = np.vstack([by_class.sum(axis=1), by_class])
-        self.priors = np.log(priors / priors.sum(axis=1, keepdims=True)).astype(np.float32)
+        self.priors = (priors / np.maximum(priors.sum(axis=1, keepdims=True), 1e-30)).astype("f4")
 
     def read(self, texts: pa.Array) -> Tokens:
         """The words of each non-null text, and then its end."""
-        words = split_words(texts)
-        ranks = pc.index_in(words.vocabulary, self.tokens).fill_null(self.rest).to_numpy()
-        ranks = ranks[words.codes]
-        offsets = words.offsets + np.arange(len(words.offsets))
-        return Tokens(np.insert(ranks, words.offsets[1:], self.end), offsets, words, ranks == self.rest)
+        words, offsets = flat_words(texts)
+        ranks = pc.index_in(words, self.tokens).fill_null(self.rest).to_numpy()
+        others = np.flatnonzero(ranks == self.rest)
+        unlisted = pa.ListArray.from_arrays(others.searchsorted(offsets), words.take(others))
+        ended = np.insert(ranks, offsets[1:], self.end)
+        return Tokens(ended, offsets + np.arange(len(offsets)), unlisted)
 
 
 class Predictor:
-    """Scores tokens with a table of weights, and trains that table in place."""
+    """Scores tokens with a table of weights, and trains it.
+
+    The weights are held as their exponentials, so that a softmax is a product of a few rows.
+    """
 
     def __init__(self, shape: MaxEnt, vocabulary: Vocabulary, weights: np.ndarray):
-        self._shape, self._vocabulary, self.weights = shape, vocabulary, weights
-        self._ones = np.ones(shape.width, np.float32)
+        self._shape, self._vocabulary = shape, vocabulary
+        self._bound = _MAX_LOGIT / len(shape.features)
+        self._factors = np.exp(weights.clip(-self._bound, self._bound))
+        # A feature's hash is a sum of random codes: one for its token at each of its distances.
+        roles = [(distances, back) for distances in shape.features for back in distances]
+        codes = scramble(np.arange(len(roles) * (vocabulary.rest + 1), dtype=np.uint64))
+        self._codes = dict(zip(roles, codes.astype(np.uint32).reshape(len(roles), -1)))
+
+    @property
+    def weights(self) -> np.ndarray:
+        return np.log(self._factors.clip(exp(-self._bound), exp(self._bound)))
 
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
         """log10 P(token | context). For an unlisted token, that of being any unlisted one."""
-        scores = self._vocabulary.log_shares[tokens.ranks]
-        for batch, _, chances, targets in self._softmaxes(tokens):
-            scores[batch] += np.log10(chances.ravel()[targets])
+        scores, ones = self._vocabulary.log_shares[tokens.ranks], np.ones(self._shape.width, "f4")
+        batches = (slice(at, at + _BATCH_TOKENS) for at in range(0, len(scores), _BATCH_TOKENS))
+        for batch, _, odds, targets in self._softmaxes(tokens, batches):
+            right = odds.take(np.arange(len(targets)) * len(ones) + targets)
+            scores[batch] += np.log10(right.astype(float) / (odds @ ones))
         return scores
 
-    def learn(self, tokens: Tokens, squares: np.ndarray) -> None:
-        """One pass of AdaGrad in sparse batches. `squares` sums each row's squared gradients."""
-        shape = self._shape
-        # Scattering pairs of weights as complex numbers halves the indices to be worked out.
-        cells, pairs = self.weights.view(np.complex64).ravel(), np.arange(shape.width // 2)
-        for _, rows, errors, targets in self._softmaxes(tokens):
-            errors.ravel()[targets] -= 1
-            sizes = np.einsum("ij,ij->i", errors, errors)
-            for row in rows:
-                np.add.at(squares, row, sizes)
-                steps = -shape.learning_rate / np.sqrt(squares[row] + shape.damping)
-                moves = (errors * steps[:, None]).view(np.complex64)
-                np.add.at(cells, (row[:, None] * len(pairs) + pairs).ravel(), moves.ravel())
-
-    def _softmaxes(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch and softmax: the features' rows, all chances, and the right ones' flat places.
-
-        A batch takes tokens at an even stride, so that no one text dominates a gradient step.
+    def learn(self, tokens: Tokens, squares: np.ndarray, chance: np.random.Generator) -> None:
+        """One pass of AdaGrad in sparse batches. `squares` sums each row's squared gradients.
+
+        The gradient is the right outcome less the expected one. A single draw from the softmax
+        stands for that expectation without bias, and so a token moves only two weights of a row.
         """
-        shape, contexts = self._shape, self._contexts(tokens)
-        classes, slots = np.divmod(self._vocabulary.slots[tokens.ranks], shape.width)
+        shape, factors = self._shape, self._factors.ravel()
+        adding_up = np.tril(np.ones((shape.width, shape.width), np.float32))
+        # A batch takes tokens at an even stride, so that no one text dominates a step.
         stride = -(-len(tokens.ranks) // _BATCH_TOKENS)
-        for batch in (slice(start, None, stride) for start in range(stride)):
-            context, chosen = contexts[:, batch].copy(), classes[batch].copy()
-            for softmax, target in ((np.zeros_like(chosen), chosen), (chosen + 1, slots[batch])):
-                hashed = (context + softmax.astype(np.uint64)) * _ODD_MULTIPLIER
-                rows = (hashed >> np.uint64(64 - shape.table_bits)).view(np.int64)
-                logits = self._vocabulary.priors.take(softmax, axis=0)
+        batches = (slice(start, None, stride) for start in range(stride))
+        for _, rows, odds, targets in self._softmaxes(tokens, batches):
+            running = adding_up @ odds.T
+            marks = running[-1] * chance.random(len(targets), np.float32)
+            drawn = (running[:-1] <= marks).sum(axis=0, dtype=np.uint16)
+            wrong = np.flatnonzero(drawn != targets)
+            rows = rows.take(wrong, axis=1)
+            before = squares.take(rows)
+            np.add.at(squares, rows.ravel(), np.float32(1))
+            after = squares.take(rows)
+            # However many tokens of a batch share a context, they move a logit by 1 at most.
+            crowding = (after - before) * len(rows)
+            slowness = np.maximum(np.sqrt(after + shape.damping) / shape.learning_rate, crowding)
+            steps, rows = np.exp(1 / slowness).ravel(), rows * shape.width
+            np.multiply.at(factors, (rows + targets[wrong]).ravel(), steps)
+            np.divide.at(factors, (rows + drawn[wrong]).ravel(), steps)
+
+    def _softmaxes(self, tokens: Tokens, batches: Iterable[slice]) -> Iterator[tuple]:
+        """Per batch and softmax: the features' rows, all outcomes' odds, and the right ones."""
+        shape, contexts = self._shape, self._contexts(tokens)
+        classes, slots = np.divmod(self._vocabulary.slots, shape.width)
+        for batch in batches:
+            context, ranks = contexts[:, batch].copy(), tokens.ranks[batch].astype(np.int64)
+            chosen, slot = classes.take(ranks), slots.take(ranks)
+            for softmax, targets in ((np.zeros_like(chosen), chosen), (chosen + 1, slot)):
+                hashed = (context + softmax.astype(np.uint32)) * _ODD_MULTIPLIER
+                rows = (hashed >> np.uint32(32 - shape.table_bits)).astype(np.int64)
+                odds = self._vocabulary.priors.take(softmax, axis=0)
                 for row in rows:
-                    logits += self.weights.take(row, axis=0)
-                chances = np.exp(logits.clip(-50, 30, out=logits), out=logits)
-                chances /= (chances @ self._ones)[:, None]
-                yield batch, rows, chances, np.arange(len(target)) * shape.width + target
+                    odds *= self._factors.take(row, axis=0, mode="clip")
+                yield batch, rows, odds, targets
 
     def _contexts(self, tokens: Tokens) -> np.ndarray:
         """Each feature's hash at each token. Before a text's first token lie ends."""
-        places = np.arange(len(tokens.ranks)) - tokens.offsets[owners_of(tokens.offsets)]
-        contexts = np.empty((len(self._shape.features), len(places)), np.uint64)
-        for number, distances in enumerate(self._shape.features):
-            hashed = scramble(np.array([number], np.uint64))
-            for back in distances:
-                earlier = np.where(places >= back, np.roll(tokens.ranks, back), self._vocabulary.end)
-                hashed = scramble(hashed + earlier.astype(np.uint64))
-            contexts[number] = hashed
+        features, ranks = self._shape.features, tokens.ranks
+        contexts = np.zeros((len(features), len(ranks)), np.uint32)
+        for back in range(1, max(map(max, features)) + 1):
+            ranks = np.roll(ranks, 1)
+            ranks[tokens.offsets[:-1]] = self._vocabulary.end
+            for context, distances in zip(contexts, features):
+                if back in distances:
+                    context += self._codes[distances, back].take(ranks)
         return contexts

@@ -58,13 +58,19 @@ def text_slices(
                 yield batch.slice(start, stop - start)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The words of non-null texts, with A to Z lower-cased."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = pieces.flatten()
+def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of non-null texts laid end to end, A to Z lower-cased, and each text's offset."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    words, offsets = pieces.flatten(), pieces.offsets.to_numpy().astype(np.int64)
+    # Only a blank text is split into an empty piece.
     filled = pc.binary_length(words).to_numpy() > 0
-    encoded = words.filter(filled).dictionary_encode()
-    offsets = offsets_of(filled)[pieces.offsets.to_numpy()]
+    return (words, offsets) if filled.all() else (words.filter(filled), offsets_of(filled)[offsets])
+
+
+def split_words(texts: pa.Array) -> Words:
+    """The `flat_words` as codes into their own vocabulary."""
+    words, offsets = flat_words(texts)
+    encoded = words.dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
 
 
