@@ -10,6 +10,7 @@ from playlake.llm.jaccard_join import similarity_components
 from playlake.llm.line_dedup import remove_repeated_lines
 from playlake.llm.lm_scoring import fit_language_model, score_texts
 from playlake.llm.packing import pack_documents
+from playlake.llm.text import use_small_batches
 from playlake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from playlake.llm.vector_search import build_index, quantize, top_inner_products
 from playlake.operators.ordering import with_index
@@ -20,6 +21,8 @@ SOURCE_SCHEDULES = ((6.0, 5.0, 4.0), (1.5, 2.0, 2.5), (0.5, 1.0, 1.5))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of the folder, with the session set up for work on texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
@@ -16,6 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 # A task works on this much text at a time, or on one document if that is longer.
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES = 7 << 20
 
 
 class Words(NamedTuple):
@@ -46,6 +47,15 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand text to Python a few megabytes at a time, unless it has been told how.
+
+    Spark's default is 64 MB, of which each task holds several copies outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, str(_BATCH_BYTES)))
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -56,6 +66,8 @@ def text_slices(
             marks = np.linspace(0, ends[-1], -(-ends[-1] // max_bytes) + 1)
             for start, stop in pairwise(np.unique(np.searchsorted(ends, marks, "right"))):
                 yield batch.slice(start, stop - start)
+    # The worker outlives its task, and Arrow would keep all that it has ever allocated.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -1,9 +1,10 @@
 """Token ids of many texts at once, running the tokenizer only on words it has not met before."""
 
-from itertools import batched, chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -44,55 +45,66 @@ class TextEncoder:
         # A byte-level token is spelled with one character per byte of text.
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(token or "") for token in tokens])
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts laid end to end, and the offsets at which each text's lie."""
-        texts = texts.cast(pa.large_string())
-        data, bounds = _buffers(texts)
+        if not self._by_word:
+            ids, offsets = _buffers(self._encode_each(texts))
+            return ids.view(TOKEN), offsets // TOKEN.itemsize
+        data, bounds = _buffers(texts.cast(pa.large_string()))
         cuts = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == 0x20)
-            cuts[spaces[_NEVER_SPACE[data[spaces + 1]]]] = True
-            marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-            cuts[marks[_LETTER[data[marks - 1]]]] = True
+        spaces = np.flatnonzero(data[:-1] == 0x20)
+        cuts[spaces[_NEVER_SPACE[data[spaces + 1]]]] = True
+        marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        cuts[marks[_LETTER[data[marks - 1]]]] = True
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
-        words = pa.LargeStringArray.from_buffers(
-            len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)
-        ).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        ids, offsets = _buffers(self._ids_of(distinct).take(words.indices))
+        words = _pieces(data, cuts, pa.large_string()).dictionary_encode()
+        places = self._remember(words.dictionary)
+        ids, offsets = _buffers(self._ids.take(places[words.indices.to_numpy()]))
         return ids.view(TOKEN), offsets[np.searchsorted(cuts, bounds)] // TOKEN.itemsize
 
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        known = self._known
-        if len(known) > _MAX_REMEMBERED_WORDS or not self._by_word:
-            known.clear()
-        spaced = []
-        for word in words:
-            if word in known:
-                continue
-            if self._by_word and word[0] == " " and word[1:2].strip():
-                spaced.append(word)
-            else:
-                known[word] = np.array(self._encode(word), TOKEN).tobytes()
-        known.update(zip(spaced, self._encode_together(spaced)))
-        return pa.array([known[word] for word in words], pa.large_binary())
-
-    def _encode_together(self, words: list[str]) -> list[bytes]:
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Encode those of some distinct words that are new, and tell where each one's ids lie."""
+        # The words that were met first are mostly the frequent ones, so those are kept.
+        known, ids = [self._words[:_MAX_REMEMBERED_WORDS]], [self._ids[:_MAX_REMEMBERED_WORDS]]
+        met = pc.index_in(known[0], words)
+        places = np.full(len(words), -1)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        data, bounds = _buffers(words)
+        spaced = (np.diff(bounds) > 1) & (data[bounds[:-1]] == 0x20)
+        spaced &= _NEVER_SPACE[data.take(bounds[:-1] + 1, mode="clip")]
+        for kind, encode in ((spaced, self._encode_together), (~spaced, self._encode_each)):
+            new = np.flatnonzero(kind & (places < 0))
+            places[new] = sum(map(len, known)) + np.arange(len(new))
+            known.append(words.take(new))
+            ids.append(encode(known[-1]))
+        self._words, self._ids = pa.concat_arrays(known), pa.concat_arrays(ids)
+        return places
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
         """Encode words that each begin with one space many to a call, and part their ids again."""
-        calls = (self._encode("".join(some)) for some in batched(words, _WORDS_PER_CALL))
-        ids = np.fromiter(chain.from_iterable(calls), TOKEN)
-        _, bounds = _buffers(pa.array(words, pa.large_string()))
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds) * TOKEN.itemsize
-        packed = ids.tobytes()
-        return [packed[start:stop] for start, stop in pairwise(cuts.tolist())]
+        data, bounds = _buffers(words)
+        calls = _pieces(data, np.append(bounds[:-1:_WORDS_PER_CALL], bounds[-1]), words.type)
+        ids = np.fromiter(chain.from_iterable(map(self._encode, calls.to_pylist())), TOKEN)
+        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
+        return _pieces(ids, cuts * TOKEN.itemsize, pa.large_binary())
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encoded = [np.array(self._encode(text), TOKEN).tobytes() for text in texts.to_pylist()]
+        return pa.array(encoded, pa.large_binary())
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _pieces(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The bytes between each two offsets, as large strings or binaries."""
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+
+
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of an array of large strings or binaries, and each value's offset in them."""
     _, offsets, data = values.buffers()

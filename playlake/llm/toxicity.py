@@ -9,8 +9,7 @@ Scoring is one pass over the texts with a model of a few kilobytes, and shuffles
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import compress
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm.text import id_and_text, text_or_empty, text_slices, whole_row
 from playlake.llm.zstd_dictionaries import Dictionaries, doublings, respell
-from playlake.skew import broadcast_if_few, union_all
+from playlake.skew import broadcast_if_few, spread, union_all
 from playlake.sources.scratch import discard, materialize, materialize_and_measure
 
 _FOLDS = 3
@@ -75,19 +74,10 @@ def fit_toxicity(
             "text", "label", "xxhash64(text) AS draw", f"pmod(draw, {_FOLDS}) AS fold"
         )
     )
-
-    sample = _sample(labelled, max_documents, max_bytes)
-    parts = text_slices(sample.to_batches())
-    documents = [codes for part in parts for codes in respell(part["text"])]
-    toxic, folds = sample["label"].to_numpy() == 1, sample["fold"].to_numpy()
-
-    def train(without: int | None) -> Dictionaries:
-        sides = (compress(documents, side & (folds != without)) for side in (toxic, ~toxic))
-        return Dictionaries.train(*map(list, sides))
-
-    outcomes = _outcomes(labelled, [train(fold) for fold in range(_FOLDS)])
+    *trials, final = _dictionaries(_sample(labelled, max_documents, max_bytes))
+    outcomes = _outcomes(labelled, trials)
     discard(marks, labelled)
-    return ToxicityModel(train(None), *_calibrate(*(column.to_numpy() for column in outcomes)))
+    return ToxicityModel(final, *_calibrate(*(column.to_numpy() for column in outcomes)))
 
 
 def score_toxicity(
@@ -112,7 +102,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, *, text_column: str = "tex
     return scored.where("score < 0.5").select("row.*")
 
 
-def _sample(labelled: DataFrame, max_documents: int, max_bytes: int) -> pa.Table:
+def _sample(labelled: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
     """The distinct texts of each class with the lowest `draw`, as far as both bounds allow."""
     draws = labelled.groupBy("draw").agg(F.max("label").alias("label"))
     chosen = union_all(
@@ -127,11 +117,28 @@ def _sample(labelled: DataFrame, max_documents: int, max_bytes: int) -> pa.Table
         .distinct()
         .withColumn("bytes", F.sum(size).over(Window.partitionBy("label").orderBy("draw")))
         .where(F.col("bytes") <= max_bytes)
-        .toArrow()
-        .sort_by("draw")
     )
 
 
+def _dictionaries(sample: DataFrame) -> list[Dictionaries]:
+    """Trained side by side: a pair without each fold, and last a pair on the whole sample."""
+
+    def train(texts: pa.Table) -> pa.Table:
+        sides = (texts.filter(pc.field("label") == label).sort_by("draw") for label in (1, 0))
+        toxic, ordinary = (
+            [codes for part in text_slices(side.to_batches()) for codes in respell(part["text"])]
+            for side in sides
+        )
+        trained = asdict(Dictionaries.train(toxic, ordinary))
+        return pa.Table.from_pylist([{"without": texts["without"][0].as_py(), **trained}])
+
+    copies = sample.selectExpr("*", f"explode(sequence(0L, {_FOLDS})) AS without")
+    pairs = spread(copies.where("fold != without"), "without").groupBy("without")
+    trained = pairs.applyInArrow(train, "without long, toxic binary, ordinary binary").collect()
+    found = {without: Dictionaries(*map(bytes, pair)) for without, *pair in trained}
+    return [found.get(without, Dictionaries()) for without in range(_FOLDS + 1)]
+
+
 def _outcomes(labelled: DataFrame, trials: list[Dictionaries]) -> pa.Table:
     """How many distinct texts have each saving, length and label, by their fold's dictionaries.
 

@@ -7,7 +7,7 @@ training text is stripped of all that is as usual in ordinary text. And the toxi
 the ordinary dictionary as its background, so that ordinary words cost the same on both sides.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from heapq import nlargest
 
@@ -57,7 +57,8 @@ class Dictionaries:
         ordinary = _compressor(bytes(len(self.toxic)) + self.ordinary).compress
 
         def saved(codes: np.ndarray) -> int:
-            by_window = (len(ordinary(window)) - len(toxic(window)) for window in _windows(codes))
+            primed = (_PRIMER + window for window in _windows(codes.tobytes()))
+            by_window = (len(ordinary(window)) - len(toxic(window)) for window in primed)
             return sum(nlargest(_BEST_WINDOWS, by_window))
 
         return np.fromiter(map(saved, documents), float)
@@ -78,9 +79,8 @@ def doublings(documents: Sequence[np.ndarray]) -> np.ndarray:
     return np.round(2 * np.log2([codes.nbytes // _WINDOW_BYTES + 1 for codes in documents])) / 2
 
 
-def _windows(codes: np.ndarray) -> Iterator[bytes]:
-    data = codes.tobytes()
-    return (_PRIMER + data[at : at + _WINDOW_BYTES] for at in range(0, len(data), _WINDOW_BYTES))
+def _windows(data: bytes) -> list[bytes]:
+    return [data[at : at + _WINDOW_BYTES] for at in range(0, len(data), _WINDOW_BYTES)]
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -100,10 +100,9 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 def _train(documents: list[np.ndarray], size: int) -> bytes:
     """A dictionary of `size` bytes. Text too short to choose from is its own dictionary."""
-    text = b"".join(codes.tobytes() for codes in documents)
-    if len(text) <= max(2 * size, 8 * _WINDOW_BYTES):
-        return text
-    samples = [text[at : at + _WINDOW_BYTES] for at in range(0, len(text), _WINDOW_BYTES)]
+    if sum(codes.nbytes for codes in documents) <= max(2 * size, 8 * _WINDOW_BYTES):
+        return b"".join(documents)
+    samples = _windows(b"".join(documents))
     return zstandard.train_dictionary(
         size, samples, k=4 * _CODE_BYTES, d=_CODE_BYTES, split_point=1.0
     ).as_bytes()
