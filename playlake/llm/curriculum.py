@@ -44,7 +44,7 @@ def plan_curriculum(docs: DataFrame, schedules: DataFrame, mix: Mix = Mix()) ->
     Targets stop at `max_epochs` times the source's size, and the excess is shared out again by
     weight. Documents are taken whole, however long, so a source misses its target by half a
     document at most. A null source is a source, and a null id an id. Null and empty texts, and
-    sources without a schedule, are never taken. Rows equal in id, source and size all count, and
+    sources without a schedule, are never taken. Rows equal in id, source and text all count, and
     are taken together. Other columns are ignored; no rows give no rows. Reruns agree.
     """
     plan = _plan(docs, schedules, mix).withColumn("_", F.explode(F.sequence(F.lit(1), "rows")))
@@ -60,40 +60,35 @@ def order_by_curriculum(docs: DataFrame, schedules: DataFrame, mix: Mix = Mix())
     """
     plan = _plan(docs, schedules, mix).where("size(positions) > 0")
     plan, found = materialize_and_measure(
-        plan.select(_key(*map(F.col, ("doc_id", "source", "size"))), "positions"),
-        copies="coalesce(sum(size(positions)), 0)",
+        plan.select("doc_id", "version", "positions"), copies="coalesce(sum(size(positions)), 0)"
     )
-    rows = docs.select(whole_row(), _key(*_measures(mix)))
+    plan = plan.selectExpr("struct(doc_id, version) AS key", "positions")
+    rows = docs.select(whole_row(), F.struct(*_identity(mix)).alias("key"))
     copies = rows.join(broadcast_if_few(plan, found["copies"]), "key").select(
         "row", "key.doc_id", F.explode("positions").alias("position")
     )
     return copies.orderBy("position", "doc_id").select("row.*")
 
 
-def _measures(mix: Mix) -> list[Column]:
-    return [
-        F.col(mix.id_column).alias("doc_id"),
-        F.col(mix.source_column).alias("source"),
-        word_count(text_or_empty(mix.text_column)).alias("size"),
-    ]
-
-
-def _key(doc_id: Column, source: Column, size: Column) -> Column:
-    """What ties a row to its plan, in a fixed width."""
-    return F.struct(doc_id, F.xxhash64(source).alias("source"), size).alias("key")
+def _identity(mix: Mix) -> list[Column]:
+    """What ties a row to its plan: its id, and a hash that tells apart rows which share it."""
+    version = F.xxhash64(mix.source_column, F.isnull(mix.source_column), mix.text_column)
+    return [F.col(mix.id_column).alias("doc_id"), version.alias("version")]
 
 
 def _plan(docs: DataFrame, schedules: DataFrame, mix: Mix) -> DataFrame:
-    """The positions of each distinct (id, source, size), which `rows` input rows have."""
-    distinct = materialize(docs.groupBy(*_measures(mix)).agg(F.count("*").alias("rows")))
+    """The positions of each distinct (id, source, text), which `rows` input rows have."""
+    size = word_count(text_or_empty(mix.text_column)).alias("size")
+    alike = docs.groupBy(*_identity(mix), F.col(mix.source_column).alias("source"), size)
+    distinct = materialize(alike.agg(F.count("*").alias("rows")))
     # Wrapped in a struct, the null source joins like any other.
     sized = distinct.selectExpr("*", "struct(source) AS stream", "size * rows AS words")
     sources, total_demand = _source_demand(sized, schedules, mix)
 
     # A source of n documents is ordered in about sqrt(n) spans, so no task sorts a hot one whole.
-    draw = F.xxhash64(F.lit(mix.seed), "doc_id", "size")
+    draw = F.xxhash64(F.lit(mix.seed), "doc_id", "version")
     drawn = lookup(sized, sources.select("stream", "documents"), "stream").withColumn(
-        "draw", F.struct(draw.alias("hash"), "doc_id", "size")
+        "draw", F.struct(draw.alias("hash"), "doc_id", "version")
     )
     span = F.floor(F.col("draw.hash") / 2.0**64 * F.sqrt("documents"))
     placed = running_sum(drawn, ["stream"], "draw", span, "words", "before")
