@@ -79,9 +79,10 @@ def pack_documents(
     the folder TOKENIZER_DIR.
 
     A null or empty text is just `end_id`, and a long one is cut into as many pieces as it needs.
-    Every row is packed, even one that is repeated or has a null id. Equal lengths are ordered as
-    the input is. Other columns are ignored; no rows give no rows. The layout depends on how the
-    input is partitioned and ordered, so pack a stored table: a retried task then repeats its work.
+    Bytes that are not UTF-8 are read as U+FFFD. Every row is packed, even one that is repeated or
+    has a null id. Equal lengths are ordered as the input is. Other columns are ignored; no rows
+    give no rows. The layout depends on how the input is partitioned and ordered, so pack a stored
+    table: a retried task then repeats its work.
     """
     file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     definition = docs.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
@@ -93,7 +94,7 @@ def pack_documents(
 
     rows = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
-        text_or_empty(text_column).alias("text"),
+        F.make_valid_utf8(text_or_empty(text_column)).alias("text"),
         F.coalesce(F.lit(segment).cast("long"), F.lit(0)).alias("segment"),
         F.spark_partition_id().alias("partition"),
     )

@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.llm.text import id_and_text, text_or_empty, text_slices, whole_row
@@ -71,7 +71,10 @@ def fit_toxicity(
     texts = id_and_text(docs, id_column, text_column)
     labelled = materialize(
         texts.join(broadcast_if_few(marks, found["ids"]), "doc_id").selectExpr(
-            "text", "label", "xxhash64(text) AS draw", f"pmod(draw, {_FOLDS}) AS fold"
+            "make_valid_utf8(text) AS text",
+            "label",
+            "xxhash64(text) AS draw",
+            f"pmod(draw, {_FOLDS}) AS fold",
         )
     )
     *trials, final = _dictionaries(_sample(labelled, max_documents, max_bytes))
@@ -89,19 +92,22 @@ def score_toxicity(
     is not toxic. Repeated rows and null ids are scored like any other. Other columns are ignored;
     no rows give no rows.
     """
-    score = F.arrow_udf(lambda texts: model.scores(texts), "double")
     texts = id_and_text(docs, id_column, text_column)
-    scored = texts.select("doc_id", score("text").alias("score"))
+    scored = texts.select("doc_id", _score(model, "text"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
     """The rows that `score_toxicity` does not predict toxic, with all their columns unchanged."""
-    score = F.arrow_udf(lambda texts: model.scores(texts), "double")
-    scored = docs.select(whole_row(), score(text_or_empty(text_column)).alias("score"))
+    scored = docs.select(whole_row(), _score(model, text_column))
     return scored.where("score < 0.5").select("row.*")
 
 
+def _score(model: ToxicityModel, text_column: str) -> Column:
+    score = F.arrow_udf(lambda texts: model.scores(texts), "double")
+    return score(F.make_valid_utf8(text_or_empty(text_column))).alias("score")
+
+
 def _sample(labelled: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
     """The distinct texts of each class with the lowest `draw`, as far as both bounds allow."""
     draws = labelled.groupBy("draw").agg(F.max("label").alias("label"))

@@ -24,6 +24,11 @@ def documents(spark: SparkSession, texts, partitions: int = 2) -> DataFrame:
     return small_frame(spark, pairs, "doc_id bigint, text string").coalesce(partitions)
 
 
+def undecodable(spark: SparkSession) -> DataFrame:
+    """One document, deliberately corrupted by a byte that UTF-8 never has."""
+    return spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS string) AS text")
+
+
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(f"own {name}") for name in CLASHING})
 

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from playlake.llm import queries
 from playlake.llm.packing import Packing, Piece, balance_steps, fill_windows, pack_documents
 from playlake.llm.token_ids import TextEncoder
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, prose, undecodable, with_clashing_columns
 from tests.support import explained, rows
 
 FRAGMENTS = [*"aZ9.,'é中😀 \t\n\r\x1c\x1f\x85\xa0 　", "'s", "  ", " the", "<|endoftext|>"]
@@ -88,6 +88,8 @@ def test_odd_rows(spark):
     assert held == Counter(
         (doc_id, *placed) for doc_id, text in pairs for placed in enumerate([*encode(text), 0])
     )
+    mended = np.frombuffer(pack_documents(undecodable(spark)).first().ids, "<u4")
+    assert mended.tolist() == [*encode("a\ufffdb"), 0]
     assert pack_documents(documents(spark, [])).collect() == []
 
 

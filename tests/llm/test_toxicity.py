@@ -8,7 +8,7 @@ import pytest
 from playlake.llm import queries
 from playlake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from playlake.session import small_frame
-from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.llm.corpus import documents, prose, undecodable, with_clashing_columns
 from tests.support import rows
 
 INSULTS = ("grob", "snarfle", "blorting", "zug")
@@ -52,6 +52,7 @@ def test_odd_rows(spark, model):
     assert [row.predicted for row in scored] == [0, 0, 0, 1, 1, 0, 0]
     assert 0 <= scored[0].score == scored[1].score < 0.5
     assert rows(drop_toxic(docs, model)) == rows(docs.where("doc_id != 4"))
+    assert rows(score_toxicity(undecodable(spark), model), "predicted") == [(0,)]
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
