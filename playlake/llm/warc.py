@@ -6,7 +6,8 @@ its validators agree with the revisit's (RFC 9111, 4.3.4), and its headers are t
 those that a 304 may change (RFC 9111, 3.2).
 
 The as-of join runs on record keys and times alone, in spans of an hour, so a URL that was fetched a
-billion times is spread over many tasks. Payloads are shuffled once, to the revisits that use them.
+billion times is spread over many tasks. Payloads are shuffled once, to the revisits that use them,
+and one that very many use is sent to several tasks.
 """
 
 from collections.abc import Sequence
@@ -15,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.ordering import carry_forward
-from playlake.skew import lookup, top_per_key
-from playlake.sources.scratch import materialize
+from playlake.skew import MAX_BROADCAST_ROWS, lookup, never_broadcast, top_per_key
+from playlake.sources.scratch import discard, materialize, materialize_and_measure
 
-# The header fields of a 304 that replace the stored ones. None of them describes the payload's bytes.
+# The header fields of a 304 that replace the stored ones. None describes the payload's bytes.
 PERMITTED_HEADERS = (
     "age",
     "cache-control",
@@ -35,8 +36,11 @@ _TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|fbclid|gclid|msclkid|jsessionid|phpsess
 _URL = r"(?s)^([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?([^/?#]+)([^?#]*)(?:\?([^#]*))?"
 _NOT_MODIFIED_PROFILE = r"/revisit/server-not-modified>?$"
 _FIELDS = "array<struct<name: string, value: string>>"
+# As a written table gives it back. A cast inside the join would shuffle the payloads a second time.
+_ORIGINAL = "struct<date: timestamp, record_id: string, checksum: bigint>"
 _BLANK_LINE = "\r\n\r\n"
 _MICROS_PER_SPAN = 3_600_000_000
+_REVISITS_PER_SALT = 100
 
 
 def parse_records(raw: DataFrame, column: str = "record") -> DataFrame:
@@ -94,17 +98,21 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
         *("record_id", "url", "date", "profile", "payload_digest", "payload"),
         F.transform(headers, lambda h: h.withField("name", F.lower(h["name"]))).alias("headers"),
         canonical_url(F.col("url")).alias("canonical_url"),
-        F.when(full, key).alias("original"),
+        F.when(full, key.cast(_ORIGINAL)).alias("original"),
     )
     heads = materialize(keyed.drop("payload"))
     revisits = heads.where("original IS NULL").drop("original")
-    linked = lookup(revisits, _latest_earlier(heads), "canonical_url", "date")
-
+    linked, found = materialize_and_measure(
+        lookup(revisits, _latest_earlier(heads), "canonical_url", "date").withColumn(
+            "draw", F.xxhash64(F.monotonically_increasing_id())
+        ),
+        revisits="count(*)",
+    )
+    discard(heads)
     responses = keyed.where("original IS NOT NULL").select(
         "original", F.struct("headers", "payload_digest", "payload").alias("stored")
     )
-    stored = top_per_key(responses, ["original"], ["stored.payload_digest"], 1).drop("rank")
-    joined = lookup(linked, stored, "original")
+    joined = _with_stored(linked, responses, found["revisits"])
 
     resolved = F.col("outcome") == "resolved"
     merged = _merge_headers(F.col("stored.headers"), F.col("headers"), permitted)
@@ -151,6 +159,22 @@ def _latest_earlier(heads: DataFrame) -> DataFrame:
     return carried.where("revisited").select(*place, "original")
 
 
+def _with_stored(linked: DataFrame, responses: DataFrame, revisits: int) -> DataFrame:
+    """Add each revisit's `stored` response. One shuffle both drops repeated responses and joins."""
+    # This many revisits make an original hot, so there are few enough of those to broadcast.
+    share = max(_REVISITS_PER_SALT, revisits // MAX_BROADCAST_ROWS)
+    name = F.xxhash64("original").alias("name")
+    hot = linked.groupBy(name).agg(F.ceil(F.count("*") / share).alias("salts")).where("salts > 1")
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        known = rows.select("*", name).join(F.broadcast(hot), "name", "left")
+        return known.fillna({"salts": 1}).selectExpr(*rows.columns, f"{salt} AS salt")
+
+    key, copies = ["original", "salt"], salted(responses, "explode(sequence(0, salts - 1))")
+    stored = top_per_key(copies, key, ["stored.payload_digest"], 1)
+    return salted(linked, "pmod(draw, salts)").join(never_broadcast(stored), key, "left")
+
+
 def _outcome() -> Column:
     sides = (F.col("headers"), F.col("stored.headers"))
     tag, stored_tag = (header(side, "etag") for side in sides)
@@ -160,8 +184,9 @@ def _outcome() -> Column:
     same_digest = F.lower("payload_digest") == F.lower("stored.payload_digest")
     agreed = F.coalesce(same_tag, modified == stored_modified, same_digest)
     has_validator = F.coalesce(tag, stored_tag, modified, stored_modified).isNotNull()
+    supported = F.coalesce("profile", F.lit("")).rlike(_NOT_MODIFIED_PROFILE)
     return (
-        F.when(~F.coalesce("profile", F.lit("")).rlike(_NOT_MODIFIED_PROFILE), "unsupported_profile")
+        F.when(~supported, "unsupported_profile")
         .when(F.col("canonical_url").isNull() | F.col("date").isNull(), "unusable")
         .when(F.col("original").isNull(), "no_original")
         .when(~agreed | ~same_digest, "validator_mismatch")

@@ -1,6 +1,7 @@
 """Reading and resolving web archive records that are made up for the tests."""
 
 import random
+import re
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from playlake.llm.warc import canonical_url, parse_records, resolve_revisits
 from playlake.session import small_frame
 from tests.llm.corpus import with_clashing_columns
+from tests.support import final_plan
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -123,6 +125,7 @@ def test_every_revisit_gets_the_latest_earlier_response(spark):
             expected[name] = max(earlier)[1] if earlier else None
     found = resolve_revisits(parsed(spark, records))
     assert dict(found.select("record_id", "payload").collect()) == expected
+    assert len(re.findall(r"Exchange hashpartitioning\([^\n]*salt", final_plan(found))) == 2
 
 
 def test_no_records_give_no_rows(spark):
