@@ -173,8 +173,8 @@ def _mixed_changes(texts: DataFrame, model: LanguageModel, squares: np.ndarray)
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, weights = _received(sent, shape)
         # An unpickled array has a dtype object of its own, on which `ufunc.at` is far slower.
-        start, seen = weights.astype(np.float32), sent_squares.value.astype(np.float32)
-        predictor = Predictor(shape, vocabulary, start)
+        seen = sent_squares.value.astype(np.float32)
+        predictor = Predictor(shape, vocabulary, weights)
         chance = np.random.default_rng(TaskContext.get().partitionId())
         for part in text_slices(batches):
             predictor.learn(vocabulary.read(part["text"]), seen, chance)

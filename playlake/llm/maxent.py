@@ -9,7 +9,9 @@ The logits start from the unigram distribution, which is therefore the model wit
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import exp
+from functools import reduce
+from math import exp, gcd, log, prod
+from operator import imul
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,7 @@ from playlake.llm.text import flat_words, scramble
 END = ""
 
 _BATCH_TOKENS = 2048
+_LINE_FLOATS = 16
 _ODD_MULTIPLIER = np.uint32(0x9E3779B9)
 # All features together shift a logit by this much at most, which keeps products within floats.
 _MAX_LOGIT = 40
@@ -96,7 +99,8 @@ class Predictor:
     def __init__(self, shape: MaxEnt, vocabulary: Vocabulary, weights: np.ndarray):
         self._shape, self._vocabulary = shape, vocabulary
         self._bound = _MAX_LOGIT / len(shape.features)
-        self._factors = np.exp(weights.clip(-self._bound, self._bound))
+        self._factors = weights.clip(-self._bound, self._bound, out=_aligned(weights.shape))
+        np.exp(self._factors, out=self._factors)
         # A feature's hash is a sum of random codes: one for its token at each of its distances.
         roles = [(distances, back) for distances in shape.features for back in distances]
         codes = scramble(np.arange(len(roles) * (vocabulary.rest + 1), dtype=np.uint64))
@@ -108,12 +112,13 @@ class Predictor:
 
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
         """log10 P(token | context). For an unlisted token, that of being any unlisted one."""
-        scores, ones = self._vocabulary.log_shares[tokens.ranks], np.ones(self._shape.width, "f4")
-        batches = (slice(at, at + _BATCH_TOKENS) for at in range(0, len(scores), _BATCH_TOKENS))
+        chances, ones = np.ones(len(tokens.ranks)), np.ones(self._shape.width, np.float32)
+        firsts = np.arange(_BATCH_TOKENS) * self._shape.width
+        batches = (slice(at, at + _BATCH_TOKENS) for at in range(0, len(chances), _BATCH_TOKENS))
         for batch, _, odds, targets in self._softmaxes(tokens, batches):
-            right = odds.take(np.arange(len(targets)) * len(ones) + targets)
-            scores[batch] += np.log10(right.astype(float) / (odds @ ones))
-        return scores
+            chances[batch] *= odds.take(firsts[: len(targets)] + targets)
+            chances[batch] /= odds @ ones
+        return np.log(chances) / log(10) + self._vocabulary.log_shares.take(tokens.ranks)
 
     def learn(self, tokens: Tokens, squares: np.ndarray, chance: np.random.Generator) -> None:
         """One pass of AdaGrad in sparse batches. `squares` sums each row's squared gradients.
@@ -122,14 +127,11 @@ class Predictor:
         stands for that expectation without bias, and so a token moves only two weights of a row.
         """
         shape, factors = self._shape, self._factors.ravel()
-        adding_up = np.tril(np.ones((shape.width, shape.width), np.float32))
         # A batch takes tokens at an even stride, so that no one text dominates a step.
         stride = -(-len(tokens.ranks) // _BATCH_TOKENS)
         batches = (slice(start, None, stride) for start in range(stride))
         for _, rows, odds, targets in self._softmaxes(tokens, batches):
-            running = adding_up @ odds.T
-            marks = running[-1] * chance.random(len(targets), np.float32)
-            drawn = (running[:-1] <= marks).sum(axis=0, dtype=np.uint16)
+            drawn = _draw(odds, chance)
             wrong = np.flatnonzero(drawn != targets)
             rows = rows.take(wrong, axis=1)
             before = squares.take(rows)
@@ -148,15 +150,21 @@ class Predictor:
         classes, slots = np.divmod(self._vocabulary.slots, shape.width)
         for batch in batches:
             context, ranks = contexts[:, batch].copy(), tokens.ranks[batch].astype(np.int64)
-            chosen, slot = classes.take(ranks), slots.take(ranks)
-            for softmax, targets in ((np.zeros_like(chosen), chosen), (chosen + 1, slot)):
+            chosen = classes.take(ranks)
+            for softmax, targets in ((np.int64(0), chosen), (chosen + 1, slots.take(ranks))):
                 hashed = (context + softmax.astype(np.uint32)) * _ODD_MULTIPLIER
                 rows = (hashed >> np.uint32(32 - shape.table_bits)).astype(np.int64)
-                odds = self._vocabulary.priors.take(softmax, axis=0)
-                for row in rows:
-                    odds *= self._factors.take(row, axis=0, mode="clip")
+                odds = reduce(imul, map(self._fetch, rows))
+                odds *= self._vocabulary.priors.take(softmax, axis=0)
                 yield batch, rows, odds, targets
 
+    def _fetch(self, rows: np.ndarray) -> np.ndarray:
+        # Touching every cache line first lets the waits for memory overlap, as copying does not.
+        firsts, cells = rows * self._shape.width, self._factors.ravel()
+        for line in range(0, self._shape.width, _LINE_FLOATS):
+            cells[line:].take(firsts, mode="clip")
+        return self._factors.take(rows, axis=0, mode="clip")
+
     def _contexts(self, tokens: Tokens) -> np.ndarray:
         """Each feature's hash at each token. Before a text's first token lie ends."""
         features, ranks = self._shape.features, tokens.ranks
@@ -168,3 +176,24 @@ class Predictor:
                 if back in distances:
                     context += self._codes[distances, back].take(ranks)
         return contexts
+
+
+def _draw(odds: np.ndarray, chance: np.random.Generator) -> np.ndarray:
+    """One outcome of each row, by its odds: first a run of neighbours, and then one of them."""
+
+    def pick(among: np.ndarray, run: int) -> np.ndarray:
+        running = np.tri(among.shape[1], dtype=np.float32)[run - 1 :: run].copy() @ among.T
+        marks = running[-1] * chance.random(len(among), np.float32)
+        return (running[:-1] <= marks).sum(axis=0, dtype=np.uint16).astype(np.int64)
+
+    run = gcd(odds.shape[1], 8)
+    runs = pick(odds, run)
+    chosen = np.arange(0, odds.size // run, odds.shape[1] // run) + runs
+    return runs * run + pick(odds.reshape(-1, run).take(chosen, axis=0, mode="clip"), 1)
+
+
+def _aligned(shape: tuple[int, ...]) -> np.ndarray:
+    """An empty table that starts at a cache line, so that its rows span as few as they can."""
+    spare = np.empty(prod(shape) + _LINE_FLOATS, np.float32)
+    start = -spare.ctypes.data // spare.itemsize % _LINE_FLOATS
+    return spare[start : start + prod(shape)].reshape(shape)
