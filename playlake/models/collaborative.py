@@ -112,12 +112,14 @@ def best_unowned(tastes: DataFrame, traits: DataFrame, owned: DataFrame, limit:
         .groupBy("account_id", "shelf")
         .agg(F.expr("collect_list(steam_appid) AS held"))
     )
+    # Written out term by term, the product is compiled; a lambda would be interpreted.
+    (width,) = traits.selectExpr("coalesce(max(size(traits)), 0)").first()
+    score = " + ".join(["0D", *(f"double(taste[{i}]) * traits[{i}]" for i in range(width))])
 
     def visit(visitors: DataFrame, first: str, last: str) -> DataFrame:
         shelf = f"explode(sequence({first}, {last})) AS shelf"
         visits = visitors.selectExpr("account_id", "taste", shelf)
         visits = never_broadcast(visits.join(held, ["account_id", "shelf"], "left"))
-        score = "reduce(zip_with(taste, traits, (a, b) -> double(a) * b), 0D, (a, b) -> a + b)"
         return (
             lookup(visits, shelves, "shelf", how="inner")
             .selectExpr("account_id", "taste", "held", "inline(apps)")
