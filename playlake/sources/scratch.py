@@ -1,6 +1,7 @@
 """Intermediate results, kept on shared storage so that losing an executor loses nothing."""
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
@@ -41,6 +42,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written_copy(rows.sparkSession, rows)
 
 
+def materialize_bucketed(rows: DataFrame, buckets: int, key: str) -> DataFrame:
+    """Like `materialize`, but Spark buckets the copy by `key`, and joins or groups it unshuffled.
+
+    A task writes a file for each bucket that it has rows of, so it should have rows of few. The
+    table is in the catalog only until its frame is made.
+    """
+    spark, name = rows.sparkSession, f"{_PREFIX}_{uuid.uuid4().hex}"
+    folder = TemporaryFolder.inside(spark, shared_folder(spark), _PREFIX)
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{folder.path}/rows")
+    copy = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    _FOLDERS[copy] = folder
+    return copy
+
+
 def discard(*copies: DataFrame) -> None:
     """Free frames that `materialize` returned, once nothing will read them again."""
     for copy in copies:
