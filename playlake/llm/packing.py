@@ -10,12 +10,10 @@ Nothing is shuffled. Each task packs pools of neighbouring documents where they
 bounded, and documents that a curriculum put side by side are trained on together.
 """
 
-import os
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, count, pairwise
-from pathlib import Path
 from random import Random
 from typing import NamedTuple
 
@@ -26,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from playlake.llm.text import text_or_empty, text_slices
-from playlake.llm.token_ids import TextEncoder
+from playlake.llm.token_ids import TextEncoder, vocabulary_file
 
 # Sequence and step numbers hold their task's partition above this many bits.
 _COUNTER_BITS = 33
@@ -68,6 +66,7 @@ def pack_documents(
     id_column: str = "doc_id",
     text_column: str = "text",
     segment: Column | None = None,
+    special_as_text: bool = False,
 ) -> DataFrame:
     """One row per piece of a document, with its `ids` as little-endian unsigned 32-bit numbers.
 
@@ -76,7 +75,8 @@ def pack_documents(
     `tier` tokens, and is trained on by `rank` in `step_id`. Only a pool's last window can be short.
     Rows that differ in the optional number `segment` never share a step, so training in the order
     of (`segment`, `step_id`) follows the input. The tokenizer defaults to `byte_bpe_50k.json` in
-    the folder TOKENIZER_DIR.
+    the folder TOKENIZER_DIR. The name of a special token in a text becomes that token, unless
+    `special_as_text` is set.
 
     A null or empty text is just `end_id`, and a long one is cut into as many pieces as it needs.
     Bytes that are not UTF-8 are read as U+FFFD. Every row is packed, even one that is repeated or
@@ -84,11 +84,11 @@ def pack_documents(
     give no rows. The layout depends on how the input is partitioned and ordered, so pack a stored
     table: a retried task then repeats its work.
     """
-    file = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    file = vocabulary_file(tokenizer_file, "byte_bpe_50k.json")
     definition = docs.sparkSession.sparkContext.broadcast(file.read_text(encoding="utf-8"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sequences, steps = TextEncoder(definition.value), count(), count()
+        encoder, sequences, steps = TextEncoder(definition.value, special_as_text), count(), count()
         for pool in text_slices(_by_segment(batches), packing.pool_bytes):
             yield _pack_pool(pool, encoder, packing, sequences, steps)
 

@@ -1,112 +1,177 @@
-"""Token ids of many texts at once, running the tokenizer only on words it has not met before."""
+"""Token ids of many texts at once, running a tokenizer only on words it has not met before."""
 
+import os
+import re
+from abc import ABC, abstractmethod
+from functools import cached_property
 from itertools import chain
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from playlake.llm.text import offsets_of
+from playlake.llm.word_cache import (
+    NEVER_SPACE,
+    SPACE,
+    WordCache,
+    after_letters,
+    buffers,
+    byte_level_cuts,
+    pieces,
+)
 
 TOKEN = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 500_000
+# The sign that SentencePiece writes for a space.
+_SPACE_SIGN = "▁"
 _WORDS_PER_CALL = 48
 
-# Classes of UTF-8 bytes. White space above ASCII begins with one of the four bytes named here.
-_BYTES = np.arange(256)
-_NEVER_SPACE = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
-_LETTER = np.isin(_BYTES | 0x20, np.arange(ord("a"), ord("z") + 1))
 
+def vocabulary_file(path: str | None, default_name: str) -> Path:
+    """The given file, or else the one of that name in the folder TOKENIZER_DIR."""
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default_name)
 
-class TextEncoder:
+
+class _Encoder(ABC):
+    """Cuts texts where no token can lie across the cut, and encodes each distinct word once.
+
+    A tokenizer for which such cuts are not known is given whole texts.
+    """
+
+    def __init__(self, by_word: bool):
+        self._by_word, self._cache = by_word, WordCache()
+
+    @property
+    @abstractmethod
+    def spellings(self) -> pa.Array:
+        """The bytes of text that each id stands for."""
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of non-null texts laid end to end, and the offsets at which each text's lie."""
+        if not self._by_word:
+            return buffers(self._encode_each(texts), TOKEN)
+        return buffers(self._cache.apply(self._encode_words, *self._cut(texts)), TOKEN)
+
+    @abstractmethod
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts as their tokens spell them, and offsets in them that no token lies across."""
+
+    @abstractmethod
+    def _encode(self, text: str) -> list[int]:
+        """The ids of a text, or of what lies between two cuts."""
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        data, bounds = buffers(words)
+        spaced = (np.diff(bounds) > 1) & (data[bounds[:-1]] == SPACE)
+        spaced &= NEVER_SPACE[data.take(bounds[:-1] + 1, mode="clip")]
+        ids = self._encode_together(words.filter(spaced)), self._encode_each(words.filter(~spaced))
+        return pa.concat_arrays(ids).take(np.argsort(np.argsort(~spaced, kind="stable")))
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """Encode words that each begin with one space many to a call, and part their ids again."""
+        data, bounds = buffers(words)
+        calls = pieces(data, np.append(bounds[:-1:_WORDS_PER_CALL], bounds[-1]))
+        ids = np.fromiter(chain.from_iterable(map(self._encode, _strings(calls))), TOKEN)
+        starts = offsets_of(pc.binary_length(self.spellings).to_numpy()[ids])
+        return pieces(ids, np.searchsorted(starts, bounds))
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encoded = [np.array(self._encode(text), TOKEN).tobytes() for text in _strings(texts)]
+        return pa.array(encoded, pa.large_binary())
+
+
+class TextEncoder(_Encoder):
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    The name of a special token in a text is ordinary text. A byte-level tokenizer never merges
-    across the space before a word, nor a letter with the stop or comma after it, so its texts are
-    cut there and each distinct word is encoded once. Any other tokenizer is given whole texts.
+    The name of a special token in a text becomes that token, unless `special_as_text` is set.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_as_text: bool = False):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._names = [token.content for token in added if not (token.special and special_as_text)]
         splitter = self._tokenizer.pre_tokenizer
-        self._by_word = (
-            self._tokenizer.normalizer is None
+        super().__init__(
+            by_word=self._tokenizer.normalizer is None
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and all(added.special for added in self._tokenizer.get_added_tokens_decoder().values())
         )
-        # A byte-level token is spelled with one character per byte of text.
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        self._token_bytes = np.array([len(token or "") for token in tokens])
-        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of non-null texts laid end to end, and the offsets at which each text's lie."""
-        if not self._by_word:
-            ids, offsets = _buffers(self._encode_each(texts))
-            return ids.view(TOKEN), offsets // TOKEN.itemsize
-        data, bounds = _buffers(texts.cast(pa.large_string()))
-        cuts = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        cuts[spaces[_NEVER_SPACE[data[spaces + 1]]]] = True
-        marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-        cuts[marks[_LETTER[data[marks - 1]]]] = True
-        cuts[bounds] = True
-        cuts = np.flatnonzero(cuts)
-        words = _pieces(data, cuts, pa.large_string()).dictionary_encode()
-        places = self._remember(words.dictionary)
-        ids, offsets = _buffers(self._ids.take(places[words.indices.to_numpy()]))
-        return ids.view(TOKEN), offsets[np.searchsorted(cuts, bounds)] // TOKEN.itemsize
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """Encode those of some distinct words that are new, and tell where each one's ids lie."""
-        # The words that were met first are mostly the frequent ones, so those are kept.
-        known, ids = [self._words[:_MAX_REMEMBERED_WORDS]], [self._ids[:_MAX_REMEMBERED_WORDS]]
-        met = pc.index_in(known[0], words)
-        places = np.full(len(words), -1)
-        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
-        data, bounds = _buffers(words)
-        spaced = (np.diff(bounds) > 1) & (data[bounds[:-1]] == 0x20)
-        spaced &= _NEVER_SPACE[data.take(bounds[:-1] + 1, mode="clip")]
-        for kind, encode in ((spaced, self._encode_together), (~spaced, self._encode_each)):
-            new = np.flatnonzero(kind & (places < 0))
-            places[new] = sum(map(len, known)) + np.arange(len(new))
-            known.append(words.take(new))
-            ids.append(encode(known[-1]))
-        self._words, self._ids = pa.concat_arrays(known), pa.concat_arrays(ids)
-        return places
+    @cached_property
+    def spellings(self) -> pa.Array:
+        # A byte-level entry writes a printable byte as itself, and the others from U+0100 on.
+        hidden = (byte for byte in range(256) if byte == SPACE or not chr(byte).isprintable())
+        shown = dict(enumerate(hidden, start=256))
+        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        spelled = [(entry or "").translate(shown).encode("latin-1", "replace") for entry in entries]
+        return pa.array(spelled, pa.large_binary())
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        data, bounds = buffers(texts)
+        cuts = byte_level_cuts(data)
+        # An added token changes how the white space before it is split, so its texts stay whole.
+        for name in self._names:
+            if name.encode() in data.tobytes():
+                whole = pc.match_substring(texts, name).to_numpy(zero_copy_only=False)
+                cuts = cuts[~whole[np.searchsorted(bounds, cuts, "right") - 1]]
+        return texts, cuts
 
-    def _encode_together(self, words: pa.Array) -> pa.Array:
-        """Encode words that each begin with one space many to a call, and part their ids again."""
-        data, bounds = _buffers(words)
-        calls = _pieces(data, np.append(bounds[:-1:_WORDS_PER_CALL], bounds[-1]), words.type)
-        ids = np.fromiter(chain.from_iterable(map(self._encode, calls.to_pylist())), TOKEN)
-        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
-        return _pieces(ids, cuts * TOKEN.itemsize, pa.large_binary())
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        encoded = [np.array(self._encode(text), TOKEN).tobytes() for text in texts.to_pylist()]
-        return pa.array(encoded, pa.large_binary())
+
+class PieceEncoder(_Encoder):
+    """Gives the ids of `SentencePieceProcessor.encode(text)`."""
+
+    def __init__(self, model: bytes):
+        self._model = SentencePieceProcessor(model_proto=model)
+        probe = " a  B\t\nＡé "
+        across_cuts = pc.match_substring_regex(self.spellings, r"[^ ] |[A-Za-z][.,]")
+        super().__init__(
+            by_word=self._model.normalize(probe).replace(_SPACE_SIGN, " ") == f" {probe}"
+            and self._model.is_byte(self._model.piece_to_id("<0x00>"))
+            and not pc.any(across_cuts).as_py()
+        )
+        # The model puts a space before what it is given. A letter ahead of the cut takes that up.
+        self._lead = "a" if self._by_word else ""
+        self._lead_ids = len(self._model.encode(self._lead))
+
+    @cached_property
+    def spellings(self) -> pa.Array:
+        def spelled(piece: str) -> bytes:
+            byte = re.fullmatch("<0x([0-9A-F]{2})>", piece)
+            return bytes.fromhex(byte[1]) if byte else piece.replace(_SPACE_SIGN, " ").encode()
+
+        entries = self._model.id_to_piece(list(range(self._model.get_piece_size())))
+        return pa.array(map(spelled, entries), pa.large_binary())
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        if _SPACE_SIGN.encode() in buffers(texts)[0].tobytes():
+            texts = pc.replace_substring(texts, _SPACE_SIGN, " ")
+        texts = after_space(texts)
+        data, _ = buffers(texts)
+        runs = np.flatnonzero((data[1:] == SPACE) & (data[:-1] != SPACE)) + 1
+        return texts, np.concatenate([runs, after_letters(data)])
 
     def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return self._model.encode(self._lead + text)[self._lead_ids :]
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
-    """The bytes between each two offsets, as large strings or binaries."""
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+def after_space(texts: pa.Array) -> pa.Array:
+    """Put a space before every text that is not empty."""
+    nothing, space = (pa.scalar(text, texts.type) for text in ("", " "))
+    lead = pc.if_else(pc.equal(pc.binary_length(texts), 0), nothing, space)
+    return pc.binary_join_element_wise(lead, texts, nothing)
 
 
-def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of an array of large strings or binaries, and each value's offset in them."""
-    _, offsets, data = values.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+def _strings(values: pa.Array) -> list[str]:
+    return values.cast(pa.large_string()).to_pylist()

@@ -28,9 +28,9 @@ def definition(name: str = "byte_bpe_50k.json") -> str:
     return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-def plain_encoder(name: str = "byte_bpe_50k.json"):
+def plain_encoder(name: str = "byte_bpe_50k.json", special_as_text: bool = False):
     tokenizer = Tokenizer.from_str(definition(name))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -44,8 +44,10 @@ def by_sequence(pieces) -> dict:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_word_by_word_gives_the_tokenizers_ids(name):
-    encoder, expected = TextEncoder(definition(name)), plain_encoder(name)
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_encoding_word_by_word_gives_the_tokenizers_ids(name, special_as_text):
+    encoder = TextEncoder(definition(name), special_as_text)
+    expected = plain_encoder(name, special_as_text)
 
     @settings(deadline=None, max_examples=400)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
@@ -93,6 +95,13 @@ def test_odd_rows(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 
 
+def test_the_name_of_a_special_token_is_that_token_unless_asked_otherwise(spark):
+    docs = documents(spark, ["a <|endoftext|> b"])
+    ids = np.frombuffer(pack_documents(docs).first().ids, "<u4")
+    assert ids.tolist() == [64, 220, 50256, 275, 0]
+    assert pack_documents(docs, special_as_text=True).first().length == 10
+
+
 def test_segments_share_no_step(spark):
     docs = documents(spark, ["a few words"] * 40, partitions=1)
     pieces = pack_documents(docs, segment=F.expr("doc_id DIV 10")).collect()
