@@ -1,8 +1,11 @@
 """The corpus operators with production settings, as queries of a session and a folder of tables."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
 from playlake.llm.curriculum import plan_curriculum
 from playlake.llm.exact_dedup import find_exact_duplicates
 from playlake.llm.html_extraction import extract_main_text
@@ -11,7 +14,9 @@ from playlake.llm.line_dedup import remove_repeated_lines
 from playlake.llm.lm_scoring import fit_language_model, score_texts
 from playlake.llm.packing import pack_documents
 from playlake.llm.text import use_small_batches
+from playlake.llm.token_alignment import align_documents, tokenize_twice
 from playlake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from playlake.llm.vector_codes import compress_vectors, with_group_error
 from playlake.llm.vector_search import build_index, quantize, top_inner_products
 from playlake.operators.ordering import with_index
 
@@ -103,5 +108,38 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's multilingual byte-level BPE ids, and of their decoding."""
+    docs, bpe = read_table(spark, folder, "documents").select("doc_id", "text"), ByteBpe.load()
+    return decode_ids(encode_texts(docs, bpe), bpe).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model line up in every document."""
+    return align_documents(tokenize_twice(read_table(spark, folder, "documents"))).selectExpr(
+        *("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"),
+        *("IF(n_a = 0, '', sha2(groups, 256)) AS groups_sha256", "n_group_links"),
+    )
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 indexes into codebooks of 64 entries, and what that loses."""
+    embeddings = read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", "label", quantize(F.col("embedding")).alias("vector"))
+    codes = compress_vectors(vectors, parts=16, entries=64, rounds=2)
+    components = ",".join(map(str, codes.codebooks.ravel()))
+    return with_group_error(codes.rows.drop("vector"), "label", "label_error").select(
+        "vec_id",
+        F.expr("array_join(transform(code, i -> lower(lpad(hex(i), 2, '0'))), '') AS code"),
+        *("error", "label_error"),
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
