@@ -47,6 +47,7 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "write nothing if anything is rejected"},
     "--as-of": {"type": int, "help": f"epoch second of undated releases (default {DEFAULT_AS_OF})"},
     "--landed-before": {"type": instant, "help": "leave out what landed from this time on"},
+    "--stop-after": {"type": int, "help": "stop once this many trees are saved; a rerun goes on"},
     "--interval": {"help": "keep running, with this time between batches, such as '1 minute'"},
     "--backfill": {"action": "store_true", "help": "the tables are complete; files may be single"},
     "--save": {"help": "write the result as Parquet to this new folder"},
@@ -108,6 +109,7 @@ COMMANDS: dict[str, Callable] = {
     "mend-sheets": sheets.mend_sheets,
     "import-legacy": legacy.import_dumps,
     "train": recommend.train_from_sheets,
+    "explain": recommend.explain_saved_model,
     "tune": recommend.tune_from_sheets,
     "export": export_flat,
     "load-dump": load_catalog_dump,

@@ -1,6 +1,6 @@
 """Least-squares boosted trees, one model per account, all fitted in one job.
 
-MLlib fits one model per job, which will not do for millions of accounts. A game is given as the
+Fitting one model per job will not do for millions of accounts. A game is given as the
 `facts` that hold for it, and a tree asks about one fact per node. An account's trees can be grown
 inside a task or, if it is too large for one, by aggregations over the cluster. Both ways follow the
 same rule, and ratings and steps are multiples of a power of two, whose sums are exact in any
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from playlake.models.rating import Boosting
+from playlake.models.boosting import Boosting
 from playlake.skew import lookup, never_broadcast, spread, union_all
 from playlake.sources.scratch import discard, materialize
 

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.lists import constant
+from playlake.models.boosting import Boosting
 from playlake.models.features import TRAIN_SHARE, indicator_names
 from playlake.models.grouped_trees import SCORED, grow_in_tasks, grow_on_cluster
-from playlake.models.rating import TOP, Boosting, top_recommendations
+from playlake.models.rating import TOP, top_recommendations
 from playlake.operators.ordering import draw_order, running_sum
 from playlake.operators.sheets import GAME_KEY, NUMERIC_FEATURES
 from playlake.skew import lookup, top_per_key, union_all
@@ -45,7 +46,7 @@ def fit_personal_models(
     """Fit each account with enough ratings on a random 80% of them, and score all its games.
 
     Every label of a training game can be learned. `max_task_games` decides how the work is
-    spread, and has no influence on any result.
+    spread, and has no influence on any result. Accounts have too few games to stop early on.
     """
     games, found = materialize_and_measure(
         _split_by_account(games, settings.seed, max_task_games).select(

@@ -1,18 +1,15 @@
 """The boosted rating model: fitting, scoring, judging and explaining it."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.lists import constant
-from playlake.models.features import SEED, indicator_names
-from playlake.models.training import fit
-from playlake.models.vectors import Vocabulary, sparse_vector
+from playlake.models.boosting import Boosting, boost
+from playlake.models.features import indicator_names
+from playlake.models.forest import Forest
 from playlake.operators.sheets import GAME_KEY, NUMERIC_FEATURES
 from playlake.session import small_frame
 from playlake.skew import top_per_key
@@ -22,38 +19,27 @@ from playlake.sources.files import Location
 TOP = 25
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of the gradient-boosted trees. A leaf needs `min_leaf` games at any scale."""
-
-    trees: int = 12
-    max_depth: int = 3
-    learning_rate: float = 0.3
-    min_leaf: int = 2
-    seed: int = SEED
-
-
 @dataclass(frozen=True)
 class RatingModel:
-    """Trees fitted on every indicator of the `vocabulary`, followed by the `numeric` features."""
+    """Trees fitted on the numeric features and on every `feature` of the `vocabulary` table."""
 
-    vocabulary: Vocabulary
-    numeric: list[str]
-    trees: GBTRegressionModel
+    trees: Forest
+    vocabulary: DataFrame
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RatingModel":
         """The model that `save` wrote to the folder."""
-        trees = GBTRegressionModel.load(f"{folder}/trees")
-        numeric = json.loads(Location(spark, f"{folder}/numeric.json").read_text())
-        table = spark.read.parquet(f"{folder}/vocabulary")
-        return cls(Vocabulary(table, trees.numFeatures - len(numeric)), numeric, trees)
+        trees = Forest.from_json(Location(spark, f"{folder}/trees.json").read_text())
+        return cls(trees, spark.read.parquet(f"{folder}/vocabulary"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees and their vocabulary to a folder that does not exist yet."""
-        self.trees.save(f"{folder}/trees")
-        self.vocabulary.table.write.parquet(f"{folder}/vocabulary")
-        Location(spark, f"{folder}/numeric.json").create_text(json.dumps(self.numeric))
+        self.vocabulary.write.parquet(f"{folder}/vocabulary")
+        Location(spark, f"{folder}/trees.json").create_text(self.trees.to_json())
+
+    @property
+    def numeric(self) -> list[str]:
+        return self.trees.numeric
 
     def predict(self, games: DataFrame) -> DataFrame:
         """Add `pred` to cleaned games, in a batch or a stream. Unknown labels are ignored."""
@@ -65,23 +51,17 @@ class RatingModel:
 
         Only the indicators that some tree asks about are looked up, so this needs no join.
         """
-        places = constant(self._asked_about, "map<string, int>")
-        indices = F.array_compact(F.transform("indicators", lambda name: places[name]))
-        cells = F.transform(F.sort_array(indices), lambda index: _cell(index, F.lit(1)))
-        encoded = rows.withColumn("features", _features(cells, self.vocabulary, self.numeric))
-        return self.trees.transform(encoded).select(*rows.columns, "pred")
+        pred = self.trees.prediction(numbers_of(self.numeric), F.col("indicators"))
+        return rows.withColumn("pred", pred)
 
     def importances(self) -> dict[str, float]:
         """Each used feature's share of the reduction in training error."""
-        shares, first = self.trees.featureImportances, self.vocabulary.size
-        places = self._asked_about | {name: first + i for i, name in enumerate(self.numeric)}
-        return {name: float(shares[index]) for name, index in places.items() if shares[index] > 0}
+        return self.trees.importances()
+
 
-    @cached_property
-    def _asked_about(self) -> dict[str, int]:
-        """The index of each indicator in a split: no more of them than the trees have nodes."""
-        used = constant(self.trees.featureImportances.indices.tolist(), "array<int>")
-        return dict(self.vocabulary.table.where(F.array_contains(used, F.col("index"))).collect())
+def numbers_of(numeric: Sequence[str]) -> Column:
+    """The named columns as one array."""
+    return F.array(*numeric).cast("array<double>")
 
 
 def fit_rating_model(
@@ -89,35 +69,23 @@ def fit_rating_model(
     settings: Boosting = Boosting(),
     extra_features: Sequence[str] = (),
     weight: str | None = None,
+    progress: str | None = None,
 ) -> RatingModel | None:
     """Regress `personal_rating` on the numeric features and on every indicator that a game has.
 
-    Each game's squared error counts `weight` times. Without any games there is no model.
+    Each game's squared error counts `weight` times. Finished trees are saved in the folder
+    `progress`, and a fit that was stopped goes on from them. Without any games there is no model.
     """
-    games = train.count()
-    if games == 0:
-        return None
-    learner = GBTRegressor(
-        labelCol="personal_rating",
-        predictionCol="pred",
-        lossType="squared",
-        maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        minInstancesPerNode=settings.min_leaf,
-        seed=settings.seed,
+    numeric = [*NUMERIC_FEATURES, *extra_features]
+    examples = train.select(
+        F.struct(*GAME_KEY).alias("key"),
+        F.col("personal_rating").alias("target"),
+        (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
+        numbers_of(numeric).alias("numbers"),
+        indicator_names().alias("indicators"),
     )
-    carried, numeric = [*GAME_KEY, "personal_rating"], [*NUMERIC_FEATURES, *extra_features]
-    if weight:
-        learner.setWeightCol(weight)
-        carried.append(weight)
-    entries = train.select(*carried, *numeric, F.explode_outer(indicator_names()).alias("feature"))
-    vocabulary = Vocabulary.of(entries)
-    examples = vocabulary.cells(entries, [*carried, *numeric]).select(
-        *carried, _features(F.col("cells"), vocabulary, numeric).alias("features")
-    )
-    trees = fit(learner, examples, games, GAME_KEY, dense_features=vocabulary.size)
-    return RatingModel(vocabulary, numeric, trees)
+    fitted = boost(examples, numeric, settings, progress)
+    return fitted and RatingModel(fitted[0], fitted[1].table)
 
 
 def predict_ratings(model: RatingModel | None, games: DataFrame) -> DataFrame:
@@ -232,12 +200,3 @@ def explain_recommendations(
 
 def _mean_errors(rating: str) -> list[str]:
     return [f"avg(abs({rating} - pred)) AS mae", f"avg(abs({rating} - baseline)) AS baseline_mae"]
-
-
-def _cell(index: Column, value: Column) -> Column:
-    return F.struct(index.alias("index"), value.cast("double").alias("value"))
-
-
-def _features(cells: Column, vocabulary: Vocabulary, numeric: Sequence[str]) -> Column:
-    numbers = (_cell(F.lit(vocabulary.size + i), F.col(name)) for i, name in enumerate(numeric))
-    return sparse_vector(F.concat(cells, F.array(*numbers)), vocabulary.size + len(numeric))

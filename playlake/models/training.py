@@ -12,25 +12,17 @@ Fitted = TypeVar("Fitted", bound=Model)
 # A learner runs many short passes over its rows. A task should have enough rows to be worth
 # scheduling each time, and few enough to keep them in memory.
 _MIN_TASK_ROWS = 3_000
-_MAX_TASK_VALUES = 50_000_000
-_ROW_VALUES = 200
+_MAX_TASK_ROWS = 250_000
 
 
-def fit(
-    learner: Estimator[Fitted],
-    examples: DataFrame,
-    count: int,
-    keys: Sequence[str],
-    dense_features: int = 0,
-) -> Fitted:
+def fit(learner: Estimator[Fitted], examples: DataFrame, count: int, keys: Sequence[str]) -> Fitted:
     """Fit on `count` examples, laid out by their keys alone so that equal data gives equal models.
 
     A learner reads its input several times before it starts, so the examples are cached meanwhile.
-    Trees keep a bin for every feature of every row, so more `dense_features` mean smaller tasks.
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism
     busy = min(cores, math.ceil(count / _MIN_TASK_ROWS))
-    tasks = max(busy, count * (_ROW_VALUES + dense_features) // _MAX_TASK_VALUES)
+    tasks = max(busy, count // _MAX_TASK_ROWS)
     examples = examples.repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
     try:
         return learner.fit(examples)

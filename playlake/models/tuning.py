@@ -7,7 +7,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.models.rating import Boosting, fit_rating_model
+from playlake.models.boosting import Boosting
+from playlake.models.rating import fit_rating_model
 from playlake.operators.sheets import GAME_KEY
 from playlake.session import concurrently
 

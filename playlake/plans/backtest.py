@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from playlake.lake import Lake
 from playlake.models import rating
+from playlake.models.boosting import Boosting
 from playlake.models.features import prepare_games, train_validation_split
-from playlake.models.rating import TOP, Boosting
+from playlake.models.rating import TOP
 from playlake.operators.sheets import GAME_KEY
 from playlake.plans.refresh import GAMES_DATA, consolidate_tables, refresh_tables
 from playlake.sources.scratch import temporary_copy

@@ -2,13 +2,16 @@
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.lake import Lake
 from playlake.models import rating
+from playlake.models.boosting import Boosting
+from playlake.models.diagnostics import permutation_importance, training_curve
 from playlake.models.features import SEED, prepare_games, train_validation_split
-from playlake.models.rating import Boosting, RatingModel
+from playlake.models.rating import RatingModel
 from playlake.models.tuning import cross_validate
 from playlake.operators.app_matching import DEFAULT_AS_OF
 from playlake.plans.refresh import GAMES_DATA, consolidate_tables, refresh_tables
@@ -18,7 +21,10 @@ from playlake.sources.files import fingerprint
 from playlake.sources.landing import table_path
 from playlake.sources.store import Marks, Replace, TableStore
 
+TRAINING_CURVE = "training_curve"
+FEATURE_EFFECTS = "permutation_importance"
 _MODEL = "rating_model"
+_PROGRESS = "rating_model_progress"
 
 
 def recommend(
@@ -30,6 +36,8 @@ def recommend(
 ) -> RatingModel | None:
     """Learn from the rated games and publish `recommendations`, `model_error` and `top_features`.
 
+    Finished trees are saved in the store's folder, so a run that was stopped goes on from them.
+
     Args:
         games: Rows like those of `games_data`, with `platforms` and `tags` as arrays.
         store: Where to publish.
@@ -41,7 +49,7 @@ def recommend(
         The model, fitted on the training games only; None if there were none.
     """
     games = train_validation_split(prepare_games(games, extra_features), settings.seed)
-    model = rating.fit_rating_model(games.where("split = 'train'"), settings, extra_features)
+    model = _fit_resumably(games, store, settings, extra_features)
     best = rating.top_recommendations(rating.predict_ratings(model, games))
     store.commit(
         Replace("recommendations", best.select("account_id", "rank", "igdb_id", "title", "pred")),
@@ -99,16 +107,45 @@ def split_sheets(spark: SparkSession, landing: str, seed: int = SEED) -> DataFra
 
 
 def train_from_sheets(
-    spark: SparkSession, landing: str, output: str, settings: Boosting = Boosting()
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    settings: Boosting = Boosting(),
+    stop_after: int | None = None,
 ) -> RatingModel | None:
-    """Fit the rating model on the sheets' training games, if there are any, and save it."""
-    games = split_sheets(spark, landing, settings.seed)
-    model = rating.fit_rating_model(games.where("split = 'train'"), settings)
-    if model:
-        save_model(model, TableStore(spark, output))
+    """Fit the rating model on the sheets' training games, save it, and publish `training_curve`.
+
+    Trees are saved as they are finished. After a crash, or after a run that was told to
+    `stop_after` some trees and so published nothing, the next run fits only the others. If the
+    training games or the settings have changed since, it starts anew.
+
+    Returns:
+        The saved model; None if the run stopped, or if there are no training games.
+    """
+    store, games = TableStore(spark, output), split_sheets(spark, landing, settings.seed)
+    if stop_after is not None and stop_after < settings.trees:
+        _fit_resumably(games, store, replace(settings, trees=stop_after))
+        return None
+    if model := _fit_resumably(games, store, settings):
+        save_model(model, store)
+        model = load_model(store)
+    store.commit(Replace(TRAINING_CURVE, training_curve(model, games)))
     return model
 
 
+def explain_saved_model(
+    spark: SparkSession, landing: str, output: str, seed: int = SEED
+) -> TableStore:
+    """Publish `permutation_importance`: which features help the saved model on unseen games.
+
+    `seed` must be the one that it was trained with, so that the same games are unseen.
+    """
+    store = TableStore(spark, output)
+    effects = permutation_importance(load_model(store), split_sheets(spark, landing, seed))
+    store.commit(Replace(FEATURE_EFFECTS, effects))
+    return store
+
+
 def tune_from_sheets(
     spark: SparkSession, landing: str, output: str, base: Boosting = Boosting()
 ) -> TableStore:
@@ -130,7 +167,7 @@ def tune_from_sheets(
     schema = """max_depth int, rate_percent int, scored_rows bigint, cv_mae double,
         baseline_mae double, best boolean"""
     if trials:
-        save_model(rating.fit_rating_model(train, trials[0].settings), store)
+        save_model(_fit_resumably(train, store, trials[0].settings), store)
     store.commit(Replace("tuning", small_frame(spark, rows, schema)))
     return store
 
@@ -148,3 +185,10 @@ def load_model(store: TableStore) -> RatingModel:
     if folder is None:
         raise LookupError(f"No rating model has been saved in {store.folder}")
     return RatingModel.load(store.spark, f"{store.folder}/{folder}")
+
+
+def _fit_resumably(
+    games: DataFrame, store: TableStore, settings: Boosting, extra_features: Sequence[str] = ()
+) -> RatingModel | None:
+    train, progress = games.where("split = 'train'"), f"{store.folder}/{_PROGRESS}"
+    return rating.fit_rating_model(train, settings, extra_features, progress=progress)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.lake import Lake
-from playlake.models import collaborative, features, genres, rating, text
+from playlake.models import collaborative, diagnostics, features, genres, rating, text
+from playlake.models.boosting import Boosting
 from playlake.models.personal import fit_personal_models
 from playlake.models.rating import RatingModel
 from playlake.models.segments import segment_accounts
@@ -103,6 +104,26 @@ def top_features(spark: SparkSession, landing: str) -> DataFrame:
     return rating.top_features(*_fitted(spark, landing))
 
 
+def permutation_importance(spark: SparkSession, landing: str) -> DataFrame:
+    """Which features help the boosted model on unseen games, and which it has only overfitted."""
+    return diagnostics.permutation_importance(*_fitted(spark, landing))
+
+
+def resumable_model_training(spark: SparkSession, landing: str) -> DataFrame:
+    """The saved model's errors tree by tree, after a run that stops halfway and one that goes on."""
+    output = scratch_folder(spark)
+    recommend.train_from_sheets(spark, landing, output, stop_after=Boosting.trees // 2)
+    recommend.train_from_sheets(spark, landing, output)
+    return TableStore(spark, output).read(recommend.TRAINING_CURVE)
+
+
+def early_stopped_training(spark: SparkSession, landing: str) -> DataFrame:
+    """The errors tree by tree of a model that stops once ten trees in a row have not helped."""
+    output = scratch_folder(spark)
+    recommend.train_from_sheets(spark, landing, output, Boosting(patience=10))
+    return TableStore(spark, output).read(recommend.TRAINING_CURVE)
+
+
 def recommend_games(spark: SparkSession, landing: str) -> DataFrame:
     """Each account's 25 most promising unrated games in the sheets."""
     store = recommend.recommend_from_sheets(spark, landing, scratch_folder(spark))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from playlake.lake import Lake
 from playlake.models import features, rating
+from playlake.models.boosting import Boosting
 from playlake.models.personal import fit_personal_models
-from playlake.models.rating import Boosting
 from playlake.operators.sheets import LABEL_COLUMNS, NUMERIC_FEATURES
 from playlake.plans import backtest, recommend
 from playlake.queries import learning
@@ -20,8 +20,8 @@ from playlake.streaming.ratings import GAME_SCORES, score_new_games
 from playlake.streaming.runner import StreamRun
 from tests.support import Landing, Stopped, at, rows, stop_at_commit
 
-# The planted taste is plain enough for a few trees.
-FEW_TREES = Boosting(trees=3, max_depth=2)
+# The planted taste is plain enough for a few trees that take whole steps.
+FEW_TREES = Boosting(trees=3, max_depth=2, learning_rate=1.0)
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +81,8 @@ def test_recommendations_follow_the_planted_taste(spark, folder, output):
 
 def test_every_training_label_reaches_the_learner(games, model):
     labels = {tag for (tags,) in rows(games.where("split = 'train'"), "tags") for tag in tags}
-    assert model.trees.numFeatures == 3 + len(labels) == 3 + 4 + 120
+    assert set(rows(model.vocabulary, "feature")) == {(f"tags_{label}",) for label in labels}
+    assert len(labels) == 4 + 120
 
 
 def test_a_tag_on_one_game_in_two_hundred_is_learned(spark, landing):
@@ -156,15 +157,17 @@ def test_saved_model_scores_a_stream_as_it_scored_the_batch(spark, landing, outp
     assert rows(store.read(GAME_SCORES)) == [(7, 1, "Twice", expected)] * 2
 
 
-def test_tuning_scores_every_training_game_once_and_saves_the_best(spark, folder, output):
-    store = recommend.tune_from_sheets(spark, folder, output, Boosting(trees=2))
+def test_tuning_scores_every_training_game_once_and_saves_the_best(spark, folder, output, games):
+    store = recommend.tune_from_sheets(spark, folder, output, Boosting(trees=8))
     trials = store.read("tuning").toPandas().sort_values(["cv_mae", "max_depth", "rate_percent"])
     assert set(zip(trials.max_depth, trials.rate_percent)) == {(3, 10), (3, 30), (6, 10), (6, 30)}
     assert trials.best.tolist() == [True, False, False, False]
     assert set(trials.scored_rows) == {120} and trials.baseline_mae.nunique() == 1
-    best, saved = trials.iloc[0], recommend.load_model(store).trees
+    best, saved = trials.iloc[0], recommend.load_model(store)
     assert best.cv_mae < 0.6 * best.baseline_mae
-    assert (saved.getMaxDepth(), saved.getStepSize()) == (best.max_depth, best.rate_percent / 100)
+    settings = Boosting(8, int(best.max_depth), best.rate_percent / 100)
+    refitted = rating.fit_rating_model(games.where("split = 'train'"), settings)
+    assert saved.trees.to_json() == refitted.trees.to_json()
 
 
 def test_personal_models_learn_each_accounts_own_taste(games):
@@ -259,11 +262,12 @@ def test_backtest_knows_nothing_of_what_landed_later(spark, landing, output):
     for game, stars in ((0, 10.0), (4, 3.0), (5, None), (7, 10.0)):
         landing.rate(1, game, stars, "05-01")
     folder = landing.deliver()
-    store = backtest.backtest_recommendations(spark, folder, output, at("05-01"), FEW_TREES)
+    store = backtest.backtest_recommendations(spark, folder, output, at("05-01"))
     assert rows(store.read(backtest.BACKTEST).drop("baseline")) == [
-        (1, 4, 3.0, 2.0, 4, 3, True),
-        (1, 7, 10.0, 8.0, 4, 2, True),
+        (1, 4, 3.0, pytest.approx(2, abs=1e-5), 4, 3, True),
+        (1, 7, 10.0, pytest.approx(8, abs=1e-5), 4, 2, True),
     ]
     error = store.read(backtest.BACKTEST_ERROR).first()
-    assert (error.train_rows, error.mae, *error[-3:]) == pytest.approx((32, 0, 2, 1.5, 3.5))
+    reported = (error.train_rows, error.mae, *error[-3:])
+    assert reported == pytest.approx((32, 0, 2, 1.5, 3.5), abs=1e-5)
     assert TableStore(spark, output).tables() == []

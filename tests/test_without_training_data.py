@@ -27,6 +27,8 @@ def folder(tmp_path_factory) -> str:
         learning.recommendation_backtest,
         learning.rating_error_by_label,
         learning.rating_model_tuning,
+        learning.permutation_importance,
+        learning.resumable_model_training,
         learning.personal_rating_models,
         learning.description_rating_model,
         learning.missing_genre_prediction,
