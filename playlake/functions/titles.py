@@ -1,10 +1,14 @@
 """Cleaning, tokenizing and comparing game titles."""
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from playlake.functions.subsequences import common_lengths
+
 # Marks that stores add to titles and that the catalog's search does not expect.
 TRADEMARK_SIGNS = "®™"
 
@@ -19,30 +23,51 @@ def words(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0))
 
 
-def title_similarity(title: Column | str, name: Column | str) -> Column:
+def title_similarity(title: Column | str, name: Column | str, best_only: bool = False) -> Column:
     """A score from 0 to 100: the share of both texts that their longest common subsequence covers.
 
-    It is case-sensitive, counts code points, and is 0 if either text is null or empty.
+    It is case-sensitive, counts code points, and is 0 if either text is null or empty. With
+    `best_only`, a name may get 0 unseen if its length shows that the title has a better one.
     """
-    share = F.try_divide(2 * _common_lengths(title, name), F.length(title) + F.length(name))
-    return F.coalesce(F.rint(100 * share).cast("int"), F.lit(0))
+    return (_contending_scores if best_only else _scores)(title, name)
+
+
+def similarities(titles: pa.Array, names: pa.Array, best_only: bool = False) -> np.ndarray:
+    """The `title_similarity` of a batch of pairs."""
+    titles, names = titles.fill_null(""), names.fill_null("")
+    sizes = np.array([pc.utf8_length(texts).to_numpy() for texts in (titles, names)])
+    totals, common = sizes.sum(axis=0).clip(1), np.zeros(len(titles), np.int32)
+
+    def score(lengths: np.ndarray) -> np.ndarray:
+        return np.rint(100 * (2 * lengths / totals)).astype(np.int32)
+
+    def measure(pairs: np.ndarray) -> np.ndarray:
+        common[pairs] = common_lengths(titles.filter(pairs), names.filter(pairs))
+        return score(common)
+
+    if not best_only:
+        return score(common_lengths(titles, names))
+    # No pair has more in common than its shorter text. Each title's first name and the one with
+    # the highest such bound are scored first, and then only those that could reach their score.
+    title, bounds = titles.dictionary_encode().indices.to_numpy(), score(sizes.min(axis=0))
+    earliness = np.arange(len(titles), 0, -1)
+    promise = bounds.astype(np.int64) << 32 | earliness
+    leading = (earliness == _greatest(earliness, title)) | (promise == _greatest(promise, title))
+    return measure(~leading & (bounds >= _greatest(measure(leading), title)))
+
+
+def _greatest(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each value that is not negative, the greatest of its group."""
+    greatest = np.zeros(len(values), values.dtype)
+    np.maximum.at(greatest, groups, values)
+    return greatest[groups]
 
 
 @F.arrow_udf(IntegerType())
-def _common_lengths(titles: pa.Array, names: pa.Array) -> pa.Array:
-    """Longest common subsequence lengths by the bit-vector method of Crochemore et al. (2001).
+def _scores(titles: pa.Array, names: pa.Array) -> pa.Array:
+    return pa.array(similarities(titles, names))
 
-    The pairs of one title arrive together, so its character positions are worked out once.
-    """
-    lengths, current, positions, all_bits = [], None, {}, 0
-    for title, name in zip(titles.fill_null("").to_pylist(), names.fill_null("").to_pylist()):
-        if title != current:
-            current, positions, all_bits = title, {}, (1 << len(title)) - 1
-            for index, character in enumerate(title):
-                positions[character] = positions.get(character, 0) | 1 << index
-        unmatched = all_bits
-        for places in filter(None, map(positions.get, name)):
-            matches = unmatched & places
-            unmatched = (unmatched + matches) | (unmatched - matches)
-        lengths.append(len(title) - (unmatched & all_bits).bit_count())
-    return pa.array(lengths, pa.int32())
+
+@F.arrow_udf(IntegerType())
+def _contending_scores(titles: pa.Array, names: pa.Array) -> pa.Array:
+    return pa.array(similarities(titles, names, best_only=True))

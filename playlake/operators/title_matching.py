@@ -88,6 +88,12 @@ def best_title_match(scored: DataFrame, min_score: int = 0) -> DataFrame:
     )
 
 
+def choose_candidates(candidates: DataFrame, min_score: int = 0) -> DataFrame:
+    """The `best_title_match`, without scoring the names that their length alone rules out."""
+    score = title_similarity("title", "name", best_only=True)
+    return best_title_match(candidates.withColumn("score", score), min_score)
+
+
 def with_title_match(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """Add the match of each row's title; without candidates it is null and the count 0."""
     return lookup(rows, matches, "title").fillna({"candidate_count": 0})
@@ -97,7 +103,7 @@ def match_by_title(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the best match of each row's title among the results of searching the catalog for it."""
     rows, names = materialize_all(rows, catalog.select("igdb_id", "name"))
     candidates = search_catalog(distinct_titles(rows), names)
-    return with_title_match(rows, best_title_match(score_title_pairs(candidates)))
+    return with_title_match(rows, choose_candidates(candidates))
 
 
 def with_title_game(rows: DataFrame, matches: DataFrame) -> DataFrame:
