@@ -22,9 +22,13 @@ _ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+_ANCHORED = set("h1 h2 h3 h4 h5 h6 section".split())
 
-# Browsers nest elements this deep at most, and make deeper ones siblings.
-_MAX_DEPTH = 512
+# Words in a class, id or role that name an advert. Even an inline element so named gets a path.
+ADVERT_NAMES = frozenset(
+    """ad ads adsense advert advertisement advertising adverts anuncio anzeige promo publicidad
+    publicite sponsor sponsored werbung""".split()
+)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -53,10 +57,12 @@ class TagPath(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Decoded text with single spaces, its path's number, and how many characters are in links."""
+    """Decoded text on one path, the `line` that it is part of, and its visible and linked lengths."""
 
     path: int
+    line: int
     text: str
+    length: int
     linked: int
 
 
@@ -99,12 +105,12 @@ class _Page:
 
     def __init__(self):
         self.elements = [TagPath(0, "", headed=True)]
-        self.blocks: list[tuple[int, str, int]] = []
+        self.blocks: list[tuple] = []
         self._stack = [_Element("", 0, False)]
         self._block_tags = [""]
         self._open = Counter()
         self._pieces: list[str] = []
-        self._linked = 0
+        self._linked = self._line = 0
 
     def add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].unseen:
@@ -113,14 +119,19 @@ class _Page:
                 self._linked += len(self._pieces[-1].strip())
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append((self._stack[-1].holder, text, min(self._linked, len(text))))
+        self._end_path()
+        self._line += 1
+
+    def _end_path(self) -> None:
+        text, holder = "".join(self._pieces), self._stack[-1].holder
+        if length := len(" ".join(text.split())):
+            self.blocks.append((holder, self._line, text, length, min(self._linked, length)))
         self._pieces, self._linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
         if tag not in _BLOCKS and tag != "a" and attributes.endswith("/"):
             return
-        classes, names, hidden = _describe(attributes)
+        classes, names, hidden = _describe(tag, attributes)
         if tag in _BLOCKS:
             self.end_block()
             while self._block_tags[-1] == "p" or self._block_tags[-1] in _ENDED_BY.get(tag, ()):
@@ -133,7 +144,8 @@ class _Page:
         while tag == "h1" and not self.elements[above].headed:
             self.elements[above] = self.elements[above]._replace(headed=True)
             above = self.elements[above].parent
-        if tag in _BLOCKS and len(self._block_tags) <= _MAX_DEPTH:
+        if tag in _BLOCKS or (names & ADVERT_NAMES and tag not in ("html", "body")):
+            self._end_path()
             self.elements.append(TagPath(holder, tag, classes, names))
             holder = len(self.elements) - 1
         hidden = hidden and tag not in ("html", "body")
@@ -150,16 +162,21 @@ class _Page:
                 if tag not in _BLOCKS and not top.unseen:
                     return
                 self._block_tags.pop()
+            if top.holder != self._stack[-2].holder:
+                self._end_path()
             self._open[self._stack.pop().tag] -= 1
             if top.tag == tag:
                 return
 
 
-def _describe(attributes: str) -> tuple[str, frozenset[str], bool]:
+def _describe(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
     """An element's classes, the words that it is named by, and whether its attributes hide it."""
     if not attributes:
         return "", frozenset(), False
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    # Such an id is made from a title, as "related-work" is, and says nothing about the layout.
+    if tag in _ANCHORED and (tag != "section" or not values.get("id", "").isalpha()):
+        values.pop("id", None)
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
     names = frozenset(map(str.lower, _NAME_WORD.findall(named)))

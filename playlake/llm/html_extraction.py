@@ -4,153 +4,213 @@ An article's blocks share a few paths from the root, and those paths have much t
 per block, while menus and notices have little. For each page:
 
 1. Text length, link length and punctuation are added up per path.
-2. They are fused into one score, which is lowered for page furniture and raised beside a headline.
-3. Scores are smoothed along the tree, so that the headings and lists beside a strong path share
-   its score, and along the page, so that a block between strong ones does.
-4. The paths that reach a share of the best score are selected, and their blocks are the text.
+2. They are fused into one score, which the markup's `Hints` move by bounded amounts. The best path
+   is the core of the article, whatever the elements around it are called.
+3. Scores are smoothed along the tree, so that the headings and lists beside the core share its
+   score, and along the page, so that a block between strong ones does.
+4. The paths that reach a share of the core's score are selected, and their blocks are the text.
 
 Pages are independent of each other, so nothing is shuffled.
 """
 
 import re
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.html_blocks import Block, TagPath, read_blocks
+from playlake.llm.html_blocks import ADVERT_NAMES, Block, TagPath, read_blocks
 
-# Elements, and words in a class, id or role, that mark a page's furniture or its article.
-FURNITURE_TAGS = frozenset("aside dialog fieldset footer form menu nav search".split())
-FURNITURE_NAMES = frozenset(
-    """ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply respond share sharing side sidebar signup
-    social sponsor sponsored subscribe toolbar widget""".split()
+# The elements that the HTML standard sets apart from a page's main content.
+LANDMARK_TAGS = frozenset("aside dialog fieldset footer menu nav search".split())
+# Words in a class, id or role that usually name a page's furniture.
+FURNITURE_NAMES = ADVERT_NAMES | frozenset(
+    """alert banner breadcrumb breadcrumbs comentarios comment commentaires comments complementary
+    consent contentinfo cookie cookies copyright dialog disclaimer disqus footer gdpr kommentare
+    login masthead menu modal nav navbar navigation newsletter notice pagination popup related
+    replies respond share sharing sidebar signup social subscribe toolbar widget""".split()
 )
-ARTICLE_TAGS = frozenset("article main".split())
-ARTICLE_NAMES = frozenset("article content entry main post story".split())
-# Words that turn a name into a remark on the layout, as in "has-sidebar".
-LAYOUT_NAMES = frozenset("has layout no with without".split())
+_DIVISIONS = frozenset("div section".split())
+_EXHIBITS = frozenset("blockquote figure pre table".split())
 
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？；：،؛؟।]")
 
-_FURNITURE_WEIGHT = 1e-9
-_ARTICLE_WEIGHT = 100.0
-_HEADLINE_WEIGHT = 5.0
-# What is left of a score for each element that it has to climb out of, and for the page's root.
+# What is left of the core's score after climbing out of an element, and into the page's root.
 _CLIMB_DECAY = 0.5
 _ROOT_DECAY = 0.1
+# A path that borrows nothing from the core counts with this share of its own score.
+_UNAIDED = 0.5
 # How far a block's score moves towards that of the weaker of its two neighbours.
 _NEIGHBOUR_PULL = 0.4
 
 
+@dataclass(frozen=True)
+class Hints:
+    """How far the markup may move a path's score. None of it can rule a path in or out.
+
+    Attributes:
+        landmark: The factor inside a landmark, a page's header or an article within an article.
+        name: The factor inside an element that is named like furniture.
+        factor: What being in an article, and being beside a headline, each add to a factor of 1.
+        credit: What each of those adds to the score itself. A short sentence scores about 20.
+    """
+
+    landmark: float = 0.05
+    name: float = 0.3
+    factor: float = 1.0
+    credit: float = 20.0
+
+
+RATIOS_ALONE = Hints(landmark=1.0, name=1.0, factor=0.0, credit=0.0)
+
+
+class Ratios(NamedTuple):
+    """For each path: its `blocks`, their `prose` outside links, and the two measures below.
+
+    `density` is the geometric mean of the text-to-path and punctuation-to-path ratios. `trust`
+    falls from 1 to 0 as links grow from half of the text to all of it.
+    """
+
+    blocks: np.ndarray
+    prose: np.ndarray
+    density: np.ndarray
+    trust: np.ndarray
+
+    @property
+    def fused(self) -> np.ndarray:
+        return np.sqrt(self.prose * self.density)
+
+
 def extract_main_text(
-    pages: DataFrame, *, html_column: str = "html", output: str = "text", threshold: float = 0.35
+    pages: DataFrame,
+    *,
+    html_column: str = "html",
+    output: str = "text",
+    threshold: float = 0.35,
+    hints: Hints = Hints(),
 ) -> DataFrame:
     """Replace the HTML column by `output`: the page's article, one block to a line.
 
     `threshold` is the share of the best path's score that a path needs. Character references are
     decoded, and white space in a block becomes one space. The whole page is read, however long,
-    cut off or misnested. A null or empty page, or one of furniture alone, gives an empty text.
-    Paths that tie are all taken. Each row is handled alone, so repeated rows stay and no rows give
-    no rows. Other columns pass through, nulls included; one named like `output` is replaced.
+    deep, cut off or misnested. A null or empty page gives an empty text, and so does one with only
+    a little text in landmarks. Paths that tie are all taken. Each row is handled alone, so repeated
+    rows stay and no rows give no rows. Other columns pass through, nulls included; one named like
+    `output` is replaced.
     """
 
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            documents = (page.as_py() or "" for page in batch)
-            yield pa.array(map(partial(main_text, threshold=threshold), documents), pa.string())
+            texts = (main_text(page.as_py() or "", threshold, hints) for page in batch)
+            yield pa.array(texts, pa.string())
 
     text = F.arrow_udf(extract, "string")(F.make_valid_utf8(html_column))
     extracted = pages.withColumn(output, text)
     return extracted if output == html_column else extracted.drop(html_column)
 
 
-def main_text(html: str, threshold: float = 0.35) -> str:
+def main_text(html: str, threshold: float = 0.35, hints: Hints = Hints()) -> str:
     """The selected blocks of one page."""
     paths, blocks = read_blocks(html)
     if not blocks:
         return ""
-    on_path = np.array([block.path for block in blocks])
-    counts = np.maximum(np.bincount(on_path, minlength=len(paths)), 1)
-    length, linked, marks = _path_totals(blocks, on_path, len(paths))
-    weights = _structure_weights(paths)
-    prose = length - linked
-    # A path's amount of prose, times its text-to-path and punctuation-to-path ratios.
-    fused = np.sqrt(prose * np.sqrt(prose / counts * (1 + marks / counts))) * weights
-    fused[_beside_headline(paths)] *= _HEADLINE_WEIGHT
-    # What a path may borrow from others shrinks once links are over half of its text.
-    trust = np.minimum(1, 2 * prose / np.maximum(length, 1)) * (weights > _FURNITURE_WEIGHT)
-    smoothed = _smooth_along_tree(paths, fused, weights) * trust
+    ratios, on_path = path_ratios(paths, blocks), np.array([block.path for block in blocks])
+    own_doubts, doubts, signs = _read_hints(paths, hints)
+    hinted = (ratios.fused + hints.credit * signs) * (1 + hints.factor * signs) * doubts
+    core = int(hinted.argmax())
+    if hinted[core] <= (doubts[core] < hints.name) * threshold * hints.credit:
+        return ""
+
+    loans, allowances = _smooth_along_tree(paths, on_path, ratios, own_doubts, core)
+    smoothed = np.maximum(_UNAIDED * hinted / hinted[core], loans * allowances) * ratios.trust
     along = np.pad(smoothed[on_path], 1)
     beside = along[1:-1] + _NEIGHBOUR_PULL * (np.minimum(along[:-2], along[2:]) - along[1:-1])
-    scores = np.maximum(smoothed, np.bincount(on_path, beside, len(paths)) / counts * trust)
-    selected = (scores > 0) & (scores >= threshold * scores.max())
-    return "\n".join(block.text for block in blocks if selected[block.path])
+    pulled = np.bincount(on_path, beside, len(paths)) / ratios.blocks * allowances * ratios.trust
+    selected = np.maximum(smoothed, pulled) >= threshold * smoothed[core]
+
+    lines = groupby((block for block in blocks if selected[block.path]), lambda block: block.line)
+    texts = (" ".join("".join(block.text for block in parts).split()) for _, parts in lines)
+    return "\n".join(texts)
 
 
-def _path_totals(blocks: list[Block], on_path: np.ndarray, paths: int) -> list[np.ndarray]:
-    """Characters, linked characters and punctuation marks per path."""
-    measures = ((len(text), linked, len(_PUNCTUATION.findall(text))) for _, text, linked in blocks)
-    return [np.bincount(on_path, values, paths) for values in zip(*measures)]
+def path_ratios(paths: list[TagPath], blocks: list[Block]) -> Ratios:
+    """Add up the blocks of each path."""
+    measures = (
+        (block.path, 1, block.length, block.linked, len(_PUNCTUATION.findall(block.text)))
+        for block in blocks
+    )
+    on_path, *columns = zip(*measures)
+    counts, length, linked, marks = (np.bincount(on_path, c, len(paths)) for c in columns)
+    counts, prose = np.maximum(counts, 1), length - linked
+    trust = np.minimum(1, 2 - 2 * linked / np.maximum(length, 1))
+    return Ratios(counts, prose, np.sqrt(prose / counts * (1 + marks / counts)), trust)
 
 
-def _structure_weights(paths: list[TagPath]) -> np.ndarray:
-    """What each path's elements say about it. Furniture holds no article, unless marked `main`.
+def _read_hints(paths: list[TagPath], hints: Hints) -> tuple[list[float], np.ndarray, np.ndarray]:
+    """Each path's own factor, the least one on its way from the root, and its signs of an article.
 
-    Some sites wrap the whole page in one form, so an article in a form is an article too.
+    An element that holds a headline wraps the article, even if it is a form or named like furniture.
     """
-    weights, in_form = [1.0], [False]
-    for parent, tag, _, names, _ in paths[1:]:
-        above = weights[parent]
-        heads_page = (tag == "header" or "header" in names) and above != _ARTICLE_WEIGHT
-        named_furniture = names & FURNITURE_NAMES and not names & LAYOUT_NAMES
-        if tag == "main":
-            weight = _ARTICLE_WEIGHT
-        elif tag in FURNITURE_TAGS or named_furniture or heads_page:
-            weight = _FURNITURE_WEIGHT
-        elif above == _FURNITURE_WEIGHT and not in_form[parent]:
-            weight = above
-        else:
-            weight = _ARTICLE_WEIGHT if tag in ARTICLE_TAGS or names & ARTICLE_NAMES else above
-        weights.append(weight)
-        opens_form = tag == "form" and above != _FURNITURE_WEIGHT
-        plain = tag not in FURNITURE_TAGS and not heads_page
-        in_form.append(not named_furniture and (opens_form or in_form[parent] and plain))
-    return np.array(weights)
-
-
-def _beside_headline(paths: list[TagPath]) -> list[bool]:
-    """The paths that lie directly in a division with a main heading."""
-    divisions = {path.parent for path in paths if path.tag == "h1"} - {0}
-    return [path.parent in divisions and path.tag != "h1" for path in paths]
-
-
-def _smooth_along_tree(paths: list[TagPath], fused: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Let each path lend its score to all in its container, and less of it to those further off.
-
-    Nothing is lent out of an article. Within an `article` element, all is lent in full.
+    own, least, signs, within = [1.0], [1.0], [0], [""]
+    titled = {path.parent for path in paths if path.tag == "h1"} - {0}
+    for parent, tag, _, names, headed in paths[1:]:
+        set_apart = (
+            tag in LANDMARK_TAGS
+            or (tag == "header" and not within[parent])
+            or (not headed and (tag == "form" or tag == within[parent] == "article"))
+        )
+        named = not headed and names & FURNITURE_NAMES
+        own.append(hints.landmark if set_apart else hints.name if named else 1.0)
+        least.append(1.0 if tag == "main" else min(least[parent], own[-1]))
+        within.append(tag if tag in ("article", "main") else within[parent])
+        signs.append((tag == "p") * (bool(within[parent]) + (parent in titled)))
+    return own, np.array(least), np.array(signs)
+
+
+def _smooth_along_tree(
+    paths: list[TagPath], on_path: np.ndarray, ratios: Ratios, doubts: list[float], core: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The share of the core's score that each path borrows, and the least factor on its way there.
+
+    The core lends to all that flows in its container, and less to the containers above. Within an
+    `article`, or else the element that its headline stands in, it lends in full, and out of that
+    nothing. A division with a class of its own borrows only there, only below the headline, and
+    only as far as its blocks are as dense as the core's.
     """
-    in_article = [False]
-    for parent, tag, *_ in paths[1:]:
-        in_article.append(tag == "article" or in_article[parent])
-    lent = [0.0] * len(paths)
-    for path in reversed(range(1, len(paths))):
-        parent, tag, *_ = paths[path]
-        # A paragraph's container is its parent. Any other element holds its own text.
-        if tag != "p":
-            lent[path] = max(lent[path], fused[path])
-        if weights[path] == weights[parent]:
-            decay = 1.0 if in_article[parent] else _CLIMB_DECAY if parent else _ROOT_DECAY
-            lent[parent] = max(lent[parent], fused[path] if tag == "p" else 0.0, decay * lent[path])
-    for path in range(1, len(paths)):
-        parent, tag, *_ = paths[path]
-        # Going down into another division costs as much as climbing out of one.
-        decay = _CLIMB_DECAY if tag in ("div", "td") and not in_article[parent] else 1.0
-        lent[path] = max(lent[path], decay * lent[parent])
-    return np.maximum(fused, lent)
+    above = [core]
+    while above[-1]:
+        above.append(paths[above[-1]].parent)
+    titled = {path.parent for path in paths if path.tag == "h1"} - {0}
+    enclosing = [path for path in above if paths[path].tag == "article"]
+    article = next(iter(enclosing or [path for path in above if path in titled]), len(paths))
+    loans, allowances = np.zeros(len(paths)), np.ones(len(paths))
+    loans[core] = 1
+    for path, parent in zip(above, above[1:]):
+        free = path > article or paths[path].tag == "p"
+        decay = 0 if path == article else 1 if free else _CLIMB_DECAY if parent else _ROOT_DECAY
+        loans[parent] = decay * loans[path]
+
+    inside, foreign = {path: path >= article for path in above}, np.zeros(len(paths), bool)
+    ancestors = set(above)
+    for path, (parent, tag, classes, _, headed) in enumerate(paths):
+        if path not in ancestors:
+            # The cells beside the core's own lay out the page; those of other tables hold data.
+            division = not headed and (tag in _DIVISIONS or (tag == "td" and parent in ancestors))
+            inside[path] = inside[parent]
+            loans[path] = loans[parent] * (inside[path] or not division)
+            allowances[path] = min(allowances[parent], doubts[path])
+            foreign[path] = bool(division and classes) or (foreign[parent] and tag not in _EXHIBITS)
+
+    is_headline = np.array([path.tag == "h1" and inside[at] for at, path in enumerate(paths)])
+    follows = np.bincount(on_path[is_headline[on_path].argmax() :], minlength=len(paths)) > 0
+    likeness = np.minimum(ratios.density / max(ratios.density[core], 1), 1) * follows
+    # The headings and lists of a division go with its densest path.
+    parents, densest = np.array([path.parent for path in paths]), np.zeros(len(paths))
+    np.maximum.at(densest, parents, likeness)
+    likeness = np.maximum(likeness, densest[parents] * foreign[parents])
+    return np.where(foreign, loans * likeness, loans), allowances

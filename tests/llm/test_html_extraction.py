@@ -1,15 +1,18 @@
 """Main-text extraction from pages that are made up for the tests."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from html import unescape
+from xml.etree import ElementTree
+from zlib import crc32
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playlake.llm import queries
-from playlake.llm.html_extraction import extract_main_text, main_text
+from playlake.llm.html_blocks import read_blocks
+from playlake.llm.html_extraction import RATIOS_ALONE, extract_main_text, main_text, path_ratios
 from playlake.session import small_frame
 from tests.llm.corpus import with_clashing_columns
 from tests.support import rows
@@ -17,6 +20,7 @@ from tests.support import rows
 ONE = "The river rose at night, and by morning the town, its market and its mills, stood in water."
 TWO = "Nobody was hurt, the mayor said; but the bridge, built only last year, is shut for weeks."
 ARTICLE = f"<h1>Flood</h1><p>{ONE}</p><h2>After</h2><p>{TWO}</p><ul><li>Boats<li>Pumps</ul>"
+UNTITLED = ARTICLE.replace("h1", "h3")
 EXPECTED = f"Flood\n{ONE}\nAfter\n{TWO}\nBoats\nPumps"
 MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/a>b'>All the news of today</a></li></ul>"
 CHATTER = "<p>I was there, and I must say, with all respect, that this is not how it all went.</p>"
@@ -46,13 +50,69 @@ LAYOUTS = {
         <p class=more><a href=/>Read on</a></p></article>""",
     "heading apart": f"""<article><header><h1>Flood</h1></header><div><div>
         {ARTICLE.removeprefix("<h1>Flood</h1>")}</div></div></article>""",
+    "tagged post": f"""<main><article class="post tag-social-media">{UNTITLED}</article></main>
+        <div>Powered by X.</div>""",
+    "layout class": f"""<div class="site sidebar-right"><article>{UNTITLED}</article></div>
+        <p>All rights reserved.</p>""",
+    "widget": f"""<div class="widget Blog"><div class="post-body">{UNTITLED}</div></div>
+        <div class=credit>Theme by Somebody.</div>""",
+    "sections": f"""<article><h1>Flood</h1><section id=discussion><p>{ONE}</section>
+        <h2 id=related-work>After</h2><section id=side-effects><p>{TWO}</section>
+        <ul><li>Boats<li>Pumps</ul></article>""",
+    "classed parts": f"""<article><h1>Flood</h1><div class=lead><p>{ONE}</div>
+        <div class=rest><h2>After</h2><p>{TWO}</div><ul><li>Boats<li>Pumps</ul>
+        <div class=werbung>Jetzt kaufen</div></article>""",
+    "very deep": f"{'<div>' * 600}<div>{MENU}</div><article>{ARTICLE}</article><footer>{CHATTER}",
 }
 
 
+def scrambled(html: str) -> str:
+    """The page with a meaningless name for every class and id."""
+    names = r"""\b(class|id)=("[^"]*"|[^\s>]+)"""
+    return re.sub(names, lambda found: f"{found[1]}=x{crc32(found[2].encode())}", html)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_only_the_article_is_kept(layout):
+@pytest.mark.parametrize("renamed", [str, scrambled])
+def test_only_the_article_is_kept(layout, renamed):
     head = "<!DOCTYPE html><title>Site</title><style>p{}</style><script>a='</p>x'</script>"
-    assert main_text(f"{head}<body><!-- <p>{ONE} -->{LAYOUTS[layout]}</body>") == EXPECTED
+    assert main_text(f"{head}<body><!-- <p>{ONE} -->{renamed(LAYOUTS[layout])}</body>") == EXPECTED
+
+
+def test_named_adverts_and_comments_inside_the_article_go():
+    inline = ARTICLE.replace("at night,", 'at night, <span class="ad">Buy now!</span>')
+    rest = f"<span class=ad>Sale</span><p class=werbung>{ONE}<div class=kommentare>{CHATTER * 6}"
+    assert main_text(f"<article>{inline}{rest}</article>") == EXPECTED
+
+
+def test_the_ratios_outweigh_what_the_markup_suggests():
+    story = f"<p>{ONE} {TWO}</p>" * 40
+    page = f"<div class=content><p>Welcome.</div><div class=comments>{story}</div>"
+    assert main_text(page) == main_text(f"<aside>{story}") == "\n".join([f"{ONE} {TWO}"] * 40)
+
+
+def test_path_scores_equal_those_of_a_plain_walk():
+    page = f"<div><p>{ONE}</p><p>{TWO}</p><div>{CHATTER * 3}<h2>After</h2></div></div>"
+    texts = defaultdict(list)
+
+    def walk(element, path: str) -> None:
+        texts[path] += filter(None, [element.text])
+        for child in element:
+            walk(child, f"{path}/{child.tag}")
+
+    walk(ElementTree.fromstring(page), "div")
+    expected = [0.0]
+    for blocks in texts.values():
+        text, count = "".join(blocks), max(len(blocks), 1)
+        ratios = len(text) / count * (1 + sum(map(text.count, ".,;")) / count)
+        expected.append((len(text) * ratios**0.5) ** 0.5)
+    assert path_ratios(*read_blocks(page)).fused.tolist() == pytest.approx(expected)
+
+
+def test_the_ratios_alone_find_nearly_every_article(spark, tables):
+    pages = [html or "" for (html,) in rows(queries.read_table(spark, tables, "pages"), "html")]
+    agreeing = sum(main_text(page, hints=RATIOS_ALONE) == main_text(page) for page in pages)
+    assert agreeing >= 0.95 * len(pages)
 
 
 @pytest.mark.parametrize(
