@@ -18,6 +18,9 @@ import numpy as np
 
 NO_SCORE = np.iinfo(np.int64).min
 
+# A score that 64 bits cannot hold is ranked as this one, or as its negative.
+OVERFLOW = np.iinfo(np.int64).max
+
 # Room for rounding, on a sphere of radius 1. A distance near 0 keeps only half of its digits.
 _TOLERANCE = 1e-6
 
@@ -121,7 +124,8 @@ def search_tree(
     floors = np.full(len(queries), floors)
     reach, products = _reach(floors, norms, scale), 0
     # Doubles multiply faster, and are exact for as long as every sum stays below 2^53.
-    kind = np.float64 if scale * norms.max(initial=0) < 2.0**52 else np.int64
+    greatest = scale * norms.max(initial=0)
+    kind = np.float64 if greatest < 2.0**52 else np.int64 if greatest < 2.0**62 else object
     queries = queries.astype(kind)
 
     everyone = np.arange(len(queries))
@@ -136,16 +140,17 @@ def search_tree(
         asking, entries = asking[wanted.any(axis=1)], np.flatnonzero(wanted.any(axis=0))
         if not len(entries):
             continue
-        scores = (queries[asking] @ page.vectors[entries].T.astype(kind)).astype(np.int64)
+        scores = queries[asking] @ page.vectors[entries].T.astype(kind)
         products += scores.size
 
         if len(page.children):
-            distances = _chords(scores / (scale * np.maximum(norms[asking, None], 1)))
+            distances = _chords(scores.astype(float) / (scale * np.maximum(norms[asking, None], 1)))
             for entry, to_entry in zip(entries, distances.T):
                 bounds = to_entry - page.radii[entry]
                 heappush(queue, (bounds.min(), page.children[entry], asking, bounds, to_entry))
             continue
 
+        scores = (scores.clip(-OVERFLOW, OVERFLOW) if kind is object else scores).astype(np.int64)
         ids = np.broadcast_to(page.ids[entries], scores.shape)
         if own_ids is not None:
             scores[ids == own_ids[asking, None]] = NO_SCORE

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from playlake.functions.lists import constant
-from playlake.llm.mtree import NO_SCORE, Page, Root, build_tree, search_tree
+from playlake.llm.mtree import NO_SCORE, OVERFLOW, Page, Root, build_tree, search_tree
 from playlake.skew import spread, top_per_key
 from playlake.sources.scratch import discard, materialize, materialize_and_measure
 
@@ -90,9 +90,9 @@ def build_index(
 ) -> VectorIndex:
     """Index every usable integer vector. The root's routers are chosen among `sample_rows` of them.
 
-    A row takes no part if its id, its vector or a component is null, or if its norm is 2^31 or
-    more, so that scores could overflow. Short and empty vectors are padded with zeros. Of rows that
-    share an id, that with the greatest vector counts. Other columns are ignored.
+    A row takes no part if its id, its vector or a component is null. Short and empty vectors are
+    padded with zeros. Of rows that share an id, that with the greatest vector counts. Other columns
+    are ignored.
     """
     if page_entries < 2:
         raise ValueError("A page must hold two entries at least.")
@@ -142,7 +142,8 @@ def top_inner_products(
     """Each query's k highest scores, or all if fewer: `query_id`, `rank`, `vec_id` and `score`.
 
     Ties go to the smaller id. Queries are usable by the rules of `build_index`; an unusable one
-    gives no rows, and so does an empty index.
+    gives no rows, and so does an empty index. Scores are exact at any size, and an error is raised
+    only if one that belongs in the result does not fit 64 bits.
     """
     root = index.root
 
@@ -176,7 +177,8 @@ def top_inner_products(
     )
     discard(homed)
     best = ranked(nearby.drop("rank").unionByName(ask(further.drop("home"))))
-    return best.selectExpr("id AS query_id", "rank", "vec_id", "score")
+    score = f"IF(abs(score) = {OVERFLOW}L, raise_error('A score overflows 64 bits.'), score) score"
+    return best.selectExpr("id AS query_id", "rank", "vec_id", score)
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -184,7 +186,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
         F.col(id_column).cast("long").alias("id"),
         F.col(vector_column).cast("array<long>").alias("vector"),
     )
-    usable = rows.where(f"id IS NOT NULL AND {_SQUARE} < pow(2, 62)")
+    usable = rows.where("id IS NOT NULL AND NOT exists(vector, x -> x IS NULL)")
     return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from playlake.llm import queries
@@ -92,10 +93,20 @@ def test_odd_rows(spark):
     frame = frame.withColumn("vector", quantize(F.col("floats")))
     index = build_index(frame)
     assert rows(top_inner_products(index, frame.where("vec_id NOT IN (2, 4)"), 5)) == [
-        *((1, 1, 2, 32768), (1, 2, 3, 0), (1, 3, 4, -256)),
-        *((3, 1, 1, 0), (3, 2, 2, 0), (3, 3, 4, 0)),
+        *((1, 1, 10, 65536 * 10**8), (1, 2, 2, 32768), (1, 3, 3, 0), (1, 4, 4, -256)),
+        *((3, 1, 1, 0), (3, 2, 2, 0), (3, 3, 4, 0), (3, 4, 10, 0)),
+        *((10, 1, 1, 65536 * 10**8), (10, 2, 2, 32768 * 10**8), (10, 3, 3, 0), (10, 4, 4, 0)),
     ]
-    itself = top_inner_products(index, frame.where("vec_id = 1"), 1, exclude_own_id=False)
-    assert rows(itself) == [(1, 1, 1, 65537)]
+    itself = top_inner_products(index, frame.where("vec_id = 1"), 2, exclude_own_id=False)
+    assert rows(itself) == [(1, 1, 10, 65536 * 10**8), (1, 2, 1, 65537)]
     assert top_inner_products(index, frame.limit(0), 5).collect() == []
     assert top_inner_products(build_index(frame.limit(0)), frame, 5).collect() == []
+
+
+def test_only_a_score_in_the_result_can_overflow(spark):
+    found = [(1, [2**40, 1]), (2, [-(2**40), 0]), (3, [2**22, 3]), (4, [2**22, 2])]
+    frame = small_frame(spark, found, "vec_id long, vector array<long>")
+    index, query = build_index(frame), frame.where("vec_id = 1")
+    assert rows(top_inner_products(index, query, 2)) == [(1, 1, 3, 2**62 + 3), (1, 2, 4, 2**62 + 2)]
+    with pytest.raises(PySparkException, match="overflows"):
+        top_inner_products(index, query, 3).collect()
