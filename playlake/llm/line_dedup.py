@@ -1,8 +1,8 @@
 """Deleting the later copies of repeated runs of lines, in built-in functions only.
 
 The corpus is read as one sequence of line ids, documents in the order of their ids. Its suffix
-array gives every maximal run of lines that has occurred before, however long, and those runs that
-are long enough are cut out. A run never crosses from one document into the next.
+array gives every maximal run of lines that has occurred before, however long, and those runs are
+cut out. A run never crosses from one document into the next.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,17 +21,18 @@ _LINE_BITS = 27
 def remove_repeated_lines(
     docs: DataFrame,
     *,
-    min_words: int = 50,
-    min_lines: int = 3,
+    min_words: int = 1,
+    min_lines: int = 1,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
     """For every row: `doc_id`, the remaining `text`, `n_lines`, `n_removed` and the deleted `runs`.
 
     A run of lines goes if it has `min_words` words or `min_lines` lines with a word, and the same
-    run starts earlier: in a document with a smaller id, or further up in the same one. Lines end
-    at "\\n" and must be identical. Each of `runs` is maximal, and has its first `line` counted from
-    0, its `length`, and the `source_id` and `source_line` at which it first occurs.
+    run starts earlier: in a document with a smaller id, or further up in the same one. So by default
+    every later copy goes, unless it is blank; raise both numbers to spare short ones. Lines end at
+    "\\n" and must be identical. Each of `runs` is maximal, and has its first `line` counted from 0,
+    its `length`, and the `source_id` and `source_line` at which it first occurs.
 
     A null text stays null and has no lines; an empty one has one empty line. Texts of up to 2^27
     lines are read whole. A null id comes first. Rows equal in id and text are one document, and

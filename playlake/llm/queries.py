@@ -86,7 +86,7 @@ def curriculum_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the runs of 50 words or three lines that have occurred before."""
+    """Every document without the runs of lines that have occurred before, unless they are blank."""
     cleaned = remove_repeated_lines(read_table(spark, folder, "documents"))
     return cleaned.withColumn("n_runs", F.size("runs")).drop("runs")
 

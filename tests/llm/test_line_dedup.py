@@ -33,7 +33,7 @@ def test_query_matches_brute_force(spark, tables):
     docs = queries.read_table(spark, tables, "documents").where("text IS NOT NULL")
     cleaned = queries.deduplicated_lines(spark, tables)
     assert "Python" not in explained(cleaned)
-    expected = brute_force(rows(docs, "doc_id", "text"), 50, 3)
+    expected = brute_force(rows(docs, "doc_id", "text"), 1, 1)
     assert dict(rows(cleaned.where("text IS NOT NULL"), "doc_id", "text")) == expected
 
 
@@ -53,7 +53,8 @@ def test_odd_rows(spark):
         *((6, "c\nd"), (7, "p\nq\nr"), (7, "p\nq\nr"), (8, long), (9, "line 49998\nline 49999\ns")),
         (10, "z\nline 49997\nline 49998\nline 49999"),
     ]
-    found = remove_repeated_lines(with_clashing_columns(documents(spark, pairs))).collect()
+    docs = with_clashing_columns(documents(spark, pairs))
+    found = remove_repeated_lines(docs, min_words=50, min_lines=3).collect()
     assert Counter((*row[:4], *row.runs) for row in found) == Counter(
         [
             *((None, "a\nb\nc", 3, 0), (1, None, 0, 0), (2, "", 1, 0)),
