@@ -9,6 +9,8 @@
    compare tiles by Hamming distance and verify what is near. First each tile meets its neighbour,
    which joins up a large group of near copies in linear time. Then, in the buckets that still span
    several components, the tiles with outsiders meet all the bucket's tiles, so no link is missed.
+   Where those are many, as with pages of one template, the shingles that only one set has are
+   counted first. Two sets differ in all of theirs, which rules out most meetings.
 
 Shingles are compared by 64-bit hashes; nothing else is left to chance.
 """
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from playlake.llm.block_census import BlockCensus
 from playlake.llm.parity_sketch import Similarity
 from playlake.llm.text import id_and_text, text_slices, whole_row
+from playlake.llm.word_cache import buffers
 from playlake.operators.graph import connected_components
 from playlake.skew import broadcast_if_few, lookup, never_broadcast, spread, top_per_key, union_all
 from playlake.sources.scratch import discard, materialize, materialize_and_measure
@@ -79,8 +82,9 @@ def similarity_links(
     texts = id_and_text(docs, id_column, text_column)
     profiles, equal, sets, members = _bucketed(texts, similarity)
     apart = materialize(_in_open_buckets(members.withColumn("component", F.col("doc_id"))))
-    links = _remaining_links(apart, sets, similarity, tile_sets, spanning=False)
-    discard(profiles, sets, members, apart)
+    hopeful = _with_leeway(apart, sets, similarity)
+    links = _remaining_links(hopeful, sets, similarity, tile_sets, spanning=False)
+    discard(profiles, sets, members, apart, hopeful)
     return equal.unionByName(links)
 
 
@@ -181,15 +185,44 @@ def _spanning_links(
         if left["most"] <= tile_sets or left["pairs"] > pairs_left / 2:
             break
         pairs_left = left["pairs"]
-    if left["most"]:
-        links.append(_remaining_links(apart, sets, similarity, tile_sets, spanning=True))
+    if left["most"] > tile_sets:
+        hopeful = _with_leeway(apart, sets, similarity)
+        links.append(_remaining_links(hopeful, sets, similarity, tile_sets, spanning=True))
+        discard(hopeful)
+    elif left["most"]:
+        few = apart.withColumn("leeway", F.lit(0))
+        links.append(_remaining_links(few, sets, similarity, tile_sets, spanning=True))
     discard(apart)
     return links
 
 
+def _with_leeway(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that can still link in their bucket. Linked sets' `leeway`s add up to 0 or more.
+
+    A set's leeway is its share of the difference that a link allows, less its unique shingles.
+    """
+    remaining = sets.join(members.select("node").distinct(), "node", "left_semi")
+    unique = (
+        remaining.mapInArrow(_single_shingles, "node long, shingle long")
+        .groupBy("shingle")
+        .agg(F.expr("IF(count(*) = 1, min(node), NULL) AS node"))
+        .dropna()
+        .groupBy("node")
+        .count()
+    )
+    sizes = remaining.selectExpr("node", "length(shingles) DIV 8 AS size")
+    leeway = f"size * {100 - similarity.percent} - coalesce(count, 0) * {100 + similarity.percent} leeway"
+    leeways = materialize(sizes.join(unique, "node", "left").selectExpr("node", leeway))
+    rated = members.join(leeways, "node")
+    widest = rated.groupBy("bucket").agg(F.max("leeway").alias("widest"))
+    hopeful = materialize(lookup(rated, widest, "bucket").where("leeway + widest >= 0"))
+    discard(leeways)
+    return hopeful
+
+
 def _neighbours(members: DataFrame, tile_sets: int) -> DataFrame:
     """Guests for meetings of each tile with the next one of its family."""
-    tiles = _tiles(members.withColumn("outsider", F.lit(False)), tile_sets)
+    tiles = _tiles(members.withColumns({"outsider": F.lit(False), "leeway": F.lit(0)}), tile_sets)
     own_and_next = F.array_distinct(F.array("slot", (F.col("slot") + 1) % F.col("slots")))
     return tiles.withColumn("table", F.explode(own_and_next)).selectExpr(
         "node", "component", "struct(family, table) AS meeting", "node AS side"
@@ -204,10 +237,11 @@ def _remaining_links(
         _tiles(members, tile_sets).selectExpr("node", "component", "xxhash64(family, slot) AS tile")
     )
     present = members.join(tiles.drop("component"), "node").groupBy("bucket", "tile")
-    present = present.agg(F.bool_or("outsider").alias("outsider"))
-    visitors = present.where("outsider").selectExpr("bucket", "tile AS visitor")
+    present = present.agg(F.bool_or("outsider").alias("outsider"), F.max("leeway").alias("leeway"))
+    visitors = present.where("outsider").selectExpr("bucket", "tile AS visitor", "leeway AS theirs")
     meetings = (
         lookup(present, visitors, "bucket", how="inner")
+        .where("leeway + theirs >= 0")
         .selectExpr("array_sort(array_distinct(array(tile, visitor))) AS meeting")
         .distinct()
         .select("meeting", F.explode("meeting").alias("tile"))
@@ -236,10 +270,12 @@ def _in_open_buckets(members: DataFrame) -> DataFrame:
 def _tiles(members: DataFrame, tile_sets: int) -> DataFrame:
     """Give each set one tile: a `slot` among the `slots` of a `family` of sets with like buckets.
 
-    Outsiders get tiles of their own, so that the tiles of a large component need not meet.
+    Outsiders get tiles of their own, so that the tiles of a large component need not meet. Sets
+    without leeway are kept apart too, by how much they lack, so that theirs need not either.
     """
+    lacking = F.expr("ceil(log2(greatest(1 - min(leeway), 1)))")
     nodes = members.groupBy("node", "component", "seats").agg(
-        F.xxhash64(F.min("anchor"), F.bool_or("outsider")).alias("family")
+        F.xxhash64(F.min("anchor"), F.bool_or("outsider"), lacking).alias("family")
     )
     families = nodes.groupBy("family").agg(F.ceil(F.sum("seats") / tile_sets).alias("slots"))
     return lookup(nodes, families, "family").withColumn("slot", F.pmod(F.xxhash64("node"), "slots"))
@@ -290,6 +326,13 @@ def _sets(similarity: Similarity, batches: Iterator[pa.RecordBatch]):
         yield pa.record_batch({"doc_id": part["doc_id"], "seats": seats, "shingles": shingles})
 
 
+def _single_shingles(batches: Iterator[pa.RecordBatch]):
+    for batch in batches:
+        shingles, offsets = buffers(batch["shingles"], np.int64)
+        nodes = np.repeat(batch["node"].to_numpy(), np.diff(offsets))
+        yield pa.record_batch({"node": nodes, "shingle": shingles})
+
+
 def _sketches(census: BlockCensus, batches: Iterator[pa.RecordBatch]):
     for batch in batches:
         for start in range(0, batch.num_rows, _SETS_SKETCHED_AT_ONCE):

@@ -118,14 +118,30 @@ def test_a_common_passage_alone_leaves_no_candidates(spark):
     assert len(margins) >= 500 and min(margins) > 0
 
 
-def test_a_large_group_across_size_bands_is_joined_up_in_linear_work(spark, monkeypatch):
-    compare, guests = jaccard_join._compare, []
+@pytest.fixture
+def guests(monkeypatch) -> list[int]:
+    """How many whole sets each pass of comparisons shuffles."""
+    compare, counts = jaccard_join._compare, []
 
     def counting(seated, *others, **options):
-        guests.append(seated.count())
+        counts.append(seated.count())
         return compare(seated, *others, **options)
 
     monkeypatch.setattr(jaccard_join, "_compare", counting)
+    return counts
+
+
+def test_pages_of_one_template_are_told_apart_in_linear_work(spark, guests):
+    chance = random.Random(6)
+    template = prose(chance, 200)
+    texts = [f"{template} {prose(chance, 40)}" for _ in range(1200)]
+    texts += [f"{template} {prose(chance, own)}" for own in (28, 36)]
+    found = similarity_components(documents(spark, texts), tile_sets=16)
+    assert rows(found.where("doc_id != component_id"), "doc_id", "component_id") == [(1201, 1200)]
+    assert guests[-1] < 50 and sum(guests) <= 5 * len(texts)
+
+
+def test_a_large_group_across_size_bands_is_joined_up_in_linear_work(spark, guests):
     words = prose(random.Random(5), 140).split()
     texts = [" ".join([*words[: (92, 114, 138)[i % 3]], f"own{i}"]) for i in range(1500)]
     found = similarity_components(documents(spark, texts), tile_sets=16)
