@@ -1,16 +1,17 @@
 """Dated versions of catalog games."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.times import utc_day
 from playlake.operators.catalog import scan_catalog_games
-from playlake.skew import newest
+from playlake.skew import lookup, newest
 from playlake.sources.routing import FETCH_ORDER
 
 # A change in any of these starts a new version.
 TRACKED = ("name", "category", "rating", "total_rating_count")
 
+_VALUES = f"struct({', '.join(TRACKED)}) AS tracked"
 _IN_DAY = "OVER (PARTITION BY igdb_id, day ORDER BY fetched_at)"
 _OVER_DAYS = "OVER (PARTITION BY igdb_id ORDER BY day)"
 
@@ -18,7 +19,26 @@ _OVER_DAYS = "OVER (PARTITION BY igdb_id ORDER BY day)"
 def catalog_observations(responses: DataFrame) -> DataFrame:
     """The `tracked` values of the game in each crawled response."""
     crawls = scan_catalog_games(responses, *FETCH_ORDER)
-    return crawls.selectExpr("igdb_id", *FETCH_ORDER, f"struct({', '.join(TRACKED)}) AS tracked")
+    return crawls.selectExpr("igdb_id", *FETCH_ORDER, _VALUES, "1L AS responses")
+
+
+def observations_before(versions: DataFrame, later: DataFrame, instant: Column) -> DataFrame:
+    """Each stored version that began before an instant, as one observation that counts for all.
+
+    `later` holds the stored observations from that instant on, which its `responses` leave out.
+    """
+    begun = versions.where(F.col("valid_from") < instant)
+    running = begun.where(F.col("valid_to").isNull() | (F.col("valid_to") > instant))
+    since = (
+        lookup(later, running.select("igdb_id", "version", "valid_to"), "igdb_id", how="inner")
+        .where("valid_to IS NULL OR fetched_at < valid_to")
+        .groupBy("igdb_id", "version")
+        .count()
+    )
+    return begun.join(since, ["igdb_id", "version"], "left").selectExpr(
+        *("igdb_id", "valid_from AS fetched_at", "0L AS response_id", _VALUES),
+        "response_count - coalesce(count, 0) AS responses",
+    )
 
 
 def catalog_versions(observations: DataFrame) -> DataFrame:
@@ -54,7 +74,7 @@ def catalog_versions(observations: DataFrame) -> DataFrame:
             F.expr("min_by(tracked, fetched_at) AS tracked"),
             F.expr("min(fetched_at) AS valid_from"),
             F.expr("min(IF(version < own, fetched_at, NULL)) AS valid_to"),
-            F.expr("count_if(version = own) AS response_count"),
+            F.expr("sum(IF(version = own, responses, 0)) AS response_count"),
         )
         .select("igdb_id", "version", "tracked.*", "valid_from", "valid_to", "response_count")
     )

@@ -10,6 +10,11 @@ RATING_KEY = ("account_id", "igdb_id")
 # Of two entries the later one decides or, within one instant, that with the higher id.
 RATING_ORDER = ("rated_at", "rating_id")
 
+# The shape of a game's tree of sums. The state of a running stream depends on it.
+_FAN_OUT = 32
+_LEVELS = 2
+_SUMS = "struct<seen: bigint, standing: bigint, total: double, latest: timestamp>"
+
 
 def rating_entries(log: DataFrame) -> DataFrame:
     """The log's entries, with a null rating for every kind of withdrawal."""
@@ -29,22 +34,43 @@ def current_ratings(log: DataFrame) -> DataFrame:
     )
 
 
-def rating_sums(deciding: DataFrame, *keys: str) -> DataFrame:
-    """Number, sum and latest time of each key's standing ratings, from the deciding entries."""
-    return deciding.groupBy(*keys).agg(
-        F.expr("count(personal_rating) AS rating_count"),
-        F.expr("sum(personal_rating) AS rating_sum"),
-        F.expr("max(IF(personal_rating IS NULL, NULL, rated_at)) AS last_rated_at"),
-    )
-
-
-def summarize_ratings(sums: DataFrame) -> DataFrame:
-    """Number, mean and latest time of each game's ratings, from `rating_sums` of parts of them.
+def running_game_ratings(entries: DataFrame) -> DataFrame:
+    """Number, mean and latest time of each game's standing ratings, of a batch or an update stream.
 
+    A withdrawal can move a game's latest time back, which no running total can follow. So a game's
+    raters are dealt to the leaves of a small tree. A leaf keeps its entries, withdrawals too, and
+    every other node the latest sums of its children. A new entry touches one node on each level.
     A game whose ratings were all withdrawn has a count of 0.
     """
-    return sums.groupBy("igdb_id").agg(
-        F.expr("sum(rating_count) AS rating_count"),
-        F.expr("try_divide(sum(rating_sum), sum(rating_count)) AS mean_rating"),
-        F.expr("max(last_rated_at) AS last_rated_at"),
+    entry = f"struct(account_id, {', '.join(RATING_ORDER)}, personal_rating)"
+    deciding = "NOT entry.account_id <=> get(entries, i + 1).account_id"
+    leaves = (
+        entries.groupBy("igdb_id", F.expr(f"pmod(xxhash64(account_id), {_FAN_OUT**_LEVELS}) node"))
+        .agg(F.expr(f"sort_array(collect_set({entry})) AS entries"))
+        .selectExpr(
+            "*",
+            f"""transform(entries, (entry, i) -> IF({deciding} AND isnotnull(entry.personal_rating),
+                (1L, 1L, entry.personal_rating, entry.rated_at)::{_SUMS},
+                (1L, 0L, 0D, NULL)::{_SUMS})) AS parts""",
+        )
     )
+    nodes = _added_up(leaves)
+    for _ in range(_LEVELS):
+        # Sums begin with the number of entries behind them, so a child's greatest are its latest.
+        latest = ", ".join(f"max(IF(node % {_FAN_OUT} = {i}, sums, NULL))" for i in range(_FAN_OUT))
+        parents = nodes.groupBy("igdb_id", F.expr(f"node DIV {_FAN_OUT} AS parent"))
+        children = parents.agg(F.expr(f"array_compact(array({latest})) AS parts"))
+        nodes = _added_up(children.withColumnRenamed("parent", "node"))
+    return nodes.selectExpr(
+        "igdb_id",
+        "sums.standing AS rating_count",
+        "try_divide(sums.total, sums.standing) AS mean_rating",
+        "sums.latest AS last_rated_at",
+    )
+
+
+def _added_up(nodes: DataFrame) -> DataFrame:
+    both = """a.seen + b.seen, a.standing + b.standing, a.total + b.total,
+        greatest(a.latest, b.latest)"""
+    sums = f"aggregate(parts, (0L, 0L, 0D, NULL)::{_SUMS}, (a, b) -> ({both})::{_SUMS}) AS sums"
+    return nodes.selectExpr("igdb_id", "node", sums)

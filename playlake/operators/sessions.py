@@ -1,54 +1,45 @@
-"""Play sessions: an account's unlocks that follow each other closely."""
+"""Play sessions: an account's unlocks that follow each other closely.
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+Time is cut into spans, and an account's unlocks are first chained within each span. Only the few
+pieces that come close to a span's border can belong to a longer session.
+"""
 
-from playlake.operators.ordering import carry_forward
-from playlake.skew import lookup
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # An unlock this many seconds or more after the one before starts a new session.
 SESSION_GAP = 1800
 
-_SLOTS_PER_SPAN = 1024
+SPAN_SECONDS = 1024 * SESSION_GAP
 
 
-def unlock_slots(events: DataFrame) -> DataFrame:
-    """Summarize distinct events per app and slot of the clock.
+def span_of_unlock() -> Column:
+    return F.expr(f"unlocktime DIV {SPAN_SECONDS} AS span")
 
-    A slot is one gap long, so its events always belong to one session. Summaries of different
-    events can simply be put together.
-    """
-    slot = F.expr(f"unlocktime DIV {SESSION_GAP} AS slot")
-    return events.groupBy("account_id", slot, "steam_appid").agg(
-        F.expr("min(unlocktime) AS first"),
-        F.expr("max(unlocktime) AS last"),
-        F.expr("count(*) AS unlocks"),
+
+def pieces_of_spans(events: DataFrame) -> DataFrame:
+    """Chain all distinct events of each account and `span`, and mark the pieces `at_border`."""
+    alone = events.selectExpr(
+        *("account_id", "span", "unlocktime AS session_start", "unlocktime AS session_end"),
+        *("1L AS unlocks", "array(steam_appid) AS apps"),
     )
+    at_border = f"""session_start % {SPAN_SECONDS} < {SESSION_GAP}
+        OR session_end % {SPAN_SECONDS} > {SPAN_SECONDS - SESSION_GAP} AS at_border"""
+    return chain_pieces(alone, "account_id", "span").selectExpr("*", at_border)
 
 
-def sessions_of_slots(slots: DataFrame) -> DataFrame:
-    """Chain slots into sessions. No task orders more than a span of an account's slots."""
-    # Only the slot just before can be close enough to go on from.
-    bounds = (
-        slots.selectExpr("*", "explode(array(slot, slot + 1)) AS place")
-        .groupBy("account_id", F.expr("place AS slot"))
-        .agg(
-            F.expr("min(IF(place = slot, first, NULL)) AS first"),
-            F.expr("max(IF(place = slot, NULL, last)) AS before"),
-        )
-        .where("first IS NOT NULL")
-        .selectExpr("account_id", "slot", f"IF(first - before < {SESSION_GAP}, NULL, first) start")
-    )
-    span = F.expr(f"slot DIV {_SLOTS_PER_SPAN}")
-    starts = carry_forward(bounds, ["account_id"], ["slot"], span, "start", "earlier").selectExpr(
-        "account_id", "slot", "coalesce(start, earlier) AS session_start"
-    )
+def chain_pieces(pieces: DataFrame, *keys: str) -> DataFrame:
+    """Join up each key's pieces of sessions, which must not overlap, where they follow closely."""
+    in_order = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY session_start)"
     return (
-        lookup(slots, starts, "account_id", "slot", how="inner")
-        .groupBy("account_id", "session_start")
+        pieces.selectExpr("*", f"session_start - lag(session_end) {in_order} AS pause")
+        .selectExpr("*", f"count_if(pause >= {SESSION_GAP}) {in_order} AS session")
+        .groupBy(*keys, "session")
         .agg(
-            F.expr("max(last) AS session_end"),
+            F.expr("min(session_start) AS session_start"),
+            F.expr("max(session_end) AS session_end"),
             F.expr("sum(unlocks) AS unlocks"),
-            F.expr("count(DISTINCT steam_appid) AS apps"),
+            F.expr("array_distinct(flatten(collect_set(apps))) AS apps"),
         )
+        .drop("session")
     )

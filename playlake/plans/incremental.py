@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from playlake.functions.times import utc_day
 from playlake.lake import Lake
 from playlake.operators.app_matching import DEFAULT_AS_OF
-from playlake.operators.history import TRACKED, catalog_observations, catalog_versions
+from playlake.operators.history import (
+    TRACKED,
+    catalog_observations,
+    catalog_versions,
+    observations_before,
+)
 from playlake.operators.pc_store import scan_owned_games
+from playlake.skew import lookup, union_all
 from playlake.sources import routing, schemas
 from playlake.sources.landing import read_landed
 from playlake.sources.routing import FETCH_ORDER
@@ -110,17 +116,28 @@ def library_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def merge_catalog_batch(store: TableStore, raw: DataFrame, marks: Marks | None = None) -> None:
     """Merge raw catalog responses into `catalog_history`.
 
-    The games in the batch get their versions worked out again from all their observations, so a
-    late response can split, extend or renumber versions that are already stored. Only those games'
-    buckets of the observations are read.
+    The games in the batch get their versions worked out again, so a late response can split, extend
+    or renumber versions that are already stored. Up to the batch's earliest fetch the stored
+    versions say all that is needed. Observations are stored in order of time, and only those from
+    that instant on are read.
     """
     responses = routing.read_usable(raw, schemas.CATALOG_GAMES.only(*TRACKED))
     with temporary_copy(store.spark, catalog_observations(responses)) as observed:
-        versions = catalog_versions(store.with_stored(_OBSERVATIONS, observed, "igdb_id"))
-        instant = ["igdb_id", "fetched_at"]
+        known = [observed]
+        if CATALOG_HISTORY in store.tables():
+            (micros,) = observed.selectExpr("unix_micros(min(fetched_at))").first()
+            earliest, games = F.lit(micros).cast("long"), observed.select("igdb_id").distinct()
+            later, versions = (
+                lookup(store.read(table), games, "igdb_id", how="left_semi")
+                for table in (_OBSERVATIONS, CATALOG_HISTORY)
+            )
+            later = later.where(F.col("micros") >= earliest).drop("micros")
+            known += [later, observations_before(versions, later, F.timestamp_micros(earliest))]
+        # Parquet keeps statistics of numbers, but none of timestamps as Spark writes them.
+        timed = observed.withColumn("micros", F.unix_micros("fetched_at")).orderBy("micros")
         store.commit(
-            Upsert(_OBSERVATIONS, observed, instant, order=["response_id"], bucket_by=["igdb_id"]),
-            ReplaceGroups(CATALOG_HISTORY, versions, key=["igdb_id"]),
+            Upsert(_OBSERVATIONS, timed, ["igdb_id", "micros"], order=["response_id"]),
+            ReplaceGroups(CATALOG_HISTORY, catalog_versions(union_all(known)), key=["igdb_id"]),
             marks=marks,
         )
 

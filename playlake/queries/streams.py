@@ -35,7 +35,7 @@ def stream_unlock_feed(spark: SparkSession, landing: str) -> DataFrame:
 
 def stream_unlock_sessions(spark: SparkSession, landing: str) -> DataFrame:
     """Play sessions, reconstructed from unlock times as the polls land."""
-    return _replay(spark, landing, unlocks.track_sessions).read(unlocks.SESSIONS)
+    return unlocks.stored_sessions(_replay(spark, landing, unlocks.track_sessions))
 
 
 def stream_fetch_health(spark: SparkSession, landing: str) -> DataFrame:

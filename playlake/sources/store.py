@@ -4,22 +4,22 @@ Every write goes to a new folder. A small numbered manifest then names the folde
 each table, and creating that one file is the commit. A job that stops early has changed nothing,
 and no published file is ever overwritten or removed. A store has one writer at a time.
 
-A table that is looked up by some columns is written with `bucket_by`. Its folders are partitioned
-by a hash of them, into as many buckets as its first writer had shuffle partitions.
+A large table can be partitioned into shards, some of which a later change replaces. That is Spark's
+dynamic partition overwrite, except that it too takes effect with the commit and removes nothing.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playlake.session import concurrently, shuffle_partitions
-from playlake.skew import lookup, newest, union_all
+from playlake.session import concurrently
+from playlake.skew import lookup, newest
 from playlake.sources.files import Location
 
 # What jobs record about their progress, by name. Values must be fit for JSON.
@@ -30,7 +30,23 @@ Marks = Mapping[str, Any]
 FOLDERS_COMBINED = 32
 
 _VERSION = "_version"
-_BUCKET = "bucket"
+_SHARD = "shard"
+
+# A reader that wants one key of a sharded table reads about one row group of this size.
+ROW_GROUP_BYTES = 16 << 20
+
+
+class Sharding(NamedTuple):
+    """Rows are partitioned into `shards` by a hash of the column `key`, and sorted by it in each.
+
+    The order lets any Parquet reader skip the row groups of other keys by their statistics.
+    """
+
+    key: str
+    shards: int
+
+    def shard(self) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(self.shards)).alias(_SHARD)
 
 
 @dataclass(frozen=True)
@@ -44,6 +60,16 @@ class Replace:
     table: str
     rows: DataFrame
     audit: Callable[[DataFrame], None] | None = None
+    sharding: Sharding | None = None
+
+
+@dataclass(frozen=True)
+class ReplaceShards:
+    """These `shards` of a sharded table become exactly these rows, which must belong to them."""
+
+    table: str
+    rows: DataFrame
+    shards: Collection[int]
 
 
 @dataclass(frozen=True)
@@ -52,7 +78,6 @@ class Append:
 
     table: str
     rows: DataFrame
-    bucket_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -68,19 +93,22 @@ class Upsert:
     key: Sequence[str]
     order: Sequence[str] = ()
     deleted: str = "false"
-    bucket_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class ReplaceGroups:
-    """The rows of each `key` replace all stored rows with that key, however many there were."""
+    """The rows of each `key` replace all stored rows with that key, however many there were.
+
+    Rows for which the SQL `deleted` holds are never read, so one of them can empty a group.
+    """
 
     table: str
     rows: DataFrame
     key: Sequence[str]
+    deleted: str = "false"
 
 
-Change = Replace | Append | Upsert | ReplaceGroups
+Change = Replace | ReplaceShards | Append | Upsert | ReplaceGroups
 
 
 class TableStore:
@@ -95,24 +123,22 @@ class TableStore:
         """The names of the published tables."""
         return sorted(self._latest()["tables"])
 
-    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
-        """The table as last committed. Later commits do not change the returned frame.
-
-        `matching` holds the wanted values of `bucket_by`; only their buckets are read.
-        """
+    def read(self, table: str, shards: Collection[int] | None = None) -> DataFrame:
+        """The table as last committed, or some `shards` of it. Later commits do not change it."""
         entry = self._entry(table)
-        if matching is None:
-            rows = self._scan(entry)
-        else:
-            rows = self._scan(entry | {"folders": self._bucket_folders(entry, matching)})
-            rows = lookup(rows, matching, *matching.columns, how="left_semi")
-        return _merged(rows, entry).where(f"NOT ({entry.get('deleted', 'false')})").drop(_VERSION)
-
-    def with_stored(self, table: str, rows: DataFrame, *bucket_by: str) -> DataFrame:
-        """New `rows` together with the stored rows that equal any of them in `bucket_by`."""
-        if table not in self.tables():
-            return rows
-        return union_all([self.read(table, matching=rows.select(*bucket_by).distinct()), rows])
+        if shards is not None:
+            entry = entry | {"folders": [f for f in entry["folders"] if _shard_of(f) in shards]}
+        rows = _merged(self._scan(entry), entry)
+        return rows.where(f"NOT ({entry.get('deleted', 'false')})").drop(_VERSION)
+
+    def shards_holding(self, keys: DataFrame, tables: Sequence[str]) -> dict[str, set[int]]:
+        """For each of the sharded tables, the shards where rows with these keys belong."""
+        shardings = {table: Sharding(*self._entry(table)["sharding"]) for table in tables}
+        found = {
+            sharding: {shard for (shard,) in keys.select(sharding.shard()).distinct().collect()}
+            for sharding in set(shardings.values())
+        }
+        return {table: found[sharding] for table, sharding in shardings.items()}
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table's files at present."""
@@ -140,11 +166,15 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or never published data, for a retention policy to clear."""
+
+        def inside(folder: str) -> set[str]:
+            return {f"{folder}/{name}" for name in Location(self.spark, folder).subfolders()}
+
         unused = []
         for table in self.tables():
-            names = Location(self.spark, f"{self.folder}/{table}").subfolders()
-            present = {f"{self.folder}/{table}/{name}" for name in names}
-            unused += sorted(present - set(self.folders(table)))
+            used, writes = set(self.folders(table)), inside(f"{self.folder}/{table}")
+            sharded = writes & {folder.rpartition("/")[0] for folder in used}
+            unused += sorted((writes - sharded).union(*map(inside, sharded)) - used)
         return unused
 
     def _write_files(self, rows: DataFrame, path: str) -> None:
@@ -155,29 +185,47 @@ class TableStore:
 
     def _write(self, change: Change, stored: dict | None, version: int) -> dict:
         """Write one change's files and return the table's new manifest entry."""
+        folder = f"{change.table}/{version:08d}-{uuid.uuid4().hex[:8]}"
         if stored is None or isinstance(change, Replace):
-            stored = {"folders": [], "writes": 0}
+            stored = {"folders": [], "writes": 0, "sharding": getattr(change, "sharding", None)}
+        if stored.get("sharding"):
+            entry = self._write_shards(change, stored, folder)
+        else:
+            entry = self._write_folder(change, stored, folder, version)
+        if isinstance(change, Replace) and change.audit:
+            change.audit(self._scan(entry))
+        return entry
+
+    def _write_shards(self, change: Change, stored: dict, folder: str) -> dict:
+        sharding, path = Sharding(*stored["sharding"]), f"{self.folder}/{folder}"
+        rows, kept = change.rows.select("*", sharding.shard()), []
+        if isinstance(change, Replace):
+            # A task gets exactly one shard, and rows that are bucketed so need not even move.
+            rows = rows.repartition(sharding.shards, sharding.key)
+        elif isinstance(change, ReplaceShards):
+            rows = rows.hint("rebalance", _SHARD)
+            kept = [old for old in stored["folders"] if _shard_of(old) not in change.shards]
+        else:
+            raise ValueError(f"{change.table} is sharded, so it or its shards must be replaced.")
+        writer = rows.sortWithinPartitions(_SHARD, sharding.key).write
+        writer.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, partitionBy=_SHARD)
+        written = [f"{folder}/{name}" for name in Location(self.spark, path).subfolders()]
+        return stored | {"schema": change.rows.schema.jsonValue(), "folders": kept + written}
+
+    def _write_folder(self, change: Change, stored: dict, folder: str, version: int) -> dict:
+        if isinstance(change, ReplaceShards):
+            raise ValueError(f"{change.table} has no shards to replace.")
         rows, folders, entry = change.rows, stored["folders"], {"writes": stored["writes"] + 1}
         if isinstance(change, Upsert):
-            entry |= {"order": [*change.order, _VERSION], "deleted": change.deleted}
+            entry["order"] = [*change.order, _VERSION]
         if isinstance(change, Upsert | ReplaceGroups):
-            entry["key"] = list(change.key)
+            entry |= {"key": list(change.key), "deleted": change.deleted}
             rows = rows.selectExpr("*", f"{version}L AS {_VERSION}")
         if absorbed := _folders_absorbed(entry["writes"]):
             recent = self._scan(stored | {"folders": folders[-absorbed:]})
             rows, folders = _merged(recent.unionByName(rows), entry), folders[:-absorbed]
-        folder = f"{change.table}/{version:08d}-{uuid.uuid4().hex[:8]}"
-        if isinstance(change, Append | Upsert) and change.bucket_by:
-            columns, buckets = ", ".join(change.bucket_by), shuffle_partitions(rows.sparkSession)
-            entry["bucket"] = stored.get("bucket", f"pmod(xxhash64({columns}), {buckets})")
-            dealt = rows.withColumn(_BUCKET, F.expr(entry["bucket"])).hint("rebalance", _BUCKET)
-            dealt.write.parquet(f"{self.folder}/{folder}", partitionBy=_BUCKET)
-        else:
-            self._write_files(rows, f"{self.folder}/{folder}")
-        entry |= {"schema": rows.schema.jsonValue(), "folders": [*folders, folder]}
-        if isinstance(change, Replace) and change.audit:
-            change.audit(self._scan(entry))
-        return entry
+        self._write_files(rows, f"{self.folder}/{folder}")
+        return entry | {"schema": rows.schema.jsonValue(), "folders": [*folders, folder]}
 
     def _entry(self, table: str) -> dict:
         entry = self._latest()["tables"].get(table)
@@ -188,13 +236,6 @@ class TableStore:
     def _scan(self, entry: dict) -> DataFrame:
         return self._read_files(self._paths(entry), StructType.fromJson(entry["schema"]))
 
-    def _bucket_folders(self, entry: dict, matching: DataFrame) -> list[str]:
-        """A glob pattern for the wanted buckets of each folder that has any of them."""
-        buckets = matching.selectExpr(entry["bucket"]).distinct().collect()
-        wanted = ",".join(str(bucket) for (bucket,) in buckets)
-        patterns = (f"{folder}/{_BUCKET}={{{wanted}}}" for folder in entry["folders"])
-        return [p for p in patterns if Location(self.spark, f"{self.folder}/{p}").matches_any()]
-
     def _paths(self, entry: dict) -> list[str]:
         return [f"{self.folder}/{folder}" for folder in entry["folders"]]
 
@@ -214,6 +255,10 @@ class TableStore:
         return self._seen
 
 
+def _shard_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _folders_absorbed(writes: int) -> int:
     """How many of a table's latest folders its write with this number takes in."""
     if writes % FOLDERS_COMBINED:

@@ -3,28 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from playlake.operators.ratings import (
-    RATING_KEY,
-    RATING_ORDER,
-    rating_entries,
-    rating_sums,
-    summarize_ratings,
-)
+from playlake.operators.ratings import rating_entries, running_game_ratings
 from playlake.operators.sheets import decode_list_columns, fill_defaults
 from playlake.plans.recommend import load_model
-from playlake.skew import newest
 from playlake.sources import schemas
 from playlake.sources.store import Append, Change, Upsert
 from playlake.streaming.runner import StreamRun
 
 GAME_RATINGS = "game_ratings"
 GAME_SCORES = "game_scores"
-_LATEST_ENTRIES = "latest_rating_entries"
-_SHARD_SUMS = "rating_shard_sums"
-
-# A game's raters are dealt to this many shards. A running job's tables depend on the number.
-_SHARDS = 1024
-_SHARD = ("igdb_id", "shard")
 
 SCORES_SCHEMA = "account_id bigint, igdb_id bigint, title string, pred double"
 
@@ -32,25 +19,14 @@ SCORES_SCHEMA = "account_id bigint, igdb_id bigint, title string, pred double"
 def track_game_ratings(run: StreamRun) -> StreamingQuery:
     """Keep in `game_ratings` the number, mean and latest time of each game's standing ratings.
 
-    Each account's deciding entry is stored, withdrawals too, so that an older entry arriving late
-    loses. A withdrawal can move a game's latest time back, which no running total can follow. So a
-    batch sums up again the shards that it has an entry for, and adds their games' other sums.
+    All that is remembered lies in the stream's keyed state, so a batch reads no stored table.
     """
 
-    def changes(entries: DataFrame) -> list[Change]:
-        known = run.store.with_stored(_LATEST_ENTRIES, entries, *_SHARD)
-        sums = rating_sums(newest(known, [*RATING_KEY, "shard"], RATING_ORDER), *_SHARD)
-        shards = run.store.with_stored(_SHARD_SUMS, sums.selectExpr("*", "true AS new"), "igdb_id")
-        games = summarize_ratings(newest(shards, _SHARD, ["new"]))
-        return [
-            Upsert(_LATEST_ENTRIES, entries, RATING_KEY, RATING_ORDER, bucket_by=_SHARD),
-            Upsert(_SHARD_SUMS, sums, _SHARD, bucket_by=["igdb_id"]),
-            Upsert(GAME_RATINGS, games, key=["igdb_id"], deleted="rating_count = 0"),
-        ]
-
-    entries = rating_entries(run.read(schemas.RATINGS))
-    sharded = entries.selectExpr("*", f"pmod(hash(account_id), {_SHARDS}) AS shard")
-    return run.publish(sharded, GAME_RATINGS, changes)
+    def changes(games: DataFrame) -> list[Change]:
+        return [Upsert(GAME_RATINGS, games, key=["igdb_id"], deleted="rating_count = 0")]
+
+    games = running_game_ratings(rating_entries(run.read(schemas.RATINGS)))
+    return run.publish(games, GAME_RATINGS, changes, mode="update")
 
 
 def score_new_games(run: StreamRun) -> StreamingQuery:

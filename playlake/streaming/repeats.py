@@ -16,8 +16,8 @@ _BATCH_PROPERTY = "streaming.sql.batchId"
 def first_deliveries(rows: DataFrame, *key: str) -> DataFrame:
     """One row per key, in the first batch that has it. Rows with one key must be copies.
 
-    A stream's `dropDuplicates` shuffles every copy, so each task first drops the repeats among its
-    own rows. Narrow the rows before this step.
+    A stream's `dropDuplicates` shuffles every copy, so each task first drops the repeats within
+    each Arrow batch of its rows. Narrow the rows before this step.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

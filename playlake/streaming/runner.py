@@ -29,6 +29,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # This check guards watermarks, and would refuse an aggregation of another's updates.
+    "spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false",
 }
 
 
@@ -67,6 +69,7 @@ class StreamRun:
         changes: Callable[[DataFrame], Sequence[Change]],
         mode: str = "append",
         reread: bool = False,
+        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> StreamingQuery:
         """Start committing the `changes` that each micro-batch of `rows` makes to the store.
 
@@ -80,6 +83,7 @@ class StreamRun:
             mode: The stream's output mode.
             reread: Whether the changes read the batch more than once. It is then written out
                 first, so that its parsing and its state updates still happen only once.
+            prepare: Steps that a stream cannot take, such as windows, to apply to each batch first.
         """
         mark, checkpoint = f"stream/{job}", f"{self.store.folder}/_streams/{job}"
         if self.store.mark(mark) is not None and not Location(self.spark, checkpoint).exists():
@@ -91,6 +95,7 @@ class StreamRun:
             if committed is not None and number <= committed:
                 batch.write.format("noop").mode("append").save()
                 return
+            batch = prepare(batch)
             with temporary_copy(self.spark, batch) if reread else nullcontext(batch) as settled:
                 self.store.commit(*changes(settled), marks={mark: number})
 

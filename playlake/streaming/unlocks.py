@@ -1,21 +1,24 @@
 """Streams of achievement polls: the feed of new unlocks, and play sessions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playlake.operators.pc_store import achievement_elements
-from playlake.operators.sessions import sessions_of_slots, unlock_slots
+from playlake.operators.sessions import chain_pieces, pieces_of_spans, span_of_unlock
+from playlake.skew import lookup
 from playlake.sources import routing, schemas
-from playlake.sources.store import Append, Change, ReplaceGroups, Upsert
-from playlake.streaming.repeats import first_deliveries, sightings
+from playlake.sources.store import Append, Change, ReplaceGroups, TableStore, Upsert
+from playlake.streaming.repeats import sightings
 from playlake.streaming.runner import StreamRun
 
 UNLOCKS = "unlocks"
 UNLOCK_FEED = "unlock_feed"
 SESSIONS = "sessions"
-_SLOTS = "unlock_slots"
+_BORDERS = "session_borders"
 
 _UNLOCK_KEY = ("account_id", "steam_appid", "apiname")
+_SPAN = ("account_id", "span")
 
 
 def publish_unlocks(run: StreamRun) -> StreamingQuery:
@@ -33,25 +36,42 @@ def publish_unlocks(run: StreamRun) -> StreamingQuery:
 
 
 def track_sessions(run: StreamRun) -> StreamingQuery:
-    """Keep each account's play sessions in `sessions`.
+    """Keep each account's play sessions in `sessions`. Read them with `stored_sessions`.
 
     An unlock from years ago can still arrive and join two sessions, so none is ever final and a
-    session window, which needs a watermark, will not do. The stream passes on each event once.
-    A batch adds its events to the stored slot summaries, and chains its accounts' slots again.
+    session window, which needs a watermark, will not do. The stream's state holds the events of
+    each account and span of time, and a batch chains again only the spans that it has events of.
+    Of what is stored it reads just the pieces at the borders of spans, about one in five hundred.
     """
-    dated = _polled_unlocks(run).where("unlocktime IS NOT NULL")
-    event = [*_UNLOCK_KEY, "unlocktime"]
-    events = first_deliveries(dated.select(event), *event)
 
-    def changes(new_events: DataFrame) -> list[Change]:
-        slots = unlock_slots(new_events)
-        sessions = sessions_of_slots(run.store.with_stored(_SLOTS, slots, "account_id"))
+    def changes(pieces: DataFrame) -> list[Change]:
+        borders = known = pieces.where("at_border")
+        if _BORDERS in run.store.tables():
+            accounts, spans = borders.select("account_id"), borders.select(*_SPAN)
+            stored = lookup(run.store.read(_BORDERS), accounts, "account_id", how="left_semi")
+            known = borders.unionByName(stored.join(spans, list(_SPAN), "left_anti"))
+        # An account's sessions at borders make up one group, apart from those of any span.
+        joined = chain_pieces(known, "account_id").selectExpr("*", "-1L span", "false at_border")
         return [
-            Append(_SLOTS, slots, bucket_by=["account_id"]),
-            ReplaceGroups(SESSIONS, sessions, key=["account_id"]),
+            ReplaceGroups(_BORDERS, borders, _SPAN),
+            ReplaceGroups(SESSIONS, pieces.unionByName(joined), _SPAN, deleted="at_border"),
         ]
 
-    return run.publish(events.drop("apiname"), SESSIONS, changes, reread=True)
+    events = (
+        _polled_unlocks(run)
+        .where("unlocktime IS NOT NULL")
+        .groupBy("account_id", span_of_unlock())
+        .agg(F.expr("collect_set(struct(steam_appid, apiname, unlocktime)) AS events"))
+        .selectExpr(*_SPAN, "inline(events)")
+    )
+    return run.publish(events, SESSIONS, changes, "update", reread=True, prepare=pieces_of_spans)
+
+
+def stored_sessions(store: TableStore) -> DataFrame:
+    """Each session's account, first and last time, and its numbers of `unlocks` and `apps`."""
+    return store.read(SESSIONS).selectExpr(
+        "account_id", "session_start", "session_end", "unlocks", "bigint(size(apps)) AS apps"
+    )
 
 
 def _polled_unlocks(run: StreamRun) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from playlake.session import session_settings
 from playlake.sources import schemas
 from playlake.sources.files import Location
 from playlake.sources.store import TableStore
@@ -193,14 +194,27 @@ def stop_at_commit(number: int, published: bool = False):
         yield
 
 
+@contextmanager
+def committed_rows() -> Iterator[dict[str, DataFrame]]:
+    """Note the frame behind the latest change that a block commits to each table."""
+    commit, frames = TableStore.commit, {}
+
+    def noting(store: TableStore, *changes, marks=None) -> None:
+        frames.update({change.table: change.rows for change in changes})
+        commit(store, *changes, marks=marks)
+
+    with patch.object(TableStore, "commit", noting):
+        yield frames
+
+
 @contextmanager
 def stored_rows_read() -> Iterator[list[int]]:
-    """Note how many rows the files hold that each lookup of a stored table opens in a block."""
+    """Note how many rows the files hold that each read of a stored table opens in a block."""
     read, sizes = TableStore.read, []
 
-    def counting(store: TableStore, table: str, matching: DataFrame | None = None) -> DataFrame:
-        found = read(store, table, matching)
-        files = (urlparse(file).path for file in found.inputFiles() if f"/{table}/" in file)
+    def counting(store: TableStore, *arguments) -> DataFrame:
+        found = read(store, *arguments)
+        files = (urlparse(file).path for file in found.inputFiles())
         sizes.append(sum(pq.read_metadata(file).num_rows for file in files))
         return found
 
@@ -208,6 +222,20 @@ def stored_rows_read() -> Iterator[list[int]]:
         yield sizes
 
 
+def rows_scanned(result: DataFrame, folder: str = "") -> int:
+    """How many rows the query's scans of files below `folder` yield, before any filter."""
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result = result.select("*")
+        result.toArrow()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(
+        leaf.metrics().apply("numOutputRows").value()
+        for leaf in map(leaves.apply, range(leaves.size()))
+        if leaf.nodeName().startswith("Scan parquet")
+        and folder in leaf.relation().location().rootPaths().toString()
+    )
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows as sorted tuples, nulls first and timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -225,9 +253,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
 
 
-def explained(result: DataFrame) -> str:
+def explained(result: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        result.explain()
+        result.explain(mode)
     return text.getvalue()
 
 

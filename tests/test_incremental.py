@@ -1,13 +1,17 @@
 """Merging batches into stored tables."""
 
+from contextlib import nullcontext
+from itertools import product
+
 import pytest
 
 from playlake.plans import incremental
 from playlake.session import small_frame
 from playlake.sources import schemas
 from playlake.sources.landing import read_landed
+from playlake.sources.scratch import materialize
 from playlake.sources.store import TableStore
-from tests.support import Stopped, at, rows, stop_at_commit, stored_rows_read
+from tests.support import Stopped, at, committed_rows, rows, rows_scanned, stop_at_commit
 
 
 def test_library_merge_resumes_at_the_first_unmerged_month(spark, landing, output):
@@ -59,16 +63,25 @@ def test_late_crawls_correct_stored_versions(spark, landing, output):
     ]
 
 
-def test_one_crawl_reads_only_its_games_bucket(spark, landing, output):
-    for game in range(400):
-        landing.game(game, "Old")
-    incremental.merge_catalog(spark, landing.deliver(), output)
-    landing.game(7, "New", "02-01")
-    with stored_rows_read() as sizes:
+def test_a_crawl_of_every_game_reads_only_the_observations_since_its_first(
+    spark, landing, output, monkeypatch
+):
+    for game, day in product(range(200), range(1, 31)):
+        landing.game(game, "Old", f"01-{day:02d}")
+    for game in range(200):
+        landing.game(game, "Old", "02-10")
+        landing.game(game, "New" if game == 7 else "Old", "02-05", landed="03-01")
+    monkeypatch.setattr(incremental, "temporary_copy", lambda _, own: nullcontext(materialize(own)))
+    with committed_rows() as frames:
         store = incremental.merge_catalog(spark, landing.deliver(), output)
-    assert 0 < sum(sizes) < 150
-    versions = store.read(incremental.CATALOG_HISTORY).where("igdb_id = 7")
-    assert rows(versions, "version", "name") == [(1, "Old"), (2, "New")]
+    assert 0 < rows_scanned(frames[incremental.CATALOG_HISTORY], "/catalog_observations/") < 1000
+    versions = store.read(incremental.CATALOG_HISTORY).where("igdb_id IN (7, 8)")
+    assert rows(versions, "igdb_id", "version", "name", "response_count") == [
+        (7, 1, "Old", 30),
+        (7, 2, "New", 1),
+        (7, 3, "Old", 1),
+        (8, 1, "Old", 32),
+    ]
 
 
 def test_changed_matches_are_reported_once(spark, output):

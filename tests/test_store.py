@@ -11,7 +11,15 @@ from playlake.session import small_frame
 from playlake.sources import named_folders, scratch
 from playlake.sources.files import Location, OwnFolder, fingerprint
 from playlake.sources.named_folders import NamedFolders
-from playlake.sources.store import Append, Replace, ReplaceGroups, TableStore, Upsert
+from playlake.sources.store import (
+    Append,
+    Replace,
+    ReplaceGroups,
+    ReplaceShards,
+    Sharding,
+    TableStore,
+    Upsert,
+)
 from tests.support import Stopped, rows
 
 
@@ -73,12 +81,23 @@ def test_changes_hold_when_folders_are_combined(store, frame, monkeypatch):
     assert {len(store.folders(table)) for table in store.tables()} == {2}
 
 
-def test_bucketed_table_is_looked_up_after_its_folders_are_combined(store, frame, monkeypatch):
-    monkeypatch.setattr("playlake.sources.store.FOLDERS_COMBINED", 2)
-    for batch, expected in (([], []), ([(1, 1), (2, 1)], [(1, 1)]), ([(1, 2), (3, 2)], [(1, 2)])):
-        store.commit(Upsert("t", frame(*batch), ["id"], bucket_by=["id"]))
-        assert rows(store.read("t", matching=frame((1, 0), (9, 0)).select("id"))) == expected
-    assert rows(store.read("t")) == [(1, 2), (2, 1), (3, 2)]
+def test_replaced_shards_may_become_empty_and_the_others_keep_their_files(store, frame):
+    store.commit(Replace("t", frame(*((i, 0) for i in range(40))), sharding=Sharding("id", 8)))
+    before, shards = store.folders("t"), store.shards_holding(frame((1, 0), (2, 0)), ["t"])["t"]
+    untouched = set(rows(store.read("t"))) - set(rows(store.read("t", shards)))
+    store.commit(ReplaceShards("t", frame((1, 9)), shards))
+    assert rows(store.read("t")) == sorted({(1, 9), *untouched}) and len(untouched) < 39
+    assert sorted(set(before) - set(store.folders("t"))) == store.unused_folders()
+    assert len(store.unused_folders()) == len(shards) == 2
+    for misfit in (Append("t", frame()), ReplaceShards("other", frame(), shards)):
+        with pytest.raises(ValueError):
+            store.commit(misfit)
+
+
+def test_a_deleted_row_empties_its_group(store, frame):
+    for batch in ([(1, 1), (1, 2), (2, 1)], [(1, None)]):
+        store.commit(ReplaceGroups("t", frame(*batch), ["id"], deleted="value IS NULL"))
+    assert rows(store.read("t")) == [(2, 1)]
 
 
 def test_failed_write_leaves_the_named_folders_as_they_were(spark, output, frame):
@@ -143,6 +162,11 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_bucketed_copy_leaves_no_table_in_the_catalog(spark):
+    assert scratch.materialize_bucketed(spark.range(9), 2, "id").count() == 9
+    assert spark.catalog.listTables() == []
+
+
 def test_temporary_copy_removes_only_itself(spark):
     shared = Path(scratch.shared_folder(spark))
     before = set(shared.iterdir())

@@ -1,13 +1,14 @@
 """Streams reach the same tables through late and repeated rows, failures and restarts."""
 
 import os
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playlake.operators.sessions import SPAN_SECONDS
 from playlake.plans.incremental import stored_owned_games
-from playlake.session import session_settings
 from playlake.sources.store import TableStore
 from playlake.streaming import console, health, pc_store, ratings, unlocks
 from playlake.streaming.repeats import first_deliveries
@@ -79,10 +80,10 @@ def test_late_unlock_joins_two_sessions(landing, catch_up):
     landing.achievements(1, 10, ("a", 1, 1000), ("b", 1, 4000), ("c", 1, 5800))
     landing.achievements(2, 10, ("a", 1, 1000))
     store = catch_up(unlocks.track_sessions, failing=True)
-    assert store.read(unlocks.SESSIONS).count() == 4
+    assert unlocks.stored_sessions(store).count() == 4
     landing.achievements(1, 10, ("a", 1, 1000), ("d", 1, 1001))
     landing.achievements(1, 20, ("a", 1, 2500), ("b", 1, 0))
-    assert rows(catch_up(unlocks.track_sessions).read(unlocks.SESSIONS)) == [
+    assert rows(unlocks.stored_sessions(catch_up(unlocks.track_sessions))) == [
         (1, 1000, 4000, 4, 2),
         (1, 5800, 5800, 1, 1),
         (2, 1000, 1000, 1, 1),
@@ -141,30 +142,42 @@ def test_withdrawal_beats_an_older_rating_that_arrives_late(landing, catch_up):
     assert rows(store.read(ratings.GAME_RATINGS)) == [(10, 1, 4.0, at("01-01"))]
 
 
-def test_one_rating_of_the_top_game_reads_little_of_the_history(spark, landing, catch_up):
-    for account in range(1, 2001):
+def test_a_batch_of_ratings_reads_nothing_of_the_history(landing, catch_up):
+    for account in range(1, 20_001):
         landing.rate(account, 0 if account % 2 else account, 4.0)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
-        catch_up(ratings.track_game_ratings)
-    landing.rate(1, 0, 9.0, "02-01")
+    catch_up(ratings.track_game_ratings)
+    for account in range(1, 1001):
+        landing.rate(account, *((0, 9.0) if account % 2 else (account, None)), "02-01")
     with stored_rows_read() as sizes:
         store = catch_up(ratings.track_game_ratings)
-    entries, sums = sizes
-    assert 0 < entries < 200 and sums < 800
-    top_game = store.read(ratings.GAME_RATINGS).where("igdb_id = 0")
-    assert rows(top_game) == [(0, 1000, 4.005, at("02-01"))]
+    games = rows(store.read(ratings.GAME_RATINGS))
+    assert sizes == [] and len(games) == 9501
+    assert games[:2] == [(0, 10_000, 4.25, at("02-01")), (1002, 1, 4.0, at("01-10"))]
 
 
-def test_one_unlock_reads_only_its_accounts_bucket(landing, catch_up):
-    for account in range(400):
-        landing.achievements(account, 10, ("a", 1, 1024 * 1800 - 1))
+def test_a_batch_of_unlocks_reads_only_the_pieces_at_borders(landing, catch_up):
+    chance = random.Random(1)
+    for account in range(1, 1001):
+        history = [(f"old {i}", 1, chance.randrange(10**8, 10**9)) for i in range(30)]
+        landing.achievements(account, 10, *history)
+    landing.achievements(0, 10, ("a", 1, SPAN_SECONDS - 2000), ("b", 1, SPAN_SECONDS + 100))
     catch_up(unlocks.track_sessions)
-    landing.achievements(7, 10, ("b", 1, 1024 * 1800))
+    for account in range(1001):
+        landing.achievements(account, 20, ("new", 1, SPAN_SECONDS - 1000))
     with stored_rows_read() as sizes:
         store = catch_up(unlocks.track_sessions)
     assert 0 < sum(sizes) < 150
-    own = store.read(unlocks.SESSIONS).where("account_id = 7")
-    assert rows(own, "session_start", "unlocks") == [(1024 * 1800 - 1, 2)]
+    own = unlocks.stored_sessions(store).where("account_id = 0")
+    assert rows(own) == [(0, SPAN_SECONDS - 2000, SPAN_SECONDS + 100, 3, 2)]
+
+
+def test_a_session_can_run_through_whole_spans(landing, catch_up):
+    times = range(SPAN_SECONDS - 1799, 3 * SPAN_SECONDS + 5000, 1799)
+    landing.achievements(1, 10, *((str(time), 1, time) for time in (*times, times[-1] + 1800)))
+    assert rows(unlocks.stored_sessions(catch_up(unlocks.track_sessions))) == [
+        (1, times[0], times[-1], len(times), 1),
+        (1, times[-1] + 1800, times[-1] + 1800, 1, 1),
+    ]
 
 
 def test_copies_are_merged_before_they_reach_the_state(spark, tmp_path):
