@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from playlake.functions.labels import normalize_labels
 from playlake.functions.markup import element_texts
+from playlake.skew import newest, probably_among
+from playlake.sources.routing import FETCH_ORDER
 
 # The elements that hold each part of a store page: tag and exact class.
 PAGE_PARTS = {
@@ -17,6 +19,18 @@ _WHOLE_NUMBER = r"(?U)(?<!\S)[0-9]++(?!\S)"
 _OUTER_SPACE = r"(?U)^\s++|(?<!\s)\s++\z"
 
 
+def current_store_pages(responses: DataFrame) -> DataFrame:
+    """What the newest of each app's usable responses says. No HTML is ever shuffled.
+
+    The newest are chosen by their ids and times alone. A filter of those ids then spares nearly all
+    older pages from being read, and what is extracted from the few that pass is dropped at the end.
+    """
+    current = newest(responses.select("steam_appid", *FETCH_ORDER), ["steam_appid"], FETCH_ORDER)
+    likely = probably_among(responses, current.select("response_id"))
+    pages = extract_store_pages(likely, *FETCH_ORDER)
+    return newest(pages, ["steam_appid"], FETCH_ORDER).drop(*FETCH_ORDER)
+
+
 def extract_store_pages(responses: DataFrame, *keep: str) -> DataFrame:
     """Read each page once into four review columns, `short_description` and `tags`."""
     texts = responses.select("steam_appid", *keep, element_texts("content", PAGE_PARTS).alias("t"))

@@ -41,6 +41,22 @@ def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else never_broadcast(rows)
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that equal some row of `wanted` in all its columns, and a few others, unshuffled.
+
+    `wanted` may be of any size. Only a Bloom filter of it is broadcast, in which a key sets four
+    bits of one word. The filter has MAX_BROADCAST_ROWS words at most; with ten million keys it
+    lets through one other row in twenty, and with more it lets through more.
+    """
+    draws = [f"xxhash64({seed}, {', '.join(wanted.columns)})" for seed in range(2)]
+    word = F.expr(f"pmod({draws[0]}, {MAX_BROADCAST_ROWS})")
+    places = (f"int(shiftright({draws[1]}, {shift}) & 63)" for shift in range(0, 24, 6))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make the next join of these rows shuffle both sides.
 
