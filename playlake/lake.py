@@ -3,9 +3,10 @@
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.functions.titles import clean_title
 from playlake.operators import (
     app_matching,
     catalog,
@@ -18,11 +19,18 @@ from playlake.operators import (
 )
 from playlake.operators.sheets import decode_list_columns
 from playlake.session import concurrently
-from playlake.skew import MAX_BROADCAST_ROWS
+from playlake.skew import probably_among
 from playlake.sources import routing, schemas
-from playlake.sources.landing import read_for_parsing, read_landed
+from playlake.sources.accounts import ChosenAccounts
+from playlake.sources.files import Location
+from playlake.sources.landing import read_for_parsing, read_landed, table_path
 from playlake.sources.schemas import Source
-from playlake.sources.scratch import materialize, materialize_and_measure
+from playlake.sources.scratch import materialize, materialize_all, materialize_bucketed
+
+# Accounts are dealt to a bucket for every so many bytes of their landed responses.
+_BUCKET_BYTES = 256 << 20
+_FEWEST_BUCKETS = 4
+_MOST_BUCKETS = 1 << 16
 
 
 class Lake:
@@ -35,6 +43,7 @@ class Lake:
             The frames then lack the columns that come from the fields left out.
         landed_before: Leave out responses and ratings that arrived at or after this instant.
         as_of: The release date assumed for undated games, in epoch seconds.
+        accounts: Leave out other accounts' responses, and the pages and searches for their games.
     """
 
     def __init__(
@@ -44,11 +53,13 @@ class Lake:
         *readings: Source,
         landed_before: datetime | None = None,
         as_of: int = app_matching.DEFAULT_AS_OF,
+        accounts: ChosenAccounts | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.landed_before = landed_before
         self.as_of = as_of
+        self.accounts = accounts
         self._readings = {source.name: source for source in readings}
         self._staged: dict[str, DataFrame] = {}
 
@@ -57,12 +68,40 @@ class Lake:
         """A lake whose `readings` are parsed now, side by side, into scratch tables.
 
         This pays off for a job that runs several actions on them. A single query shares its
-        parsing anyway.
+        parsing anyway. What belongs to accounts is bucketed by account, so under `joins_by_account`
+        it is never shuffled again. Only current responses are, so however often an account was
+        crawled, it has no more rows in its bucket than it has games.
         """
         lake = cls(spark, folder, *readings, **options)
-        concurrently(spark, lake._stage, readings)
+        # The pages and searches of chosen accounts are known only once their games are.
+        later = [s for s in readings if lake.accounts and s.request and not s.is_per_account]
+        concurrently(spark, lake._stage, [source for source in readings if source not in later])
+        concurrently(spark, lake._stage, later)
         return lake
 
+    def stage_matches(self) -> None:
+        """Work out `app_matches` and `title_matches` now.
+
+        Spark then knows their sizes. If it can broadcast them, accounts' rows need not move.
+        """
+        self.app_matches, self.title_matches = materialize_all(self.app_matches, self.title_matches)
+
+    @cached_property
+    def buckets(self) -> int:
+        """How many buckets the accounts of the lake's `readings` are dealt to."""
+        own = (source for source in self._readings.values() if source.is_per_account)
+        size = sum(Location(self.spark, table_path(self.folder, s)).usage().bytes for s in own)
+        most = min(self.accounts.count, _MOST_BUCKETS) if self.accounts else _MOST_BUCKETS
+        return max(min(size // _BUCKET_BYTES, most), _FEWEST_BUCKETS)
+
+    def by_account(self, rows: DataFrame) -> DataFrame:
+        """The rows partitioned like the buckets. Spark skips the shuffle if they are already."""
+        return rows.repartition(self.buckets, "account_id")
+
+    def bucketed(self, rows: DataFrame) -> DataFrame:
+        """A scratch copy of the rows that is bucketed by account."""
+        return materialize_bucketed(self.by_account(rows), self.buckets, "account_id")
+
     def routed(self, source: Source) -> DataFrame:
         """Every delivered row with its route."""
         return routing.route_responses(self._raw(source), self._reading(source))
@@ -80,7 +119,10 @@ class Lake:
     def rejects(self, source: Source) -> DataFrame:
         """Each failed response once, as the quarantine holds it."""
         if source.name in self._staged:
-            return routing.quarantine_rows(self._staged[source.name], source)
+            staged = self._staged[source.name]
+            if source.is_per_account:
+                staged = staged.withColumn("account_id", F.col("requester"))
+            return routing.quarantine_rows(staged, source)
         return routing.quarantine_rows(self.routed(source), source).distinct()
 
     @cached_property
@@ -116,7 +158,11 @@ class Lake:
     @cached_property
     def store_pages(self) -> DataFrame:
         """The reviews, description and tags on each app's current page."""
-        return store_pages.extract_store_pages(self.current(schemas.STORE_PAGES))
+        return self.store_pages_where("true")
+
+    def store_pages_where(self, apps: Column | str) -> DataFrame:
+        """The `store_pages` of the apps for which a condition on `steam_appid` holds."""
+        return store_pages.current_store_pages(self.usable(schemas.STORE_PAGES).where(apps))
 
     @cached_property
     def app_tags(self) -> DataFrame:
@@ -170,16 +216,20 @@ class Lake:
         return title_matching.distinct_titles(self.played_titles)
 
     @cached_property
-    def title_scores(self) -> DataFrame:
-        """Each console title scored against the games that its search returned."""
+    def title_candidates(self) -> DataFrame:
+        """Each console title with the games that its search returned."""
         searches = self.current(schemas.TITLE_SEARCHES)
-        candidates = title_matching.landed_candidates(self.console_titles, searches)
-        return title_matching.score_title_pairs(candidates)
+        return title_matching.landed_candidates(self.console_titles, searches)
+
+    @cached_property
+    def title_scores(self) -> DataFrame:
+        """Each console title scored against its candidates."""
+        return title_matching.score_title_pairs(self.title_candidates)
 
     @cached_property
     def title_matches(self) -> DataFrame:
         """The game of every console title whose search found any."""
-        return title_matching.best_title_match(self.title_scores)
+        return title_matching.choose_candidates(self.title_candidates)
 
     @cached_property
     def sound_library_rows(self) -> DataFrame:
@@ -243,7 +293,19 @@ class Lake:
 
     def _raw(self, source: Source) -> DataFrame:
         read = read_for_parsing if source.is_json else read_landed
-        return self._landed_in_time(read(self.spark, self.folder, source))
+        raw = self._landed_in_time(read(self.spark, self.folder, source))
+        return self._for_accounts(raw, source) if self.accounts else raw
+
+    def _for_accounts(self, raw: DataFrame, source: Source) -> DataFrame:
+        """Drop what the chosen accounts do not need. A crawled record is known only once parsed."""
+        if source.is_per_account:
+            return self.accounts.own(raw)
+        if source.name == schemas.STORE_PAGES.name:
+            return probably_among(raw, self.store_titles.select("steam_appid"))
+        if source.name == schemas.TITLE_SEARCHES.name:
+            texts = self.played_titles.select(clean_title("title").alias("search_text"))
+            return probably_among(raw, texts)
+        return raw
 
     def _landed_in_time(self, rows: DataFrame) -> DataFrame:
         if self.landed_before is None:
@@ -251,18 +313,13 @@ class Lake:
         return rows.where(F.col("landed_at") < self.landed_before)
 
     def _stage(self, source: Source) -> None:
-        if source.is_json:
-            settled = routing.settle_responses(self.routed(source), source)
-            self._staged[source.name] = materialize(settled)
-        else:
-            self.store_pages = materialize(self._pages_read_in_place())
-
-    def _pages_read_in_place(self) -> DataFrame:
-        """`store_pages` without sorting or shuffling HTML, if the current ids can be broadcast."""
-        usable = self.usable(schemas.STORE_PAGES)
-        current = routing.current_responses(usable.drop("content"), schemas.STORE_PAGES)
-        ids, found = materialize_and_measure(current.select("response_id"), pages="count(*)")
-        if found["pages"] > MAX_BROADCAST_ROWS:
-            return self.store_pages
-        pages = usable.join(F.broadcast(ids), "response_id", "left_semi")
-        return store_pages.extract_store_pages(pages).distinct()
+        if not source.is_json:
+            self.store_pages = materialize(self.store_pages)
+            return
+        settled = routing.settle_responses(self.routed(source), source)
+        if source.is_per_account:
+            # An account can have any number of failures, so those are dealt by their own ids.
+            dealt = F.expr("IF(route = 'fail', response_id, account_id)")
+            settled = settled.withColumns({"requester": F.col("account_id"), "account_id": dealt})
+        keep = self.bucketed if source.is_per_account else materialize
+        self._staged[source.name] = keep(settled)

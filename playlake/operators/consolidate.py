@@ -4,10 +4,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.functions.labels import all_labels
-from playlake.skew import lookup, union_all
+from playlake.skew import lookup
+from playlake.sources.accounts import joins_by_account
 from playlake.sources.scratch import materialize_all
 
 
+def merge_platforms(
+    store_rows: DataFrame, console_rows: DataFrame, ratings: DataFrame
+) -> DataFrame:
+    """Each account's play and rating of each game. Inputs bucketed by account are not shuffled.
+
+    The platforms' rows are aggregated directly. Going through the many-to-many crosswalk would
+    count a row's minutes once for every partner it has.
+    """
+    key = ["account_id", "igdb_id"]
+
+    def per_game(rows: DataFrame, ids: str, progress: str) -> DataFrame:
+        # Ratings join each platform, since Spark forgets the partitioning of a full join's result.
+        return (
+            rows.where("igdb_id IS NOT NULL")
+            .groupBy(key)
+            .agg(
+                F.expr(f"{ids} AS ids"),
+                F.expr("sum(playtime) AS minutes"),
+                F.expr("double(max(last_played)) AS latest"),
+                F.expr(f"max({progress}) AS progress"),
+            )
+            .join(ratings.select(*key, "personal_rating"), key, "left")
+        )
+
+    app_set = f"sort_array(collect_set(struct(steam_appid, {_page(store_rows)})))"
+    pc = per_game(store_rows, app_set, "achievement_progress").alias("pc")
+    ps = per_game(console_rows, "min(ps_np_title_id)", "trophy_weighted_progress").alias("ps")
+    return pc.join(ps, key, "full").selectExpr(
+        *key,
+        "coalesce(pc.ids, array()) AS apps",
+        "ps.ids AS ps_np_title_id",
+        "coalesce(pc.minutes + ps.minutes, pc.minutes, ps.minutes) / 60 AS playtime_hours",
+        "greatest(pc.latest, ps.latest) AS last_played",
+        "greatest(pc.progress, ps.progress) AS achievement_progress",
+        "coalesce(pc.personal_rating, ps.personal_rating) AS personal_rating",
+    )
+
+
 def build_games_data(
     store_rows: DataFrame,
     console_rows: DataFrame,
@@ -17,47 +56,23 @@ def build_games_data(
 ) -> DataFrame:
     """Merge resolved library, wishlist and console rows into the rating predictor's input.
 
-    The platforms' rows are aggregated directly. Going through the many-to-many crosswalk would
-    count a row's minutes once for every partner it has. Owners carry only their apps' ids. What
-    the store `pages` and the catalog say is put together once per game and set of apps, and joins
-    them in the last step.
+    Owners carry only their apps' ids. What the store `pages` and the catalog say is put together
+    once per game and set of apps, and joins them in the last step. If accounts have different
+    pages of one app, a column `page` of both the store rows and the pages must tell them apart.
     """
-    key, bundle = ["account_id", "igdb_id"], ["igdb_id", "apps"]
-    apps = store_rows.selectExpr(
-        *key,
-        "steam_appid",
-        "playtime",
-        "double(last_played) AS last_played",
-        "achievement_progress",
-    )
-    titles = console_rows.selectExpr(
-        *key,
-        "ps_np_title_id",
-        "playtime",
-        "last_played",
-        "trophy_weighted_progress AS achievement_progress",
-    )
-    played, pages, games, ratings = materialize_all(
-        union_all([apps, titles])
-        .where("igdb_id IS NOT NULL")
-        .groupBy(*key)
-        .agg(
-            F.expr("sort_array(collect_set(steam_appid)) AS apps"),
-            F.expr("min(ps_np_title_id) AS ps_np_title_id"),
-            F.expr("sum(playtime) / 60 AS playtime_hours"),
-            F.expr("max(last_played) AS last_played"),
-            F.expr("max(achievement_progress) AS achievement_progress"),
-        ),
-        pages.select("steam_appid", "all_reviews_percent", "tags").distinct(),
-        catalog.select(
-            *("igdb_id", "name", "summary", "rating", "platforms"),
-            all_labels("genres", "themes", "keywords").alias("labels"),
-        ),
-        ratings.select(*key, "personal_rating"),
-    )
-    members = played.select(bundle).distinct().withColumn("steam_appid", F.explode_outer("apps"))
+    bundle = ["igdb_id", "apps"]
+    with joins_by_account(store_rows.sparkSession):
+        played, pages, games = materialize_all(
+            merge_platforms(store_rows, console_rows, ratings),
+            pages.selectExpr("steam_appid", _page(pages), "all_reviews_percent", "tags").distinct(),
+            catalog.select(
+                *("igdb_id", "name", "summary", "rating", "platforms"),
+                all_labels("genres", "themes", "keywords").alias("labels"),
+            ),
+        )
+    members = played.select(bundle).distinct().select("*", F.inline_outer("apps"))
     bundles = (
-        lookup(members, pages, "steam_appid")
+        lookup(members, pages, "steam_appid", "page")
         .groupBy(bundle)
         .agg(
             F.expr("max(all_reviews_percent) AS store_percent"),
@@ -67,9 +82,10 @@ def build_games_data(
     described = lookup(bundles, games, "igdb_id").withColumn(
         "tags", F.sort_array(F.array_distinct(all_labels("tags", "labels")))
     )
-    return lookup(played.join(ratings, key, "left"), described, *bundle).selectExpr(
-        *key,
-        "get(apps, 0) AS steam_appid",
+    return lookup(played, described, *bundle).selectExpr(
+        "account_id",
+        "igdb_id",
+        "get(apps, 0).steam_appid AS steam_appid",
         "ps_np_title_id",
         "name AS title",
         "playtime_hours",
@@ -81,3 +97,7 @@ def build_games_data(
         "tags",
         "personal_rating",
     )
+
+
+def _page(rows: DataFrame) -> str:
+    return "page" if "page" in rows.columns else "0 AS page"

@@ -50,8 +50,10 @@ def check_constraints(
             .groupBy("account_id")
             .agg(*(F.expr(f"sum({rule}) AS {rule}") for rule in rules))
         )
+    # Unlike `unpivot`, `stack` lets Spark see that the rows are still partitioned by account.
+    stacked = f"stack({len(rules)}, {', '.join(f'{rule!r}, {rule}' for rule in rules)})"
     return (
-        counts.unpivot("account_id", rules, "rule", "entry_count")
+        counts.selectExpr("account_id", f"{stacked} AS (rule, entry_count)")
         .where("entry_count > 0")
         .select(F.lit(table).alias("table_name"), "*")
     )

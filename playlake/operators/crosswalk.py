@@ -63,6 +63,12 @@ def distinct_game_ids(*mapped: DataFrame) -> DataFrame:
     return ids.where("igdb_id IS NOT NULL").distinct()
 
 
+def count_holders(*mapped: DataFrame) -> DataFrame:
+    """Every game that occurs in any of the frames, with its `account_count`."""
+    pairs = union_all(rows.select("account_id", "igdb_id") for rows in mapped).dropna()
+    return pairs.distinct().groupBy("igdb_id").agg(F.expr("count(*) AS account_count"))
+
+
 def select_mapped_games(catalog: DataFrame, game_ids: DataFrame) -> DataFrame:
     """The catalog rows of the mapped games."""
     return catalog.join(game_ids, "igdb_id", "left_semi")

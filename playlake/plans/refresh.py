@@ -1,7 +1,8 @@
 """Rebuilding the five stored tables, and the consolidated one, from landed responses."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +15,24 @@ from playlake.operators.console import enrich_trophies
 from playlake.operators.consolidate import build_games_data
 from playlake.operators.constraints import require_none, require_unique
 from playlake.operators.title_matching import with_title_game
-from playlake.session import small_frame
+from playlake.session import concurrently, small_frame
 from playlake.skew import union_all
 from playlake.sources import schemas
+from playlake.sources.accounts import joins_by_account
 from playlake.sources.named_folders import NamedFolders
 from playlake.sources.schemas import Source
-from playlake.sources.scratch import materialize_all
-from playlake.sources.store import Marks, Replace, TableStore
+from playlake.sources.store import Marks, Replace, Sharding, TableStore
 
 TABLES = tuple(schemas.STORED_SCHEMAS)
 PUBLISHED = (*TABLES, "rejects", "violations")
 GAMES_DATA = "games_data"
 
+# The tables and reports that are stored in shards by account, and sorted by it.
+BY_ACCOUNT = (
+    *("steam_library", "steam_wishlist", "ps_played_titles", "id_mapping"),
+    *("violations", "apps_without_stats", "title_games"),
+)
+
 MAPPING_SOURCES = (
     schemas.OWNED_TITLES,
     schemas.WISHLIST,
@@ -44,6 +51,15 @@ _SOURCES_OF = {
 }
 
 
+class Rebuilt(NamedTuple):
+    """New `tables` and reports by name, `rejects` by source, and `violations` by table."""
+
+    tables: dict[str, DataFrame]
+    rejects: dict[str, DataFrame]
+    violations: dict[str, DataFrame]
+    sharding: Sharding
+
+
 def refresh_tables(
     spark: SparkSession,
     landing: str,
@@ -58,9 +74,9 @@ def refresh_tables(
 
     Each source is parsed once. Beside the tables go the run's reports: `rejects` (failed
     responses with their bodies), `violations` (accounts left out for breaking a table's rules)
-    and, with the tables they concern, `apps_without_stats`, `unmatched`, `title_games` and
-    `uncatalogued`. Rejects and violations of sources that the run does not read stay as they are.
-    A run that fails leaves the previous tables in place; just start it again.
+    and, with the tables they concern, `apps_without_stats`, `unmatched`, `title_games`,
+    `mapped_games` and `uncatalogued`. Rejects and violations of sources that the run does not read
+    stay as they are. A run that fails leaves the previous tables in place; just start it again.
 
     Args:
         spark: The session.
@@ -73,8 +89,13 @@ def refresh_tables(
         marks: Progress marks to commit together with the tables.
     """
     store = TableStore(spark, output)
-    frames = _refreshed(store, landing, tables, strict, as_of=as_of, landed_before=landed_before)
-    store.commit(*(Replace(name, rows) for name, rows in frames.items()), marks=marks)
+    rebuilt = rebuild(spark, landing, tables, strict, as_of=as_of, landed_before=landed_before)
+    changes = [
+        Replace(name, rows, sharding=rebuilt.sharding if name in BY_ACCOUNT else None)
+        for name, rows in _with_reports(store, rebuilt).items()
+    ]
+    with joins_by_account(spark):
+        store.commit(*changes, marks=marks)
     return store
 
 
@@ -92,25 +113,56 @@ def publish_tables(
     The arguments are those of `refresh_tables`. The reports are `rejects` and `violations`.
     """
     folders = NamedFolders(spark, output)
-    frames = _refreshed(folders, landing, tables, strict, as_of=as_of, landed_before=landed_before)
-    folders.commit(*(Replace(name, rows) for name, rows in frames.items() if name in PUBLISHED))
+    rebuilt = rebuild(spark, landing, tables, strict, as_of=as_of, landed_before=landed_before)
+    frames = _with_reports(folders, rebuilt)
+    with joins_by_account(spark):
+        folders.commit(*(Replace(name, rows) for name, rows in frames.items() if name in PUBLISHED))
     return folders
 
 
-def consolidate_tables(store: TableStore, ratings: DataFrame, marks: Marks | None = None) -> None:
-    """Publish `games_data`, one row per account and game, from the store's refreshed tables.
+def rebuild(
+    spark: SparkSession, landing: str, tables: Sequence[str], strict: bool, **options
+) -> Rebuilt:
+    """Parse what `tables` need of a `Lake` with these options, and plan their new content.
 
-    Console rows find their game by title, because one title id can go by two names.
+    Write the frames under `joins_by_account`. With `strict`, any reject or violation is raised.
     """
-    apps = store.read("steam_library").unionByName(store.read("steam_wishlist"))
-    app_games = store.read("id_mapping").select("steam_appid", "igdb_id").dropna().distinct()
-    games = build_games_data(
-        with_app_game(apps, app_games),
-        with_title_game(store.read("ps_played_titles"), store.read("title_games")),
-        apps,
-        store.read("igdb_data"),
-        ratings,
-    )
+    sources = _sources_for(tables)
+    lake = Lake.staged(spark, landing, *sources, **options)
+    judged = [source for source in sources if source.is_per_account or not lake.accounts]
+    rejects = {source.name: lake.rejects(source) for source in judged}
+    violations = _violations(lake, set(rejects))
+    if strict:
+        require_none(union_all(rejects.values()).drop("body"), "Some responses failed")
+        require_none(union_all(violations.values()), "Some accounts break a table's rules")
+
+    frames = _platform_frames(lake, tables)
+    if "id_mapping" in tables or "igdb_data" in tables:
+        frames |= _mapping_frames(lake, tables)
+    conformed = {name: _conform(name, rows) for name, rows in frames.items()}
+    return Rebuilt(conformed, rejects, violations, Sharding("account_id", lake.buckets))
+
+
+def resolved_rows(read: Callable[[str], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The store rows and the console rows of refreshed tables, each with its account's `igdb_id`.
+
+    Accounts that were refreshed at different times may have different games for one app. Console
+    rows find their game by title, because one title id can go by two names.
+    """
+    app = ["account_id", "steam_appid"]
+    app_games = read("id_mapping").select(*app, "igdb_id").dropna().distinct()
+    apps = read("steam_library").unionByName(read("steam_wishlist")).join(app_games, app, "left")
+    return apps, read("ps_played_titles").join(read("title_games"), ["account_id", "title"], "left")
+
+
+def consolidate_tables(store: TableStore, ratings: DataFrame, marks: Marks | None = None) -> None:
+    """Publish `games_data`, one row per account and game, from the store's refreshed tables."""
+    # One shuffle of each table by account serves all the joins and groups that follow.
+    apps, titles = resolved_rows(lambda table: store.read(table).repartition("account_id"))
+    pages = store.read("steam_library").unionByName(store.read("steam_wishlist"))
+    page, catalog = F.xxhash64("all_reviews_percent", "tags"), store.read("igdb_data")
+    apps, pages = apps.withColumn("page", page), pages.withColumn("page", page)
+    games = build_games_data(apps, titles, pages, catalog, ratings.repartition("account_id"))
     store.commit(Replace(GAMES_DATA, games, audit=_require_one_row_per_game), marks=marks)
 
 
@@ -118,15 +170,15 @@ def consolidate_landing(
     spark: SparkSession, landing: str, output: str, as_of: int = DEFAULT_AS_OF
 ) -> TableStore:
     """Publish `games_data`, one row per account and game, straight from the landing folder."""
-    lake = Lake(spark, landing)
-    index = Lake(spark, landing, schemas.CATALOG_INDEX, as_of=as_of)
+    lake = Lake.staged(spark, landing, *_sources_for(TABLES), as_of=as_of)
+    lake.stage_matches()
     titles = enrich_trophies(lake.console_rows, lake.trophy_totals)
     games = build_games_data(
-        with_app_game(lake.store_rows, index.app_matches),
-        with_title_game(titles, lake.title_matches),
+        lake.by_account(with_app_game(lake.store_rows, lake.app_matches)),
+        lake.by_account(with_title_game(titles, lake.title_matches)),
         lake.store_pages,
         lake.catalog_games,
-        lake.current_ratings,
+        lake.by_account(lake.current_ratings),
     )
     store = TableStore(spark, output)
     store.commit(Replace(GAMES_DATA, games, audit=_require_one_row_per_game))
@@ -153,26 +205,12 @@ def table_sizes(store: TableStore | NamedFolders, tables: Sequence[str] = PUBLIS
     )
 
 
-def _refreshed(
-    store: TableStore | NamedFolders, landing: str, tables: Sequence[str], strict: bool, **options
-) -> dict[str, DataFrame]:
-    """The new content of every table and report that a refresh of `tables` replaces."""
-    sources = _sources_for(tables)
-    lake = Lake.staged(store.spark, landing, *sources, **options)
-    rejects = {source.name: lake.rejects(source) for source in sources}
-    violations = _violations(lake, set(rejects))
-    if strict:
-        require_none(union_all(rejects.values()).drop("body"), "Some responses failed")
-        require_none(union_all(violations.values()), "Some accounts break a table's rules")
-
-    frames = {
-        "rejects": _with_other_parts(store, "rejects", "source", rejects),
-        "violations": _with_other_parts(store, "violations", "table_name", violations),
-        **_platform_frames(lake, tables),
+def _with_reports(store: TableStore | NamedFolders, rebuilt: Rebuilt) -> dict[str, DataFrame]:
+    """The new content of every table and report that a refresh replaces."""
+    return rebuilt.tables | {
+        "rejects": _with_other_parts(store, "rejects", "source", rebuilt.rejects),
+        "violations": _with_other_parts(store, "violations", "table_name", rebuilt.violations),
     }
-    if "id_mapping" in tables or "igdb_data" in tables:
-        frames |= _mapping_frames(lake, tables)
-    return {name: _conform(name, rows) for name, rows in frames.items()}
 
 
 def _with_other_parts(
@@ -221,14 +259,16 @@ def _mapping_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:
     """The crosswalk and the catalog extract, as far as asked for, with their reports."""
     apps = lake.store_rows.select("account_id", "steam_appid", "title")
     titles = lake.console_rows.select("account_id", "ps_np_title_id", "title")
-    apps, titles = materialize_all(
-        with_app_game(apps, lake.app_matches), with_title_game(titles, lake.title_matches)
-    )
+    lake.stage_matches()
+    resolved = with_app_game(apps, lake.app_matches), with_title_game(titles, lake.title_matches)
+    with joins_by_account(lake.spark):
+        apps, titles = concurrently(lake.spark, lake.bucketed, resolved)
     frames = {}
     if "id_mapping" in tables:
         frames["id_mapping"] = crosswalk.build_crosswalk(apps, titles)
         frames["unmatched"] = crosswalk.report_unmatched(apps, titles)
-        frames["title_games"] = titles.select("title", "igdb_id").dropna().distinct()
+        frames["title_games"] = titles.select("account_id", "title", "igdb_id").dropna().distinct()
+        frames["mapped_games"] = crosswalk.count_holders(apps, titles)
     if "igdb_data" in tables:
         require_unique(lake.catalog_games, "igdb_id")
         game_ids = crosswalk.distinct_game_ids(apps, titles)

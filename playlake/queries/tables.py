@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playlake.lake import Lake
 from playlake.operators.app_matching import resolve_apps
-from playlake.plans import crawl, export, incremental, legacy, refresh
+from playlake.plans import accounts, crawl, export, incremental, legacy, refresh
 from playlake.queries.flat import flat
 from playlake.skew import union_all
 from playlake.sources import schemas
@@ -21,12 +21,27 @@ from playlake.sources.store import TableStore
 # The incremental queries take what landed before this instant as their first load.
 FIRST_LOAD_END = datetime(2024, 4, 1, tzinfo=UTC)
 
+# The account refresh brings up to date the accounts with a response that landed from then on.
+LAST_FULL_REFRESH = datetime(2024, 6, 24, tzinfo=UTC)
+
 
 def refresh_all_tables(spark: SparkSession, landing: str) -> DataFrame:
     """Rebuild the five tables; return their sizes and those of the rejects and violations."""
     return refresh.table_sizes(refresh.refresh_tables(spark, landing, scratch_folder(spark)))
 
 
+def refresh_accounts(
+    spark: SparkSession, landing: str, last_full_refresh: datetime = LAST_FULL_REFRESH
+) -> DataFrame:
+    """What each account's rows gain and lose when those heard from since a refresh are redone."""
+    output = scratch_folder(spark)
+    store = refresh.refresh_tables(spark, landing, output, landed_before=last_full_refresh)
+    before = {table: store.read(table) for table in accounts.COMPARED}
+    heard_from = accounts.accounts_landed_since(spark, landing, last_full_refresh)
+    accounts.refresh_accounts(spark, landing, output, heard_from)
+    return accounts.row_changes(before, {table: store.read(table) for table in before})
+
+
 def publish_current_tables(
     spark: SparkSession, landing: str, first_load_end: datetime = FIRST_LOAD_END
 ) -> DataFrame:

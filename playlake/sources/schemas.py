@@ -40,6 +40,10 @@ class Source:
     def request_columns(self) -> list[str]:
         return [column.split()[0] for column in self.request]
 
+    @property
+    def is_per_account(self) -> bool:
+        return "account_id" in self.request_columns
+
     @property
     def is_json(self) -> bool:
         return bool(self.fields)

@@ -1,14 +1,18 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from playlake import skew
+from playlake.lake import Lake
 from playlake.queries import ingest, matching, reports
 from playlake.session import session_settings
 from playlake.skew import lookup, newest, top_per_key
-from tests.support import final_plan
+from tests.statements import from_sql
+from tests.support import assert_same_rows, explained, final_plan
 
 # Small enough that a test's hot key counts as skewed.
 SKEW_SETTINGS = {
@@ -47,8 +51,25 @@ def test_status_filter_and_column_choice_reach_the_scan(spark, tables):
 
 def test_asking_for_one_app_reads_only_its_pages(spark, tables):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(ingest.store_page_details(spark, tables).where("steam_appid = 70"))
-    assert re.search(r"PushedFilters: [^\n]*EqualTo\(steam_appid,70\)", plan)
+        plan = explained(Lake(spark, tables).store_pages_where("steam_appid = 70"))
+    pushed = re.findall(r"PushedFilters: [^\n]*", plan)
+    assert pushed and all("EqualTo(steam_appid,70)" in filters for filters in pushed)
+
+
+@pytest.mark.parametrize("words", [1, skew.MAX_BROADCAST_ROWS])
+def test_no_exchange_carries_html_however_full_the_filter_is(spark, tables, duck, words):
+    with patch.object(skew, "MAX_BROADCAST_ROWS", words):
+        pages = ingest.store_page_details(spark, tables)
+    carried = re.findall(r"Exchange\nInput [^\n]*", explained(pages, "formatted"))
+    assert len(carried) >= 3 and not re.search("body#|content#", "".join(carried))
+    assert_same_rows(pages, from_sql(duck, "store_page_details"))
+
+
+def test_the_filter_keeps_every_wanted_row_and_few_others(spark):
+    with patch.object(skew, "MAX_BROADCAST_ROWS", 1000):
+        passed = skew.probably_among(spark.range(100_000), spark.range(10_000))
+    wanted, others = passed.selectExpr("count_if(id < 10000)", "count_if(id >= 10000)").first()
+    assert wanted == 10_000 and 0 < others < 0.07 * 90_000
 
 
 @pytest.mark.parametrize(

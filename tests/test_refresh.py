@@ -78,6 +78,7 @@ def test_everything_left_out_is_reported(store):
     assert rows(store.read("violations")) == [("steam_library", 2, "duplicate_id", 2)]
     assert rows(store.read("apps_without_stats")) == [(1, 20, "Tool")]
     assert rows(store.read("uncatalogued")) == [(9,)]
+    assert set(rows(store.read("mapped_games"), "account_count")) == {(1,)}
     assert rows(store.read("unmatched")) == [
         ("console", "B", "Schmiede", 1, 1),
         ("store", "30", "Unlinked", 1, 1),
