@@ -9,7 +9,9 @@ from pyspark.sql import SparkSession
 
 from playlake.operators.app_matching import DEFAULT_AS_OF
 from playlake.plans import backtest, crawl, export, incremental, legacy, recommend, refresh, sheets
+from playlake.plans.accounts import refresh_accounts
 from playlake.plans.catalog_dump import load_catalog_dump
+from playlake.plans.match_report import report_match_accuracy
 from playlake.queries import all_queries
 from playlake.session import build_session
 from playlake.sources.store import TableStore
@@ -40,6 +42,7 @@ _ARGUMENTS = {
     "dump": {"help": "the folder of JSON-lines files"},
     "folder": {"help": "the folder for the flat files"},
     "cut_off": {"type": instant, "help": "replay what had landed before this time (ISO, UTC)"},
+    "accounts": {"nargs": "+", "type": int, "help": "the ids of the accounts"},
     "job": {"choices": STREAMS},
     "name": {"choices": all_queries(), "metavar": "name", "help": "see `playlake queries`"},
     "table": {"nargs": "?", "help": "by default, list the tables and their folders"},
@@ -101,6 +104,7 @@ def show(spark: SparkSession, output: str, table: str | None = None, rows: int =
 
 COMMANDS: dict[str, Callable] = {
     "refresh": refresh.refresh_tables,
+    "refresh-accounts": refresh_accounts,
     "publish": refresh.publish_tables,
     "consolidate": refresh.consolidate_landing,
     "recommend": recommend.recommend_from_sheets,
@@ -116,6 +120,7 @@ COMMANDS: dict[str, Callable] = {
     "merge-libraries": incremental.merge_libraries,
     "merge-catalog": incremental.merge_catalog,
     "rematch": incremental.rematch_apps,
+    "judge-matches": report_match_accuracy,
     "route": crawl.route_landing,
     "refetch": crawl.plan_refetch,
     "compact": crawl.compact_landing,

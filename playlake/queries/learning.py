@@ -110,7 +110,7 @@ def permutation_importance(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def resumable_model_training(spark: SparkSession, landing: str) -> DataFrame:
-    """The saved model's errors tree by tree, after a run that stops halfway and one that goes on."""
+    """The saved model's errors tree by tree, after a run that stops halfway and a second."""
     output = scratch_folder(spark)
     recommend.train_from_sheets(spark, landing, output, stop_after=Boosting.trees // 2)
     recommend.train_from_sheets(spark, landing, output)

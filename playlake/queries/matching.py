@@ -7,10 +7,11 @@ from playlake.operators import app_matching, crosswalk, legacy, pc_store, title_
 from playlake.operators.app_matching import with_app_game
 from playlake.operators.fuzzy_titles import closest_names
 from playlake.operators.title_matching import with_title_game
+from playlake.plans.match_report import MATCH_VERDICTS, report_match_accuracy
 from playlake.plans.refresh import MAPPING_SOURCES
 from playlake.skew import lookup
 from playlake.sources import schemas
-from playlake.sources.scratch import materialize_all
+from playlake.sources.scratch import materialize_all, scratch_folder
 
 
 def owned_game_progress(spark: SparkSession, landing: str) -> DataFrame:
@@ -43,6 +44,11 @@ def link_match_audit(spark: SparkSession, landing: str) -> DataFrame:
     return app_matching.audit_link_matches(lake.resolved_apps, lake.catalog_games)
 
 
+def match_accuracy(spark: SparkSession, landing: str) -> DataFrame:
+    """Whether each app's and console title's match is the game that players entered by hand."""
+    return report_match_accuracy(spark, landing, scratch_folder(spark)).read(MATCH_VERDICTS)
+
+
 def title_scores(spark: SparkSession, landing: str) -> DataFrame:
     """The similarity of each console title to every game that its search returned."""
     return Lake(spark, landing, schemas.PLAYED_NAMES).title_scores
