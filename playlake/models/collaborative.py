@@ -1,13 +1,16 @@
 """Predictions from what other players did, without any features of the games."""
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playlake.functions.lists import constant
 from playlake.models.features import SEED
+from playlake.models.neighbourhoods import place_in_balls
 from playlake.models.offsets import fit_offsets
 from playlake.models.rating import TOP
 from playlake.operators.ordering import with_index
+from playlake.session import small_frame
 from playlake.skew import lookup, never_broadcast, top_per_key
 from playlake.sources.scratch import materialize, materialize_all, materialize_and_measure
 
@@ -25,6 +28,10 @@ SWEEPS = 8
 _PLAYS_PER_BLOCK = 2_000_000
 _SHELF_APPS = 64
 
+# An account first scores enough apps for this many lists, so that its list starts out good.
+_FIRST_LISTS = 3
+_BEST = "account_id bigint, steam_appid bigint, score double, rank int"
+
 
 def predict_later_ratings(train: DataFrame, later: DataFrame) -> DataFrame:
     """Predict each `later` rating as the mean plus its account's and its game's learned offset.
@@ -98,50 +105,45 @@ def factorize_plays(plays: DataFrame) -> list[DataFrame]:
 def best_unowned(tastes: DataFrame, traits: DataFrame, owned: DataFrame, limit: int) -> DataFrame:
     """Each account's unowned apps with the greatest inner product of `taste` and `traits`.
 
-    The ranking is exact, although few apps are scored. Apps stand on shelves, the longest traits
-    first. An account visits enough shelves to fill its list, and then goes on only as far as the
-    product of the two lengths could still beat the last on that list.
+    The ranking is exact. Apps are grouped into balls of similar traits, and stand on shelves of
+    bounded size in each. An account first visits its most promising balls, and then only those
+    whose centre and radius leave room to beat the last app on its list.
     """
-    length = "sqrt(aggregate({}, 0D, (total, x) -> total + pow(x, 2)))"
-    apps = traits.withColumn("length", F.expr(length.format("traits")))
-    apps = with_index(apps, [F.desc("length"), "steam_appid"], "place")
-    apps = apps.selectExpr("*", f"place DIV {_SHELF_APPS} AS shelf")
-    shelves = apps.groupBy("shelf").agg(F.expr("collect_list(struct(steam_appid, traits)) AS apps"))
+    if traits.isEmpty():
+        return small_frame(traits.sparkSession, [], _BEST)
+    apps, balls = place_in_balls(traits, "steam_appid", "traits")
+    counts = (balls.sizes // _SHELF_APPS + 1).tolist()
+    shelves_in_ball, place = constant(counts, "array<long>")[F.col("ball")], ["ball", "shelf"]
+    apps = apps.withColumn("shelf", F.pmod(F.xxhash64("steam_appid"), shelves_in_ball))
+    shelves = apps.groupBy(place).agg(F.expr("collect_list(struct(steam_appid, traits)) AS apps"))
     held = materialize(
         lookup(owned, apps, "steam_appid", how="inner")
-        .groupBy("account_id", "shelf")
+        .groupBy("account_id", *place)
         .agg(F.expr("collect_list(steam_appid) AS held"))
     )
     # Written out term by term, the product is compiled; a lambda would be interpreted.
-    (width,) = traits.selectExpr("coalesce(max(size(traits)), 0)").first()
-    score = " + ".join(["0D", *(f"double(taste[{i}]) * traits[{i}]" for i in range(width))])
+    terms = (f"double(taste[{i}]) * traits[{i}]" for i in range(balls.centres.shape[1]))
+    score = " + ".join(["0D", *terms])
 
-    def visit(visitors: DataFrame, first: str, last: str) -> DataFrame:
-        shelf = f"explode(sequence({first}, {last})) AS shelf"
-        visits = visitors.selectExpr("account_id", "taste", shelf)
-        visits = never_broadcast(visits.join(held, ["account_id", "shelf"], "left"))
+    def visit(visitors: DataFrame, chosen: Column) -> DataFrame:
+        visits = visitors.select("account_id", "taste", F.explode(chosen).alias("ball"))
+        visits = visits.withColumn("shelf", F.explode(F.sequence(F.lit(0), shelves_in_ball - 1)))
+        visits = never_broadcast(visits.join(held, ["account_id", *place], "left"))
         return (
-            lookup(visits, shelves, "shelf", how="inner")
+            lookup(visits, shelves, *place, how="inner")
             .selectExpr("account_id", "taste", "held", "inline(apps)")
             .where("array_contains(held, steam_appid) IS NOT TRUE")
             .selectExpr("account_id", "steam_appid", f"{score} AS score")
         )
 
-    def ranked(scores: DataFrame) -> DataFrame:
-        return top_per_key(scores, ["account_id"], [F.desc("score"), "steam_appid"], limit)
-
     sizes = held.groupBy("account_id").agg(F.expr("sum(size(held)) AS size"))
-    enough = f"(coalesce(size, 0) + {limit - 1:d}) DIV {_SHELF_APPS} AS enough"
-    visitors = tastes.join(sizes, "account_id", "left").selectExpr("*", enough)
-    best = materialize(ranked(visit(visitors, "0L", "enough")))
-
-    # The first app on shelves 1, 2, 4, 8 and so on bounds all that follow it.
-    marks = apps.where(f"place % {_SHELF_APPS} = 0 AND bit_count(shelf) = 1").collect()
-    reached = (f"IF(reach * {m.length!r}D >= score, {2 * m.shelf - 1}L, 0L)" for m in marks)
-    further = (
-        visitors.join(best.where(F.col("rank") == limit), "account_id")
-        .selectExpr("*", f"{length.format('taste')} * (1 + 1e-9) AS reach")
-        .selectExpr("*", f"array_max(array({', '.join(['0L', *reached])})) AS last")
-        .where("last > enough")
-    )
-    return ranked(best.drop("rank").unionByName(visit(further, "enough + 1", "last")))
+    wanted = f"coalesce(size, 0) + {_FIRST_LISTS * limit:d} AS wanted"
+    visitors = tastes.join(sizes, "account_id", "left").selectExpr("*", wanted)
+    best = materialize(_ranked(visit(visitors, balls.first("taste", "wanted")), limit))
+    listed = visitors.join(best.where(F.col("rank") == limit), "account_id")
+    others = visit(listed, balls.further("taste", "wanted", "score"))
+    return _ranked(best.drop("rank").unionByName(others), limit)
+
+
+def _ranked(scores: DataFrame, limit: int) -> DataFrame:
+    return top_per_key(scores, ["account_id"], [F.desc("score"), "steam_appid"], limit)

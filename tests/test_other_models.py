@@ -62,6 +62,28 @@ def test_best_apps_equal_scoring_every_app(spark):
     assert rows(best, "account_id", "rank", "steam_appid", "score") == expected
 
 
+def test_few_apps_are_scored_where_traits_differ_only_in_direction(spark, monkeypatch):
+    chance, ranked, scored = np.random.default_rng(3), collaborative._ranked, []
+    tastes, traits = (
+        np.eye(20)[np.arange(size) % 20] + chance.normal(0, 0.02, (size, 20)) for size in (40, 1000)
+    )
+
+    def counting(scores, limit: int):
+        scored.append(scores.count())
+        return ranked(scores, limit)
+
+    monkeypatch.setattr(collaborative, "_ranked", counting)
+    best = collaborative.best_unowned(
+        small_frame(spark, list(enumerate(tastes)), "account_id bigint, taste array<double>"),
+        small_frame(spark, list(enumerate(traits)), "steam_appid bigint, traits array<double>"),
+        small_frame(spark, [], "account_id bigint, steam_appid bigint"),
+        limit=5,
+    )
+    expected = np.argsort(-tastes @ traits.T, axis=1)[:, :5].ravel().tolist()
+    assert [app for *_, app in rows(best, "account_id", "rank", "steam_appid")] == expected
+    assert sum(scored) < 0.07 * 40 * 1000
+
+
 def test_accounts_are_recommended_the_apps_of_their_own_circle(spark):
     chance = random.Random(12)
     plays = [(a, app, 90.0) for a in range(200) for app in chance.sample(range(a % 2, 120, 2), 25)]
