@@ -30,7 +30,8 @@ def common_lengths(firsts: pa.Array, seconds: pa.Array) -> np.ndarray:
 def _run_lanes(firsts: pa.Array, seconds: pa.Array, width: int) -> np.ndarray:
     """The lengths for first texts of `width` words, and second texts from the longest down."""
     distinct = firsts.dictionary_encode()
-    (own, own_starts, own_sizes), (other, starts, sizes) = map(_points, (distinct.dictionary, seconds))
+    own, own_starts, own_sizes = _points(distinct.dictionary)
+    other, starts, sizes = _points(seconds)
     # Symbol 0 stands for every character that no first text has.
     occurs = np.bincount(own, minlength=int(other.max(initial=0)) + 1) > 0
     symbols, alphabet = np.cumsum(occurs) * occurs, int(occurs.sum()) + 1

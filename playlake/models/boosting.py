@@ -213,7 +213,8 @@ class _InOneTask:
                 rounds.append(Round(tree, watched.absolute_error()))
             yield pa.record_batch({"rounds": [json.dumps(rounds)]})
 
-        return _parse_rounds(self.blocks.coalesce(1).mapInArrow(grow, "rounds string").collect()[0][0])
+        (result,) = self.blocks.coalesce(1).mapInArrow(grow, "rounds string").collect()
+        return _parse_rounds(result.rounds)
 
 
 class _OnCluster:
@@ -235,7 +236,7 @@ class _OnCluster:
         return [Round(tree, self.blocks.agg(F.expr("sum(IF(watched, error, 0))")).first()[0])]
 
     def _histograms(self, blocks: DataFrame, sapling: Sapling, parents: list) -> DataFrame:
-        """The sums of each `node` of the sapling's last level, and each `fact` that occurs in it."""
+        """The sums of each `node` of the sapling's last level, and each `fact` in it."""
         rule = self._rule
 
         def tally(stored: pa.RecordBatch) -> pa.RecordBatch:
@@ -288,7 +289,7 @@ def _survey(learned: DataFrame, numbers: int, found) -> tuple[Vocabulary, list,
 def _encoded(
     examples: DataFrame, vocabulary: Vocabulary, cuts: list[list[float]], base: float, rule: Rule
 ) -> DataFrame:
-    """The examples as stored blocks that predict `base`. The vocabulary is joined, not collected."""
+    """The examples as stored blocks that predict `base`. The vocabulary is only joined."""
 
     def pack(rows: pa.RecordBatch) -> pa.RecordBatch:
         return pa.concat_batches([block_of(rows, watched) for watched in (False, True)])

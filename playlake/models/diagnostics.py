@@ -51,7 +51,7 @@ def training_curve(model: RatingModel | None, games: DataFrame) -> DataFrame:
 
 
 def permutation_importance(model: RatingModel | None, games: DataFrame) -> DataFrame:
-    """Every feature of the split `games`: what it did in training, and what it does on unseen games.
+    """Every feature of the split `games`: what it did in training, and does on unseen games.
 
     `mae_increase` is what the validation error grows by when the feature's values are shuffled
     among the validation games. It is the exact mean over all shuffles, in which every game gets

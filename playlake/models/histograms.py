@@ -1,4 +1,4 @@
-"""Growing least-squares trees from sparse histograms: the rule, and the part of it that a task does.
+"""Growing least-squares trees from sparse histograms: the rule, and a task's part in it.
 
 An example is given as the numbered facts that hold for it: first the quantile cuts that its numbers
 exceed, then its indicators. A histogram has three sums for each node and fact that occur together:
@@ -31,7 +31,7 @@ _LEAST_GAIN = 1e-13
 
 @dataclass(frozen=True)
 class Rule:
-    """All that decides a tree but the examples, which have `weight` in all and lie within `span`."""
+    """What decides a tree besides the examples, whose total `weight` and `span` it bounds."""
 
     max_depth: int
     min_leaf: int
@@ -54,7 +54,7 @@ class Rule:
         return np.cumsum([0, *self.cuts_per_number])
 
     def assess(self, yes, total):
-        """The gain of parting a node's `total` sums into `yes` and the rest, and if that is allowed.
+        """The gain of parting a node's `total` sums into `yes` and the rest, and if it may be.
 
         The sums may be arrays or Spark columns. The gain is what the split takes off the squared
         error, with every leaf shrunk as if by one more example.
@@ -226,7 +226,7 @@ class Block:
         for bins, (first, stop) in zip(self._bins[rows].T, pairwise(first_cuts)):
             shape = len(SUMS), len(tallied), stop - first + 1
             by_bin = _summed(own_slots * shape[2] + bins, own_terms, shape[1] * shape[2])
-            # An example exceeds the cuts below its bin, so a cut's sums are those of the bins above.
+            # An example exceeds the cuts below its bin, so a cut sums the bins above it.
             by_cut = np.cumsum(by_bin.reshape(shape)[..., :0:-1], axis=2)[..., ::-1]
             keys = (tallied[:, None] << 32 | np.arange(first, stop)).ravel()
             parts.append(Histogram(keys, by_cut.reshape(len(SUMS), len(keys))))

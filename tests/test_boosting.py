@@ -19,7 +19,7 @@ from playlake.sources.scratch import materialize
 from playlake.sources.store import TableStore
 from tests.support import Stopped, rows
 
-EXAMPLE = "key bigint, target double, weight double, numbers array<double>, indicators array<string>"
+EXAMPLE = "key long, target double, weight double, numbers array<double>, indicators array<string>"
 NUMERIC = ["hours", "score"]
 SMALL = Boosting(trees=3, max_depth=3)
 
@@ -84,7 +84,7 @@ def counting_new_trees(stop_at: int | None = None):
 
 
 def planted_games(spark, size: int, tags: str, stars: str):
-    """Split games whose tags and rating are SQL of `id` and `noise`, and whose numbers are random."""
+    """Split games whose tags and rating are SQL of `id` and `noise`, with random numbers."""
     drawn = "pmod(xxhash64(id, {}), 1000) / 10".format
     games = spark.range(size, numPartitions=2).selectExpr("id", f"{drawn(0)} / 100 AS noise")
     return materialize(
@@ -151,7 +151,7 @@ def test_a_histogram_is_no_larger_than_the_cells_that_are_set():
 
 def test_cuts_are_weighted_quantiles(spark):
     numbers = "array(double(id), 7D, IF(id = 0, -1e9, 0D)) AS numbers"
-    weighted = spark.range(100, numPartitions=3).selectExpr(numbers, "IF(id < 20, 4D, 1D) AS weight")
+    weighted = spark.range(0, 100, 1, 3).selectExpr(numbers, "IF(id < 20, 4D, 1D) AS weight")
     assert quantile_cuts(weighted, 3, bins=4) == [[9, 19, 59], [], [-1e9]]
 
 
@@ -183,7 +183,7 @@ def test_a_stopped_recommendation_goes_on_and_gives_the_same_lists(spark, landin
 def test_training_in_two_runs_reports_every_tree(spark, tables):
     noting, added = counting_new_trees()
     with noting:
-        curve = learning.resumable_model_training(spark, tables).toPandas().sort_values("tree_count")
+        curve = learning.resumable_model_training(spark, tables).sort("tree_count").toPandas()
     assert sum(added) == 100 and curve.tree_count.tolist() == list(range(101))
     assert curve.train_rmse.is_monotonic_decreasing and curve.features_used.is_monotonic_increasing
 
@@ -208,7 +208,7 @@ def test_permutation_importance_is_the_mean_over_all_shuffles(spark):
     names = [{f"tags_{tag}" for tag in own} for own in held_out.tags]
 
     def error(feature: str, turn: int) -> float:
-        """With the feature's values passed on by some games. All turns give each game every value."""
+        """With the feature's values passed on by some games. In all turns, each gets all."""
         moved = np.where(np.equal(model.numeric, feature), np.roll(numbers, turn, axis=0), numbers)
         lists = [[*own - {feature}, *names[i - turn] & {feature}] for i, own in enumerate(names)]
         return abs(held_out.personal_rating - scores(model.trees, moved.tolist(), lists)).mean()
@@ -232,4 +232,5 @@ def test_shuffling_tells_a_planted_tag_from_overfitted_features(spark):
     found = diagnostics.permutation_importance(model, games).toPandas().set_index("feature")
     planted, others = found.loc["tags_planted"], found.drop("tags_planted")
     assert planted["rank"] == 1 and planted.mae_increase > 5 * others.mae_increase.max()
-    assert others.training_gain.sum() > 0.4 and others.filter(like="filler", axis=0).training_gain.any()
+    assert others.training_gain.sum() > 0.4
+    assert others.filter(like="filler", axis=0).training_gain.any()
