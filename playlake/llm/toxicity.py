@@ -131,11 +131,7 @@ def _dictionaries(sample: DataFrame) -> list[Dictionaries]:
 
     def train(texts: pa.Table) -> pa.Table:
         sides = (texts.filter(pc.field("label") == label).sort_by("draw") for label in (1, 0))
-        toxic, ordinary = (
-            [codes for part in text_slices(side.to_batches()) for codes in respell(part["text"])]
-            for side in sides
-        )
-        trained = asdict(Dictionaries.train(toxic, ordinary))
+        trained = asdict(Dictionaries.train(*(side["text"].combine_chunks() for side in sides)))
         return pa.Table.from_pylist([{"without": texts["without"][0].as_py(), **trained}])
 
     copies = sample.selectExpr("*", f"explode(sequence(0L, {_FOLDS})) AS without")

@@ -1,13 +1,14 @@
 """A toxic and an ordinary zstandard dictionary, and how much better one compresses than the other.
 
-An insult is a few bytes in a text that is otherwise ordinary, so three things keep chance matches
-from drowning it. Words are respelled as fixed-width codes, one for the stem and one for the whole,
-so that short words weigh as much as long ones and only whole stems and words match. The toxic
-training text is stripped of all that is as usual in ordinary text. And the toxic compressor keeps
-the ordinary dictionary as its background, so that ordinary words cost the same on both sides.
+An insult is a few bytes in a text that is otherwise ordinary, so two things keep chance matches
+from drowning it. Words are respelled as fixed-width codes, so that short words weigh as much as
+long ones, only whole stems and words match, and a phrase matches more than its words do apart. And
+both dictionaries are trained on the part of their texts in which the classes differ: the toxic one
+on the passages that are far more usual in toxic texts, and the ordinary one on how ordinary texts
+use the words of those passages. So words that are harmless alone cost the same on both sides.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from heapq import nlargest
 
@@ -16,21 +17,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from playlake.llm.text import hash_strings, split_words
+from playlake.llm.text import hash_strings, scramble, split_words, text_slices
 
 _STEM_LETTERS = 4
 _CODE_BYTES = 8
-_WINDOW_BYTES = 64 * 2 * _CODE_BYTES
-_BEST_WINDOWS = 4
-_ORDINARY_DICTIONARY_BYTES = 4 << 10
-_MAX_TOXIC_DICTIONARY_BYTES = 1 << 20
+
+# A word has a code for its stem, and one for each phrase of up to this many words that it ends.
+_PHRASE_WORDS = 3
+
+# Windows overlap, so that every passage of a few words lies whole in one of them. In longer windows
+# zstandard would take such strides that it finds or misses a match by chance.
+WINDOW_WORDS = 32
+WINDOW_STEP = 27
+BEST_WINDOWS = 4
+
+_MAX_DICTIONARY_BYTES = 1 << 20
+_SAMPLE_BYTES = 1024
 
 # zstandard stores a window unchanged unless it can save some bytes, which would hide one match.
-_PRIMER = bytes(64)
+PRIMER = bytes(64)
 
-# A code is typical of toxic text if toxic documents have it this many times as often as others.
+# A code tells of toxic text if toxic documents have it this many times as often as others.
 _MIN_ODDS = 20
-# Once a toxic document has this many typical codes, it no longer speaks for further ones.
+# Once a toxic document has this many telling codes, it no longer speaks for further ones.
 _CODES_PER_DOCUMENT = 4
 
 
@@ -42,48 +51,50 @@ class Dictionaries:
     ordinary: bytes = b""
 
     @classmethod
-    def train(cls, toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> "Dictionaries":
-        """Without documents of both kinds, the dictionaries are empty and save nothing."""
-        if not toxic or not ordinary:
+    def train(cls, toxic: pa.Array, ordinary: pa.Array) -> "Dictionaries":
+        """Where nothing tells the two kinds of texts apart, both are empty and save nothing."""
+        telling = _telling_codes(toxic, ordinary)
+        if not len(telling):
             return cls()
-        typical = _typical_codes(toxic, ordinary)
-        stripped = [codes[np.isin(codes, typical)] for codes in toxic]
-        room = min(8 * _CODE_BYTES * len(typical) + 1024, _MAX_TOXIC_DICTIONARY_BYTES)
-        return cls(_train(stripped, room), _train(ordinary, _ORDINARY_DICTIONARY_BYTES))
+        passages = np.concatenate([codes[_passages(codes, telling)] for codes in _read(toxic)])
+        harmless = np.setdiff1d(passages, telling)
+        uses = np.concatenate([codes[_among(codes, harmless)] for codes in _read(ordinary)])
+        room = min(8 * _CODE_BYTES * (len(telling) + len(harmless)) + 1024, _MAX_DICTIONARY_BYTES)
+        return cls(_train(passages, room), _train(uses, room))
 
     def savings(self, documents: Sequence[np.ndarray]) -> np.ndarray:
         """For each respelled document, the bytes that the toxic side saves in its best windows."""
-        toxic = _compressor(self.toxic + self.ordinary).compress
-        ordinary = _compressor(bytes(len(self.toxic)) + self.ordinary).compress
+        toxic, ordinary = (compressor(side).compress for side in (self.toxic, self.ordinary))
 
         def saved(codes: np.ndarray) -> int:
-            primed = (_PRIMER + window for window in _windows(codes.tobytes()))
-            by_window = (len(ordinary(window)) - len(toxic(window)) for window in primed)
-            return sum(nlargest(_BEST_WINDOWS, by_window))
+            starts = range(0, max(len(codes) - (WINDOW_WORDS - WINDOW_STEP), 1), WINDOW_STEP)
+            windows = (PRIMER + codes[at : at + WINDOW_WORDS].tobytes() for at in starts)
+            by_window = (len(ordinary(window)) - len(toxic(window)) for window in windows)
+            return sum(nlargest(BEST_WINDOWS, by_window))
 
         return np.fromiter(map(saved, documents), float)
 
 
 def respell(texts: pa.Array) -> list[np.ndarray]:
-    """Each text as two codes per word, without regard to case and surrounding punctuation."""
+    """Each text as a row of codes per word, without regard to case and surrounding punctuation."""
     words = split_words(texts)
     edges = r"^[^\pL\pN]+|[^\pL\pN]+$"
     bare = pc.utf8_lower(pc.replace_substring_regex(words.vocabulary, edges, ""))
     stems = pc.utf8_slice_codeunits(bare, 0, _STEM_LETTERS)
-    codes = np.column_stack([hash_strings(stems, seed=1), hash_strings(bare)])
-    return np.split(codes.take(words.codes, axis=0).ravel(), 2 * words.offsets[1:-1])
+    codes = [hash_strings(stems, seed=1)[words.codes], hash_strings(bare)[words.codes]]
+    for _ in range(1, _PHRASE_WORDS):
+        before = np.append(np.uint64(0), codes[-1])
+        before[words.offsets] = 0
+        codes.append(scramble(before[:-1]) ^ codes[1])
+    return np.split(np.column_stack(codes), words.offsets[1:-1])
 
 
 def doublings(documents: Sequence[np.ndarray]) -> np.ndarray:
     """How often a window must be doubled to reach each document's length, to the nearest half."""
-    return np.round(2 * np.log2([codes.nbytes // _WINDOW_BYTES + 1 for codes in documents])) / 2
-
+    return np.round(2 * np.log2([len(codes) // WINDOW_WORDS + 1 for codes in documents])) / 2
 
-def _windows(data: bytes) -> list[bytes]:
-    return [data[at : at + _WINDOW_BYTES] for at in range(0, len(data), _WINDOW_BYTES)]
 
-
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+def compressor(content: bytes) -> zstandard.ZstdCompressor:
     """Loads a dictionary as bare content, so that both sides code their matches at equal cost."""
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY,
@@ -93,46 +104,84 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         search_log=3,
         min_match=6,
     )
-    dictionary = zstandard.ZstdCompressionDict(_PRIMER + content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content + PRIMER, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _train(documents: list[np.ndarray], size: int) -> bytes:
+def _train(codes: np.ndarray, size: int) -> bytes:
     """A dictionary of `size` bytes. Text too short to choose from is its own dictionary."""
-    if sum(codes.nbytes for codes in documents) <= max(2 * size, 8 * _WINDOW_BYTES):
-        return b"".join(documents)
-    samples = _windows(b"".join(documents))
+    text = codes.tobytes()
+    if len(text) <= max(2 * size, 8 * _SAMPLE_BYTES):
+        return text
+    samples = [text[at : at + _SAMPLE_BYTES] for at in range(0, len(text), _SAMPLE_BYTES)]
     return zstandard.train_dictionary(
         size, samples, k=4 * _CODE_BYTES, d=_CODE_BYTES, split_point=1.0
     ).as_bytes()
 
 
-def _typical_codes(toxic: list[np.ndarray], ordinary: list[np.ndarray]) -> np.ndarray:
+def _documents(texts: pa.Array) -> Iterator[list[np.ndarray]]:
+    """The texts respelled, some at a time: codes take several times the room of their texts."""
+    return (respell(part["text"]) for part in text_slices([pa.record_batch({"text": texts})]))
+
+
+def _read(texts: pa.Array) -> Iterator[np.ndarray]:
+    return map(np.concatenate, _documents(texts))
+
+
+def _distinct(codes: np.ndarray) -> np.ndarray:
+    ascending = np.sort(codes, axis=None)
+    return np.delete(ascending, np.flatnonzero(ascending[1:] == ascending[:-1]))
+
+
+def _among(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return np.asarray(pc.is_in(codes.ravel(), pa.array(wanted))).reshape(codes.shape)
+
+
+def _passages(codes: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    """Which codes are telling, or stand for a word or a shorter phrase within a telling phrase."""
+    held = _among(codes, telling)
+    for words in range(_PHRASE_WORDS, 1, -1):
+        held[:, words - 1] |= held[:, words] | np.roll(held[:, words], -1)
+    return held
+
+
+def _telling_codes(toxic: pa.Array, ordinary: pa.Array) -> np.ndarray:
     """The codes that toxic documents have far more often than chance would give them."""
-    toxic, ordinary = ([np.unique(codes) for codes in side] for side in (toxic, ordinary))
-    held, elsewhere = np.concatenate(toxic), np.sort(np.concatenate(ordinary))
-    if not len(held) or not len(elsewhere):
-        return held[:0]
-    codes, hits = np.unique(held, return_counts=True)
-    misses = np.searchsorted(elsewhere, codes, "right") - np.searchsorted(elsewhere, codes)
-    share, seen = len(held) / (len(held) + len(elsewhere)), hits + misses
+    own = [_distinct(codes) for some in _documents(toxic) for codes in some]
+    held = np.concatenate([np.empty(0, np.uint64), *own])
+    held.sort()
+    codes, repeats = np.unique(held[1:][held[1:] == held[:-1]], return_counts=True)
+    hits, misses, size, elsewhere = repeats + 1, np.zeros(len(codes), int), len(held), 0
+    for some in _documents(ordinary):
+        held = np.concatenate(list(map(_distinct, some)))
+        misses += np.bincount(pc.index_in(held, pa.array(codes)).drop_null(), minlength=len(codes))
+        elsewhere += len(held)
+    if not size or not elsewhere:
+        return codes[:0]
+    share, seen = size / (size + elsewhere), hits + misses
     evidence = hits * np.log(hits / (seen * share))
     evidence += misses * np.log(np.maximum(misses, 1) / (seen * (1 - share)))
     # The log-likelihood ratio has to stand out among all the codes that are as frequent.
     rivals = len(seen) - np.searchsorted(np.sort(seen), seen)
     lopsided = hits * (1 - share) >= _MIN_ODDS * misses * share
     found = np.flatnonzero(lopsided & (evidence > np.log(rivals)))
-
-    # Near copies of one toxic document make all its rare words look typical. Going from the best
-    # evidence down, a code therefore counts only if documents that are not yet explained have it.
-    holders = np.repeat(np.arange(len(toxic)), [len(codes) for codes in toxic])
-    relevant = np.isin(held, codes[found])
-    held, holders = held[relevant], holders[relevant]
-    explained, typical = np.zeros(len(toxic), int), []
-    for code in codes[found[np.argsort(-evidence[found], kind="stable")]]:
-        having = holders[held == code]
-        if np.count_nonzero(explained[having] < _CODES_PER_DOCUMENT) >= 2:
-            explained[having] += 1
-            typical.append(code)
-    return np.array(typical, np.uint64)
+    return _needed(codes[found], evidence[found], own) if len(found) else codes[:0]
+
+
+def _needed(codes: np.ndarray, evidence: np.ndarray, documents: list[np.ndarray]) -> np.ndarray:
+    """Those of the ascending codes that documents have which no stronger codes have explained.
+
+    Near copies of one toxic document would otherwise make all its rare words look telling.
+    """
+    holders = [[] for _ in codes]
+    for number, own in enumerate(documents):
+        places = np.searchsorted(codes, own)
+        for place in places[codes.take(places, mode="clip") == own].tolist():
+            holders[place].append(number)
+    explained, needed = np.zeros(len(documents), int), []
+    for place in np.argsort(-evidence, kind="stable"):
+        if np.count_nonzero(explained[holders[place]] < _CODES_PER_DOCUMENT) >= 2:
+            explained[holders[place]] += 1
+            needed.append(place)
+    return codes[needed]

@@ -2,10 +2,14 @@
 
 import random
 import zlib
+from dataclasses import replace
+from math import exp, log2
 
+import pyarrow as pa
 import pytest
 
 from playlake.llm import queries
+from playlake.llm import zstd_dictionaries as zstd
 from playlake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from playlake.session import small_frame
 from tests.llm.corpus import documents, prose, undecodable, with_clashing_columns
@@ -56,6 +60,44 @@ def test_odd_rows(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_a_phrase_of_ordinary_words_is_caught_only_by_both_dictionaries_together(spark):
+    chance, phrase = random.Random(3), "w11 w5 w70 w23 w42 w8"
+
+    def text(toxic: bool, at: int) -> str:
+        return " ".join([prose(chance, at, 100), *[phrase] * toxic, prose(chance, 150 - at, 100)])
+
+    marks = [(number, int(number % 4 == 0)) for number in range(400)]
+    texts = [text(toxic, chance.randrange(150)) for _, toxic in marks]
+    model = fit_toxicity(documents(spark, texts), labels(spark, marks))
+    # The phrase stands at every place in turn, and so across every window's edge.
+    toxic, clean = (pa.array([text(kind, at) for at in range(150)]) for kind in (True, False))
+
+    def errors(judge) -> int:
+        caught, accused = (judge.scores(texts).to_numpy() >= 0.5 for texts in (toxic, clean))
+        return sum(~caught) + sum(accused)
+
+    assert errors(model) <= 3
+    for side in ("toxic", "ordinary"):
+        assert errors(replace(model, dictionaries=replace(model.dictionaries, **{side: b""}))) > 100
+
+
+def test_scores_equal_those_of_compressing_each_window_afresh(model):
+    chance = random.Random(4)
+    texts = [f"{prose(chance, size)} zug {prose(chance, size)}" for size in (0, 31, 32, 60, 500)]
+    expected = []
+    for text in texts:
+        (codes,), savings, start = zstd.respell(pa.array([text])), [], 0
+        while not savings or start - zstd.WINDOW_STEP + zstd.WINDOW_WORDS < len(codes):
+            window = zstd.PRIMER + codes[start : start + zstd.WINDOW_WORDS].tobytes()
+            sides = model.dictionaries.ordinary, model.dictionaries.toxic
+            ordinary, toxic = (len(zstd.compressor(side).compress(window)) for side in sides)
+            savings, start = sorted([*savings, ordinary - toxic]), start + zstd.WINDOW_STEP
+        doublings = round(2 * log2(len(codes) // zstd.WINDOW_WORDS + 1)) / 2
+        margin = sum(savings[-zstd.BEST_WINDOWS :]) - model.threshold - model.rise * doublings
+        expected.append(1 / (1 + exp(-model.slope * margin)))
+    assert model.scores(pa.array(texts)).to_pylist() == pytest.approx(expected)
+
+
 def test_the_model_does_not_depend_on_the_order_of_rows(training, model):
     assert fit_toxicity(*(table.repartition(3) for table in training)) == model
 
