@@ -1,31 +1,47 @@
 """Training a maximum-entropy language model on a corpus, and scoring texts with it.
 
-Every token of the corpus is counted, and the counts stay in a table. Only two things of fixed size
-are broadcast: the most frequent tokens and the hashed weights. Training is iterative parameter
-mixing (McDonald, Hall and Mann, 2010): in each step, every task runs gradient descent from the
-current weights over its share of the texts, and Spark averages the tasks' changes. Each text is
-trained on once. When scoring, the rare tokens of a text get their exact counts by a join; the hot
+Every token of the corpus is counted, and the counts stay in a table. Only two things of bounded
+size are broadcast: the vocabulary, in which all but the most frequent tokens go by a hash, and the
+hashed weights. Training is iterative parameter mixing (McDonald, Hall and Mann, 2010): in each
+step, every learner runs gradient descent from the current weights over its share of the texts, and
+Spark combines their changes. Each text is trained on once, by the learner and at the turn that a
+hash gives it. When scoring, the rare tokens of a text get their exact counts by a join; the hot
 ones are all among the frequent, so they are never shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.maxent import END, MaxEnt, Predictor, Vocabulary
-from playlake.llm.text import flat_words, id_and_text, text_or_empty, text_slices, word_count
+from playlake.llm.text import (
+    SLICE_BYTES,
+    flat_words,
+    id_and_text,
+    offsets_of,
+    text_slices,
+    word_count,
+)
 from playlake.skew import lookup, never_broadcast
 from playlake.sources.scratch import materialize, materialize_and_measure
 
-# A training task sends back a whole table of changes, so there are few tasks of many tokens.
-_TOKENS_PER_TASK = 3_000_000
-_MAX_TASKS_PER_CORE = 4
+# A learner sends back a whole table of changes, so there are few learners of many tokens.
+_TOKENS_PER_LEARNER = 3_000_000
+_FEWEST_LEARNERS = 3
+_MOST_LEARNERS = 4096
+
+# In this many updates a row of weights goes about two thirds of the way to where it would settle.
+_SETTLING_UPDATES = 200
+# Learners together move a weight no further than one of them did, or else by this much.
+_SAFE_MOVE = 0.25
 _BLOCKS = 256
 
 _SUMS = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<string>"
@@ -63,13 +79,13 @@ GROUP BY doc_id, held_out
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """All token `counts`, the `listed` ones with their counts, and the trained `weights`."""
+    """All token `counts`, the broadcast fields of the `vocabulary`, and the trained `weights`."""
 
     shape: MaxEnt
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
-    listed: pa.Table
+    vocabulary: Broadcast
     weights: np.ndarray
 
     @property
@@ -77,36 +93,40 @@ class LanguageModel:
         """The add-one denominator, with room for one unknown token."""
         return self.train_tokens + self.distinct_tokens + 1
 
-    def broadcast(self) -> Broadcast:
-        context = self.counts.sparkSession.sparkContext
-        return context.broadcast((self.listed, self.total, self.weights))
-
 
 def fit_language_model(
-    docs: DataFrame, shape: MaxEnt = MaxEnt(), *, text_column: str = "text", mixing_steps: int = 2
+    docs: DataFrame,
+    shape: MaxEnt = MaxEnt(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    mixing_steps: int = 3,
 ) -> LanguageModel:
     """Learn from every row's whole text, a null one as empty and a repeated one each time.
 
     Tokens are the words, with A to Z lower-cased, and then one end. Without rows, every token has
-    probability 1. The weights depend a little on how the rows are partitioned; the counts do not.
+    probability 1. The model depends on the rows alone: not on their order, their partitions or the
+    number of cores. Ids, null ones too, serve only to deal equal texts to different learners.
     """
-    texts = docs.select(text_or_empty(text_column).alias("text"))
-    tallies = texts.mapInArrow(_tallies, "token string, n long")
+    texts = id_and_text(docs, id_column, text_column)
+    tallies = texts.select("text").mapInArrow(_tallies, "token string, n long")
     counts, totals = materialize_and_measure(
         tallies.groupBy("token").agg(F.sum("n").alias("n")),
         train_tokens="coalesce(sum(n), 0)",
         distinct_tokens="count(*)",
     )
-    frequent = counts.orderBy(F.col("token") != END, F.desc("n"), "token")
-    listed = frequent.limit(shape.listed_tokens).toArrow().combine_chunks()
-    model = LanguageModel(shape, counts, **totals, listed=listed, weights=shape.new_weights())
+    fields = docs.sparkSession.sparkContext.broadcast(tuple(_vocabulary(counts, shape)))
+    model = LanguageModel(shape, counts, **totals, vocabulary=fields, weights=shape.new_weights())
 
     squares = np.zeros(len(model.weights), np.float32)
-    most_tasks = _MAX_TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(1, model.train_tokens // (mixing_steps * _TOKENS_PER_TASK)), most_tasks)
+    learners = model.train_tokens // (mixing_steps * _TOKENS_PER_LEARNER)
+    learners = min(max(learners, _FEWEST_LEARNERS), _MOST_LEARNERS)
+    drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    learner = F.pmod(F.shiftright("draw", 16), F.lit(learners)).cast("int")
     for step in range(mixing_steps if model.train_tokens else 0):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(mixing_steps)) == step)
-        changes = _mixed_changes(share.coalesce(tasks), model, squares)
+        share = drawn.where(F.pmod("draw", F.lit(mixing_steps)) == step)
+        dealt = share.repartitionById(learners, learner).sortWithinPartitions("draw")
+        changes = _mixed_changes(dealt, model, squares)
         model.weights[:] += changes[:, :-1]
         squares += changes[:, -1]
     return model
@@ -125,13 +145,14 @@ def score_texts(
     if not model.train_tokens:
         sized = texts.select("doc_id", (word_count(F.col("text")) + 1).alias("n_tokens"))
         return sized.selectExpr("*", "0L AS n_known", "0D AS base_score", "0D AS score")
-    shape, sent = model.shape, model.broadcast()
+    shape, fields, total = model.shape, model.vocabulary, model.total
+    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, weights = _received(sent, shape)
-        predictor = Predictor(shape, vocabulary, weights)
+        vocabulary = Vocabulary(*fields.value)
+        predictor = Predictor(shape, vocabulary, weights.value)
         for part in text_slices(batches):
-            yield _score_slice(part, vocabulary, predictor)
+            yield _score_slice(part, vocabulary, predictor, total)
 
     scored = texts.mapInArrow(score, _SUMS).withColumn("row", F.monotonically_increasing_id())
     scored = materialize(scored)
@@ -155,62 +176,93 @@ def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"token": pa.array([END], tokens.type), "n": [len(part)]})
 
 
-def _received(sent: Broadcast, shape: MaxEnt) -> tuple[Vocabulary, np.ndarray]:
-    listed, total, weights = sent.value
-    tokens, counts = listed["token"].combine_chunks(), listed["n"].to_numpy()
-    return Vocabulary(tokens, counts, total, shape.width), weights
+def _vocabulary(counts: DataFrame, shape: MaxEnt) -> Vocabulary:
+    """The most frequent tokens by name, and for the others a hashed place each, up to as many."""
+    frequent = counts.orderBy(F.col("token") != END, F.desc("n"), "token")
+    frequent = frequent.limit(shape.listed_tokens)
+    listed = frequent.toArrow()
+    hashed = np.zeros(min(max(counts.count() - len(listed), 1), shape.listed_tokens), np.int64)
+    others = counts.join(F.broadcast(frequent), "token", "left_anti")
+    places = others.groupBy(F.crc32("token") % len(hashed)).agg(F.sum(F.col("n") + 1)).toArrow()
+    hashed[places[0].to_numpy()] = places[1].to_numpy()
+    tokens = listed["token"].combine_chunks()
+    return Vocabulary.of(tokens, listed["n"].to_numpy(), hashed, shape.width)
+
+
+def _lessons(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The texts in slices of bounded size that do not depend on where Spark cut its batches."""
+
+    def numbered(done: int = 0) -> Iterator[tuple[int, pa.Array]]:
+        for batch in batches:
+            starts = done + offsets_of(pc.binary_length(batch["text"]).to_numpy() + 1)
+            numbers, done = starts[:-1] // SLICE_BYTES, starts[-1]
+            for number, first, size in zip(*np.unique(numbers, True, return_counts=True)):
+                yield number, batch["text"].slice(first, size)
+
+    for _, parts in groupby(numbered(), lambda part: part[0]):
+        yield pa.concat_arrays([texts for _, texts in parts])
+    pa.default_memory_pool().release_unused()
 
 
 def _mixed_changes(texts: DataFrame, model: LanguageModel, squares: np.ndarray) -> np.ndarray:
-    """The tasks' mean change of each row of weights and, in a last column, of its `squares`.
+    """The learners' combined change of each row of weights and, in a last column, of its `squares`.
 
-    A task counts for a row by how much gradient it saw there. The mean is taken in blocks of rows,
-    as the changes stream in, so only one table is collected however many tasks there are.
+    Changes to a row are added where the learners saw it rarely, and averaged where each saw it
+    often enough to settle, so more learners learn about as much as one. They are combined in
+    blocks of rows as they stream in, and in half precision, whose sums are exact in any order.
     """
-    shape, sent = model.shape, model.broadcast()
-    sent_squares = texts.sparkSession.sparkContext.broadcast(squares)
+    shape, fields = model.shape, model.vocabulary
+    sent = texts.sparkSession.sparkContext.broadcast((model.weights, squares))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, weights = _received(sent, shape)
+        weights, before = sent.value
         # An unpickled array has a dtype object of its own, on which `ufunc.at` is far slower.
-        seen = sent_squares.value.astype(np.float32)
+        seen = before.astype(np.float32)
+        vocabulary = Vocabulary(*fields.value)
         predictor = Predictor(shape, vocabulary, weights)
         chance = np.random.default_rng(TaskContext.get().partitionId())
-        for part in text_slices(batches):
-            predictor.learn(vocabulary.read(part["text"]), seen, chance)
+        for lesson in _lessons(batches):
+            predictor.learn(vocabulary.read(lesson), seen, chance)
         moves = np.array_split((predictor.weights - weights).astype(np.float16), _BLOCKS)
-        gains = np.array_split(seen - sent_squares.value, _BLOCKS)
+        gains = np.array_split(seen - before, _BLOCKS)
         packed = ([part.tobytes() for part in parts] for parts in (moves, gains))
         yield pa.record_batch([list(range(_BLOCKS)), *packed], ["block", "moves", "gains"])
 
     def mix(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        moved, gained, tasks = 0.0, 0.0, 0
+        moved, gained, settled, limit = 0.0, 0.0, 0.0, _SAFE_MOVE
         for batch in batches:
             for moves, gains in zip(batch["moves"], batch["gains"]):
-                gains = np.frombuffer(gains.as_py(), np.float32)[:, None]
-                moves = np.frombuffer(moves.as_py(), np.float16).reshape(-1, shape.width)
-                moved, gained, tasks = moved + gains * moves, gained + gains, tasks + 1
-        means = np.hstack([moved / np.maximum(gained, 1e-20), gained / tasks], dtype=np.float32)
+                gains = np.frombuffer(gains.as_py(), np.float32)[:, None].astype(float)
+                moves = np.frombuffer(moves.as_py(), np.float16).astype(float)
+                moved, limit = moved + moves, np.maximum(limit, abs(moves))
+                gained, settled = gained + gains, settled + _settled(gains)
+        share = _settled(gained) / np.maximum(settled, 1e-20)
+        moved = (moved * share.repeat(shape.width)).clip(-limit, limit)
+        means = np.hstack([moved.reshape(-1, shape.width), gained * share], dtype=np.float32)
         yield pa.record_batch({"block": [key[0].as_py()], "means": [means.tobytes()]})
 
     changes = texts.mapInArrow(descend, "block long, moves binary, gains binary")
     blocks = changes.groupBy("block").applyInArrow(mix, "block long, means binary").toArrow()
     sent.destroy()
-    sent_squares.destroy()
     means = np.frombuffer(b"".join(blocks.sort_by("block")["means"].to_pylist()), np.float32)
     return means.reshape(-1, shape.width + 1) if len(means) else np.zeros((1, shape.width + 1))
 
 
+def _settled(updates: np.ndarray) -> np.ndarray:
+    return -np.expm1(-updates / _SETTLING_UPDATES).astype(np.float16).astype(float)
+
+
 def _score_slice(
-    part: pa.RecordBatch, vocabulary: Vocabulary, predictor: Predictor
+    part: pa.RecordBatch, vocabulary: Vocabulary, predictor: Predictor, total: int
 ) -> pa.RecordBatch:
     """The sums over each text, all but the base probabilities of its `rare` tokens."""
     tokens = vocabulary.read(part["text"])
-    listed, base = tokens.ranks != vocabulary.rest, vocabulary.log_masses[tokens.ranks]
+    listed = tokens.ranks < vocabulary.rest
+    base = vocabulary.log_weights[tokens.ranks] - log10(total)
     per_token = {
-        "n_known": (vocabulary.counts[tokens.ranks] > 0).astype(np.int64),
+        "n_known": listed.astype(np.int64),
         "base": base * listed,
         "score": predictor.log_probabilities(tokens) - base * ~listed,
     }

@@ -1,10 +1,10 @@
 """A hashed maximum-entropy language model with a class-factored softmax, as a task works with it.
 
-The probability of a token is P(class | context) * P(slot | class, context) * P(token | slot), after
-Goodman (2001). Both softmaxes are `width` wide. A context's n-gram and skip features are hashed to
-rows of one weight table (Mikolov and others, 2011), so a token costs a few row lookups whatever the
-vocabulary. Frequent tokens have a slot each; rarer ones share slots in proportion to their counts.
-The logits start from the unigram distribution, which is therefore the model with zero weights.
+The vocabulary is divided into `width` classes, each of those again, and so on until every token is
+alone. A token's probability is the product of one softmax per level, after Goodman (2001), so the
+number of classes follows the vocabulary and a frequent token takes few. A context's n-gram and skip
+features are hashed to rows of one weight table (Mikolov and others, 2011), so a softmax costs a few
+row lookups. The logits start from the unigram distribution, which is the model with zero weights.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from functools import reduce
 from math import exp, gcd, log, prod
 from operator import imul
-from typing import NamedTuple
+from typing import NamedTuple, Self
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from playlake.llm.text import flat_words, scramble
 
 # The token that ends every text. No word is empty.
 END = ""
+_END_RANK = 0
 
 _BATCH_TOKENS = 2048
 _LINE_FLOATS = 16
@@ -54,39 +56,42 @@ class Tokens(NamedTuple):
     unlisted: pa.ListArray
 
 
-class Vocabulary:
-    """The listed tokens, most frequent first, and one last place for all the others together.
+class Vocabulary(NamedTuple):
+    """The listed tokens, most frequent first, and from `rest` on the places that others hash to.
 
-    The base model gives a token (count + 1) / `total`, which leaves 1 / `total` for an unknown one.
+    A token weighs its count + 1, and a further place 1 more than its tokens, for an unknown one.
+    Tokens that share a place divide its probability by weight. See `_classes` for the other fields.
     """
 
-    def __init__(self, tokens: pa.Array, counts: np.ndarray, total: int, width: int):
-        self.tokens, self.counts, self.rest = tokens, np.append(counts, 0), len(tokens)
-        self.end = tokens.index(END).as_py()
-        masses = np.append(counts + 1, total - (counts + 1).sum()) / total
-
-        own = min(len(tokens), width * width // 2)
-        self.slots = np.append(np.arange(len(tokens)), width * width - 1)
-        # Tokens that begin alike tend to occur alike, so they share slots, of about equal mass.
-        sharing = own + pc.sort_indices(tokens[own:]).to_numpy().astype(np.int64)
-        before = (np.cumsum(masses[sharing]) - masses[sharing]) / (masses[sharing].sum() or 1)
-        self.slots[sharing] = own + (before * (width * width - 1 - own)).astype(np.int64)
-
-        slot_masses = np.bincount(self.slots, masses, width * width)
-        self.log_masses = np.log10(masses)
-        self.log_shares = np.log10(masses / slot_masses[self.slots])
-        # Row 0 is the softmax over the classes, and row c + 1 that over the slots of class c.
-        by_class = slot_masses.reshape(width, width)
-        priors = np.vstack([by_class.sum(axis=1), by_class])
-        self.priors = (priors / np.maximum(priors.sum(axis=1, keepdims=True), 1e-30)).astype("f4")
+    tokens: pa.Array
+    log_weights: np.ndarray
+    cells: np.ndarray
+    priors: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: pa.Array, counts: np.ndarray, hashed: np.ndarray, width: int) -> Self:
+        """`tokens` begins with END, and `hashed` has the weight of each further place's tokens."""
+        weights = np.append(counts, hashed) + 1
+        # Past the most frequent, tokens that begin alike tend to occur alike, and share classes.
+        frequent = min(len(tokens), width * width // 2)
+        order = np.arange(len(weights))
+        order[frequent : len(tokens)] = frequent + pc.sort_indices(tokens[frequent:]).to_numpy()
+        return cls(tokens, np.log10(weights), *_classes(weights, order, width))
+
+    @property
+    def rest(self) -> int:
+        return len(self.tokens)
 
     def read(self, texts: pa.Array) -> Tokens:
         """The words of each non-null text, and then its end."""
         words, offsets = flat_words(texts)
-        ranks = pc.index_in(words, self.tokens).fill_null(self.rest).to_numpy()
+        ranks = np.array(pc.index_in(words, self.tokens).fill_null(self.rest))
         others = np.flatnonzero(ranks == self.rest)
         unlisted = pa.ListArray.from_arrays(others.searchsorted(offsets), words.take(others))
-        ended = np.insert(ranks, offsets[1:], self.end)
+        spelled = unlisted.values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(crc32, spelled), np.int64, len(others))
+        ranks[others] += hashes % (len(self.log_weights) - self.rest)
+        ended = np.insert(ranks, offsets[1:], _END_RANK)
         return Tokens(ended, offsets + np.arange(len(offsets)), unlisted)
 
 
@@ -103,7 +108,7 @@ class Predictor:
         np.exp(self._factors, out=self._factors)
         # A feature's hash is a sum of random codes: one for its token at each of its distances.
         roles = [(distances, back) for distances in shape.features for back in distances]
-        codes = scramble(np.arange(len(roles) * (vocabulary.rest + 1), dtype=np.uint64))
+        codes = scramble(np.arange(len(roles) * len(vocabulary.log_weights), dtype=np.uint64))
         self._codes = dict(zip(roles, codes.astype(np.uint32).reshape(len(roles), -1)))
 
     @property
@@ -111,14 +116,13 @@ class Predictor:
         return np.log(self._factors.clip(exp(-self._bound), exp(self._bound)))
 
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
-        """log10 P(token | context). For an unlisted token, that of being any unlisted one."""
+        """log10 P(token | context). For an unlisted token, that of the place it hashes to."""
         chances, ones = np.ones(len(tokens.ranks)), np.ones(self._shape.width, np.float32)
         firsts = np.arange(_BATCH_TOKENS) * self._shape.width
         batches = (slice(at, at + _BATCH_TOKENS) for at in range(0, len(chances), _BATCH_TOKENS))
-        for batch, _, odds, targets in self._softmaxes(tokens, batches):
-            chances[batch] *= odds.take(firsts[: len(targets)] + targets)
-            chances[batch] /= odds @ ones
-        return np.log(chances) / log(10) + self._vocabulary.log_shares.take(tokens.ranks)
+        for places, _, odds, targets in self._softmaxes(tokens, batches):
+            chances[places] *= odds.take(firsts[: len(targets)] + targets) / (odds @ ones)
+        return np.log(chances) / log(10)
 
     def learn(self, tokens: Tokens, squares: np.ndarray, chance: np.random.Generator) -> None:
         """One pass of AdaGrad in sparse batches. `squares` sums each row's squared gradients.
@@ -145,18 +149,20 @@ class Predictor:
             np.divide.at(factors, (rows + drawn[wrong]).ravel(), steps)
 
     def _softmaxes(self, tokens: Tokens, batches: Iterable[slice]) -> Iterator[tuple]:
-        """Per batch and softmax: the features' rows, all outcomes' odds, and the right ones."""
+        """Per batch and level: the tokens' places and rows, all odds, and the right outcomes."""
         shape, contexts = self._shape, self._contexts(tokens)
-        classes, slots = np.divmod(self._vocabulary.slots, shape.width)
         for batch in batches:
-            context, ranks = contexts[:, batch].copy(), tokens.ranks[batch].astype(np.int64)
-            chosen = classes.take(ranks)
-            for softmax, targets in ((np.int64(0), chosen), (chosen + 1, slots.take(ranks))):
-                hashed = (context + softmax.astype(np.uint32)) * _ODD_MULTIPLIER
+            places = np.arange(*batch.indices(len(tokens.ranks)))
+            context, paths = contexts[:, batch].copy(), self._vocabulary.cells[tokens.ranks[batch]]
+            for cells in paths.T:
+                if not len(going := np.flatnonzero(cells >= 0)):
+                    break
+                softmax, targets = np.divmod(cells[going], shape.width)
+                hashed = (context.take(going, axis=1) + softmax.astype(np.uint32)) * _ODD_MULTIPLIER
                 rows = (hashed >> np.uint32(32 - shape.table_bits)).astype(np.int64)
                 odds = reduce(imul, map(self._fetch, rows))
                 odds *= self._vocabulary.priors.take(softmax, axis=0)
-                yield batch, rows, odds, targets
+                yield places[going], rows, odds, targets
 
     def _fetch(self, rows: np.ndarray) -> np.ndarray:
         # Touching every cache line first lets the waits for memory overlap, as copying does not.
@@ -171,13 +177,37 @@ class Predictor:
         contexts = np.zeros((len(features), len(ranks)), np.uint32)
         for back in range(1, max(map(max, features)) + 1):
             ranks = np.roll(ranks, 1)
-            ranks[tokens.offsets[:-1]] = self._vocabulary.end
+            ranks[tokens.offsets[:-1]] = _END_RANK
             for context, distances in zip(contexts, features):
                 if back in distances:
                     context += self._codes[distances, back].take(ranks)
         return contexts
 
 
+def _classes(weights: np.ndarray, order: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Divide the tokens, in this order, into runs of about equal weight until each is alone.
+
+    Returns each token's cell on every level, -1 once it is alone, and the cells' shares of their
+    class. A cell is its class's number times `width`, plus the outcome that leads on from there.
+    """
+    owners, levels, priors = np.zeros(len(order), np.int64), [], []
+    while len(order):
+        own = weights[order]
+        _, firsts, owners, sizes = np.unique(owners, True, True, True)
+        before, totals = np.cumsum(own) - own, np.add.reduceat(own, firsts)
+        middles = (before - before[firsts][owners] + own / 2) / totals[owners]
+        in_turn = np.arange(len(order)) - firsts[owners]
+        outcomes = np.where(sizes[owners] <= width, in_turn, (middles * width).astype(np.int64))
+        cells = owners * width + outcomes
+        levels.append(np.full(len(weights), -1, np.int32))
+        levels[-1][order] = cells + width * sum(map(len, priors))
+        shares = np.bincount(cells, own / totals[owners], len(sizes) * width)
+        priors.append(shares.reshape(-1, width))
+        shared = np.bincount(cells)[cells] > 1
+        order, owners = order[shared], cells[shared]
+    return np.column_stack(levels), np.vstack(priors, dtype=np.float32)
+
+
 def _draw(odds: np.ndarray, chance: np.random.Generator) -> np.ndarray:
     """One outcome of each row, by its odds: first a run of neighbours, and then one of them."""
 
