@@ -22,27 +22,43 @@ from playlake.sources.scratch import discard, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic."""
+    """Drop what a model of the folder's labelled documents finds toxic.
+
+    A null text is judged as an empty one, and repeated rows alike; see `drop_toxic` for the rest.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of each text."""
+    """Keep the document with the largest id of each text.
+
+    Null and empty texts are equal, and a repeated row stays once; see `drop_exact_duplicates`.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Blank texts and rows with a null id all stay; see `drop_near_duplicates` for the rest.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents to meet the sources' weights, and sort them for training."""
+    """Repeat and leave out documents to meet the sources' weights, and sort them for training.
+
+    A null source is a source, and a text without words is left out; see `order_by_curriculum`.
+    """
     return order_by_curriculum(docs, source_schedules(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack. Spark numbers a sorted table's files in order, so each is a segment."""
+    """Tokenize and pack. Spark numbers a sorted table's files in order, so each is a segment.
+
+    Rows that come from no such file are all in segment 0. A null text is just the end token, and
+    every copy of a row is packed; see `pack_documents` for the rest.
+    """
     file_number = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("long")
     return pack_documents(docs, segment=file_number)
 

@@ -115,7 +115,7 @@ class Codec:
         return pa.concat_arrays(spelled).cast(pa.binary())
 
     def _cuts(self, texts: pa.Array) -> np.ndarray:
-        """Where the pattern is sure to cut, so that it has to read each stretch between only once."""
+        """Where the pattern is sure to cut, so that it reads each stretch between only once."""
         known = self._pattern.pattern == SPLIT_PATTERN
         return byte_level_cuts(buffers(texts)[0]) if known else np.empty(0, int)
 

@@ -57,7 +57,7 @@ class TagPath(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Decoded text on one path, the `line` that it is part of, and its visible and linked lengths."""
+    """Decoded text on one path, the `line` it is part of, and its visible and linked lengths."""
 
     path: int
     line: int

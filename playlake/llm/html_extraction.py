@@ -154,7 +154,7 @@ def path_ratios(paths: list[TagPath], blocks: list[Block]) -> Ratios:
 def _read_hints(paths: list[TagPath], hints: Hints) -> tuple[list[float], np.ndarray, np.ndarray]:
     """Each path's own factor, the least one on its way from the root, and its signs of an article.
 
-    An element that holds a headline wraps the article, even if it is a form or named like furniture.
+    What holds a headline wraps the article, even if it is a form or is named like furniture.
     """
     own, least, signs, within = [1.0], [1.0], [0], [""]
     titled = {path.parent for path in paths if path.tag == "h1"} - {0}

@@ -211,7 +211,8 @@ def _with_leeway(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
         .count()
     )
     sizes = remaining.selectExpr("node", "length(shingles) DIV 8 AS size")
-    leeway = f"size * {100 - similarity.percent} - coalesce(count, 0) * {100 + similarity.percent} leeway"
+    percent = similarity.percent
+    leeway = f"size * {100 - percent} - coalesce(count, 0) * {100 + percent} AS leeway"
     leeways = materialize(sizes.join(unique, "node", "left").selectExpr("node", leeway))
     rated = members.join(leeways, "node")
     widest = rated.groupBy("bucket").agg(F.max("leeway").alias("widest"))

@@ -29,7 +29,7 @@ def remove_repeated_lines(
     """For every row: `doc_id`, the remaining `text`, `n_lines`, `n_removed` and the deleted `runs`.
 
     A run of lines goes if it has `min_words` words or `min_lines` lines with a word, and the same
-    run starts earlier: in a document with a smaller id, or further up in the same one. So by default
+    run starts earlier: in a document with a smaller id, or further up in the same one. By default
     every later copy goes, unless it is blank; raise both numbers to spare short ones. Lines end at
     "\\n" and must be identical. Each of `runs` is maximal, and has its first `line` counted from 0,
     its `length`, and the `source_id` and `source_line` at which it first occurs.

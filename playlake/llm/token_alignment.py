@@ -145,7 +145,8 @@ def align_documents(tokens: TokenizedTwice) -> DataFrame:
         known = counts.to_pandas().set_index("pair")
         numerals = _numerals(max(map(len, lengths)))
         slices = _unpacked(block.to_batches(), lengths)
-        return pa.Table.from_batches([_summary(*some, known, numerals) for some in slices], _SUMMARY)
+        summaries = [_summary(*some, known, numerals) for some in slices]
+        return pa.Table.from_batches(summaries, _SUMMARY)
 
     asked = materialize(_block_counts(tokens, "overlap"))
     answers = lookup(asked.drop("count"), _corpus_counts(asked), "pair")

@@ -35,7 +35,9 @@ def library_encoder(bpe: ByteBpe):
 
 def plain_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     tokens = [word] if word in ranks else [bytes([byte]) for byte in word]
-    while pairs := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(tokens)) if a + b in ranks]:
+    while pairs := [
+        (ranks[a + b], i) for i, (a, b) in enumerate(pairwise(tokens)) if a + b in ranks
+    ]:
         _, place = min(pairs)
         tokens[place : place + 2] = [tokens[place] + tokens[place + 1]]
     return [ranks[token] for token in tokens]
@@ -100,7 +102,8 @@ def test_odd_rows(spark, bpe):
     one_word = "".join(chance.choices("etaoinshré中", k=20_000))
     long = [prose(chance, 30_000), one_word, " " + "a" * 20_001, "-" * 5000 + " " * 5000 + "x"]
     pairs = [(1, None), (2, ""), (None, "no id"), (3, "twice"), (3, "twice"), *enumerate(long, 4)]
-    docs = with_clashing_columns(documents(spark, pairs)).selectExpr("*", "0 AS ids", "0 AS decoded")
+    docs = with_clashing_columns(documents(spark, pairs))
+    docs = docs.selectExpr("*", "0 AS ids", "0 AS decoded")
     result = decode_ids(encode_texts(docs, bpe), bpe)
     assert result.columns == docs.columns
     assert rows(result, "doc_id", "ids", "decoded", CLASHING[0]) == [

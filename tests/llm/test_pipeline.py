@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from playlake import skew
 from playlake.session import small_frame
 from playlake.sources.scratch import materialize
 from tests.llm.corpus import prose, with_clashing_columns
@@ -20,7 +21,10 @@ def write_tables(spark, folder, found, marks) -> str:
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [skew.MAX_BROADCAST_ROWS, 0])
+def test_every_stage_takes_effect(spark, tmp_path, monkeypatch, broadcast_rows):
+    """With a bound of 0, every stage takes the plan that it has for lists too long to broadcast."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
     chance = random.Random(1)
     texts = [prose(chance, 100, 900) + " grob snarfle" * (number < 60) for number in range(240)]
     texts += [texts[100], texts[101] + " near", None, "", prose(chance, 20_000, 900)]
@@ -46,5 +50,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == kept["mixing"]
 
 
+def test_training_steps_follow_the_order_of_the_mixed_table(spark):
+    docs = spark.range(400).selectExpr("id AS doc_id", "'a few words' AS text")
+    ordered = materialize(docs.repartitionByRange(4, "doc_id").sortWithinPartitions("doc_id"))
+    pieces = corpus_pipeline.pack_sequences(spark, ordered, "").collect()
+    trained = sorted(pieces, key=lambda piece: (piece.segment, piece.step_id, piece.doc_id))
+    assert [piece.doc_id for piece in trained] == list(range(400))
+    assert {piece.segment for piece in pieces} == {0, 1, 2, 3}
+
+
 def test_no_documents_give_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).collect() == []

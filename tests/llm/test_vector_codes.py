@@ -92,7 +92,8 @@ def test_odd_rows(spark):
     pairs = [(1, None), (2, [1, None]), (3, []), (4, [7]), (5, [-3, 0, 9]), (5, [-3, 0, 9])]
     pairs += [(6, [2, 2, 2]), (6, [1, 1, 1]), (None, [-8, 1, 1])]
     given = with_clashing_columns(table(spark, pairs)).selectExpr("*", "'own' AS code", "1 entries")
-    padded = [[0] * 4, [7, 0, 0, 0], *[[-3, 0, 9, 0]] * 2, [1, 1, 1, 0], [2, 2, 2, 0], [-8, 1, 1, 0]]
+    padded = [[0] * 4, [7, 0, 0, 0], *[[-3, 0, 9, 0]] * 2, [1, 1, 1, 0], [2, 2, 2, 0]]
+    padded.append([-8, 1, 1, 0])
     for entries in (5, 64):
         codes = compress_vectors(given, 2, entries)
         *expected, codebooks = plain_codes(padded, 2, entries, 2)
