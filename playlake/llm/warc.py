@@ -84,7 +84,8 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     - 'no_original': there is no such response.
     - 'validator_mismatch': the payload digests differ, or the first kind of validator that both
       records have, of entity tag and modification date, does. No older response is tried.
-    - 'unverified': they have validators, but of no common kind.
+    - 'unverified': they have validators, but of no common kind. If neither has any, the server's
+      "not modified" is trusted, and the revisit is resolved.
 
     Of responses at the same instant, that with the greatest record id is taken. A repeated response
     changes nothing, and a repeated revisit is resolved each time. An empty payload is a payload,

@@ -53,6 +53,29 @@ def test_query_meets_the_targets_and_reruns_agree(spark, tables):
     assert rows(firsts) == rows(mixed, "doc_id", "taken", "first_position")
 
 
+def test_copies_and_positions_equal_those_of_serving_each_source_in_turn(spark):
+    found = [(i, "ab"[i % 3 == 0], "w " * (1 + i % 7)) for i in range(90)]
+    weights, moments = {"a": [6.0, 5.0, 1.0], "b": [0.5, 1.0, 4.0]}, np.linspace(0, 2, 200_001)
+    docs = corpus(spark, found)
+    draws = docs.selectExpr("xxhash64(0, doc_id, xxhash64(source, false, text))", "doc_id")
+    turns = [found[doc_id] for _, doc_id in rows(draws)]
+    sizes = {own: sum(len(words_of(t)) for _, s, t in found if s == own) for own in weights}
+    integrals = {own: np.cumsum(np.interp(moments, range(3), weights[own])) for own in weights}
+    targets = shared_out(sizes, {own: integrals[own][-1] for own in weights})
+    demand = {own: integrals[own] * targets[own] / integrals[own][-1] for own in weights}
+
+    served, expected = Counter(), [[] for _ in found]
+    for doc_id, source, text in turns * 2:
+        if (middle := served[source] + len(words_of(text)) / 2) < targets[source]:
+            expected[doc_id].append(np.interp(middle, demand[source], demand["a"] + demand["b"]))
+        served[source] += len(words_of(text))
+    plan = plan_curriculum(docs, schedules(spark, weights))
+    assert rows(plan, "doc_id", "taken", "positions") == [
+        (doc_id, len(positions) * len(words_of(text)), pytest.approx(positions, abs=0.05))
+        for (doc_id, _, text), positions in zip(found, expected)
+    ]
+
+
 def test_the_order_follows_the_schedules(spark):
     docs = corpus(spark, [(i, "early" if i % 2 else "late", "two words") for i in range(2000)])
     weights, mix = schedules(spark, {"early": [2, 1, 0], "late": [0, 1, 2]}), Mix(budget=1)

@@ -125,6 +125,23 @@ def test_long_windows_are_filled_from_shorter_tiers():
     }
 
 
+@given(st.lists(st.integers(1, 40), max_size=30))
+def test_the_layout_is_that_of_trying_every_waiting_piece(lengths):
+    pieces = (Piece(min(16, n - i), d, i) for d, n in enumerate(lengths) for i in range(0, n, 16))
+    waiting, expected = set(pieces), []
+    while waiting:
+        window, tier = [], min(size for size in (4, 8, 16) if size >= max(waiting).length)
+        while waiting and (gap := tier - sum(piece.length for piece in window)):
+            chosen = max((piece for piece in waiting if piece.length <= gap), default=min(waiting))
+            waiting.remove(chosen)
+            window.append(chosen._replace(length=min(chosen.length, gap)))
+            if chosen.length > gap:
+                waiting.add(Piece(chosen.length - gap, chosen.document, chosen.start + gap))
+        expected.append((tier, window))
+    filled = fill_windows(lengths, (4, 8, 16))
+    assert sorted((tier, window) for tier in filled for window in filled[tier]) == sorted(expected)
+
+
 def test_ranks_of_a_step_get_equal_tokens_and_like_attention_cost():
     lengths = np.random.default_rng(0).lognormal(5.5, 1, 5000).astype(int) + 1
     steps, slowest, mean = balance_steps(fill_windows(lengths.tolist(), Packing.tiers), 4), 0, 0
