@@ -221,19 +221,30 @@ class _OnCluster:
     """Grows a tree with one pass over the blocks per level, and one more to add it to them."""
 
     def __init__(self, blocks: DataFrame, rule: Rule):
-        self.blocks, self._rule, self._added = blocks, rule, 0
+        self._rule, self._added = rule, 0
+        self._use(blocks)
 
     def go_on(self, grown: list[Tree], wanted: int) -> list[Round]:
         if len(grown) > self._added:
             self._add(grown[self._added :])
-        learned = self.blocks.where("NOT watched")
-        sapling, levels = Sapling(learned.agg(*(F.sum(f"total_{s}") for s in SUMS)).first()), []
-        while sapling.tallied and len(levels) < self._rule.max_depth:
-            levels.append(materialize(self._histograms(learned, sapling, levels[-1:])))
-            sapling.split(self._best_splits(levels[-1], sapling))
-        discard(*levels)
+        learned, sapling, parents = self.blocks.where("NOT watched"), Sapling(self._totals), []
+        for depth in range(1, self._rule.max_depth + 1):
+            level = self._histograms(learned, sapling, parents[-1:])
+            # The deepest level is the largest, and has no children to pass its sums on to.
+            if depth < self._rule.max_depth:
+                parents.append(level := materialize(level))
+            sapling.split(self._best_splits(level, sapling))
+            if not sapling.tallied:
+                break
+        discard(*parents)
         self._add([tree := sapling.finish(self._rule)])
-        return [Round(tree, self.blocks.agg(F.expr("sum(IF(watched, error, 0))")).first()[0])]
+        return [Round(tree, self._error)]
+
+    def _use(self, blocks: DataFrame) -> None:
+        """Go on with these blocks. One scan gives the next root's sums and the watched error."""
+        sums = (f"sum(IF(watched, 0, total_{name}))" for name in SUMS)
+        *self._totals, self._error = blocks.selectExpr(*sums, "sum(IF(watched, error, 0))").first()
+        self.blocks = blocks
 
     def _histograms(self, blocks: DataFrame, sapling: Sapling, parents: list) -> DataFrame:
         """The sums of each `node` of the sapling's last level, and each `fact` in it."""
@@ -269,7 +280,7 @@ class _OnCluster:
 
     def _add(self, trees: list[Tree]) -> None:
         rule, before = self._rule, self.blocks
-        self.blocks = materialize(_mapped(before, lambda one: _moved(one, trees, rule), 1, _BLOCKS))
+        self._use(materialize(_mapped(before, lambda one: _moved(one, trees, rule), 1, _BLOCKS)))
         self._added += len(trees)
         discard(before)
 

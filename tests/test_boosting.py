@@ -120,6 +120,15 @@ def test_the_cluster_grows_the_same_trees_and_goes_on_after_a_crash(examples, ou
     assert on_cluster.to_json() == in_one_task.to_json()
 
 
+def test_the_cluster_writes_no_histogram_of_the_deepest_level(examples):
+    stumps = Boosting(trees=2, max_depth=1)
+    with patch.object(boosting, "materialize", wraps=materialize) as writing:
+        on_cluster, _ = boost(examples, NUMERIC, stumps, max_task_cells=0)
+    assert writing.called and not any("node" in call.args[0].columns for call in writing.mock_calls)
+    predicted = scores(on_cluster, *list(zip(*drawn_examples()))[3:])
+    assert predicted == pytest.approx(dense_boosting(drawn_examples(), stumps), abs=1e-9)
+
+
 def test_saved_trees_serve_only_the_same_examples_and_settings(examples, output):
     changed = examples.selectExpr("* EXCEPT (target)", "IF(key = 0, 5, target) AS target")
     noting, added = counting_new_trees()
