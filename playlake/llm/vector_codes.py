@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from playlake.functions.lists import constant
 from playlake.llm.drake_bounds import (
     BOUND,
     Bounds,
@@ -23,7 +24,7 @@ from playlake.llm.drake_bounds import (
     search_all,
     squared_distances,
 )
-from playlake.llm.text import whole_row
+from playlake.llm.text import offsets_of, whole_row
 from playlake.llm.word_cache import buffers, pieces
 from playlake.skew import lookup
 from playlake.sources.scratch import discard, materialize
@@ -39,6 +40,47 @@ _ASSIGNMENT = pa.schema(
     }
 )
 
+# The embeddings' codes by Lloyd's rounds over every distance. Each step of the recursion gives the
+# next codebooks from the last.
+_NEAREST_ENTRIES_SQL = """
+    SELECT vec_id, part, min([distance, entry])[1] AS error, min([distance, entry])[2] AS entry
+    FROM (SELECT vec_id, part, entry, sum((x - centre) * (x - centre))::BIGINT AS distance
+        FROM cells JOIN {codebooks} USING (place) GROUP BY ALL)
+    GROUP BY ALL"""
+PRODUCT_CODES_SQL = f"""
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
+), cells AS (
+    SELECT vec_id, place, place // (len(vector) // 16) AS part, vector[place + 1] AS x
+    FROM (SELECT *, unnest(range(len(vector))) AS place FROM usable)
+), codebooks(moves, place, entry, centre) AS (
+    SELECT 0, place, dense_rank() OVER (ORDER BY vec_id) - 1 AS entry, x
+    FROM cells QUALIFY entry < 64
+    UNION ALL
+    SELECT moves + 1, place, entry, coalesce(mean, centre)
+    FROM codebooks LEFT JOIN (
+        SELECT place, entry, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM cells JOIN ({_NEAREST_ENTRIES_SQL.format(codebooks="codebooks")}) USING (vec_id, part)
+        GROUP BY ALL
+    ) USING (place, entry)
+    WHERE moves < 2
+), trained AS (
+    SELECT place, entry, centre FROM codebooks WHERE moves = 2
+), coded AS (
+    SELECT vec_id, string_agg(printf('%02x', entry), '' ORDER BY part) AS code,
+           sum(error)::BIGINT AS error
+    FROM ({_NEAREST_ENTRIES_SQL.format(codebooks="trained")})
+    GROUP BY vec_id
+)
+SELECT vec_id, code, error, (sum(error) OVER (PARTITION BY label))::BIGINT AS label_error,
+       (SELECT sha256(string_agg(centre, ',' ORDER BY part, entry, place))
+        FROM trained JOIN (SELECT DISTINCT place, part FROM cells) USING (place)
+       ) AS codebooks_sha256
+FROM coded JOIN usable USING (vec_id)
+"""
+
 
 @dataclass(frozen=True)
 class VectorCodes:
@@ -108,6 +150,58 @@ def compress_vectors(
     return VectorCodes(state.select(coded.alias("row")).select("row.*"), codebooks, depths)
 
 
+def encode_vectors(
+    vectors: DataFrame,
+    codebooks: np.ndarray,
+    *,
+    vector_column: str = "vector",
+    code_column: str = "code",
+) -> DataFrame:
+    """Add `code_column` to further vectors by trained codebooks, in a batch or a stream.
+
+    Ties go to the lower index, and short and empty vectors are padded with zeros. The code is null
+    if the vector or a component is, if it is longer than the codebooks' vectors, or if those are
+    empty. Every row stays, repeated ones too, with its other columns; no rows give no rows.
+    """
+    parts, entries, width = codebooks.shape
+    shared = vectors.sparkSession.sparkContext.broadcast(codebooks)
+
+    @F.arrow_udf("array<int>")
+    def nearest_entries(padded: pa.Array) -> pa.Array:
+        cut = padded.flatten().to_numpy().reshape(-1, parts, width)
+        codes = np.empty((len(cut), parts), np.int32)
+        for start in range(0, len(cut), _ROWS_AT_ONCE):
+            some = slice(start, start + _ROWS_AT_ONCE)
+            for part, codebook in enumerate(shared.value):
+                codes[some, part] = search_all(cut[some, part], codebook, 0).entries[:, 0]
+        offsets = pa.array(offsets_of(np.asarray(padded.is_valid())) * parts, pa.int32())
+        return pa.ListArray.from_arrays(offsets, codes.ravel(), mask=padded.is_null())
+
+    vector = F.col(vector_column).cast("array<long>")
+    missing = parts * width - F.array_size(vector)
+    usable = ~F.exists(vector, F.isnull) & (missing >= 0) & F.lit(entries > 0)
+    padded = F.concat(vector, F.array_repeat(F.lit(0).cast("long"), missing))
+    return vectors.withColumn(code_column, nearest_entries(F.when(usable, padded)))
+
+
+def restore_vectors(
+    coded: DataFrame,
+    codebooks: np.ndarray,
+    *,
+    code_column: str = "code",
+    vector_column: str = "restored",
+) -> DataFrame:
+    """Add `vector_column`, each code's entries laid end to end, in built-in functions only.
+
+    It is null unless the code names an entry for every part and no more. Every row stays, repeated
+    ones too, with its other columns; no rows give no rows.
+    """
+    books, code = constant(codebooks.tolist(), "array<array<array<long>>>"), F.col(code_column)
+    chosen = F.transform(code, lambda entry, part: F.get(F.get(books, part), entry))
+    whole = F.array_size(code) == len(codebooks)
+    return coded.withColumn(vector_column, F.when(whole, F.flatten(chosen)))
+
+
 def with_group_error(coded: DataFrame, group_column: str, name: str) -> DataFrame:
     """Add `name`, the sum of `error` over the rows of equal `group_column`, nulls together."""
     # Structs are equal even if their fields are null.

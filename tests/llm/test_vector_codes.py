@@ -10,10 +10,16 @@ from pyspark.errors import PythonException
 
 from playlake.llm import queries
 from playlake.llm.drake_bounds import Bounds, bounds_needed, reassign, search_all
-from playlake.llm.vector_codes import compress_vectors, with_group_error
+from playlake.llm.vector_codes import (
+    PRODUCT_CODES_SQL,
+    compress_vectors,
+    encode_vectors,
+    restore_vectors,
+    with_group_error,
+)
 from playlake.session import small_frame
-from tests.llm.corpus import CLASHING, with_clashing_columns
-from tests.support import rows
+from tests.llm.corpus import CLASHING, from_statement, with_clashing_columns
+from tests.support import assert_same_rows, explained, rows
 
 
 def table(spark, pairs, partitions: int = 2):
@@ -48,7 +54,9 @@ def test_query_equals_plain_rounds(spark, tables):
     by_label = Counter()
     for label, error in zip(labels, errors):
         by_label[label] += error
-    assert rows(queries.compressed_embeddings(spark, tables)) == [
+    result = queries.compressed_embeddings(spark, tables).toArrow()
+    assert_same_rows(result, from_statement(tables, "embeddings", PRODUCT_CODES_SQL))
+    assert rows(result) == [
         (vec_id, bytes(code).hex(), error, by_label[label], digest)
         for vec_id, label, code, error in zip(ids, labels, codes, errors)
     ]
@@ -119,6 +127,36 @@ def test_huge_components_stay_exact_until_an_error_overflows(spark):
         compress_vectors(given, 1, 1)
 
 
+def test_trained_codebooks_code_vectors_alike_and_restore_them_up_to_their_error(spark):
+    vectors = np.random.default_rng(2).integers(-4, 4, (2500, 6)).tolist()
+    codes, errors, codebooks = plain_codes(vectors, 3, 9, 2)
+    coded = encode_vectors(table(spark, list(enumerate(vectors)), 1), codebooks)
+    restored = restore_vectors(coded, codebooks)
+    _, found, back = zip(*rows(restored, "vec_id", "code", "restored"))
+    assert list(found) == codes
+    assert ((np.array(back) - vectors) ** 2).sum(axis=1).tolist() == errors
+    assert "from_json" not in explained(restored)
+
+
+def test_odd_rows_are_coded_and_restored(spark):
+    codebooks = np.array([[[0, 0], [4, 4]], [[9, 9], [1, 0]]])
+    vectors = [None, [1, None], [1] * 5, [], [5, 5, 1], [2, 2, 9, 9], [2, 2, 9, 9]]
+    given = with_clashing_columns(table(spark, list(enumerate(vectors)))).selectExpr("*", "0 code")
+    restored = restore_vectors(encode_vectors(given, codebooks), codebooks)
+    assert restored.columns == [*given.columns, "restored"]
+    assert [row[1:] for row in rows(restored, "vec_id", "code", "restored")] == [
+        *[(None, None)] * 3,
+        ([0, 1], [0, 0, 1, 0]),
+        ([1, 1], [4, 4, 1, 0]),
+        *[([0, 0], [0, 0, 9, 9])] * 2,
+    ]
+    assert set(rows(encode_vectors(given, codebooks[:, :0]), "code")) == {(None,)}
+    assert rows(restore_vectors(encode_vectors(given.limit(0), codebooks), codebooks)) == []
+    codes = [(code,) for code in ([], [0], [0, 2], [-1, 0], [0, None], [0, 0, 0])]
+    unknown = restore_vectors(small_frame(spark, codes, "code array<int>"), codebooks)
+    assert rows(unknown, "restored") == [(None,)] * 6
+
+
 def test_errors_are_summed_by_label_with_nulls_together(spark):
     coded = small_frame(spark, [(None, 1), (None, 2), (7, 4), (8, 0)], "group int, error bigint")
     summed = with_group_error(coded, "group", "total")
