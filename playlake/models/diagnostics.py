@@ -38,7 +38,7 @@ def training_curve(model: RatingModel | None, games: DataFrame) -> DataFrame:
         return [terms.sum(axis=0) for terms in (*map(np.ones_like, parts), *parts)]
 
     rated = games.where("split != 'unrated'")
-    sums = _summed(rated, forest, errors, "train", "validation", "squared", "absolute")
+    sums = sum_over_games(rated, forest, errors, "train", "validation", "squared", "absolute")
     used = constant(forest.features_used(), "array<int>")[F.col("place")]
     return sums.withColumn("used", used).selectExpr(
         "int(place) AS tree_count",
@@ -69,7 +69,7 @@ def permutation_importance(model: RatingModel | None, games: DataFrame) -> DataF
         return [np.bincount(forest.ranges(values).ravel(), minlength=len(added)), added]
 
     # There is a row for each range of each feature that the trees ask about: no more than nodes.
-    ranges = _summed(games.where("split = 'validation'"), forest, errors, "games", "added")
+    ranges = sum_over_games(games.where("split = 'validation'"), forest, errors, "games", "added")
     places, holders, added = np.array(sorted(ranges.collect())).reshape(-1, 3).T
     columns, size = forest.range_columns[places.astype(int)], len(forest.features)
     pairs = np.maximum(np.bincount(columns, holders, size), 1) ** 2
@@ -95,14 +95,19 @@ def permutation_importance(model: RatingModel | None, games: DataFrame) -> DataF
     return ranked.withColumn("rank", F.expr("int(rank + 1)"))
 
 
-def _summed(games: DataFrame, forest: Forest, terms: Callable, *names: str) -> DataFrame:
-    """For each `place`, the named sums over all games of the arrays that `terms` makes of some."""
+def sum_over_games(
+    games: DataFrame, forest: Forest, terms: Callable, *names: str, working: int = 0
+) -> DataFrame:
+    """For each `place`, the named sums over all games of the arrays that `terms` makes of some.
+
+    `terms` gets their values (see `Forest.chunks`), their ratings, and which are training games.
+    """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = 0.0
         for batch in batches:
             ratings, is_train = (np.array(batch[name]) for name in ("personal_rating", "is_train"))
-            for rows, values in forest.chunks(batch["numbers"], batch["indicators"]):
+            for rows, values in forest.chunks(batch["numbers"], batch["indicators"], working):
                 sums = sums + np.array(terms(values, ratings[rows], is_train[rows]))
         if np.ndim(sums):
             yield pa.record_batch([np.arange(sums.shape[1]), *sums], ["place", *names])

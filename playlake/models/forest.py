@@ -54,6 +54,24 @@ class Forest:
         """The name of each column."""
         return self.numeric + self.indicators
 
+    def followed_by(self, later: "Forest") -> "Forest":
+        """One forest that predicts the sum of this and a later one with the same numbers."""
+        indicators = sorted({*self.indicators, *later.indicators})
+        places = {name: column for column, name in enumerate(self.numeric + indicators)}
+        # A leaf's column, NONE, picks the last entry.
+        columns = (np.take([*map(places.get, f.features), NONE], f.columns) for f in (self, later))
+        return Forest(
+            self.base + later.base,
+            self.numeric,
+            indicators,
+            roots=np.append(self.roots, later.roots + len(self.columns)),
+            columns=np.append(*columns),
+            thresholds=np.append(self.thresholds, later.thresholds),
+            children=np.append(self.children, later.children + len(self.columns)),
+            gains=np.append(self.gains, later.gains),
+            steps=np.append(self.steps, later.steps),
+        )
+
     def importances(self) -> dict[str, float]:
         """Each used feature's share of what all splits took off the training error."""
         inner = self.columns != NONE
@@ -77,9 +95,15 @@ class Forest:
 
         return predict(numbers, indicators)
 
-    def chunks(self, numbers: pa.Array, indicators: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
-        """Some of the examples at a time, as a matrix of their values in the forest's columns."""
-        size = max(_CHUNK_VALUES // (len(self.features) + len(self.roots) * self._depth + 1), 1)
+    def chunks(
+        self, numbers: pa.Array, indicators: pa.Array, working: int = 0
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some of the examples at a time, as a matrix of their values in the forest's columns.
+
+        A caller that holds many `working` values for each example gets fewer at a time.
+        """
+        held = len(self.features) + len(self.roots) * self._depth + working + 1
+        size = max(_CHUNK_VALUES // held, 1)
         names = pa.array(self.indicators, indicators.type.value_type)
         for start in range(0, len(numbers), size):
             rows = slice(start, start + size)

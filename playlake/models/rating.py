@@ -10,14 +10,19 @@ from playlake.functions.lists import constant
 from playlake.models.boosting import Boosting, boost
 from playlake.models.features import indicator_names
 from playlake.models.forest import Forest
-from playlake.operators.sheets import GAME_KEY, NUMERIC_FEATURES
+from playlake.models.vectors import Vocabulary
+from playlake.operators.sheets import GAME_KEY, LABEL_COLUMNS, NUMERIC_FEATURES
 from playlake.session import small_frame
 from playlake.skew import top_per_key
 from playlake.sources.files import Location
+from playlake.sources.scratch import materialize
 
 # The length of the lists of recommended games and of important features.
 TOP = 25
 
+# An update of a model costs a tenth of a new one.
+UPDATE = Boosting(trees=10)
+
 
 @dataclass(frozen=True)
 class RatingModel:
@@ -88,6 +93,37 @@ def fit_rating_model(
     return fitted and RatingModel(fitted[0], fitted[1].table)
 
 
+def update_rating_model(
+    model: RatingModel | None,
+    train: DataFrame,
+    settings: Boosting = UPDATE,
+    progress: str | None = None,
+) -> RatingModel | None:
+    """The model with further trees, which learn what it gets wrong about these games.
+
+    The games need not be those that it was fitted on, and their new labels join its vocabulary. Its
+    own trees stay as they are. Without games it is returned as it is, and no model stays none.
+    """
+    if model is None:
+        return None
+    missed = F.expr("personal_rating - pred AS personal_rating")
+    misses = model.predict(train).select(*GAME_KEY, *model.numeric, *LABEL_COLUMNS, missed)
+    extra_features = model.numeric[len(NUMERIC_FEATURES) :]
+    added = fit_rating_model(materialize(misses), settings, extra_features, progress=progress)
+    if added is None:
+        return model
+    vocabulary = Vocabulary.of(model.vocabulary.unionByName(added.vocabulary))
+    return RatingModel(model.trees.followed_by(added.trees), vocabulary.table)
+
+
+def predict_before_and_after(
+    earlier: RatingModel | None, updated: RatingModel | None, games: DataFrame
+) -> DataFrame:
+    """The games with the `earlier_pred` of one model and the `pred` of the other."""
+    scored = predict_ratings(earlier, games).withColumnRenamed("pred", "earlier_pred")
+    return predict_ratings(updated, scored)
+
+
 def predict_ratings(model: RatingModel | None, games: DataFrame) -> DataFrame:
     """The games with their `pred`. Without a model there are no predictions, and so no rows."""
     if model is None:

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.lake import Lake
-from playlake.models import rating
+from playlake.models import rating, shapley
 from playlake.models.boosting import Boosting
 from playlake.models.diagnostics import permutation_importance, training_curve
 from playlake.models.features import SEED, prepare_games, train_validation_split
@@ -23,6 +23,9 @@ from playlake.sources.store import Marks, Replace, TableStore
 
 TRAINING_CURVE = "training_curve"
 FEATURE_EFFECTS = "permutation_importance"
+FEATURE_CONTRIBUTIONS = "shapley_importance"
+BREAKDOWN = "recommendation_breakdown"
+MODEL_UPDATE = "model_update"
 _MODEL = "rating_model"
 _PROGRESS = "rating_model_progress"
 
@@ -133,16 +136,46 @@ def train_from_sheets(
     return model
 
 
+def update_from_sheets(
+    spark: SparkSession, landing: str, output: str, settings: Boosting = rating.UPDATE
+) -> TableStore:
+    """Add a few trees to the saved model for today's sheets, and keep them if they help.
+
+    They help if they lower the error on the validation games. `model_update` has that error before
+    and after, and tells if they were `kept`. A run that was stopped goes on from its saved trees.
+    The seed must be the one that the model was trained with, so that games stay in their split.
+    """
+    store, games = TableStore(spark, output), split_sheets(spark, landing, settings.seed)
+    saved, train = load_model(store), games.where("split = 'train'")
+    updated = rating.update_rating_model(saved, train, settings, f"{store.folder}/{_PROGRESS}")
+    held_out = rating.predict_before_and_after(saved, updated, games.where("split = 'validation'"))
+    errors = (f"avg(abs(personal_rating - {name}))" for name in ("earlier_pred", "pred"))
+    count, before, after = held_out.selectExpr("count(*)", *errors).first()
+    if kept := count > 0 and after < before:
+        save_model(updated, store)
+    row = len(saved.trees.roots), len(updated.trees.roots), count, before, after, kept
+    schema = """earlier_trees int, trees int, validation_rows bigint, earlier_mae double,
+        mae double, kept boolean"""
+    store.commit(Replace(MODEL_UPDATE, small_frame(spark, [row], schema)))
+    return store
+
+
 def explain_saved_model(
     spark: SparkSession, landing: str, output: str, seed: int = SEED
 ) -> TableStore:
-    """Publish `permutation_importance`: which features help the saved model on unseen games.
+    """Publish which features help the saved model, and what each adds to its predictions.
 
+    The tables are `permutation_importance`, `shapley_importance` and `recommendation_breakdown`.
     `seed` must be the one that it was trained with, so that the same games are unseen.
     """
     store = TableStore(spark, output)
-    effects = permutation_importance(load_model(store), split_sheets(spark, landing, seed))
-    store.commit(Replace(FEATURE_EFFECTS, effects))
+    model, games = load_model(store), split_sheets(spark, landing, seed)
+    explainer = shapley.Explainer.of(model, games.where("split = 'train'"))
+    store.commit(
+        Replace(FEATURE_EFFECTS, permutation_importance(model, games)),
+        Replace(FEATURE_CONTRIBUTIONS, shapley.shapley_importance(explainer, games)),
+        Replace(BREAKDOWN, shapley.break_down_recommendations(model, explainer, games)),
+    )
     return store
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.lake import Lake
-from playlake.models import collaborative, diagnostics, features, genres, rating, text
+from playlake.models import collaborative, diagnostics, features, genres, rating, shapley, text
 from playlake.models.boosting import Boosting
 from playlake.models.personal import fit_personal_models
 from playlake.models.rating import RatingModel
 from playlake.models.segments import segment_accounts
 from playlake.models.title_matcher import learn_title_matches
 from playlake.operators import sheets
-from playlake.plans import recommend
+from playlake.plans import recommend, refresh
 from playlake.plans.backtest import BACKTEST, backtest_recommendations
 from playlake.plans.recommend import split_sheets
 from playlake.plans.sheets import mend_sheets
@@ -109,6 +109,13 @@ def permutation_importance(spark: SparkSession, landing: str) -> DataFrame:
     return diagnostics.permutation_importance(*_fitted(spark, landing))
 
 
+def shapley_importance(spark: SparkSession, landing: str) -> DataFrame:
+    """By how many rating points, and which way, each feature moves the boosted model's scores."""
+    model, games = _fitted(spark, landing)
+    explainer = shapley.Explainer.of(model, games.where("split = 'train'"))
+    return shapley.shapley_importance(explainer, games)
+
+
 def resumable_model_training(spark: SparkSession, landing: str) -> DataFrame:
     """The saved model's errors tree by tree, after a run that stops halfway and a second."""
     output = scratch_folder(spark)
@@ -124,6 +131,22 @@ def early_stopped_training(spark: SparkSession, landing: str) -> DataFrame:
     return TableStore(spark, output).read(recommend.TRAINING_CURVE)
 
 
+def updated_model_validation(
+    spark: SparkSession, landing: str, cut_off: datetime = BACKTEST_CUT_OFF
+) -> DataFrame:
+    """Players' ratings as a model of the earlier ones predicts them, before and after an update."""
+    store = refresh.consolidate_landing(spark, landing, scratch_folder(spark))
+    games = features.train_validation_split(features.prepare_games(store.read(refresh.GAMES_DATA)))
+    recent = (F.col("rated_at") >= cut_off).alias("recent")
+    dated = Lake(spark, landing).current_ratings.select(*sheets.GAME_KEY, recent)
+    games = materialize(games.where("split != 'unrated'").join(dated, list(sheets.GAME_KEY)))
+    train = games.where("split = 'train'")
+    earlier = rating.fit_rating_model(train.where("NOT recent"))
+    updated = rating.update_rating_model(earlier, train)
+    scored = rating.predict_before_and_after(earlier, updated, games)
+    return scored.select(*_RATED_GAME, "recent", "earlier_pred", "pred")
+
+
 def recommend_games(spark: SparkSession, landing: str) -> DataFrame:
     """Each account's 25 most promising unrated games in the sheets."""
     store = recommend.recommend_from_sheets(spark, landing, scratch_folder(spark))
@@ -150,6 +173,13 @@ def recommendation_reasons(spark: SparkSession, landing: str) -> DataFrame:
     return rating.explain_recommendations(model, recommended, games.where("split = 'train'"))
 
 
+def recommendation_breakdown(spark: SparkSession, landing: str) -> DataFrame:
+    """Each recommended game's predicted rating as a baseline plus its features' exact shares."""
+    model, games = _fitted(spark, landing)
+    explainer = shapley.Explainer.of(model, games.where("split = 'train'"))
+    return shapley.break_down_recommendations(model, explainer, games)
+
+
 def rating_model_tuning(spark: SparkSession, landing: str) -> DataFrame:
     """The cross-validated error of four depths and learning rates. The best model is saved."""
     return recommend.tune_from_sheets(spark, landing, scratch_folder(spark)).read("tuning")

@@ -28,6 +28,9 @@ def folder(tmp_path_factory) -> str:
         learning.rating_error_by_label,
         learning.rating_model_tuning,
         learning.permutation_importance,
+        learning.shapley_importance,
+        learning.recommendation_breakdown,
+        learning.updated_model_validation,
         learning.resumable_model_training,
         learning.personal_rating_models,
         learning.description_rating_model,
