@@ -86,6 +86,11 @@ class Lake:
         """
         self.app_matches, self.title_matches = materialize_all(self.app_matches, self.title_matches)
 
+    def hold(self, store_rows: DataFrame, console_rows: DataFrame, buckets: int) -> None:
+        """Take what accounts have on both platforms from these rows, and not from responses."""
+        self.store_rows, self.buckets = store_rows, buckets
+        self.console_rows = self.played_titles = console_rows
+
     @cached_property
     def buckets(self) -> int:
         """How many buckets the accounts of the lake's `readings` are dealt to."""

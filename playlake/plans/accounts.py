@@ -56,23 +56,34 @@ def refresh_accounts(
 
     shared = _shared_tables(store, old, new)
     changes = row_changes(old | {"igdb_data": store.read("igdb_data")}, new | shared)
-    failed = union_all(rebuilt.rejects.values())
     store.commit(
         *(
             ReplaceShards(name, chosen.others(rows).unionByName(new[name]), shards[name])
             for name, rows in neighbours.items()
         ),
         *(Replace(name, rows) for name, rows in shared.items()),
-        Append("rejects", _without(failed, store.read("rejects"), "source", "response_id")),
+        new_rejects(store, rebuilt.rejects),
         Replace(ACCOUNT_CHANGES, changes),
     )
     return store
 
 
-def accounts_landed_since(spark: SparkSession, landing: str, since: datetime) -> DataFrame:
-    """The accounts with any response, even a failed one, that landed at or after an instant."""
+def new_rejects(store: TableStore, rejects: Mapping[str, DataFrame]) -> Append:
+    """The change that adds to the stored rejects those of these that it lacks."""
+    failed = union_all(rejects.values())
+    return Append("rejects", _without(failed, store.read("rejects"), "source", "response_id"))
+
+
+def landings_of_accounts(spark: SparkSession, landing: str) -> DataFrame:
+    """The `account_id` and `landed_at` of every response that belongs to an account."""
     sources = (source for source in schemas.ALL_SOURCES if source.is_per_account)
     landed = union_all(read_landed(spark, landing, source) for source in sources)
+    return landed.select("account_id", "landed_at")
+
+
+def accounts_landed_since(spark: SparkSession, landing: str, since: datetime) -> DataFrame:
+    """The accounts with any response, even a failed one, that landed at or after an instant."""
+    landed = landings_of_accounts(spark, landing)
     return landed.where(F.col("landed_at") >= since).select("account_id").distinct()
 
 

@@ -25,8 +25,12 @@ from playlake.sources.store import Marks, Replace, Sharding, TableStore
 
 TABLES = tuple(schemas.STORED_SCHEMAS)
 PUBLISHED = (*TABLES, "rejects", "violations")
+STORE_TABLES = ("steam_library", "steam_wishlist")
 GAMES_DATA = "games_data"
 
+# The mark that tells up to which epoch microsecond of landing the stored tables are complete.
+CAUGHT_UP = "caught_up"
+
 # The tables and reports that are stored in shards by account, and sorted by it.
 BY_ACCOUNT = (
     *("steam_library", "steam_wishlist", "ps_played_titles", "id_mapping"),
@@ -94,6 +98,8 @@ def refresh_tables(
         Replace(name, rows, sharding=rebuilt.sharding if name in BY_ACCOUNT else None)
         for name, rows in _with_reports(store, rebuilt).items()
     ]
+    if landed_before:
+        marks = {**(marks or {}), CAUGHT_UP: None}
     with joins_by_account(spark):
         store.commit(*changes, marks=marks)
     return store
@@ -127,19 +133,16 @@ def rebuild(
 
     Write the frames under `joins_by_account`. With `strict`, any reject or violation is raised.
     """
-    sources = _sources_for(tables)
+    sources = sources_for(tables)
     lake = Lake.staged(spark, landing, *sources, **options)
     judged = [source for source in sources if source.is_per_account or not lake.accounts]
     rejects = {source.name: lake.rejects(source) for source in judged}
-    violations = _violations(lake, set(rejects))
-    if strict:
-        require_none(union_all(rejects.values()).drop("body"), "Some responses failed")
-        require_none(union_all(violations.values()), "Some accounts break a table's rules")
+    violations = judge_load(lake, rejects, strict)
 
-    frames = _platform_frames(lake, tables)
+    frames = platform_frames(lake, tables)
     if "id_mapping" in tables or "igdb_data" in tables:
-        frames |= _mapping_frames(lake, tables)
-    conformed = {name: _conform(name, rows) for name, rows in frames.items()}
+        frames |= mapping_frames(lake, tables)
+    conformed = {name: conform(name, rows) for name, rows in frames.items()}
     return Rebuilt(conformed, rejects, violations, Sharding("account_id", lake.buckets))
 
 
@@ -170,7 +173,7 @@ def consolidate_landing(
     spark: SparkSession, landing: str, output: str, as_of: int = DEFAULT_AS_OF
 ) -> TableStore:
     """Publish `games_data`, one row per account and game, straight from the landing folder."""
-    lake = Lake.staged(spark, landing, *_sources_for(TABLES), as_of=as_of)
+    lake = Lake.staged(spark, landing, *sources_for(TABLES), as_of=as_of)
     lake.stage_matches()
     titles = enrich_trophies(lake.console_rows, lake.trophy_totals)
     games = build_games_data(
@@ -205,41 +208,29 @@ def table_sizes(store: TableStore | NamedFolders, tables: Sequence[str] = PUBLIS
     )
 
 
-def _with_reports(store: TableStore | NamedFolders, rebuilt: Rebuilt) -> dict[str, DataFrame]:
-    """The new content of every table and report that a refresh replaces."""
-    return rebuilt.tables | {
-        "rejects": _with_other_parts(store, "rejects", "source", rebuilt.rejects),
-        "violations": _with_other_parts(store, "violations", "table_name", rebuilt.violations),
-    }
-
-
-def _with_other_parts(
-    store: TableStore | NamedFolders, report: str, column: str, parts: dict[str, DataFrame]
-) -> DataFrame:
-    """The new `parts` of a report, by their value in `column`, and its stored other parts."""
-    stored = [store.read(report)] if report in store.tables() else []
-    return union_all([*parts.values(), *(old.where(~F.col(column).isin(*parts)) for old in stored)])
-
-
-def _sources_for(tables: Sequence[str]) -> list[Source]:
+def sources_for(tables: Sequence[str]) -> list[Source]:
     """Each source that the tables need, in the widest form that any of them reads."""
     needed = [source for table in tables for source in _SOURCES_OF[table]]
     by_width = sorted(needed, key=lambda source: len(source.fields))
     return list({source.name: source for source in by_width}.values())
 
 
-def _violations(lake: Lake, sources: set[str]) -> dict[str, DataFrame]:
+def judge_load(lake: Lake, rejects: dict[str, DataFrame], strict: bool) -> dict[str, DataFrame]:
+    """The violations in the sources of these `rejects`. With `strict`, any of both is raised."""
     found = {}
-    if schemas.OWNED.name in sources:
+    if schemas.OWNED.name in rejects:
         found["steam_library"] = lake.library_violations
-    if schemas.WISHLIST.name in sources:
+    if schemas.WISHLIST.name in rejects:
         found["steam_wishlist"] = lake.wishlist_violations
-    if schemas.PLAYED.name in sources:
+    if schemas.PLAYED.name in rejects:
         found["ps_played_titles"] = lake.console_violations
+    if strict:
+        require_none(union_all(rejects.values()).drop("body"), "Some responses failed")
+        require_none(union_all(found.values()), "Some accounts break a table's rules")
     return found
 
 
-def _platform_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:
+def platform_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:
     """The store's and the console's tables, as far as asked for, with their report."""
     frames = {}
     if "steam_library" in tables:
@@ -255,7 +246,7 @@ def _platform_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:
     return frames
 
 
-def _mapping_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:
+def mapping_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:
     """The crosswalk and the catalog extract, as far as asked for, with their reports."""
     apps = lake.store_rows.select("account_id", "steam_appid", "title")
     titles = lake.console_rows.select("account_id", "ps_np_title_id", "title")
@@ -277,11 +268,27 @@ def _mapping_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:
     return frames
 
 
-def _conform(table: str, rows: DataFrame) -> DataFrame:
+def conform(table: str, rows: DataFrame) -> DataFrame:
     """Give a stored table its fixed columns, order and types. Reports stay as they are."""
     schema = schemas.STORED_SCHEMAS.get(table)
     return rows.to(StructType.fromDDL(schema)) if schema else rows
 
 
+def _with_reports(store: TableStore | NamedFolders, rebuilt: Rebuilt) -> dict[str, DataFrame]:
+    """The new content of every table and report that a refresh replaces."""
+    return rebuilt.tables | {
+        "rejects": _with_other_parts(store, "rejects", "source", rebuilt.rejects),
+        "violations": _with_other_parts(store, "violations", "table_name", rebuilt.violations),
+    }
+
+
+def _with_other_parts(
+    store: TableStore | NamedFolders, report: str, column: str, parts: dict[str, DataFrame]
+) -> DataFrame:
+    """The new `parts` of a report, by their value in `column`, and its stored other parts."""
+    stored = [store.read(report)] if report in store.tables() else []
+    return union_all([*parts.values(), *(old.where(~F.col(column).isin(*parts)) for old in stored)])
+
+
 def _require_one_row_per_game(games: DataFrame) -> None:
     require_unique(games, "account_id", "igdb_id")

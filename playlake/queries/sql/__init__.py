@@ -2,6 +2,7 @@
 
 Each file is one SELECT, named for what it computes. It reads the landed tables and the results of
 other files by name. The statements favour plainness over speed and are meant for small tables.
+A name with `earlier_` before it is that file over the responses that the last full refresh had.
 """
 
 import re
@@ -9,6 +10,9 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).parent
 _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+([a-z_]+)")
+_RESPONSES = re.compile(r"\bFROM\s+raw_[a-z_]+")
+_IN_TIME = r"FROM (\g<0> WHERE epoch(landed_at) < (SELECT instant FROM last_full_refresh))"
+_EARLIER = "earlier_"
 
 
 def has_statement(name: str) -> bool:
@@ -20,9 +24,14 @@ def statement(name: str) -> str:
     definitions: dict[str, str] = {}
 
     def define(relation: str) -> None:
-        text = (_FOLDER / f"{relation}.sql").read_text(encoding="utf-8")
-        for used in _RELATION.findall(text):
-            if used not in definitions and has_statement(used):
+        if relation.startswith(_EARLIER):
+            text = _RESPONSES.sub(_IN_TIME, statement(relation.removeprefix(_EARLIER)))
+            relations = _RELATION.findall(_IN_TIME)
+        else:
+            text = (_FOLDER / f"{relation}.sql").read_text(encoding="utf-8")
+            relations = _RELATION.findall(text)
+        for used in relations:
+            if used not in definitions and has_statement(used.removeprefix(_EARLIER)):
                 define(used)
         definitions[relation] = f"{relation} AS MATERIALIZED (\n{text})"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playlake.lake import Lake
 from playlake.operators.app_matching import resolve_apps
-from playlake.plans import accounts, crawl, export, incremental, legacy, refresh
+from playlake.plans import accounts, catch_up, crawl, export, incremental, legacy, refresh
 from playlake.queries.flat import flat
 from playlake.skew import union_all
 from playlake.sources import schemas
@@ -42,6 +42,17 @@ def refresh_accounts(
     return accounts.row_changes(before, {table: store.read(table) for table in before})
 
 
+def catch_up_tables(
+    spark: SparkSession, landing: str, last_full_refresh: datetime = LAST_FULL_REFRESH
+) -> DataFrame:
+    """What each account's rows gain and lose when the tables catch up with all that has landed."""
+    output = scratch_folder(spark)
+    store = refresh.refresh_tables(spark, landing, output, landed_before=last_full_refresh)
+    before = {table: store.read(table) for table in accounts.COMPARED}
+    catch_up.catch_up(spark, landing, output, since=last_full_refresh)
+    return accounts.row_changes(before, {table: store.read(table) for table in before})
+
+
 def publish_current_tables(
     spark: SparkSession, landing: str, first_load_end: datetime = FIRST_LOAD_END
 ) -> DataFrame:
