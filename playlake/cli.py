@@ -11,6 +11,7 @@ from playlake.operators.app_matching import DEFAULT_AS_OF
 from playlake.plans import backtest, crawl, export, incremental, legacy, recommend, refresh, sheets
 from playlake.plans.accounts import refresh_accounts
 from playlake.plans.catalog_dump import load_catalog_dump
+from playlake.plans.catch_up import catch_up
 from playlake.plans.match_report import report_match_accuracy
 from playlake.queries import all_queries
 from playlake.session import build_session
@@ -50,6 +51,7 @@ _ARGUMENTS = {
     "--strict": {"action": "store_true", "help": "write nothing if anything is rejected"},
     "--as-of": {"type": int, "help": f"epoch second of undated releases (default {DEFAULT_AS_OF})"},
     "--landed-before": {"type": instant, "help": "leave out what landed from this time on"},
+    "--since": {"type": instant, "help": "the tables hold all that landed before this time"},
     "--stop-after": {"type": int, "help": "stop once this many trees are saved; a rerun goes on"},
     "--interval": {"help": "keep running, with this time between batches, such as '1 minute'"},
     "--backfill": {"action": "store_true", "help": "the tables are complete; files may be single"},
@@ -105,6 +107,7 @@ def show(spark: SparkSession, output: str, table: str | None = None, rows: int =
 COMMANDS: dict[str, Callable] = {
     "refresh": refresh.refresh_tables,
     "refresh-accounts": refresh_accounts,
+    "catch-up": catch_up,
     "publish": refresh.publish_tables,
     "consolidate": refresh.consolidate_landing,
     "recommend": recommend.recommend_from_sheets,
@@ -113,6 +116,7 @@ COMMANDS: dict[str, Callable] = {
     "mend-sheets": sheets.mend_sheets,
     "import-legacy": legacy.import_dumps,
     "train": recommend.train_from_sheets,
+    "update-model": recommend.update_from_sheets,
     "explain": recommend.explain_saved_model,
     "tune": recommend.tune_from_sheets,
     "export": export_flat,
