@@ -1,22 +1,28 @@
 """Gradient-boosted regression trees over sparse examples, which can be stopped and taken up again.
 
-The examples are encoded once, as blocks on shared storage. A level of a tree is then one pass: each
-task tallies its blocks' sparse histograms (see `histograms`), and an aggregation adds them up,
-subtracts siblings from parents and finds each node's best split. Only those splits reach the
-driver. Examples that fit one task have nothing to add up, so that task grows many trees in a row.
-Both ways give the same trees, bit for bit.
+The examples are encoded once, as blocks on shared storage that the executors cache. A level of a
+tree is then one pass that writes nothing: each task tallies its blocks' sparse histograms (see
+`histograms`). These are added up, siblings are subtracted from parents, and each node takes its
+best split. Small histograms meet on the driver; large ones are shuffled by fact, and only their
+best splits reach it. Examples that fit one task have nothing to add up, so that task grows many
+trees in a row. All ways give the same trees, bit for bit.
 """
 
 import hashlib
 import json
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing
+from copy import copy
 from dataclasses import astuple, dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,6 +33,7 @@ from playlake.models.histograms import (
     NONE,
     SUMS,
     Block,
+    Histogram,
     Rule,
     Sapling,
     Split,
@@ -37,7 +44,6 @@ from playlake.models.histograms import (
 from playlake.models.vectors import Vocabulary
 from playlake.operators.ordering import running_sum
 from playlake.session import concurrently
-from playlake.skew import union_all
 from playlake.sources.files import Location
 from playlake.sources.scratch import discard, materialize
 
@@ -53,14 +59,27 @@ WATCHED_ONE_IN = 5
 # The cluster saves every tree. A single task returns this many at a time to be saved.
 _TREES_PER_TASK = 25
 
+# A task of a pass has enough cells to be worth scheduling, and few enough to cache them as a whole.
+_MIN_PASS_CELLS = 2_000_000
+_MAX_PASS_CELLS = 16_000_000
+
+# All tasks together send the driver this many histogram entries a level at most, of 32 bytes each.
+_MAX_COLLECTED_ENTRIES = 3_000_000
+
+# After this many trees the cache is built anew from the stored blocks, to keep its lineage short.
+_TREES_PER_LINEAGE = 25
+
+# A vocabulary with this many bytes of names at most is sent to the tasks. A larger one is joined.
+_MAX_SENT_NAME_BYTES = 4 << 20
+
 _BLOCK_ROWS = 8192
-_BLOCKS_AT_ONCE = 16
+_CACHED_BLOCK_ROWS = 1 << 16
 _BLOCKS = pa.schema(
-    {"watched": pa.bool_()}
-    | dict.fromkeys(Block.FIELDS, pa.binary())
-    | dict.fromkeys([*(f"total_{name}" for name in SUMS), "error"], pa.float64())
+    {"watched": pa.bool_(), "examples": pa.int64()} | dict.fromkeys(Block.FIELDS, pa.binary())
 )
-_TALLIES = pa.schema({"node": pa.int64(), "fact": pa.int64()} | dict.fromkeys(SUMS, pa.float64()))
+
+# Python's objects are cached as bytes at any level. This one does not compress them once more.
+_CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 @dataclass(frozen=True)
@@ -113,6 +132,18 @@ class SavedRounds:
         return Location(self._spark, f"{self._folder}/from-{len(self.rounds):06d}.json")
 
 
+class _Fit(NamedTuple):
+    """The fit of one of several settings to the same examples."""
+
+    settings: Boosting
+    rule: Rule
+    saved: SavedRounds
+
+    @property
+    def grown(self) -> list[Tree]:
+        return [earlier.tree for earlier in self.saved.rounds]
+
+
 def boost(
     examples: DataFrame,
     numeric: Sequence[str],
@@ -135,8 +166,27 @@ def boost(
     Returns:
         The trees, and the vocabulary of all indicators that they could ask about.
     """
+    return boost_each(examples, numeric, [settings], progress, max_task_cells)[0]
+
+
+def boost_each(
+    examples: DataFrame,
+    numeric: Sequence[str],
+    grid: Sequence[Boosting],
+    progress: str | None = None,
+    max_task_cells: int = MAX_TASK_CELLS,
+) -> list[tuple[Forest, Vocabulary] | None]:
+    """What `boost` gives for each of the settings. They share the encoding and every pass.
+
+    Raises:
+        ValueError: The settings differ in `trees`, `patience` or `seed`.
+    """
+    if not grid:
+        return []
+    if len({(settings.trees, settings.patience, settings.seed) for settings in grid}) > 1:
+        raise ValueError("Settings that are fitted together need equal trees, patience and seed.")
     examples = examples.where("weight > 0")
-    drawn = F.pmod(F.xxhash64(F.lit("watched"), F.lit(settings.seed), "key"), WATCHED_ONE_IN) == 0
+    drawn = F.pmod(F.xxhash64(F.lit("watched"), F.lit(grid[0].seed), "key"), WATCHED_ONE_IN) == 0
     found = examples.agg(
         F.count("*").alias("examples"),
         F.count_if(drawn).alias("drawn"),
@@ -146,29 +196,37 @@ def boost(
         F.expr("bit_xor(xxhash64(key, target, weight, numbers, indicators)) AS fingerprint"),
     ).first()
     if found.examples == 0:
-        return None
-    watching = settings.patience is not None and 0 < found.drawn < found.examples
+        return [None] * len(grid)
+    watching = grid[0].patience is not None and 0 < found.drawn < found.examples
     unit = exact_unit(found.weight)
     examples = examples.withColumns(
         {"weight": F.rint(F.col("weight") / unit) * unit, "watched": drawn & F.lit(watching)}
     )
     vocabulary, cuts, mean = _survey(examples.where("NOT watched"), len(numeric), found)
-    shape = settings.max_depth, settings.min_leaf, settings.learning_rate, tuple(map(len, cuts))
-    rule = Rule(*shape, found.weight, found.span)
-    base = float(rounded(mean, rule.step_unit))
 
-    fit = repr((found.examples, found.fingerprint, astuple(rule), watching, settings.seed))
-    folder = progress and f"{progress}/{hashlib.sha256(fit.encode()).hexdigest()[:24]}"
-    saved = SavedRounds(examples, folder)
-    if saved.finished(settings, watching) is None:
+    def fit_of(settings: Boosting) -> _Fit:
+        shape = settings.max_depth, settings.min_leaf, settings.learning_rate, tuple(map(len, cuts))
+        rule = Rule(*shape, found.weight, found.span)
+        name = repr((found.examples, found.fingerprint, astuple(rule), watching, settings.seed))
+        folder = progress and f"{progress}/{hashlib.sha256(name.encode()).hexdigest()[:24]}"
+        return _Fit(settings, rule, SavedRounds(examples, folder))
+
+    def trees_of(fit: _Fit) -> list[Tree] | None:
+        return fit.saved.finished(fit.settings, watching)
+
+    fits = {settings: fit_of(settings) for settings in grid}
+    # All rules have the same units and cuts, which is all that the blocks depend on.
+    rule = fits[grid[0]].rule
+    base = float(rounded(mean, rule.step_unit))
+    if None in map(trees_of, fits.values()):
         blocks = _encoded(examples, vocabulary, cuts, base, rule)
-        grower = (_InOneTask if found.cells <= max_task_cells else _OnCluster)(blocks, rule)
-        while saved.finished(settings, watching) is None:
-            grown = [earlier.tree for earlier in saved.rounds]
-            saved.extend(grower.go_on(grown, settings.trees - len(grown)))
-        discard(grower.blocks)
-    trees = saved.finished(settings, watching)
-    return _forest(base, trees, list(numeric), cuts, vocabulary), vocabulary
+        small = found.cells <= max_task_cells
+        with closing(_InOneTask(blocks) if small else _OnCluster(blocks, found.cells)) as grower:
+            while unfinished := [fit for fit in fits.values() if trees_of(fit) is None]:
+                for fit, rounds in zip(unfinished, grower.go_on(unfinished)):
+                    fit.saved.extend(rounds)
+    forests = (_forest(base, trees_of(fits[s]), list(numeric), cuts, vocabulary) for s in grid)
+    return [(forest, vocabulary) for forest in forests]
 
 
 def quantile_cuts(examples: DataFrame, numbers: int, bins: int = BINS) -> list[list[float]]:
@@ -195,11 +253,17 @@ def quantile_cuts(examples: DataFrame, numbers: int, bins: int = BINS) -> list[l
 class _InOneTask:
     """Grows trees where all blocks fit one task."""
 
-    def __init__(self, blocks: DataFrame, rule: Rule):
-        self.blocks, self._rule = blocks, rule
+    def __init__(self, blocks: DataFrame):
+        self._stored = blocks
 
-    def go_on(self, grown: list[Tree], wanted: int) -> list[Round]:
-        rule = self._rule
+    def go_on(self, fits: list[_Fit]) -> list[list[Round]]:
+        return concurrently(self._stored.sparkSession, self._further_rounds, fits)
+
+    def close(self) -> None:
+        discard(self._stored)
+
+    def _further_rounds(self, fit: _Fit) -> list[Round]:
+        rule, grown, wanted = fit.rule, fit.grown, fit.settings.trees - len(fit.grown)
 
         def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stored, rounds = pa.Table.from_batches(batches), []
@@ -213,76 +277,190 @@ class _InOneTask:
                 rounds.append(Round(tree, watched.absolute_error()))
             yield pa.record_batch({"rounds": [json.dumps(rounds)]})
 
-        (result,) = self.blocks.coalesce(1).mapInArrow(grow, "rounds string").collect()
+        (result,) = self._stored.coalesce(1).mapInArrow(grow, "rounds string").collect()
         return _parse_rounds(result.rounds)
 
 
 class _OnCluster:
-    """Grows a tree with one pass over the blocks per level, and one more to add it to them."""
-
-    def __init__(self, blocks: DataFrame, rule: Rule):
-        self._rule, self._added = rule, 0
-        self._use(blocks)
-
-    def go_on(self, grown: list[Tree], wanted: int) -> list[Round]:
-        if len(grown) > self._added:
-            self._add(grown[self._added :])
-        learned, sapling, parents = self.blocks.where("NOT watched"), Sapling(self._totals), []
-        for depth in range(1, self._rule.max_depth + 1):
-            level = self._histograms(learned, sapling, parents[-1:])
-            # The deepest level is the largest, and has no children to pass its sums on to.
-            if depth < self._rule.max_depth:
-                parents.append(level := materialize(level))
-            sapling.split(self._best_splits(level, sapling))
-            if not sapling.tallied:
-                break
-        discard(*parents)
-        self._add([tree := sapling.finish(self._rule)])
-        return [Round(tree, self._error)]
-
-    def _use(self, blocks: DataFrame) -> None:
-        """Go on with these blocks. One scan gives the next root's sums and the watched error."""
-        sums = (f"sum(IF(watched, 0, total_{name}))" for name in SUMS)
-        *self._totals, self._error = blocks.selectExpr(*sums, "sum(IF(watched, error, 0))").first()
-        self.blocks = blocks
-
-    def _histograms(self, blocks: DataFrame, sapling: Sapling, parents: list) -> DataFrame:
-        """The sums of each `node` of the sapling's last level, and each `fact` in it."""
-        rule = self._rule
-
-        def tally(stored: pa.RecordBatch) -> pa.RecordBatch:
-            block = Block(stored, rule)
-            found = block.tally(block.leaves(sapling), block.terms(), sapling)
-            return pa.record_batch([found.nodes, found.facts, *found.sums], _TALLIES)
-
-        heir = constant(sapling.heirs, "array<long>")[F.col("node")].alias("heir")
-        tallies = _mapped(blocks.select(*Block.FIELDS), tally, _BLOCKS_AT_ONCE, _TALLIES)
-        # A tally counts for its own node and against its heir, which gets the parent's sums.
-        signed = "stack(2, node, 1, heir, -1) AS (node, sign)"
-        terms = [tallies.select("*", heir).selectExpr(signed, "fact", *SUMS)] + [
-            level.select(heir.alias("node"), F.lit(1).alias("sign"), "fact", *SUMS)
-            for level in parents
-        ]
-        return (
-            union_all(terms)
-            .where(F.col("node") != NONE)
-            .groupBy("node", "fact")
-            .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in SUMS))
-            .where("count > 0")
-        )
-
-    def _best_splits(self, histograms: DataFrame, sapling: Sapling) -> list[Split]:
-        totals = constant(sapling.totals, "array<array<double>>")[F.col("node")]
-        gain, allowed = self._rule.assess(list(map(F.col, SUMS)), [totals[i] for i in range(3)])
-        choice = F.struct((-gain).alias("loss"), "fact", *SUMS)
-        best = histograms.where(allowed).groupBy("node").agg(F.min(choice))
-        return [Split(node, fact, -loss, tuple(yes)) for node, (loss, fact, *yes) in best.collect()]
-
-    def _add(self, trees: list[Tree]) -> None:
-        rule, before = self._rule, self.blocks
-        self._use(materialize(_mapped(before, lambda one: _moved(one, trees, rule), 1, _BLOCKS)))
-        self._added += len(trees)
-        discard(before)
+    """Grows a tree for each fit, with one pass over the cached blocks per level for all of them.
+
+    Fits are told apart by their rules. The cache holds whether some examples are watched, and their
+    block for each fit; those share all but their predictions. The pass that adds a tree to the
+    blocks also tallies the next one's root. What an executor loses of the cache is made again from
+    the stored blocks and the trees.
+    """
+
+    def __init__(self, blocks: DataFrame, cells: int):
+        cores = blocks.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(cells / (cores * _MAX_PASS_CELLS))
+        tasks = min(cores * waves, math.ceil(cells / _MIN_PASS_CELLS))
+        self._stored, self._rows = blocks, blocks.repartition(tasks).rdd
+        self._cached: list[RDD] = []
+        self._levels: list[RDD] = []
+
+    def go_on(self, fits: list[_Fit]) -> list[list[Round]]:
+        if not self._cached:
+            self._load({fit.rule: fit.grown for fit in fits})
+            self._wide = self._most_entries([fit.rule for fit in fits]) > _MAX_COLLECTED_ENTRIES
+            self._take_stock([fit.rule for fit in fits])
+        saplings = {fit.rule: Sapling(self._stocks[fit.rule].totals.tolist()) for fit in fits}
+        growing, level, depth = saplings, None, 0
+        while growing := {r: s for r, s in growing.items() if s.tallied and depth < r.max_depth}:
+            level, splits = (self._shuffled if self._wide else self._collected)(growing, level)
+            for rule, sapling in growing.items():
+                sapling.split(splits[rule])
+            depth += 1
+        trees = {rule: sapling.finish(rule) for rule, sapling in saplings.items()}
+        self._lineage += 1
+        if self._lineage > _TREES_PER_LINEAGE:
+            self._load({fit.rule: [*fit.grown, trees[fit.rule]] for fit in fits})
+        else:
+            self._cache(self._cached[-1], {rule: [tree] for rule, tree in trees.items()})
+        self._take_stock(list(trees))
+        return [[Round(tree, self._stocks[rule].error)] for rule, tree in trees.items()]
+
+    def close(self) -> None:
+        self._release(keep=0)
+        discard(self._stored)
+
+    def _load(self, trees: dict[Rule, list[Tree]]) -> None:
+        rules, self._lineage = list(trees), 0
+        self._cache(self._rows.mapPartitions(lambda rows: _gathered(rows, rules)), trees)
+
+    def _cache(self, blocks: RDD, trees: dict[Rule, list[Tree]]) -> None:
+        """Go on with the blocks of these fits, with their trees added."""
+
+        def moved(own: dict[Rule, Block]) -> dict[Rule, Block]:
+            for rule, added in trees.items():
+                for tree in added:
+                    own[rule].add(tree)
+            return {rule: own[rule] for rule in trees}
+
+        self._cached.append(blocks.mapValues(moved).persist(_CACHED))
+
+    def _release(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+        while self._levels:
+            self._levels.pop().unpersist()
+
+    def _most_entries(self, rules: list[Rule]) -> float:
+        """A bound on the histogram entries of all tasks for one level of all these fits."""
+        # A task has a fact in no more nodes than are tallied, or than it has examples with it.
+        nodes = np.array([[2.0 ** max(rule.max_depth - 2, 0)] for rule in rules])
+        roots = self._tallies({rules[0]: Sapling((0, 0, 0))})
+        return roots.map(lambda root: np.minimum(root[rules[0]].sums[0], nodes).sum()).sum()
+
+    def _take_stock(self, rules: list[Rule]) -> None:
+        """Fill the latest cache, learn each fit's `_Stock`, and let go of what came before."""
+        tally = not self._wide
+
+        def stocks(cached: Iterable[tuple[bool, dict]]) -> Iterator[dict[Rule, _Stock]]:
+            each = [{r: _Stock.of(own[r], watched, tally) for r in own} for watched, own in cached]
+            yield _for_each(rules, _Stock.total, each)
+
+        found = self._cached[-1].mapPartitions(stocks).collect()
+        self._stocks = _for_each(rules, _Stock.total, found)
+        self._release(keep=1)
+
+    def _tallies(self, saplings: dict[Rule, Sapling]) -> RDD:
+        """For each task, its histogram of each sapling's tallied nodes."""
+
+        def tally(block: Block, sapling: Sapling) -> Histogram:
+            return block.tally(block.leaves(sapling), block.terms(), sapling)
+
+        def tallies(cached: Iterable[tuple[bool, dict]]) -> Iterator[dict[Rule, Histogram]]:
+            learned = (own for watched, own in cached if not watched)
+            found = [_for_each(saplings, tally, [own, saplings]) for own in learned]
+            yield _for_each(saplings, Histogram.total, found)
+
+        return self._cached[-1].mapPartitions(tallies)
+
+    def _collected(self, saplings: dict[Rule, Sapling], parents: dict | None) -> tuple[dict, dict]:
+        """The histogram of each sapling's last level, and the best splits of that level's nodes."""
+        if parents is None:
+            level = {rule: self._stocks[rule].root for rule in saplings}
+        else:
+            tallied = _for_each(saplings, Histogram.total, self._tallies(saplings).collect())
+            level = _for_each(saplings, Histogram.with_siblings, [tallied, parents, saplings])
+        return level, _best_splits(level, saplings)
+
+    def _shuffled(self, saplings: dict[Rule, Sapling], parents: RDD | None) -> tuple[RDD, dict]:
+        """The same, but the histograms stay on the cluster, where each task has some facts."""
+        shares = self._rows.getNumPartitions()
+
+        def dealt(tallied: dict[Rule, Histogram]) -> Iterator[tuple[int, dict]]:
+            by_share = zip(*(histogram.dealt(shares) for histogram in tallied.values()))
+            return enumerate(dict(zip(tallied, share)) for share in by_share)
+
+        def completed(grouped: tuple[Iterable[dict], Iterable[dict]]) -> dict[Rule, Histogram]:
+            level = _for_each(saplings, Histogram.total, list(grouped[0]))
+            for above in grouped[1]:
+                level = _for_each(saplings, Histogram.with_siblings, [level, above, saplings])
+            return level
+
+        tallies = self._tallies(saplings).flatMap(dealt)
+        if parents is None:
+            grouped = tallies.groupByKey(shares).mapValues(lambda parts: (parts, ()))
+        else:
+            grouped = tallies.cogroup(parents, shares)
+        self._levels.append(level := grouped.mapValues(completed).persist(_CACHED))
+        offers = level.values().map(lambda share: _best_splits(share, saplings)).collect()
+        return level, _for_each(saplings, _best_offers, offers)
+
+
+class _Stock(NamedTuple):
+    """The error of the watched examples, and the sums and the root's histogram of the others."""
+
+    error: float
+    totals: np.ndarray
+    root: Histogram
+
+    @classmethod
+    def of(cls, block: Block, watched: bool, tally: bool) -> "_Stock":
+        if watched:
+            return cls.total()._replace(error=block.absolute_error())
+        terms, sapling = block.terms(), Sapling((0, 0, 0))
+        root = block.tally(block.leaves(sapling), terms, sapling) if tally else Histogram.total()
+        return cls(0.0, terms.sum(axis=1), root)
+
+    @classmethod
+    def total(cls, *parts: "_Stock") -> "_Stock":
+        totals = sum((part.totals for part in parts), np.zeros(len(SUMS)))
+        root = Histogram.total(*(part.root for part in parts))
+        return cls(math.fsum(part.error for part in parts), totals, root)
+
+
+def _for_each(rules: Iterable[Rule], combine: Callable, arguments: list[dict]) -> dict:
+    """For each fit, what `combine` makes of its values in the arguments."""
+    return {rule: combine(*(argument[rule] for argument in arguments)) for rule in rules}
+
+
+def _best_splits(level: dict[Rule, Histogram], saplings: dict[Rule, Sapling]) -> dict:
+    return {rule: level[rule].best_splits(sapling, rule) for rule, sapling in saplings.items()}
+
+
+def _best_offers(*offers: list[Split]) -> list[Split]:
+    """Of the splits offered for each node, that with the greatest gain, ties to the lowest fact."""
+    ascending = sorted(chain(*offers), key=lambda split: (split.gain, -split.fact))
+    return list({split.node: split for split in ascending}.values())
+
+
+def _gathered(rows: Iterable[Row], rules: list[Rule]) -> Iterator[tuple[bool, dict[Rule, Block]]]:
+    """Stored blocks joined into larger ones: whether each is watched, and its copy for each fit."""
+
+    def joined(watched: bool) -> tuple[bool, dict[Rule, Block]]:
+        stored = pa.Table.from_pylist([row.asDict() for row in waiting.pop(watched)], _BLOCKS)
+        block = Block(stored, rules[0])
+        return watched, {rule: copy(block) for rule in rules}
+
+    waiting: dict[bool, list[Row]] = {}
+    for row in rows:
+        held = sum(other.examples for other in waiting.get(row.watched, ()))
+        if held and held + row.examples > _CACHED_BLOCK_ROWS:
+            yield joined(row.watched)
+        waiting.setdefault(row.watched, []).append(row)
+    yield from map(joined, list(waiting))
 
 
 def _survey(learned: DataFrame, numbers: int, found) -> tuple[Vocabulary, list, float]:
@@ -300,7 +478,7 @@ def _survey(learned: DataFrame, numbers: int, found) -> tuple[Vocabulary, list,
 def _encoded(
     examples: DataFrame, vocabulary: Vocabulary, cuts: list[list[float]], base: float, rule: Rule
 ) -> DataFrame:
-    """The examples as stored blocks that predict `base`. The vocabulary is only joined."""
+    """The examples as stored blocks that predict `base`. A large vocabulary is only joined."""
 
     def pack(rows: pa.RecordBatch) -> pa.RecordBatch:
         return pa.concat_batches([block_of(rows, watched) for watched in (False, True)])
@@ -308,31 +486,36 @@ def _encoded(
     def block_of(rows: pa.RecordBatch, watched: bool) -> pa.RecordBatch:
         rows = rows.filter(pc.equal(rows["watched"], watched))
         numbers = rows["numbers"].flatten().to_numpy().reshape(len(rows), len(cuts))
+        indices = rows["indices"] if names is None else _places_in(names, rows["indicators"])
         fields = {
             "target": rows["target"],
             "weight": rows["weight"],
             "pred": np.full(len(rows), base),
             "bins": np.transpose(list(map(np.searchsorted, cuts, numbers.T))),
-            "lengths": pc.list_value_length(rows["indices"]),
-            "facts": rows["indices"].flatten().to_numpy() + rule.first_cuts[-1],
+            "lengths": pc.list_value_length(indices),
+            "facts": indices.flatten().to_numpy() + rule.first_cuts[-1],
         }
         packed = {n: [np.asarray(fields[n], kind).tobytes()] for n, kind in Block.FIELDS.items()}
-        return _moved(pa.record_batch({"watched": [watched]} | packed), [], rule)[: len(rows)]
-
-    carried = ["key", "watched", "target", "weight", "numbers"]
-    entries = examples.selectExpr(*carried, "explode_outer(indicators) AS feature")
-    rows = vocabulary.cells(entries, carried).selectExpr(*carried[1:], "cells.index AS indices")
+        stored = {"watched": [watched], "examples": [len(rows)]} | packed
+        return pa.record_batch(stored, _BLOCKS)[: len(rows)]
+
+    carried, names = ["key", "watched", "target", "weight", "numbers"], None
+    (name_bytes,) = vocabulary.table.selectExpr("coalesce(sum(octet_length(feature)), 0)").first()
+    if name_bytes <= _MAX_SENT_NAME_BYTES:
+        names = vocabulary.table.toArrow().sort_by("index")["feature"].combine_chunks()
+        rows = examples.select(*carried[1:], "indicators")
+    else:
+        entries = examples.selectExpr(*carried, "explode_outer(indicators) AS feature")
+        rows = vocabulary.cells(entries, carried).selectExpr(*carried[1:], "cells.index AS indices")
     return materialize(_mapped(rows, pack, _BLOCK_ROWS, _BLOCKS))
 
 
-def _moved(stored: pa.RecordBatch, trees: list[Tree], rule: Rule) -> pa.RecordBatch:
-    """One stored block with the trees added to its predictions, and with its totals and error."""
-    block = Block(stored, rule)
-    for tree in trees:
-        block.add(tree)
-    totals = {f"total_{name}": total for name, total in zip(SUMS, block.terms().sum(axis=1))}
-    changed = totals | {"pred": block.pred.tobytes(), "error": block.absolute_error()}
-    return pa.RecordBatch.from_pylist([stored.to_pylist()[0] | changed], _BLOCKS)
+def _places_in(names: pa.Array, lists: pa.Array) -> pa.Array:
+    """The lists with each name's place in `names` instead, and without the names that have none."""
+    places = pc.index_in(lists.flatten(), names.cast(lists.type.value_type))
+    known_before = np.append(0, np.cumsum(places.is_valid().to_numpy(zero_copy_only=False)))
+    starts = np.append(0, np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy()))
+    return pa.ListArray.from_arrays(known_before[starts].astype(np.int32), places.drop_null())
 
 
 def _mapped(rows: DataFrame, convert: Callable, at_once: int, schema: pa.Schema) -> DataFrame:

@@ -10,6 +10,7 @@ large that every sum is exact. Trees are therefore identical however the example
 """
 
 import math
+from bisect import bisect_right
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -142,6 +143,22 @@ class Histogram(NamedTuple):
         order = held[np.argsort(keys[held], kind="stable")]
         return cls(keys[order], sums.take(order, axis=1))
 
+    @classmethod
+    def total(cls, *parts: "Histogram") -> "Histogram":
+        """The sum of any number of histograms."""
+        nothing = np.zeros(0, np.int64), np.zeros((len(SUMS), 0))
+        keys, sums = (np.concatenate(field, axis=-1) for field in zip(nothing, *parts))
+        order = np.argsort(keys, kind="stable")
+        firsts = np.flatnonzero(np.diff(keys[order], prepend=NONE))
+        return cls(keys[order[firsts]], np.add.reduceat(sums.take(order, axis=1), firsts, axis=1))
+
+    def dealt(self, shares: int) -> list["Histogram"]:
+        """This histogram in so many shares. A fact is in the same share of every histogram."""
+        owners = self.facts % shares
+        order = np.argsort(owners, kind="stable")
+        places = np.split(order, np.searchsorted(owners[order], np.arange(1, shares)))
+        return [Histogram(self.keys[own], self.sums.take(own, axis=1)) for own in places]
+
     def with_siblings(self, parents: "Histogram", sapling: Sapling) -> "Histogram":
         """Add to these tallied children their siblings: the `parents` less the tallied."""
         heirs = np.array(sapling.heirs)
@@ -167,7 +184,11 @@ class Histogram(NamedTuple):
 
 
 class Block:
-    """Some examples in a task's memory, with what the trees so far predict for them."""
+    """Some examples in a task's memory, with what the trees so far predict for them.
+
+    Their indicators are listed twice: by example, to tally some examples, and by fact, to answer a
+    node's question without looking at any other fact.
+    """
 
     # How a block is stored: each field as one binary. An example has a bin for each number, which
     # counts the cuts that it exceeds, and `lengths` many of the indicator `facts`.
@@ -182,13 +203,17 @@ class Block:
 
     def __init__(self, stored: pa.Table | pa.RecordBatch, rule: Rule):
         """The examples of any number of stored blocks."""
-        self.target, self.weight, self.pred, bins, lengths, self._facts = (
+        self.target, self.weight, self.pred, bins, lengths, facts = (
             np.frombuffer(b"".join(stored[name].to_pylist()), kind)
             for name, kind in self.FIELDS.items()
         )
-        self._bins = bins.reshape(len(lengths), len(rule.cuts_per_number))
-        self._holders = np.repeat(np.arange(len(lengths)), lengths)
-        self._rule = rule
+        self._bins = bins.reshape(len(lengths), len(rule.cuts_per_number)).T.copy()
+        self._facts, codes, counts = np.unique(facts, return_inverse=True, return_counts=True)
+        self._lengths, self._codes = _narrowed(lengths), _narrowed(codes)
+        holders = np.repeat(_narrowed(np.arange(len(lengths))), lengths)
+        self._holders = holders[np.argsort(self._codes, kind="stable")]
+        self._first_holders = np.append(0, np.cumsum(counts))
+        self._rule, self._first_cuts = rule, rule.first_cuts.tolist()
 
     def terms(self) -> np.ndarray:
         """What each example adds to the SUMS."""
@@ -200,9 +225,14 @@ class Block:
 
     def leaves(self, tree: Tree | Sapling) -> np.ndarray:
         """The leaf that each example reaches."""
-        nodes = np.zeros(len(self.target), np.int64)
-        while np.not_equal(tree.facts, NONE)[nodes].any():
-            nodes = self._descend(nodes, tree)
+        nodes, members = np.zeros(len(self.target), np.int64), {0: np.arange(len(self.target))}
+        for node, (fact, child) in enumerate(zip(tree.facts, tree.children)):
+            rows = members.pop(node)
+            if fact == NONE:
+                nodes[rows] = node
+            else:
+                yes = self._holds(fact, rows)
+                members[child], members[child + 1] = rows.compress(~yes), rows.compress(yes)
         return nodes
 
     def add(self, tree: Tree, leaves: np.ndarray | None = None) -> None:
@@ -211,19 +241,25 @@ class Block:
 
     def tally(self, nodes: np.ndarray, terms: np.ndarray, sapling: Sapling) -> Histogram:
         """The histograms of the sapling's tallied nodes, given each example's node and terms."""
-        tallied, first_cuts = np.array(sapling.tallied), self._rule.first_cuts
+        tallied, width = np.array(sapling.tallied), len(self._facts)
         slots = np.full(len(sapling.facts), NONE)
         slots[tallied] = np.arange(len(tallied))
-        counted = slots[nodes] != NONE
-
-        cells = np.flatnonzero(counted.take(self._holders))
-        holders = self._holders[cells]
-        keys, places = np.unique(nodes[holders] << 32 | self._facts[cells], return_inverse=True)
-        parts = [Histogram(keys, _summed(places, terms.take(holders, axis=1), len(keys)))]
-
-        rows = np.flatnonzero(counted)
+        rows = np.flatnonzero(counted := (slots != NONE).take(nodes))
         own_slots, own_terms = slots[nodes[rows]], terms.take(rows, axis=1)
-        for bins, (first, stop) in zip(self._bins[rows].T, pairwise(first_cuts)):
+
+        lengths, size = self._lengths[rows].astype(np.int64), len(tallied) * width
+        places = np.repeat(own_slots * width, lengths)
+        places += self._codes if counted.all() else self._codes[np.repeat(counted, self._lengths)]
+        # A place for every pair of node and fact spares a sort, if they are no more than the cells.
+        if size <= len(self._codes):
+            sums = _summed(places, own_terms, size, lengths)
+            sums = sums.take(pairs := np.flatnonzero(sums[0] > 0), axis=1)
+        else:
+            pairs, places = np.unique(places, return_inverse=True)
+            sums = _summed(places, own_terms, len(pairs), lengths)
+        parts = [Histogram(tallied[pairs // width] << 32 | self._facts[pairs % width], sums)]
+
+        for bins, (first, stop) in zip(self._bins.take(rows, axis=1), pairwise(self._first_cuts)):
             shape = len(SUMS), len(tallied), stop - first + 1
             by_bin = _summed(own_slots * shape[2] + bins, own_terms, shape[1] * shape[2])
             # An example exceeds the cuts below its bin, so a cut sums the bins above it.
@@ -242,17 +278,20 @@ class Block:
             sapling.split(parents.best_splits(sapling, self._rule))
             if not sapling.tallied:
                 break
-            nodes = self._descend(nodes, sapling)
+            nodes = self.leaves(sapling)
         tree = sapling.finish(self._rule)
         self.add(tree, nodes)
         return tree
 
-    def _descend(self, nodes: np.ndarray, tree: Tree | Sapling) -> np.ndarray:
-        asked, yes = np.array(tree.facts, np.int32)[nodes], np.zeros(len(nodes), bool)
-        yes[self._holders[self._facts == asked.take(self._holders)]] = True
-        for bins, first in zip(self._bins.T, self._rule.first_cuts):
-            yes |= (asked >= first) & (asked - first < bins)
-        return np.take(tree.children, nodes) + yes
+    def _holds(self, fact: int, rows: np.ndarray) -> np.ndarray:
+        """Whether the fact holds for each of these examples."""
+        number = bisect_right(self._first_cuts, fact) - 1
+        if number < len(self._bins):
+            return self._bins[number].take(rows) > fact - self._first_cuts[number]
+        start, stop = self._first_holders[self._facts.searchsorted(np.int32([fact, fact + 1]))]
+        holds = np.zeros(len(self.target), bool)
+        holds[self._holders[start:stop].astype(np.intp)] = True
+        return holds.take(rows)
 
 
 def exact_unit(total: float, bits: int = _FLOAT_BITS - 1) -> float:
@@ -264,5 +303,19 @@ def rounded(values: np.ndarray | float, unit: float) -> np.ndarray:
     return np.rint(values / unit) * unit
 
 
-def _summed(places: np.ndarray, terms: np.ndarray, size: int) -> np.ndarray:
-    return np.array([np.bincount(places, row, size) for row in terms], np.float64)
+def _summed(
+    places: np.ndarray, terms: np.ndarray, size: int, lengths: np.ndarray | None = None
+) -> np.ndarray:
+    """The SUMS in each place. An example has one of the `places`, or `lengths` many in a row."""
+
+    def added(values: np.ndarray) -> np.ndarray:
+        return np.bincount(places, values if lengths is None else np.repeat(values, lengths), size)
+
+    (_, weights, residuals), counts = terms, np.bincount(places, minlength=size)
+    weigh_alike = (weights == (weight := weights.max(initial=0))).all()
+    weighed = counts * weight if weigh_alike else added(weights)
+    return np.array([counts, weighed, added(residuals)], np.float64)
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions.lists import constant
-from playlake.models.boosting import Boosting, boost
+from playlake.models.boosting import Boosting, boost_each
 from playlake.models.features import indicator_names
 from playlake.models.forest import Forest
 from playlake.models.vectors import Vocabulary
@@ -81,6 +81,17 @@ def fit_rating_model(
     Each game's squared error counts `weight` times. Finished trees are saved in the folder
     `progress`, and a fit that was stopped goes on from them. Without any games there is no model.
     """
+    return fit_rating_models(train, [settings], extra_features, weight, progress)[0]
+
+
+def fit_rating_models(
+    train: DataFrame,
+    grid: Sequence[Boosting],
+    extra_features: Sequence[str] = (),
+    weight: str | None = None,
+    progress: str | None = None,
+) -> list[RatingModel | None]:
+    """What `fit_rating_model` gives for each of the settings, in passes that they all share."""
     numeric = [*NUMERIC_FEATURES, *extra_features]
     examples = train.select(
         F.struct(*GAME_KEY).alias("key"),
@@ -89,8 +100,8 @@ def fit_rating_model(
         numbers_of(numeric).alias("numbers"),
         indicator_names().alias("indicators"),
     )
-    fitted = boost(examples, numeric, settings, progress)
-    return fitted and RatingModel(fitted[0], fitted[1].table)
+    fits = boost_each(examples, numeric, grid, progress)
+    return [fitted and RatingModel(fitted[0], fitted[1].table) for fitted in fits]
 
 
 def update_rating_model(

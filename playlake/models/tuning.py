@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.models.boosting import Boosting
-from playlake.models.rating import fit_rating_model
+from playlake.models.rating import RatingModel, fit_rating_models
 from playlake.operators.sheets import GAME_KEY
 from playlake.session import concurrently
 
@@ -46,22 +46,22 @@ def cross_validate(
         return []
     means_without = {fold: (total - subtotal) / (games - size) for fold, size, subtotal in folds}
 
-    def summed_errors(run: tuple[Boosting, int]) -> tuple[float, float]:
-        settings, held_out = run
-        model = fit_rating_model(folded.where(F.col("fold") != held_out), settings)
+    def summed_errors(model: RatingModel, held_out: int) -> tuple[float, float]:
         scored = model.predict(folded.where(F.col("fold") == held_out))
         guesses = (F.col("pred"), means_without[held_out])
         return scored.agg(*(F.sum(F.abs(F.col("personal_rating") - g)) for g in guesses)).first()
 
+    def try_grid(held_out: int) -> list[tuple[float, float]]:
+        models = fit_rating_models(folded.where(F.col("fold") != held_out), grid)
+        return concurrently(spark, lambda model: summed_errors(model, held_out), models)
+
+    spark = train.sparkSession
     grid = [replace(base, max_depth=d, learning_rate=r) for d, r in product(depths, learning_rates)]
-    # The deepest trees take longest, so they start first.
-    runs = sorted(product(grid, means_without), key=lambda run: -run[0].max_depth)
-    errors = dict(zip(runs, concurrently(train.sparkSession, summed_errors, runs)))
+    by_fold = concurrently(spark, try_grid, sorted(means_without))
 
-    def trial(settings: Boosting) -> Trial:
-        model_errors, baseline_errors = zip(*(errors[settings, f] for f in sorted(means_without)))
+    def trial(settings: Boosting, *errors: tuple[float, float]) -> Trial:
+        model_errors, baseline_errors = zip(*errors)
         return Trial(settings, games, sum(model_errors) / games, sum(baseline_errors) / games)
 
-    return sorted(
-        map(trial, grid), key=lambda t: (t.mae, t.settings.max_depth, t.settings.learning_rate)
-    )
+    trials = map(trial, grid, *by_fold)
+    return sorted(trials, key=lambda t: (t.mae, t.settings.max_depth, t.settings.learning_rate))

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 
 from playlake.models import boosting, diagnostics, rating
 from playlake.models.boosting import Boosting, SavedRounds, boost, quantile_cuts
@@ -129,6 +130,45 @@ def test_the_cluster_writes_no_histogram_of_the_deepest_level(examples):
     assert predicted == pytest.approx(dense_boosting(drawn_examples(), stumps), abs=1e-9)
 
 
+def test_the_cluster_writes_once_and_leaves_nothing_cached(spark, examples):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    in_one_task, before = boost(examples, NUMERIC, SMALL)[0], set(cached())
+    with patch.object(boosting, "materialize", wraps=materialize) as writing:
+        on_cluster, _ = boost(examples, NUMERIC, SMALL, max_task_cells=0)
+    assert writing.call_count == 1 and set(cached()) <= before
+    assert on_cluster.to_json() == in_one_task.to_json()
+
+
+def test_a_vocabulary_too_large_for_the_driver_gives_the_same_trees(examples):
+    # The twin of a tag ties with it in every node, and lies in another share of the histograms.
+    twinned = "array_union(indicators, IF(array_contains(indicators, 'a'), array('a2'), array()))"
+    examples = examples.selectExpr("* EXCEPT (indicators)", f"{twinned} AS indicators")
+    grid = [replace(SMALL, patience=5, max_depth=depth) for depth in (2, 3)]
+    in_one_task = boosting.boost_each(examples, NUMERIC, grid)
+    limits = {"_MAX_COLLECTED_ENTRIES": 0, "_MAX_SENT_NAME_BYTES": 0, "_TREES_PER_LINEAGE": 1}
+    sizes = {"_MIN_PASS_CELLS": 500, "_BLOCK_ROWS": 9, "_CACHED_BLOCK_ROWS": 30}
+    with (
+        patch.multiple(boosting, **limits, **sizes),
+        patch.object(boosting._OnCluster, "_collected", side_effect=AssertionError),
+    ):
+        shuffled = boosting.boost_each(examples, NUMERIC, grid, max_task_cells=0)
+    assert [f.to_json() for f, _ in shuffled] == [f.to_json() for f, _ in in_one_task]
+
+
+def test_settings_share_their_passes_and_get_the_trees_of_separate_fits(examples):
+    grid = [SMALL, replace(SMALL, max_depth=2), replace(SMALL, learning_rate=0.1)]
+    with (
+        patch.multiple(boosting, _MIN_PASS_CELLS=500, _BLOCK_ROWS=9),
+        patch.object(RDD, "collect", autospec=True, side_effect=RDD.collect) as passes,
+    ):
+        together = boosting.boost_each(examples, NUMERIC, grid, max_task_cells=0)
+    assert passes.call_count == 2 + SMALL.trees * SMALL.max_depth
+    for settings, (forest, _) in zip(grid, together, strict=True):
+        assert forest.to_json() == boost(examples, NUMERIC, settings)[0].to_json()
+    with pytest.raises(ValueError, match="seed"):
+        boosting.boost_each(examples, NUMERIC, [SMALL, replace(SMALL, seed=1)])
+
+
 def test_saved_trees_serve_only_the_same_examples_and_settings(examples, output):
     changed = examples.selectExpr("* EXCEPT (target)", "IF(key = 0, 5, target) AS target")
     noting, added = counting_new_trees()
