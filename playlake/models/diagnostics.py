@@ -96,18 +96,19 @@ def permutation_importance(model: RatingModel | None, games: DataFrame) -> DataF
 
 
 def sum_over_games(
-    games: DataFrame, forest: Forest, terms: Callable, *names: str, working: int = 0
+    games: DataFrame, forest: Forest, terms: Callable, *names: str, **chunking: int
 ) -> DataFrame:
     """For each `place`, the named sums over all games of the arrays that `terms` makes of some.
 
     `terms` gets their values (see `Forest.chunks`), their ratings, and which are training games.
+    `chunking` is passed on to `Forest.chunks`.
     """
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = 0.0
         for batch in batches:
             ratings, is_train = (np.array(batch[name]) for name in ("personal_rating", "is_train"))
-            for rows, values in forest.chunks(batch["numbers"], batch["indicators"], working):
+            for rows, values in forest.chunks(batch["numbers"], batch["indicators"], **chunking):
                 sums = sums + np.array(terms(values, ratings[rows], is_train[rows]))
         if np.ndim(sums):
             yield pa.record_batch([np.arange(sums.shape[1]), *sums], ["place", *names])

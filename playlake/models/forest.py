@@ -96,14 +96,15 @@ class Forest:
         return predict(numbers, indicators)
 
     def chunks(
-        self, numbers: pa.Array, indicators: pa.Array, working: int = 0
+        self, numbers: pa.Array, indicators: pa.Array, working: int = 0, room: int = _CHUNK_VALUES
     ) -> Iterator[tuple[slice, np.ndarray]]:
         """Some of the examples at a time, as a matrix of their values in the forest's columns.
 
-        A caller that holds many `working` values for each example gets fewer at a time.
+        A caller that holds many `working` values for each example gets fewer at a time, so that all
+        values of a chunk fit the `room`.
         """
         held = len(self.features) + len(self.roots) * self._depth + working + 1
-        size = max(_CHUNK_VALUES // held, 1)
+        size = max(room // held, 1)
         names = pa.array(self.indicators, indicators.type.value_type)
         for start in range(0, len(numbers), size):
             rows = slice(start, start + size)

@@ -33,6 +33,9 @@ ABSENT_LABELS = "absent_labels"
 # depth 6 have 2.5 million, and each further level multiplies that by more than four.
 MAX_TABLE_VALUES = 1 << 24
 
+# Every term is looked up for a whole chunk of games, so a chunk has room for thousands of them.
+_CHUNK_VALUES = 1 << 24
+
 _PART = "feature string, value double, contribution double"
 _IMPORTANCE = """rank int, feature string, importance double, game_count bigint,
     mean_contribution double, training_gain double"""
@@ -50,7 +53,8 @@ class LeafPaths:
             column, child = forest.columns[node], forest.children[node]
             paths[child] = paths[child + 1] = tuple(dict.fromkeys([*paths[node], column]))
             slots[node] = paths[child].index(column)
-        self.forest, self._bits = forest, 1 << slots
+        bits = 1 << slots
+        self.forest, self._bits = forest, bits.astype(np.min_scalar_type(bits.max(initial=0)))
         self.leaves = np.flatnonzero(forest.columns == NONE)
         self.slots = max(map(len, paths), default=0)
         terms = sorted(
@@ -60,16 +64,20 @@ class LeafPaths:
         )
         self.terms = np.array(terms, int).reshape(-1, 3)
 
+    @property
+    def chunking(self) -> dict[str, int]:
+        """For `Forest.chunks`: a game needs a byte or two a node, and a few values a feature."""
+        working = len(self.forest.columns) // 4 + 3 * len(self.forest.features)
+        return {"working": working, "room": _CHUNK_VALUES}
+
     def patterns(self, values: np.ndarray) -> np.ndarray:
         """For each leaf and example, a bit for every slot whose feature turns the example away."""
         forest, by_column = self.forest, np.ascontiguousarray(values.T)
-        refused, level = np.zeros((len(forest.columns), len(values)), np.int32), forest.roots
-        while len(level := level[forest.columns[level] != NONE]):
-            yes = by_column[forest.columns[level]] > forest.thresholds[level, None]
-            bits, children = self._bits[level, None], forest.children[level]
-            refused[children] = refused[level] | bits * yes
-            refused[children + 1] = refused[level] | bits * ~yes
-            level = np.append(children, children + 1)
+        refused = np.zeros((len(forest.columns), len(values)), self._bits.dtype)
+        for node in np.flatnonzero(forest.columns != NONE).tolist():
+            bit, child = self._bits[node], forest.children[node]
+            yes = (by_column[forest.columns[node]] > forest.thresholds[node]) * bit
+            refused[child], refused[child + 1] = refused[node] | yes, refused[node] | (yes ^ bit)
         return refused[self.leaves]
 
 
@@ -105,11 +113,10 @@ class Explainer:
 
     def contributions(self, values: np.ndarray) -> np.ndarray:
         """What each value adds to the `baseline`. A row's sum gives its example's prediction."""
-        columns, leaves, _ = self.paths.terms.T
-        cells = self.paths.patterns(values)[leaves] + _row_starts(len(leaves), self.paths.slots)
-        firsts, found = np.flatnonzero(np.diff(columns, prepend=NONE)), np.zeros(values.shape)
-        found[:, columns[firsts]] = np.add.reduceat(self._table.take(cells), firsts).T
-        return found
+        patterns, found = self.paths.patterns(values), np.zeros(values.shape[::-1])
+        for (column, leaf, _), by_pattern in zip(self.paths.terms.tolist(), self._table):
+            found[column] += by_pattern.take(patterns[leaf])
+        return np.ascontiguousarray(found.T)
 
     @cached_property
     def _table(self) -> np.ndarray:
@@ -143,7 +150,7 @@ def with_breakdown(explainer: Explainer | None, games: DataFrame) -> DataFrame:
     @F.arrow_udf(f"array<struct<{_PART}>>")
     def break_down(numbers: pa.Array, indicators: pa.Array) -> pa.Array:
         names = pa.array([*forest.features, ABSENT_LABELS])
-        chunks = forest.chunks(numbers, indicators, len(explainer.paths.terms))
+        chunks = forest.chunks(numbers, indicators, **explainer.paths.chunking)
         return pa.concat_arrays([listed(values, names) for _, values in chunks])
 
     parts = break_down(numbers_of(forest.numeric), indicator_names())
@@ -174,11 +181,11 @@ def shapley_importance(explainer: Explainer | None, games: DataFrame) -> DataFra
         shares, held = explainer.contributions(values), values != 0
         return [terms.sum(axis=0) for terms in (held | ~held, np.abs(shares), held, shares * held)]
 
-    names, working = ("games", "moved", "holders", "added"), len(explainer.paths.terms)
+    names, chunking = ("games", "moved", "holders", "added"), explainer.paths.chunking
     found = [
         (forest.features[place], moved / count, int(holders), added / holders if holders else None)
         for place, count, moved, holders, added in (
-            sum_over_games(games, forest, effects, *names, working=working).collect()
+            sum_over_games(games, forest, effects, *names, **chunking).collect()
         )
     ]
     found.sort(key=lambda row: (-row[1], row[0]))
@@ -191,11 +198,11 @@ def _pattern_counts(paths: LeafPaths, games: DataFrame) -> np.ndarray:
     forest, shape = paths.forest, (len(paths.leaves), 1 << paths.slots)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape[0] * shape[1], np.int64)
+        counts = np.zeros(shape, np.int64)
         for batch in batches:
-            for _, values in forest.chunks(*batch.columns, len(forest.columns)):
-                cells = paths.patterns(values) + _row_starts(shape[0], paths.slots)
-                counts += np.bincount(cells.ravel(), minlength=len(counts))
+            for _, values in forest.chunks(*batch.columns, **paths.chunking):
+                for own, patterns in zip(counts, paths.patterns(values)):
+                    own += np.bincount(patterns, minlength=len(own))
         yield pa.record_batch({"cell": np.flatnonzero(counts), "games": counts[counts > 0]})
 
     examples = games.select(

@@ -2,6 +2,7 @@
 
 from itertools import product
 from math import comb
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -109,3 +110,13 @@ def test_every_recommendation_of_the_full_model_adds_up(spark, tables):
     totals = by_game.baseline.first() + by_game.contribution.sum()
     assert len(totals) > 25 and np.allclose(totals, by_game.pred.first(), rtol=0, atol=1e-9)
     assert not parts.duplicated(["account_id", "rank", "feature"]).any()
+
+
+def test_a_full_size_model_explains_thousands_of_games_at_a_time(spark):
+    games = planted_games(spark, 4000, "array('tag ' || id % 41)", "1 + 9 * noise")
+    model = rating.fit_rating_model(games)
+    with patch.object(shapley, "sum_over_games", wraps=shapley.sum_over_games) as summing:
+        shapley.shapley_importance(Explainer.of(model, games), games)
+    lists = pa.array([[1.0, 2.0, 0.0]] * 50_000), pa.array([["tags_tag 1"]] * 50_000)
+    _, values = next(model.trees.chunks(*lists, **summing.call_args.kwargs))
+    assert 2000 <= len(values) < 50_000
