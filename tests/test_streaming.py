@@ -3,12 +3,16 @@
 import os
 import random
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from playlake.operators.sessions import SPAN_SECONDS
 from playlake.plans.incremental import stored_owned_games
+from playlake.session import session_settings
+from playlake.sources import schemas
+from playlake.sources.files import Location, Usage
 from playlake.sources.store import TableStore
 from playlake.streaming import console, health, pc_store, ratings, unlocks
 from playlake.streaming.repeats import first_deliveries
@@ -225,3 +229,15 @@ def test_backfill_runs_in_batches_and_resumes_after_a_stop(spark, landing, outpu
     assert rows(feed, "account_id") == [(account,) for account in range(9)]
     assert len(list(Path(output).glob("_streams/unlocks/commits/[0-9]"))) == 3
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(("megabytes_a_core", "partitions_a_core"), [(16, 1), (192, 3)])
+def test_a_backfill_fills_its_state_partitions_before_it_adds_more(
+    spark, output, megabytes_a_core, partitions_a_core
+):
+    cores, width = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    run, landed = Backfill(spark, output, output), Usage(100, cores * megabytes_a_core << 20)
+    with patch.object(Location, "usage", return_value=landed), patch.object(Backfill, "_files"):
+        run.read(schemas.PLAYED)
+    with session_settings(spark, {width: "100000"}):
+        assert run._settings()[width] == str(cores * partitions_a_core)
