@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.analytics.apps import SKETCH_PRECISION
+from playlake.functions.lists import first_per_field
 from playlake.functions.times import day_of_epoch
 from playlake.operators.pc_store import achievement_elements
-from playlake.skew import lookup, top_per_key
+from playlake.skew import lookup, spread, top_per_key
 
 ACTIVITY_WINDOWS = (1, 7, 30)
 
@@ -38,14 +39,21 @@ def rank_completion(totals: DataFrame) -> DataFrame:
 
 
 def player_achievements(responses: DataFrame) -> DataFrame:
-    """Whether and when each account achieved each achievement in its current responses."""
-    return (
-        achievement_elements(responses)
-        .groupBy("account_id", *_ACHIEVEMENT)
-        .agg(
-            F.expr("any(achieved <=> 1) AS achieved"),
-            F.expr("min(IF(achieved = 1, unlocktime, NULL)) AS unlocktime"),
-        )
+    """Whether and when each account achieved each achievement in its current responses.
+
+    An account has one current response for an app, so repeated names are settled inside its list
+    and no task keeps a group for each of its many rows. Responses are spread before they unfold.
+    """
+    earliest = "NOT item.achieved <=> 1", "(item.unlocktime > 0) IS NOT TRUE", "item.unlocktime"
+    settled = F.expr(first_per_field("content.achievements", "apiname", *earliest))
+    responses = spread(responses, "account_id", "steam_appid").withColumn(
+        "content", F.col("content").withField("achievements", settled)
+    )
+    return achievement_elements(responses).selectExpr(
+        "account_id",
+        *_ACHIEVEMENT,
+        "achieved <=> 1 AS achieved",
+        "IF(achieved = 1, unlocktime, NULL) AS unlocktime",
     )
 
 
