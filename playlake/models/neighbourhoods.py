@@ -1,5 +1,6 @@
 """Balls around groups of similar vectors, which bound the inner product with all vectors in one."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,9 @@ _ROUNDS = 4
 
 _ROUNDING = 1e-9
 
+# So many queries at a time are held against all balls, however long a batch is.
+_QUERIES_AT_ONCE = 256
+
 
 class Balls(NamedTuple):
     """Each ball's centre, radius and number of vectors."""
@@ -31,7 +35,7 @@ class Balls(NamedTuple):
 
         @F.arrow_udf("array<int>")
         def chosen(queries: pa.Array, wanted: pa.Array) -> pa.Array:
-            return _places(self._first(_matrix(queries), wanted))
+            return _chosen_in_chunks(self._first, queries, wanted)
 
         return chosen(query, wanted)
 
@@ -40,13 +44,15 @@ class Balls(NamedTuple):
 
         @F.arrow_udf("array<int>")
         def chosen(queries: pa.Array, wanted: pa.Array, floors: pa.Array) -> pa.Array:
-            queries = _matrix(queries)
-            reach = self.radii + _ROUNDING * (self.radii + np.linalg.norm(self.centres, axis=1))
-            bounds = queries @ self.centres.T + np.outer(np.linalg.norm(queries, axis=1), reach)
-            return _places((bounds >= floors.to_numpy()[:, None]) & ~self._first(queries, wanted))
+            return _chosen_in_chunks(self._further, queries, wanted, floors)
 
         return chosen(query, wanted, floor)
 
+    def _further(self, queries: np.ndarray, wanted: pa.Array, floors: pa.Array) -> np.ndarray:
+        reach = self.radii + _ROUNDING * (self.radii + np.linalg.norm(self.centres, axis=1))
+        bounds = queries @ self.centres.T + np.outer(np.linalg.norm(queries, axis=1), reach)
+        return (bounds >= floors.to_numpy()[:, None]) & ~self._first(queries, wanted)
+
     def _first(self, queries: np.ndarray, wanted: pa.Array) -> np.ndarray:
         # Added term by term, a query's scores do not depend on the batch that it is in.
         scores = sum(map(np.outer, queries.T, self.centres.T))
@@ -95,6 +101,13 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([(some @ centres.T - halves).argmax(axis=1) for some in chunks])
 
 
+def _chosen_in_chunks(mark: Callable, queries: pa.Array, *columns: pa.Array) -> pa.Array:
+    """The balls that `mark` marks for each query, given a few queries and their columns at once."""
+    starts = range(0, len(queries), _QUERIES_AT_ONCE)
+    chunks = ([c.slice(start, _QUERIES_AT_ONCE) for c in (queries, *columns)] for start in starts)
+    return pa.concat_arrays([_places(mark(_matrix(some), *rest)) for some, *rest in chunks])
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
