@@ -13,6 +13,7 @@ from playlake.functions.labels import (
     or_empty,
 )
 from playlake.functions.numbers import finite
+from playlake.skew import lookup, never_broadcast
 
 GAME_KEY = ("account_id", "igdb_id")
 NUMERIC_FEATURES = ("playtime_hours", "achievement_progress", "reviews_percent")
@@ -65,21 +66,24 @@ def clean_games(games: DataFrame, extra_features: Sequence[str] = ()) -> DataFra
     """Merge the rows of each account and game, fill defaults and normalize the label arrays.
 
     Numbers take their greatest finite value and texts their smallest. Numeric features, among
-    them `extra_features`, default to 0. Labels are merged one by one rather than list by list, so
-    a game on very many rows never takes more memory than its distinct labels.
+    them `extra_features`, default to 0. A game on one row has its lists normalized in place. Only
+    the others' labels are unfolded and merged one by one, so a game on very many rows never takes
+    more memory than its distinct labels.
     """
-    games = games.where("igdb_id IS NOT NULL")
+    games = games.where("account_id IS NOT NULL AND igdb_id IS NOT NULL")
     features = (*NUMERIC_FEATURES, *extra_features)
     values = games.groupBy(*GAME_KEY).agg(
         F.expr("min(title) AS title"),
         F.expr("coalesce(min(description), '') AS description"),
         *(F.max(finite(name)).alias(name) for name in ("last_played", "personal_rating")),
         *(F.coalesce(F.max(finite(name)), F.lit(0.0)).alias(name) for name in features),
+        *(F.any_value(column).alias(f"only_{column}") for column in LABEL_COLUMNS),
     )
-    side_by_side = F.arrays_zip(*(or_empty(column).alias(column) for column in LABEL_COLUMNS))
-    sets = (F.sort_array(F.collect_set(normalize_label(F.col(c)))).alias(c) for c in LABEL_COLUMNS)
-    labels = games.select(*GAME_KEY, F.inline_outer(side_by_side)).groupBy(*GAME_KEY).agg(*sets)
-    return values.join(labels, list(GAME_KEY)).select(
+    labels = (
+        F.coalesce(column, normalize_labels(F.array_compact(f"only_{column}"))).alias(column)
+        for column in LABEL_COLUMNS
+    )
+    return values.join(never_broadcast(_merged_labels(games)), list(GAME_KEY), "left").select(
         *GAME_KEY,
         "title",
         "playtime_hours",
@@ -87,7 +91,7 @@ def clean_games(games: DataFrame, extra_features: Sequence[str] = ()) -> DataFra
         "achievement_progress",
         "reviews_percent",
         "description",
-        *LABEL_COLUMNS,
+        *labels,
         "personal_rating",
         *extra_features,
     )
@@ -111,3 +115,12 @@ def report_duplicates(clean: DataFrame) -> DataFrame:
         "bigint(size(ids)) AS copies",
         "slice(ids, 2, size(ids)) AS dropped_ids",
     )
+
+
+def _merged_labels(games: DataFrame) -> DataFrame:
+    """The sets of normalized labels of the games that are on several rows."""
+    repeated = games.groupBy(*GAME_KEY).count().where("count > 1").select(*GAME_KEY)
+    rows = lookup(games, repeated, *GAME_KEY, how="left_semi")
+    side_by_side = F.arrays_zip(*(or_empty(column).alias(column) for column in LABEL_COLUMNS))
+    sets = (F.sort_array(F.collect_set(normalize_label(F.col(c)))).alias(c) for c in LABEL_COLUMNS)
+    return rows.select(*GAME_KEY, F.inline_outer(side_by_side)).groupBy(*GAME_KEY).agg(*sets)

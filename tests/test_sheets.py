@@ -4,8 +4,9 @@ import pytest
 
 from playlake.lake import Lake
 from playlake.models import features
-from playlake.operators.sheets import sheet_problems
+from playlake.operators.sheets import clean_games, sheet_problems
 from playlake.queries import learning
+from playlake.session import session_settings
 from tests.support import Landing, rows
 
 
@@ -56,3 +57,26 @@ def test_sparse_and_wide_encodings_agree(spark, folder):
     ]
     wide = features.attach_indicator_columns(games, names)
     assert rows(wide, "account_id", *names) == [(1, 0, 0, 1), (1, 1, 1, 1), (2, 0, 0, 0)]
+
+
+def test_only_the_labels_of_repeated_games_are_unfolded(spark):
+    numbers = (*features.NUMERIC_FEATURES, "last_played", "personal_rating")
+    games = spark.range(101).selectExpr(
+        *("1L AS account_id", "id % 100 AS igdb_id", "'' AS title", "'' AS description"),
+        *(f"0D AS {name}" for name in numbers),
+        "CAST(NULL AS array<string>) AS platforms",
+        "array('Z', NULL, '(z)', 'A/' || id) AS tags",
+    )
+
+    def unfolded(node) -> int:
+        if node.nodeName() == "Generate":
+            return node.metrics().apply("numOutputRows").value()
+        return sum(unfolded(node.children().apply(i)) for i in range(node.children().size()))
+
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        clean = clean_games(games)
+        assert rows(clean, "igdb_id", "platforms", "tags") == [
+            (0, [], ["a 0", "a 100", "z"]),
+            *((game, [], [f"a {game}", "z"]) for game in range(1, 100)),
+        ]
+    assert unfolded(clean._jdf.queryExecution().executedPlan()) == 8
