@@ -66,6 +66,9 @@ _MAX_PASS_CELLS = 16_000_000
 # All tasks together send the driver this many histogram entries a level at most, of 32 bytes each.
 _MAX_COLLECTED_ENTRIES = 3_000_000
 
+# The cache is rewritten once for this many trees. Until then, each pass adds them as it reads.
+_TREES_PER_CACHE = 3
+
 # After this many trees the cache is built anew from the stored blocks, to keep its lineage short.
 _TREES_PER_LINEAGE = 25
 
@@ -285,9 +288,9 @@ class _OnCluster:
     """Grows a tree for each fit, with one pass over the cached blocks per level for all of them.
 
     Fits are told apart by their rules. The cache holds whether some examples are watched, and their
-    block for each fit; those share all but their predictions. The pass that adds a tree to the
-    blocks also tallies the next one's root. What an executor loses of the cache is made again from
-    the stored blocks and the trees.
+    block for each fit; those share all but their predictions, which may lack the last few trees.
+    The pass that finds a tree's error also tallies the next one's root. What an executor loses of
+    the cache is made again from the stored blocks and the trees.
     """
 
     def __init__(self, blocks: DataFrame, cells: int):
@@ -312,10 +315,11 @@ class _OnCluster:
             depth += 1
         trees = {rule: sapling.finish(rule) for rule, sapling in saplings.items()}
         self._lineage += 1
+        self._lacking = {rule: [*self._lacking[rule], tree] for rule, tree in trees.items()}
         if self._lineage > _TREES_PER_LINEAGE:
             self._load({fit.rule: [*fit.grown, trees[fit.rule]] for fit in fits})
-        else:
-            self._cache(self._cached[-1], {rule: [tree] for rule, tree in trees.items()})
+        elif self._lineage % _TREES_PER_CACHE == 0:
+            self._cache(self._cached[-1], self._lacking)
         self._take_stock(list(trees))
         return [[Round(tree, self._stocks[rule].error)] for rule, tree in trees.items()]
 
@@ -329,14 +333,12 @@ class _OnCluster:
 
     def _cache(self, blocks: RDD, trees: dict[Rule, list[Tree]]) -> None:
         """Go on with the blocks of these fits, with their trees added."""
+        self._cached.append(_with_trees(blocks, trees).persist(_CACHED))
+        self._lacking = {rule: [] for rule in trees}
 
-        def moved(own: dict[Rule, Block]) -> dict[Rule, Block]:
-            for rule, added in trees.items():
-                for tree in added:
-                    own[rule].add(tree)
-            return {rule: own[rule] for rule in trees}
-
-        self._cached.append(blocks.mapValues(moved).persist(_CACHED))
+    def _blocks(self) -> RDD:
+        """The cached blocks, with the predictions of all trees so far."""
+        return _with_trees(self._cached[-1], self._lacking)
 
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
@@ -359,7 +361,7 @@ class _OnCluster:
             each = [{r: _Stock.of(own[r], watched, tally) for r in own} for watched, own in cached]
             yield _for_each(rules, _Stock.total, each)
 
-        found = self._cached[-1].mapPartitions(stocks).collect()
+        found = self._blocks().mapPartitions(stocks).collect()
         self._stocks = _for_each(rules, _Stock.total, found)
         self._release(keep=1)
 
@@ -374,14 +376,16 @@ class _OnCluster:
             found = [_for_each(saplings, tally, [own, saplings]) for own in learned]
             yield _for_each(saplings, Histogram.total, found)
 
-        return self._cached[-1].mapPartitions(tallies)
+        return self._blocks().mapPartitions(tallies)
 
     def _collected(self, saplings: dict[Rule, Sapling], parents: dict | None) -> tuple[dict, dict]:
         """The histogram of each sapling's last level, and the best splits of that level's nodes."""
         if parents is None:
             level = {rule: self._stocks[rule].root for rule in saplings}
         else:
-            tallied = _for_each(saplings, Histogram.total, self._tallies(saplings).collect())
+            # Tasks send bare arrays, since this package's objects travel with their classes' code.
+            sent = self._tallies(saplings).map(lambda own: list(map(tuple, own.values()))).collect()
+            tallied = {rule: Histogram.total(*parts) for rule, *parts in zip(saplings, *sent)}
             level = _for_each(saplings, Histogram.with_siblings, [tallied, parents, saplings])
         return level, _best_splits(level, saplings)
 
@@ -436,6 +440,18 @@ def _for_each(rules: Iterable[Rule], combine: Callable, arguments: list[dict]) -
     return {rule: combine(*(argument[rule] for argument in arguments)) for rule in rules}
 
 
+def _with_trees(blocks: RDD, trees: dict[Rule, list[Tree]]) -> RDD:
+    """The blocks of these fits, with their trees added."""
+
+    def moved(own: dict[Rule, Block]) -> dict[Rule, Block]:
+        for rule, added in trees.items():
+            for tree in added:
+                own[rule].add(tree)
+        return {rule: own[rule] for rule in trees}
+
+    return blocks.mapValues(moved)
+
+
 def _best_splits(level: dict[Rule, Histogram], saplings: dict[Rule, Sapling]) -> dict:
     return {rule: level[rule].best_splits(sapling, rule) for rule, sapling in saplings.items()}
 

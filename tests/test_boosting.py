@@ -139,6 +139,14 @@ def test_the_cluster_writes_once_and_leaves_nothing_cached(spark, examples):
     assert on_cluster.to_json() == in_one_task.to_json()
 
 
+def test_the_cache_is_not_rewritten_for_every_tree(examples):
+    settings = Boosting(trees=7, max_depth=2)
+    with patch.object(RDD, "persist", autospec=True, side_effect=RDD.persist) as caching:
+        on_cluster, _ = boost(examples, NUMERIC, settings, max_task_cells=0)
+    assert caching.call_count == 3 and len(on_cluster.roots) == 7
+    assert on_cluster.to_json() == boost(examples, NUMERIC, settings)[0].to_json()
+
+
 def test_a_vocabulary_too_large_for_the_driver_gives_the_same_trees(examples):
     # The twin of a tag ties with it in every node, and lies in another share of the histograms.
     twinned = "array_union(indicators, IF(array_contains(indicators, 'a'), array('a2'), array()))"
