@@ -5,7 +5,7 @@ than its trees' nodes, whatever it was fitted on, so it travels with the job.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
 from functools import cached_property
 
@@ -95,6 +95,27 @@ class Forest:
 
         return predict(numbers, indicators)
 
+    def losses(self, numbers: Column, indicators: Column, typical: Sequence[float]) -> Column:
+        """Each `feature` without which the prediction is lower, and its `loss`, which is negative.
+
+        To do without a feature, an indicator is taken away and a number is put at its `typical`.
+        """
+        plain = np.array([*typical, *[0] * len(self.indicators)], float)
+
+        def listed(moves: np.ndarray, names: pa.Array) -> pa.Array:
+            rows, columns = np.nonzero(moves < 0)
+            found = moves[rows, columns], names.take(columns)
+            entries = pa.StructArray.from_arrays(found, ["loss", "feature"])
+            starts = np.searchsorted(rows, np.arange(len(moves) + 1))
+            return pa.ListArray.from_arrays(starts.astype(np.int32), entries)
+
+        @F.arrow_udf("array<struct<loss double, feature string>>")
+        def lose(numbers: pa.Array, indicators: pa.Array) -> pa.Array:
+            names, chunks = pa.array(self.features), self.chunks(numbers, indicators)
+            return pa.concat_arrays([listed(self.moves(own, plain), names) for _, own in chunks])
+
+        return lose(numbers, indicators)
+
     def chunks(
         self, numbers: pa.Array, indicators: pa.Array, working: int = 0, room: int = _CHUNK_VALUES
     ) -> Iterator[tuple[slice, np.ndarray]]:
@@ -160,6 +181,26 @@ class Forest:
         edges = (np.bincount(rows * width + end, moves, len(values) * width) for end in (low, high))
         return np.cumsum(np.subtract(*edges).reshape(len(values), width), axis=1)[:, :-1]
 
+    def moves(self, values: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How each example's prediction would move if one value gave way to that in `others`.
+
+        A tree is walked again only from the first node where the other value leaves the path.
+        """
+        paths, detours = self._paths(values), others.take(self.columns) > self.thresholds
+        asked, turns = self.columns.take(paths[:-1]), self.children + detours
+        parting = turns.take(paths[:-1]) != paths[1:]
+        for depth in range(1, self._depth):
+            parting[depth] &= ~(parting[:depth] & (asked[:depth] == asked[depth])).any(axis=0)
+        (_, rows, trees), varied = np.nonzero(parting), asked[parting]
+        starts, nodes = rows * values.shape[1], turns.take(paths[:-1][parting])
+        for _ in range(1, self._depth):
+            columns = self.columns.take(nodes)
+            yes = values.take(starts + columns) > self.thresholds.take(nodes)
+            nodes = np.where(columns == varied, turns.take(nodes), self.children.take(nodes) + yes)
+        moves = np.zeros(values.size)
+        np.add.at(moves, starts + varied, self.steps[nodes] - self.steps[paths[-1][rows, trees]])
+        return moves.reshape(values.shape)
+
     def _paths(self, values: np.ndarray) -> np.ndarray:
         """The node at each depth, for each example and tree."""
         starts = np.arange(len(values))[:, None] * values.shape[1]

@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.functions.lists import constant
 from playlake.models.boosting import Boosting, boost_each
 from playlake.models.features import indicator_names
 from playlake.models.forest import Forest
@@ -210,7 +209,7 @@ def explain_recommendations(
 
     A feature's lift is what the prediction loses when the game is scored again without it: with
     the label taken away, or the number put at its training mean. A game that nothing lifts has one
-    row with a null feature.
+    row with a null feature. Each game is explained where it lies.
     """
     shown = ["account_id", "rank", "igdb_id", "title", "pred"]
     if model is None:
@@ -218,24 +217,10 @@ def explain_recommendations(
         return recommended.selectExpr(*shown, *blank)
     numeric = model.numeric
     typical = train.agg(*(F.avg(name).alias(name) for name in numeric)).first()
-    used = constant(list(model.importances()), "array<string>")
-    candidates = F.concat(F.lit(numeric), F.array_intersect(indicator_names(), used))
-    tried = recommended.select("*", F.explode(candidates).alias("feature"))
-    without = tried.withColumnRenamed("pred", "full").withColumns(
-        {
-            "indicators": F.array_remove(indicator_names(), F.col("feature")),
-            **{
-                name: F.when(F.col("feature") == name, typical[name]).otherwise(F.col(name))
-                for name in numeric
-            },
-        }
-    )
-    lifts = "collect_list(IF(pred < full, struct(pred - full AS loss, feature), NULL))"
+    losses = model.trees.losses(numbers_of(numeric), indicator_names(), typical)
     return (
-        model.predict_from_indicators(without)
-        .groupBy(*shown[:-1], "full")
-        .agg(F.expr(f"slice(sort_array({lifts}), 1, {reasons:d}) AS best"))
-        .selectExpr("*", "full AS pred", "posexplode_outer(best) AS (place, reason)")
+        recommended.select(*shown, F.slice(F.sort_array(losses), 1, reasons).alias("best"))
+        .selectExpr(*shown, "posexplode_outer(best) AS (place, reason)")
         .selectExpr(
             *shown,
             "coalesce(place, 0) + 1 AS reason_rank",

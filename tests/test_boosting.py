@@ -18,7 +18,7 @@ from playlake.queries import learning
 from playlake.session import small_frame
 from playlake.sources.scratch import materialize
 from playlake.sources.store import TableStore
-from tests.support import Stopped, rows
+from tests.support import Stopped, explained, rows
 
 EXAMPLE = "key long, target double, weight double, numbers array<double>, indicators array<string>"
 NUMERIC = ["hours", "score"]
@@ -291,3 +291,22 @@ def test_shuffling_tells_a_planted_tag_from_overfitted_features(spark):
     assert planted["rank"] == 1 and planted.mae_increase > 5 * others.mae_increase.max()
     assert others.training_gain.sum() > 0.4
     assert others.filter(like="filler", axis=0).training_gain.any()
+
+
+@pytest.mark.parametrize("stars", ["id % 2 * 3 + id % 5 / 2 + 3 * noise", "5"])
+def test_reasons_are_those_of_scoring_again_and_need_no_shuffle(spark, stars):
+    games = planted_games(spark, 120, "array('a' || id % 2, 'b' || id % 5, 'own ' || id)", stars)
+    model = rating.fit_rating_model(games, Boosting(trees=8))
+    listed = model.predict(games).selectExpr("*", "1 AS rank", "'' AS title")
+    reasons = rating.explain_recommendations(model, listed, games)
+    assert "Exchange" not in explained(reasons)
+
+    typical, expected = games.groupBy().avg(*model.numeric).first(), []
+    for game in listed.collect():
+        own, tried = [game[name] for name in model.numeric], model.trees.features
+        numbers = [np.where(np.equal(model.numeric, f), typical, own).tolist() for f in tried]
+        lists = [list({f"tags_{tag}" for tag in game.tags} - {f}) for f in tried]
+        losses = sorted(zip(scores(model.trees, numbers, lists) - game.pred, tried))
+        best = [(feature, -loss) for loss, feature in losses[:3] if loss < 0] or [(None, None)]
+        expected += [(game.igdb_id, rank, *reason) for rank, reason in enumerate(best, start=1)]
+    assert rows(reasons, "igdb_id", "reason_rank", "feature", "lift") == sorted(expected)
