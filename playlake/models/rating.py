@@ -194,9 +194,11 @@ def top_features(model: RatingModel | None, games: DataFrame, limit: int = TOP)
     """The most important features, ranked from 1. Unused ones follow in name order."""
     ranked = []
     if model:
-        names = games.select(F.explode(indicator_names()).alias("feature")).distinct()
-        first = [row.feature for row in names.orderBy("feature").take(limit)]
-        shares = dict.fromkeys(first + model.numeric, 0.0) | model.importances()
+        shares = model.importances()
+        if len(shares) < limit:
+            names = games.select(F.explode(indicator_names()).alias("feature")).distinct()
+            first = [row.feature for row in names.orderBy("feature").take(limit)]
+            shares = dict.fromkeys(first + model.numeric, 0.0) | shares
         ranked = sorted(shares.items(), key=lambda item: (-item[1], item[0]))[:limit]
     rows = [(rank, *feature) for rank, feature in enumerate(ranked, start=1)]
     return small_frame(games.sparkSession, rows, "rank int, feature string, importance double")

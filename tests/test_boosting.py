@@ -310,3 +310,12 @@ def test_reasons_are_those_of_scoring_again_and_need_no_shuffle(spark, stars):
         best = [(feature, -loss) for loss, feature in losses[:3] if loss < 0] or [(None, None)]
         expected += [(game.igdb_id, rank, *reason) for rank, reason in enumerate(best, start=1)]
     assert rows(reasons, "igdb_id", "reason_rank", "feature", "lift") == sorted(expected)
+
+
+def test_unused_features_are_looked_for_only_if_the_list_has_room(spark):
+    games = planted_games(spark, 60, "array('a' || id % 3, 'b' || id % 5)", "id % 3 + id % 5")
+    model = rating.fit_rating_model(games, SMALL)
+    used = len(model.importances())
+    longer = rows(rating.top_features(model, games, used + 1))
+    unreadable = games.selectExpr("platforms", "array(string(raise_error('read'))) AS tags")
+    assert rows(rating.top_features(model, unreadable, used)) == longer[:-1] and longer[-1][2] == 0
