@@ -12,7 +12,7 @@ from playlake.models.forest import Forest
 from playlake.models.vectors import Vocabulary
 from playlake.operators.sheets import GAME_KEY, LABEL_COLUMNS, NUMERIC_FEATURES
 from playlake.session import small_frame
-from playlake.skew import top_per_key
+from playlake.skew import top_per_key, union_all
 from playlake.sources.files import Location
 from playlake.sources.scratch import materialize
 
@@ -169,8 +169,12 @@ def error_by_label(model: RatingModel | None, games: DataFrame) -> DataFrame:
     """How the model fits the rated games of each indicator, which shows the tastes that it misses.
 
     Every indicator of the split `games` has a row; its errors are over validation games alone.
+    Unrated games only name their indicators, so they are not scored.
     """
-    labelled = with_baseline(predict_ratings(model, games), games).select(
+    scored = predict_ratings(model, games.where("split != 'unrated'"))
+    if model:
+        scored = union_all([scored, games.where("split = 'unrated'")])
+    labelled = with_baseline(scored, games).select(
         *("split", "personal_rating", "pred", "baseline"),
         F.explode(indicator_names()).alias("feature"),
     )

@@ -319,3 +319,14 @@ def test_unused_features_are_looked_for_only_if_the_list_has_room(spark):
     longer = rows(rating.top_features(model, games, used + 1))
     unreadable = games.selectExpr("platforms", "array(string(raise_error('read'))) AS tags")
     assert rows(rating.top_features(model, unreadable, used)) == longer[:-1] and longer[-1][2] == 0
+
+
+def test_unrated_games_name_their_labels_without_being_scored(spark):
+    games = planted_games(spark, 60, "array('a' || id % 3)", "IF(id % 3 = 0, NULL, id % 3)")
+    split = "IF(personal_rating IS NULL, 'unrated', split) AS split"
+    games = games.selectExpr("* EXCEPT (split)", split)
+    model = rating.fit_rating_model(games.where("split = 'train'"), SMALL)
+    with patch.object(rating, "predict_ratings", wraps=rating.predict_ratings) as scoring:
+        found = {row.feature: row for row in rating.error_by_label(model, games).collect()}
+    assert scoring.call_args.args[1].count() == found["platforms_pc"].rated_count == 40
+    assert found["tags_a0"][1:] == (0, 0, 0, None, None, None, None)
