@@ -160,22 +160,29 @@ class Forest:
         """How each example's prediction would move if one value lay in each range of its column.
 
         Only the trees whose path asks about the column can change. Each of those is walked once
-        more with all the column's ranges together, and they part at the nodes that ask about it.
+        more, from the first node that asks, with all the column's ranges together. They part at the
+        nodes that ask about it.
         """
         paths = self._paths(values)
-        asked = np.sort(self.columns[paths], axis=0)
-        fresh = np.diff(asked, axis=0, prepend=NONE) > 0
-        (_, rows, trees), varied = np.nonzero(fresh), asked[fresh]
-        walks, nodes = np.arange(len(rows)), self.roots[trees]
-        low, high = self._first_ranges[varied], self._first_ranges[varied + 1]
-        for _ in range(self._depth):
-            columns, children = self.columns[nodes], self.children[nodes]
-            together = np.where(values[rows[walks], columns] > self.thresholds[nodes], low, high)
-            parted = self._ranges_above[nodes].clip(low, high)
-            middle = np.where(columns == varied[walks], parted, together)
-            going = np.flatnonzero(np.append(low < middle, middle < high))
-            sides = (walks, walks), (children, children + 1), (low, middle), (middle, high)
-            walks, nodes, low, high = (np.concatenate(side)[going] for side in sides)
+        fresh = (asked := self.columns.take(paths)) != NONE
+        for depth in range(1, self._depth):
+            fresh[depth] &= (asked[:depth] != asked[depth]).all(axis=0)
+        (depths, rows, trees), varied, firsts = np.nonzero(fresh), asked[fresh], paths[fresh]
+        starts, bounds = rows * values.shape[1], self._first_ranges
+        walks, nodes, low, high = np.zeros((4, 0), np.int64)
+        for depth in range(self._depth):
+            new = np.arange(*depths.searchsorted([depth, depth + 1]))
+            joining = new, firsts[new], bounds.take(varied[new]), bounds.take(varied[new] + 1)
+            walks, nodes, low, high = map(np.append, (walks, nodes, low, high), joining)
+            columns, parted = self.columns.take(nodes), self._ranges_above.take(nodes)
+            asking = columns == varied.take(walks)
+            yes = values.take(starts.take(walks) + columns) > self.thresholds.take(nodes)
+            nodes = self.children.take(nodes) + np.where(asking, parted <= low, yes)
+            # Where ranges part, the walk goes on with the lower ones and a copy with the others.
+            forks = np.flatnonzero(asking & (low < parted) & (parted < high))
+            copies = walks[forks], nodes[forks] + 1, parted[forks], high[forks]
+            high[forks] = parted[forks]
+            walks, nodes, low, high = map(np.append, (walks, nodes, low, high), copies)
         rows, width = rows[walks], len(self.range_columns) + 1
         moves = self.steps[nodes] - self.steps[paths[-1][rows, trees[walks]]]
         edges = (np.bincount(rows * width + end, moves, len(values) * width) for end in (low, high))

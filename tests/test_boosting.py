@@ -330,3 +330,24 @@ def test_unrated_games_name_their_labels_without_being_scored(spark):
         found = {row.feature: row for row in rating.error_by_label(model, games).collect()}
     assert scoring.call_args.args[1].count() == found["platforms_pc"].rated_count == 40
     assert found["tags_a0"][1:] == (0, 0, 0, None, None, None, None)
+
+
+def test_a_varied_value_is_followed_only_from_the_node_that_asks_about_it():
+    # A node sends a 0 to a leaf whose step is its depth, and a 1 on to ask about the next column.
+    nodes = np.arange(13)
+    inner = (nodes % 2 == 0) & (nodes < 12)
+    shape = np.where(inner, nodes // 2, -1), np.where(inner, 0, np.inf), nodes + inner
+    forest = Forest(0.0, [], list("abcdef"), nodes[:1], *shape, gains=inner, steps=nodes // 2)
+    looked_up = []
+
+    class Counted(np.ndarray):
+        def __getitem__(self, places):
+            looked_up.extend(found := np.asarray(self)[places])
+            return found
+
+        def take(self, places):
+            return self.ravel()[places]
+
+    changes = forest.changes(np.ones((1, 6)).view(Counted))
+    assert changes.tolist() == [[-6, 0, -5, 0, -4, 0, -3, 0, -2, 0, -1, 0]]
+    assert 0 < len(looked_up) <= 6 + 6 * 6
