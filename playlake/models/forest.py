@@ -140,7 +140,10 @@ class Forest:
 
     def leaf_steps(self, values: np.ndarray) -> np.ndarray:
         """What each tree adds for each example."""
-        return self.steps[self._paths(values)[-1]]
+        nodes = np.tile(self.roots, (len(values), 1))
+        for _ in range(self._depth):
+            nodes = self._below(nodes, values)
+        return self.steps.take(nodes)
 
     @cached_property
     def range_columns(self) -> np.ndarray:
@@ -210,13 +213,18 @@ class Forest:
 
     def _paths(self, values: np.ndarray) -> np.ndarray:
         """The node at each depth, for each example and tree."""
-        starts = np.arange(len(values))[:, None] * values.shape[1]
         path = [np.tile(self.roots, (len(values), 1))]
         for _ in range(self._depth):
-            yes = values.take(starts + self.columns[path[-1]]) > self.thresholds[path[-1]]
-            path.append(self.children[path[-1]] + yes)
+            path.append(self._below(path[-1], values))
         return np.array(path)
 
+    def _below(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Where each example goes from its node in each tree."""
+        places = self.columns.take(nodes)
+        places += np.arange(len(values))[:, None] * values.shape[1]
+        yes = values.take(places) > self.thresholds.take(nodes)
+        return self.children.take(nodes) + yes
+
     @cached_property
     def _depth(self) -> int:
         depth, level = 0, self.roots

@@ -351,3 +351,15 @@ def test_a_varied_value_is_followed_only_from_the_node_that_asks_about_it():
     changes = forest.changes(np.ones((1, 6)).view(Counted))
     assert changes.tolist() == [[-6, 0, -5, 0, -4, 0, -3, 0, -2, 0, -1, 0]]
     assert 0 < len(looked_up) <= 6 + 6 * 6
+
+
+def test_scoring_keeps_no_paths(examples):
+    forest, _ = boost(examples, NUMERIC, Boosting(trees=10))
+    values = np.random.default_rng(1).integers(0, 2, (5000, len(forest.features))).astype(float)
+    steps, peak = with_peak_bytes(lambda: forest.leaf_steps(values))
+    assert peak < 6 * steps.nbytes
+    for own, found in zip(values[:20], steps):
+        for node, step in zip(forest.roots, found):
+            while forest.children[node] != node:
+                node = forest.children[node] + (own[forest.columns[node]] > forest.thresholds[node])
+            assert step == forest.steps[node]
