@@ -68,10 +68,32 @@ def unlock_shares(players: DataFrame) -> DataFrame:
 
 
 def easiest_locked(players: DataFrame, limit: int = 10) -> DataFrame:
-    """Each account's locked achievements that the greatest shares of players have unlocked."""
-    reachable = unlock_shares(players).where("achievers > 0")
-    locked = lookup(players.where("NOT achieved"), reachable, *_ACHIEVEMENT, how="inner")
-    easiest = top_per_key(locked, ["account_id"], [F.desc("unlock_share"), *_ACHIEVEMENT], limit)
+    """Each account's locked achievements that the greatest shares of players have unlocked.
+
+    A player's locked names in an app meet that app's ranking as one list. Only the first `limit` of
+    them can be among the account's easiest, so no others become rows that a task has to sort.
+    """
+    ranking = "sort_array(collect_list(struct(-unlock_share, apiname, players, unlock_share)))"
+    reachable = (
+        unlock_shares(players)
+        .where("achievers > 0")
+        .groupBy("steam_appid")
+        .agg(F.expr(f"{ranking} AS ranking"))
+        .selectExpr("steam_appid", "ranking.apiname", "ranking.players", "ranking.unlock_share")
+    )
+    locked = (
+        players.where("NOT achieved")
+        .groupBy("account_id", "steam_appid")
+        .agg(F.expr("collect_list(apiname) AS locked"))
+    )
+    firsts = f"slice(array_intersect(apiname, locked), 1, {limit:d})"
+    places = f"transform({firsts}, name -> array_position(apiname, name) - 1)"
+    picked = (f"{name}[place] AS {name}" for name in ("apiname", "players", "unlock_share"))
+    chosen = f"inline(transform({places}, place -> struct({', '.join(picked)})))"
+    offers = lookup(locked, reachable, "steam_appid", how="inner").selectExpr(
+        "account_id", "steam_appid", chosen
+    )
+    easiest = top_per_key(offers, ["account_id"], [F.desc("unlock_share"), *_ACHIEVEMENT], limit)
     return easiest.select("account_id", "rank", *_ACHIEVEMENT, "players", "unlock_share")
 
 
