@@ -1,5 +1,6 @@
 """A landing folder seen as typed, current DataFrames."""
 
+import math
 from datetime import datetime
 from functools import cached_property
 
@@ -27,7 +28,8 @@ from playlake.sources.landing import read_for_parsing, read_landed, table_path
 from playlake.sources.schemas import Source
 from playlake.sources.scratch import materialize, materialize_all, materialize_bucketed
 
-# Accounts are dealt to a bucket for every so many bytes of their landed responses.
+# A bucket stands for enough bytes of landed responses to be worth a task, and no more than fit one.
+_LEAST_BUCKET_BYTES = 16 << 20
 _BUCKET_BYTES = 256 << 20
 _FEWEST_BUCKETS = 4
 _MOST_BUCKETS = 1 << 16
@@ -93,11 +95,16 @@ class Lake:
 
     @cached_property
     def buckets(self) -> int:
-        """How many buckets the accounts of the lake's `readings` are dealt to."""
+        """How many buckets the accounts of the lake's `readings` are dealt to.
+
+        A bucket is one task of every step that follows, so they come in whole waves of the cores.
+        """
         own = (source for source in self._readings.values() if source.is_per_account)
         size = sum(Location(self.spark, table_path(self.folder, s)).usage().bytes for s in own)
         most = min(self.accounts.count, _MOST_BUCKETS) if self.accounts else _MOST_BUCKETS
-        return max(min(size // _BUCKET_BYTES, most), _FEWEST_BUCKETS)
+        cores = self.spark.sparkContext.defaultParallelism
+        waves = math.ceil(size / (cores * _BUCKET_BYTES))
+        return max(min(cores * waves, size // _LEAST_BUCKET_BYTES, most), _FEWEST_BUCKETS)
 
     def by_account(self, rows: DataFrame) -> DataFrame:
         """The rows partitioned like the buckets. Spark skips the shuffle if they are already."""

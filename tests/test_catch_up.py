@@ -1,10 +1,16 @@
 """Catching up with what has landed, against a full refresh."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark import SparkContext
 
+from playlake.lake import Lake
 from playlake.operators.constraints import DataQualityError
 from playlake.plans import refresh
 from playlake.plans.catch_up import catch_up
+from playlake.sources import schemas
+from playlake.sources.files import Location, Usage
 from playlake.sources.store import TableStore
 from tests.support import Stopped, at, rows, stop_at_commit, store_page
 from tests.test_accounts import contents
@@ -64,3 +70,12 @@ def test_only_a_finished_run_moves_the_mark(spark, landing, store):
 
     refresh.refresh_tables(*run, ["ps_played_titles"], landed_before=at("01-01"))
     assert store.mark(refresh.CAUGHT_UP) is None
+
+
+@pytest.mark.parametrize(("megabytes", "buckets"), [(0, 4), (100, 6), (800, 12), (4800, 24)])
+def test_buckets_keep_all_cores_busy(spark, landing, megabytes, buckets):
+    with (
+        patch.object(SparkContext, "defaultParallelism", 12),
+        patch.object(Location, "usage", return_value=Usage(1, megabytes << 20)),
+    ):
+        assert Lake(spark, landing.deliver(), schemas.OWNED).buckets == buckets
