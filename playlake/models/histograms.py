@@ -186,8 +186,8 @@ class Histogram(NamedTuple):
 class Block:
     """Some examples in a task's memory, with what the trees so far predict for them.
 
-    Their indicators are listed twice: by example, to tally some examples, and by fact, to answer a
-    node's question without looking at any other fact.
+    Their indicators are listed twice: by example, to tally some examples, and by fact, to tally all
+    of them and to answer a node's question without looking at any other fact.
     """
 
     # How a block is stored: each field as one binary. An example has a bin for each number, which
@@ -213,6 +213,7 @@ class Block:
         holders = np.repeat(_narrowed(np.arange(len(lengths))), lengths)
         self._holders = holders[np.argsort(self._codes, kind="stable")]
         self._first_holders = np.append(0, np.cumsum(counts))
+        self._held_weights = self._by_fact(self.weight)
         self._rule, self._first_cuts = rule, rule.first_cuts.tolist()
 
     def terms(self) -> np.ndarray:
@@ -247,16 +248,11 @@ class Block:
         rows = np.flatnonzero(counted := (slots != NONE).take(nodes))
         own_slots, own_terms = slots[nodes[rows]], terms.take(rows, axis=1)
 
-        lengths, size = self._lengths[rows].astype(np.int64), len(tallied) * width
-        places = np.repeat(own_slots * width, lengths)
-        places += self._codes if counted.all() else self._codes[np.repeat(counted, self._lengths)]
-        # A place for every pair of node and fact spares a sort, if they are no more than the cells.
-        if size <= len(self._codes):
-            sums = _summed(places, own_terms, size, lengths)
-            sums = sums.take(pairs := np.flatnonzero(sums[0] > 0), axis=1)
+        if len(tallied) == 1 and counted.all():
+            pairs, counts = np.arange(width), np.diff(self._first_holders)
+            sums = np.array([counts, self._held_weights, self._by_fact(terms[2])])
         else:
-            pairs, places = np.unique(places, return_inverse=True)
-            sums = _summed(places, own_terms, len(pairs), lengths)
+            pairs, sums = self._sums_of_some(counted, own_slots, own_terms, len(tallied))
         parts = [Histogram(tallied[pairs // width] << 32 | self._facts[pairs % width], sums)]
 
         for bins, (first, stop) in zip(self._bins.take(rows, axis=1), pairwise(self._first_cuts)):
@@ -283,6 +279,24 @@ class Block:
         self.add(tree, nodes)
         return tree
 
+    def _by_fact(self, values: np.ndarray) -> np.ndarray:
+        """For each indicator, the sum of a value of the examples that have it."""
+        return np.add.reduceat(values[self._holders], self._first_holders[:-1])
+
+    def _sums_of_some(
+        self, counted: np.ndarray, slots: np.ndarray, terms: np.ndarray, nodes: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The numbered pairs of slot and indicator among the counted examples, and their SUMS."""
+        lengths, width = self._lengths[counted].astype(np.int64), len(self._facts)
+        places = np.repeat(slots * width, lengths)
+        places += self._codes[np.repeat(counted, self._lengths)]
+        # A place for every pair of node and fact spares a sort, if they are no more than the cells.
+        if nodes * width <= len(self._codes):
+            sums = _summed(places, terms, nodes * width, lengths)
+            return (pairs := np.flatnonzero(sums[0] > 0)), sums.take(pairs, axis=1)
+        pairs, places = np.unique(places, return_inverse=True)
+        return pairs, _summed(places, terms, len(pairs), lengths)
+
     def _holds(self, fact: int, rows: np.ndarray) -> np.ndarray:
         """Whether the fact holds for each of these examples."""
         number = bisect_right(self._first_cuts, fact) - 1

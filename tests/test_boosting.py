@@ -1,6 +1,7 @@
 """The sparse boosted trees: against a dense greedy learner, across layouts, and across stops."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -84,6 +85,15 @@ def counting_new_trees(stop_at: int | None = None):
     return patch.object(SavedRounds, "extend", noting), added
 
 
+def with_peak_bytes(work):
+    """What `work` returns, and the most memory that it held at a time."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def planted_games(spark, size: int, tags: str, stars: str):
     """Split games whose tags and rating are SQL of `id` and `noise`, with random numbers."""
     drawn = "pmod(xxhash64(id, {}), 1000) / 10".format
@@ -206,6 +216,17 @@ def test_a_histogram_is_no_larger_than_the_cells_that_are_set():
     assert np.array_equal(histogram.facts, facts) and histogram.sums.shape == (3, 2000)
 
 
+def test_a_weighted_root_is_tallied_with_one_value_a_cell():
+    weights, facts = np.arange(1000) % 4 + 1.0, np.arange(100_000) % 200
+    fields = {"target": np.full(1000, 3), "weight": weights, "pred": np.ones(1000)}
+    fields |= {"bins": [], "lengths": np.full(1000, 100), "facts": facts}
+    stored = {name: [np.array(fields[name], kind).tobytes()] for name, kind in Block.FIELDS.items()}
+    block, sapling = Block(pa.table(stored), Rule(6, 2, 0.3, (), 4000, 6)), Sapling((0, 0, 0))
+    root, peak = with_peak_bytes(lambda: block.tally(block.leaves(sapling), block.terms(), sapling))
+    assert root.sums.T.tolist() == [[500, 1000, 2000]] * 100 + [[500, 1500, 3000]] * 100
+    assert peak < 12 * len(facts)
+
+
 def test_cuts_are_weighted_quantiles(spark):
     numbers = "array(double(id), 7D, IF(id = 0, -1e9, 0D)) AS numbers"
     weighted = spark.range(0, 100, 1, 3).selectExpr(numbers, "IF(id < 20, 4D, 1D) AS weight")
