@@ -18,6 +18,7 @@ from playlake.skew import lookup, never_broadcast
 GAME_KEY = ("account_id", "igdb_id")
 NUMERIC_FEATURES = ("playtime_hours", "achievement_progress", "reviews_percent")
 LABEL_COLUMNS = ("platforms", "tags")
+GAME_TEXTS = ("title", "description")
 
 
 def describe_list_texts(sheets: DataFrame) -> DataFrame:

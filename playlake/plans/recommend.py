@@ -14,6 +14,7 @@ from playlake.models.features import SEED, prepare_games, train_validation_split
 from playlake.models.rating import RatingModel
 from playlake.models.tuning import cross_validate
 from playlake.operators.app_matching import DEFAULT_AS_OF
+from playlake.operators.sheets import GAME_TEXTS
 from playlake.plans.refresh import GAMES_DATA, consolidate_tables, refresh_tables
 from playlake.session import small_frame
 from playlake.sources import schemas
@@ -28,6 +29,7 @@ BREAKDOWN = "recommendation_breakdown"
 MODEL_UPDATE = "model_update"
 _MODEL = "rating_model"
 _PROGRESS = "rating_model_progress"
+_KEPT_GAMES = "rating_model_games"
 
 
 def recommend(
@@ -120,13 +122,16 @@ def train_from_sheets(
 
     Trees are saved as they are finished. After a crash, or after a run that was told to
     `stop_after` some trees and so published nothing, the next run fits only the others. If the
-    training games or the settings have changed since, it starts anew.
+    training games or the settings have changed since, it starts anew. A run that is told to stop
+    also keeps its cleaned games, which later runs use for as long as no sheet file changes.
 
     Returns:
         The saved model; None if the run stopped, or if there are no training games.
     """
-    store, games = TableStore(spark, output), split_sheets(spark, landing, settings.seed)
-    if stop_after is not None and stop_after < settings.trees:
+    store = TableStore(spark, output)
+    stopping = stop_after is not None and stop_after < settings.trees
+    games = train_validation_split(_prepare_resumably(landing, store, stopping), settings.seed)
+    if stopping:
         _fit_resumably(games, store, replace(settings, trees=stop_after))
         return None
     if model := _fit_resumably(games, store, settings):
@@ -220,6 +225,19 @@ def load_model(store: TableStore) -> RatingModel:
     return RatingModel.load(store.spark, f"{store.folder}/{folder}")
 
 
+def _prepare_resumably(landing: str, store: TableStore, keep: bool) -> DataFrame:
+    """The sheets' cleaned games without their texts. A run can `keep` them for the next ones."""
+    spark = store.spark
+    kept = TableStore(spark, f"{store.folder}/{_KEPT_GAMES}")
+    files = fingerprint(spark, table_path(landing, schemas.SHEETS))
+    if kept.mark(_KEPT_GAMES) == files:
+        return kept.read(_KEPT_GAMES)
+    games = prepare_games(Lake(spark, landing).decoded_sheets).drop(*GAME_TEXTS)
+    if keep:
+        kept.commit(Replace(_KEPT_GAMES, games), marks={_KEPT_GAMES: files})
+    return games
+
+
 def _fit_resumably(
     games: DataFrame, store: TableStore, settings: Boosting, extra_features: Sequence[str] = ()
 ) -> RatingModel | None:

@@ -258,6 +258,28 @@ def test_a_stopped_recommendation_goes_on_and_gives_the_same_lists(spark, landin
     assert rows(resumed.read("recommendations")) == rows(whole.read("recommendations")) != []
 
 
+def test_a_stopped_training_cleans_the_sheets_again_only_if_they_changed(spark, landing, output):
+    def add_sheets(games: range) -> str:
+        for game in games:
+            stars = float(game % 3)
+            landing.sheet(1, game, title=str(game), tags=f"['{stars}']", personal_rating=stars)
+        return landing.deliver()
+
+    def sizes() -> set[tuple]:
+        curve = TableStore(spark, output).read(recommend.TRAINING_CURVE)
+        return set(rows(curve, "train_rows", "validation_rows"))
+
+    run = spark, add_sheets(range(20)), output, SMALL
+    with patch.object(recommend, "prepare_games", wraps=recommend.prepare_games) as cleaning:
+        recommend.train_from_sheets(*run, stop_after=1)
+        assert TableStore(spark, output).tables() == []
+        recommend.train_from_sheets(*run)
+        assert cleaning.call_count == 1 and sizes() == {(16, 4)}
+        add_sheets(range(20, 30))
+        recommend.train_from_sheets(*run)
+        assert cleaning.call_count == 2 and sizes() == {(24, 6)}
+
+
 def test_training_in_two_runs_reports_every_tree(spark, tables):
     noting, added = counting_new_trees()
     with noting:
