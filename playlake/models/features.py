@@ -23,7 +23,7 @@ TRAIN_SHARE = Fraction(4, 5)
 
 
 def prepare_games(games: DataFrame, extra_features: Sequence[str] = ()) -> DataFrame:
-    """Clean and de-duplicate games whose labels are arrays, once for all that follows."""
+    """Clean and de-duplicate games whose labels are arrays or texts, once for all that follows."""
     return materialize(dedupe_games(clean_games(games, extra_features)))
 
 

@@ -47,8 +47,9 @@ def sheet_problems(sheets: DataFrame) -> DataFrame:
 
 
 def decode_list_columns(sheets: DataFrame) -> DataFrame:
-    """Turn the list texts into arrays; null where a text holds no list."""
-    return sheets.withColumns({column: decode_list(F.col(column)) for column in LABEL_COLUMNS})
+    """Turn the list texts into arrays; null where a text holds no list. Arrays stay as they are."""
+    texts = [column for column in LABEL_COLUMNS if (column, "string") in sheets.dtypes]
+    return sheets.withColumns({column: decode_list(F.col(column)) for column in texts})
 
 
 def fill_defaults(games: DataFrame) -> DataFrame:
@@ -64,12 +65,15 @@ def fill_defaults(games: DataFrame) -> DataFrame:
 
 
 def clean_games(games: DataFrame, extra_features: Sequence[str] = ()) -> DataFrame:
-    """Merge the rows of each account and game, fill defaults and normalize the label arrays.
+    """Merge the rows of each account and game, fill defaults and normalize the label lists.
 
     Numbers take their greatest finite value and texts their smallest. Numeric features, among
     them `extra_features`, default to 0. A game on one row has its lists normalized in place. Only
     the others' labels are unfolded and merged one by one, so a game on very many rows never takes
     more memory than its distinct labels.
+
+    The lists may be arrays or texts. Texts are shuffled as they are and decoded where they are
+    needed, which takes half the decoding of `decode_list_columns` before this step.
     """
     games = games.where("account_id IS NOT NULL AND igdb_id IS NOT NULL")
     features = (*NUMERIC_FEATURES, *extra_features)
@@ -78,8 +82,9 @@ def clean_games(games: DataFrame, extra_features: Sequence[str] = ()) -> DataFra
         F.expr("coalesce(min(description), '') AS description"),
         *(F.max(finite(name)).alias(name) for name in ("last_played", "personal_rating")),
         *(F.coalesce(F.max(finite(name)), F.lit(0.0)).alias(name) for name in features),
-        *(F.any_value(column).alias(f"only_{column}") for column in LABEL_COLUMNS),
+        *(F.any_value(column).alias(column) for column in LABEL_COLUMNS),
     )
+    values = decode_list_columns(values).withColumnsRenamed({c: f"only_{c}" for c in LABEL_COLUMNS})
     labels = (
         F.coalesce(column, normalize_labels(F.array_compact(f"only_{column}"))).alias(column)
         for column in LABEL_COLUMNS
@@ -121,7 +126,7 @@ def report_duplicates(clean: DataFrame) -> DataFrame:
 def _merged_labels(games: DataFrame) -> DataFrame:
     """The sets of normalized labels of the games that are on several rows."""
     repeated = games.groupBy(*GAME_KEY).count().where("count > 1").select(*GAME_KEY)
-    rows = lookup(games, repeated, *GAME_KEY, how="left_semi")
+    rows = decode_list_columns(lookup(games, repeated, *GAME_KEY, how="left_semi"))
     side_by_side = F.arrays_zip(*(or_empty(column).alias(column) for column in LABEL_COLUMNS))
     sets = (F.sort_array(F.collect_set(normalize_label(F.col(c)))).alias(c) for c in LABEL_COLUMNS)
     return rows.select(*GAME_KEY, F.inline_outer(side_by_side)).groupBy(*GAME_KEY).agg(*sets)

@@ -44,7 +44,7 @@ def recommend(
     Finished trees are saved in the store's folder, so a run that was stopped goes on from them.
 
     Args:
-        games: Rows like those of `games_data`, with `platforms` and `tags` as arrays.
+        games: Rows like those of `games_data`, with `platforms` and `tags` as arrays or texts.
         store: Where to publish.
         settings: The learner's settings.
         extra_features: Further numeric columns of `games` to learn from.
@@ -70,7 +70,7 @@ def recommend_from_sheets(
 ) -> TableStore:
     """Learn from the hand-kept sheets; publish recommendations, the error and the top features."""
     store = TableStore(spark, output)
-    recommend(Lake(spark, landing).decoded_sheets, store, settings)
+    recommend(Lake(spark, landing).sheets, store, settings)
     return store
 
 
@@ -108,7 +108,7 @@ def refresh_and_recommend(
 
 def split_sheets(spark: SparkSession, landing: str, seed: int = SEED) -> DataFrame:
     """The landed sheets, cleaned and de-duplicated, each game with its `split`."""
-    return train_validation_split(prepare_games(Lake(spark, landing).decoded_sheets), seed)
+    return train_validation_split(prepare_games(Lake(spark, landing).sheets), seed)
 
 
 def train_from_sheets(
@@ -232,7 +232,7 @@ def _prepare_resumably(landing: str, store: TableStore, keep: bool) -> DataFrame
     files = fingerprint(spark, table_path(landing, schemas.SHEETS))
     if kept.mark(_KEPT_GAMES) == files:
         return kept.read(_KEPT_GAMES)
-    games = prepare_games(Lake(spark, landing).decoded_sheets).drop(*GAME_TEXTS)
+    games = prepare_games(Lake(spark, landing).sheets).drop(*GAME_TEXTS)
     if keep:
         kept.commit(Replace(_KEPT_GAMES, games), marks={_KEPT_GAMES: files})
     return games

@@ -41,7 +41,7 @@ def games_data_clean(spark: SparkSession, landing: str) -> DataFrame:
     raw = Lake(spark, landing).sheets
     store = TableStore(spark, scratch_folder(spark))
     store.commit(
-        Replace("games", sheets.clean_games(sheets.decode_list_columns(raw))),
+        Replace("games", sheets.clean_games(raw)),
         Replace("sheet_problems", sheets.sheet_problems(raw)),
     )
     return flat(store.read("games"))
@@ -62,18 +62,18 @@ def sheet_catalog_backfill(spark: SparkSession, landing: str) -> DataFrame:
 
 def games_data_dedupe(spark: SparkSession, landing: str) -> DataFrame:
     """The games that stay when an account lists equal values under several ids."""
-    return flat(sheets.report_duplicates(sheets.clean_games(Lake(spark, landing).decoded_sheets)))
+    return flat(sheets.report_duplicates(sheets.clean_games(Lake(spark, landing).sheets)))
 
 
 def label_vocabulary(spark: SparkSession, landing: str) -> DataFrame:
     """Every platform and tag indicator of the rating model, numbered and counted."""
-    games = sheets.dedupe_games(sheets.clean_games(Lake(spark, landing).decoded_sheets))
+    games = sheets.dedupe_games(sheets.clean_games(Lake(spark, landing).sheets))
     return features.label_vocabulary(games)
 
 
 def multi_hot_features(spark: SparkSession, landing: str) -> DataFrame:
     """Each game's numeric features, the indices of its platform and tag indicators, its rating."""
-    games = features.prepare_games(Lake(spark, landing).decoded_sheets)
+    games = features.prepare_games(Lake(spark, landing).sheets)
     return flat(features.multi_hot_encode(games, features.label_vocabulary(games)))
 
 
@@ -195,7 +195,7 @@ def playtime_weighted_model(spark: SparkSession, landing: str) -> DataFrame:
 
 def personal_rating_models(spark: SparkSession, landing: str) -> DataFrame:
     """Predictions and ranks from one model per account. Errors and top features are reported."""
-    fitted = fit_personal_models(features.prepare_games(Lake(spark, landing).decoded_sheets))
+    fitted = fit_personal_models(features.prepare_games(Lake(spark, landing).sheets))
     TableStore(spark, scratch_folder(spark)).commit(
         Replace("personal_errors", fitted.errors), Replace("personal_features", fitted.features)
     )
@@ -204,7 +204,7 @@ def personal_rating_models(spark: SparkSession, landing: str) -> DataFrame:
 
 def personal_top_features(spark: SparkSession, landing: str) -> DataFrame:
     """The 25 features that matter most to each account's own rating model."""
-    return fit_personal_models(features.prepare_games(Lake(spark, landing).decoded_sheets)).features
+    return fit_personal_models(features.prepare_games(Lake(spark, landing).sheets)).features
 
 
 def description_rating_model(spark: SparkSession, landing: str) -> DataFrame:

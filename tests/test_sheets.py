@@ -1,7 +1,11 @@
 """Cleaning and encoding game sheets. The damaged rows here are made up for the tests."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import functions as F
 
+from playlake.functions.labels import decode_list
 from playlake.lake import Lake
 from playlake.models import features
 from playlake.operators.sheets import clean_games, sheet_problems
@@ -80,3 +84,19 @@ def test_only_the_labels_of_repeated_games_are_unfolded(spark):
             *((game, [], [f"a {game}", "z"]) for game in range(1, 100)),
         ]
     assert unfolded(clean._jdf.queryExecution().executedPlan()) == 8
+
+
+def test_the_lists_of_a_game_on_one_row_are_decoded_once(spark, landing):
+    for game in [*range(40), 0]:
+        landing.sheet(1, game, tags=f"['Tag {game}']", platforms="['PC']")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(int(text == "['Tag 7']"))
+        return text
+
+    with patch("playlake.operators.sheets.decode_list", lambda text: decode_list(counted(text))):
+        games = learning.split_sheets(spark, landing.deliver())
+    assert rows(games, "igdb_id", "tags") == [(game, [f"tag {game}"]) for game in range(40)]
+    assert seen.value == 1
