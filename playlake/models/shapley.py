@@ -6,6 +6,9 @@ then adds to the prediction, averaged over all orders and all background games.
 All that a leaf knows of a game is its pattern: which of the few features on the leaf's path turn
 the game away (Zern, Broelemann and Kasneci, 2023). So games are never paired. One aggregation
 counts the background's patterns, and with those counts each game is explained where it lies.
+
+Leaves are looked up four at a time. A twig is a subtree of the last two levels, and a game's code
+at a twig fixes its patterns at all the twig's leaves.
 """
 
 from collections.abc import Iterator
@@ -36,6 +39,9 @@ MAX_TABLE_VALUES = 1 << 24
 # Every term is looked up for a whole chunk of games, so a chunk has room for thousands of them.
 _CHUNK_VALUES = 1 << 24
 
+# A twig asks this many questions at most: one at its top and one at each child.
+_TWIG_BITS = 3
+
 _PART = "feature string, value double, contribution double"
 _IMPORTANCE = """rank int, feature string, importance double, game_count bigint,
     mean_contribution double, training_gain double"""
@@ -44,7 +50,9 @@ _IMPORTANCE = """rank int, feature string, importance double, game_count bigint,
 class LeafPaths:
     """The distinct features on the way to each of the `leaves`, which fill `slots` at most.
 
-    `terms` has a column, a leaf and a slot for each of them, in that order and sorted.
+    `terms` has a column, a leaf and a slot for each of them, in that order and sorted. `tops` has
+    the first node of each twig, and `twigs` the twig of each leaf. A code is the pattern at a
+    twig's top, followed by the answers at that node and at its two children.
     """
 
     def __init__(self, forest: Forest):
@@ -64,22 +72,59 @@ class LeafPaths:
         )
         self.terms = np.array(terms, int).reshape(-1, 3)
 
+        inner = forest.columns != NONE
+        tall, below = inner, np.array([forest.children, forest.children + inner])
+        for _ in range(2):
+            tall = tall[below].any(axis=0)
+        self._trunk, tops, level = [], [], forest.roots
+        while len(level):
+            tops += level[~tall[level]].tolist()
+            self._trunk.append(level[tall[level]])
+            level = below[:, self._trunk[-1]].ravel()
+        self.tops, twigs = np.array(tops, int), np.zeros(len(inner), int)
+        self._askers = np.array([self.tops, *below[:, self.tops]])
+        twigs[below[:, self._askers]] = np.arange(len(tops))
+        self.twigs = twigs[self.leaves]
+        self.code_count = 1 << (_TWIG_BITS + max((len(paths[top]) for top in tops), default=0))
+        asked = np.column_stack([forest.columns, forest.thresholds])
+        self._questions, self._asked = np.unique(asked, axis=0, return_inverse=True)
+
     @property
     def chunking(self) -> dict[str, int]:
         """For `Forest.chunks`: a game needs a byte or two a node, and a few values a feature."""
         working = len(self.forest.columns) // 4 + 3 * len(self.forest.features)
         return {"working": working, "room": _CHUNK_VALUES}
 
-    def patterns(self, values: np.ndarray) -> np.ndarray:
-        """For each leaf and example, a bit for every slot whose feature turns the example away."""
-        forest, by_column = self.forest, np.ascontiguousarray(values.T)
-        refused = np.zeros((len(forest.columns), len(values)), self._bits.dtype)
-        for node in np.flatnonzero(forest.columns != NONE).tolist():
-            bit, child = self._bits[node], forest.children[node]
-            yes = (by_column[forest.columns[node]] > forest.thresholds[node]) * bit
-            refused[child], refused[child + 1] = refused[node] | yes, refused[node] | (yes ^ bit)
+    def codes(self, values: np.ndarray) -> np.ndarray:
+        """The code for each twig and example."""
+        by_column = np.ascontiguousarray(values.T)
+        answers = np.empty((len(self._questions), len(values)), bool)
+        for (column, threshold), own in zip(self._questions.tolist(), answers):
+            np.greater(by_column[int(column)], threshold, out=own)
+        refused = np.zeros((len(self._bits), len(values)), self._bits.dtype)
+        for nodes in self._trunk:
+            self._hand_down(refused, nodes, answers[self._asked[nodes]])
+        codes = refused[self.tops].astype(np.min_scalar_type(self.code_count - 1))
+        for nodes in self._askers:
+            codes += codes + answers[self._asked[nodes]]
+        return codes
+
+    def patterns(self) -> np.ndarray:
+        """For each leaf and code, a bit for every slot whose feature turns the example away."""
+        codes = np.arange(self.code_count)
+        refused = np.zeros((len(self._bits), len(codes)), self._bits.dtype)
+        refused[self.tops] = codes >> _TWIG_BITS
+        for bit, nodes in zip(reversed(range(_TWIG_BITS)), self._askers):
+            inner = nodes[self.forest.columns[nodes] != NONE]
+            self._hand_down(refused, inner, (codes >> bit & 1).astype(bool))
         return refused[self.leaves]
 
+    def _hand_down(self, refused: np.ndarray, nodes: np.ndarray, answers: np.ndarray) -> None:
+        """Fill in the patterns of these nodes' children."""
+        bits, children = self._bits[nodes, None], self.forest.children[nodes]
+        own, yes = refused[nodes], answers * bits
+        refused[children], refused[children + 1] = own | yes, own | (yes ^ bits)
+
 
 @dataclass(frozen=True, eq=False)
 class Explainer:
@@ -113,16 +158,22 @@ class Explainer:
 
     def contributions(self, values: np.ndarray) -> np.ndarray:
         """What each value adds to the `baseline`. A row's sum gives its example's prediction."""
-        patterns, found = self.paths.patterns(values), np.zeros(values.shape[::-1])
-        for (column, leaf, _), by_pattern in zip(self.paths.terms.tolist(), self._table):
-            found[column] += by_pattern.take(patterns[leaf])
+        found = np.zeros(values.shape[::-1])
+        for codes, by_column in zip(self.paths.codes(values), self._tables):
+            codes = codes.astype(np.intp)
+            for column, by_code in by_column.items():
+                found[column] += by_code.take(codes)
         return np.ascontiguousarray(found.T)
 
     @cached_property
-    def _table(self) -> np.ndarray:
-        """What each term contributes to an example with each pattern."""
-        _, leaves, slots = self.paths.terms.T
-        return (self.steps @ _shares(self.paths.slots))[slots, leaves]
+    def _tables(self) -> list[dict[int, np.ndarray]]:
+        """For each twig, what each column contributes there to an example with each code."""
+        paths, tables = self.paths, [{} for _ in self.paths.tops]
+        by_pattern, patterns = self.steps @ _shares(paths.slots), paths.patterns()
+        for column, leaf, slot in paths.terms.tolist():
+            table = tables[paths.twigs[leaf]]
+            table[column] = table.get(column, 0) + by_pattern[slot, leaf].take(patterns[leaf])
+        return tables
 
 
 def with_breakdown(explainer: Explainer | None, games: DataFrame) -> DataFrame:
@@ -163,7 +214,8 @@ def break_down_recommendations(
     """A row for each part (see `with_breakdown`) of each game that the model recommends."""
     best = spread(top_recommendations(predict_ratings(model, games)), *GAME_KEY)
     shown = ("account_id", "rank", "igdb_id", "title", "pred", "baseline")
-    return with_breakdown(explainer, best).select(*shown, F.inline("parts"))
+    # No game lacks parts. A plain `inline` would have Spark work them out twice, to make sure.
+    return with_breakdown(explainer, best).select(*shown, F.inline_outer("parts"))
 
 
 def shapley_importance(explainer: Explainer | None, games: DataFrame) -> DataFrame:
@@ -194,15 +246,15 @@ def shapley_importance(explainer: Explainer | None, games: DataFrame) -> DataFra
 
 
 def _pattern_counts(paths: LeafPaths, games: DataFrame) -> np.ndarray:
-    """How many of the games have each pattern at each leaf. A task reports each pattern once."""
-    forest, shape = paths.forest, (len(paths.leaves), 1 << paths.slots)
+    """How many of the games have each pattern at each leaf. A task reports each code once."""
+    forest, shape = paths.forest, (len(paths.tops), paths.code_count)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64)
         for batch in batches:
             for _, values in forest.chunks(*batch.columns, **paths.chunking):
-                for own, patterns in zip(counts, paths.patterns(values)):
-                    own += np.bincount(patterns, minlength=len(own))
+                for own, codes in zip(counts, paths.codes(values)):
+                    own += np.bincount(codes, minlength=len(own))
         yield pa.record_batch({"cell": np.flatnonzero(counts), "games": counts[counts > 0]})
 
     examples = games.select(
@@ -210,7 +262,10 @@ def _pattern_counts(paths: LeafPaths, games: DataFrame) -> np.ndarray:
     )
     summed = examples.mapInArrow(tally, "cell long, games long").groupBy("cell").sum("games")
     cells, games = (column.to_numpy() for column in summed.toArrow())
-    return np.bincount(cells, games, shape[0] * shape[1]).reshape(shape)
+    by_code = np.bincount(cells, games, shape[0] * shape[1]).reshape(shape)[paths.twigs]
+    places = _row_starts(len(paths.leaves), paths.slots) + paths.patterns()
+    counts = np.bincount(places.ravel(), by_code.ravel(), len(paths.leaves) << paths.slots)
+    return counts.reshape(len(paths.leaves), 1 << paths.slots)
 
 
 def _row_starts(rows: int, slots: int) -> np.ndarray:

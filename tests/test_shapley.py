@@ -120,3 +120,22 @@ def test_a_full_size_model_explains_thousands_of_games_at_a_time(spark):
     lists = pa.array([[1.0, 2.0, 0.0]] * 50_000), pa.array([["tags_tag 1"]] * 50_000)
     _, values = next(model.trees.chunks(*lists, **summing.call_args.kwargs))
     assert 2000 <= len(values) < 50_000
+
+
+def test_a_recommended_game_is_broken_down_once(model, games, explainer):
+    blank = "double(NULL) AS personal_rating", "'' AS title"
+    unrated = games.selectExpr("* EXCEPT (personal_rating)", *blank)
+    parts = shapley.break_down_recommendations(model, explainer, unrated)
+    assert explained(parts).count("break_down(") == 1
+    assert parts.where(parts.feature == ABSENT_LABELS).count() == 120
+
+
+@pytest.mark.parametrize("depth", [1, 3, 9])
+def test_leaves_share_their_lookups_in_trees_of_any_depth(games, depth):
+    train = games.where("split = 'train'")
+    model = rating.fit_rating_model(train, Boosting(trees=6, max_depth=depth))
+    explainer = Explainer.of(model, train)
+    background, values = (matrix(model.trees, games, split) for split in ("train", "validation"))
+    expected = np.array([plain_shapley(model.trees, own, background) for own in values[:4]])
+    assert explainer.contributions(values[:4]) == pytest.approx(expected, abs=1e-10)
+    assert len(explainer.paths.codes(values)) < len(explainer.paths.leaves)
