@@ -1,5 +1,7 @@
 """Labels (tags, platforms, genres) and lists of them, as arrays and as text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +26,10 @@ _ESCAPED = {"\\": r"\\", "'": r"\'", "\n": r"\n", "\r": r"\r", "\t": r"\t", "\0"
 
 def normalize_label(label: Column) -> Column:
     """Lower-case a label and remove its punctuation, without trimming. Idempotent."""
-    return F.translate(F.lower(label), "/" + DELETED_PUNCTUATION, " ")
+    lowered, punctuation = F.lower(label), "/" + DELETED_PUNCTUATION
+    # Few labels have any, and looking for it is much cheaper than translating each character.
+    punctuated = F.rlike(label, F.lit(f"[{re.escape(punctuation)}]"))
+    return F.when(punctuated, F.translate(lowered, punctuation, " ")).otherwise(lowered)
 
 
 def normalize_labels(labels: Column | str) -> Column:

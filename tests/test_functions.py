@@ -2,6 +2,7 @@
 
 import ast
 import random
+from unittest.mock import patch
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -87,6 +88,12 @@ def test_lists_survive_being_written_as_text(spark):
     assert apply(spark, labels.decode_list, [*encoded, *map(repr, lists)]) == [*lists, None, *lists]
 
 
+def test_only_labels_with_punctuation_are_translated(spark):
+    punctuated = {f"A{mark}": "translated" for mark in "/" + labels.DELETED_PUNCTUATION}
+    with patch.object(F, "translate", return_value=F.lit("translated")):
+        check(spark, labels.normalize_label, punctuated | {"Co-Op É": "co-op é", None: None})
+
+
 def test_labels_are_normalized(spark):
     given_labels = ["Hack/Slash", "RPG", "rpg", "Beat 'em up", " PC (Desktop)", "<:>", "ÉPOPÉE"]
     normalized = ["", " pc desktop", "beat em up", "hack slash", "rpg", "épopée"]
