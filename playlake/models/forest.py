@@ -72,6 +72,16 @@ class Forest:
             steps=np.append(self.steps, later.steps),
         )
 
+    def starts_with(self, earlier: "Forest") -> bool:
+        """Whether the first trees are the earlier forest's, as they are after `followed_by`."""
+
+        def first_nodes(forest: Forest) -> list[tuple]:
+            names = [*forest.features, None]
+            asked = (names[column] for column in forest.columns[: len(earlier.columns)])
+            return list(zip(asked, forest.thresholds, forest.children, forest.steps))
+
+        return self.numeric == earlier.numeric and first_nodes(self) == first_nodes(earlier)
+
     def importances(self) -> dict[str, float]:
         """Each used feature's share of what all splits took off the training error."""
         inner = self.columns != NONE
@@ -95,6 +105,20 @@ class Forest:
 
         return predict(numbers, indicators)
 
+    def predictions_since(self, earlier: "Forest", numbers: Column, indicators: Column) -> Column:
+        """The `earlier_pred` of a forest that this one starts with, and its own `pred`."""
+        bases, trees = np.array([[earlier.base], [self.base]]), len(earlier.roots)
+
+        @F.arrow_udf("struct<earlier_pred double, pred double>")
+        def predict_both(numbers: pa.Array, indicators: pa.Array) -> pa.Array:
+            sums = np.zeros((2, len(numbers)))
+            for rows, values in self.chunks(numbers, indicators):
+                steps = self.leaf_steps(values)
+                sums[:, rows] = steps[:, :trees].sum(axis=1), steps.sum(axis=1)
+            return pa.StructArray.from_arrays(list(bases + sums), ["earlier_pred", "pred"])
+
+        return predict_both(numbers, indicators)
+
     def losses(self, numbers: Column, indicators: Column, typical: Sequence[float]) -> Column:
         """Each `feature` without which the prediction is lower, and its `loss`, which is negative.
 

@@ -129,7 +129,15 @@ def update_rating_model(
 def predict_before_and_after(
     earlier: RatingModel | None, updated: RatingModel | None, games: DataFrame
 ) -> DataFrame:
-    """The games with the `earlier_pred` of one model and the `pred` of the other."""
+    """The games with the `earlier_pred` of one model and the `pred` of the other.
+
+    If the other is an update of the first, the trees that they share are walked once.
+    """
+    if earlier and updated and updated.trees.starts_with(earlier.trees):
+        features = numbers_of(updated.numeric), indicator_names()
+        both = updated.trees.predictions_since(earlier.trees, *features)
+        scored = games.drop("earlier_pred", "pred").withColumn("_both", both)
+        return scored.selectExpr("* EXCEPT (_both)", "_both.*")
     scored = predict_ratings(earlier, games).withColumnRenamed("pred", "earlier_pred")
     return predict_ratings(updated, scored)
 

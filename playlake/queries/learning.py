@@ -139,7 +139,8 @@ def updated_model_validation(
     games = features.train_validation_split(features.prepare_games(store.read(refresh.GAMES_DATA)))
     recent = (F.col("rated_at") >= cut_off).alias("recent")
     dated = Lake(spark, landing).current_ratings.select(*sheets.GAME_KEY, recent)
-    games = materialize(games.where("split != 'unrated'").join(dated, list(sheets.GAME_KEY)))
+    rated = games.where("split != 'unrated'").drop(*sheets.GAME_TEXTS)
+    games = materialize(rated.join(dated, list(sheets.GAME_KEY)))
     train = games.where("split = 'train'")
     earlier = rating.fit_rating_model(train.where("NOT recent"))
     updated = rating.update_rating_model(earlier, train)

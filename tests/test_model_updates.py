@@ -9,8 +9,8 @@ from playlake.plans import recommend
 from playlake.queries import learning
 from playlake.session import small_frame
 from playlake.sources.scratch import materialize
-from tests.support import rows
-from tests.test_boosting import SMALL, dense_boosting, drawn_examples
+from tests.support import explained, rows
+from tests.test_boosting import SMALL, dense_boosting, drawn_examples, planted_games
 
 GAME = """account_id long, igdb_id long, personal_rating double, playtime_hours double,
     achievement_progress double, reviews_percent double, platforms array<string>,
@@ -33,6 +33,20 @@ def test_new_trees_are_those_of_a_dense_learner_on_what_the_model_misses(spark):
     assert rating.update_rating_model(earlier, games.where("igdb_id < 0")) is earlier
 
 
+def test_a_model_and_its_update_score_in_one_walk_as_they_do_apart(spark):
+    games = planted_games(spark, 200, "array('a' || id % 5)", "id % 5 + 3 * noise")
+    earlier = rating.fit_rating_model(games.where("igdb_id % 5 > 1"), Boosting(trees=20))
+    updated = rating.update_rating_model(earlier, games, SMALL)
+    before, after = (rows(model.predict(games), "igdb_id", "pred") for model in (earlier, updated))
+    together = rating.predict_before_and_after(earlier, updated, games)
+    assert explained(together).count("concat(tags_,") == 1
+    assert rows(together, "igdb_id", "earlier_pred") == before != after
+    assert rows(together, "igdb_id", "pred") == after
+
+    swapped = rating.predict_before_and_after(updated, earlier, games)
+    assert rows(swapped, "igdb_id", "earlier_pred") == after and swapped.columns == together.columns
+
+
 def test_an_update_is_saved_only_if_it_helps_and_can_be_explained(spark, landing, output):
     def add_sheets(games: range, tag: str, stars: float) -> None:
         for game in games:
