@@ -15,7 +15,7 @@ from playlake.operators.sheets import (
     clean_games,
     dedupe_games,
 )
-from playlake.skew import lookup
+from playlake.skew import lookup, union_all
 from playlake.sources.scratch import materialize
 
 SEED = 17
@@ -32,6 +32,16 @@ def indicator_names() -> Column:
     return F.concat(*(prefixed(column, column) for column in LABEL_COLUMNS))
 
 
+def distinct_indicators(games: DataFrame) -> DataFrame:
+    """Each `feature` among the games' `indicator_names`. A label is named once, not once a game."""
+
+    def named(column: str) -> DataFrame:
+        labels = games.select(F.explode(column).alias("label")).distinct()
+        return labels.selectExpr(f"'{column}_' || label AS feature")
+
+    return union_all(map(named, LABEL_COLUMNS)).distinct()
+
+
 def label_vocabulary(games: DataFrame) -> DataFrame:
     """Every indicator, numbered from 0 in name order, and how many games and rated ones have it."""
     labels = (

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.models.boosting import Boosting, boost_each
-from playlake.models.features import indicator_names
+from playlake.models.features import distinct_indicators, indicator_names
 from playlake.models.forest import Forest
 from playlake.models.vectors import Vocabulary
 from playlake.operators.sheets import GAME_KEY, LABEL_COLUMNS, NUMERIC_FEATURES
@@ -162,7 +162,7 @@ def validation_error(model: RatingModel | None, games: DataFrame) -> DataFrame:
     `feature_count` includes the indicators that no training game has, and that so cannot matter.
     """
     numeric = len(model.numeric if model else NUMERIC_FEATURES)
-    indicators = games.select(F.explode(indicator_names())).distinct().agg(F.count("*"))
+    indicators = distinct_indicators(games).agg(F.count("*"))
     held_out = with_baseline(predict_ratings(model, games.where("split = 'validation'")), games)
     errors = held_out.agg(F.struct(*map(F.expr, _mean_errors("personal_rating"))))
     sizes = games.selectExpr(
@@ -208,7 +208,7 @@ def top_features(model: RatingModel | None, games: DataFrame, limit: int = TOP)
     if model:
         shares = model.importances()
         if len(shares) < limit:
-            names = games.select(F.explode(indicator_names()).alias("feature")).distinct()
+            names = distinct_indicators(games)
             first = [row.feature for row in names.orderBy("feature").take(limit)]
             shares = dict.fromkeys(first + model.numeric, 0.0) | shares
         ranked = sorted(shares.items(), key=lambda item: (-item[1], item[0]))[:limit]

@@ -364,6 +364,13 @@ def test_unused_features_are_looked_for_only_if_the_list_has_room(spark):
     assert rows(rating.top_features(model, unreadable, used)) == longer[:-1] and longer[-1][2] == 0
 
 
+def test_features_are_counted_without_naming_every_label_of_every_game(spark):
+    games = planted_games(spark, 60, "IF(id = 0, NULL, array('pc', 'a' || id % 3))", "id % 3")
+    report = rating.validation_error(None, games)
+    assert "explode(" in explained(report) and "transform(" not in explained(report)
+    assert report.first().feature_count == 3 + 1 + 4
+
+
 def test_unrated_games_name_their_labels_without_being_scored(spark):
     games = planted_games(spark, 60, "array('a' || id % 3)", "IF(id % 3 = 0, NULL, id % 3)")
     split = "IF(personal_rating IS NULL, 'unrated', split) AS split"
