@@ -357,26 +357,27 @@ class _OnCluster:
         """Fill the latest cache, learn each fit's `_Stock`, and let go of what came before."""
         tally = not self._wide
 
-        def stocks(cached: Iterable[tuple[bool, dict]]) -> Iterator[dict[Rule, _Stock]]:
+        def stocks(cached: Iterable[tuple[bool, dict]]) -> Iterator[list[tuple]]:
             each = [{r: _Stock.of(own[r], watched, tally) for r in own} for watched, own in cached]
-            yield _for_each(rules, _Stock.total, each)
+            yield [stock.bare() for stock in _for_each(rules, _Stock.total, each).values()]
 
-        found = self._blocks().mapPartitions(stocks).collect()
+        sent = self._blocks().mapPartitions(stocks).collect()
+        found = [dict(zip(rules, map(_Stock._make, own))) for own in sent]
         self._stocks = _for_each(rules, _Stock.total, found)
         self._release(keep=1)
 
     def _tallies(self, saplings: dict[Rule, Sapling]) -> RDD:
-        """For each task, its histogram of each sapling's tallied nodes."""
+        """For each task, its histogram of each sapling's tallied nodes. Watched blocks rest."""
 
         def tally(block: Block, sapling: Sapling) -> Histogram:
             return block.tally(block.leaves(sapling), block.terms(), sapling)
 
         def tallies(cached: Iterable[tuple[bool, dict]]) -> Iterator[dict[Rule, Histogram]]:
-            learned = (own for watched, own in cached if not watched)
-            found = [_for_each(saplings, tally, [own, saplings]) for own in learned]
+            found = [_for_each(saplings, tally, [own, saplings]) for _, own in cached]
             yield _for_each(saplings, Histogram.total, found)
 
-        return self._blocks().mapPartitions(tallies)
+        learned = self._cached[-1].filter(lambda cached: not cached[0])
+        return _with_trees(learned, self._lacking).mapPartitions(tallies)
 
     def _collected(self, saplings: dict[Rule, Sapling], parents: dict | None) -> tuple[dict, dict]:
         """The histogram of each sapling's last level, and the best splits of that level's nodes."""
@@ -434,6 +435,10 @@ class _Stock(NamedTuple):
         root = Histogram.total(*(part.root for part in parts))
         return cls(math.fsum(part.error for part in parts), totals, root)
 
+    def bare(self) -> tuple:
+        """The fields as plain values, which travel without any class's code."""
+        return self.error, self.totals, tuple(self.root)
+
 
 def _for_each(rules: Iterable[Rule], combine: Callable, arguments: list[dict]) -> dict:
     """For each fit, what `combine` makes of its values in the arguments."""

@@ -8,7 +8,7 @@ from unittest.mock import patch
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 
 from playlake.models import boosting, diagnostics, rating
 from playlake.models.boosting import Boosting, SavedRounds, boost, quantile_cuts
@@ -157,6 +157,31 @@ def test_the_cache_is_not_rewritten_for_every_tree(examples):
     assert on_cluster.to_json() == boost(examples, NUMERIC, settings)[0].to_json()
 
 
+def test_watched_examples_pass_through_the_trees_only_for_their_error(examples):
+    settings, with_trees, watched = replace(SMALL, trees=2, patience=5), boosting._with_trees, []
+
+    def noting(blocks: RDD, trees: dict) -> RDD:
+        if any(trees.values()):
+            watched.append(any(blocks.keys().collect()))
+        return with_trees(blocks, trees)
+
+    with patch.object(boosting, "_with_trees", noting):
+        boost(examples, NUMERIC, settings, max_task_cells=0)
+    assert watched == [True, False, False, True]
+
+
+def test_tasks_report_their_errors_and_sums_without_any_code(examples):
+    collect, sent = RDD.collect, []
+
+    def noting(results: RDD) -> list:
+        sent.append(collect(results))
+        return sent[-1]
+
+    with patch.object(RDD, "collect", noting):
+        boost(examples, NUMERIC, replace(SMALL, patience=5), max_task_cells=0)
+    assert sent and b"playlake" not in cloudpickle.dumps(sent)
+
+
 def test_a_vocabulary_too_large_for_the_driver_gives_the_same_trees(examples):
     # The twin of a tag ties with it in every node, and lies in another share of the histograms.
     twinned = "array_union(indicators, IF(array_contains(indicators, 'a'), array('a2'), array()))"
