Work out each step of an account refresh's merge once

Symptom: refresh_accounts read the stored tables several times over while merging the rebuilt accounts into them.
Evidence: Five stored tables were scanned and joined once for mapped_games and again for unmatched, the new igdb_data was computed three times, and rejects was scanned once per source. On the small input: 1,890,672 rows read, 201 scans, 232 stages, 802 tasks.
Fix: Keep a scratch copy of just the results that several steps read, pass the others straight to their one reader, and look up all new failures in one join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2498 -> 2289 s, shuffle 9.20 -> 8.93 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 7.59 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 323 -> 323 MB; at 6 GB of input CPU 10017 -> 7482 s, shuffle 59.76 -> 57.79 GB, spill 0.00 -> 0.00 GB, read 48.38 -> 45.60 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 674 -> 671 MB; with hot keys, at 1 GB of input CPU 3806 -> 2011 s, shuffle 8.76 -> 8.51 GB, spill 0.00 -> 0.00 GB, read 7.70 -> 7.34 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 324 -> 324 MB.

@@ -13,12 +13,15 @@ from playlake.skew import union_all
 from playlake.sources import schemas
 from playlake.sources.accounts import ChosenAccounts, joins_by_account
 from playlake.sources.landing import read_landed
-from playlake.sources.scratch import materialize_all
+from playlake.sources.scratch import materialize, materialize_all
 from playlake.sources.store import Append, Replace, ReplaceShards, TableStore
 
 ACCOUNT_CHANGES = "account_changes"
 COMPARED = (*refresh.TABLES, "violations")
 
+# The rebuilt frames that several steps read. Each of the others goes straight to its one reader.
+_REUSED = (*(table for table in COMPARED if table in refresh.BY_ACCOUNT), "mapped_games")
+
 
 def refresh_accounts(
     spark: SparkSession,
@@ -50,28 +53,32 @@ def refresh_accounts(
     old = {name: chosen.own(rows) for name, rows in neighbours.items()}
 
     rebuilt = refresh.rebuild(spark, landing, refresh.TABLES, strict, as_of=as_of, accounts=chosen)
-    frames = rebuilt.tables | {"violations": union_all(rebuilt.violations.values())}
+    new = rebuilt.tables | {"violations": union_all(rebuilt.violations.values())}
     with joins_by_account(spark):
-        new = dict(zip(frames, materialize_all(*frames.values())))
+        new |= dict(zip(_REUSED, materialize_all(*(new[name] for name in _REUSED))))
 
     shared = _shared_tables(store, old, new)
     changes = row_changes(old | {"igdb_data": store.read("igdb_data")}, new | shared)
-    store.commit(
-        *(
-            ReplaceShards(name, chosen.others(rows).unionByName(new[name]), shards[name])
-            for name, rows in neighbours.items()
-        ),
-        *(Replace(name, rows) for name, rows in shared.items()),
-        new_rejects(store, rebuilt.rejects),
-        Replace(ACCOUNT_CHANGES, changes),
-    )
+    with joins_by_account(spark):
+        store.commit(
+            *(
+                ReplaceShards(name, chosen.others(rows).unionByName(new[name]), shards[name])
+                for name, rows in neighbours.items()
+            ),
+            *(Replace(name, rows) for name, rows in shared.items()),
+            new_rejects(store, rebuilt.rejects),
+            Replace(ACCOUNT_CHANGES, changes),
+        )
     return store
 
 
 def new_rejects(store: TableStore, rejects: Mapping[str, DataFrame]) -> Append:
     """The change that adds to the stored rejects those of these that it lacks."""
-    failed = union_all(rejects.values())
-    return Append("rejects", _without(failed, store.read("rejects"), "source", "response_id"))
+    failed, key = union_all(rejects.values()), ["source", "response_id"]
+    stored = store.read("rejects").where(F.col("source").isin(*rejects))
+    # Spark would run an anti join once per source, each with its own scan of the stored rejects.
+    marked = failed.join(stored.selectExpr(*key, "true AS known"), key, "left")
+    return Append("rejects", marked.where("known IS NULL").select(*failed.columns))
 
 
 def landings_of_accounts(spark: SparkSession, landing: str) -> DataFrame:
@@ -135,17 +142,19 @@ def _shared_tables(
             .where("account_count > 0")
         )
 
-    resolved = refresh.resolved_rows(old.__getitem__)
-    mapped, unmatched = materialize_all(
-        recounted("mapped_games", crosswalk.count_holders(*resolved), "account_count"),
-        recounted("unmatched", crosswalk.report_unmatched(*resolved), "row_count", "account_count"),
+    apps, titles = refresh.resolved_rows(old.__getitem__)
+    resolved = materialize_all(
+        apps.select("account_id", "steam_appid", "title", "igdb_id"),
+        titles.select("account_id", "ps_np_title_id", "title", "igdb_id"),
     )
+    held, unmatched = crosswalk.count_holders(*resolved), crosswalk.report_unmatched(*resolved)
+    mapped = materialize(recounted("mapped_games", held, "account_count"))
     others = _without(store.read("igdb_data"), new["mapped_games"], "igdb_id")
-    games = crosswalk.select_mapped_games(others, mapped).unionByName(new["igdb_data"])
+    games = materialize(crosswalk.select_mapped_games(others, mapped).unionByName(new["igdb_data"]))
     return {
         "igdb_data": games,
         "mapped_games": mapped,
-        "unmatched": unmatched,
+        "unmatched": recounted("unmatched", unmatched, "row_count", "account_count"),
         "uncatalogued": crosswalk.report_uncatalogued(games, mapped.select("igdb_id")),
     }
 

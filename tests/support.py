@@ -14,7 +14,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from playlake.session import session_settings
 from playlake.sources import schemas
@@ -207,6 +207,19 @@ def committed_rows() -> Iterator[dict[str, DataFrame]]:
         yield frames
 
 
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """Note every frame that a block writes, be it to a table or to a scratch copy."""
+    start, frames = DataFrameWriter.__init__, []
+
+    def noting(writer: DataFrameWriter, frame: DataFrame) -> None:
+        frames.append(frame)
+        start(writer, frame)
+
+    with patch.object(DataFrameWriter, "__init__", noting):
+        yield frames
+
+
 @contextmanager
 def stored_rows_read() -> Iterator[list[int]]:
     """Note how many rows the files hold that each read of a stored table opens in a block."""
@@ -236,6 +249,16 @@ def rows_scanned(result: DataFrame, folder: str = "") -> int:
     )
 
 
+def scan_count(result: DataFrame, folder: str) -> int:
+    """How many scans of files below `folder` the query's plan has."""
+    leaves = result._jdf.queryExecution().sparkPlan().collectLeaves()
+    return sum(
+        leaf.nodeName().startswith("Scan parquet")
+        and folder in leaf.relation().location().rootPaths().toString()
+        for leaf in map(leaves.apply, range(leaves.size()))
+    )
+
+
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The result's rows as sorted tuples, nulls first and timestamps in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -23,8 +23,10 @@ from tests.support import (
     final_plan,
     rows,
     rows_scanned,
+    scan_count,
     stop_at_commit,
     store_page,
+    written_frames,
 )
 
 STATEMENTS = {
@@ -116,6 +118,29 @@ def test_other_accounts_keep_their_rows_and_a_failed_run_changes_nothing(spark,
     ]
 
 
+def test_shared_tables_come_from_one_pass_over_odd_rows(spark, landing, output):
+    # The responses are made up, with missing names, repeated ids and empty lists on purpose.
+    landing.owned(1, (10, "Forge"), (90, "Unlinked"), copies=2)
+    landing.wishlist(1, 0, {10: "Forge", 90: "Unlinked"})
+    landing.played(1, ("A", None), ("B", "Quest"), ("B", "Quest"), ("C", ""))
+    landing.owned(2)
+    landing.owned(3, (10, "Forge"), (90, "Unlinked"))
+    landing.owned(1, status=500, copies=2)
+    landing.played(1, status=None)
+    landing.game(1, "Forge")
+    landing.link(1, 1, "/app/10")
+    landing.search("Quest", (4, "Quest"))
+    store = refresh.refresh_tables(spark, landing.deliver(), output)
+    expected = contents(store)
+
+    with written_frames() as frames:
+        accounts.refresh_accounts(spark, landing.deliver(), output, [1, 2])
+    assert contents(store) == expected
+    # The crosswalk is read to keep the others' rows, to take back the counts, and to compare.
+    for table, scans in {"id_mapping": 3, "title_games": 2, "igdb_data": 2, "rejects": 1}.items():
+        assert sum(scan_count(frame, f"{output}/{table}/") for frame in frames) == scans
+
+
 def test_query_reports_what_the_statements_give_before_and_after(spark, tables, duck):
     earlier, chosen = duckdb_over(tables), set()
     recent = f"epoch(landed_at) >= {table_queries.LAST_FULL_REFRESH.timestamp()}"
