@@ -22,7 +22,7 @@ from playlake.operators.sheets import decode_list_columns
 from playlake.session import concurrently
 from playlake.skew import probably_among
 from playlake.sources import routing, schemas
-from playlake.sources.accounts import ChosenAccounts
+from playlake.sources.accounts import ChosenAccounts, joins_by_account
 from playlake.sources.files import Location
 from playlake.sources.landing import read_for_parsing, read_landed, table_path
 from playlake.sources.schemas import Source
@@ -34,6 +34,8 @@ _BUCKET_BYTES = 256 << 20
 _FEWEST_BUCKETS = 4
 _MOST_BUCKETS = 1 << 16
 
+_STORE_APP = ("account_id", "steam_appid", "title")
+
 
 class Lake:
     """Wires the landed tables to the operators that read them. Every frame is lazy.
@@ -88,9 +90,15 @@ class Lake:
         """
         self.app_matches, self.title_matches = materialize_all(self.app_matches, self.title_matches)
 
+    def stage_wishlist_violations(self) -> None:
+        """Work out `wishlist_violations` now, so that no reader of `wishlist_rows` does again."""
+        with joins_by_account(self.spark):
+            self.wishlist_violations = self.bucketed(self.wishlist_violations)
+
     def hold(self, store_rows: DataFrame, console_rows: DataFrame, buckets: int) -> None:
         """Take what accounts have on both platforms from these rows, and not from responses."""
         self.store_rows, self.buckets = store_rows, buckets
+        self.store_apps = store_rows.select(*_STORE_APP)
         self.console_rows = self.played_titles = console_rows
 
     @cached_property
@@ -110,9 +118,9 @@ class Lake:
         """The rows partitioned like the buckets. Spark skips the shuffle if they are already."""
         return rows.repartition(self.buckets, "account_id")
 
-    def bucketed(self, rows: DataFrame) -> DataFrame:
-        """A scratch copy of the rows that is bucketed by account."""
-        return materialize_bucketed(self.by_account(rows), self.buckets, "account_id")
+    def bucketed(self, rows: DataFrame, sorted_by: str | None = None) -> DataFrame:
+        """A scratch copy of the rows, bucketed by account and cheap to filter on `sorted_by`."""
+        return materialize_bucketed(self.by_account(rows), self.buckets, "account_id", sorted_by)
 
     def routed(self, source: Source) -> DataFrame:
         """Every delivered row with its route."""
@@ -243,11 +251,15 @@ class Lake:
         """The game of every console title whose search found any."""
         return title_matching.choose_candidates(self.title_candidates)
 
+    @cached_property
+    def sound_games(self) -> DataFrame:
+        """The owned games of the libraries that pass the rules."""
+        return pc_store.scan_owned_games(constraints.sound_libraries(self.libraries))
+
     @cached_property
     def sound_library_rows(self) -> DataFrame:
         """The owned games of the libraries that pass the rules, with their achievement figures."""
-        games = pc_store.scan_owned_games(constraints.sound_libraries(self.libraries))
-        return pc_store.enrich_achievements(games, self.achievement_totals)
+        return pc_store.enrich_achievements(self.sound_games, self.achievement_totals)
 
     @cached_property
     def library_rows(self) -> DataFrame:
@@ -257,13 +269,20 @@ class Lake:
     @cached_property
     def wishlist_rows(self) -> DataFrame:
         """The wishlist entries that a refresh loads."""
-        return constraints.sound_wishlists(self.wishlist_page_entries)
+        return constraints.sound_wishlists(self.wishlist_page_entries, self.wishlist_violations)
 
     @cached_property
     def store_rows(self) -> DataFrame:
         """The library and wishlist rows that a refresh loads, together."""
         return pc_store.union_store_titles(self.library_rows, self.wishlist_rows)
 
+    @cached_property
+    def store_apps(self) -> DataFrame:
+        """The account, app and title of the `store_rows`. It reads only skipped achievements."""
+        skips = self.achievement_totals.where("skipped")
+        owned = pc_store.enrich_achievements(self.sound_games, skips).where("skipped IS NOT TRUE")
+        return pc_store.union_store_titles(owned, self.wishlist_rows).select(*_STORE_APP)
+
     @cached_property
     def console_rows(self) -> DataFrame:
         """The played titles that a refresh loads."""
@@ -333,5 +352,7 @@ class Lake:
             # An account can have any number of failures, so those are dealt by their own ids.
             dealt = F.expr("IF(route = 'fail', response_id, account_id)")
             settled = settled.withColumns({"requester": F.col("account_id"), "account_id": dealt})
-        keep = self.bucketed if source.is_per_account else materialize
-        self._staged[source.name] = keep(settled)
+            # Failures and skips have readers of their own, which need not pass over all the rest.
+            self._staged[source.name] = self.bucketed(settled, sorted_by="route")
+        else:
+            self._staged[source.name] = materialize(settled)

@@ -70,10 +70,14 @@ def library_violations(responses: DataFrame) -> DataFrame:
     return check_constraints(entries, "steam_library", _APP_RULES, unique="steam_appid")
 
 
-def sound_wishlists(entries: DataFrame) -> DataFrame:
-    """The entries of the wishlists that break no rule on or across their pages."""
-    violators = wishlist_violations(entries).select("account_id")
-    return lookup(entries, violators, "account_id", how="left_anti")
+def sound_wishlists(entries: DataFrame, violations: DataFrame | None = None) -> DataFrame:
+    """The entries of the wishlists that break no rule on or across their pages.
+
+    Give their `wishlist_violations` as `violations` if those are known already.
+    """
+    if violations is None:
+        violations = wishlist_violations(entries)
+    return lookup(entries, violations.select("account_id"), "account_id", how="left_anti")
 
 
 def wishlist_violations(entries: DataFrame) -> DataFrame:

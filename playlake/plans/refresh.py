@@ -221,6 +221,7 @@ def judge_load(lake: Lake, rejects: dict[str, DataFrame], strict: bool) -> dict[
     if schemas.OWNED.name in rejects:
         found["steam_library"] = lake.library_violations
     if schemas.WISHLIST.name in rejects:
+        lake.stage_wishlist_violations()
         found["steam_wishlist"] = lake.wishlist_violations
     if schemas.PLAYED.name in rejects:
         found["ps_played_titles"] = lake.console_violations
@@ -248,7 +249,7 @@ def platform_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:
 
 def mapping_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:
     """The crosswalk and the catalog extract, as far as asked for, with their reports."""
-    apps = lake.store_rows.select("account_id", "steam_appid", "title")
+    apps = lake.store_apps
     titles = lake.console_rows.select("account_id", "ps_np_title_id", "title")
     lake.stage_matches()
     resolved = with_app_game(apps, lake.app_matches), with_title_game(titles, lake.title_matches)

@@ -14,7 +14,17 @@ from playlake.session import small_frame
 from playlake.sources.flat_files import FlatFileStore
 from playlake.sources.schemas import STORED_SCHEMAS
 from playlake.sources.store import Replace, TableStore
-from tests.support import Landing, Stopped, rows, stop_at_commit, store_page, trophy_set
+from tests.support import (
+    Landing,
+    Stopped,
+    explained,
+    rows,
+    rows_scanned,
+    stop_at_commit,
+    store_page,
+    trophy_set,
+    written_frames,
+)
 
 
 @pytest.fixture(scope="module")
@@ -166,6 +176,66 @@ def test_three_publications_follow_each_other(spark, landing):
     ]
 
 
+def test_publishing_passes_over_the_parsed_achievements_once(spark, landing, output):
+    polls = 10_000
+    landing.owned(1, (1, "Polled"), (-1, "Skipped"), (-2, "Failed"))
+    for app in range(polls):
+        landing.achievements(1, app, ("a", 1))
+    landing.achievements(1, -1, status=400)
+    landing.achievements(1, -2, status=500)
+    with written_frames() as frames:
+        published = refresh.publish_tables(spark, landing.deliver(), output)
+    assert rows(published.read("id_mapping"), "steam_appid") == [(-2,), (1,)]
+    assert rows(published.read("rejects"), "request") == [("1|-2",)]
+    scratch = spark.conf.get("spark.checkpoint.dir")
+    assert polls < sum(rows_scanned(frame, scratch) for frame in frames) < 1.5 * polls
+
+
+def test_publishing_judges_the_wishlists_once(spark, landing, output):
+    # The wishlists are made up, with a missing title, a repeated id and an empty page on purpose.
+    landing.wishlist(1, 0, {10: "Sound"}, copies=2)
+    landing.wishlist(2, 0, {10: None, 20: "Titled"})
+    for page in (0, 1):
+        landing.wishlist(3, page, {10: "Twice"})
+    landing.wishlist(4, 0, {})
+    landing.wishlist(4, 1, {10: None})
+    with written_frames() as frames:
+        published = refresh.publish_tables(spark, landing.deliver(), output, ["steam_wishlist"])
+    assert rows(published.read("steam_wishlist"), "account_id", "title") == [(1, "Sound")]
+    assert rows(published.read("violations")) == [
+        ("steam_wishlist", 2, "null_title", 1),
+        ("steam_wishlist", 3, "duplicate_id", 2),
+    ]
+    assert sum("duplicate_id" in explained(frame) for frame in frames) == 1
+
+
+def test_store_apps_are_those_of_the_store_rows(spark, landing):
+    # The responses are made up, with missing ids and titles, repeats and empty lists on purpose.
+    landing.owned(1, (10, "Skipped now"), (20, "Skipped before"), (30, "Failed"), (40, ""))
+    landing.achievements(1, 10, ("a", 1), fetched="01-01")
+    landing.achievements(1, 10, status=400, copies=2)
+    landing.achievements(1, 10, status=500, fetched="02-01")
+    landing.achievements(1, 20, status=400, fetched="01-01")
+    landing.achievements(1, 20)
+    landing.achievements(1, 30, status=None)
+    landing.achievements(1, None, status=400)
+    landing.achievements(None, 40, status=400)
+    landing.wishlist(1, 0, {10: "Wished"})
+    landing.owned(2, (None, "No id"), (10, None), (10, "Twice"))
+    landing.owned(3)
+    landing.owned(None, (40, "No account"))
+    sources = refresh.sources_for(refresh.STORE_TABLES)
+    lake = Lake.staged(spark, landing.deliver(), *(source for source in sources if source.is_json))
+    assert rows(lake.store_apps) == rows(lake.store_rows, *lake.store_apps.columns)
+    assert rows(lake.store_apps) == [
+        (None, 40, "No account"),
+        (1, 10, "Wished"),
+        (1, 20, "Skipped before"),
+        (1, 30, "Failed"),
+        (1, 40, ""),
+    ]
+
+
 def test_export_writes_booleans_and_lists_as_text(store, output):
     flat = export.export_tables(store, output, ["steam_library"])
     (written,) = flat.folders("steam_library")
