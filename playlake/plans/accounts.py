@@ -19,8 +19,8 @@ from playlake.sources.store import Append, Replace, ReplaceShards, TableStore
 ACCOUNT_CHANGES = "account_changes"
 COMPARED = (*refresh.TABLES, "violations")
 
-# The rebuilt frames that several steps read. Each of the others goes straight to its one reader.
-_REUSED = (*(table for table in COMPARED if table in refresh.BY_ACCOUNT), "mapped_games")
+# The accounts' rebuilt tables that are read twice: to be stored, and to be compared.
+_REUSED = tuple(table for table in COMPARED if table in refresh.BY_ACCOUNT)
 
 
 def refresh_accounts(

@@ -21,6 +21,7 @@ from playlake.sources import schemas
 from playlake.sources.accounts import joins_by_account
 from playlake.sources.named_folders import NamedFolders
 from playlake.sources.schemas import Source
+from playlake.sources.scratch import materialize
 from playlake.sources.store import Marks, Replace, Sharding, TableStore
 
 TABLES = tuple(schemas.STORED_SCHEMAS)
@@ -119,7 +120,8 @@ def publish_tables(
     The arguments are those of `refresh_tables`. The reports are `rejects` and `violations`.
     """
     folders = NamedFolders(spark, output)
-    rebuilt = rebuild(spark, landing, tables, strict, as_of=as_of, landed_before=landed_before)
+    options = {"as_of": as_of, "landed_before": landed_before}
+    rebuilt = rebuild(spark, landing, tables, strict, crosswalk_reports=False, **options)
     frames = _with_reports(folders, rebuilt)
     with joins_by_account(spark):
         folders.commit(*(Replace(name, rows) for name, rows in frames.items() if name in PUBLISHED))
@@ -127,11 +129,17 @@ def publish_tables(
 
 
 def rebuild(
-    spark: SparkSession, landing: str, tables: Sequence[str], strict: bool, **options
+    spark: SparkSession,
+    landing: str,
+    tables: Sequence[str],
+    strict: bool,
+    crosswalk_reports: bool = True,
+    **options,
 ) -> Rebuilt:
     """Parse what `tables` need of a `Lake` with these options, and plan their new content.
 
     Write the frames under `joins_by_account`. With `strict`, any reject or violation is raised.
+    A job that stores none of the reports on `id_mapping` should turn `crosswalk_reports` off.
     """
     sources = sources_for(tables)
     lake = Lake.staged(spark, landing, *sources, **options)
@@ -141,7 +149,7 @@ def rebuild(
 
     frames = platform_frames(lake, tables)
     if "id_mapping" in tables or "igdb_data" in tables:
-        frames |= mapping_frames(lake, tables)
+        frames |= mapping_frames(lake, tables, crosswalk_reports)
     conformed = {name: conform(name, rows) for name, rows in frames.items()}
     return Rebuilt(conformed, rejects, violations, Sharding("account_id", lake.buckets))
 
@@ -247,7 +255,9 @@ def platform_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:
     return frames
 
 
-def mapping_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:
+def mapping_frames(
+    lake: Lake, tables: Sequence[str], crosswalk_reports: bool = True
+) -> dict[str, DataFrame]:
     """The crosswalk and the catalog extract, as far as asked for, with their reports."""
     apps = lake.store_apps
     titles = lake.console_rows.select("account_id", "ps_np_title_id", "title")
@@ -255,15 +265,20 @@ def mapping_frames(lake: Lake, tables: Sequence[str]) -> dict[str, DataFrame]:
     resolved = with_app_game(apps, lake.app_matches), with_title_game(titles, lake.title_matches)
     with joins_by_account(lake.spark):
         apps, titles = concurrently(lake.spark, lake.bucketed, resolved)
-    frames = {}
+    frames, mapped = {}, [apps, titles]
     if "id_mapping" in tables:
         frames["id_mapping"] = crosswalk.build_crosswalk(apps, titles)
+    if "id_mapping" in tables and crosswalk_reports:
         frames["unmatched"] = crosswalk.report_unmatched(apps, titles)
         frames["title_games"] = titles.select("account_id", "title", "igdb_id").dropna().distinct()
         frames["mapped_games"] = crosswalk.count_holders(apps, titles)
     if "igdb_data" in tables:
         require_unique(lake.catalog_games, "igdb_id")
-        game_ids = crosswalk.distinct_game_ids(apps, titles)
+        if "mapped_games" in frames:
+            # That report names every mapped game, so the accounts' rows need not be read again.
+            frames["mapped_games"] = materialize(frames["mapped_games"])
+            mapped = [frames["mapped_games"]]
+        game_ids = crosswalk.distinct_game_ids(*mapped)
         frames["igdb_data"] = crosswalk.select_mapped_games(lake.catalog_games, game_ids)
         frames["uncatalogued"] = crosswalk.report_uncatalogued(lake.catalog_games, game_ids)
     return frames

@@ -17,6 +17,7 @@ from playlake.sources.store import Replace, TableStore
 from tests.support import (
     Landing,
     Stopped,
+    committed_rows,
     explained,
     rows,
     rows_scanned,
@@ -236,6 +237,26 @@ def test_store_apps_are_those_of_the_store_rows(spark, landing):
     ]
 
 
+def test_catalog_extract_reads_each_mapped_game_and_not_its_holders(spark, landing, output):
+    # The responses are made up, with a missing name, a repeated id and an empty list on purpose.
+    for account in range(50):
+        landing.owned(account, (10, "Forge"), (40, "Uncrawled"), (90, "Unlinked"))
+    landing.played(1, ("A", None), ("B", "Quest"), ("B", "Quest"), copies=2)
+    landing.played(2)
+    landing.search("Quest", (8, "Quest"))
+    for game in (6, 7, 8):
+        landing.game(game)
+    landing.link(1, 7, "/app/10")
+    landing.link(2, 9, "/app/40")
+    with committed_rows() as frames:
+        store = refresh.refresh_tables(spark, landing.deliver(), output)
+    assert rows(store.read("mapped_games")) == [(7, 50), (8, 1), (9, 50)]
+    assert rows(store.read("igdb_data"), "igdb_id") == [(7,), (8,)]
+    assert rows(store.read("uncatalogued")) == [(9,)]
+    # Three games are in the catalog, and three are mapped.
+    assert rows_scanned(frames["igdb_data"]) == rows_scanned(frames["uncatalogued"]) == 6
+
+
 def test_export_writes_booleans_and_lists_as_text(store, output):
     flat = export.export_tables(store, output, ["steam_library"])
     (written,) = flat.folders("steam_library")
