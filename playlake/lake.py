@@ -93,7 +93,7 @@ class Lake:
     def stage_wishlist_violations(self) -> None:
         """Work out `wishlist_violations` now, so that no reader of `wishlist_rows` does again."""
         with joins_by_account(self.spark):
-            self.wishlist_violations = self.bucketed(self.wishlist_violations)
+            self.wishlist_violations = materialize(self.wishlist_violations)
 
     def hold(self, store_rows: DataFrame, console_rows: DataFrame, buckets: int) -> None:
         """Take what accounts have on both platforms from these rows, and not from responses."""

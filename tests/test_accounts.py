@@ -200,3 +200,13 @@ def test_joins_of_inputs_bucketed_by_account_have_no_exchange(spark, tables):
             plan = final_plan(bucketed)
             assert "Join" in plan and "Exchange" not in plan
             assert_same_rows(bucketed, expected)
+
+
+def test_wishlists_stay_in_their_buckets_when_violations_are_too_many_to_broadcast(spark, tables):
+    staged, expected = Lake.staged(spark, tables, schemas.WISHLIST), Lake(spark, tables)
+    staged.stage_wishlist_violations()
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, joins_by_account(spark):
+        entries, violations = final_plan(staged.wishlist_rows).split("Exchange")
+        assert "content" in entries and "content" not in violations
+        assert_same_rows(staged.wishlist_rows, expected.wishlist_rows)
